@@ -1,0 +1,158 @@
+"""The jobs whose result SQL cannot state: compared with a brute-force model, or held to their guarantees."""
+
+import json
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from datetime import date
+
+import pytest
+
+from tablewright.jobs import all_jobs
+from tablewright.plans import enrollments, maintenance, orders, products
+from tablewright.plans.maintenance.trials import generate_rows
+from tablewright.streaming import stream_enrollment_guard
+from tests.support import models
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tables import read_rows, write_tables
+
+MODELS = [
+    models.student_change_apply,
+    models.student_change_apply_strict,
+    models.student_audit_log,
+    models.gpa_update_guard,
+    models.student_view_write_through,
+    models.transfer_ledger_replay,
+]
+
+
+@pytest.mark.parametrize("model", MODELS, ids=lambda model: model.__name__)
+def test_job_matches_statement_by_statement_execution(spark, data_dir, model):
+    assert_same_rows(all_jobs()[model.__name__](spark, data_dir), model(data_dir))
+
+
+def parse_object(text):
+    try:
+        value = json.loads(text, parse_float=lambda digits: ("real", float(digits)))
+    except (TypeError, ValueError):
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def test_spec_edits_match_edits_of_parsed_documents(spark, data_dir):
+    edited = {row[0]: row[1:] for row in rows_of(products.catalog_spec_edits(spark, data_dir))}
+    stored = read_rows(data_dir, "shop_product")
+    assert len(edited) == len(stored)
+    for product in stored:
+        specs, *fields = edited[product["product_id"]]
+        wanted = parse_object(product["specs"])
+        if wanted is None:
+            assert (specs, fields) == (product["specs"], [None] * 4)
+            continue
+        if product["category"] == "Laptop":
+            wanted["ram"] = 64
+        if "color" in wanted:
+            wanted["color"] = "Graphite"
+        wanted.setdefault("warranty", "3 years")
+        wanted.pop("cellular", None)
+        assert parse_object(specs) == wanted
+        kinds = {"ram": int, "warranty": str, "color": str}
+        typed = [wanted[key] if type(wanted.get(key)) is kind else None for key, kind in kinds.items()]
+        assert fields == [*typed, ",".join(sorted(wanted))]
+
+
+def test_enrollment_stream_admits_one_real_row_per_pair(spark, data_dir):
+    pairs = defaultdict(set)
+    for row in read_rows(data_dir, "enrollment"):
+        pairs[row["student_id"], row["course_id"]].add((row["enrollment_id"], row["semester"]))
+    admitted = rows_of(stream_enrollment_guard(spark, data_dir))
+    assert sorted(row[:2] for row in admitted) == sorted(pairs)
+    for student, course, enrollment_id, semester, refused in admitted:
+        assert (enrollment_id, semester) in pairs[student, course]
+        assert refused == len(pairs[student, course]) - 1
+
+
+def test_estimated_key_counts_are_within_five_percent(spark, data_dir):
+    estimates = rows_of(maintenance.approx_key_statistics(spark, data_dir))
+    assert len(estimates) == 6
+    for table, column, row_count, null_count, estimate in estimates:
+        values = [row[column] for row in read_rows(data_dir, table)]
+        distinct = len(set(values) - {None})
+        assert (row_count, null_count) == (len(values), values.count(None))
+        assert abs(estimate - distinct) <= (max(2, 0.05 * distinct) if distinct else 0)
+
+
+def test_decile_cuts_are_real_totals_within_one_percent_in_rank(spark, data_dir):
+    years = defaultdict(list)
+    for row in read_rows(data_dir, "shop_order"):
+        if None not in (row["order_date"], row["total_cents"]):
+            years[row["order_date"].year].append(row["total_cents"])
+    cuts = sorted(rows_of(orders.approx_order_deciles(spark, data_dir)))
+    assert [row[:2] for row in cuts] == [(year, decile) for year in sorted(years) for decile in range(1, 10)]
+    assert cuts == sorted(cuts, key=lambda row: (row[0], row[3]))
+    for year, decile, count, cut in cuts:
+        totals = sorted(years[year])
+        assert count == len(totals) and cut in totals
+        assert bisect_left(totals, cut) <= (decile / 10 + 0.01) * count
+        assert bisect_right(totals, cut) >= (decile / 10 - 0.01) * count
+
+
+def test_generated_table_has_one_row_in_range_per_enrollment(spark, data_dir):
+    rows = sorted(rows_of(maintenance.bulk_table_generate(spark, data_dir)))
+    assert [row[:2] for row in rows] == [(n + 1, f"name_{n + 1}") for n in range(len(read_rows(data_dir, "enrollment")))]
+    for _, _, integer, real, category, day in rows:
+        assert 0 <= integer <= 999 and abs(real) <= 9_223_372_037 and round(real, 2) == real
+        assert category in "ABCDE" and 0 <= (day - date(2020, 1, 1)).days < 1825
+
+
+def test_generated_rows_are_uniform_and_depend_only_on_the_seed(spark, configure):
+    rows = rows_of(generate_rows(spark, 10_000, seed=1))
+    assert all(1800 <= count <= 2200 for count in Counter(row[4] for row in rows).values())
+    assert all(300 <= count <= 500 for count in Counter((row[2] % 5, row[4]) for row in rows).values())
+    configure({"spark.sql.leafNodeDefaultParallelism": "3"})
+    assert rows_of(generate_rows(spark, 10_000, seed=1)) == rows
+    assert rows_of(generate_rows(spark, 10_000, seed=2)) != rows
+
+
+def area_under_roc(scored):
+    passes = sorted(score for score, failed in scored if not failed)
+    failures = [score for score, failed in scored if failed]
+    wins = sum(bisect_left(passes, score) + bisect_right(passes, score) for score in failures) / 2
+    return wins / len(passes) / len(failures)
+
+
+def test_every_recent_enrollment_with_a_midterm_gets_a_probability(spark, data_dir):
+    risks = rows_of(enrollments.course_failure_risk(spark, data_dir))
+    expected = [
+        (row["enrollment_id"], row["grade"] == "F" if row["grade"] in list("ABCDF") else None)
+        for row in read_rows(data_dir, "enrollment")
+        if (row["enroll_date"] or date.min) >= date(2025, 1, 1) and row["midterm"] in range(101)
+    ]
+    assert_same_rows([row[:2] for row in risks], expected)
+    assert all(0 <= risk <= 1 for _, _, risk in risks)
+
+
+def test_failure_risk_ranks_and_is_calibrated_on_held_out_rows(spark, sample_dir):
+    midterms = {row["enrollment_id"]: row["midterm"] for row in read_rows(sample_dir, "enrollment")}
+    labelled = rows_of(enrollments.course_failure_risk(spark, sample_dir).dropna())
+    by_midterm = area_under_roc([(-midterms[key], failed) for key, failed, _ in labelled])
+    assert area_under_roc([(risk, failed) for _, failed, risk in labelled]) >= by_midterm
+    assert abs(sum(risk - failed for _, failed, risk in labelled)) / len(labelled) <= 0.03
+
+
+def test_failure_risk_never_sees_the_grades_it_scores(spark, awkward_dir, tmp_path):
+    rows = read_rows(awkward_dir, "enrollment")
+    all_failed = [row | {"grade": "F"} if row["enroll_date"] == date(2025, 1, 1) else row for row in rows]
+    altered = write_tables(tmp_path, enrollment=all_failed, student=read_rows(awkward_dir, "student"))
+    assert_same_rows(*(enrollments.course_failure_risk(spark, folder).drop("failed") for folder in (altered, awkward_dir)))
+
+
+@pytest.mark.parametrize("midterms", [(10, 90), (50, 50)], ids=["separable", "constant"])
+def test_failure_risk_copes_with_degenerate_training_rows(spark, tmp_path, midterms):
+    rows = [
+        {"enrollment_id": 2 * year + n, "student_id": 1, "course_id": 1, "enroll_date": date(year, 1, 1)}
+        | {"midterm": midterms[n], "grade": "FA"[n]}
+        for year in (2024, 2025)
+        for n in (0, 1)
+    ]
+    failing, passing = sorted(rows_of(enrollments.course_failure_risk(spark, write_tables(tmp_path, enrollment=rows))))
+    assert 1 > failing[2] >= passing[2] > 0

@@ -1,0 +1,14 @@
+"""Every job whose result SQL can state returns what DuckDB returns for that SQL."""
+
+import pytest
+
+from tablewright.jobs import all_jobs, equivalent_sql
+from tests.support.compare import assert_matches_sql
+
+JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_sql(spark, data_dir, sample_dir, name):
+    row_count = assert_matches_sql(JOBS[name](spark, data_dir), equivalent_sql(JOBS[name]), data_dir)
+    assert row_count > 0 or data_dir != sample_dir
