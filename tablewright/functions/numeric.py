@@ -21,14 +21,6 @@ def _operand(value: Operand) -> Column:
     return F.lit(value) if isinstance(value, int) else as_column(value)
 
 
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
-def _nearest(dividend: Column, divisor: Column) -> Column:
-    return _div(dividend, divisor) + _div(dividend % divisor * 2, divisor)
-
-
 def hundredths(value: ColumnOrName) -> Column:
     """Express a number with two decimals as a bigint, whose sums have far more room than a short decimal's."""
     return (as_column(value) * 100).cast("bigint")
@@ -41,39 +33,39 @@ def from_hundredths(value: ColumnOrName) -> Column:
 
 def truncated_quotient(dividend: Operand, divisor: Operand) -> Column:
     """Divide, dropping the fraction toward zero."""
-    divisor = _operand(divisor)
-    return F.when(divisor != 0, _div(_operand(dividend), divisor))
-
+    is_safe = isinstance(divisor, int) and divisor != 0
+    return F.call_function("div", _operand(dividend), F.lit(divisor) if is_safe else F.nullifzero(_operand(divisor)))
 
-def rounded_quotient(dividend: Operand, divisor: Operand) -> Column:
-    """Divide to the nearest whole number."""
-    divisor = _operand(divisor)
-    return F.when(divisor != 0, _nearest(_operand(dividend), divisor))
 
+def _rounded_in_tenths(dividend: Operand, divisor: Operand, scale: int) -> Column:
+    # One digit beyond the last, truncated, is all that exact rounding needs to know.
+    return F.round(truncated_quotient(_operand(dividend) * (scale * 10), divisor), -1)
 
-def rounded_product(value: Operand, numerator: Operand, denominator: Operand) -> Column:
-    """Multiply by a fraction, to the nearest whole number.
 
-    Whole multiples of the denominator are taken out first, so a large value does not overflow on the way.
-    """
-    value, numerator, denominator = _operand(value), _operand(numerator), _operand(denominator)
-    product = _div(value, denominator) * numerator + _nearest(value % denominator * numerator, denominator)
-    return F.when(denominator != 0, product)
+def rounded_quotient(dividend: Operand, divisor: Operand) -> Column:
+    """Divide to the nearest whole number."""
+    return truncated_quotient(_rounded_in_tenths(dividend, divisor, 1), 10)
 
 
 def rounded_ratio(dividend: Operand, divisor: Operand, digits: int) -> Column:
     """Divide to ``digits`` decimals, as a double."""
-    return rounded_product(dividend, 10**digits, divisor) / 10**digits
+    return _rounded_in_tenths(dividend, divisor, 10**digits) / 10 ** (digits + 1)
 
 
 def rounded_percent(part: Operand, whole: Operand, digits: int) -> Column:
     """Give ``part`` as a percentage of ``whole`` to ``digits`` decimals, as a double."""
-    return rounded_product(part, 100 * 10**digits, whole) / 10**digits
+    return _rounded_in_tenths(part, whole, 100 * 10**digits) / 10 ** (digits + 1)
+
+
+def percent_of(amount: ColumnOrName, percent: Operand) -> Column:
+    """Take a whole percentage of an amount, to the nearest whole number."""
+    return truncated_quotient(F.round(as_column(amount) * _operand(percent), -2), 100)
 
 
 def rounded_mean(value: ColumnOrName, digits: int, unit: int = 1) -> Column:
     """Aggregate: the mean of the non-null whole numbers, divided by ``unit``, to ``digits`` decimals."""
-    return rounded_ratio(F.sum(value), F.count(value) * unit, digits)
+    # As a decimal, even the largest sum has room for the digits that rounding appends.
+    return rounded_ratio(F.sum(value).cast("decimal(19,0)"), F.count(value) * unit, digits)
 
 
 def strict_greatest(*columns: ColumnOrName) -> Column:

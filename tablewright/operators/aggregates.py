@@ -18,13 +18,13 @@ def with_overall(df: DataFrame, source: DataFrame, **measures: Column) -> DataFr
     return df.withColumn("_overall", overall).select(*df.columns, "_overall.*")
 
 
-def with_group_stats(df: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
-    """Add aggregates over each row's group; null is a group of its own.
+def with_group_stats(df: DataFrame, source: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+    """Add to every row aggregates over its group in ``source``; null is a group of its own.
 
     An unordered window would put a whole group into one task. Here groups are pre-aggregated and joined
     back, and the rows are not even shuffled if the groups are few.
     """
-    return join_null_safe(df, stage(df.groupBy(*keys).agg(*named(**measures))), keys, "left")
+    return join_null_safe(df, stage(source.groupBy(*keys).agg(*named(**measures))), keys, "left")
 
 
 def sorted_list(value: ColumnOrName, separator: str, times: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import first_label, named
 from tablewright.operators.joins import stack_labelled
+from tablewright.operators.reshape import unpivot
 
 
 def fingerprint(df: DataFrame) -> list[Column]:
@@ -53,11 +54,18 @@ def differences_by_key(source: DataFrame, copy: DataFrame, key: str) -> DataFram
 
 
 def changes_between(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """Derive the INSERT, UPDATE and DELETE rows that lead from one version of a table to another.
+    """Derive an audit trail from two versions of a table: one row per value that differs.
 
-    Returns the key, ``op``, and the ``old`` and ``new`` values as structs, null where there is no row.
+    Returns the key, ``action`` (INSERT, UPDATE or DELETE), ``column_name``, and ``old_value`` and
+    ``new_value`` as text. Only inserts and deletes list the key column.
     """
-    values = F.struct(*[name for name in before.columns if name != key])
-    paired = before.select(key, values.alias("old")).join(after.select(key, values.alias("new")), key, "full")
-    op = first_label({"INSERT": F.isnull("old"), "DELETE": F.isnull("new")}, otherwise="UPDATE")
-    return paired.where(~F.equal_null("old", "new")).select(key, op.alias("op"), "old", "new")
+    row = F.struct(*before.columns)
+    paired = before.select(key, row.alias("old")).join(after.select(key, row.alias("new")), key, "full")
+    action = first_label({"INSERT": F.isnull("old"), "DELETE": F.isnull("new")}, otherwise="UPDATE")
+    changed = paired.where(~F.equal_null("old", "new")).withColumn("action", action)
+    cells = {
+        name: F.struct(*[F.col(side)[name].cast("string").alias(f"{side}_value") for side in ("old", "new")])
+        for name in before.columns
+    }
+    values = unpivot(changed, [key, "action"], cells, "column_name", "cell").select("*", "cell.*").drop("cell")
+    return values.where(~F.equal_null("old_value", "new_value"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import any_null, any_of, first_label, is_true, named
 from tablewright.operators.joins import with_parent_flag
+from tablewright.operators.reshape import one_row_per_match
 from tablewright.operators.windows import SlicedWindow, running_max
 
 
@@ -78,18 +79,33 @@ def count_violations(df: DataFrame, rules: Constraints, parents: Mapping[str, Da
     Duplicates are the rows beyond the first per unique key, or per primary key if there is no other.
     """
     rows, tests = _with_row_tests(df, rules, parents)
-    key = rules.unique or (rules.primary_key,)
+    columns = rules.unique or (rules.primary_key,)
+    # As one struct, the key gets a shuffle of its own, which leaves Spark free to split skewed lookups.
+    key = F.when(~any_null(*columns), F.struct(*columns))
     return rows.agg(
         *named(
             row_count=F.count("*"),
             null_rows=F.count_if(tests["not_null"]),
             check_rows=F.count_if(tests["check"]),
-            duplicate_rows=F.count_if(~any_null(*key)) - F.count_distinct(*key),
+            duplicate_rows=F.count(key) - F.count_distinct(key),
             orphan_rows=F.count_if(tests["foreign_key"]),
         )
     )
 
 
+def find_invalid_values(df: DataFrame, rules: Constraints) -> DataFrame:
+    """List ``row_id`` and ``rule`` for every required value that a row lacks and every check that it fails."""
+    conditions = [*(f"{name} IS NOT NULL" for name in rules.required), *rules.checks]
+    broken = one_row_per_match(df, {condition: ~F.expr(condition) for condition in conditions}, "rule")
+    return broken.select(F.col(rules.primary_key).alias("row_id"), "rule")
+
+
+def find_duplicates(df: DataFrame, rules: Constraints) -> DataFrame:
+    """List each value of the unique key that several rows share, with their number and their id range."""
+    figures = named(first_id=F.min(rules.primary_key), last_id=F.max(rules.primary_key), row_count=F.count("*"))
+    return df.where(~any_null(*rules.unique)).groupBy(*rules.unique).agg(*figures).where(F.col("row_count") > 1)
+
+
 def find_orphans(df: DataFrame, primary_key: str, link: ForeignKey, parent: DataFrame) -> DataFrame:
     """List the rows whose foreign key names no row of ``parent``."""
     links = df.where(F.isnotnull(link.column)).select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.operators.joins import union_all, with_parent_flag
-from tablewright.sources.scratch import stage, stage_and_measure
+from tablewright.sources.scratch import stage_and_measure
 
 ROOTED = "rooted"
 ORPHANED = "orphaned"
@@ -103,5 +103,5 @@ def roll_up(edges: DataFrame, amounts: Sequence[str]) -> DataFrame:
         handed_up = F.struct(*named(node="top", height=F.col("height") + distance))
         shares = totals.join(jumps, "node", "left").select(F.inline(F.array(own, handed_up)), *amounts)
         sums = named(height=F.max("height"), **{name: F.sum(name) for name in amounts})
-        totals = stage(shares.where(F.isnotnull("node")).groupBy("node").agg(*sums))
+        totals = shares.where(F.isnotnull("node")).groupBy("node").agg(*sums)
     return totals

@@ -133,7 +133,7 @@ def replay_transfers(transfers: DataFrame, head_rows: int = HEAD_ROWS) -> DataFr
     one lane. They depend only on each other, so all are decided, however long a chain they form.
     """
     by_account = SlicedWindow.fit(_legs(transfers), ["transfer_id"], ["account_id"])
-    own_lane = F.xxhash64("from_account", by_account.slice_column)
+    own_lane = F.xxhash64(by_account.slice_column)
     pending = transfers.withColumns({"funds": F.col("opening_cents"), "committed": F.lit(None).cast("boolean")})
     is_open, in_head, decided = F.isnull("committed"), F.lit(False), []
     while True:

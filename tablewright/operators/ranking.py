@@ -10,8 +10,9 @@ from pyspark.sql.types import DataType, DecimalType
 
 from tablewright.functions.columns import ColumnOrName, as_column
 from tablewright.functions.numeric import truncated_quotient
+from tablewright.functions.ordering import Order, SortKey, sort_keys
 from tablewright.operators.joins import join_null_safe
-from tablewright.operators.windows import SlicedWindow, SortKey, running_count, running_sum, sort_keys
+from tablewright.operators.windows import SlicedWindow, running_count, running_sum
 from tablewright.sources.scratch import stage
 
 
@@ -35,10 +36,12 @@ def value_ranks(df: DataFrame, by: SortKey, partition_by: Sequence[str] = ()) ->
     return ranks.withColumn("rank", F.col("rows_through") - F.col("_ties") + 1).drop("_ties")
 
 
-def with_ranks(df: DataFrame, by: SortKey, partition_by: Sequence[str] = (), **names: str) -> DataFrame:
-    """Add figures of ``value_ranks`` to every row; ``class_rank="rank"`` adds ``rank`` as ``class_rank``."""
+def with_ranks(
+    df: DataFrame, source: DataFrame, by: SortKey, partition_by: Sequence[str] = (), **names: str
+) -> DataFrame:
+    """Add to every row the ``value_ranks`` of its value in ``source``; ``place="rank"`` adds ``rank`` as ``place``."""
     keys = [*partition_by, by.name]
-    ranks = value_ranks(df, by, partition_by)
+    ranks = value_ranks(source, by, partition_by)
     wanted = ranks.select(*keys, *[F.col(figure).alias(name) for name, figure in names.items()])
     return join_null_safe(df, stage(wanted), keys, "left")
 
@@ -50,7 +53,7 @@ def top_values(df: DataFrame, by: SortKey, partition_by: Sequence[str], count: i
     return join_null_safe(df, stage(best.select(*keys, F.col("dense_rank").alias(name))), keys)
 
 
-def top_rows(df: DataFrame, order_by: Sequence[SortKey | str], count: int, name: str) -> DataFrame:
+def top_rows(df: DataFrame, order_by: Order, count: int, name: str) -> DataFrame:
     """Keep the first ``count`` rows of the table, numbered in ``name``. Each task forwards only its best."""
     order = [key.column() for key in sort_keys(order_by)]
     return df.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))

@@ -59,10 +59,10 @@ def _latest(condition: Column, *values: Column | str) -> Running:
     return running_max(F.when(condition, F.struct("seq", *values)))
 
 
-def _with_stored_rows(table: DataFrame, statements: DataFrame, key: str) -> DataFrame:
+def _histories(table: DataFrame, statements: DataFrame, key: str, window: SlicedWindow) -> DataFrame:
     """Open each key's history with its stored row, as an INSERT whose null ``seq`` sorts first."""
-    touched = table.join(statements.select(key).distinct(), key, "left_semi")
-    return union_all([statements, touched.withColumn("op", F.lit(INSERT))])
+    touched = table.join(statements.select(key).distinct(), key, "left_semi").withColumn("op", F.lit(INSERT))
+    return window.sliced(union_all([statements, stage(touched) if window.has_cuts else touched]))
 
 
 def _refuse_by_presence(history: DataFrame, window: SlicedWindow) -> DataFrame:
@@ -114,7 +114,7 @@ def replay(
     """
     statements = stage(also_refuse(statements, MISSING_KEY, (F.col("op") == INSERT) & F.isnull(key)))
     window = SlicedWindow.fit(statements, ["seq"], [key])
-    history = _refuse_by_presence(window.sliced(_with_stored_rows(table, statements, key)), window)
+    history = _refuse_by_presence(_histories(table, statements, key, window), window)
     if drop_limit:
         history = _refuse_large_drops(history, window, drop_limit)
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tablewright.sources.scratch import checkpoint
 
 
-def fill_calendar(periods: DataFrame, start: str, step_days: int = 1) -> DataFrame:
-    """Add a row of zeros for each period that is missing between the first and the last.
+def fill_calendar(periods: DataFrame, start: str, step: str) -> DataFrame:
+    """Add a row of zeros for each period, of a ``step`` like '7 days', missing between the first and the last.
 
     ``periods`` has one row per date in column ``start``, so its size is bounded by the calendar. Column
     ``period`` of the result numbers them from 1.
     """
     periods = checkpoint(periods)
-    every_start = F.sequence(F.min(start), F.max(start), F.expr(f"INTERVAL {step_days:d} DAYS"))
+    every_start = F.sequence(F.min(start), F.max(start), F.expr(f"INTERVAL {step}"))
     calendar = periods.agg(every_start.alias(start)).select(F.posexplode(start).alias("period", start))
     zeroed = {name: F.coalesce(name, F.lit(0)) for name in periods.columns if name != start}
     return calendar.join(periods, start, "left").withColumns({**zeroed, "period": F.col("period") + 1})

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import first_label
+from tablewright.functions.ordering import desc
 from tablewright.operators.joins import union_all
-from tablewright.operators.windows import SlicedWindow, desc, running_max, running_min
+from tablewright.operators.windows import SlicedWindow, running_max, running_min
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 SAVEPOINT, ROLLBACK_TO, COMMIT, ROLLBACK = "SAVEPOINT", "ROLLBACK_TO", "COMMIT", "ROLLBACK"

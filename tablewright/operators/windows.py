@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, as_column
 from tablewright.functions.numeric import truncated_quotient
-from tablewright.operators.joins import join_null_safe
+from tablewright.functions.ordering import Order, sort_keys, sort_position
 from tablewright.sources.scratch import checkpoint
 
 SLICES_PER_PARTITION = 4
@@ -28,28 +28,6 @@ SAMPLED_ROWS_PER_SLICE = 20
 MAX_SLICES = 2**15
 
 
-@dataclass(frozen=True)
-class SortKey:
-    """A column to sort by. Null is the lowest value: first when ascending, last when descending."""
-
-    name: str
-    descending: bool = False
-
-    def column(self) -> Column:
-        """Return the key as a sort expression."""
-        return F.desc(self.name) if self.descending else F.asc(self.name)
-
-
-def desc(name: str) -> SortKey:
-    """Sort by a column from high to low. A plain name sorts from low to high."""
-    return SortKey(name, descending=True)
-
-
-def sort_keys(order_by: Sequence[SortKey | str]) -> list[SortKey]:
-    """Turn plain names into ascending sort keys."""
-    return [key if isinstance(key, SortKey) else SortKey(key) for key in order_by]
-
-
 @dataclass(frozen=True)
 class Running:
     """An associative aggregate of ``value``, and how to merge the results of two runs of rows."""
@@ -86,47 +64,46 @@ class SlicedWindow:
     ``partition_by`` the whole table is one group.
     """
 
-    def __init__(self, order_by: Sequence[SortKey | str], partition_by: Sequence[str] = ()):
+    def __init__(self, order_by: Order, partition_by: Sequence[str] = ()):
         self.order_by = sort_keys(order_by)
         self.partition_by = list(partition_by)
         self.slice_column = f"_slice_{uuid4().hex[:8]}"
-        self._full_order = sort_keys(partition_by) + self.order_by
-        self._hot_groups: set[int] = set()
+        self._slice_hash = f"{self.slice_column}_hash"
+        self._hot_groups: list[int] = []
         self._cuts: list[str] = []
 
     @classmethod
-    def fit(
-        cls, df: DataFrame, order_by: Sequence[SortKey | str], partition_by: Sequence[str] = ()
-    ) -> SlicedWindow:
+    def fit(cls, df: DataFrame, order_by: Order, partition_by: Sequence[str] = ()) -> SlicedWindow:
         """Choose the cuts from a sample of ``df``. They suit any table with similar keys.
 
         This evaluates ``df``, so pass a plain scan or a staged table.
         """
         window = cls(order_by, partition_by)
         sample = window._sorted_sample(df)
-        group_sizes = Counter(group for group, _ in sample)
-        window._hot_groups = {group for group, size in group_sizes.items() if size > 2 * SAMPLED_ROWS_PER_SLICE}
-        hot_rows = [row for group, row in sample if group in window._hot_groups]
-        if hot_rows:
-            slices = min(2 ** round(math.log2(len(hot_rows) / SAMPLED_ROWS_PER_SLICE)), MAX_SLICES)
-            window._cuts = [hot_rows[index * len(hot_rows) // slices] for index in range(1, slices)]
+        sizes = Counter(group for group, _ in sample)
+        hot = [(group, position) for group, position in sample if sizes[group] > 2 * SAMPLED_ROWS_PER_SLICE]
+        if hot:
+            slices = min(2 ** round(math.log2(len(hot) / SAMPLED_ROWS_PER_SLICE)), MAX_SLICES)
+            window._hot_groups = sorted({group for group, _ in hot})
+            window._cuts = [hot[index * len(hot) // slices][1] for index in range(1, slices)]
         return window
 
+    @property
+    def has_cuts(self) -> bool:
+        """Tell whether any group was found too big for one task."""
+        return bool(self._cuts)
+
     def sliced(self, df: DataFrame) -> DataFrame:
-        """Add ``slice_column``. Several calls of ``running`` on the result share a single shuffle."""
+        """Add ``slice_column``, which identifies a row's group and slice, and a helper column.
+
+        Several calls of ``running`` on the result share a single shuffle and sort.
+        """
         if self.slice_column in df.columns:
             return df
-        current = F.col(self.slice_column)
-        df = df.withColumn(self.slice_column, F.lit(0))
-        if not self._cuts:
-            return df
-        # A binary search: each projection halves the range of slices in which the row can lie.
-        stride = len(self._cuts) + 1
-        while stride > 1:
-            is_past_cut = self._reaches(df, self._cuts[stride // 2 - 1 :: stride])
-            df = df.withColumn(self.slice_column, F.expr(f"{self.slice_column} * 2 + int({is_past_cut})"))
-            stride //= 2
-        return df.withColumn(self.slice_column, F.when(self._is_hot(), current).otherwise(0))
+        numbered = self._with_slice_number(df) if self._cuts else df.withColumn("_number", F.lit(0))
+        # As one struct, the keys cannot tempt Spark to keep an earlier partitioning by the group alone.
+        piece = F.struct(*self.partition_by, "_number")
+        return numbered.select(*df.columns, piece.alias(self.slice_column), F.xxhash64(piece).alias(self._slice_hash))
 
     def running(self, df: DataFrame, *, before: bool = False, **aggregates: Running) -> DataFrame:
         """Add running aggregates over each group's rows up to this one, or only those ``before`` it.
@@ -138,8 +115,7 @@ class SlicedWindow:
         result = rows.withColumns({name: it.aggregate(it.value).over(frame) for name, it in aggregates.items()})
         if self._cuts:
             earlier = F.broadcast(self._totals_before_slices(rows, aggregates))
-            result = join_null_safe(result, earlier, [*self.partition_by, self.slice_column], "left")
-            result = result.withColumns(
+            result = result.join(earlier, self.slice_column, "left").withColumns(
                 {name: it.merge(F.col(f"_earlier_{name}"), F.col(name)) for name, it in aggregates.items()}
             )
         return result.select(*dict.fromkeys([*df.columns, *aggregates]))
@@ -151,52 +127,53 @@ class SlicedWindow:
         return self.sliced(df).withColumn("_is_tie", is_tie).where("NOT _is_tie").select(*df.columns)
 
     def _within_slice(self) -> WindowSpec:
-        by_slice = Window.partitionBy(*self.partition_by, self.slice_column)
+        by_slice = Window.partitionBy(self._slice_hash, self.slice_column)
         return by_slice.orderBy(*[key.column() for key in self.order_by])
 
+    def _position(self, df: DataFrame) -> Column:
+        return sort_position(df, [*self.partition_by, *self.order_by]).alias("_position")
+
     def _group_hash(self) -> str:
         return f"xxhash64({', '.join(['0', *(f'`{name}`' for name in self.partition_by)])})"
 
     def _is_hot(self) -> Column:
-        return F.expr(f"{self._group_hash()} IN ({', '.join(f'{group}L' for group in sorted(self._hot_groups))})")
+        return F.expr(f"{self._group_hash()} IN ({', '.join(f'{group}L' for group in self._hot_groups)})")
 
     def _sorted_sample(self, df: DataFrame) -> list[tuple[int, str]]:
-        """Return the group hash and the JSON sort keys of a bounded number of rows, in window order."""
+        """Return the group hash and, as JSON, the sort position of a bounded number of rows, in order."""
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE
-        names = [key.name for key in self._full_order]
-        sample = df.select(*names).sample(fraction=min(1.0, wanted / max(df.count(), 1)), seed=0)
-        ordered = sample.orderBy(*[key.column() for key in self._full_order]).limit(2 * wanted)
-        as_json = F.to_json(F.struct(*names), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-        return ordered.select(F.expr(self._group_hash()), as_json).collect()
-
-    def _reaches(self, df: DataFrame, cuts: list[str]) -> str:
-        """Write the SQL test that a row sorts at or after the cut chosen by its slice number so far."""
-        fields = ",".join(f"`{key.name}`:{df.schema[key.name].dataType.simpleString()}" for key in self._full_order)
-        # As bytes, the sampled values need no quoting and escape Spark's variable substitution.
-        literal = f"[{','.join(cuts)}]".encode().hex()
-        cut = f"from_json(string(X'{literal}'), 'array<struct<{fields}>>')[{self.slice_column}]"
-        pairs = [(f"`{key.name}`", f"{cut}.`{key.name}`") for key in self._full_order]
-        # Structs compare field by field; swapping the sides of a field reverses its direction.
-        later, earlier = zip(*[pair[::-1] if key.descending else pair for key, pair in zip(self._full_order, pairs)])
-        return f"struct({', '.join(later)}) >= struct({', '.join(earlier)})"
+        sample = df.sample(fraction=min(1.0, wanted / max(df.count(), 1)), seed=0)
+        keys = sample.select(F.expr(self._group_hash()).alias("group"), self._position(df))
+        as_json = F.to_json("_position", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+        return keys.orderBy("_position").limit(2 * wanted).select("group", as_json).collect()
+
+    def _with_slice_number(self, df: DataFrame) -> DataFrame:
+        """Count the cuts at or before each row by binary search, one projection per halving."""
+        rows = df.select("*", self._position(df), F.lit(0).alias("_number"))
+        cuts_type = f"array<{rows.schema['_position'].dataType.simpleString()}>"
+        stride = len(self._cuts) + 1
+        while stride > 1:
+            # As bytes, the sampled values need no quoting and escape Spark's variable substitution.
+            literal = f"[{','.join(self._cuts[stride // 2 - 1 :: stride])}]".encode().hex()
+            cut = f"get(from_json(string(X'{literal}'), '{cuts_type}'), _number)"
+            rows = rows.withColumn("_number", F.expr(f"_number * 2 + if(_position >= {cut}, 1, 0)"))
+            stride //= 2
+        return rows.withColumn("_number", F.when(self._is_hot(), F.col("_number")).otherwise(0))
 
     def _totals_before_slices(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
-        """Aggregate what precedes each slice in its group: at most two rows per slice, however large."""
-        totals = (
-            rows.where(self._is_hot())
-            .groupBy(*self.partition_by, self.slice_column)
-            .agg(*[it.aggregate(it.value).alias(f"_earlier_{name}") for name, it in aggregates.items()])
-        )
-        frame = Window.partitionBy(*self.partition_by).orderBy(self.slice_column)
+        """Aggregate what precedes each slice in its group: at most two rows per cut, however large the data."""
+        earlier = {f"_earlier_{name}": it for name, it in aggregates.items()}
+        per_slice = [it.aggregate(it.value).alias(name) for name, it in earlier.items()]
+        totals = rows.where(self._is_hot()).groupBy(self.slice_column).agg(*per_slice)
+        piece = F.col(self.slice_column)
+        frame = Window.partitionBy(*[piece[name] for name in self.partition_by]).orderBy(piece["_number"])
         frame = frame.rowsBetween(Window.unboundedPreceding, -1)
-        earlier = {f"_earlier_{name}": it.aggregate(F.col(f"_earlier_{name}")) for name, it in aggregates.items()}
-        return checkpoint(totals.withColumns({name: value.over(frame) for name, value in earlier.items()}))
+        before = {name: it.aggregate(F.col(name)).over(frame) for name, it in earlier.items()}
+        return checkpoint(totals.withColumns(before))
 
 
-def with_row_number(
-    df: DataFrame, name: str, order_by: Sequence[SortKey | str], partition_by: Sequence[str] = ()
-) -> DataFrame:
+def with_row_number(df: DataFrame, name: str, order_by: Order, partition_by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1, as a bigint. Stage ``df`` first if it is costly to compute."""
     return SlicedWindow.fit(df, order_by, partition_by).running(df, **{name: running_count()})
 

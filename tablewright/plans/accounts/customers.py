@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.numeric import rounded_product
+from tablewright.functions.numeric import percent_of
+from tablewright.functions.ordering import desc
 from tablewright.functions.text import after_first, full_name
 from tablewright.operators.reshape import report
 from tablewright.operators.series import unfold
-from tablewright.operators.windows import desc, with_row_number
+from tablewright.operators.windows import with_row_number
 from tablewright.sources.tables import read_table
 
 
@@ -31,7 +32,7 @@ def balance_compound_schedule(spark: SparkSession, data_dir: str, years: int = 2
     """Project every account balance year by year at compound interest, carrying on whole cents."""
 
     def with_interest(balance: Column) -> Column:
-        return rounded_product(balance, 100 + percent, 100)
+        return balance + percent_of(balance, percent)
 
     accounts = read_table(spark, data_dir, "shop_customer").where(F.isnotnull("balance_cents"))
     accounts = accounts.select("customer_id", F.col("balance_cents").alias("opening_cents"))

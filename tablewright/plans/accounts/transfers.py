@@ -10,7 +10,7 @@ from tablewright.operators.joins import stack_labelled, union_all
 from tablewright.operators.ledger import TRANSFER_COLUMNS, net_effect, replay_transfers, validate_transfers
 from tablewright.session import for_each_concurrently
 from tablewright.sources.scratch import stage, stage_and_measure
-from tablewright.sources.store import Draft, TableStore
+from tablewright.sources.store import Draft, TableStore, Version
 from tablewright.sources.tables import read_table
 
 
@@ -53,11 +53,8 @@ def transfer_net_settlement(spark: SparkSession, data_dir: str, output_dir: str
     return stack_labelled("batch", settled)
 
 
-def transfer_ledger_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the transfers one after another, refusing each that its sender cannot pay at that moment.
-
-    Publishes the committed ``transfer`` rows, their quarantine and each account's closing ``balance``.
-    """
+def _publish_ledger(spark: SparkSession, data_dir: str, output_dir: str | None) -> Version:
+    """Publish the committed ``transfer`` rows, their quarantine and each account's ``balance`` together."""
     accounts, requests = _accounts_and_requests(spark, data_dir)
     requests = stage(requests)
     replayed = replay_transfers(requests.where(F.isnull("refusal")))
@@ -65,8 +62,20 @@ def transfer_ledger_replay(spark: SparkSession, data_dir: str, output_dir: str |
     invalid = requests.where(F.isnotnull("refusal")).drop("opening_cents")
     with TableStore(spark, output_dir).publish() as draft:
         committed = draft.route("transfer", union_all([replayed, invalid]), "refusal")
-        closing = F.col("proposed_cents").alias("closing_cents")
-        draft.replace("balance", net_effect(accounts, committed).select("account_id", closing))
+        draft.replace("balance", net_effect(accounts, committed).withColumnRenamed("proposed_cents", "closing_cents"))
+    return draft
+
+
+def transfer_ledger_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the transfers one after another, refusing each that its sender cannot pay at that moment.
+
+    Publishes the committed transfers, the quarantined ones and the closing balances; returns every outcome.
+    """
+    transfers = _publish_ledger(spark, data_dir, output_dir).read_with_quarantine("transfer")
     outcomes = {"committed": F.isnull("refusal"), "overdraft": F.col("refusal") == "overdraft"}
-    outcome = first_label(outcomes, otherwise="invalid").alias("outcome")
-    return draft.read_with_quarantine("transfer").select("transfer_id", outcome, "sender_cents")
+    return transfers.select("transfer_id", first_label(outcomes, otherwise="invalid").alias("outcome"), "sender_cents")
+
+
+def account_closing_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the transfers in order, and state what each account opened with, sent, received and closes with."""
+    return _publish_ledger(spark, data_dir, output_dir).read("balance")

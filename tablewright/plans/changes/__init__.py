@@ -3,6 +3,7 @@
 from tablewright.plans.changes.backfill import student_status_backfill
 from tablewright.plans.changes.log import (
     gpa_update_guard,
+    recent_audit_entries,
     statement_outcomes,
     student_audit_log,
     student_change_apply,
@@ -13,6 +14,7 @@ from tablewright.plans.changes.views import student_join_view_update, student_vi
 
 __all__ = [
     "gpa_update_guard",
+    "recent_audit_entries",
     "statement_outcomes",
     "student_audit_log",
     "student_change_apply",

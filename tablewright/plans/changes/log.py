@@ -76,19 +76,27 @@ def student_change_apply_strict(spark: SparkSession, data_dir: str, output_dir:
     return _apply(TableStore(spark, output_dir), students, statements)
 
 
+def _unguarded_audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    changes = surviving_changes(read_table(spark, data_dir, "student_change"))
+    return audit_entries(replay(read_table(spark, data_dir, "student"), changes, "student_id", WRITABLE))
+
+
 def student_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log every committed insert, delete and effective update of a student, with old and new values.
 
     Publishes ``audit_log`` and ``audit_latest``, a report of its ten newest entries. No guard applies.
     """
-    changes = surviving_changes(read_table(spark, data_dir, "student_change"))
-    judged = replay(read_table(spark, data_dir, "student"), changes, "student_id", WRITABLE)
     with TableStore(spark, output_dir).publish() as draft:
-        audit_log = draft.replace("audit_log", audit_entries(judged))
+        audit_log = draft.replace("audit_log", _unguarded_audit_entries(spark, data_dir))
         draft.replace("audit_latest", latest_entries(audit_log))
     return audit_log
 
 
+def recent_audit_entries(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Report the newest entries of the student audit log, each by its new values or else its old ones."""
+    return latest_entries(_unguarded_audit_entries(spark, data_dir), count)
+
+
 def gpa_update_guard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, all_or_nothing: bool = False
 ) -> DataFrame:

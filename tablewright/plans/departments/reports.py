@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import first_label, named
 from tablewright.functions.ladders import Ladder
-from tablewright.functions.numeric import from_hundredths, hundredths, rounded_percent, rounded_quotient
+from tablewright.functions.numeric import (
+    from_hundredths,
+    hundredths,
+    rounded_percent,
+    rounded_quotient,
+    truncated_quotient,
+)
+from tablewright.functions.ordering import desc, sort_position
 from tablewright.functions.text import fill_template, full_name
 from tablewright.operators.aggregates import sorted_list, with_group_stats, with_overall
-from tablewright.operators.joins import with_child_summary
+from tablewright.operators.joins import stack_labelled, with_child_summary
 from tablewright.operators.ranking import top_values, with_ranks
 from tablewright.operators.reshape import count_cells, report
-from tablewright.operators.windows import SlicedWindow, desc, running_count, running_sum
+from tablewright.operators.windows import SlicedWindow, running_count, running_sum, with_row_number
 from tablewright.plans.university import (
     DEPARTMENT_AWARD,
     MERIT_ORDER,
@@ -34,7 +41,6 @@ ROSTER_LINE = "Department: {dept_name} | Students: {student_count} | Avg GPA: {m
 def department_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each department's size, mean grade points and best student beside the university's mean."""
     students = read_table(spark, data_dir, "student")
-    merit = F.struct("gpa", F.bitwise_not("student_id"))
     departments = with_child_summary(
         department_names(spark, data_dir),
         students,
@@ -42,7 +48,7 @@ def department_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         zero=["students"],
         students=F.count("*"),
         dept_avg=mean_gpa(),
-        best=F.max_by(F.struct(*named(top_student=full_name(), top_gpa="gpa")), merit),
+        best=F.min_by(F.struct(*named(top_student=full_name(), top_gpa="gpa")), sort_position(students, MERIT_ORDER)),
     )
     overview = with_overall(departments, students, overall_avg=mean_gpa())
     return report(overview, "dept_id", "dept_name", "students", "dept_avg", "overall_avg", "best.*")
@@ -75,7 +81,7 @@ def department_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = named(student_count=F.count("*"), avg_gpa=mean_gpa(), exact_mean=F.try_divide(points, graded))
     means = read_table(spark, data_dir, "student").groupBy("dept_id").agg(*figures)
     means = checkpoint(department_names(spark, data_dir).join(means.where(F.isnotnull("exact_mean")), "dept_id"))
-    ranked = with_ranks(means, desc("exact_mean"), dept_rank="rank")
+    ranked = with_ranks(means, means, desc("exact_mean"), dept_rank="rank")
     return ranked.withColumn("above_three", F.col("exact_mean") > STRONG_GPA).drop("exact_mean")
 
 
@@ -114,6 +120,29 @@ def department_roster_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(rosters, "dept_id", "student_count", "student_list", summary_line=fill_template(ROSTER_LINE))
 
 
+def department_roster_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """List each department's sorted first names in numbered pages, for rosters too long for a single text."""
+    students = read_table(spark, data_dir, "student").where("first_name IS NOT NULL AND dept_id IS NOT NULL")
+    numbered = with_row_number(students, "line", ["first_name", "student_id"], ["dept_id"])
+    page = (truncated_quotient(F.col("line") - 1, page_size) + 1).alias("page")
+    figures = named(name_count=F.count("*"), student_list=sorted_list("first_name", ", ", times=F.lit(1)))
+    return department_names(spark, data_dir).join(numbered.groupBy("dept_id", page).agg(*figures), "dept_id")
+
+
+def department_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which departments have both students and courses, which have only one of them, and which neither."""
+    with_students, with_courses = (
+        read_table(spark, data_dir, name).select("dept_id").distinct() for name in ("student", "course")
+    )
+    sets = {
+        "students_and_courses": with_students.intersect(with_courses),
+        "students_only": with_students.subtract(with_courses),
+        "courses_only": with_courses.subtract(with_students),
+    }
+    departments = department_names(spark, data_dir).join(stack_labelled("activity", sets), "dept_id", "left")
+    return departments.fillna("idle", "activity")
+
+
 def department_semester_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the enrollments of each department's students in two semesters, and in all."""
     cells = {**count_cells(compared_semesters()), "total": F.count("*")}
@@ -140,7 +169,7 @@ def department_performance_tiers(spark: SparkSession, data_dir: str) -> DataFram
     by_id = SlicedWindow.fit(students, ["student_id"], ["dept_id"])
     placed = by_id.running(students, points=running_sum(hundredths("gpa")))
     placed = by_merit.running(placed, dept_rank=running_count())
-    placed = with_group_stats(placed, ["dept_id"], total_in_dept=F.count("*"))
+    placed = with_group_stats(placed, students, ["dept_id"], total_in_dept=F.count("*"))
     place = F.col("dept_rank")
     tiers = {
         "Top Student": place == 1,

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import first_label, is_true, named
+from tablewright.functions.columns import first_label, named
 from tablewright.operators.merge import with_clashes
-from tablewright.sources.store import TableStore
+from tablewright.sources.store import TableStore, quarantine_of
 from tablewright.sources.tables import read_table
 
 
@@ -28,11 +28,13 @@ def enrollment_duplicate_guard(
     twice. Returns the outcome of every row of the batch.
     """
     store, enrollments = TableStore(spark, output_dir), read_table(spark, data_dir, "enrollment")
-    is_earlier = is_true(F.col("enroll_date") < F.lit(batch_from).cast("date"))
+    is_earlier = F.isnotnull("enroll_date") & (F.col("enroll_date") < F.lit(batch_from).cast("date"))
     stored = store.create_if_absent("enrollment", enrollments.where(is_earlier))
     with store.publish() as draft:
-        judged_before = draft.read_with_quarantine("enrollment").where(~is_earlier)
-        batch = enrollments.where(~is_earlier).join(judged_before, "enrollment_id", "left_anti")
+        batch = enrollments.where(~is_earlier)
+        if quarantine_of("enrollment") in draft.table_names:
+            judged_before = draft.read_with_quarantine("enrollment").where(~is_earlier)
+            batch = batch.join(judged_before, "enrollment_id", "left_anti")
         draft.route("enrollment", refuse_second_enrollments(batch, stored), "refusal", "clashes_with", append=True)
     judged = draft.read_with_quarantine("enrollment").where(~is_earlier)
     outcome = F.coalesce("refusal", F.lit("accepted")).alias("outcome")

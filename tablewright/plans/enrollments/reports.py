@@ -44,6 +44,8 @@ def student_course_load(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = read_table(spark, data_dir, "enrollment").groupBy("student_id", "course_id").count()
     loads = (
         taken.join(read_table(spark, data_dir, "course"), "course_id")
+        # A student now has at most one row per course, and lists would not shrink by pre-aggregation.
+        .repartition("student_id")
         .groupBy("student_id")
         .agg(*named(**figures))
         .where(F.col("num_courses") >= LISTED_FROM)

@@ -84,6 +84,7 @@ def exam_scores_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
         "min_score": F.min(F.least(*scores)),
         "max_score": F.max(F.greatest(*scores)),
     }
-    wide = with_group_stats(read_table(spark, data_dir, "enrollment"), ["student_id"], **figures)
+    enrollments = read_table(spark, data_dir, "enrollment")
+    wide = with_group_stats(enrollments, enrollments, ["student_id"], **figures)
     long = unpivot(wide, ["enrollment_id", "student_id", *figures], ASSESSMENTS, "assessment", "score")
     return long.select("enrollment_id", "assessment", "student_id", "score", *figures)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import named
 from tablewright.plans.events.payloads import PAYLOAD_FIELDS, with_payload_fields
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import read_table
@@ -43,3 +44,11 @@ def event_store_load(spark: SparkSession, data_dir: str, output_dir: str | None
     with store.publish() as draft:
         draft.route("event", events, "refusal", "payload", partition_by=["event_type"])
     return read_events(store)
+
+
+def page_view_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the typed events, then count each page's views and visitors from the page views' folder alone."""
+    store = TableStore(spark, output_dir)
+    event_store_load(spark, data_dir, store.folder)
+    figures = named(view_count=F.count("*"), visitors=F.count_distinct("user_id"), referred=F.count("referrer"))
+    return read_events(store, "page_view").groupBy("page").agg(*figures)

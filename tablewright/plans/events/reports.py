@@ -31,5 +31,5 @@ def weekly_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {"event_count": F.count("*"), **count_cells(kinds)}
     events = read_table(spark, data_dir, "event_store").withColumn("week_start", week_start("event_time"))
     weeks = events.select("event_id", "event_type", "week_start").distinct().groupBy("week_start").agg(*named(**counts))
-    calendar = fill_calendar(weeks, "week_start", step_days=7)
+    calendar = fill_calendar(weeks, "week_start", "7 days")
     return report(calendar, "week_start", *named(week_end=F.date_add("week_start", 6), week_num="period"), *counts)

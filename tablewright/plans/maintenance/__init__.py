@@ -3,10 +3,14 @@
 from tablewright.plans.maintenance.backups import backup_restore_verify
 from tablewright.plans.maintenance.health import (
     approx_key_statistics,
+    database_summary,
+    duplicate_keys,
     foreign_key_orphans,
     integrity_report,
+    invalid_values,
     key_statistics,
     raw_text_type_profile,
+    table_row_counts,
 )
 from tablewright.plans.maintenance.layouts import email_lookup_layout, enrollment_join_layout, student_clustered_extract
 from tablewright.plans.maintenance.loads import shop_database_load, university_database_load
@@ -16,13 +20,17 @@ __all__ = [
     "approx_key_statistics",
     "backup_restore_verify",
     "bulk_table_generate",
+    "database_summary",
+    "duplicate_keys",
     "email_lookup_layout",
     "enrollment_join_layout",
     "foreign_key_orphans",
     "integrity_report",
+    "invalid_values",
     "key_statistics",
     "raw_text_type_profile",
     "shop_database_load",
     "student_clustered_extract",
+    "table_row_counts",
     "university_database_load",
 ]

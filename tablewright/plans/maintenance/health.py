@@ -5,10 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.constraints import ForeignKey, count_violations, find_orphans
+from tablewright.functions.columns import named
+from tablewright.functions.dates import day_of
+from tablewright.functions.numeric import rounded_mean
+from tablewright.operators.aggregates import with_overall
+from tablewright.operators.constraints import (
+    ForeignKey,
+    count_violations,
+    find_duplicates,
+    find_invalid_values,
+    find_orphans,
+)
 from tablewright.operators.joins import stack_labelled, union_all
 from tablewright.operators.profiling import estimated_key_counts, exact_key_counts, type_profile
 from tablewright.plans import shop, university
+from tablewright.plans.clock import DEFAULT_RUN_TIME, moment
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import REDELIVERED, read_table, read_tables
 
@@ -36,6 +47,21 @@ LARGE_KEYS = {
 RAW_TEXT_COLUMNS = {"birth_date": "student", "phone": "shop_customer"}
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows of every table of both databases, without reading any column."""
+    tables = read_tables(spark, data_dir, CONSTRAINTS)
+    return stack_labelled("table_name", {name: df.agg(F.count("*").alias("row_count")) for name, df in tables.items()})
+
+
+def database_summary(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """Put the size and central figure of the students, enrollments and orders on one dated row."""
+    students, enrollments, orders = read_tables(spark, data_dir, ["student", "enrollment", "shop_order"]).values()
+    run_date = day_of(moment(run_time))
+    panel = students.agg(*named(run_date=run_date, students=F.count("*"), avg_gpa=university.mean_gpa()))
+    panel = with_overall(panel, enrollments, enrollments=F.count("*"), avg_final_exam=rounded_mean("final_exam", 1))
+    return with_overall(panel, orders, order_count=F.count("*"), avg_order_cents=rounded_mean("total_cents", 0))
+
+
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the main tables, and those with missing, invalid, duplicate or dangling values."""
     tables = read_tables(spark, data_dir, CONSTRAINTS)
@@ -44,13 +70,40 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("table_name", counts).withColumn("is_ok", is_ok)
 
 
+def _once_each(name: str, findings: DataFrame) -> DataFrame:
+    """Drop the findings that stem from redelivered rows, which is cheaper than dropping those rows first."""
+    return findings.distinct() if name in REDELIVERED else findings
+
+
+def invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every row of both databases that lacks a required value or fails a check, once per broken rule."""
+    findings = {
+        name: _once_each(name, find_invalid_values(read_table(spark, data_dir, name), rules))
+        for name, rules in CONSTRAINTS.items()
+        if rules.required or rules.checks
+    }
+    return stack_labelled("table_name", findings)
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the groups of rows that share a key which ought to be unique, each by its lowest and highest id."""
+    findings = {
+        name: find_duplicates(read_table(spark, data_dir, name), rules).select(
+            F.lit(",".join(rules.unique)).alias("key_columns"), "first_id", "last_id", "row_count"
+        )
+        for name, rules in CONSTRAINTS.items()
+        if rules.unique
+    }
+    return stack_labelled("table_name", findings)
+
+
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every row of both databases whose foreign key points to a missing parent, once per such key."""
     tables = read_tables(spark, data_dir, CONSTRAINTS)
 
     def orphans(name: str, link: ForeignKey) -> DataFrame:
         found = find_orphans(tables[name], CONSTRAINTS[name].primary_key, link, tables[link.parent])
-        return (found.distinct() if name in REDELIVERED else found).select(F.lit(name).alias("table_name"), "*")
+        return _once_each(name, found).select(F.lit(name).alias("table_name"), "*")
 
     links = [(name, link) for name, rules in CONSTRAINTS.items() for link in rules.foreign_keys]
     return union_all(orphans(name, link) for name, link in [*links, ("employee", university.REPORTS_TO)])

@@ -7,7 +7,8 @@ WITH raw AS (
            CASE WHEN text IS NULL THEN 'null'
                 WHEN regexp_full_match(text, '[+-]?[0-9]{1,18}') THEN 'integer'
                 WHEN regexp_full_match(text, '[+-]?[0-9]{1,18}[.][0-9]+') THEN 'real'
-                WHEN regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(text AS DATE) >= DATE '0001-01-01'
+                WHEN regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                    AND try_cast(text AS DATE) >= DATE '0001-01-01'
                     THEN 'date'
                 ELSE 'text' END AS value_type,
            if(value_type IN ('integer', 'real'), split_part(text, '.', 1), NULL)::BIGINT AS whole

@@ -1,13 +1,15 @@
 WITH courses AS (
     SELECT course_id AS id,
            CASE WHEN credits NOT BETWEEN 1 AND 6 THEN 'check'
-                WHEN dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM department) THEN 'foreign_key' END AS broken
+                WHEN dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM department)
+                    THEN 'foreign_key' END AS broken
     FROM course
 ), checked_students AS (
     SELECT student_id AS id, email,
            CASE WHEN first_name IS NULL OR last_name IS NULL OR email IS NULL THEN 'not_null'
                 WHEN gpa NOT BETWEEN 0 AND 4 THEN 'check'
-                WHEN dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM department) THEN 'foreign_key' END AS flaw
+                WHEN dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM department)
+                    THEN 'foreign_key' END AS flaw
     FROM student
 ), students AS (
     SELECT id, coalesce(flaw, if(id > min(id) OVER (PARTITION BY flaw, email), 'unique', NULL)) AS broken
@@ -15,7 +17,8 @@ WITH courses AS (
 ), employees AS (
     SELECT emp_id AS id,
            CASE WHEN first_name IS NULL OR last_name IS NULL THEN 'not_null'
-                WHEN dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM department) THEN 'foreign_key' END AS broken
+                WHEN dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM department)
+                    THEN 'foreign_key' END AS broken
     FROM employee
 ), checked_enrollments AS (
     SELECT enrollment_id AS id, student_id, course_id, semester,

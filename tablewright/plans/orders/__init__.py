@@ -3,6 +3,7 @@
 from tablewright.plans.orders.revenue import product_month_pivot, product_monthly_revenue, region_quarter_revenue
 from tablewright.plans.orders.timeline import (
     daily_order_calendar,
+    monthly_order_growth,
     order_calendar_fields,
     order_running_totals,
     order_sequence_deltas,
@@ -20,6 +21,7 @@ __all__ = [
     "cancelled_order_purge",
     "customer_order_totals",
     "daily_order_calendar",
+    "monthly_order_growth",
     "order_calendar_fields",
     "order_discount_summary",
     "order_intake_append",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import named
 from tablewright.functions.dates import month_start, month_text
 from tablewright.functions.numeric import rounded_mean
-from tablewright.operators.reshape import pivot_cells, report, unpivot
+from tablewright.operators.reshape import pivot_cells, unpivot
 from tablewright.plans.shop import order_lines
 from tablewright.sources.scratch import stage
 from tablewright.sources.tables import read_table, read_tables

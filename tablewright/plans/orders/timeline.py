@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.functions import dates
@@ -38,16 +38,33 @@ def order_calendar_fields(spark: SparkSession, data_dir: str, run_time: str = DE
     )
 
 
+def _orders_per_period(spark: SparkSession, data_dir: str, start: Column, step: str) -> DataFrame:
+    orders = read_table(spark, data_dir, "shop_order").where(F.isnotnull("order_date"))
+    figures = named(order_count=F.count("*"), revenue_cents=F.sum("total_cents"))
+    return fill_calendar(orders.groupBy(start.alias("start")).agg(*figures), "start", step)
+
+
 def daily_order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report orders and revenue for every day from the first order to the last, idle days included."""
-    days = (
-        read_table(spark, data_dir, "shop_order")
-        .where(F.isnotnull("order_date"))
-        .groupBy(dates.day_of("order_date").alias("order_day"))
-        .agg(*named(order_count=F.count("*"), revenue_cents=F.sum("total_cents")))
+    days = _orders_per_period(spark, data_dir, dates.day_of("order_date"), "1 day")
+    return days.select(*named(order_day="start", day_name=F.dayname("start")), "order_count", "revenue_cents")
+
+
+def monthly_order_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each month's orders and revenue, accumulated and set against the month and the year before.
+
+    The calendar has no gaps, so twelve rows back is a year back; it also bounds the window.
+    """
+    revenue, in_time = F.col("revenue_cents"), Window.orderBy("start")
+    return report(
+        _orders_per_period(spark, data_dir, dates.month_start("order_date"), "1 month"),
+        dates.month_text("start").alias("order_month"),
+        "order_count",
+        "revenue_cents",
+        running_cents=F.sum(revenue).over(in_time),
+        change_on_month=revenue - F.lag(revenue).over(in_time),
+        change_on_year=revenue - F.lag(revenue, 12).over(in_time),
     )
-    day_name = F.dayname("order_day").alias("day_name")
-    return fill_calendar(days, "order_day").select("order_day", day_name, "order_count", "revenue_cents")
 
 
 def order_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import first_label, named
-from tablewright.functions.numeric import rounded_product
+from tablewright.functions.numeric import percent_of
+from tablewright.functions.ordering import desc
 from tablewright.functions.text import full_name
 from tablewright.operators.joins import with_child_summary
 from tablewright.operators.reshape import report
-from tablewright.operators.windows import desc, with_row_number
+from tablewright.operators.windows import with_row_number
 from tablewright.plans.shop import DISCOUNT_PERCENT, order_lines
 from tablewright.sources.catalog import publish_view
 from tablewright.sources.scratch import stage
@@ -32,8 +33,8 @@ def order_discount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer",
         "subtotal_cents",
         discount_rate=percent / 100,
-        discount_cents=rounded_product("subtotal_cents", percent, 100),
-        final_cents=rounded_product("subtotal_cents", 100 - percent, 100),
+        discount_cents=percent_of("subtotal_cents", percent),
+        final_cents=percent_of("subtotal_cents", 100 - percent),
     )
     return publish_view("order_summary", summary)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +11,10 @@ from tablewright.functions import documents
 from tablewright.functions.columns import named
 from tablewright.operators.merge import assign_keys, delete_where, with_defaults
 from tablewright.session import for_each_concurrently
-from tablewright.sources.layout import compact
+from tablewright.sources.layout import TARGET_FILE_BYTES, compact
 from tablewright.sources.scratch import stage
 from tablewright.sources.store import TableStore
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import SCHEMAS, read_table, table_path
 
 _log = logging.getLogger(__name__)
 
@@ -56,28 +55,28 @@ def order_intake_append(spark: SparkSession, data_dir: str, output_dir: str | No
     return draft.read("shop_order").select(*orders.columns, is_new.alias("is_new"))
 
 
-def cancelled_order_purge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cancelled_order_purge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Delete the cancelled orders and their lines, compact both tables, and return the remaining lines.
 
-    It works on the tables in ``output_dir``, or on the input where there are none yet. File counts and
-    bytes before and after compaction are logged, and kept in the version's notes under 'compaction'.
+    It works on the tables in ``output_dir``, or on the input where there are none yet, and one write does
+    both. File counts and bytes before and after are logged, and kept in the version's note 'compaction'.
     """
     with TableStore(spark, output_dir).publish() as draft:
-        orders, lines = (
-            draft.read(name) if name in draft.table_names else read_table(spark, data_dir, name)
+        paths = {
+            name: draft.folders(name) if name in draft.table_names else [table_path(data_dir, name)]
             for name in ("shop_order", "order_item")
-        )
+        }
+        orders, lines = (spark.read.schema(SCHEMAS[name]).parquet(*paths[name]) for name in paths)
         is_cancelled = F.col("status") == "cancelled"
-        remaining = {
+        kept = {
             "shop_order": delete_where(orders, is_cancelled),
             "order_item": lines.join(orders.where(is_cancelled), "order_id", "left_anti").select(lines.columns),
         }
-
-        def rewrite(name: str) -> dict:
-            draft.replace(name, remaining[name])
-            before, after = compact(draft, name)
-            _log.info("Compacted %s from %s to %s", name, before, after)
-            return {"before": asdict(before), "after": asdict(after)}
-
-        draft.notes["compaction"] = for_each_concurrently(spark, remaining, rewrite)
+        sizes = for_each_concurrently(
+            spark, kept, lambda name: compact(draft, name, kept[name], paths[name], file_bytes)
+        )
+        draft.notes["compaction"] = sizes
+    _log.info("Compacted %s", sizes)
     return draft.read("order_item")

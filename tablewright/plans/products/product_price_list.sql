@@ -6,4 +6,5 @@ SELECT product_id,
        if(stock_qty < 50, 'Low Stock!', 'OK') AS stock_status, price_cents % 100 AS odd_cents,
        name || repeat(' ', 20 - length(name)) || ' $' || repeat(' ', 8 - length(price)) || price
            || '  Qty: ' || coalesce(stock_qty, 0) AS price_line
-FROM (SELECT *, coalesce(product_name, '') AS name, (coalesce(price_cents, 0) * 0.01)::VARCHAR AS price FROM shop_product)
+FROM (SELECT *, coalesce(product_name, '') AS name, (coalesce(price_cents, 0) * 0.01)::VARCHAR AS price
+      FROM shop_product)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import is_true, named
 from tablewright.functions.documents import as_boolean, as_number, as_string, with_json_array, with_json_object
 from tablewright.functions.numeric import rounded_mean, rounded_quotient
+from tablewright.functions.ordering import desc
+from tablewright.functions.text import ascii_ilike
 from tablewright.operators.aggregates import sorted_set
 from tablewright.operators.ranking import top_rows
-from tablewright.operators.reshape import report
-from tablewright.operators.windows import desc
+from tablewright.operators.reshape import one_row_per_match, report
 from tablewright.sources.tables import read_table
 
 HIGH_RAM_GB = 16
@@ -50,6 +51,22 @@ def catalog_spec_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(products, "product_id", *fields, high_ram_laptop=is_well_equipped, price_per_gb=_price_per_gb())
 
 
+def catalog_spec_search(spark: SparkSession, data_dir: str, brand_pattern: str = "_r%") -> DataFrame:
+    """Run the saved searches on specification fields in one scan, returning a row per search and product.
+
+    ``brand_pattern`` is a LIKE pattern that ignores ASCII case; products without a brand fall on neither side.
+    """
+    has_brand = ascii_ilike(as_string(_spec("brand")), brand_pattern)
+    searches = {
+        "brand_matches": has_brand,
+        "other_brands": ~has_brand,
+        "has_5g": as_boolean(_spec("5g")),
+        "high_ram": as_number(_spec("ram")) >= HIGH_RAM_GB,
+    }
+    hits = one_row_per_match(_products_with_specs(spark, data_dir), searches, "search_name")
+    return hits.select("search_name", "product_id", "product_name", "category", "price_cents")
+
+
 def category_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each category's prices and stock, and list its brands."""
     figures = named(

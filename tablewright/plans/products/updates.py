@@ -1,4 +1,4 @@
-"""Bulk edits of the catalog. Each reads the input and publishes ``shop_product`` anew, so reruns are harmless."""
+"""Bulk edits of the catalog. They start from the input and publish a new version, so reruns are harmless."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import documents
 from tablewright.functions.columns import is_true
 from tablewright.functions.numeric import truncated_quotient
+from tablewright.operators.compare import changes_between
 from tablewright.operators.merge import update_where
 from tablewright.operators.reshape import report
 from tablewright.sources.store import TableStore
@@ -17,20 +18,31 @@ LAPTOP_RISE_PERCENT = 10
 MICE_WITHDRAWN = 5
 
 
-def product_price_stock_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise laptop prices, deactivate sold-out products, then withdraw mice from stock where there are enough."""
+def update_prices_and_stock(products: DataFrame) -> DataFrame:
+    """Apply the three bulk updates in turn, and add ``stock_refused`` where the withdrawal would overdraw."""
     category, price, stock = F.col("category"), F.col("price_cents"), F.col("stock_qty")
-    products = read_table(spark, data_dir, "shop_product")
     rise = truncated_quotient(price * LAPTOP_RISE_PERCENT, 100)
     products = update_where(products, category == "Laptop", price_cents=price + rise)
     products = products.withColumn("is_active", ~stock.eqNullSafe(0))
     is_mouse, is_short = category == "Mouse", stock < MICE_WITHDRAWN
     products = products.withColumn("stock_refused", is_true(is_mouse & is_short))
-    products = update_where(products, is_mouse & ~is_short, stock_qty=stock - MICE_WITHDRAWN)
-    written = TableStore(spark, output_dir).replace("shop_product", products)
+    return update_where(products, is_mouse & ~is_short, stock_qty=stock - MICE_WITHDRAWN)
+
+
+def product_price_stock_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Raise laptop prices, deactivate sold-out products, then withdraw mice from stock where there are enough."""
+    updated = update_prices_and_stock(read_table(spark, data_dir, "shop_product"))
+    written = TableStore(spark, output_dir).replace("shop_product", updated)
     return written.select("product_id", "category", "price_cents", "stock_qty", "is_active", "stock_refused")
 
 
+def product_update_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, without writing anything, each value that the price and stock update would change, old and new."""
+    products = read_table(spark, data_dir, "shop_product")
+    products = products.select("product_id", "category", "price_cents", "stock_qty", "is_active")
+    return changes_between(products, update_prices_and_stock(products), "product_id")
+
+
 def edit_specs(products: DataFrame) -> DataFrame:
     """Upgrade the laptops' memory, add a default warranty, recolor, and drop the cellular flag.
 

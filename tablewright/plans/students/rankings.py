@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import translate_values
 from tablewright.functions.numeric import rounded_percent
+from tablewright.functions.ordering import desc
 from tablewright.functions.text import fill_template, full_name
 from tablewright.operators.aggregates import with_group_stats, with_overall
 from tablewright.operators.ranking import tile, with_ranks
 from tablewright.operators.reshape import report
-from tablewright.operators.windows import SlicedWindow, desc, running_count, with_row_number
+from tablewright.operators.windows import with_row_number
 from tablewright.plans.university import (
     HONOR_STATUS,
     MERIT_ORDER,
@@ -35,8 +36,8 @@ REPORT_LINE = "{name} ({gpa}) = {grade}"
 def class_rank_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all students by grade points, cut the order into quartiles and deciles, and grade on a curve."""
     students = read_table(spark, data_dir, "student").select("student_id", "gpa")
-    ranked = with_ranks(students, desc("gpa"), gpa_rank="rank", gpa_dense_rank="dense_rank")
-    ranked = SlicedWindow.fit(students, MERIT_ORDER).running(ranked, row_num=running_count())
+    ranked = with_row_number(students, "row_num", MERIT_ORDER)
+    ranked = with_ranks(ranked, students, desc("gpa"), gpa_rank="rank", gpa_dense_rank="dense_rank")
     ranked = with_overall(ranked, students, size=F.count("*"))
     ranked = ranked.withColumns({"quartile": tile("row_num", "size", 4), "decile": tile("row_num", "size", 10)})
     figures = ["row_num", "gpa_rank", "gpa_dense_rank", "quartile", "decile"]
@@ -49,9 +50,9 @@ def ranked_student_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The mean covers all students, also those who are not ranked.
     """
     students = students_with_department(spark, data_dir)
-    ranked = with_group_stats(students, ["dept_id"], dept_best=F.max("gpa"))
-    ranked = with_ranks(ranked, desc("gpa"), class_rank="dense_rank")
-    ranked = SlicedWindow.fit(students, MERIT_ORDER).running(ranked, place=running_count())
+    ranked = with_row_number(students, "place", MERIT_ORDER)
+    ranked = with_ranks(ranked, students, desc("gpa"), class_rank="dense_rank")
+    ranked = with_group_stats(ranked, students, ["dept_id"], dept_best=F.max("gpa"))
     ranked = with_overall(ranked, students, size=F.count("*"))
     ranked = with_overall(ranked, read_table(spark, data_dir, "student"), everyone=gpa_totals())
     return report(
@@ -74,8 +75,8 @@ def student_scorecard(spark: SparkSession, data_dir: str, dept_id: int | None =
     grade-point value, so the students themselves are never sorted.
     """
     students = students_with_department(spark, data_dir)
-    cards = with_ranks(students, desc("gpa"), class_rank="rank", not_lower="rows_through")
-    cards = with_ranks(cards, desc("gpa"), ["dept_id"], dept_rank="rank")
+    cards = with_ranks(students, students, desc("gpa"), class_rank="rank", not_lower="rows_through")
+    cards = with_ranks(cards, students, desc("gpa"), ["dept_id"], dept_rank="rank")
     cards = with_overall(cards, students, size=F.count("*"))
     cards = with_overall(cards, read_table(spark, data_dir, "student"), class_mean=mean_gpa())
     if dept_id is not None:

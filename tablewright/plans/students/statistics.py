@@ -36,7 +36,7 @@ def student_peer_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     students = read_table(spark, data_dir, "student").select("student_id", "dept_id", "gpa")
     figures = {"dept_size": F.count("*"), "dept_avg": mean_gpa(), "dept_min": F.min("gpa"), "dept_max": F.max("gpa")}
-    rows = with_group_stats(students, ["dept_id"], peers=gpa_totals(), **figures)
+    rows = with_group_stats(students, students, ["dept_id"], peers=gpa_totals(), **figures)
     rows = with_overall(rows, students, everyone=gpa_totals(), highest=F.max("gpa"))
     return report(
         rows,
@@ -55,7 +55,7 @@ def students_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     Only ``above_peers`` treats the students without a department as a group.
     """
     graded = read_table(spark, data_dir, "student").select("student_id", "dept_id", "gpa").dropna(subset="gpa")
-    rows = with_group_stats(graded, ["dept_id"], peers=gpa_totals(), rounded=mean_gpa().cast("decimal(3,2)"))
+    rows = with_group_stats(graded, graded, ["dept_id"], peers=gpa_totals(), rounded=mean_gpa().cast("decimal(3,2)"))
     rows = with_overall(rows, graded, everyone=gpa_totals())
     has_department, leads_peers = F.isnotnull("dept_id"), gpa_lead("peers") > 0
     flags = {

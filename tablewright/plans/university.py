@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.ladders import Ladder
 from tablewright.functions.numeric import hundredths, rounded_mean, rounded_ratio
+from tablewright.functions.ordering import desc
 from tablewright.operators.constraints import Constraints, ForeignKey
 from tablewright.operators.replay import DropLimit
-from tablewright.operators.windows import desc
 from tablewright.sources.tables import read_table
 
 # Grade points run from 0 to 4, and one update may lower them by at most 1.5.

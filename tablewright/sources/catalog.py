@@ -6,8 +6,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.sources import files
 from tablewright.sources.scratch import new_folder
-from tablewright.sources.tables import read_table, table_path
+from tablewright.sources.store import TableStore
+from tablewright.sources.tables import SCHEMAS, read_table, table_path
 
 _OWN_DATABASE = "Attached by tablewright"
 
@@ -18,6 +20,16 @@ def publish_view(name: str, df: DataFrame) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def publish_tables(spark: SparkSession, folder: str) -> None:
+    """Give every table of a data folder, or of an output folder's current version, a view of its name."""
+    for name in SCHEMAS:
+        if files.exists(spark, table_path(folder, name)):
+            publish_view(name, read_table(spark, folder, name))
+    current = TableStore(spark, folder).version()
+    for name in current.table_names:
+        publish_view(name, current.read(name))
+
+
 def open_database(spark: SparkSession, database: str) -> None:
     """Create a database for external tables, or check that an existing one was created for that purpose."""
     if not spark.catalog.databaseExists(database):

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tablewright.sources import files
 from tablewright.sources.catalog import release_name
-from tablewright.sources.store import Draft, Version
+from tablewright.sources.store import Draft
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 SAMPLED_ROWS_PER_BUCKET = 100
 
 
@@ -25,26 +25,22 @@ def clustered(df: DataFrame, columns: Sequence[str], unique_key: str) -> DataFra
     return df.repartitionByRange(*columns, unique_key).sortWithinPartitions(*columns, unique_key)
 
 
-@dataclass(frozen=True)
-class Footprint:
-    """The number and total size of a table's files."""
-
-    files: int
-    bytes: int
+def compact(
+    draft: Draft, name: str, rows: DataFrame, old_paths: Sequence[str], target_bytes: int = TARGET_FILE_BYTES
+) -> dict[str, int]:
+    """Make ``rows``, which come from ``old_paths``, a table of evenly filled files of about ``target_bytes``.
 
+    Returns the number of files and bytes before and after.
+    """
+    spark = rows.sparkSession
 
-def footprint(version: Version, name: str) -> Footprint:
-    """Measure a stored table."""
-    table = version.read(name)
-    size = sum(files.size_in_bytes(table.sparkSession, folder) for folder in version.folders(name))
-    return Footprint(len(table.inputFiles()), size)
-
+    def measure(paths: Sequence[str], when: str) -> dict[str, int]:
+        count = len(spark.read.schema(rows.schema).parquet(*paths).inputFiles())
+        return {f"files_{when}": count, f"bytes_{when}": sum(files.size_in_bytes(spark, path) for path in paths)}
 
-def compact(draft: Draft, name: str, target_bytes: int = TARGET_FILE_BYTES) -> tuple[Footprint, Footprint]:
-    """Rewrite a table into evenly filled files of about ``target_bytes``. Returns its size before and after."""
-    before = footprint(draft, name)
-    draft.replace(name, draft.read(name).repartition(max(1, math.ceil(before.bytes / target_bytes))))
-    return before, footprint(draft, name)
+    before = measure(old_paths, "before")
+    draft.replace(name, rows.repartition(max(1, math.ceil(before["bytes_before"] / target_bytes))))
+    return before | measure(draft.folders(name), "after")
 
 
 @dataclass(frozen=True)

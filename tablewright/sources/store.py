@@ -116,6 +116,7 @@ class TableStore:
         self.spark = spark
         self.folder = folder or new_folder(spark, "tables")
         self.file_format = file_format
+        self._last_seen = 0
 
     def reader(self, schema: StructType):
         """Return a reader for the store's file format."""
@@ -123,8 +124,14 @@ class TableStore:
 
     def latest_number(self) -> int:
         """Return the number of the current version, 0 if none has been published."""
-        names = files.list_names(self.spark, f"{self.folder}/_versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        if not self._last_seen:
+            names = files.list_names(self.spark, f"{self.folder}/_versions")
+            manifests = [name for name in names if name.endswith(".json")]
+            self._last_seen = max((int(name.removesuffix(".json")) for name in manifests), default=0)
+        # A long-running stream publishes thousands of versions, so they are listed only once.
+        while files.exists(self.spark, self._manifest_path(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
 
     def version(self, number: int | None = None) -> Version:
         """Open a published version, by default the current one."""
