@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone with daylight saving exposes any timestamp that strays through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

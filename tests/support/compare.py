@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -55,3 +57,10 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> int:
         expected = relation.fetchall()
     assert_same_rows(df, expected)
     return len(expected)
+
+
+def plan_of(df: DataFrame) -> str:
+    """Return what ``explain`` prints: after an action on ``df``, the plan that was run."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()

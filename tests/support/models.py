@@ -130,6 +130,10 @@ def student_audit_log(data_dir: str) -> list[tuple]:
     ]
 
 
+def recent_audit_entries(data_dir: str) -> list[tuple]:
+    return [(log_id, op, key, new or old, at) for _, log_id, op, key, old, new, at in student_audit_log(data_dir)[-10:]]
+
+
 def gpa_update_guard(data_dir: str) -> list[tuple]:
     current = {key: row["gpa"] for key, row in students_of(data_dir).items()}
     verdicts = []
@@ -188,3 +192,13 @@ def ledger_inputs(data_dir: str) -> tuple[dict[int, int], list[tuple]]:
 
 def transfer_ledger_replay(data_dir: str) -> list[tuple]:
     return run_ledger(*ledger_inputs(data_dir))
+
+
+def account_closing_balances(data_dir: str) -> list[tuple]:
+    opening, transfers = ledger_inputs(data_dir)
+    closing, sent, received = dict(opening), defaultdict(int), defaultdict(int)
+    for (_, sender, receiver, cents), (_, outcome, _) in zip(transfers, run_ledger(closing, transfers)):
+        if outcome == "committed":
+            sent[sender] += cents
+            received[receiver] += cents
+    return [(key, opening[key], sent[key], received[key], closing[key]) for key in opening]

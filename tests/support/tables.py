@@ -33,7 +33,7 @@ RAW_TEXTS = [
     *["2004-02-29", "2003-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "2004-2-9", "2004-02-29\n", "NULL"],
     *[" 42 ", "+7", "-0.9", "-12.75", "1.", ".5", "1e3", "٣", "12\n", "9" * 18, "9" * 19, "", "-", " 555-01-02 "],
 ]
-MALFORMED_JSON = ["", "null", "7", '"text"', '{"brand":"Cut', '{"user_id":1} tail', '{"user_id":1}}', '["a"]]', "{'a':1}"]
+MALFORMED_JSON = ["", "null", "7", '"text"', '{"brand":"Cut', '{"user_id":1} x', '{"user_id":1}}', '["a"]]', "{'a':1}"]
 SPECS = [
     '{"brand":"Acme","ram":16,"storage":256,"screen":13.3,"5g":true,"chip":"x\\u00e9","color":"Red"}',
     ' { "storage" : 0 , "brand" : "acme", "ram": "16", "5g": "true", "cellular": false }\n',
@@ -46,7 +46,13 @@ SPECS = [
     "{}",
     "[1,2]",
 ]
-TAGS = ['["gaming","rgb","gaming"]', '["Gaming","rgb ",""]', '[7,null,"\\u0072gb",["gaming"],{"a":1}]', "[]", '{"a":"b"}']
+TAGS = [
+    '["gaming","rgb","gaming"]',
+    '["Gaming","rgb ",""]',
+    '[7,null,"\\u0072gb",["gaming"],{"a":1}]',
+    "[]",
+    '{"a":"b"}',
+]
 PAYLOADS = [
     '{"user_id":%d,"page":"/a\\/b","referrer":null}',
     '{"user_id":%d,"total":1.005,"items":[1,null,[2]]}',
@@ -63,7 +69,8 @@ PAYLOADS = [
 
 def write_table(data_dir: Path | str, name: str, rows: Sequence[Mapping]) -> None:
     """Add one file to a table's folder. Columns that a row lacks are null."""
-    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in re.findall(r"(\w+) (\S+?)(?:, |$)", SCHEMAS[name])])
+    columns = re.findall(r"(\w+) (\S+?)(?:, |$)", SCHEMAS[name])
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{uuid4().hex}.parquet")
@@ -105,7 +112,8 @@ class AwkwardRows:
 
     def person(self) -> dict:
         addresses = [f"{name}@x.example" for name in ["hot"] * 12 + ["HOT", " hot", "İ", "i", "a@b", *range(60)]]
-        return {"first_name": self.pick(NAMES), "last_name": self.pick(NAMES), "email": self.pick([*addresses, "", "no"])}
+        names = {"first_name": self.pick(NAMES), "last_name": self.pick(NAMES)}
+        return names | {"email": self.pick([*addresses, "", "no"])}
 
     def grades(self) -> dict:
         any_gpa = Decimal(self.random.randrange(401)) / 100
@@ -120,7 +128,8 @@ class AwkwardRows:
         scores = [-1, 0, 45, 50, 55, 65, 75, 80, 85, 90, 100, 120]
         return {
             "department": [
-                {"dept_id": key, "dept_name": pick(["Arts", "Maths|{x}"], 0), "building": pick(NAMES), "budget": pick(money)}
+                {"dept_id": key, "dept_name": pick(["Arts", "Maths|{x}"], 0)}
+                | {"building": pick(NAMES), "budget": pick(money)}
                 for key in self.departments
             ],
             "course": [
@@ -128,7 +137,8 @@ class AwkwardRows:
                 for key in self.courses
             ],
             "student": [
-                {"student_id": key, "birth_date": pick(RAW_TEXTS)} | self.person() | self.grades() for key in self.students
+                {"student_id": key, "birth_date": pick(RAW_TEXTS)} | self.person() | self.grades()
+                for key in self.students
             ],
             "enrollment": [
                 {
@@ -143,7 +153,8 @@ class AwkwardRows:
                 for key in self.ids(700)
             ],
             "employee": [
-                {"emp_id": key, "manager_id": manager, "job_title": pick(["Instructor", "instructor"]), "salary": pick(money)}
+                {"emp_id": key, "manager_id": manager}
+                | {"job_title": pick(["Instructor", "instructor"]), "salary": pick(money)}
                 | self.person()
                 | self.grades()
                 for key, manager in self.reporting_lines().items()
@@ -154,7 +165,7 @@ class AwkwardRows:
     def reporting_lines(self) -> dict[int, int | None]:
         staff = self.employees
         tops = [None, 777_777, staff[2], staff[4], staff[5], staff[3], None]
-        below = [self.pick([staff[0], staff[index - 1], *staff[index - 7 : index]], 0) for index in range(7, len(staff))]
+        below = [self.pick([staff[0], staff[n - 1], *staff[n - 7 : n]], 0) for n in range(len(tops), len(staff))]
         return dict(zip(staff, tops + below))
 
     def statement(self, seq: int) -> dict:
@@ -170,6 +181,9 @@ class AwkwardRows:
         }
         return log_entry | self.person() | self.grades()
 
+    def payload(self) -> str:
+        return self.pick([text % self.link(self.customers, 0) for text in PAYLOADS] * 3 + MALFORMED_JSON, 0)
+
     def shop(self) -> dict[str, list[dict]]:
         pick, cents = self.pick, [-1249, -50, 0, 1, 5, 15, 1249, 2999, 3000, 8000, 10_010, 20_000, 50_005, 10**11]
         event_types = ["purchase"] * 4 + ["page_view", "PAGE_VIEW", "beta/search", "", "7", "é 😀", "x" * 300, "a=b%*"]
@@ -199,7 +213,8 @@ class AwkwardRows:
             ],
             "shop_order": [
                 {"order_id": key, "customer_id": self.link(self.customers), "order_date": self.moment()}
-                | {"status": pick(["pending", "processing", "cancelled", "Cancelled ", "É"]), "total_cents": pick(cents)}
+                | {"status": pick(["pending", "processing", "cancelled", "Cancelled ", "É"])}
+                | {"total_cents": pick(cents)}
                 for key in self.orders
             ],
             "order_item": self.redelivered(
@@ -212,7 +227,7 @@ class AwkwardRows:
             "event_store": self.redelivered(
                 [
                     {"event_id": key, "event_type": pick(event_types, 0), "event_time": self.moment(0)}
-                    | {"payload": pick([text % self.link(self.customers, 0) for text in PAYLOADS] * 3 + MALFORMED_JSON, 0)}
+                    | {"payload": self.payload()}
                     for key in self.ids(500)
                 ]
             ),

@@ -19,9 +19,11 @@ MODELS = [
     models.student_change_apply,
     models.student_change_apply_strict,
     models.student_audit_log,
+    models.recent_audit_entries,
     models.gpa_update_guard,
     models.student_view_write_through,
     models.transfer_ledger_replay,
+    models.account_closing_balances,
 ]
 
 
@@ -98,7 +100,8 @@ def test_decile_cuts_are_real_totals_within_one_percent_in_rank(spark, data_dir)
 
 def test_generated_table_has_one_row_in_range_per_enrollment(spark, data_dir):
     rows = sorted(rows_of(maintenance.bulk_table_generate(spark, data_dir)))
-    assert [row[:2] for row in rows] == [(n + 1, f"name_{n + 1}") for n in range(len(read_rows(data_dir, "enrollment")))]
+    ids = range(1, len(read_rows(data_dir, "enrollment")) + 1)
+    assert [row[:2] for row in rows] == [(key, f"name_{key}") for key in ids]
     for _, _, integer, real, category, day in rows:
         assert 0 <= integer <= 999 and abs(real) <= 9_223_372_037 and round(real, 2) == real
         assert category in "ABCDE" and 0 <= (day - date(2020, 1, 1)).days < 1825
@@ -143,7 +146,8 @@ def test_failure_risk_never_sees_the_grades_it_scores(spark, awkward_dir, tmp_pa
     rows = read_rows(awkward_dir, "enrollment")
     all_failed = [row | {"grade": "F"} if row["enroll_date"] == date(2025, 1, 1) else row for row in rows]
     altered = write_tables(tmp_path, enrollment=all_failed, student=read_rows(awkward_dir, "student"))
-    assert_same_rows(*(enrollments.course_failure_risk(spark, folder).drop("failed") for folder in (altered, awkward_dir)))
+    risks = [enrollments.course_failure_risk(spark, folder).drop("failed") for folder in (altered, awkward_dir)]
+    assert_same_rows(*risks)
 
 
 @pytest.mark.parametrize("midterms", [(10, 90), (50, 50)], ids=["separable", "constant"])
