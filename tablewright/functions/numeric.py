@@ -58,8 +58,9 @@ def rounded_percent(part: Operand, whole: Operand, digits: int) -> Column:
 
 
 def percent_of(amount: ColumnOrName, percent: Operand) -> Column:
-    """Take a whole percentage of an amount, to the nearest whole number."""
-    return truncated_quotient(F.round(as_column(amount) * _operand(percent), -2), 100)
+    """Take a whole percentage of an amount, to the nearest whole number, without overflowing on the way."""
+    amount, percent = as_column(amount), _operand(percent)
+    return truncated_quotient(amount, 100) * percent + truncated_quotient(F.round(amount % 100 * percent, -2), 100)
 
 
 def rounded_mean(value: ColumnOrName, digits: int, unit: int = 1) -> Column:

@@ -20,7 +20,7 @@ from tablewright.sources.scratch import stage_and_measure
 
 TRANSFER_COLUMNS = ("transfer_id", "from_account", "to_account", "amount_cents")
 # About how many of the earliest undecided transfers one task works through in a pass.
-HEAD_ROWS = 2_000_000
+HEAD_ROWS = 1_000_000
 
 
 def validate_transfers(transfers: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ running aggregate over its key's history, so the replay takes one shuffle and a
 statements is shared among many tasks.
 
 Statements have ``seq``, ``op``, the table's key, new values, and optionally ``refusal``: a reason to refuse
-the statement that is evident from the statement alone, or null.
+the statement that is evident from the statement alone, or null. Rows with equal ``seq`` are copies.
 """
 
 from __future__ import annotations
@@ -62,7 +62,9 @@ def _latest(condition: Column, *values: Column | str) -> Running:
 def _histories(table: DataFrame, statements: DataFrame, key: str, window: SlicedWindow) -> DataFrame:
     """Open each key's history with its stored row, as an INSERT whose null ``seq`` sorts first."""
     touched = table.join(statements.select(key).distinct(), key, "left_semi").withColumn("op", F.lit(INSERT))
-    return window.sliced(union_all([statements, stage(touched) if window.has_cuts else touched]))
+    # Hot keys are read again for every running aggregate, which should not repeat the join.
+    histories = union_all([statements, stage(touched) if window.has_cuts else touched])
+    return window.without_ties(window.sliced(histories))
 
 
 def _refuse_by_presence(history: DataFrame, window: SlicedWindow) -> DataFrame:

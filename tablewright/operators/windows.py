@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnOrName, as_column
+from tablewright.functions.columns import ColumnOrName, as_column, named
 from tablewright.functions.numeric import truncated_quotient
 from tablewright.functions.ordering import Order, sort_keys, sort_position
 from tablewright.sources.scratch import checkpoint
@@ -68,7 +68,7 @@ class SlicedWindow:
         self.order_by = sort_keys(order_by)
         self.partition_by = list(partition_by)
         self.slice_column = f"_slice_{uuid4().hex[:8]}"
-        self._slice_hash = f"{self.slice_column}_hash"
+        self._hash_column, self._hot_column = f"{self.slice_column}_hash", f"{self.slice_column}_hot"
         self._hot_groups: list[int] = []
         self._cuts: list[str] = []
 
@@ -94,16 +94,18 @@ class SlicedWindow:
         return bool(self._cuts)
 
     def sliced(self, df: DataFrame) -> DataFrame:
-        """Add ``slice_column``, which identifies a row's group and slice, and a helper column.
+        """Add ``slice_column``, which identifies a row's group and slice, and two helper columns.
 
         Several calls of ``running`` on the result share a single shuffle and sort.
         """
         if self.slice_column in df.columns:
             return df
         numbered = self._with_slice_number(df) if self._cuts else df.withColumn("_number", F.lit(0))
-        # As one struct, the keys cannot tempt Spark to keep an earlier partitioning by the group alone.
+        # As one struct, the keys cannot tempt Spark to keep an earlier partitioning by the group alone. Its
+        # hash sorts faster than the struct does, and the flag lets a filter for hot rows pass the window.
         piece = F.struct(*self.partition_by, "_number")
-        return numbered.select(*df.columns, piece.alias(self.slice_column), F.xxhash64(piece).alias(self._slice_hash))
+        added = {self.slice_column: piece, self._hash_column: F.xxhash64(piece), self._hot_column: self._is_hot()}
+        return numbered.select(*df.columns, *named(**added))
 
     def running(self, df: DataFrame, *, before: bool = False, **aggregates: Running) -> DataFrame:
         """Add running aggregates over each group's rows up to this one, or only those ``before`` it.
@@ -127,7 +129,7 @@ class SlicedWindow:
         return self.sliced(df).withColumn("_is_tie", is_tie).where("NOT _is_tie").select(*df.columns)
 
     def _within_slice(self) -> WindowSpec:
-        by_slice = Window.partitionBy(self._slice_hash, self.slice_column)
+        by_slice = Window.partitionBy(self._hash_column, self.slice_column, self._hot_column)
         return by_slice.orderBy(*[key.column() for key in self.order_by])
 
     def _position(self, df: DataFrame) -> Column:
@@ -137,7 +139,8 @@ class SlicedWindow:
         return f"xxhash64({', '.join(['0', *(f'`{name}`' for name in self.partition_by)])})"
 
     def _is_hot(self) -> Column:
-        return F.expr(f"{self._group_hash()} IN ({', '.join(f'{group}L' for group in self._hot_groups)})")
+        hashes = ", ".join(f"{group}L" for group in self._hot_groups)
+        return F.expr(f"{self._group_hash()} IN ({hashes})" if hashes else "false")
 
     def _sorted_sample(self, df: DataFrame) -> list[tuple[int, str]]:
         """Return the group hash and, as JSON, the sort position of a bounded number of rows, in order."""
@@ -165,7 +168,7 @@ class SlicedWindow:
         """Aggregate what precedes each slice in its group: at most two rows per cut, however large the data."""
         earlier = {f"_earlier_{name}": it for name, it in aggregates.items()}
         per_slice = [it.aggregate(it.value).alias(name) for name, it in earlier.items()]
-        totals = rows.where(self._is_hot()).groupBy(self.slice_column).agg(*per_slice)
+        totals = rows.where(self._hot_column).groupBy(self.slice_column).agg(*per_slice)
         piece = F.col(self.slice_column)
         frame = Window.partitionBy(*[piece[name] for name in self.partition_by]).orderBy(piece["_number"])
         frame = frame.rowsBetween(Window.unboundedPreceding, -1)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablewright.functions.columns import first_label, named
-from tablewright.operators.merge import with_defaults
 from tablewright.plans.university import mean_gpa
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import read_table
@@ -15,14 +15,13 @@ from tablewright.sources.tables import read_table
 def student_status_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the stored students a ``status``, first 'active' and then by grade points, and count each status.
 
-    The two steps are two versions of ``student``. A rerun finds the column there and only reclassifies.
+    Each step is a version of ``student``. A rerun finds the column there and only reclassifies.
     """
     store = TableStore(spark, output_dir)
-    current = store.version()
-    students = current.read("student") if "student" in current.table_names else read_table(spark, data_dir, "student")
-    if "status" not in students.columns:
-        students = store.replace("student", with_defaults(students, status=F.lit("active")))
+    store.create_if_absent("student", read_table(spark, data_dir, "student"))
+    with store.publish() as draft:
+        draft.add_column("student", "status", StringType(), "'active'")
     gpa = F.col("gpa")
     status = first_label({"probation": gpa < 2, "good standing": gpa < 3}, otherwise="honor")
-    written = store.replace("student", students.withColumn("status", status))
+    written = store.replace("student", store.read("student").withColumn("status", status))
     return written.groupBy("status").agg(*named(student_count=F.count("*"), avg_gpa=mean_gpa()))

@@ -107,8 +107,7 @@ def gpa_update_guard(
     """
     students = read_table(spark, data_dir, "student").select("student_id", "gpa")
     updates = read_table(spark, data_dir, "student_change").where(F.col("op") == UPDATE)
-    updates = updates.select("seq", "op", *students.columns).distinct()
-    updates = updates.withColumn("refusal", F.when(~F.expr(GPA_IN_RANGE), "out_of_range"))
+    updates = also_refuse(updates.select("seq", "op", *students.columns), "out_of_range", ~F.expr(GPA_IN_RANGE))
     judged = replay(students, updates, "student_id", ["gpa"], GPA_DROP_LIMIT).replace(NO_ROW, "no_student", "refusal")
     if all_or_nothing:
         abort_on_refusal(judged, "refusal")

@@ -38,7 +38,6 @@ def student_view_write_through(spark: SparkSession, data_dir: str, output_dir: s
         read_table(spark, data_dir, "student_change")
         .where(op.isin(*ROW_CHANGES) & is_complete)
         .select("seq", "op", *VIEW_COLUMNS)
-        .distinct()
         .join(students.where(~is_visible).select("student_id"), "student_id", "left_anti")
     )
     statements = with_defaults(

@@ -9,7 +9,7 @@ from tablewright.functions.columns import named
 from tablewright.functions.dates import week_start
 from tablewright.operators.reshape import count_cells, report
 from tablewright.operators.series import fill_calendar
-from tablewright.operators.windows import with_row_number
+from tablewright.operators.windows import SlicedWindow, running_count
 from tablewright.plans.events.payloads import with_payload_fields
 from tablewright.sources.scratch import stage
 from tablewright.sources.tables import read_table
@@ -19,8 +19,9 @@ def user_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each user's events in time order, with the page, product or total that each one names."""
     details = ("event_type", "event_time", "page", "product_id", "total")
     events = with_payload_fields(read_table(spark, data_dir, "event_store")).where(F.isnotnull("user_id"))
-    events = stage(events.select("event_id", "user_id", *details).distinct())
-    timeline = with_row_number(events, "step", ["event_time", "event_id"], ["user_id"])
+    events = stage(events.select("event_id", "user_id", *details))
+    by_user = SlicedWindow.fit(events, ["event_time", "event_id"], ["user_id"])
+    timeline = by_user.running(by_user.without_ties(by_user.sliced(events)), step=running_count())
     return timeline.select("event_id", "user_id", "step", *details)
 
 

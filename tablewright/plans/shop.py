@@ -42,4 +42,5 @@ CONSTRAINTS = {
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each order line once, with its ``amount_cents``: null if quantity or price is."""
     amount = (F.col("quantity") * F.col("unit_price")).alias("amount_cents")
-    return read_table(spark, data_dir, "order_item").select("item_id", "order_id", "product_id", amount).distinct()
+    lines = read_table(spark, data_dir, "order_item").select("item_id", "order_id", "product_id", amount)
+    return lines.dropDuplicates(["item_id"])

@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds code to its session, and without a class loader per session generated code compiles faster.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

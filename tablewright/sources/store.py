@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tablewright.sources import files
 from tablewright.sources.scratch import new_folder
@@ -88,6 +88,14 @@ class Draft(Version):
         self._record(quarantine_of(name), df.schema, side("false"), append)
         return self._record(name, df.drop(reason, *details).schema, side("true"), append)
 
+    def add_column(self, name: str, column: str, data_type: DataType, default_sql: str) -> None:
+        """Give a Parquet table a column, unless it has it. No file is rewritten; old rows show the default."""
+        schema = self.read(name).schema
+        if column not in schema.fieldNames():
+            # Spark's readers fill a column that a file lacks from this property of its field.
+            widened = StructType([*schema, StructField(column, data_type, metadata={"EXISTS_DEFAULT": default_sql})])
+            self._tables[name] = self._tables[name] | {"schema": widened.jsonValue()}
+
     def manifest(self) -> str:
         """Render the version as JSON."""
         return json.dumps({"tables": self._tables, "notes": self.notes})

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import fill_template
-from tablewright.operators.joins import union_all
 from tablewright.operators.merge import last_per_key
 from tablewright.operators.reshape import report
 from tablewright.operators.transactions import DELETE, INSERT, ROW_CHANGES
@@ -55,8 +54,9 @@ def stream_student_upsert(
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
         if "student_state" not in draft.table_names:
-            stored = read_table(batch.sparkSession, data_dir, "student").withColumn("op", F.lit(INSERT))
-            batch = union_all([batch, stored]).select(batch.columns)
+            # Stored students have no seq, which ranks them below every change.
+            stored = read_table(spark, data_dir, "student").withColumn("op", F.lit(INSERT))
+            draft.replace("student_state", stored.to(batch.schema))
         draft.append("student_state", last_per_key(batch, "student_id"))
         if len(draft.folders("student_state")) > merge_every:
             draft.replace("student_state", last_per_key(draft.read("student_state"), "student_id"))
