@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tablewright import get_session
-from tests.support.tables import write_awkward_tables, write_tables
+from tests.support.tables import DATA_SETS, write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any timestamp that strays through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
@@ -56,7 +59,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=DATA_SETS)
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 

@@ -15,6 +15,8 @@ import pyarrow.parquet as pq
 
 from tablewright.sources.tables import SCHEMAS, table_path
 
+DATA_SETS = ["sample", "awkward", "empty"]
+
 ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),

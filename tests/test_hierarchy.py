@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,7 +51,8 @@ def test_walks_equal_following_each_chain(spark, parents):
         else:
             detached.append((node, "orphaned", end))
 
-    edges = spark.createDataFrame(list(parents.items()), "node bigint, parent bigint").withColumn("size", F.lit(1))
+    edges = spark.createDataFrame(pa.table({"node": [*parents], "parent": [*parents.values()]}))
+    edges = edges.withColumn("size", F.lit(1))
     assert_same_rows(trace_to_roots(edges), levels)
     assert_same_rows(find_detached(edges), detached)
     assert_same_rows(

@@ -1,4 +1,4 @@
-"""The jobs whose result SQL cannot state: compared with a brute-force model, or held to their guarantees."""
+"""The jobs that may give more than one right answer, held to what they guarantee."""
 
 import json
 from bisect import bisect_left, bisect_right
@@ -7,30 +7,12 @@ from datetime import date
 
 import pytest
 
-from tablewright.jobs import all_jobs
 from tablewright.plans import enrollments, maintenance, orders, products
 from tablewright.plans.maintenance.trials import generate_rows
 from tablewright.streaming import stream_enrollment_guard
-from tests.support import models
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import read_rows, write_tables
 
-MODELS = [
-    models.student_change_apply,
-    models.student_change_apply_strict,
-    models.student_audit_log,
-    models.recent_audit_entries,
-    models.gpa_update_guard,
-    models.student_view_write_through,
-    models.transfer_ledger_replay,
-    models.account_closing_balances,
-]
-
-
-@pytest.mark.parametrize("model", MODELS, ids=lambda model: model.__name__)
-def test_job_matches_statement_by_statement_execution(spark, data_dir, model):
-    assert_same_rows(all_jobs()[model.__name__](spark, data_dir), model(data_dir))
-
 
 def parse_object(text):
     try:

@@ -91,10 +91,11 @@ def test_an_all_or_nothing_batch_with_a_refusal_writes_nothing(spark, awkward_di
     assert changes.gpa_update_guard(spark, empty_dir, output_dir, all_or_nothing=True).isEmpty()
 
 
-def test_the_new_status_column_first_shows_its_default(spark, awkward_dir, output_dir):
+def test_the_new_status_column_shows_its_default_without_a_rewrite(spark, awkward_dir, output_dir):
     changes.student_status_backfill(spark, awkward_dir, output_dir)
-    first_version = TableStore(spark, output_dir).version(1).read("student")
-    assert_same_rows(first_version.select("status").distinct(), [("active",)])
+    before, widened = (TableStore(spark, output_dir).version(number).read("student") for number in (1, 2))
+    assert sorted(widened.inputFiles()) == sorted(before.inputFiles())
+    assert_same_rows(widened.where("status = 'active'"), before.withColumn("status", F.lit("active")))
 
 
 def test_an_overdrawing_batch_publishes_no_balances(spark, sample_dir, output_dir):

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from tablewright.jobs import all_jobs
+from tablewright.operators import windows
 from tablewright.operators.windows import SlicedWindow, running_sum, with_row_number
 from tablewright.plans import departments, enrollments, maintenance, products, students
 from tablewright.sources.catalog import open_database
 from tablewright.sources.layout import BucketLayout, join_bucketed
+from tablewright.sources.scratch import checkpoint
 from tests.support.compare import assert_same_rows, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -63,6 +65,15 @@ def test_dependent_running_aggregates_share_one_shuffle_and_sort(spark):
     assert (operators(twice, "Exchange"), operators(twice, "Sort")) == (1, 1)
 
 
+def test_slice_totals_read_only_hot_groups_even_behind_another_window(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(windows, "checkpoint", lambda totals: plans.append(plan_of(totals)) or checkpoint(totals))
+    rows = spark.range(5000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    window = SlicedWindow.fit(rows, ["id"], ["key"])
+    window.running(window.running(window.sliced(rows), once=running_sum("id")), twice=running_sum("once"))
+    assert re.findall(r"^\(\d+\) (\w+)", plans[-1], re.MULTILINE)[:2] == ["Range", "Filter"]
+
+
 def test_a_hot_group_is_spread_even_if_it_arrives_in_one_partition(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, id, 0) AS key").repartition("key")
