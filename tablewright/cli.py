@@ -8,12 +8,13 @@ import json
 from collections.abc import Sequence
 
 from tablewright.jobs import Job, all_jobs, summary
+from tablewright.operators.constraints import ConstraintError
 from tablewright.plans.students.views import register_grade_functions
 from tablewright.session import get_session
 from tablewright.sources.catalog import publish_tables
 from tablewright.sources.layout import compact
-from tablewright.sources.snapshots import back_up, restore
-from tablewright.sources.store import TableStore
+from tablewright.sources.snapshots import SnapshotError, back_up, restore
+from tablewright.sources.store import TableStore, UnknownTableError
 from tablewright.sources.tables import SCHEMAS, read_tables
 from tablewright.streaming.runner import Pace
 
@@ -76,6 +77,11 @@ def _compact(args: argparse.Namespace) -> None:
             print(name, compact(draft, name, store.read(name), draft.folders(name)))
 
 
+def _unused(args: argparse.Namespace) -> None:
+    for folder in TableStore(get_session(), args.store).unused_folders():
+        print(folder)
+
+
 def _back_up(args: argparse.Namespace) -> None:
     spark = get_session()
     back_up(spark, read_tables(spark, args.input, args.tables), args.snapshot)
@@ -114,6 +120,10 @@ def _parser() -> argparse.ArgumentParser:
     compacting.add_argument("--store", required=True)
     compacting.set_defaults(command=_compact)
 
+    unused = commands.add_parser("unused", help="list the folders that an output's current version does not need")
+    unused.add_argument("--store", required=True)
+    unused.set_defaults(command=_unused)
+
     backup = commands.add_parser("backup", help="write tables into a text snapshot")
     backup.add_argument("tables", nargs="+", choices=SCHEMAS, metavar="TABLE")
     backup.add_argument("--input", required=True)
@@ -135,3 +145,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(args)
     except UsageError as error:
         parser.error(str(error))
+    except (ConstraintError, SnapshotError, UnknownTableError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

@@ -2,7 +2,7 @@
 
 Rounding a double misplaces values such as 1.005, and sums of doubles vary with the partitioning. These
 functions work on whole numbers, round half away from zero, and convert to double only as the last step.
-Dividing by zero gives null.
+Dividing by zero gives null. A bigint dividend must leave room for the digits asked for, and one more.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Walks over a parent-child table of any depth, which may hold cycles and unknown parents.
 
 Each pass lets every node jump to its ancestor's ancestor, so a hierarchy of depth d takes about log2(d)
-self-joins rather than d, and no pass holds more than one row per node. Both functions take ``edges`` with
+self-joins rather than d, and no pass holds more than one row per node. The functions take ``edges`` with
 a unique ``node`` and its ``parent``, null for a root.
 """
 

@@ -133,7 +133,7 @@ class SlicedWindow:
         return by_slice.orderBy(*[key.column() for key in self.order_by])
 
     def _position(self, df: DataFrame) -> Column:
-        return sort_position(df, [*self.partition_by, *self.order_by]).alias("_position")
+        return sort_position(df, [*self.partition_by, *self.order_by])
 
     def _group_hash(self) -> str:
         return f"xxhash64({', '.join(['0', *(f'`{name}`' for name in self.partition_by)])})"
@@ -147,13 +147,13 @@ class SlicedWindow:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE
         sample = df.sample(fraction=min(1.0, wanted / max(df.count(), 1)), seed=0)
-        keys = sample.select(F.expr(self._group_hash()).alias("group"), self._position(df))
+        keys = sample.select(*named(group=F.expr(self._group_hash()), _position=self._position(df)))
         as_json = F.to_json("_position", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
         return keys.orderBy("_position").limit(2 * wanted).select("group", as_json).collect()
 
     def _with_slice_number(self, df: DataFrame) -> DataFrame:
-        """Count the cuts at or before each row by binary search, one projection per halving."""
-        rows = df.select("*", self._position(df), F.lit(0).alias("_number"))
+        """Count the cuts at or before each hot row by binary search, one projection per halving; 0 for others."""
+        rows = df.select("*", *named(_position=F.when(self._is_hot(), self._position(df)), _number=F.lit(0)))
         cuts_type = f"array<{rows.schema['_position'].dataType.simpleString()}>"
         stride = len(self._cuts) + 1
         while stride > 1:
@@ -162,7 +162,7 @@ class SlicedWindow:
             cut = f"get(from_json(string(X'{literal}'), '{cuts_type}'), _number)"
             rows = rows.withColumn("_number", F.expr(f"_number * 2 + if(_position >= {cut}, 1, 0)"))
             stride //= 2
-        return rows.withColumn("_number", F.when(self._is_hot(), F.col("_number")).otherwise(0))
+        return rows
 
     def _totals_before_slices(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
         """Aggregate what precedes each slice in its group: at most two rows per cut, however large the data."""

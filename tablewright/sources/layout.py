@@ -67,7 +67,8 @@ class BucketLayout:
     def save(self, df: DataFrame, table: str, path: str) -> None:
         """Write an external catalog table to an unused ``path``, with one sorted file per bucket."""
         is_hot = F.isnull(self.key) | F.col(self.key).isin(list(self.hot_keys))
-        writer_key = F.when(is_hot, F.xxhash64(*df.columns).cast(df.schema[self.key].dataType)).otherwise(df[self.key])
+        # Ordinary rows go to the task of their bucket, and hot rows are scattered over all tasks.
+        writer_key = F.when(is_hot, F.hash(*df.columns).cast(df.schema[self.key].dataType)).otherwise(df[self.key])
         rows = df.withColumn("is_hot", is_hot).repartition(self.buckets, writer_key)
         release_name(df.sparkSession, table)
         writer = rows.write.partitionBy("is_hot").bucketBy(self.buckets, self.key).sortBy(self.key)

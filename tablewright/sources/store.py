@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -25,6 +25,10 @@ _FORMAT_OPTIONS = {
 }
 
 
+class UnknownTableError(LookupError):
+    """A version has no table of the name asked for."""
+
+
 class Version:
     """The tables of one version, and the ``notes`` that its writer left for later runs."""
 
@@ -40,11 +44,11 @@ class Version:
 
     def folders(self, name: str) -> list[str]:
         """List the folders that hold a table, one per write."""
-        return [f"{self._store.folder}/{part}" for part in self._tables[name]["parts"]]
+        return [f"{self._store.folder}/{part}" for part in self._table(name)["parts"]]
 
     def read(self, name: str) -> DataFrame:
         """Read a table with the schema it was written with."""
-        return self._store.reader(StructType.fromJson(self._tables[name]["schema"])).load(self.folders(name))
+        return self._store.reader(StructType.fromJson(self._table(name)["schema"])).load(self.folders(name))
 
     def read_with_quarantine(self, name: str) -> DataFrame:
         """Read the rows that a table accepted together with those that it refused."""
@@ -52,6 +56,11 @@ class Version:
             return self.read(name)
         return self.read(name).unionByName(self.read(quarantine_of(name)), allowMissingColumns=True)
 
+    def _table(self, name: str) -> dict:
+        if name not in self._tables:
+            raise UnknownTableError(f"No table {name} has been published in {self._store.folder}")
+        return self._tables[name]
+
 
 class Draft(Version):
     """A version being written. It starts with the tables and notes of the one before."""
@@ -79,14 +88,15 @@ class Draft(Version):
         """
         if append and partition_by:
             raise ValueError("A partitioned table can only be replaced")
-        part = self._write(name, df.withColumn("accepted", F.isnull(reason)), ["accepted", *partition_by])
+        routed = df.withColumn("routed_to", F.when(F.isnull(reason), "table").otherwise("quarantine"))
+        part = self._write(name, routed, ["routed_to", *partition_by])
 
-        def side(accepted: str) -> list[str]:
-            folder = f"{part}/accepted={accepted}"
+        def side(destination: str) -> list[str]:
+            folder = f"{part}/routed_to={destination}"
             return [folder] if files.exists(self._store.spark, f"{self._store.folder}/{folder}") else []
 
-        self._record(quarantine_of(name), df.schema, side("false"), append)
-        return self._record(name, df.drop(reason, *details).schema, side("true"), append)
+        self._record(quarantine_of(name), df.schema, side("quarantine"), append)
+        return self._record(name, df.drop(reason, *details).schema, side("table"), append)
 
     def add_column(self, name: str, column: str, data_type: DataType, default_sql: str) -> None:
         """Give a Parquet table a column, unless it has it. No file is rewritten; old rows show the default."""
@@ -126,7 +136,7 @@ class TableStore:
         self.file_format = file_format
         self._last_seen = 0
 
-    def reader(self, schema: StructType):
+    def reader(self, schema: StructType) -> DataFrameReader:
         """Return a reader for the store's file format."""
         return self.spark.read.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format]).schema(schema)
 
@@ -147,10 +157,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """Read a table of the current version."""
-        current = self.version()
-        if name not in current.table_names:
-            raise LookupError(f"No table {name} has been published in {self.folder}")
-        return current.read(name)
+        return self.version().read(name)
 
     @contextmanager
     def publish(self) -> Iterator[Draft]:
@@ -170,6 +177,17 @@ class TableStore:
         current = self.version()
         return current.read(name) if name in current.table_names else self.replace(name, df)
 
+    def unused_folders(self) -> list[str]:
+        """List the data folders that the current version does not use: superseded and unfinished writes.
+
+        Removing them reclaims their space. That is left to the owner, who knows when no job still needs them.
+        """
+        current = self.version()
+        used = {folder.split("/routed_to=")[0] for name in current.table_names for folder in current.folders(name)}
+        table_folders = [f"{self.folder}/{name}" for name in current.table_names]
+        written = {f"{folder}/{part}" for folder in table_folders for part in files.list_names(self.spark, folder)}
+        return sorted(written - used)
+
     def _manifest_path(self, number: int) -> str:
         return f"{self.folder}/_versions/{number:08d}.json"
 

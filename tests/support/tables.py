@@ -75,7 +75,9 @@ def write_table(data_dir: Path | str, name: str, rows: Sequence[Mapping]) -> Non
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{uuid4().hex}.parquet")
+    # Spark ignores names that start with an underscore, so a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"{uuid4().hex}.parquet")
 
 
 def write_tables(data_dir: Path | str, **tables: Sequence[Mapping]) -> str:

@@ -25,6 +25,8 @@ def test_a_stream_fills_a_folder_that_can_be_compacted_and_queried(spark, awkwar
     main(["run", "stream_order_audit", "--input", awkward_dir, "--output", output_dir, "--files-per-batch", "1"])
     main(["compact", "--store", output_dir, "orders", "audit_log"])
     capsys.readouterr()
+    main(["unused", "--store", output_dir])
+    assert capsys.readouterr().out.startswith(f"{output_dir}/audit_log/")
     main(["sql", "--input", output_dir, "SELECT count(*) FROM orders JOIN audit_log ON order_id = record_id"])
     accepted = sum(row["customer_id"] is not None for row in read_rows(awkward_dir, "shop_order"))
     assert f" {accepted}|" in capsys.readouterr().out
@@ -53,3 +55,10 @@ def test_arguments_that_do_not_fit_the_job_are_explained(capsys, arguments, mess
     with pytest.raises(SystemExit):
         main(["run", *arguments, "--input", "anywhere"])
     assert message in capsys.readouterr().err
+
+
+def test_a_refused_batch_ends_with_a_message_and_a_failure_code(spark, awkward_dir, output_dir, capsys):
+    folders = ["--input", awkward_dir, "--output", output_dir]
+    with pytest.raises(SystemExit, match="1"):
+        main(["run", "gpa_update_guard", *folders, "--option", "all_or_nothing=true"])
+    assert "The batch was not applied" in capsys.readouterr().err

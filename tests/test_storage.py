@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.sources.catalog import attach
+from tablewright.sources.catalog import attach, open_database
 from tablewright.sources.scratch import shared_folder, stage_and_measure
 from tablewright.sources.snapshots import SnapshotError, back_up, restore
-from tablewright.sources.store import TableStore
-from tablewright.sources.tables import read_tables
+from tablewright.sources.store import TableStore, UnknownTableError
+from tablewright.sources.tables import read_table, read_tables
 from tests.support.compare import assert_same_rows
 
 
@@ -25,7 +25,7 @@ def test_tables_appear_together_or_not_at_all(spark, output_dir):
         raise InterruptedError
     reopened = TableStore(spark, output_dir)
     assert (reopened.version().table_names, reopened.read("a").count()) == (["a"], 1)
-    with pytest.raises(LookupError):
+    with pytest.raises(UnknownTableError):
         reopened.read("b")
 
 
@@ -55,6 +55,16 @@ def test_routing_yields_both_tables_even_if_one_is_empty(spark, output_dir, refu
     assert_same_rows(draft.read("a_quarantine"), [(key, "low") for key in range(refused)])
 
 
+def test_a_folder_is_unused_only_once_no_table_needs_it(spark, output_dir):
+    store = TableStore(spark, output_dir)
+    with store.publish() as draft:
+        draft.route("a", spark.range(2).selectExpr("id", "nullif(string(id), '0') AS why"), "why")
+    store.replace("a", spark.range(1))
+    assert store.unused_folders() == []
+    store.replace("a_quarantine", spark.range(1))
+    assert store.unused_folders() == [str(Path(draft.folders("a")[0]).parent)]
+
+
 def test_a_snapshot_restores_every_type_and_odd_value(spark, awkward_dir, tmp_path):
     tables = read_tables(spark, awkward_dir, ["student_change", "shop_product", "enrollment"])
     back_up(spark, tables, str(tmp_path / "snapshot"))
@@ -98,3 +108,10 @@ def test_attaching_never_takes_over_a_foreign_database(spark, sample_dir, tmp_pa
     spark.sql(f"CREATE DATABASE someone_elses LOCATION '{tmp_path}'")
     with pytest.raises(ValueError, match="someone else"):
         attach(spark, "someone_elses", sample_dir, ["department"])
+
+
+def test_attaching_again_replaces_a_table_whose_folder_is_gone(spark, sample_dir, tmp_path):
+    open_database(spark, "moved")
+    spark.sql(f"CREATE TABLE moved.department (id bigint) USING parquet LOCATION '{tmp_path}/gone'")
+    attach(spark, "moved", sample_dir, ["department"])
+    assert_same_rows(spark.table("moved.department"), read_table(spark, sample_dir, "department"))

@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the batch boundaries, arrival order and stops."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,6 +83,28 @@ def test_admitted_pairs_are_remembered_across_stops(run_with_stops):
     )
 
 
+def test_a_running_stream_picks_up_later_files(spark, tmp_path, output_dir):
+    store = TableStore(spark, output_dir)
+    write_table(tmp_path, "shop_order", [{"order_id": 1, "customer_id": 1}])
+
+    def wait_for_version(number):
+        deadline = time.monotonic() + 120
+        while store.latest_number() < number and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_order_audit, spark, str(tmp_path), output_dir, Pace(interval="1 second"))
+        try:
+            wait_for_version(1)
+            write_table(tmp_path, "shop_order", [{"order_id": 2, "customer_id": 1}])
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_same_rows(running.result().select("record_id"), [(1,), (2,)])
+
+
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_stream_that_has_received_nothing_has_empty_tables(spark, tmp_path, name):
     for table in SCHEMAS:
