@@ -110,7 +110,7 @@ class SlicedWindow:
     def running(self, df: DataFrame, *, before: bool = False, **aggregates: Running) -> DataFrame:
         """Add running aggregates over each group's rows up to this one, or only those ``before`` it.
 
-        The rows of oversized groups are evaluated once more, for the totals of their slices.
+        The totals of the slices are computed right away, so ``df`` must give the same rows each time.
         """
         rows = self.sliced(df)
         frame = self._within_slice().rowsBetween(Window.unboundedPreceding, -1 if before else 0)

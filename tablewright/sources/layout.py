@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablewright.sources import files
 from tablewright.sources.catalog import release_name
@@ -47,29 +48,34 @@ def compact(
 class BucketLayout:
     """Hash buckets on a join key, so that joins between tables written this way need no shuffle.
 
-    A bucket is read by one task, and Spark cannot split it when it is skewed. The rows of ``hot_keys``
-    therefore go into a partition of their own, which is joined by broadcast instead.
+    A bucket is read by one task, and Spark cannot split it when it is skewed. The rows of hot keys therefore
+    go into a partition of their own, which is joined by broadcast instead. ``hot_keys`` maps each of them to
+    the number of tasks that write it.
     """
 
     key: str
     buckets: int
-    hot_keys: tuple = ()
+    hot_keys: Mapping[object, int] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, children: DataFrame, key: str, buckets: int) -> BucketLayout:
         """Find in a sample the keys that would fill half a bucket. There are at most two per bucket."""
-        total = children.count()
-        fraction = min(1.0, buckets * SAMPLED_ROWS_PER_BUCKET / max(total, 1))
+        fraction = min(1.0, buckets * SAMPLED_ROWS_PER_BUCKET / max(children.count(), 1))
         counts = children.select(key).sample(fraction=fraction, seed=0).dropna().groupBy(key).count()
-        hot = counts.where(F.col("count") > SAMPLED_ROWS_PER_BUCKET / 2)
-        return cls(key, buckets, tuple(row[key] for row in hot.collect()))
+        half_bucket = SAMPLED_ROWS_PER_BUCKET / 2
+        hot = counts.where(F.col("count") > half_bucket).collect()
+        return cls(key, buckets, {value: math.ceil(count / half_bucket) for value, count in hot})
 
     def save(self, df: DataFrame, table: str, path: str) -> None:
         """Write an external catalog table to an unused ``path``, with one sorted file per bucket."""
-        is_hot = F.isnull(self.key) | F.col(self.key).isin(list(self.hot_keys))
-        # Ordinary rows go to the task of their bucket, and hot rows are scattered over all tasks.
-        writer_key = F.when(is_hot, F.hash(*df.columns).cast(df.schema[self.key].dataType)).otherwise(df[self.key])
-        rows = df.withColumn("is_hot", is_hot).repartition(self.buckets, writer_key)
+        key = F.col(self.key)
+        writers = F.when(key.isNull(), self.buckets)
+        if self.hot_keys:
+            hot_keys = F.lit([*self.hot_keys]).cast(ArrayType(df.schema[self.key].dataType))
+            writers = writers.otherwise(F.map_from_arrays(hot_keys, F.lit([*self.hot_keys.values()]))[key])
+        # An ordinary row goes to the task of its bucket, a hot one to any of the tasks from there on.
+        task = F.pmod(F.hash(key), self.buckets) + F.zeroifnull(F.pmod(F.hash(*df.columns), writers))
+        rows = df.withColumn("is_hot", writers.isNotNull()).repartitionById(self.buckets, task % self.buckets)
         release_name(df.sparkSession, table)
         writer = rows.write.partitionBy("is_hot").bucketBy(self.buckets, self.key).sortBy(self.key)
         writer.option("path", path).saveAsTable(table, format="parquet")

@@ -89,7 +89,7 @@ def test_bucketed_tables_join_without_a_shuffle_and_set_the_hot_key_apart(spark,
     layout.save(parents, "bucketed.parent", f"{output_dir}/parent")
     layout.save(children, "bucketed.child", f"{output_dir}/child")
     joined = join_bucketed(spark.table("bucketed.child"), spark.table("bucketed.parent"), "key")
-    assert layout.hot_keys == (7,)
+    assert list(layout.hot_keys) == [7]
     assert operators(joined, "Exchange") == 0
     assert sum("is_hot=false" in path for path in spark.table("bucketed.child").inputFiles()) == 8
     assert largest_share(joined) < 1 / 5
