@@ -66,6 +66,8 @@ def _sql(args: argparse.Namespace) -> None:
     spark = get_session()
     publish_tables(spark, args.input)
     register_grade_functions(spark)
+    for name in args.after:
+        all_jobs()[name](spark, args.input)
     result = spark.sql(args.statement)
     (TableStore(spark, args.output).replace("result", result) if args.output else result).show(args.show, truncate=60)
 
@@ -111,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", help="run a Spark SQL query on the tables of a data or output folder")
     sql.add_argument("statement")
     sql.add_argument("--input", required=True)
+    sql.add_argument(
+        "--after", choices=all_jobs(), action="append", default=[], metavar="JOB", help="job whose views the query uses"
+    )
     sql.add_argument("--output", help="folder in which to publish the whole result")
     sql.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     sql.set_defaults(command=_sql)

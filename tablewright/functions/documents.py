@@ -1,7 +1,8 @@
 """JSON held in text columns: strict parsing, typed access and edits of top-level keys.
 
 A document is parsed once into a map or array of variants. The ``as_*`` functions then read a variant only
-if it has the JSON type asked for: ``"256"`` is not a number, and ``7`` is not a string.
+if it has the JSON type asked for: ``"256"`` is not a number, and ``7`` is not a string. A document that
+repeats a key counts as malformed, unless the session sets ``spark.sql.variant.allowDuplicateKeys``.
 """
 
 from __future__ import annotations

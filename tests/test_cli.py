@@ -1,5 +1,8 @@
 """The command line, from folders to printed and stored results."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tablewright.cli import main
@@ -15,6 +18,11 @@ def test_list_describes_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
 
 
+def test_the_documentation_lists_every_job():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE)) == sorted(all_jobs())
+
+
 def test_a_report_is_shown_and_stored_and_takes_options(spark, sample_dir, output_dir, capsys):
     main(["run", "department_resources", "--input", sample_dir, "--output", output_dir, "--option", "dept_id=2"])
     assert "instructors" in capsys.readouterr().out
@@ -37,6 +45,13 @@ def test_sql_sees_the_input_tables_and_the_grade_rules(spark, awkward_dir, outpu
     assert_same_rows(TableStore(spark, output_dir).read("result"), [("A",)])
 
 
+def test_sql_sees_the_views_of_an_earlier_job(spark, awkward_dir, output_dir):
+    spark.catalog.dropTempView("honor_roll_top_three")
+    query = "SELECT place FROM honor_roll_top_three"
+    main(["sql", "--input", awkward_dir, "--output", output_dir, "--after", "honor_roll_top_three", query])
+    assert_same_rows(TableStore(spark, output_dir).read("result"), [(1,), (2,), (3,)])
+
+
 def test_backup_and_restore(spark, awkward_dir, tmp_path, output_dir):
     main(["backup", "--input", awkward_dir, "--snapshot", str(tmp_path / "monday"), "course"])
     main(["restore", "--snapshot", str(tmp_path / "monday"), "--output", output_dir])
