@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import first_label, is_true, named
 from tablewright.operators.joins import union_all, with_child_summary, with_parent_flag
 from tablewright.operators.windows import SlicedWindow, running_sum
-from tablewright.sources.scratch import stage_and_measure
+from tablewright.sources.scratch import stage, stage_and_measure
 
 TRANSFER_COLUMNS = ("transfer_id", "from_account", "to_account", "amount_cents")
-# About how many of the earliest undecided transfers one task works through in a pass.
-HEAD_ROWS = 1_000_000
+# About the most undecided transfers that one task works through in order.
+TASK_ROWS = 1_000_000
 
 
 def validate_transfers(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def _lane_decider() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             for lane, sender, receiver, amount, least, most in zip(*(batch[name].to_pylist() for name in inputs)):
                 if lane != current_lane:
                     current_lane, raised, lowered = lane, defaultdict(int), defaultdict(int)
-                # Only in the head lane can a receiver turn up as a sender, so only there is it tracked.
+                # Only in the common lane can a receiver turn up as a sender, so only there is it tracked.
                 receiver = receiver if lane is None else None
                 if least + raised[sender] >= amount:
                     verdicts.append(True)
@@ -106,22 +107,37 @@ def _lane_decider() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
 
 
 def _decide(bounded: DataFrame, lane: Column) -> DataFrame:
-    """Decide the transfers that the bounds allow, each verdict narrowing the later bounds in its lane."""
+    """Decide the transfers that the bounds allow, each verdict narrowing the later bounds in its lane.
+
+    A lane holds transfers of one sender, except for the null lane, which is common to all.
+    """
     rows = bounded.select(*TRANSFER_COLUMNS, "opening_cents", "funds", "least", "most", lane.alias("lane"))
     schema = rows.withColumn("committed", F.lit(None).cast("boolean")).schema
     in_lanes = rows.repartition("lane").sortWithinPartitions("lane", "transfer_id")
     return in_lanes.mapInArrow(_lane_decider(), schema).drop("least", "most", "lane")
 
 
-def _is_among_earliest(undecided: DataFrame, count: int, head_rows: int) -> Column:
-    """Test whether a transfer is one of about the ``head_rows`` earliest of ``count`` undecided ones."""
-    if count <= head_rows:
-        return F.lit(True)
-    last = F.percentile_approx("transfer_id", head_rows / count, max(100, 10 * count // head_rows))
-    return F.col("transfer_id") <= undecided.agg(last).first()[0]
+def _decide_all(pending: DataFrame, count: float, by_account: SlicedWindow, task_rows: int) -> DataFrame:
+    """Return, each with its verdict, the undecided transfers of ``pending``, of which there are about ``count``."""
+    is_open, is_committed = F.isnull("committed"), F.col("committed")
+    lane = F.lit(None).cast("bigint") if count <= task_rows else F.xxhash64(by_account.slice_column)
+    judged, counts = stage_and_measure(_decide(_bound_balances(pending, by_account), lane), left=F.count_if(is_open))
+    decided, rest, left = judged.where(~is_open), judged.where(is_open | is_committed), counts["left"]
+    if not left:
+        return decided
+    if left <= max(task_rows, count / 2):
+        return union_all([decided, _decide_all(rest, left, by_account, task_rows)])
+
+    # The pass has stalled on chains of transfers. Rather than shuffle them all for every link, finish the
+    # earlier half by itself, since nothing in it depends on the later one.
+    median = judged.where(is_open).agg(F.percentile_approx("transfer_id", 0.5)).first()[0]
+    is_early = F.col("transfer_id") <= median
+    early = stage(_decide_all(rest.where(is_early), left / 2, by_account, task_rows))
+    late = union_all([rest.where(is_committed | ~is_early), early.where(is_committed)])
+    return union_all([decided, early, _decide_all(late, left / 2, by_account, task_rows)])
 
 
-def replay_transfers(transfers: DataFrame, head_rows: int = HEAD_ROWS) -> DataFrame:
+def replay_transfers(transfers: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Run valid transfers in order, refusing those that exceed the sender's balance at their turn.
 
     Takes the staged, valid rows of ``validate_transfers``, and returns them with ``committed`` and
@@ -129,23 +145,14 @@ def replay_transfers(transfers: DataFrame, head_rows: int = HEAD_ROWS) -> DataFr
 
     A transfer is sure to commit if the least its sender can hold covers it, and sure to fail if the most
     does not. Each pass decides such transfers for all senders in parallel, one lane per sender and slice,
-    and hands only the rest to the next. From the second pass on, the earliest ``head_rows`` of those share
-    one lane. They depend only on each other, so all are decided, however long a chain they form.
+    and hands only the rest to the next. A rest of at most ``task_rows`` shares one lane, where all of it is
+    decided, however long a chain it forms.
     """
     by_account = SlicedWindow.fit(_legs(transfers), ["transfer_id"], ["account_id"])
-    own_lane = F.xxhash64(by_account.slice_column)
     pending = transfers.withColumns({"funds": F.col("opening_cents"), "committed": F.lit(None).cast("boolean")})
-    is_open, in_head, decided = F.isnull("committed"), F.lit(False), []
-    while True:
-        judged = _decide(_bound_balances(pending, by_account), F.when(~in_head, own_lane))
-        judged, counts = stage_and_measure(judged, undecided=F.count_if(is_open))
-        decided.append(judged.where(~is_open))
-        if not counts["undecided"]:
-            break
-        pending = judged.where(is_open | F.col("committed"))
-        in_head = _is_among_earliest(judged.where(is_open), counts["undecided"], head_rows)
+    decided = _decide_all(pending, math.inf, by_account, task_rows)
 
     moved = running_sum(F.when(F.col("committed"), F.col("cents")).otherwise(0))
-    debits = by_account.running(_legs(union_all(decided)), moved=moved).where(F.col("cents") < 0)
+    debits = by_account.running(_legs(decided), moved=moved).where(F.col("cents") < 0)
     balance = F.col("opening_cents") + F.col("moved")
     return debits.select(*TRANSFER_COLUMNS, "committed", balance.alias("sender_cents"))

@@ -90,12 +90,12 @@ def hand_to_mouth():
     return dict.fromkeys(range(15), 40), [(key, *pair, generator.randrange(1, 60)) for key, pair in enumerate(ends)]
 
 
-@pytest.mark.parametrize("head_rows", [200, 10_000])
+@pytest.mark.parametrize("task_rows", [200, 10_000])
 @pytest.mark.parametrize("ledger", [relay, hand_to_mouth])
-def test_transfers_that_depend_on_each_other_match_sequential_execution(spark, ledger, head_rows):
+def test_transfers_that_depend_on_each_other_match_sequential_execution(spark, ledger, task_rows):
     balances, transfers = ledger()
     accounts = spark.createDataFrame(list(balances.items()), ["account_id", "opening_cents"])
     valid = stage(validate_transfers(spark.createDataFrame(transfers, list(TRANSFER_COLUMNS)), accounts))
     outcome = F.when(F.col("committed"), "committed").otherwise("overdraft")
-    replayed = replay_transfers(valid, head_rows).select("transfer_id", outcome, "sender_cents")
+    replayed = replay_transfers(valid, task_rows).select("transfer_id", outcome, "sender_cents")
     assert_same_rows(replayed, models.run_ledger(balances, transfers))
