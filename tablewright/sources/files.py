@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path in full, with the file system that it is on."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` is a single file rather than a folder or nothing."""
     file_system, location = _resolve(spark, path)
@@ -50,21 +56,53 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. An existing file is an error."""
+    create_file(spark, path, text.encode("utf-8"))
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is an error."""
     file_system, location = _resolve(spark, path)
     unfinished = location.suffix(f".{uuid4().hex}.unfinished")
     stream = file_system.create(unfinished, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(unfinished, location):
         raise FileExistsError(path)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that goes away when the application ends."""
-    folder = f"{parent}/staging-{uuid4().hex}"
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
+def temporary_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``. The folder that this call makes goes away when the application ends."""
+    saved = df.checkpoint()
+    made = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    file_system, location = _resolve(df.sparkSession, made)
     file_system.deleteOnExit(location)
-    return folder
+    return saved
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent`` that goes away when the application ends.
+
+    It can remove only the entries that it named itself.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self._path = f"{parent}/staging-{uuid4().hex}"
+        self._entries: set[str] = set()
+        file_system, location = _resolve(spark, self._path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+
+    def new_entry(self, suffix: str = "") -> str:
+        """Name an unused file or folder within this one."""
+        entry = f"{self._path}/{uuid4().hex}{suffix}"
+        self._entries.add(entry)
+        return entry
+
+    def remove_entry(self, entry: str) -> None:
+        """Remove an entry before the application ends. Any other path is an error."""
+        self._entries.remove(entry)
+        file_system, location = _resolve(self._spark, entry)
+        file_system.delete(location, True)

@@ -5,15 +5,18 @@ from __future__ import annotations
 import tempfile
 import threading
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.sources import files
+from tablewright.sources.files import TemporaryFolder, temporary_checkpoint
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.RLock()
-_staging_folders: dict[tuple[str, str], str] = {}
+_staging_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_staged: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,24 +39,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def _staging_folder(spark: SparkSession) -> str:
+def staging_folder(spark: SparkSession) -> TemporaryFolder:
+    """Return this application's own folder within the shared one."""
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     with _setup_lock:
         if owner not in _staging_folders:
-            _staging_folders[owner] = files.create_temporary_folder(spark, parent)
+            _staging_folders[owner] = TemporaryFolder(spark, parent)
         return _staging_folders[owner]
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into Parquet files that last as long as the application, and read them back.
+    """Compute ``df`` once into Parquet files, and read them back. They last until released or the application ends.
 
     Besides cutting the lineage, this gives Spark the result's true size. It then broadcasts a small
     result without shuffling the other side of a join, and can split hot keys against a large one.
     """
-    path = f"{_staging_folder(df.sparkSession)}/{uuid4().hex}"
+    folder = staging_folder(df.sparkSession)
+    path = folder.new_entry()
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(path)
+    _staged[staged] = folder, path
+    return staged
 
 
 def stage_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -63,7 +70,21 @@ def stage_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     return staged, observation.get
 
 
+def stage_and_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """Stage ``df`` and count its rows during the same write."""
+    staged, measured = stage_and_measure(df, rows=F.count("*"))
+    return staged, measured["rows"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``stage`` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if table in _staged:
+            folder, path = _staged.pop(table)
+            folder.remove_entry(path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a small result once into the shared folder. Quicker than ``stage``, but not columnar."""
+    """Compute a small result once into the shared folder, until the application ends. Quicker than ``stage``."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return temporary_checkpoint(df)
