@@ -5,7 +5,8 @@ from __future__ import annotations
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -28,5 +29,5 @@ def summary(job: Job) -> str:
 
 def equivalent_sql(job: Job) -> str | None:
     """Return the DuckDB statement that lies beside a job and states its result, if there is one."""
-    file = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -11,8 +11,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tablewright.sources.tables import SCHEMAS, table_path
-
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -41,10 +39,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
