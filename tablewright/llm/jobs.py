@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.llm.core.tables import read_corpus_table
 from tablewright.llm.decontamination import find_contamination
+from tablewright.llm.neighbours import MultiIndex
 from tablewright.llm.packing import SequenceFormat, pack_matrices, pack_online, write_matrices
+from tablewright.llm.secrets import SecretModel, scan_secrets, starter_findings
 from tablewright.llm.sharding import assign_shards, shard_of
+from tablewright.llm.similarity import near_duplicate_groups
 from tablewright.llm.tokens import PieceVocabulary, count_tokens, tokenizer_file
+from tablewright.llm.toxicity import THRESHOLD, Lexicon, learn_lexicon, score_toxicity
 from tablewright.sources.scratch import new_folder
 
 
@@ -25,7 +29,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         items_sha256=F.sha2(F.array_join("item_ids", ","), 256),
         contaminated=F.col("n_hit") > 0,
     )
-    return find_contamination(docs, items).select("doc_id", "n_words", "n_hit", *summary, "longest_match")
+    return find_contamination(docs, items).select("doc_id", "n_words", "n_hit", *summary)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that a Jaccard similarity of 0.8 or more on five-word shingles links, directly or not."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
@@ -35,6 +44,24 @@ def token_counts(spark: SparkSession, data_dir: str, vocabulary_path: str | None
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
+def is_held_out() -> Column:
+    """Mark, by ``doc_id``, the third of the documents whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def corpus_lexicon(spark: SparkSession, docs: DataFrame, data_dir: str) -> Lexicon:
+    """Learn the insults of ``docs`` from those labels of a data folder that are not held out."""
+    return learn_lexicon(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity, predict it from 0.7 on, and tell whether its label was held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, corpus_lexicon(spark, docs, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", *named(held_out=is_held_out(), score="score", predicted=predicted), "n_clauses")
+
+
 def packed_token_matrices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -54,6 +81,13 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def secret_scan(spark: SparkSession, data_dir: str, findings_path: str | None = None) -> DataFrame:
+    """List where each document holds credentials, by a forest trained on reviewed findings or else the starter ones."""
+    model = SecretModel.fit(spark.read.parquet(findings_path) if findings_path else starter_findings(spark))
+    scanned = scan_secrets(read_corpus_table(spark, data_dir, "documents"), model, path="source")
+    return scanned.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets")
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Give each document its shard and slot, and the shard that it would have if one more were appended.
 
@@ -64,3 +98,13 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", *measures)
     placed = assign_shards(docs.withColumn("grown_shard", shard_of(spark, "doc_id", shards + 1)), "doc_id", shards)
     return placed.select(*docs.columns, "shard", "slot", "grown_shard")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 10, target_recall: float = 0.98) -> DataFrame:
+    """Find the ten nearest embeddings of each one whose id is divisible by 100.
+
+    How far the index is searched is measured beforehand, against brute force, to give ``target_recall``.
+    """
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    index = MultiIndex.build(vectors)
+    return index.search(vectors.where("vec_id % 100 = 0"), k, index.candidates_for(k, target_recall))
