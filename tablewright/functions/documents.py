@@ -8,17 +8,19 @@ repeats a key counts as malformed, unless the session sets ``spark.sql.variant.a
 from __future__ import annotations
 
 import json
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnOrName, as_column
+from tablewright.functions.columns import ColumnOrName, as_column, named
 
-_END_MARKER = "end of document"
+# Drawn anew in every process, so that no input can contain it.
+_END_MARKER = uuid4().hex
 
-# Everything up to and including the next fraction of only zeros that is outside a string and short enough
-# for a double to hold exactly.
-_UP_TO_WHOLE_REAL = r'\G(?:"(?:[^"\\]|\\.)*+"|[^".]|(?<=\d{16})\.|\.(?!0+[\s,\]}]))*+\.0+'
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+# Everything up to and including the next bracket, brace or comma that is outside a string.
+_UP_TO_PUNCTUATION = rf'\G(?:{_STRING}|[^"\[\]{{}},])*+[\[\]{{}},]'
 
 
 def _with_parsed(df: DataFrame, text: ColumnOrName, name: str, shape: str) -> DataFrame:
@@ -41,11 +43,6 @@ def with_json_array(df: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
     return _with_parsed(df, text, name, "array<variant>")
 
 
-def keep_reals(text: ColumnOrName) -> Column:
-    """Respell ``16.0`` as ``16.0e0``, so that it is written back as a real rather than as the integer 16."""
-    return F.regexp_replace(text, _UP_TO_WHOLE_REAL, "$0e0")
-
-
 def is_missing(value: Column) -> Column:
     """Tell whether a value is absent or JSON null."""
     return value.isNull() | F.is_variant_null(value)
@@ -81,26 +78,58 @@ def as_array(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def _variant(value: object) -> Column:
-    return F.parse_json(F.lit(json.dumps(value)))
+def with_members(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the top-level members of ``text`` for editing; null unless it is a valid JSON object.
+
+    Each is a struct of its ``key`` and its whole ``text``, so a member that is not edited is never respelled.
+    """
+
+    def note_boundary(seen: Column, piece: Column) -> Column:
+        mark, end = F.right(piece, F.lit(1)), seen["end"] + F.octet_length(piece)
+        depth = seen["depth"] + mark.isin("{", "[").cast("int") - mark.isin("}", "]").cast("int")
+        cuts = F.when(F.greatest(depth, seen["depth"]) == 1, F.array_append(seen["cuts"], end)).otherwise(seen["cuts"])
+        return F.struct(*named(end=end, depth=depth, cuts=cuts))
+
+    def between_boundaries(seen: Column) -> Column:
+        content, cuts = F.col(text).cast("binary"), seen["cuts"]
+        later = F.slice(cuts, 2, F.size(cuts))
+        return F.zip_with(cuts, later, lambda cut, end: F.substr(content, cut + 1, end - cut - 1).cast("string"))
+
+    def keyed(member: Column) -> Column:
+        return F.struct(*named(key=F.parse_json(F.regexp_extract(member, _STRING, 0)).cast("string"), text=member))
+
+    start = F.struct(*named(end=F.lit(0), depth=F.lit(0), cuts=F.array().cast("array<int>")))
+    pieces = F.regexp_extract_all(text, F.lit(_UP_TO_PUNCTUATION), 0)
+    texts = F.aggregate(pieces, start, note_boundary, between_boundaries)
+    members = F.transform(F.filter(texts, lambda member: member.contains('"')), keyed)
+    return with_json_object(df, text, name).withColumn(name, F.when(F.isnotnull(name), members))
+
+
+def object_text(members: ColumnOrName) -> Column:
+    """Write members as a JSON object."""
+    return F.concat(F.lit("{"), F.array_join(as_column(members)["text"], ","), F.lit("}"))
+
+
+def _member(key: str, value: object) -> Column:
+    return F.struct(*named(key=F.lit(key), text=F.lit(f"{json.dumps(key)}:{json.dumps(value)}")))
 
 
 def remove_key(members: ColumnOrName, key: str) -> Column:
     """Drop a key if it is there."""
-    return F.map_filter(members, lambda name, _: name != key)
+    return F.filter(members, lambda member: member["key"] != key)
 
 
 def set_key(members: ColumnOrName, key: str, value: object) -> Column:
     """Give a key a value, adding the key if it is absent."""
-    return F.map_concat(remove_key(members, key), F.create_map(F.lit(key), _variant(value)))
+    return F.concat(remove_key(members, key), F.array(_member(key, value)))
 
 
 def insert_key(members: ColumnOrName, key: str, value: object) -> Column:
     """Add a key only if it is absent. A key that holds JSON null is present."""
-    added = F.map_concat(members, F.create_map(F.lit(key), _variant(value)))
-    return F.when(F.map_contains_key(members, key), as_column(members)).otherwise(added)
+    members, added = as_column(members), F.concat(members, F.array(_member(key, value)))
+    return F.when(F.array_contains(members["key"], key), members).otherwise(added)
 
 
 def replace_key(members: ColumnOrName, key: str, value: object) -> Column:
     """Give a key a value only if the key is present."""
-    return F.transform_values(members, lambda name, old: F.when(name == key, _variant(value)).otherwise(old))
+    return F.transform(members, lambda member: F.when(member["key"] == key, _member(key, value)).otherwise(member))

@@ -12,7 +12,7 @@ from tablewright.operators.compare import changes_between
 from tablewright.operators.merge import update_where
 from tablewright.operators.reshape import report
 from tablewright.sources.store import TableStore
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_stored, read_table
 
 LAPTOP_RISE_PERCENT = 10
 MICE_WITHDRAWN = 5
@@ -31,7 +31,7 @@ def update_prices_and_stock(products: DataFrame) -> DataFrame:
 
 def product_price_stock_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise laptop prices, deactivate sold-out products, then withdraw mice from stock where there are enough."""
-    updated = update_prices_and_stock(read_table(spark, data_dir, "shop_product"))
+    updated = update_prices_and_stock(read_stored(spark, data_dir, "shop_product"))
     written = TableStore(spark, output_dir).replace("shop_product", updated)
     return written.select("product_id", "category", "price_cents", "stock_qty", "is_active", "stock_refused")
 
@@ -48,17 +48,17 @@ def edit_specs(products: DataFrame) -> DataFrame:
 
     Specifications that are no JSON object stay as they are.
     """
-    edited = documents.with_json_object(products, documents.keep_reals("specs"), "spec")
+    edited = documents.with_members(products, "specs", "spec")
     edited = update_where(edited, F.col("category") == "Laptop", spec=documents.set_key("spec", "ram", 64))
     edited = edited.withColumn("spec", documents.insert_key("spec", "warranty", "3 years"))
     edited = edited.withColumn("spec", documents.replace_key("spec", "color", "Graphite"))
     edited = edited.withColumn("spec", documents.remove_key("spec", "cellular"))
-    return edited.withColumn("specs", F.coalesce(F.to_json("spec"), "specs")).drop("spec")
+    return edited.withColumn("specs", F.coalesce(documents.object_text("spec"), "specs")).drop("spec")
 
 
 def catalog_spec_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Edit all JSON specifications in bulk, and return the stored documents with the fields that were edited."""
-    edited = edit_specs(read_table(spark, data_dir, "shop_product"))
+    edited = edit_specs(read_stored(spark, data_dir, "shop_product"))
     written = TableStore(spark, output_dir).replace("shop_product", edited)
     spec = F.col("spec")
     return report(

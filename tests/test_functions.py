@@ -140,5 +140,5 @@ def test_values_are_read_only_as_their_own_json_type(spark):
 def test_rewriting_a_long_document_keeps_reals_and_strings(spark):
     document = {"a": 16.0, "b": [1, 1.5, -2.0] * 5000, "c": 'v1.0, "q" \\' * 5000, "d": {"e": 0.0}}
     df = spark.createDataFrame([(json.dumps(document),)], "x string")
-    rewritten = documents.with_json_object(df, documents.keep_reals("x"), "doc").select(F.to_json("doc")).first()[0]
+    rewritten = documents.with_members(df, "x", "doc").select(documents.object_text("doc")).first()[0]
     assert repr(json.loads(rewritten)) == repr(document)
