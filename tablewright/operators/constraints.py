@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import any_null, any_of, first_label, is_true, named
 from tablewright.operators.joins import with_parent_flag
 from tablewright.operators.reshape import one_row_per_match
-from tablewright.operators.windows import SlicedWindow, running_max
+from tablewright.sources.scratch import stage
 
 
 class ConstraintError(ValueError):
@@ -57,20 +57,25 @@ def _with_row_tests(
     }
 
 
+def with_broken_row_rule(df: DataFrame, rules: Constraints, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``broken_rule``: the first of 'not_null', 'check' and 'foreign_key', or null."""
+    rows, tests = _with_row_tests(df, rules, parents)
+    return rows.select(*df.columns, first_label(tests).alias("broken_rule"))
+
+
 def with_broken_rule(df: DataFrame, rules: Constraints, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``broken_rule``: the first of 'not_null', 'check', 'foreign_key' and 'unique', or null.
 
-    Among otherwise valid rows that share the unique key, the one with the lowest primary key passes.
+    Among otherwise valid rows that share the unique key, the one with the lowest primary key passes. Only the keys
+    are aggregated, and only the contested ones are joined back.
     """
-    rows, tests = _with_row_tests(df, rules, parents)
-    rows = rows.select(*df.columns, first_label(tests).alias("broken_rule"))
+    rows = with_broken_row_rule(df, rules, parents)
     if not rules.unique:
         return rows
-    claims_key = F.isnull("broken_rule") & ~any_null(*rules.unique)
-    window = SlicedWindow.fit(df, [rules.primary_key], rules.unique)
-    rows = window.running(rows, before=True, _is_taken=running_max(claims_key))
-    clash = F.when(F.col("_is_taken"), "unique")
-    return rows.select(*df.columns, F.coalesce("broken_rule", clash).alias("broken_rule"))
+    contested = find_duplicates(rows.where(F.isnull("broken_rule")), rules)
+    judged = rows.join(stage(contested.select(*rules.unique, *named(_owner="first_id"))), list(rules.unique), "left")
+    clash = F.when(F.col(rules.primary_key) != F.col("_owner"), "unique")
+    return judged.select(*df.columns, F.coalesce("broken_rule", clash).alias("broken_rule"))
 
 
 def count_violations(df: DataFrame, rules: Constraints, parents: Mapping[str, DataFrame]) -> DataFrame:

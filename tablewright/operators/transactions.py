@@ -13,6 +13,7 @@ from tablewright.functions.columns import first_label
 from tablewright.functions.ordering import desc
 from tablewright.operators.joins import union_all
 from tablewright.operators.windows import SlicedWindow, running_max, running_min
+from tablewright.session import run_concurrently
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 SAVEPOINT, ROLLBACK_TO, COMMIT, ROLLBACK = "SAVEPOINT", "ROLLBACK_TO", "COMMIT", "ROLLBACK"
@@ -36,8 +37,12 @@ def with_transaction_outcome(log: DataFrame) -> DataFrame:
     """
     op = F.col("op")
     is_ending = op.isin(COMMIT, ROLLBACK).alias("_is_ending")
-    backwards = SlicedWindow.fit(log.select("*", is_ending), [desc("_is_ending"), desc("seq")], ["txn_id"])
-    rows = union_all([log.where(op.isin(*ROW_CHANGES, COMMIT, ROLLBACK)), _partial_rollbacks(log)])
+    backwards, rollbacks = run_concurrently(
+        log.sparkSession,
+        lambda: SlicedWindow.fit(log.select("*", is_ending), [desc("_is_ending"), desc("seq")], ["txn_id"]),
+        lambda: _partial_rollbacks(log),
+    )
+    rows = union_all([log.where(op.isin(*ROW_CHANGES, COMMIT, ROLLBACK)), rollbacks])
     rows = backwards.running(
         backwards.sliced(rows.select("*", is_ending)),
         _committed=running_max(op == COMMIT),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, as_column, named
 from tablewright.functions.numeric import truncated_quotient
-from tablewright.functions.ordering import Order, sort_keys, sort_position
+from tablewright.functions.ordering import Order, SortKey, sort_keys, sort_position
 from tablewright.sources.scratch import checkpoint
 
 SLICES_PER_PARTITION = 4
@@ -73,13 +73,15 @@ class SlicedWindow:
         self._cuts: list[str] = []
 
     @classmethod
-    def fit(cls, df: DataFrame, order_by: Order, partition_by: Sequence[str] = ()) -> SlicedWindow:
+    def fit(
+        cls, df: DataFrame, order_by: Order, partition_by: Sequence[str] = (), rows: int | None = None
+    ) -> SlicedWindow:
         """Choose the cuts from a sample of ``df``. They suit any table with similar keys.
 
-        This evaluates ``df``, so pass a plain scan or a staged table.
+        This evaluates ``df``, so pass a plain scan or a staged table, and the number of its ``rows`` if known.
         """
         window = cls(order_by, partition_by)
-        sample = window._sorted_sample(df)
+        sample = window._sorted_sample(df, df.count() if rows is None else rows)
         sizes = Counter(group for group, _ in sample)
         hot = [(group, position) for group, position in sample if sizes[group] > 2 * SAMPLED_ROWS_PER_SLICE]
         if hot:
@@ -122,6 +124,24 @@ class SlicedWindow:
             )
         return result.select(*dict.fromkeys([*df.columns, *aggregates]))
 
+    def preceding(self, df: DataFrame, value: str, names: Sequence[str]) -> DataFrame:
+        """Add ``value`` of the previous row, of the one before that and so on, under a few ``names``.
+
+        Each slice is handed the last rows before it, so on ``sliced`` rows this needs no shuffle of its own.
+        """
+        rows, window = self.sliced(df), self._within_slice()
+        lags = {name: F.lag(value, back).over(window) for back, name in enumerate(names, 1)}
+        result = rows.withColumns({**lags, "_place": F.row_number().over(window)})
+        if self._cuts:
+            place, handed = F.col("_place"), F.broadcast(self._rows_before_slices(rows, value, len(names)))
+            result = result.join(handed, self.slice_column, "left").withColumns(
+                {
+                    name: F.when(place > back, F.col(name)).otherwise(F.get("_handed", back - place))
+                    for back, name in enumerate(names, 1)
+                }
+            )
+        return result.select(*df.columns, *names)
+
     def without_ties(self, df: DataFrame) -> DataFrame:
         """Keep one of the rows that tie in the order, using the window's shuffle instead of another."""
         position = F.struct(*[key.name for key in self.order_by])
@@ -142,11 +162,11 @@ class SlicedWindow:
         hashes = ", ".join(f"{group}L" for group in self._hot_groups)
         return F.expr(f"{self._group_hash()} IN ({hashes})" if hashes else "false")
 
-    def _sorted_sample(self, df: DataFrame) -> list[tuple[int, str]]:
+    def _sorted_sample(self, df: DataFrame, rows: int) -> list[tuple[int, str]]:
         """Return the group hash and, as JSON, the sort position of a bounded number of rows, in order."""
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE
-        sample = df.sample(fraction=min(1.0, wanted / max(df.count(), 1)), seed=0)
+        sample = df.sample(fraction=min(1.0, wanted / max(rows, 1)), seed=0)
         keys = sample.select(*named(group=F.expr(self._group_hash()), _position=self._position(df)))
         as_json = F.to_json("_position", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
         return keys.orderBy("_position").limit(2 * wanted).select("group", as_json).collect()
@@ -164,6 +184,18 @@ class SlicedWindow:
             stride //= 2
         return rows
 
+    def _rows_before_slices(self, rows: DataFrame, value: str, count: int) -> DataFrame:
+        """List the last ``count`` values before each slice, latest first. Tasks send on only that many per slice."""
+        backwards = [SortKey(key.name, not key.descending).column() for key in self.order_by]
+        from_end = F.row_number().over(Window.partitionBy(self._hash_column, self.slice_column).orderBy(*backwards))
+        tails = rows.where(self._hot_column).select(self.slice_column, value, from_end.alias("_from_end"))
+        piece = F.col(self.slice_column)
+        by_group = Window.partitionBy(*[piece[name] for name in self.partition_by])
+        in_order = by_group.orderBy(piece["_number"], F.desc("_from_end"))
+        before = F.array(*[F.lag(value, back).over(in_order) for back in range(1, count + 1)])
+        tails = tails.where(F.col("_from_end") <= count).withColumn("_before", before)
+        return checkpoint(tails.groupBy(self.slice_column).agg(F.max_by("_before", "_from_end").alias("_handed")))
+
     def _totals_before_slices(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
         """Aggregate what precedes each slice in its group: at most two rows per cut, however large the data."""
         earlier = {f"_earlier_{name}": it for name, it in aggregates.items()}

@@ -10,9 +10,10 @@ from tablewright.functions.columns import first_label, named, translate_values
 from tablewright.functions.numeric import rounded_ratio
 from tablewright.operators.reshape import report
 from tablewright.operators.series import fill_calendar
-from tablewright.operators.windows import SlicedWindow, running_count, running_sum, with_neighbours, with_row_number
+from tablewright.operators.windows import SlicedWindow, running_sum, with_neighbours, with_row_number
 from tablewright.plans.clock import DEFAULT_RUN_TIME, moment
 from tablewright.plans.shop import ORDER_STATUSES
+from tablewright.session import run_concurrently
 from tablewright.sources.tables import read_table
 
 TIME_ORDER = ("order_date", "order_id")
@@ -69,18 +70,20 @@ def monthly_order_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulate order amounts over time, for the shop and per customer, with a three-order moving average."""
-
-    def moving(window: WindowSpec) -> dict[str, Column]:
-        recent = window.rowsBetween(1 - MOVING_ORDERS, 0)
-        return {"recent_cents": F.sum("total_cents").over(recent), "recent": F.count("total_cents").over(recent)}
-
     orders = read_table(spark, data_dir, "shop_order")
-    so_far = running_sum("total_cents")
-    rows = SlicedWindow.fit(orders, TIME_ORDER, ["customer_id"]).running(orders, customer_running_total=so_far)
-    rows = SlicedWindow.fit(orders, TIME_ORDER).running(rows, running_total=so_far, position=running_count())
-    rows = with_neighbours(rows, "position", moving, back=MOVING_ORDERS - 1)
+    count, so_far = orders.count(), running_sum("total_cents")
+    by_customer, in_time = run_concurrently(
+        spark,
+        lambda: SlicedWindow.fit(orders, TIME_ORDER, ["customer_id"], count),
+        lambda: SlicedWindow.fit(orders, TIME_ORDER, rows=count),
+    )
+    earlier = [f"cents_{back}_back" for back in range(1, MOVING_ORDERS)]
+    rows = in_time.sliced(by_customer.running(orders, customer_running_total=so_far))
+    rows = in_time.preceding(in_time.running(rows, running_total=so_far), "total_cents", earlier)
+    recent = ["total_cents", *earlier]
+    moving = rounded_ratio(sum(map(F.zeroifnull, recent)), sum(F.isnotnull(name).cast("int") for name in recent), 2)
     columns = ["order_id", "customer_id", "total_cents", "running_total", "customer_running_total"]
-    return report(rows, *columns, moving_avg_3=rounded_ratio("recent_cents", "recent", 2))
+    return report(rows, *columns, moving_avg_3=moving)
 
 
 def order_sequence_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
