@@ -1,4 +1,4 @@
-"""The command line: run jobs and ad-hoc SQL, and back up, restore and compact tables."""
+"""The command line: run jobs and ad-hoc SQL, and back up, restore, compare and compact tables."""
 
 from __future__ import annotations
 
@@ -9,13 +9,14 @@ from collections.abc import Sequence
 
 from tablewright.jobs import Job, all_jobs, summary
 from tablewright.operators.constraints import ConstraintError
+from tablewright.plans.maintenance.backups import folder_differences, folder_row_counts
 from tablewright.plans.students.views import register_grade_functions
 from tablewright.session import get_session
 from tablewright.sources.catalog import publish_tables
 from tablewright.sources.layout import compact
 from tablewright.sources.snapshots import SnapshotError, back_up, restore
 from tablewright.sources.store import TableStore, UnknownTableError
-from tablewright.sources.tables import SCHEMAS, read_tables
+from tablewright.sources.tables import read_stored
 from tablewright.streaming.runner import Pace
 
 
@@ -86,7 +87,7 @@ def _unused(args: argparse.Namespace) -> None:
 
 def _back_up(args: argparse.Namespace) -> None:
     spark = get_session()
-    back_up(spark, read_tables(spark, args.input, args.tables), args.snapshot)
+    back_up(spark, {name: read_stored(spark, args.input, name) for name in args.tables}, args.snapshot)
     print(f"Backed up {', '.join(args.tables)} to {args.snapshot}")
 
 
@@ -95,6 +96,15 @@ def _restore(args: argparse.Namespace) -> None:
     print(f"Restored and verified {', '.join(restored.table_names)} in {args.output}")
 
 
+def _diff(args: argparse.Namespace) -> None:
+    spark = get_session()
+    folder_row_counts(spark, args.live, args.restored, args.tables).show(100, truncate=60)
+    found = folder_differences(spark, args.live, args.restored, args.tables)
+    if args.output:
+        found = TableStore(spark, args.output).replace("differences", found)
+    found.show(args.show, truncate=60)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -102,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a job and show the start of its result")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--input", required=True, help="folder with one <table>.parquet per input table")
+    run.add_argument("--input", required=True, help="folder of <table>.parquet files, or the output of another job")
     run.add_argument("--output", help="folder for the job's tables, or for a report's whole result")
     run.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
@@ -130,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     unused.set_defaults(command=_unused)
 
     backup = commands.add_parser("backup", help="write tables into a text snapshot")
-    backup.add_argument("tables", nargs="+", choices=SCHEMAS, metavar="TABLE")
+    backup.add_argument("tables", nargs="+", metavar="TABLE")
     backup.add_argument("--input", required=True)
     backup.add_argument("--snapshot", required=True)
     backup.set_defaults(command=_back_up)
@@ -139,6 +149,14 @@ def _parser() -> argparse.ArgumentParser:
     restoring.add_argument("--snapshot", required=True)
     restoring.add_argument("--output", required=True)
     restoring.set_defaults(command=_restore)
+
+    diff = commands.add_parser("diff", help="count the rows of two folders, and list those that differ")
+    diff.add_argument("tables", nargs="*", metavar="TABLE", help="by default, all that either folder has")
+    diff.add_argument("--live", required=True)
+    diff.add_argument("--restored", required=True)
+    diff.add_argument("--output", help="folder in which to publish all differences")
+    diff.add_argument("--show", type=int, default=20, metavar="ROWS", help="differences to print")
+    diff.set_defaults(command=_diff)
     return parser
 
 

@@ -10,11 +10,15 @@ from tablewright.operators.joins import stack_labelled
 from tablewright.operators.reshape import unpivot
 
 
+def row_hash(df: DataFrame) -> Column:
+    """Hash whole rows to numbers whose sum cannot overflow."""
+    # The hash skips nulls, so their positions are hashed as well.
+    return F.xxhash64(*df.columns, *[F.isnull(name) for name in df.columns]).cast("decimal(28,0)")
+
+
 def fingerprint(df: DataFrame) -> list[Column]:
     """Aggregates: ``rows`` and a ``checksum`` of the contents that is the same under any partitioning."""
-    # The hash skips nulls, so their positions are hashed as well.
-    row_hash = F.xxhash64(*df.columns, *[F.isnull(name) for name in df.columns])
-    return named(rows=F.count("*"), checksum=F.sum(row_hash.cast("decimal(28,0)")).cast("string"))
+    return named(rows=F.count("*"), checksum=F.sum(row_hash(df)).cast("string"))
 
 
 def _both(source: DataFrame, copy: DataFrame) -> DataFrame:
@@ -33,14 +37,15 @@ def row_multiplicities(source: DataFrame, copy: DataFrame) -> DataFrame:
 def differences_by_key(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """List the keys that are 'missing', 'extra' or 'changed' in ``copy``. ``key`` is unique in ``source``.
 
-    ``changed_columns`` names the columns in which a key's rows disagree. It all takes one aggregation, so
-    a key that the copy repeats any number of times costs no more than another.
+    ``changed_columns`` names the columns in which a key's rows disagree; one that a side lacks is null there. It
+    all takes one aggregation, so a key that the copy repeats any number of times costs no more than another.
     """
 
     def disagree(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    changed = F.concat_ws(",", *[F.when(disagree(name), name) for name in source.columns if name != key])
+    columns = dict.fromkeys([*source.columns, *copy.columns])
+    changed = F.concat_ws(",", *[F.when(disagree(name), name) for name in columns if name != key])
     by_key = _both(source, copy).groupBy(key).agg(*_rows_per_side(), changed.alias("changed_columns"))
     surplus, has_changed = F.col("copy_rows") - F.col("source_rows"), F.col("changed_columns") != ""
     problem = first_label({"missing": surplus < 0, "extra": surplus > 0, "changed": has_changed})

@@ -11,17 +11,18 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import first_label, is_true, named
+from tablewright.operators.components import roots_of
 from tablewright.operators.joins import union_all, with_child_summary, with_parent_flag
 from tablewright.operators.windows import SlicedWindow, running_sum
 from tablewright.sources.scratch import stage, stage_and_measure
 
 TRANSFER_COLUMNS = ("transfer_id", "from_account", "to_account", "amount_cents")
-# About the most undecided transfers that one task works through in order.
-TASK_ROWS = 1_000_000
+# A task keeps what it has learnt about this many accounts. Forgetting only leaves some verdicts to the next pass.
+REMEMBERED_ACCOUNTS = 2**20
 
 
 def validate_transfers(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -78,19 +79,17 @@ def _bound_balances(pending: DataFrame, by_account: SlicedWindow) -> DataFrame:
     )
 
 
-def _lane_decider() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _task_decider(remembered_accounts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Build the task function. Being nested, it is shipped whole, so executors need not import this package."""
 
     def decide(batches):
-        current_lane, raised, lowered = None, defaultdict(int), defaultdict(int)
+        raised, lowered = defaultdict(int), defaultdict(int)
         for batch in batches:
-            inputs = ("lane", "from_account", "to_account", "amount_cents", "least", "most")
+            inputs = ("from_account", "to_account", "amount_cents", "least", "most")
             verdicts = []
-            for lane, sender, receiver, amount, least, most in zip(*(batch[name].to_pylist() for name in inputs)):
-                if lane != current_lane:
-                    current_lane, raised, lowered = lane, defaultdict(int), defaultdict(int)
-                # Only in the common lane can a receiver turn up as a sender, so only there is it tracked.
-                receiver = receiver if lane is None else None
+            for sender, receiver, amount, least, most in zip(*(batch[name].to_numpy().tolist() for name in inputs)):
+                if len(raised) + len(lowered) > 2 * remembered_accounts:
+                    raised, lowered = defaultdict(int), defaultdict(int)
                 if least + raised[sender] >= amount:
                     verdicts.append(True)
                     lowered[sender] += amount
@@ -106,51 +105,52 @@ def _lane_decider() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
     return decide
 
 
-def _decide(bounded: DataFrame, lane: Column) -> DataFrame:
-    """Decide the transfers that the bounds allow, each verdict narrowing the later bounds in its lane.
-
-    A lane holds transfers of one sender, except for the null lane, which is common to all.
-    """
-    rows = bounded.select(*TRANSFER_COLUMNS, "opening_cents", "funds", "least", "most", lane.alias("lane"))
+def _decide(bounded: DataFrame) -> DataFrame:
+    """Decide the transfers that the bounds allow, each verdict narrowing the later bounds in its task."""
+    rows = bounded.select(*TRANSFER_COLUMNS, "opening_cents", "funds", "least", "most")
     schema = rows.withColumn("committed", F.lit(None).cast("boolean")).schema
-    in_lanes = rows.repartition("lane").sortWithinPartitions("lane", "transfer_id")
-    return in_lanes.mapInArrow(_lane_decider(), schema).drop("least", "most", "lane")
-
-
-def _decide_all(pending: DataFrame, count: float, by_account: SlicedWindow, task_rows: int) -> DataFrame:
-    """Return, each with its verdict, the undecided transfers of ``pending``, of which there are about ``count``."""
-    is_open, is_committed = F.isnull("committed"), F.col("committed")
-    lane = F.lit(None).cast("bigint") if count <= task_rows else F.xxhash64(by_account.slice_column)
-    judged, counts = stage_and_measure(_decide(_bound_balances(pending, by_account), lane), left=F.count_if(is_open))
-    decided, rest, left = judged.where(~is_open), judged.where(is_open | is_committed), counts["left"]
-    if not left:
-        return decided
-    if left <= max(task_rows, count / 2):
-        return union_all([decided, _decide_all(rest, left, by_account, task_rows)])
-
-    # The pass has stalled on chains of transfers. Rather than shuffle them all for every link, finish the
-    # earlier half by itself, since nothing in it depends on the later one.
-    median = judged.where(is_open).agg(F.percentile_approx("transfer_id", 0.5)).first()[0]
-    is_early = F.col("transfer_id") <= median
-    early = stage(_decide_all(rest.where(is_early), left / 2, by_account, task_rows))
-    late = union_all([rest.where(is_committed | ~is_early), early.where(is_committed)])
-    return union_all([decided, early, _decide_all(late, left / 2, by_account, task_rows)])
-
-
-def replay_transfers(transfers: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    judged = rows.sortWithinPartitions("transfer_id").mapInArrow(_task_decider(REMEMBERED_ACCOUNTS), schema)
+    return judged.drop("least", "most")
+
+
+def _by_dependency(bounded: DataFrame, undecided: DataFrame) -> DataFrame:
+    """Bring together the senders that wait for one another's money, directly or not, and only those."""
+    last_sends = undecided.groupBy(F.col("from_account").alias("to_account")).agg(F.max("transfer_id").alias("last"))
+    feeding = undecided.join(last_sends, "to_account").where("transfer_id < last")
+    ends = named(node=F.greatest("from_account", "to_account"), other=F.least("from_account", "to_account"))
+    roots = roots_of(stage(feeding.select(*ends).distinct())).withColumnRenamed("node", "from_account")
+    return bounded.join(roots, "from_account", "left").repartition(F.coalesce("root", "from_account"))
+
+
+def _decide_all(pending: DataFrame, by_account: SlicedWindow) -> DataFrame:
+    """Return every undecided transfer of ``pending`` with its verdict."""
+    is_open, decided = F.isnull("committed"), []
+    left, has_stalled = math.inf, False
+    while left:
+        bounded = _bound_balances(pending, by_account)
+        if has_stalled:
+            bounded = _by_dependency(bounded, pending.where(is_open))
+        judged, counts = stage_and_measure(_decide(bounded), left=F.count_if(is_open))
+        decided.append(judged.where(~is_open))
+        pending = judged.where(is_open | F.col("committed"))
+        left, has_stalled = counts["left"], counts["left"] > left / 2
+    return union_all(decided)
+
+
+def replay_transfers(transfers: DataFrame) -> DataFrame:
     """Run valid transfers in order, refusing those that exceed the sender's balance at their turn.
 
     Takes the staged, valid rows of ``validate_transfers``, and returns them with ``committed`` and
     ``sender_cents``, the sender's balance afterwards.
 
     A transfer is sure to commit if the least its sender can hold covers it, and sure to fail if the most
-    does not. Each pass decides such transfers for all senders in parallel, one lane per sender and slice,
-    and hands only the rest to the next. A rest of at most ``task_rows`` shares one lane, where all of it is
-    decided, however long a chain it forms.
+    does not. Each pass decides such transfers for all senders in parallel, a busy sender in slices, and hands
+    only the rest to the next. If a pass fails to halve the rest, that consists of chains. The next one then
+    gives each connected group of them to one task, which follows it to its end.
     """
     by_account = SlicedWindow.fit(_legs(transfers), ["transfer_id"], ["account_id"])
     pending = transfers.withColumns({"funds": F.col("opening_cents"), "committed": F.lit(None).cast("boolean")})
-    decided = _decide_all(pending, math.inf, by_account, task_rows)
+    decided = _decide_all(pending, by_account)
 
     moved = running_sum(F.when(F.col("committed"), F.col("cents")).otherwise(0))
     debits = by_account.running(_legs(decided), moved=moved).where(F.col("cents") < 0)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import is_true, named
 from tablewright.operators.aggregates import with_overall
 from tablewright.operators.joins import union_all
-from tablewright.operators.windows import with_row_number
-from tablewright.sources.scratch import stage
+from tablewright.operators.transactions import DELETE, INSERT, ROW_CHANGES, UPDATE
+from tablewright.operators.windows import SlicedWindow, running_count
+from tablewright.sources.scratch import stage, stage_and_count
 
 
 def update_where(table: DataFrame, condition: Column, **assignments: Column) -> DataFrame:
@@ -35,10 +36,13 @@ def with_defaults(df: DataFrame, **defaults: Column) -> DataFrame:
     return df.withColumns({name: value for name, value in defaults.items() if name not in df.columns})
 
 
-def assign_keys(rows: DataFrame, key: str, order_by: str, taken: DataFrame) -> DataFrame:
-    """Give ``rows`` consecutive keys after the highest in ``taken``, or from 1, in a repeatable order."""
-    numbered = with_row_number(stage(rows.drop(key)), key, [order_by])
-    numbered = with_overall(numbered, taken, _highest=F.coalesce(F.max(key), F.lit(0)))
+def assign_keys(
+    rows: DataFrame, key: str, order_by: str, taken: DataFrame, highest_ever: int | None = None
+) -> DataFrame:
+    """Give ``rows`` consecutive keys above all in ``taken`` and ``highest_ever``, or from 1, in a repeatable order."""
+    rows, count = stage_and_count(rows.drop(key))
+    numbered = SlicedWindow.fit(rows, [order_by], rows=count).running(rows, **{key: running_count()})
+    numbered = with_overall(numbered, taken, _highest=F.zeroifnull(F.greatest(F.max(key), F.lit(highest_ever))))
     return numbered.withColumn(key, F.col(key) + F.col("_highest")).drop("_highest")
 
 
@@ -62,13 +66,15 @@ def _not_in(batch: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return batch.join(table.select(column).distinct(), column, "left_anti")
 
 
-def insert_ignore(table: DataFrame, batch: DataFrame, key: str, unique: str) -> DataFrame:
+def insert_ignore(
+    table: DataFrame, batch: DataFrame, key: str, unique: str, highest_ever: int | None = None
+) -> DataFrame:
     """Add the first batch row of each ``unique`` value that the table lacks, under a newly assigned key.
 
     The result has the batch's ``seq``, null for stored rows. ``unique`` must not be null in the batch.
     """
     fresh = _not_in(first_per_key(batch, unique), table, unique)
-    return union_all([table, assign_keys(fresh, key, "seq", table)])
+    return union_all([table, assign_keys(fresh, key, "seq", table, highest_ever)])
 
 
 def insert_replace(table: DataFrame, batch: DataFrame, unique: Sequence[str]) -> DataFrame:
@@ -85,7 +91,15 @@ def insert_replace(table: DataFrame, batch: DataFrame, unique: Sequence[str]) ->
     return rows
 
 
-def upsert(table: DataFrame, batch: DataFrame, key: str, unique: str, writable: Sequence[str]) -> DataFrame:
+def upsert(
+    table: DataFrame,
+    batch: DataFrame,
+    key: str,
+    unique: str,
+    writable: Sequence[str],
+    highest_ever: int | None = None,
+    action: str = "action",
+) -> DataFrame:
     """Insert each batch row or, where its ``unique`` value is known, overwrite the ``writable`` columns.
 
     New rows get newly assigned keys in order of first appearance. Column ``action`` of the result is
@@ -98,10 +112,10 @@ def upsert(table: DataFrame, batch: DataFrame, key: str, unique: str, writable:
     is_known = F.isnotnull("_last")
     stored = table.join(merged.drop("_first"), unique, "left")
     stored = update_where(stored, is_known, **{name: F.col(f"_last.{name}") for name in writable})
-    stored = stored.select(*table.columns, F.when(is_known, "updated").otherwise("untouched").alias("action"))
+    stored = stored.select(*table.columns, F.when(is_known, "updated").otherwise("untouched").alias(action))
 
     fresh = _not_in(merged, table, unique).select(unique, "_first.*", "_last.*")
-    inserted = assign_keys(fresh, key, "seq", table).drop("seq").withColumn("action", F.lit("inserted"))
+    inserted = assign_keys(fresh, key, "seq", table, highest_ever).drop("seq").withColumn(action, F.lit("inserted"))
     return union_all([stored, inserted])
 
 
@@ -119,6 +133,20 @@ def update_from(
     return updated.select(*table.columns, F.when(is_reached, F.col("update_count")).otherwise(0).alias("update_count"))
 
 
+def apply_latest_statements(table: DataFrame, log: DataFrame, key: str, writable: Sequence[str]) -> DataFrame:
+    """Apply only each key's last INSERT, UPDATE or DELETE in ``log``.
+
+    An INSERT sets all the columns that the log has, adding the row if need be. An UPDATE sets the ``writable`` ones.
+    """
+    changes = log.where(F.col("op").isin(*ROW_CHANGES) & F.isnotnull(key))
+    latest = last_per_key(changes, key).select(key, F.struct("*").alias("_new"))
+    rows, op = table.withColumn("_is_stored", F.lit(True)).join(latest, key, "full"), F.col("_new.op")
+    values = {name: F.col("_new")[name] for name in table.columns if name in log.columns and name != key}
+    rows = update_where(rows, op == INSERT, **values)
+    rows = update_where(rows, op == UPDATE, **{name: values[name] for name in writable})
+    return delete_where(rows, (op == DELETE) | (op == UPDATE) & F.isnull("_is_stored")).select(table.columns)
+
+
 def with_clashes(batch: DataFrame, table: DataFrame, key: str, unique: Sequence[str]) -> DataFrame:
     """Find the rows with which each batch row shares all its ``unique`` columns.
 

@@ -11,19 +11,22 @@ the statement that is evident from the statement alone, or null. Rows with equal
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import any_of, is_true, named
+from tablewright.operators.components import roots_of
 from tablewright.operators.joins import union_all, with_parent_flag
 from tablewright.operators.merge import last_per_key
 from tablewright.operators.transactions import DELETE, INSERT, UPDATE
 from tablewright.operators.windows import Running, SlicedWindow, running_max, running_sum
-from tablewright.sources.scratch import stage, stage_and_measure
+from tablewright.sources.scratch import release, stage, stage_and_count, stage_and_measure
 
 NO_ROW = "no_row"
 MISSING_KEY = "missing_key"
@@ -114,8 +117,8 @@ def replay(
     staged, with ``refusal`` completed and two structs of the table's other columns: ``old``, the row that
     the statement found, and ``new``, the row that it leaves if applied. Either is null for no row.
     """
-    statements = stage(also_refuse(statements, MISSING_KEY, (F.col("op") == INSERT) & F.isnull(key)))
-    window = SlicedWindow.fit(statements, ["seq"], [key])
+    statements, count = stage_and_count(also_refuse(statements, MISSING_KEY, (F.col("op") == INSERT) & F.isnull(key)))
+    window = SlicedWindow.fit(statements, ["seq"], [key], count)
     history = _refuse_by_presence(_histories(table, statements, key, window), window)
     if drop_limit:
         history = _refuse_large_drops(history, window, drop_limit)
@@ -135,7 +138,9 @@ def replay(
         old=F.when(F.col("_written.op") != DELETE, found),
         new=F.when(op == INSERT, F.struct(*values)).when(op == UPDATE, updated),
     )
-    return stage(history.where(F.isnotnull("seq")).select(*statements.columns, *images))
+    judged = stage(history.where(F.isnotnull("seq")).select(*statements.columns, *images))
+    release(statements)
+    return judged
 
 
 def table_after(table: DataFrame, judged: DataFrame, key: str) -> DataFrame:
@@ -170,12 +175,49 @@ def _inserts_finding_value_taken(stored: DataFrame, judged: DataFrame, unique: s
     return counted.where((op == INSERT) & (F.col("holders") > 0)).select("seq")
 
 
+def _lane_replayer() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Build the task function. Being nested, it is shipped whole, so executors need not import this package."""
+
+    def refused_inserts(batches):
+        current_lane, value_of, holders = None, {}, Counter()
+        for batch in batches:
+            refused = []
+            for lane, seq, op, key, value in zip(*(column.to_pylist() for column in batch.columns)):
+                if lane != current_lane:
+                    current_lane, value_of, holders = lane, {}, Counter()
+                if op == DELETE and key in value_of:
+                    holders[value_of.pop(key)] -= 1
+                elif op == INSERT and None not in (seq, value) and holders[value]:
+                    refused.append(seq)
+                elif op == INSERT and key not in value_of:
+                    value_of[key] = value
+                    holders[value] += 1
+            yield pa.record_batch({"seq": pa.array(refused, batch["seq"].type)})
+
+    return refused_inserts
+
+
+def _replay_connected_groups(stored: DataFrame, contested: DataFrame, key: str, unique: str) -> DataFrame:
+    """Return the ``seq`` of the inserts that find their value taken, by following each chain once, in order.
+
+    Values that some key claims one after another share a lane with all their claimants. Lanes run in parallel.
+    """
+    rows = union_all([contested, stored.withColumn("op", F.lit(INSERT))])
+    claims = rows.where((F.col("op") == INSERT) & F.isnotnull(unique)).select(key, F.xxhash64(unique).alias("node"))
+    lowest = stage(claims.groupBy(key).agg(F.min("node").alias("other")))
+    roots = roots_of(stage(claims.join(lowest, key).where("node != other").select("node", "other").distinct()))
+    lanes = lowest.toDF(key, "node").join(roots, "node", "left").select(key, F.coalesce("root", "node").alias("lane"))
+    in_lanes = rows.join(lanes, key).select("lane", "seq", "op", key, unique).repartition("lane")
+    return in_lanes.sortWithinPartitions("lane", "seq").mapInArrow(_lane_replayer(), rows.select("seq").schema)
+
+
 def refuse_taken_values(table: DataFrame, statements: DataFrame, key: str, unique: str, reason: str) -> DataFrame:
     """Refuse, for ``reason``, each INSERT whose ``unique`` value some row holds at that point of the log.
 
     This ties keys together: whether a value is free depends on which inserts under other keys went through.
-    So the refusals are guessed, the keys replayed and the guess corrected until it holds. Each pass settles
-    at least the earliest wrong guess, and only contested keys take part. ``unique`` must not be writable.
+    So the refusals are guessed, the keys replayed and the guess corrected, which spreads even a value that a third
+    of the log competes for. If a pass fails to halve the wrong guesses, they form chains, and these are followed
+    directly. The passes thus grow at most with the logarithm of the log. ``unique`` must not be writable.
     """
 
     def refusing(rows: DataFrame, refused: DataFrame) -> DataFrame:
@@ -183,14 +225,16 @@ def refuse_taken_values(table: DataFrame, statements: DataFrame, key: str, uniqu
         return also_refuse(flagged, reason, F.col("_is_taken")).drop("_is_taken")
 
     stored, contested = _contested(table, statements, key, unique)
-    refused = contested.select("seq").where(F.lit(False))
-    while True:
+    refused, wrong, superseded = contested.select("seq").where(F.lit(False)), math.inf, []
+    while wrong:
         judged = replay(stored, refusing(contested, refused), key, writable=())
         found = _inserts_finding_value_taken(stored, judged, unique).withColumn("found", F.lit(True))
         compared, counts = stage_and_measure(
             found.join(refused.withColumn("guessed", F.lit(True)), "seq", "full"),
             wrong=F.count_if(~F.equal_null("found", "guessed")),
         )
-        refused = compared.where("found").select("seq")
-        if not counts["wrong"]:
-            return refusing(statements, refused)
+        release(judged, *superseded)
+        if counts["wrong"] > wrong / 2:
+            return refusing(statements, stage(_replay_connected_groups(stored, contested, key, unique)))
+        refused, wrong, superseded = compared.where("found").select("seq"), counts["wrong"], [compared]
+    return refusing(statements, refused)

@@ -1,4 +1,4 @@
-"""Settling requested transfers. Each run starts from the stored balances, so a rerun moves no money twice."""
+"""Settling requested transfers. A rerun moves no money twice."""
 
 from __future__ import annotations
 
@@ -9,16 +9,18 @@ from tablewright.functions.columns import first_label, named
 from tablewright.operators.joins import stack_labelled, union_all
 from tablewright.operators.ledger import TRANSFER_COLUMNS, net_effect, replay_transfers, validate_transfers
 from tablewright.session import for_each_concurrently
+from tablewright.sources.history import apply_once
 from tablewright.sources.scratch import stage, stage_and_measure
 from tablewright.sources.store import Draft, TableStore, Version
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_current, read_table
 
 
-def _accounts_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    customers = read_table(spark, data_dir, "shop_customer").where(F.isnotnull("balance_cents"))
-    accounts = customers.select(*named(account_id="customer_id", opening_cents="balance_cents"))
-    requests = read_table(spark, data_dir, "account_transfer").select(*TRANSFER_COLUMNS).distinct()
-    return accounts, validate_transfers(requests, accounts)
+def _accounts(customers: DataFrame) -> DataFrame:
+    return customers.select(*named(account_id="customer_id", opening_cents="balance_cents")).dropna()
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "account_transfer").select(*TRANSFER_COLUMNS)
 
 
 def settle_batch(draft: Draft, name: str, accounts: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -43,7 +45,8 @@ def transfer_net_settlement(spark: SparkSession, data_dir: str, output_dir: str
     Batch 'all' has every valid transfer; 'covered' only those of senders who can pay for all they send
     without counting on what they receive. Invalid transfers go to ``transfer_quarantine``.
     """
-    accounts, requests = _accounts_and_requests(spark, data_dir)
+    accounts = _accounts(read_table(spark, data_dir, "shop_customer"))
+    requests = validate_transfers(_requests(spark, data_dir).distinct(), accounts)
     with TableStore(spark, output_dir).publish() as draft:
         valid = draft.route("transfer", requests, "refusal")
         spare = (F.max("opening_cents") - F.sum("amount_cents")).alias("spare")
@@ -55,21 +58,29 @@ def transfer_net_settlement(spark: SparkSession, data_dir: str, output_dir: str
 
 def _publish_ledger(spark: SparkSession, data_dir: str, output_dir: str | None) -> Version:
     """Publish the committed ``transfer`` rows, their quarantine and each account's ``balance`` together."""
-    accounts, requests = _accounts_and_requests(spark, data_dir)
-    requests = stage(requests)
-    replayed = replay_transfers(requests.where(F.isnull("refusal")))
-    replayed = replayed.withColumn("refusal", F.when(~F.col("committed"), "overdraft")).drop("committed")
-    invalid = requests.where(F.isnotnull("refusal")).drop("opening_cents")
-    with TableStore(spark, output_dir).publish() as draft:
-        committed = draft.route("transfer", union_all([replayed, invalid]), "refusal")
+    batch = _requests(spark, data_dir)
+
+    def change(draft: Draft) -> None:
+        accounts, fresh = _accounts(read_current(draft, data_dir, "shop_customer")), batch.distinct()
+        if is_continued := "balance" in draft.table_names:
+            carried = draft.read("balance").select("account_id", F.col("closing_cents").alias("opening_cents"))
+            accounts = carried.unionByName(accounts.join(carried, "account_id", "left_anti"))
+            fresh = fresh.join(draft.read_with_quarantine("transfer"), "transfer_id", "left_anti")
+        requests = stage(validate_transfers(fresh, accounts))
+        replayed = replay_transfers(requests.where(F.isnull("refusal")))
+        replayed = replayed.withColumn("refusal", F.when(~F.col("committed"), "overdraft")).drop("committed")
+        invalid = requests.where(F.isnotnull("refusal")).drop("opening_cents")
+        committed = draft.route("transfer", union_all([replayed, invalid]), "refusal", append=is_continued)
         draft.replace("balance", net_effect(accounts, committed).withColumnRenamed("proposed_cents", "closing_cents"))
-    return draft
+
+    return apply_once(TableStore(spark, output_dir), "balance", "ledger", batch, change)
 
 
 def transfer_ledger_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the transfers one after another, refusing each that its sender cannot pay at that moment.
 
     Publishes the committed transfers, the quarantined ones and the closing balances; returns every outcome.
+    A further batch into the same ``output_dir`` opens with those balances and adds to those transfers.
     """
     transfers = _publish_ledger(spark, data_dir, output_dir).read_with_quarantine("transfer")
     outcomes = {"committed": F.isnull("refusal"), "overdraft": F.col("refusal") == "overdraft"}
@@ -77,5 +88,10 @@ def transfer_ledger_replay(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def account_closing_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the transfers in order, and state what each account opened with, sent, received and closes with."""
+    """Run the transfers in order, and state what each account opened with, sent, received and closes with.
+
+    Given the output folder of an earlier run as ``data_dir``, it only reads the stored statement.
+    """
+    if (stored := TableStore(spark, data_dir)).has("balance"):
+        return stored.read("balance")
     return _publish_ledger(spark, data_dir, output_dir).read("balance")

@@ -10,6 +10,7 @@ from tablewright.plans.changes.log import (
     student_change_apply_strict,
 )
 from tablewright.plans.changes.merges import student_insert_ignore, student_insert_replace, student_upsert_by_email
+from tablewright.plans.changes.sync import student_batch_sync
 from tablewright.plans.changes.views import student_join_view_update, student_view_write_through
 
 __all__ = [
@@ -17,6 +18,7 @@ __all__ = [
     "recent_audit_entries",
     "statement_outcomes",
     "student_audit_log",
+    "student_batch_sync",
     "student_change_apply",
     "student_change_apply_strict",
     "student_insert_ignore",

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from tablewright.functions.columns import first_label, named
 from tablewright.plans.university import mean_gpa
 from tablewright.sources.store import TableStore
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_stored
 
 
 def student_status_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def student_status_backfill(spark: SparkSession, data_dir: str, output_dir: str
     Each step is a version of ``student``. A rerun finds the column there and only reclassifies.
     """
     store = TableStore(spark, output_dir)
-    store.create_if_absent("student", read_table(spark, data_dir, "student"))
+    store.create_if_absent("student", lambda: read_stored(spark, data_dir, "student"))
     with store.publish() as draft:
         draft.add_column("student", "status", StringType(), "'active'")
     gpa = F.col("gpa")

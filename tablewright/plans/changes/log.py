@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,20 @@ from tablewright.operators.merge import assign_keys
 from tablewright.operators.replay import NO_ROW, also_refuse, refuse_taken_values, replay, table_after
 from tablewright.operators.reshape import report
 from tablewright.operators.transactions import DELETE, INSERT, UPDATE, surviving_changes, with_transaction_outcome
-from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE, audit_entries, guard_statements, latest_entries
+from tablewright.plans.changes.rules import (
+    STUDENT_COLUMNS,
+    WRITABLE,
+    audit_entries,
+    guard_statements,
+    latest_entries,
+    replace_students,
+)
 from tablewright.plans.university import GPA_DROP_LIMIT, GPA_IN_RANGE
 from tablewright.session import run_concurrently
-from tablewright.sources.scratch import stage
-from tablewright.sources.store import TableStore
-from tablewright.sources.tables import read_table
+from tablewright.sources.history import apply_once, highest_key, remember_keys
+from tablewright.sources.scratch import release, stage
+from tablewright.sources.store import Draft, TableStore
+from tablewright.sources.tables import read_current, read_table
 
 
 def statement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,54 +36,78 @@ def statement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("seq", "txn_id", "op", "student_id", "outcome")
 
 
-def _guarded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = surviving_changes(read_table(spark, data_dir, "student_change"))
-    return guard_statements(changes, read_table(spark, data_dir, "department"))
+def _guarded_changes(draft: Draft, data_dir: str, log: DataFrame) -> DataFrame:
+    return guard_statements(surviving_changes(log), read_current(draft, data_dir, "department"))
+
+
+def _strictly_guarded_changes(draft: Draft, data_dir: str, log: DataFrame) -> DataFrame:
+    students, op = read_current(draft, data_dir, "student"), F.col("op")
+    enrolled, statements = run_concurrently(
+        draft.spark,
+        lambda: stage(read_current(draft, data_dir, "enrollment").select("student_id").distinct()),
+        lambda: _guarded_changes(draft, data_dir, log),
+    )
+    statements = with_parent_flag(statements, "student_id", enrolled, "is_enrolled")
+    statements = also_refuse(statements, "still_enrolled", (op == DELETE) & F.col("is_enrolled"))
+    statements = stage(statements.drop("is_enrolled"))
+
+    needs_key = (op == INSERT) & F.isnull("student_id") & F.isnull("refusal")
+    taken = union_all(df.select("student_id") for df in (students, enrolled, log))
+    keyed = assign_keys(statements.where(needs_key), "student_id", "seq", taken, highest_key(draft, "student"))
+    statements = union_all([statements.where(~needs_key), stage(keyed)])
+    return refuse_taken_values(students, statements, "student_id", "email", "duplicate_email")
+
+
+def _apply(
+    store: TableStore, data_dir: str, guard: Callable[[Draft, str, DataFrame], DataFrame], all_or_nothing: bool
+) -> DataFrame:
+    """Replay the guarded log once, and publish the table, its audit log and the refusals as one version."""
+    log = read_table(store.spark, data_dir, "student_change")
+
+    def change(draft: Draft) -> None:
+        students = read_current(draft, data_dir, "student")
+        judged = replay(students, guard(draft, data_dir, log), "student_id", WRITABLE, GPA_DROP_LIMIT)
+        if all_or_nothing:
+            abort_on_refusal(judged.where(F.col("refusal") != NO_ROW), "refusal")
 
+        def write_audit_log() -> None:
+            entries = audit_entries(judged, highest_key(draft, "audit_log") or 0)
+            remember_keys(draft, "audit_log", draft.append("audit_log", entries), "log_id")
 
-def _apply(store: TableStore, students: DataFrame, statements: DataFrame) -> DataFrame:
-    """Replay guarded statements, and publish the table, its audit log and the refusals as one version."""
-    judged = replay(students, statements, "student_id", WRITABLE, GPA_DROP_LIMIT)
-    with store.publish() as draft:
+        applied, refused = judged.where(F.isnull("refusal")), judged.dropna(subset="refusal")
         run_concurrently(
             store.spark,
-            lambda: draft.replace("student", table_after(students, judged, "student_id")),
-            lambda: draft.replace("audit_log", audit_entries(judged)),
-            lambda: draft.replace("student_quarantine", judged.dropna(subset="refusal").drop("old", "new")),
+            lambda: replace_students(draft, table_after(students, judged, "student_id"), applied),
+            write_audit_log,
+            lambda: draft.append("student_change_quarantine", refused.drop("old", "new")),
         )
-    return report(draft.read("student"), *STUDENT_COLUMNS)
+        release(judged)
 
+    return report(apply_once(store, "student", "replay", log, change).read("student"), *STUDENT_COLUMNS)
 
-def student_change_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def student_change_apply(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, all_or_nothing: bool = False
+) -> DataFrame:
     """Apply the committed statements of the log to the students, refusing those that break a guard.
 
-    Publishes ``student``, ``audit_log`` and ``student_quarantine`` together. Every run starts from the
-    input table, so a rerun applies nothing twice.
+    Works on the tables in ``output_dir``, or on the input's where there are none yet. Publishes ``student`` and adds
+    to ``audit_log`` and ``student_change_quarantine``, all together; a log that has been applied changes nothing.
+    With ``all_or_nothing``, a statement that breaks a rule raises ``ConstraintError`` and nothing is written.
     """
-    students = read_table(spark, data_dir, "student")
-    return _apply(TableStore(spark, output_dir), students, _guarded_changes(spark, data_dir))
+    return _apply(TableStore(spark, output_dir), data_dir, _guarded_changes, all_or_nothing)
 
 
-def student_change_apply_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def student_change_apply_strict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, all_or_nothing: bool = False
+) -> DataFrame:
     """Apply the log like ``student_change_apply``, but under every constraint of the table at once.
 
     An insert is refused while any student holds its email, and an enrolled student cannot be deleted. An
-    insert without an id gets one above every id in the table or the log, so no later statement hits it by
+    insert without an id gets one above every id ever in the table or the log, so no later statement hits it by
     accident; like a database sequence, these ids have gaps where inserts are refused.
     """
-    students, op = read_table(spark, data_dir, "student"), F.col("op")
-    enrolled = stage(read_table(spark, data_dir, "enrollment").select("student_id").distinct())
-    statements = with_parent_flag(_guarded_changes(spark, data_dir), "student_id", enrolled, "is_enrolled")
-    statements = also_refuse(statements, "still_enrolled", (op == DELETE) & F.col("is_enrolled"))
-    statements = stage(statements.drop("is_enrolled"))
-
-    needs_key = (op == INSERT) & F.isnull("student_id") & F.isnull("refusal")
-    taken = union_all([students, enrolled, read_table(spark, data_dir, "student_change")])
-    keyed = assign_keys(statements.where(needs_key), "student_id", "seq", taken)
-    statements = union_all([statements.where(~needs_key), stage(keyed)])
-
-    statements = refuse_taken_values(students, statements, "student_id", "email", "duplicate_email")
-    return _apply(TableStore(spark, output_dir), students, statements)
+    return _apply(TableStore(spark, output_dir), data_dir, _strictly_guarded_changes, all_or_nothing)
 
 
 def _unguarded_audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +123,18 @@ def student_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None
     with TableStore(spark, output_dir).publish() as draft:
         audit_log = draft.replace("audit_log", _unguarded_audit_entries(spark, data_dir))
         draft.replace("audit_latest", latest_entries(audit_log))
+        remember_keys(draft, "audit_log", audit_log, "log_id")
     return audit_log
 
 
 def recent_audit_entries(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Report the newest entries of the student audit log, each by its new values or else its old ones."""
-    return latest_entries(_unguarded_audit_entries(spark, data_dir), count)
+    """Report the newest entries of the student audit log, each by its new values or else its old ones.
+
+    If ``data_dir`` has a stored ``audit_log``, only that is read. Otherwise the statement log is replayed for it.
+    """
+    store = TableStore(spark, data_dir)
+    entries = store.read("audit_log") if store.has("audit_log") else _unguarded_audit_entries(spark, data_dir)
+    return latest_entries(entries, count)
 
 
 def gpa_update_guard(

@@ -1,20 +1,24 @@
 """Merging a batch of inserts into the students, under three policies for a clash.
 
-The batch is every INSERT of the log, whatever became of its transaction. Each job publishes ``student`` as
-a new version. New keys follow log order, so a rerun assigns the same ones.
+The batch is every INSERT of the input's log, whatever became of its transaction. Each job starts from the students
+in its output folder, or from the input's if there are none yet, and publishes ``student`` as a new version. A batch
+that it has merged before changes nothing. New keys follow log order and are never reused.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.merge import insert_ignore, insert_replace, upsert
 from tablewright.operators.reshape import report
 from tablewright.operators.transactions import INSERT
-from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE
-from tablewright.sources.store import TableStore
-from tablewright.sources.tables import read_table
+from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE, replace_students
+from tablewright.sources.history import apply_once, highest_key
+from tablewright.sources.store import Draft, TableStore
+from tablewright.sources.tables import read_current, read_table
 
 
 def _inserts(spark: SparkSession, data_dir: str, required: list[str]) -> DataFrame:
@@ -22,24 +26,50 @@ def _inserts(spark: SparkSession, data_dir: str, required: list[str]) -> DataFra
     return log.where(F.col("op") == INSERT).select("seq", *STUDENT_COLUMNS).dropna(subset=required)
 
 
+def _publish(
+    store: TableStore,
+    data_dir: str,
+    job: str,
+    batch: DataFrame,
+    remark: str,
+    merge: Callable[[DataFrame, int | None], DataFrame],
+) -> DataFrame:
+    """Publish ``merge(students, highest key ever)``, whose column ``remark`` says what this batch did to a row."""
+
+    def change(draft: Draft) -> None:
+        students = read_current(draft, data_dir, "student").drop(remark)
+        merged = merge(students, highest_key(draft, "student"))
+        replace_students(draft, merged.withColumnRenamed("seq", "source_seq"), students)
+
+    return report(apply_once(store, "student", job, batch, change).read("student"), *STUDENT_COLUMNS, remark)
+
+
 def student_insert_ignore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert students under new ids, silently skipping incomplete rows and those whose email is taken."""
     batch = _inserts(spark, data_dir, required=["first_name", "last_name", "email"])
-    merged = insert_ignore(read_table(spark, data_dir, "student"), batch, "student_id", "email")
-    written = TableStore(spark, output_dir).replace("student", merged.withColumnRenamed("seq", "source_seq"))
-    return report(written, *STUDENT_COLUMNS, "source_seq")
+
+    def merge(students: DataFrame, highest: int | None) -> DataFrame:
+        return insert_ignore(students, batch, "student_id", "email", highest)
+
+    return _publish(TableStore(spark, output_dir), data_dir, "ignore", batch, "source_seq", merge)
 
 
 def student_insert_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert students, each replacing every earlier row that has the same id or the same email."""
     unique = ["student_id", "email"]
-    merged = insert_replace(read_table(spark, data_dir, "student"), _inserts(spark, data_dir, unique), unique)
-    written = TableStore(spark, output_dir).replace("student", merged.withColumnRenamed("seq", "source_seq"))
-    return report(written, *STUDENT_COLUMNS, "source_seq")
+    batch = _inserts(spark, data_dir, unique)
+
+    def merge(students: DataFrame, _: int | None) -> DataFrame:
+        return insert_replace(students, batch, unique)
+
+    return _publish(TableStore(spark, output_dir), data_dir, "replace", batch, "source_seq", merge)
 
 
 def student_upsert_by_email(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update names and grade points of the students whose email is known, and insert the others."""
     batch = _inserts(spark, data_dir, required=["email"])
-    merged = upsert(read_table(spark, data_dir, "student"), batch, "student_id", "email", WRITABLE)
-    return report(TableStore(spark, output_dir).replace("student", merged), *STUDENT_COLUMNS, "action")
+
+    def merge(students: DataFrame, highest: int | None) -> DataFrame:
+        return upsert(students, batch, "student_id", "email", WRITABLE, highest)
+
+    return _publish(TableStore(spark, output_dir), data_dir, "upsert", batch, "action", merge)

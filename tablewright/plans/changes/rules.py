@@ -1,4 +1,4 @@
-"""What a change to a student must satisfy, and how it is worded in the audit log."""
+"""What a change to a student must satisfy, how it is stored, and how it is worded in the audit log."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import any_null, first_label, named
 from tablewright.functions.text import fill_template
-from tablewright.operators.joins import with_parent_flag
+from tablewright.operators.joins import union_all, with_parent_flag
 from tablewright.operators.transactions import INSERT, UPDATE
 from tablewright.operators.windows import with_row_number
 from tablewright.plans.university import GPA_IN_RANGE
+from tablewright.sources.history import remember_keys
+from tablewright.sources.store import Draft
 
 WRITABLE = ("first_name", "last_name", "gpa")
 STUDENT_COLUMNS = ("student_id", "first_name", "last_name", "email", "gpa", "dept_id")
@@ -36,13 +38,20 @@ def guard_statements(statements: DataFrame, departments: DataFrame) -> DataFrame
     return looked_up.select(*statements.columns, refusal.alias("refusal"))
 
 
+def replace_students(draft: Draft, students: DataFrame, *former: DataFrame) -> DataFrame:
+    """Write the next ``student`` table, and see to it that neither its ids nor those of ``former`` rows are reused."""
+    written = draft.replace("student", students)
+    remember_keys(draft, "student", union_all(df.select("student_id") for df in (written, *former)), "student_id")
+    return written
+
+
 def _worded(template: str, image: str) -> Column:
     values = {name: f"{image}.{name}" for name in (*WRITABLE, "dept_id")}
     return F.when(F.isnotnull(image), fill_template(template, null_as="NULL", **values))
 
 
-def audit_entries(judged: DataFrame) -> DataFrame:
-    """Number and word the replayed statements that were applied and changed something."""
+def audit_entries(judged: DataFrame, last_log_id: int = 0) -> DataFrame:
+    """Word the replayed statements that were applied and changed something, and number them on from the last id."""
     changes = judged.where(F.isnull("refusal") & ~F.equal_null("old", "new"))
     new_values = F.when(F.col("op") == INSERT, _worded(INSERT_AUDIT_TEXT, "new")).otherwise(_worded(AUDIT_TEXT, "new"))
     entry = named(
@@ -52,7 +61,8 @@ def audit_entries(judged: DataFrame) -> DataFrame:
         new_values=new_values,
         logged_at="changed_at",
     )
-    return with_row_number(changes, "log_id", ["seq"]).select("seq", "log_id", *entry)
+    log_id = (F.col("number") + last_log_id).alias("log_id")
+    return with_row_number(changes, "number", ["seq"]).select("seq", log_id, *entry)
 
 
 def latest_entries(audit_log: DataFrame, count: int = 10) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Changes that are addressed to a view and carried through to the student table."""
+"""Changes that are addressed to a view and carried through to the student table.
+
+Each job works on the students in its output folder, or on the input's if there are none yet, and applies a batch once.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +11,16 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import any_null
 from tablewright.functions.text import fill_template
 from tablewright.operators.joins import with_parent_flag
-from tablewright.operators.merge import update_from, with_defaults
+from tablewright.operators.merge import update_from, update_where, with_defaults
 from tablewright.operators.replay import replay, table_after
 from tablewright.operators.reshape import report
 from tablewright.operators.transactions import DELETE, ROW_CHANGES, UPDATE
-from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE
+from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE, replace_students
 from tablewright.plans.clock import DEFAULT_RUN_TIME, moment
 from tablewright.sources.catalog import publish_view
-from tablewright.sources.store import TableStore
-from tablewright.sources.tables import read_table
+from tablewright.sources.history import apply_once
+from tablewright.sources.store import Draft, TableStore
+from tablewright.sources.tables import read_current, read_table
 
 VIEW_COLUMNS = ("student_id", "first_name", "last_name")
 # What a student inserted through the view gets in the columns that the view hides.
@@ -31,23 +35,23 @@ def student_view_write_through(spark: SparkSession, data_dir: str, output_dir: s
     Inserts derive the hidden columns, and students outside the view never change. Publishes ``student`` and
     points the view at it.
     """
-    students, is_visible = read_table(spark, data_dir, "student"), F.isnotnull("dept_id")
-    op = F.col("op")
+    op, is_visible = F.col("op"), F.isnotnull("dept_id")
     is_complete = F.isnotnull("student_id") & ((op == DELETE) | ~any_null("first_name", "last_name"))
-    statements = (
-        read_table(spark, data_dir, "student_change")
-        .where(op.isin(*ROW_CHANGES) & is_complete)
-        .select("seq", "op", *VIEW_COLUMNS)
-        .join(students.where(~is_visible).select("student_id"), "student_id", "left_anti")
-    )
-    statements = with_defaults(
-        statements,
-        email=fill_template(DERIVED_EMAIL),
-        dept_id=F.lit(DEFAULT_DEPT_ID),
-        gpa=F.lit(DEFAULT_GPA).cast(students.schema["gpa"].dataType),
-    )
-    judged = replay(students, statements, "student_id", ["first_name", "last_name"])
-    written = TableStore(spark, output_dir).replace("student", table_after(students, judged, "student_id"))
+    log = read_table(spark, data_dir, "student_change")
+    batch = log.where(op.isin(*ROW_CHANGES) & is_complete).select("seq", "op", *VIEW_COLUMNS)
+
+    def change(draft: Draft) -> None:
+        students = read_current(draft, data_dir, "student")
+        statements = with_defaults(
+            batch.join(students.where(~is_visible).select("student_id"), "student_id", "left_anti"),
+            email=fill_template(DERIVED_EMAIL),
+            dept_id=F.lit(DEFAULT_DEPT_ID),
+            gpa=F.lit(DEFAULT_GPA).cast(students.schema["gpa"].dataType),
+        )
+        judged = replay(students, statements, "student_id", ["first_name", "last_name"])
+        replace_students(draft, table_after(students, judged, "student_id"), judged.where(F.isnull("refusal")))
+
+    written = apply_once(TableStore(spark, output_dir), "student", "write through", batch, change).read("student")
     publish_view("student_names", written.where(is_visible).select(*VIEW_COLUMNS))
     return report(written, *STUDENT_COLUMNS)
 
@@ -59,11 +63,16 @@ def student_join_view_update(
 
     Only names and grade points are writable. Publishes ``student``; departments are only read.
     """
-    departments = read_table(spark, data_dir, "department").select("dept_id")
-    students = with_parent_flag(read_table(spark, data_dir, "student"), "dept_id", departments, "in_view")
     log = read_table(spark, data_dir, "student_change")
-    updates = log.where(F.col("op") == UPDATE).select("seq", "student_id", *WRITABLE).distinct()
-    updated = update_from(students, updates, "student_id", WRITABLE, where=F.col("in_view")).drop("in_view")
-    stamped = updated.withColumn("updated_at", F.when(F.col("update_count") > 0, moment(run_time)))
-    written = TableStore(spark, output_dir).replace("student", stamped)
+    updates = log.where(F.col("op") == UPDATE).select("seq", "student_id", *WRITABLE)
+
+    def change(draft: Draft) -> None:
+        departments = read_current(draft, data_dir, "department").select("dept_id")
+        students = read_current(draft, data_dir, "student").drop("update_count")
+        students = with_parent_flag(with_defaults(students, updated_at=F.lit(None)), "dept_id", departments, "in_view")
+        updated = update_from(students, updates.distinct(), "student_id", WRITABLE, where=F.col("in_view"))
+        stamped = update_where(updated, F.col("update_count") > 0, updated_at=moment(run_time))
+        draft.replace("student", stamped.drop("in_view"))
+
+    written = apply_once(TableStore(spark, output_dir), "student", "join view", updates, change).read("student")
     return report(written, *STUDENT_COLUMNS, "update_count", "updated_at")

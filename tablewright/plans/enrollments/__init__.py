@@ -2,6 +2,7 @@
 
 from tablewright.plans.enrollments.intake import enrollment_duplicate_guard
 from tablewright.plans.enrollments.models import course_failure_risk, exam_score_fit
+from tablewright.plans.enrollments.registration import enrollment_atomic_registration
 from tablewright.plans.enrollments.reports import course_popularity, grade_distribution, student_course_load
 from tablewright.plans.enrollments.scores import (
     exam_scores_unpivot,
@@ -13,6 +14,7 @@ from tablewright.plans.enrollments.scores import (
 __all__ = [
     "course_failure_risk",
     "course_popularity",
+    "enrollment_atomic_registration",
     "enrollment_duplicate_guard",
     "exam_score_fit",
     "exam_scores_unpivot",

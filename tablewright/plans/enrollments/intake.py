@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import first_label, named
-from tablewright.operators.merge import with_clashes
-from tablewright.sources.store import TableStore, quarantine_of
+from tablewright.operators.constraints import abort_on_refusal
+from tablewright.operators.merge import with_clashes, with_defaults
+from tablewright.sources.store import TableStore
 from tablewright.sources.tables import read_table
 
 
@@ -20,22 +21,32 @@ def refuse_second_enrollments(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def enrollment_duplicate_guard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_from: str = "2025-01-01"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_from: str = "2025-01-01",
+    all_or_nothing: bool = False,
 ) -> DataFrame:
     """Append the enrollments from ``batch_from`` on to the earlier ones, admitting no student to a course twice.
 
     Refused rows go to the quarantine. A rerun judges only rows that are in neither table, so it adds nothing
-    twice. Returns the outcome of every row of the batch.
+    twice. Returns the outcome of every row of the batch. With ``all_or_nothing``, one refusal raises
+    ``ConstraintError`` and nothing is written.
     """
-    store, enrollments = TableStore(spark, output_dir), read_table(spark, data_dir, "enrollment")
+    enrollments = read_table(spark, data_dir, "enrollment")
     is_earlier = F.isnotnull("enroll_date") & (F.col("enroll_date") < F.lit(batch_from).cast("date"))
-    stored = store.create_if_absent("enrollment", enrollments.where(is_earlier))
-    with store.publish() as draft:
-        batch = enrollments.where(~is_earlier)
-        if quarantine_of("enrollment") in draft.table_names:
+    stored, batch = enrollments.where(is_earlier), enrollments.where(~is_earlier)
+    with TableStore(spark, output_dir).publish() as draft:
+        if is_stored := "enrollment" in draft.table_names:
             judged_before = draft.read_with_quarantine("enrollment").where(~is_earlier)
-            batch = batch.join(judged_before, "enrollment_id", "left_anti")
-        draft.route("enrollment", refuse_second_enrollments(batch, stored), "refusal", "clashes_with", append=True)
-    judged = draft.read_with_quarantine("enrollment").where(~is_earlier)
-    outcome = F.coalesce("refusal", F.lit("accepted")).alias("outcome")
+            stored, batch = draft.read("enrollment"), batch.join(judged_before, "enrollment_id", "left_anti")
+        verdicts = refuse_second_enrollments(batch, stored)
+        if all_or_nothing:
+            abort_on_refusal(verdicts, "refusal")
+        if not is_stored:
+            draft.replace("enrollment", stored)
+        draft.route("enrollment", verdicts, "refusal", "clashes_with", append=True)
+    # A database load leaves the rows that it refuses in the same quarantine, with their broken rule.
+    judged = with_defaults(draft.read_with_quarantine("enrollment").where(~is_earlier), broken_rule=F.lit(None))
+    outcome = F.coalesce("refusal", "broken_rule", F.lit("accepted")).alias("outcome")
     return judged.select("enrollment_id", "student_id", "course_id", outcome, "clashes_with")

@@ -47,8 +47,14 @@ def event_store_load(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def page_view_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the typed events, then count each page's views and visitors from the page views' folder alone."""
-    store = TableStore(spark, output_dir)
-    event_store_load(spark, data_dir, store.folder)
+    """Count each page's views and visitors from the page views' folder of the typed events alone.
+
+    These are read from ``data_dir`` or ``output_dir``, and loaded into the latter only if neither has them.
+    """
+    store = TableStore(spark, data_dir)
+    if not store.has("event"):
+        store = TableStore(spark, output_dir)
+    if not store.has("event"):
+        event_store_load(spark, data_dir, store.folder)
     figures = named(view_count=F.count("*"), visitors=F.count_distinct("user_id"), referred=F.count("referrer"))
     return read_events(store, "page_view").groupBy("page").agg(*figures)

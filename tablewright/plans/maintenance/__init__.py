@@ -1,6 +1,6 @@
 """Loads, health checks, backups and physical layouts of whole databases."""
 
-from tablewright.plans.maintenance.backups import backup_restore_verify
+from tablewright.plans.maintenance.backups import backup_drift_report, backup_restore_verify
 from tablewright.plans.maintenance.health import (
     approx_key_statistics,
     database_summary,
@@ -18,6 +18,7 @@ from tablewright.plans.maintenance.trials import bulk_table_generate
 
 __all__ = [
     "approx_key_statistics",
+    "backup_drift_report",
     "backup_restore_verify",
     "bulk_table_generate",
     "database_summary",

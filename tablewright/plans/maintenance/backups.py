@@ -1,17 +1,26 @@
-"""Backing the university up as text, restoring it, and proving that nothing was lost."""
+"""Backing a database up as text, proving that nothing was lost, and listing how two copies of it differ."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import named
-from tablewright.operators.compare import row_multiplicities
+from tablewright.functions.columns import named, translate_values
+from tablewright.operators.compare import differences_by_key, row_multiplicities
+from tablewright.operators.constraints import ConstraintError, Constraints, count_violations
 from tablewright.operators.joins import stack_labelled
+from tablewright.operators.merge import apply_latest_statements
+from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE, replace_students
 from tablewright.plans.university import CONSTRAINTS
 from tablewright.sources.scratch import new_folder
 from tablewright.sources.snapshots import back_up, restore
-from tablewright.sources.tables import read_tables
+from tablewright.sources.store import TableStore, UnknownTableError
+from tablewright.sources.tables import read_stored, read_table, table_names
+
+_log = logging.getLogger(__name__)
 
 
 def verify_copy(source: DataFrame, copy: DataFrame) -> DataFrame:
@@ -40,7 +49,86 @@ def backup_restore_verify(
     The snapshot goes to ``snapshots/<snapshot>`` and the restored tables to ``restored`` in ``output_dir``.
     """
     output_dir = output_dir or new_folder(spark, "backup")
-    tables, snapshot_dir = read_tables(spark, data_dir, CONSTRAINTS), f"{output_dir}/snapshots/{snapshot}"
+    tables = {name: read_stored(spark, data_dir, name) for name in CONSTRAINTS}
+    snapshot_dir = f"{output_dir}/snapshots/{snapshot}"
     back_up(spark, tables, snapshot_dir)
     restored = restore(spark, snapshot_dir, f"{output_dir}/restored")
     return stack_labelled("table_name", {name: verify_copy(tables[name], restored.read(name)) for name in tables})
+
+
+def back_up_and_prove(
+    spark: SparkSession, data_dir: str, constraints: Mapping[str, Constraints], backup_dir: str
+) -> None:
+    """Back a database up to ``snapshot`` in ``backup_dir``, and restore that to ``restored`` beside it.
+
+    Fails unless the restored tables have the counts and checksums of the originals and keep all their constraints.
+    """
+    back_up(spark, {name: read_stored(spark, data_dir, name) for name in constraints}, f"{backup_dir}/snapshot")
+    restored = restore(spark, f"{backup_dir}/snapshot", f"{backup_dir}/restored")
+    tables = {name: restored.read(name) for name in constraints}
+    counts = {name: count_violations(tables[name], rules, tables) for name, rules in constraints.items()}
+    broken = stack_labelled("name", counts).where("null_rows + check_rows + duplicate_rows + orphan_rows > 0")
+    if names := sorted(row["name"] for row in broken.collect()):
+        raise ConstraintError(f"The restored copy breaks constraints of {', '.join(names)}")
+
+
+def _on_both_sides(
+    spark: SparkSession, live_dir: str, restored_dir: str, names: Sequence[str]
+) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Read the named tables, or else all, from both folders. A table that one folder lacks is empty there."""
+    live, restored = (
+        {name: read_stored(spark, folder, name) for name in table_names(spark, folder) if name in names or not names}
+        for folder in (live_dir, restored_dir)
+    )
+    found = restored | live
+    if not found or set(names) - set(found):
+        raise UnknownTableError(f"Neither folder has {', '.join(sorted(set(names) - set(found))) or 'any table'}")
+    return {name: (live.get(name, df.limit(0)), restored.get(name, df.limit(0))) for name, df in sorted(found.items())}
+
+
+def folder_differences(spark: SparkSession, live_dir: str, restored_dir: str, names: Sequence[str] = ()) -> DataFrame:
+    """List the rows in which two data folders differ, by ``table_name`` and ``row_id``, each table's first column.
+
+    ``difference`` is 'only_live', 'only_restored' or 'changed', and ``changed_columns`` says where. If an id repeats,
+    the side with more of its rows counts as the only one. Ids are text unless they have one type in all tables.
+    """
+    wording = {"missing": "only_live", "extra": "only_restored", "changed": "changed"}
+    listed = {}
+    for name, (live, restored) in _on_both_sides(spark, live_dir, restored_dir, names).items():
+        finding = named(row_id=live.columns[0], difference=translate_values("problem", wording))
+        listed[name] = differences_by_key(live, restored, live.columns[0]).select(*finding, "changed_columns")
+    if len({df.schema["row_id"].dataType for df in listed.values()}) > 1:
+        listed = {name: df.withColumn("row_id", F.col("row_id").cast("string")) for name, df in listed.items()}
+    return stack_labelled("table_name", listed)
+
+
+def folder_row_counts(spark: SparkSession, live_dir: str, restored_dir: str, names: Sequence[str] = ()) -> DataFrame:
+    """Count each table's ``live_rows`` and ``restored_rows`` in two data folders."""
+    counts = named(live_rows=F.count_if("is_live"), restored_rows=F.count_if(~F.col("is_live")))
+    tables = {
+        name: stack_labelled("is_live", {True: live.select(), False: restored.select()}).agg(*counts)
+        for name, (live, restored) in _on_both_sides(spark, live_dir, restored_dir, names).items()
+    }
+    return stack_labelled("table_name", tables)
+
+
+def backup_drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List every row that going back to a backup from before the logged changes would lose, revive or change.
+
+    Writes the folders ``snapshot``, ``live`` and ``restored`` in ``output_dir``, and publishes there the table
+    ``row_counts`` of both sides. Each student is changed by the last statement that names them.
+    """
+    store = TableStore(spark, output_dir)
+    snapshot_dir, live_dir, restored_dir = (f"{store.folder}/{name}" for name in ("snapshot", "live", "restored"))
+    tables = {name: read_stored(spark, data_dir, name) for name in ("department", "course", "student")}
+    back_up(spark, tables, snapshot_dir)
+    log = read_table(spark, data_dir, "student_change").select("seq", "op", *STUDENT_COLUMNS)
+    with TableStore(spark, live_dir).publish() as draft:
+        for name in ("department", "course"):
+            draft.replace(name, tables[name])
+        changed = apply_latest_statements(tables["student"], log, "student_id", WRITABLE)
+        replace_students(draft, changed, tables["student"])
+    restore(spark, snapshot_dir, restored_dir)
+    counts = store.replace("row_counts", folder_row_counts(spark, live_dir, restored_dir))
+    _log.info("Rows on both sides: %s", counts.collect())
+    return folder_differences(spark, live_dir, restored_dir)

@@ -14,9 +14,9 @@ from tablewright.operators.transactions import INSERT
 from tablewright.plans.university import HONOR_GPA, STRONG_GPA
 from tablewright.session import for_each_concurrently
 from tablewright.sources.catalog import open_database
-from tablewright.sources.layout import BucketLayout, clustered, join_bucketed
-from tablewright.sources.scratch import new_folder
-from tablewright.sources.store import TableStore
+from tablewright.sources.layout import BucketLayout, join_bucketed, look_up_bucketed, replace_ordered
+from tablewright.sources.scratch import new_folder, stage
+from tablewright.sources.store import Layout, TableStore
 from tablewright.sources.tables import read_table, read_tables
 
 
@@ -24,23 +24,37 @@ def student_clustered_extract(spark: SparkSession, data_dir: str, output_dir: st
     """Store a narrow copy of the strong students ordered by department and grade, and read the honor range."""
     strong = read_table(spark, data_dir, "student").where(F.col("gpa") >= STRONG_GPA)
     narrow = strong.select("student_id", "dept_id", "gpa", "first_name", "last_name")
-    ordered = clustered(narrow, ["dept_id", "gpa"], "student_id")
-    return report(TableStore(spark, output_dir).replace("strong_student", ordered).where(F.col("gpa") >= HONOR_GPA))
+    with TableStore(spark, output_dir).publish() as draft:
+        stored = replace_ordered(draft, "strong_student", narrow, Layout(order_by=("dept_id", "gpa", "student_id")))
+    return report(stored.where(F.col("gpa") >= HONOR_GPA))
 
 
-def email_lookup_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the students ordered by case-folded email, and look up the email of every logged insert there.
+def email_lookup_layout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store the students bucketed by case-folded email, and look up the email of every logged insert there.
 
-    A filter on an expression cannot skip Parquet data; one on the stored ``email_key`` can.
+    The table is registered as ``by_email.student``. A batch of lookups does not shuffle it, and
+    ``students_with_email`` reads only one of its buckets.
     """
     email_key = ascii_lower("email").alias("email_key")
-    keyed = clustered(read_table(spark, data_dir, "student").select("*", email_key), ["email_key"], "student_id")
-    stored = TableStore(spark, output_dir).replace("student_by_email", keyed)
+    students = read_table(spark, data_dir, "student").select("*", email_key)
+    layout = BucketLayout.fit(students, "email_key", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    open_database(spark, "by_email")
+    layout.save(students, "by_email.student", f"{output_dir or new_folder(spark, 'tables')}/by_email/{uuid4().hex}")
     inserts = read_table(spark, data_dir, "student_change").where(F.col("op") == INSERT)
-    matches = inserts.select("seq", email_key).distinct().join(stored, "email_key")
+    probes = stage(inserts.select("seq", email_key).distinct())
+    matches = look_up_bucketed(spark.table("by_email.student"), layout, probes)
     return report(matches, "seq", "student_id", "email_key", stored_email="email")
 
 
+def students_with_email(spark: SparkSession, email: str) -> DataFrame:
+    """Look one address up in the table that ``email_lookup_layout`` stored."""
+    matches = spark.table("by_email.student").where(F.col("email_key") == ascii_lower(F.lit(email)))
+    # Spark skips buckets only in a plan that has a use for them. Rows are distinct anyway, and this needs no shuffle.
+    return matches.drop("is_hot").distinct()
+
+
 def enrollment_join_layout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
@@ -48,14 +62,12 @@ def enrollment_join_layout(
 
     The tables are registered in database ``by_student``, by default with a bucket per shuffle partition.
     """
-    output_dir = output_dir or new_folder(spark, "by_student")
+    folder = f"{output_dir or new_folder(spark, 'tables')}/by_student/{uuid4().hex}"
     raw = read_tables(spark, data_dir, ["student", "enrollment"])
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     layout = BucketLayout.fit(raw["enrollment"], "student_id", buckets)
     open_database(spark, "by_student")
-    for_each_concurrently(
-        spark, raw, lambda name: layout.save(raw[name], f"by_student.{name}", f"{output_dir}/{name}/{uuid4().hex}")
-    )
+    for_each_concurrently(spark, raw, lambda name: layout.save(raw[name], f"by_student.{name}", f"{folder}/{name}"))
 
     students = spark.table("by_student.student").withColumnRenamed("dept_id", "student_dept_id")
     courses = read_table(spark, data_dir, "course").withColumnRenamed("dept_id", "course_dept_id")

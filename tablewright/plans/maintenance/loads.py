@@ -13,6 +13,7 @@ from tablewright.operators.constraints import Constraints, with_broken_rule
 from tablewright.operators.joins import stack_labelled
 from tablewright.plans import shop, university
 from tablewright.session import for_each_concurrently
+from tablewright.sources.history import forget_batches
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import REDELIVERED, read_tables
 
@@ -29,6 +30,7 @@ def load_database(store: TableStore, raw: Mapping[str, DataFrame], constraints:
     with store.publish() as draft:
 
         def load(name: str) -> DataFrame:
+            forget_batches(draft, name)
             return draft.route(name, with_broken_rule(raw[name], constraints[name], loaded), "broken_rule")
 
         while ready := order.get_ready():

@@ -6,15 +6,18 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tablewright.functions import documents
-from tablewright.functions.columns import named
+from tablewright.functions.columns import first_label, named
+from tablewright.operators.joins import with_parent_flag
 from tablewright.operators.merge import assign_keys, delete_where, with_defaults
 from tablewright.session import for_each_concurrently
+from tablewright.sources.history import highest_key, remember_keys
 from tablewright.sources.layout import TARGET_FILE_BYTES, compact
-from tablewright.sources.scratch import stage
+from tablewright.sources.scratch import release, stage
 from tablewright.sources.store import TableStore
-from tablewright.sources.tables import SCHEMAS, read_table, table_path
+from tablewright.sources.tables import read_current, read_stored, read_table, table_locations
 
 _log = logging.getLogger(__name__)
 
@@ -37,22 +40,48 @@ def unbooked_purchases(events: DataFrame) -> DataFrame:
     return with_defaults(unbooked.select(*order, "payload").distinct(), status=F.lit("pending"))
 
 
-def order_intake_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the purchases that have no order yet to the stored orders, under the next free keys.
+def book_purchases(store: TableStore, events: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Append the unbooked purchases among ``events`` to a store's orders, and return all its orders.
 
-    Each new order records its event, so a rerun books nothing twice. Purchases without a customer go to
-    ``shop_order_quarantine``.
+    Keys go on from the highest that the table ever held, and ``booked_purchase`` lists the events that have been
+    booked, so neither comes back when an order is deleted. Purchases without a customer, or with one who is not among
+    the ids in ``customers``, go to ``purchase_quarantine``.
     """
-    store, orders = TableStore(spark, output_dir), read_table(spark, data_dir, "shop_order")
-    stored = store.create_if_absent("shop_order", orders.withColumn("source_event_id", F.lit(None).cast("bigint")))
-    purchases = stage(unbooked_purchases(read_table(spark, data_dir, "event_store")))
-    has_customer, is_new = F.isnotnull("customer_id"), F.isnotnull("source_event_id")
-    fresh = purchases.where(has_customer).drop("payload").join(stored.where(is_new), "source_event_id", "left_anti")
-    anonymous = purchases.where(~has_customer).withColumn("refusal", F.lit("missing_customer"))
+    judged = purchases = stage(unbooked_purchases(events))
+    refusals = {"missing_customer": F.isnull("customer_id")}
+    if customers is not None:
+        judged = with_parent_flag(purchases, "customer_id", customers, "is_known")
+        refusals["unknown_customer"] = ~F.col("is_known")
+    judged = judged.select(*purchases.columns, first_label(refusals).alias("refusal"))
     with store.publish() as draft:
-        draft.append("shop_order", assign_keys(fresh, "order_id", "source_event_id", stored))
-        draft.replace("shop_order_quarantine", anonymous)
-    return draft.read("shop_order").select(*orders.columns, is_new.alias("is_new"))
+
+        def not_yet_in(table: str, rows: DataFrame) -> DataFrame:
+            return rows.join(draft.read(table), "source_event_id", "left_anti") if table in draft.table_names else rows
+
+        draft.add_column("shop_order", "source_event_id", LongType(), "NULL")
+        stored = draft.read("shop_order")
+        if "booked_purchase" not in draft.table_names or "source_event_id" not in store.read("shop_order").columns:
+            # The orders are newly loaded, so no earlier booking is among them.
+            draft.replace("booked_purchase", stored.select("source_event_id", "order_id").dropna())
+        fresh = not_yet_in("booked_purchase", judged.where(F.isnull("refusal"))).drop("payload", "refusal")
+        keyed = assign_keys(fresh, "order_id", "source_event_id", stored, highest_key(draft, "shop_order"))
+        draft.append("booked_purchase", draft.append("shop_order", keyed).select("source_event_id", "order_id"))
+        draft.append("purchase_quarantine", not_yet_in("purchase_quarantine", judged.dropna(subset="refusal")))
+        remember_keys(draft, "shop_order", draft.read("shop_order"), "order_id")
+    release(purchases)
+    return draft.read("shop_order")
+
+
+def order_intake_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the purchases that have no order yet to the stored orders, under keys never used before.
+
+    It works on the orders in ``output_dir``, or on a copy of the input's if there are none yet. A rerun books
+    nothing twice. Purchases without a customer go to ``purchase_quarantine``.
+    """
+    store = TableStore(spark, output_dir)
+    store.create_if_absent("shop_order", lambda: read_stored(spark, data_dir, "shop_order"))
+    orders = book_purchases(store, read_table(spark, data_dir, "event_store"))
+    return orders.withColumn("is_new", F.isnotnull("source_event_id")).drop("source_event_id")
 
 
 def cancelled_order_purge(
@@ -65,10 +94,11 @@ def cancelled_order_purge(
     """
     with TableStore(spark, output_dir).publish() as draft:
         paths = {
-            name: draft.folders(name) if name in draft.table_names else [table_path(data_dir, name)]
+            name: draft.folders(name) if name in draft.table_names else table_locations(spark, data_dir, name)
             for name in ("shop_order", "order_item")
         }
-        orders, lines = (spark.read.schema(SCHEMAS[name]).parquet(*paths[name]) for name in paths)
+        orders, lines = (read_current(draft, data_dir, name) for name in paths)
+        remember_keys(draft, "shop_order", orders, "order_id")
         is_cancelled = F.col("status") == "cancelled"
         kept = {
             "shop_order": delete_where(orders, is_cancelled),

@@ -1,5 +1,6 @@
 """Rankings, statistics, views and lookups of students."""
 
+from tablewright.plans.students.directory import student_stored_lookups
 from tablewright.plans.students.lookups import (
     campus_people_union,
     semester_retention,
@@ -35,6 +36,7 @@ __all__ = [
     "student_ranking_table",
     "student_scorecard",
     "student_standing",
+    "student_stored_lookups",
     "students_above_average",
     "students_with_top_grades",
     "top_pick_lookups",

@@ -24,7 +24,8 @@ from tablewright.plans.university import (
     mean_gpa,
     students_with_department,
 )
-from tablewright.sources.store import TableStore
+from tablewright.sources.layout import replace_ordered
+from tablewright.sources.store import Layout, TableStore
 from tablewright.sources.tables import read_table
 
 # Labels of the quartiles and curved grades of the deciles, best first.
@@ -110,4 +111,5 @@ def student_ranking_table(spark: SparkSession, data_dir: str, output_dir: str |
         report_line=fill_template(REPORT_LINE, name=full_name(), grade=SHORT_GRADE("gpa")),
         total_students="size",
     )
-    return TableStore(spark, output_dir).replace("student_ranking", ranking.orderBy("rank_num"))
+    with TableStore(spark, output_dir).publish() as draft:
+        return replace_ordered(draft, "student_ranking", ranking, Layout(order_by=("rank_num",)))

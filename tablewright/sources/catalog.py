@@ -6,10 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources import files
-from tablewright.sources.scratch import new_folder
-from tablewright.sources.store import TableStore
-from tablewright.sources.tables import SCHEMAS, read_table, table_path
+from tablewright.sources.scratch import new_folder, staging_folder
+from tablewright.sources.tables import read_stored, read_table, table_locations, table_names
 
 _OWN_DATABASE = "Attached by tablewright"
 
@@ -22,12 +20,8 @@ def publish_view(name: str, df: DataFrame) -> DataFrame:
 
 def publish_tables(spark: SparkSession, folder: str) -> None:
     """Give every table of a data folder, or of an output folder's current version, a view of its name."""
-    for name in SCHEMAS:
-        if files.exists(spark, table_path(folder, name)):
-            publish_view(name, read_table(spark, folder, name))
-    current = TableStore(spark, folder).version()
-    for name in current.table_names:
-        publish_view(name, current.read(name))
+    for name in table_names(spark, folder):
+        publish_view(name, read_stored(spark, folder, name))
 
 
 def open_database(spark: SparkSession, database: str) -> None:
@@ -52,4 +46,15 @@ def attach(spark: SparkSession, database: str, data_dir: str, names: Iterable[st
     for name in names:
         release_name(spark, f"{database}.{name}")
         schema = read_table(spark, data_dir, name).schema
-        spark.catalog.createTable(f"{database}.{name}", table_path(data_dir, name), "parquet", schema)
+        spark.catalog.createTable(f"{database}.{name}", _one_location(spark, data_dir, name), "parquet", schema)
+
+
+def _one_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A catalog table takes a single path, so several folders are spelled as a pattern, and none as an empty one."""
+    locations = table_locations(spark, data_dir, name)
+    if len(locations) > 1:
+        return data_dir + "/{" + ",".join(location.removeprefix(f"{data_dir}/") for location in locations) + "}"
+    if not locations:
+        locations = [staging_folder(spark).new_entry()]
+        read_table(spark, data_dir, name).write.parquet(locations[0])
+    return locations[0]

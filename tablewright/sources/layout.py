@@ -6,24 +6,24 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tablewright.sources import files
 from tablewright.sources.catalog import release_name
-from tablewright.sources.store import Draft
+from tablewright.sources.store import Draft, Layout
 
 TARGET_FILE_BYTES = 128 * 2**20
 SAMPLED_ROWS_PER_BUCKET = 100
 
 
-def clustered(df: DataFrame, columns: Sequence[str], unique_key: str) -> DataFrame:
-    """Order rows within and across files, so that Parquet's min and max let reads on ``columns`` skip data.
+def replace_ordered(draft: Draft, name: str, df: DataFrame, layout: Layout) -> DataFrame:
+    """Write a table ordered within and across files, so that Parquet's min and max let reads skip data.
 
     Ending the order with a unique key lets a very frequent value spread over several files.
     """
-    return df.repartitionByRange(*columns, unique_key).sortWithinPartitions(*columns, unique_key)
+    return draft.replace(name, df.orderBy(*layout.partition_by, *layout.order_by), layout)
 
 
 def compact(
@@ -31,25 +31,45 @@ def compact(
 ) -> dict[str, int]:
     """Make ``rows``, which come from ``old_paths``, a table of evenly filled files of about ``target_bytes``.
 
-    Returns the number of files and bytes before and after.
+    The table keeps its folders and its order. Returns the number of files and bytes before and after.
     """
-    spark = rows.sparkSession
+    spark, layout = rows.sparkSession, draft.layout(name)
 
     def measure(paths: Sequence[str], when: str) -> dict[str, int]:
         count = len(spark.read.schema(rows.schema).parquet(*paths).inputFiles())
         return {f"files_{when}": count, f"bytes_{when}": sum(files.size_in_bytes(spark, path) for path in paths)}
 
     before = measure(old_paths, "before")
-    draft.replace(name, rows.repartition(max(1, math.ceil(before["bytes_before"] / target_bytes))))
+    file_count = max(1, math.ceil(before["bytes_before"] / target_bytes))
+    if any(layout):
+        # Where there is no order, a hash lets a large folder be cut into several files.
+        keys = [*layout.partition_by, *(layout.order_by or [F.xxhash64(*rows.columns)])]
+        even = rows.repartitionByRange(file_count, *keys).sortWithinPartitions(*layout.partition_by, *layout.order_by)
+    else:
+        even = rows.repartition(file_count)
+    draft.replace(name, even, layout)
     return before | measure(draft.folders(name), "after")
 
 
+def merge_small_writes(draft: Draft, name: str, most_writes: int) -> None:
+    """Keep a table that is appended to again and again within ``most_writes`` folders.
+
+    The latest ones are merged, reaching back only to folders of like size, so that a row is seldom rewritten.
+    """
+    folders = draft.folders(name)
+    if len(folders) > most_writes:
+        sizes, writes = [files.size_in_bytes(draft.spark, folder) for folder in folders], 2
+        while writes < len(sizes) and sizes[-writes - 1] <= sum(sizes[-writes:]):
+            writes += 1
+        draft.merge_latest(name, writes, sum(sizes[-writes:]) // TARGET_FILE_BYTES + 1)
+
+
 @dataclass(frozen=True)
 class BucketLayout:
     """Hash buckets on a join key, so that joins between tables written this way need no shuffle.
 
     A bucket is read by one task, and Spark cannot split it when it is skewed. The rows of hot keys therefore
-    go into a partition of their own, which is joined by broadcast instead. ``hot_keys`` maps each of them to
+    go into a partition of their own, which is joined separately. ``hot_keys`` maps each of them to
     the number of tasks that write it.
     """
 
@@ -66,13 +86,17 @@ class BucketLayout:
         hot = counts.where(F.col("count") > half_bucket).collect()
         return cls(key, buckets, {value: math.ceil(count / half_bucket) for value, count in hot})
 
+    def tasks(self, df: DataFrame) -> Column:
+        """Return the number of tasks that a row's key deserves, or null if it is not hot."""
+        if not self.hot_keys:
+            return F.lit(None).cast("int")
+        hot_keys = F.lit([*self.hot_keys]).cast(ArrayType(df.schema[self.key].dataType))
+        return F.map_from_arrays(hot_keys, F.lit([*self.hot_keys.values()]))[F.col(self.key)]
+
     def save(self, df: DataFrame, table: str, path: str) -> None:
         """Write an external catalog table to an unused ``path``, with one sorted file per bucket."""
         key = F.col(self.key)
-        writers = F.when(key.isNull(), self.buckets)
-        if self.hot_keys:
-            hot_keys = F.lit([*self.hot_keys]).cast(ArrayType(df.schema[self.key].dataType))
-            writers = writers.otherwise(F.map_from_arrays(hot_keys, F.lit([*self.hot_keys.values()]))[key])
+        writers = F.when(key.isNull(), self.buckets).otherwise(self.tasks(df))
         # An ordinary row goes to the task of its bucket, a hot one to any of the tasks from there on.
         task = F.pmod(F.hash(key), self.buckets) + F.zeroifnull(F.pmod(F.hash(*df.columns), writers))
         rows = df.withColumn("is_hot", writers.isNotNull()).repartitionById(self.buckets, task % self.buckets)
@@ -92,3 +116,24 @@ def join_bucketed(children: DataFrame, parents: DataFrame, key: str) -> DataFram
 
     ordinary = part(children, False).join(part(parents, False), key)
     return ordinary.unionByName(part(children, True).join(F.broadcast(part(parents, True)), key))
+
+
+def look_up_bucketed(stored: DataFrame, layout: BucketLayout, probes: DataFrame) -> DataFrame:
+    """Inner-join any ``probes`` to a table saved with ``layout``, where the key may repeat on both sides.
+
+    Ordinary stored rows stay in their buckets. A key that is hot on either side is spread over a grid of tasks: its
+    stored rows are dealt among the grid's rows, its probes among the columns, and each pair meets in one cell.
+    """
+    probe_layout = BucketLayout.fit(probes, layout.key, layout.buckets)
+    is_hot = F.col(layout.key).isin([*layout.hot_keys, *probe_layout.hot_keys])
+    ordinary = stored.where(~F.col("is_hot") & ~is_hot).drop("is_hot").join(probes.where(~is_hot), layout.key)
+    cell = [layout.key, "_row", "_column"]
+
+    def on_grid(df: DataFrame, dealt: str, among: BucketLayout, repeated: str, across: BucketLayout) -> DataFrame:
+        own, others = (F.coalesce(side.tasks(df), F.lit(1)) for side in (among, across))
+        places = {dealt: F.pmod(F.hash(*df.columns), own), repeated: F.explode(F.sequence(F.lit(0), others - 1))}
+        return df.where(is_hot).withColumns(places).repartition(layout.buckets, *cell)
+
+    stored_cells = on_grid(stored.drop("is_hot"), "_row", layout, "_column", probe_layout)
+    spread = stored_cells.join(on_grid(probes, "_column", probe_layout, "_row", layout), cell)
+    return ordinary.unionByName(spread.drop("_row", "_column"))

@@ -8,8 +8,9 @@ next is complete, and a job that stops halfway has changed nothing. A folder tak
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -29,10 +30,18 @@ class UnknownTableError(LookupError):
     """A version has no table of the name asked for."""
 
 
+class Layout(NamedTuple):
+    """The columns that give a table its folders, and those by which its rows are ordered. Compaction keeps both."""
+
+    partition_by: Sequence[str] = ()
+    order_by: Sequence[str] = ()
+
+
 class Version:
     """The tables of one version, and the ``notes`` that its writer left for later runs."""
 
     def __init__(self, store: TableStore, manifest: dict):
+        self.spark = store.spark
         self._store = store
         self._tables: dict[str, dict] = manifest["tables"]
         self.notes: dict = manifest["notes"]
@@ -46,9 +55,13 @@ class Version:
         """List the folders that hold a table, one per write."""
         return [f"{self._store.folder}/{part}" for part in self._table(name)["parts"]]
 
+    def layout(self, name: str) -> Layout:
+        """Tell how a table was laid out when it was last replaced."""
+        return Layout(*map(tuple, self._tables.get(name, {}).get("layout", ())))
+
     def read(self, name: str) -> DataFrame:
         """Read a table with the schema it was written with."""
-        return self._store.reader(StructType.fromJson(self._table(name)["schema"])).load(self.folders(name))
+        return self._store.reader(self._schema(name)).load(self.folders(name))
 
     def read_with_quarantine(self, name: str) -> DataFrame:
         """Read the rows that a table accepted together with those that it refused."""
@@ -56,6 +69,9 @@ class Version:
             return self.read(name)
         return self.read(name).unionByName(self.read(quarantine_of(name)), allowMissingColumns=True)
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._table(name)["schema"])
+
     def _table(self, name: str) -> dict:
         if name not in self._tables:
             raise UnknownTableError(f"No table {name} has been published in {self._store.folder}")
@@ -65,12 +81,12 @@ class Version:
 class Draft(Version):
     """A version being written. It starts with the tables and notes of the one before."""
 
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``df`` the whole table, and return it as written."""
-        return self._record(name, df.schema, [self._write(name, df, partition_by)], append=False)
+    def replace(self, name: str, df: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Make ``df``, which is in the layout's order already, the whole table, and return it as written."""
+        return self._record(name, df.schema, [self._write(name, df, layout.partition_by)], False, layout)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows without rewriting the stored ones, and return the added rows as written."""
+        """Add rows without rewriting any, and return them as written. A column that either side lacks is null."""
         return self._record(name, df.schema, [self._write(name, df)], append=True)
 
     def route(
@@ -95,12 +111,23 @@ class Draft(Version):
             folder = f"{part}/routed_to={destination}"
             return [folder] if files.exists(self._store.spark, f"{self._store.folder}/{folder}") else []
 
-        self._record(quarantine_of(name), df.schema, side("quarantine"), append)
-        return self._record(name, df.drop(reason, *details).schema, side("table"), append)
+        self._record(quarantine_of(name), df.schema, side("quarantine"), append, Layout(partition_by))
+        return self._record(name, df.drop(reason, *details).schema, side("table"), append, Layout(partition_by))
+
+    def move_rows(self, source: str, target: str) -> None:
+        """Append all rows of one table to another and leave the first empty, without touching a file."""
+        self._record(target, self._schema(source), self._table(source)["parts"], append=True)
+        self._tables[source] = self._tables[source] | {"parts": []}
+
+    def merge_latest(self, name: str, writes: int, file_count: int) -> None:
+        """Rewrite the folders of a table's latest ``writes`` as one, with the same rows."""
+        rows = self._store.reader(self._schema(name)).load(self.folders(name)[-writes:])
+        parts = [*self._table(name)["parts"][:-writes], self._write(name, rows.coalesce(file_count))]
+        self._tables[name] = self._tables[name] | {"parts": parts}
 
     def add_column(self, name: str, column: str, data_type: DataType, default_sql: str) -> None:
         """Give a Parquet table a column, unless it has it. No file is rewritten; old rows show the default."""
-        schema = self.read(name).schema
+        schema = self._schema(name)
         if column not in schema.fieldNames():
             # Spark's readers fill a column that a file lacks from this property of its field.
             widened = StructType([*schema, StructField(column, data_type, metadata={"EXISTS_DEFAULT": default_sql})])
@@ -116,14 +143,19 @@ class Draft(Version):
         (writer.partitionBy(*partition_by) if partition_by else writer).save(f"{store.folder}/{part}")
         return part
 
-    def _record(self, name: str, schema: StructType, parts: list[str], append: bool) -> DataFrame:
-        table = {"schema": schema.jsonValue(), "parts": []}
+    def _record(
+        self, name: str, schema: StructType, parts: list[str], append: bool, layout: Layout = Layout()
+    ) -> DataFrame:
+        table = {"schema": schema.jsonValue(), "parts": parts, "layout": layout}
         if append and name in self._tables:
-            table = self._tables[name]
-            stored_types = {field.name: field.dataType for field in StructType.fromJson(table["schema"])}
-            if stored_types != {field.name: field.dataType for field in schema}:
+            stored = {field.name: field for field in self._schema(name)}
+            if any(stored.get(field.name, field).dataType != field.dataType for field in schema):
                 raise ValueError(f"The rows to append do not have the columns and types of {name}")
-        self._tables[name] = {"schema": table["schema"], "parts": table["parts"] + parts}
+            if self.layout(name).partition_by:
+                raise ValueError("A partitioned table can only be replaced")
+            widened = StructType([*stored.values(), *(field for field in schema if field.name not in stored)])
+            table = self._tables[name] | {"schema": widened.jsonValue(), "parts": self._tables[name]["parts"] + parts}
+        self._tables[name] = table
         return self._store.reader(schema).load([f"{self._store.folder}/{part}" for part in parts])
 
 
@@ -155,6 +187,10 @@ class TableStore:
         """Open a published version, by default the current one."""
         return Version(self, self._load(self.latest_number() if number is None else number))
 
+    def has(self, name: str) -> bool:
+        """Tell whether the current version has a table."""
+        return name in self.version().table_names
+
     def read(self, name: str) -> DataFrame:
         """Read a table of the current version."""
         return self.version().read(name)
@@ -167,15 +203,14 @@ class TableStore:
         yield draft
         files.create_text(self.spark, self._manifest_path(number + 1), draft.manifest())
 
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Publish ``df`` as the next version of one table, and return it as written."""
         with self.publish() as draft:
-            return draft.replace(name, df, partition_by)
+            return draft.replace(name, df)
 
-    def create_if_absent(self, name: str, df: DataFrame) -> DataFrame:
-        """Return the stored table, publishing ``df`` as its first version if there is none yet."""
-        current = self.version()
-        return current.read(name) if name in current.table_names else self.replace(name, df)
+    def create_if_absent(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        """Return the stored table, publishing ``rows()`` as its first version if there is none yet."""
+        return self.read(name) if self.has(name) else self.replace(name, rows())
 
     def unused_folders(self) -> list[str]:
         """List the data folders that the current version does not use: superseded and unfinished writes.

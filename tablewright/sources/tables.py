@@ -1,6 +1,7 @@
 """The input tables: their declared schemas, and readers for batch and streaming use.
 
-A data folder holds one ``<table>.parquet`` per table, either a single file or a folder of files.
+A data folder holds one ``<table>.parquet`` per table, either a single file or a folder of files. A job's output
+folder is a data folder too: where it has published a table, the current version is read.
 """
 
 from __future__ import annotations
@@ -8,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablewright.sources import files
+from tablewright.sources.store import TableStore, Version
 
 SCHEMAS = {
     "department": "dept_id bigint, dept_name string, building string, budget decimal(14,2)",
@@ -62,15 +65,41 @@ REDELIVERED = frozenset({"student_change", "order_item", "event_store", "account
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Locate a table within a data folder."""
+    """Locate a raw table within a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read every row of a table with its declared schema."""
+def table_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """Name the raw and the published tables of a data folder."""
+    raw = {name for name in SCHEMAS if files.exists(spark, table_path(data_dir, name))}
+    return sorted(raw.union(TableStore(spark, data_dir).version().table_names))
+
+
+def table_locations(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """List the files or folders that hold a table's current rows."""
+    published = TableStore(spark, data_dir).version()
+    return published.folders(name) if name in published.table_names else [table_path(data_dir, name)]
+
+
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with all its columns, including any that jobs have added to a published one."""
+    published = TableStore(spark, data_dir).version()
+    if name in published.table_names or name not in SCHEMAS:
+        return published.read(name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_current(output: Version, data_dir: str, name: str) -> DataFrame:
+    """Read a table as earlier runs left it in a job's output, or from the job's input if it is not there yet."""
+    return output.read(name) if name in output.table_names else read_stored(output.spark, data_dir, name)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read every row of a table with exactly its declared columns."""
+    table, declared = read_stored(spark, data_dir, name), StructType.fromDDL(SCHEMAS[name]).names
+    return table if table.columns == declared else table.select(declared)
+
+
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Read several tables, keyed by name."""
     return {name: read_table(spark, data_dir, name) for name in names}
@@ -79,7 +108,7 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 def read_table_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table's files as they arrive, with its declared schema."""
+    """Read a raw table's files as they arrive, with its declared schema."""
     path = table_path(data_dir, name)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is spelled as a pattern.

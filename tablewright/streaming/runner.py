@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.sources.layout import merge_small_writes
 from tablewright.sources.store import Draft, TableStore
 
 # State that may never be evicted outgrows the heap, so it is kept in RocksDB and checkpointed by change.
@@ -46,11 +47,13 @@ def run_stream(
     write_batch: Callable[[DataFrame, Draft], object],
     pace: Pace = Pace(),
     output_mode: str = "append",
+    most_writes: int = 16,
 ) -> None:
     """Let ``write_batch`` turn each micro-batch into the store's next version, exactly once.
 
     The batch number is published together with the tables, so a batch that Spark hands over again after a
     stop is recognised. The checkpoint lies in the store's folder, which thus belongs to this one stream.
+    However long it runs, no table is spread over more than ``most_writes`` folders.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -60,6 +63,8 @@ def run_stream(
             return
         with store.publish() as draft:
             write_batch(batch, draft)
+            for name in draft.table_names:
+                merge_small_writes(draft, name, most_writes)
             draft.notes["last_batch"] = batch_id
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

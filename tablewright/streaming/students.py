@@ -64,5 +64,6 @@ def stream_student_upsert(
     store = TableStore(spark, output_dir)
     log = read_table_stream(spark, data_dir, "student_change", pace.files_per_batch)
     changes = log.where(F.col("op").isin(*ROW_CHANGES) & F.isnotnull("student_id"))
-    run_stream(changes.select("student_id", *WRITABLE, "seq", "op", "changed_at"), store, write_batch, pace)
+    states = changes.select("student_id", *WRITABLE, "seq", "op", "changed_at")
+    run_stream(states, store, write_batch, pace, most_writes=merge_every)
     return current_students(store)

@@ -7,8 +7,10 @@ from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -18,6 +20,11 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def in_file_order(df: DataFrame, *columns: str) -> list[tuple]:
+    paths = sorted(urlparse(path).path for path in df.inputFiles())
+    return [tuple(row.values()) for path in paths for row in pq.read_table(path, columns=list(columns)).to_pylist()]
+
+
 def _sort_key(row: tuple) -> str:
     return repr([f"{value + 0.0:.6g}" if isinstance(value, float) else value for value in row])
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import json
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
-from decimal import Decimal
+from datetime import timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 from tests.support.tables import read_rows
 
@@ -96,9 +98,8 @@ def student_change_apply(data_dir: str) -> list[tuple]:
     return table_rows(table)
 
 
-def student_change_apply_strict(data_dir: str) -> list[tuple]:
-    table, passes_guards = students_of(data_dir), guards(data_dir)
-    enrolled = {row["student_id"] for row in read_rows(data_dir, "enrollment")}
+def execute_strictly(table: Table, enrollments: Iterable[dict], data_dir: str) -> Table:
+    passes_guards, enrolled = guards(data_dir), {row["student_id"] for row in enrollments}
     logged = {row["student_id"] for row in read_rows(data_dir, "student_change")}
     next_key = max({*table, *enrolled, *logged} - {None}, default=0)
     statements = kept_statements(data_dir)
@@ -112,7 +113,11 @@ def student_change_apply_strict(data_dir: str) -> list[tuple]:
         return passes_guards(new, old) and not (new["op"] == "DELETE" and new["student_id"] in enrolled)
 
     execute(table, statements, allows)
-    return table_rows(table)
+    return table
+
+
+def student_change_apply_strict(data_dir: str) -> list[tuple]:
+    return table_rows(execute_strictly(students_of(data_dir), read_rows(data_dir, "enrollment"), data_dir))
 
 
 def student_audit_log(data_dir: str) -> list[tuple]:
@@ -202,3 +207,141 @@ def account_closing_balances(data_dir: str) -> list[tuple]:
             sent[sender] += cents
             received[receiver] += cents
     return [(key, opening[key], sent[key], received[key], closing[key]) for key in opening]
+
+
+def grouped(rows: Iterable[dict], *columns: str) -> dict[tuple, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[name] for name in columns)].append(row)
+    return groups
+
+
+def first_of_each(rows: Iterable[dict], key: str, *unique: str) -> Table:
+    return {first[key]: first for first, *_ in grouped(in_order(rows, key), *unique).values()}
+
+
+def is_complete(row: dict, *others: str) -> bool:
+    return all(row[name] is not None for name in ("first_name", "last_name", *others))
+
+
+def enrollment_fault(row: dict, students: Iterable[int], courses: Iterable[int]) -> str | None:
+    if row["semester"] is None:
+        return "not_null"
+    if row["grade"] not in (None, *"ABCDF"):
+        return "check"
+    return None if row["student_id"] in students and row["course_id"] in courses else "foreign_key"
+
+
+def enrollment_atomic_registration(data_dir: str) -> list[tuple]:
+    students, courses = students_of(data_dir), {row["course_id"] for row in read_rows(data_dir, "course")}
+    enrollments, taken, report = in_order(read_rows(data_dir, "enrollment"), "enrollment_id"), defaultdict(set), []
+    for (student, semester), rows in grouped(enrollments, "student_id", "semester").items():
+        held, verdict = set(taken[student]), ("committed", None, None)
+        for row in rows:
+            if fault := "already_enrolled" if row["course_id"] in held else enrollment_fault(row, students, courses):
+                verdict = ("aborted", row["enrollment_id"], fault)
+                break
+            held.add(row["course_id"])
+        else:
+            taken[student] = held
+        report.append((rows[0]["enrollment_id"], student, semester, len(rows), *verdict))
+    return report
+
+
+def student_batch_sync(data_dir: str) -> list[tuple]:
+    def batch_of(row: dict) -> int:
+        return 1 + sum(row["changed_at"].isoformat() >= f"2025-{month}-01" for month in (10, 11, 12))
+
+    students, entries = students_of(data_dir), []
+    highest, by_email = max(students, default=0), grouped(students.values(), "email")
+    for row in sorted(in_order(read_rows(data_dir, "student_change")), key=batch_of):
+        if row["op"] == "INSERT" and row["email"] is not None:
+            holders, action = by_email[(row["email"],)], "UPDATE"
+            if not holders:
+                highest, action = highest + 1, "INSERT"
+                holders.append({"student_id": highest, "gpa": None})
+            for student in in_order(holders, "student_id"):
+                entries.append((batch_of(row), row["seq"], student["student_id"], action, student["gpa"], row["gpa"]))
+                student["gpa"] = row["gpa"]
+    return [plain(log_id, *entry) for log_id, entry in enumerate(entries, 1)]
+
+
+def events_of_users(data_dir: str) -> list[dict]:
+    events = []
+    for row in in_order(read_rows(data_dir, "event_store"), "event_id"):
+        try:
+            fields = json.loads(row["payload"], parse_float=Decimal)
+        except ValueError:
+            continue
+        if isinstance(fields, dict) and type(fields.get("user_id")) is int:
+            events.append(fields | row)
+    return events
+
+
+def visit_purchase_funnel(data_dir: str) -> list[tuple]:
+    steps, report = ["page_view", "add_to_cart", "purchase", None], []
+    in_time = sorted(events_of_users(data_dir), key=lambda it: it["event_time"])
+    for (user,), events in grouped(in_time, "user_id").items():
+        visits = []
+        for event in events:
+            if not visits or event["event_time"] - visits[-1][-1]["event_time"] > timedelta(minutes=30):
+                visits.append([])
+            visits[-1].append(event)
+        for number, visit in enumerate(visits, 1):
+            reached = 0
+            for event in visit:
+                reached += event["event_type"] == steps[reached]
+            stage = ["none", "viewed", "carted", "purchased"][reached]
+            report.append((user, number, visit[0]["event_time"], visit[-1]["event_time"], len(visit), stage))
+    return report
+
+
+def shop_daily_close(data_dir: str) -> list[tuple]:
+    complete = [row for row in read_rows(data_dir, "shop_customer") if is_complete(row, "email")]
+    customers = first_of_each(complete, "customer_id", "email")
+    statuses = (None, "pending", "processing", "shipped", "delivered", "cancelled")
+    orders = [row for row in read_rows(data_dir, "shop_order") if row["customer_id"] in customers]
+    key = max((row["order_id"] for row in orders if row["status"] in statuses), default=0)
+    orders = [row for row in orders if row["status"] in statuses[:-1]]
+    for event in events_of_users(data_dir):
+        if event["event_type"] == "purchase" and event.get("order_id") is None and event["user_id"] in customers:
+            key, total = key + 1, event.get("total", 0)
+            cents = int(Decimal(total * 100).quantize(1, ROUND_HALF_UP)) if type(total) in (int, Decimal) else None
+            orders.append({"order_id": key, "customer_id": event["user_id"], "total_cents": cents, "is_new": True})
+    by_customer, report = grouped(orders, "customer_id"), []
+    for customer in customers:
+        own = by_customer[(customer,)]
+        totals = [row["total_cents"] for row in own if row["total_cents"] is not None]
+        last = max((row["order_id"] for row in own), default=None)
+        report.append((customer, len(own), sum("is_new" in row for row in own), sum(totals) if totals else None, last))
+    return report
+
+
+def university_term_close(data_dir: str) -> list[tuple]:
+    departments = {row["dept_id"]: row["dept_name"] for row in read_rows(data_dir, "department")}
+
+    def placed(table: str) -> list[dict]:
+        return [row for row in read_rows(data_dir, table) if row["dept_id"] is None or row["dept_id"] in departments]
+
+    def sizes(rows: Iterable[dict]) -> Counter:
+        return Counter(row["dept_id"] for row in rows)
+
+    def mean_gpa(key: int) -> Decimal | None:
+        gpas = [row["gpa"] for row in final.values() if row["dept_id"] == key and row["gpa"] is not None]
+        return (sum(gpas) / len(gpas)).quantize(Decimal("0.01"), ROUND_HALF_UP) if gpas else None
+
+    courses = {row["course_id"]: row for row in placed("course") if row["credits"] in (None, 1, 2, 3, 4, 5, 6)}
+    valid = [row for row in placed("student") if is_complete(row, "email") and not is_out_of_range(row["gpa"])]
+    loaded = first_of_each(valid, "student_id", "email")
+    sound = [row for row in read_rows(data_dir, "enrollment") if not enrollment_fault(row, loaded, courses)]
+    enrollments = first_of_each(sound, "enrollment_id", "student_id", "course_id", "semester").values()
+    final = execute_strictly(dict(loaded), enrollments, data_dir)
+    columns = [
+        sizes(loaded.values()),
+        sizes(final.values()),
+        {key: mean_gpa(key) for key in departments},
+        sizes(final[row["student_id"]] for row in enrollments),
+        sizes(courses.values()),
+        sizes(row for row in placed("employee") if is_complete(row) and row["job_title"] == "Instructor"),
+    ]
+    return [plain(key, name, *(column[key] for column in columns)) for key, name in departments.items()]

@@ -10,7 +10,7 @@ from tablewright.jobs import all_jobs
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import read_table
 from tests.support.compare import assert_same_rows
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, write_tables
 
 
 def test_list_describes_every_job(capsys):
@@ -77,3 +77,25 @@ def test_a_refused_batch_ends_with_a_message_and_a_failure_code(spark, awkward_d
     with pytest.raises(SystemExit, match="1"):
         main(["run", "gpa_update_guard", *folders, "--option", "all_or_nothing=true"])
     assert "The batch was not applied" in capsys.readouterr().err
+
+
+def test_diff_lists_what_a_restored_backup_lacks(spark, tmp_path, output_dir, capsys):
+    def courses(credits):
+        return [{"course_id": key, "course_name": "Art", "credits": credits[key]} for key in credits]
+
+    monday = write_tables(tmp_path / "monday", course=courses({1: 3, 2: 3, 3: None}))
+    live = write_tables(tmp_path / "live", course=courses({1: 3, 3: 4, 4: 1}), student=[{"student_id": 9}])
+    snapshot, restored = str(tmp_path / "snapshot"), str(tmp_path / "restored")
+    main(["backup", "--input", monday, "--snapshot", snapshot, "course"])
+    main(["restore", "--snapshot", snapshot, "--output", restored])
+    main(["diff", "--live", live, "--restored", restored, "--output", output_dir, "course", "student"])
+    assert re.search(r"student\| +1\| +0\|", capsys.readouterr().out)
+    assert_same_rows(
+        TableStore(spark, output_dir).read("differences"),
+        [
+            ("course", 2, "only_restored", None),
+            ("course", 3, "changed", "credits"),
+            ("course", 4, "only_live", None),
+            ("student", 9, "only_live", None),
+        ],
+    )

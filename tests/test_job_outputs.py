@@ -17,7 +17,7 @@ from tablewright.sources import files
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import read_table
 from tests.support import models
-from tests.support.compare import assert_same_rows, plan_of, rows_of
+from tests.support.compare import assert_same_rows, in_file_order, plan_of, rows_of
 
 RERUN_JOBS = [
     "order_intake_append",
@@ -27,6 +27,10 @@ RERUN_JOBS = [
     "student_insert_ignore",
     "product_price_stock_update",
     "shop_database_load",
+    "student_upsert_by_email",
+    "student_join_view_update",
+    "transfer_ledger_replay",
+    "shop_daily_close",
 ]
 
 
@@ -35,11 +39,6 @@ def stored_tables(spark, folder):
     return {name: rows_of(current.read(name)) for name in current.table_names}
 
 
-def in_file_order(df, *columns):
-    paths = sorted(urlparse(path).path for path in df.inputFiles())
-    return [tuple(row.values()) for path in paths for row in pq.read_table(path, columns=list(columns)).to_pylist()]
-
-
 @pytest.mark.parametrize("name", RERUN_JOBS)
 def test_stops_and_reruns_leave_the_tables_of_a_single_run(spark, awkward_dir, tmp_path, monkeypatch, name):
     job, once, again = all_jobs()[name], str(tmp_path / "once"), str(tmp_path / "again")
@@ -79,7 +78,7 @@ def test_each_kept_statement_is_audited_refused_or_changes_nothing(spark, awkwar
     refused = {row["seq"] for row in kept} - {row["seq"] for row, _, _ in applied}
     assert store.latest_number() == 1
     assert_same_rows(store.read("audit_log").select("log_id", "seq"), enumerate(audited, 1))
-    assert_same_rows(store.read("student_quarantine").select("seq"), [(seq,) for seq in refused])
+    assert_same_rows(store.read("student_change_quarantine").select("seq"), [(seq,) for seq in refused])
     birth_dates = [(key, row.get("birth_date")) for key, row in table.items()]
     assert_same_rows(store.read("student").select("student_id", "birth_date"), birth_dates)
 

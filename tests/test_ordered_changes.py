@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators import ledger, replay
 from tablewright.operators.ledger import TRANSFER_COLUMNS, replay_transfers, validate_transfers
 from tablewright.plans import changes
 from tablewright.sources.scratch import stage
@@ -72,11 +73,48 @@ def test_an_email_is_handed_on_only_when_its_holder_is_deleted(spark, tmp_path,
     remaining = changes.student_change_apply_strict(spark, data_dir, output_dir)
     assert_same_rows(remaining.select("student_id"), [(9,), (10,)])
     assert_same_rows(
-        TableStore(spark, output_dir).read("student_quarantine").select("seq", "refusal"),
+        TableStore(spark, output_dir).read("student_change_quarantine").select("seq", "refusal"),
         [(0, "duplicate_email"), (3, "no_row"), (4, "duplicate_email"), (7, "duplicate_email"), (8, "still_enrolled")],
     )
 
 
+def spy_on(monkeypatch, module, name):
+    """Record the first argument of every call."""
+    calls, original = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda first, *rest: calls.append(first) or original(first, *rest))
+    return calls
+
+
+def handed_on():
+    """One email, whose every claimant is deleted just after the next one has tried to take it."""
+    inserts = [STUDENT | {"op": "INSERT", "student_id": key} for key in range(1, 2001)]
+    return [row for insert in inserts for row in (insert, {"op": "DELETE", "student_id": insert["student_id"] - 1})]
+
+
+def tangled():
+    """Beside that, ten separate circles, in each of which a few ids keep claiming and giving up a few emails."""
+    generator = random.Random(4)
+    return [
+        STUDENT
+        | {"op": generator.choice(["INSERT", "DELETE"]), "student_id": -10 * circle - generator.randrange(4)}
+        | {"email": f"{circle}-{generator.randrange(3)}@x.example"}
+        for circle in generator.choices(range(10), k=2000)
+    ] + handed_on()
+
+
+@pytest.mark.parametrize("statements", [handed_on, tangled])
+def test_contested_emails_take_few_passes_however_long_their_chains(spark, tmp_path, monkeypatch, statements):
+    data_dir = write_tables(
+        tmp_path,
+        department=[{"dept_id": 1, "dept_name": "Arts"}],
+        student=[STUDENT | {"student_id": key, "email": "9-0@x.example"} for key in (-90, -91)],
+        student_change=log_of(*statements(), {"op": "COMMIT"}),
+    )
+    passes = spy_on(monkeypatch, replay, "_inserts_finding_value_taken")
+    assert_same_rows(changes.student_change_apply_strict(spark, data_dir), models.student_change_apply_strict(data_dir))
+    assert len(passes) <= 3
+
+
 def relay():
     """One coin passed along 300 accounts, each of which also tries to spend it twice."""
     transfers = [(2 * step + again, step, step + 1, 1) for step in range(300) for again in (0, 1)]
@@ -90,12 +128,32 @@ def hand_to_mouth():
     return dict.fromkeys(range(15), 40), [(key, *pair, generator.randrange(1, 60)) for key, pair in enumerate(ends)]
 
 
-@pytest.mark.parametrize("task_rows", [200, 10_000])
-@pytest.mark.parametrize("ledger", [relay, hand_to_mouth])
-def test_transfers_that_depend_on_each_other_match_sequential_execution(spark, ledger, task_rows):
-    balances, transfers = ledger()
+def assert_matches_sequential_execution(spark, balances, transfers):
     accounts = spark.createDataFrame(list(balances.items()), ["account_id", "opening_cents"])
     valid = stage(validate_transfers(spark.createDataFrame(transfers, list(TRANSFER_COLUMNS)), accounts))
     outcome = F.when(F.col("committed"), "committed").otherwise("overdraft")
-    replayed = replay_transfers(valid, task_rows).select("transfer_id", outcome, "sender_cents")
+    replayed = replay_transfers(valid).select("transfer_id", outcome, "sender_cents")
     assert_same_rows(replayed, models.run_ledger(balances, transfers))
+
+
+@pytest.mark.parametrize("transfers", [relay, hand_to_mouth])
+def test_transfers_that_depend_on_each_other_match_sequential_execution(spark, configure, transfers):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_matches_sequential_execution(spark, *transfers())
+
+
+def test_a_task_that_must_forget_accounts_only_takes_more_passes(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "REMEMBERED_ACCOUNTS", 160)
+    passes = spy_on(monkeypatch, ledger, "_decide")
+    assert_matches_sequential_execution(spark, *relay())
+    assert len(passes) > 1
+
+
+def test_independent_chains_are_followed_in_several_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    senders = [chain * 100 + step for step in range(15) for _ in range(2) for chain in range(40)]
+    balances = {chain * 100 + step: int(step == 0) for chain in range(40) for step in range(16)}
+    passes = spy_on(monkeypatch, ledger, "_decide")
+    assert_matches_sequential_execution(spark, balances, [(key, it, it + 1, 1) for key, it in enumerate(senders)])
+    sizes = [size for _, size in passes[-1].select(F.spark_partition_id()).groupBy(1).count().collect()]
+    assert len(passes) == 3 and max(sizes) < sum(sizes) / 3

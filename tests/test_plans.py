@@ -6,11 +6,14 @@ import pytest
 
 from tablewright.jobs import all_jobs
 from tablewright.operators import windows
+from tablewright.operators.constraints import with_broken_rule
 from tablewright.operators.windows import SlicedWindow, running_sum, with_row_number
-from tablewright.plans import departments, enrollments, maintenance, products, students
+from tablewright.plans import departments, enrollments, maintenance, orders, products, students, university
+from tablewright.plans.maintenance.layouts import students_with_email
 from tablewright.sources.catalog import open_database
-from tablewright.sources.layout import BucketLayout, join_bucketed
+from tablewright.sources.layout import BucketLayout, join_bucketed, look_up_bucketed
 from tablewright.sources.scratch import checkpoint
+from tablewright.sources.tables import read_tables
 from tests.support.compare import assert_same_rows, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -94,3 +97,33 @@ def test_bucketed_tables_join_without_a_shuffle_and_set_the_hot_key_apart(spark,
     assert sum("is_hot=false" in path for path in spark.table("bucketed.child").inputFiles()) == 8
     assert largest_share(joined) < 1 / 5
     assert_same_rows(joined, children.join(parents, "key"))
+
+
+def test_running_totals_and_the_moving_average_take_two_shuffles(spark, sample_dir):
+    result = orders.order_running_totals(spark, sample_dir)
+    assert (operators(result, "Exchange"), operators(result, "Sort")) == (2, 2)
+
+
+def test_a_load_finds_duplicates_without_a_window_or_a_shuffle_of_whole_rows(spark, sample_dir):
+    tables = read_tables(spark, sample_dir, university.CONSTRAINTS)
+    judged = with_broken_rule(tables["enrollment"], university.CONSTRAINTS["enrollment"], tables)
+    assert (operators(judged, "Window"), operators(judged, "Exchange")) == (0, 0)
+
+
+def test_only_the_looked_up_emails_are_shuffled_and_one_address_reads_one_bucket(spark, sample_dir, configure):
+    configure(NO_BROADCAST)
+    result = maintenance.email_lookup_layout(spark, sample_dir)
+    assert operators(result, "Exchange") == 1 and "Bucketed: true" in plan_of(result)
+    assert "SelectedBucketsCount: 1 out of 8" in plan_of(students_with_email(spark, "Someone@x.example"))
+
+
+def test_a_key_that_is_hot_on_either_side_of_a_lookup_spreads_over_tasks(spark, configure, output_dir):
+    configure(NO_BROADCAST)
+    stored = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    probes = spark.range(600).selectExpr("if(id % 3 < 2, id % 3, id) AS key", "id AS probe")
+    layout = BucketLayout.fit(stored, "key", 8)
+    open_database(spark, "bucketed")
+    layout.save(stored, "bucketed.repeated", output_dir)
+    found = look_up_bucketed(spark.table("bucketed.repeated"), layout, probes)
+    assert largest_share(found) < 1 / 3
+    assert found.exceptAll(stored.join(probes, "key")).isEmpty() and found.count() == 300 * 200 + 200 + 200

@@ -1,14 +1,17 @@
 """The table store, snapshots, the shared folder and attached databases."""
 
 import json
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.sources.catalog import attach, open_database
-from tablewright.sources.scratch import shared_folder, stage_and_measure
+from tablewright.sources.scratch import release, shared_folder, stage, stage_and_measure
 from tablewright.sources.snapshots import SnapshotError, back_up, restore
 from tablewright.sources.store import TableStore, UnknownTableError
 from tablewright.sources.tables import read_table, read_tables
@@ -98,6 +101,24 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
+def test_release_removes_staged_tables_and_no_others(spark, output_dir):
+    staged, published = stage(spark.range(3)), TableStore(spark, output_dir).replace("a", spark.range(3))
+    paths = [Path(urlparse(df.inputFiles()[0]).path) for df in (staged, published)]
+    release(staged, published, staged)
+    assert [path.exists() for path in paths] == [False, True]
+
+
+def test_no_intermediate_table_outlives_the_application(tmp_path):
+    program = (
+        "import sys; from tablewright import get_session; from tablewright.sources import scratch;"
+        "spark = get_session('local[1]', {'spark.checkpoint.dir': sys.argv[1]});"
+        "scratch.stage(scratch.checkpoint(spark.range(3)))"
+    )
+    command = [sys.executable, "-c", program, tmp_path]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, capture_output=True)
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == []
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

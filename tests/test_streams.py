@@ -11,8 +11,8 @@ from tablewright import streaming
 from tablewright.jobs import equivalent_sql
 from tablewright.sources import files
 from tablewright.sources.store import TableStore
-from tablewright.sources.tables import SCHEMAS
-from tablewright.streaming.runner import STATE_SETTINGS, Pace
+from tablewright.sources.tables import SCHEMAS, read_table_stream
+from tablewright.streaming.runner import STATE_SETTINGS, Pace, run_stream
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.tables import read_rows, write_table
 
@@ -111,3 +111,12 @@ def test_stream_that_has_received_nothing_has_empty_tables(spark, tmp_path, name
         (tmp_path / f"{table}.parquet").mkdir()
     assert getattr(streaming, name)(spark, str(tmp_path)).isEmpty()
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
+
+
+def test_many_batches_leave_few_folders_and_the_same_rows(spark, tmp_path, output_dir):
+    for key in range(12):
+        write_table(tmp_path, "course", [{"course_id": key}])
+    store, courses = TableStore(spark, output_dir), read_table_stream(spark, str(tmp_path), "course", files_per_batch=1)
+    run_stream(courses, store, lambda batch, draft: draft.append("course", batch), most_writes=3)
+    assert max(len(store.version(number).folders("course")) for number in range(1, 13)) == 3
+    assert_same_rows(store.read("course").select("course_id"), [(key,) for key in range(12)])
