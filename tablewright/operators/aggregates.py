@@ -18,6 +18,15 @@ def with_overall(df: DataFrame, source: DataFrame, **measures: Column) -> DataFr
     return df.withColumn("_overall", overall).select(*df.columns, "_overall.*")
 
 
+def per_key(df: DataFrame, key: str, **measures: Column) -> DataFrame:
+    """Aggregate by ``key``, for a join back to rows in which some key may be hot.
+
+    Spark splits a hot join key only if both sides come straight from a shuffle. Grouping by a struct of the key sees
+    to that, where the plain key would let the join reuse the aggregate's partitioning.
+    """
+    return df.groupBy(F.struct(key).alias("_key")).agg(*named(**measures)).select("_key.*", *measures)
+
+
 def with_group_stats(df: DataFrame, source: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     """Add to every row aggregates over its group in ``source``; null is a group of its own.
 

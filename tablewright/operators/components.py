@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
+from tablewright.operators.aggregates import per_key
 from tablewright.sources.scratch import release, stage
 
 
@@ -23,7 +24,7 @@ def roots_of(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("other").alias("lowest"))
+    return per_key(edges, "node", lowest=F.min("other"))
 
 
 def _hook_higher_neighbours(edges: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import first_label, is_true, named
+from tablewright.operators.aggregates import per_key
 from tablewright.operators.components import roots_of
 from tablewright.operators.joins import union_all, with_child_summary, with_parent_flag
 from tablewright.operators.windows import SlicedWindow, running_sum
@@ -115,7 +116,7 @@ def _decide(bounded: DataFrame) -> DataFrame:
 
 def _by_dependency(bounded: DataFrame, undecided: DataFrame) -> DataFrame:
     """Bring together the senders that wait for one another's money, directly or not, and only those."""
-    last_sends = undecided.groupBy(F.col("from_account").alias("to_account")).agg(F.max("transfer_id").alias("last"))
+    last_sends = per_key(undecided, "from_account", last=F.max("transfer_id")).toDF("to_account", "last")
     feeding = undecided.join(last_sends, "to_account").where("transfer_id < last")
     ends = named(node=F.greatest("from_account", "to_account"), other=F.least("from_account", "to_account"))
     roots = roots_of(stage(feeding.select(*ends).distinct())).withColumnRenamed("node", "from_account")

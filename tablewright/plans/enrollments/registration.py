@@ -48,7 +48,7 @@ def _first_clashes(rows: DataFrame, requests: DataFrame) -> DataFrame:
     rivals = join_null_safe(rows.select("enrollment_id", "semester", *PAIR).join(repeated, PAIR), requests, REQUEST)
     rivals = stage(rivals.select("enrollment_id", "request_id", *PAIR, F.isnull("fault").alias("is_valid")))
     is_sound = F.bool_and("is_valid") & (F.count("*") == 1)
-    claims = rivals.groupBy("request_id", *PAIR).agg(*named(first_id=F.min("enrollment_id"), is_sound=is_sound))
+    claims = stage(rivals.groupBy("request_id", *PAIR).agg(*named(first_id=F.min("enrollment_id"), is_sound=is_sound)))
     sound = claims.join(claims.where("NOT is_sound"), "request_id", "left_anti")
     wanted = sound.groupBy("student_id", "request_id").agg(F.collect_list("course_id").alias("courses"))
     in_turn = wanted.repartition("student_id").sortWithinPartitions("student_id", "request_id")
