@@ -75,7 +75,8 @@ def _reported_speech(state: tuple[bool, bool], role: Role) -> Arc:
     """An attack weighs less within quotation marks, or after a verb of saying in its clause."""
     quoted, reported = state
     weight = REPORTED if role == Role.ATTACK and (quoted or reported) else 1.0
-    return Arc((quoted != (role == Role.QUOTE), role == Role.REPORT or reported and role != Role.BOUNDARY), role, weight)
+    reported = role == Role.REPORT or (reported and role != Role.BOUNDARY)
+    return Arc((quoted != (role == Role.QUOTE), reported), role, weight)
 
 
 def transducers() -> list[Transducer]:

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.llm.core.sampling import bounded_sample
-from tablewright.llm.toxicity.lexicon import ENGLISH, STEM_LENGTHS, STEM_MARK, Lexicon, terms_of
+from tablewright.llm.toxicity.lexicon import ENGLISH, PLAIN_WEIGHT, STEM_LENGTHS, STEM_MARK, Lexicon
+from tablewright.llm.toxicity.operator import THRESHOLD
 from tablewright.sources.scratch import release, stage
 
 MAX_EXAMPLES = 10_000
 MAX_CANDIDATES = 5_000
 # The words of the grammar's tokenizer, in Java's notation.
 WORD_PATTERN = r"[\p{L}\p{N}]++(?:'[\p{L}\p{N}]++)*+"
-# A term's precision is its hits in toxic examples over those hits, this many for each clean example, and some doubt.
-CLEAN_EXAMPLE_COST, DOUBT = 5, 2
-LEAST_PRECISION = 0.5
-# A toxic example counts as explained by this many hits, and gives no more support than that to any one term.
+# A term's precision is its hits in toxic examples over all its hits and this many imagined clean ones.
+DOUBT = 3
+LEAST_PRECISION = 0.3
+# A toxic example counts as explained by this many sure hits, and gives no more support than that to any one word.
 HITS_TO_EXPLAIN = 3
+# How sharply the fit tells evidence above the threshold from evidence below it, and how firmly weights are held.
+SHARPNESS, STIFFNESS, STEPS = 5.0, 0.5, 300
 
 
 def learn_lexicon(
@@ -39,60 +42,85 @@ def learn_lexicon(
 
     The fit uses the whole texts of at most ``max_examples`` labelled documents, chosen by a hash of their id. Terms
     are taken in order of precision, and only while they explain toxic examples that earlier ones do not, which keeps
-    out the ordinary rare words of such examples. Labels that are null, or have no id or no text, are ignored; of
-    several labels for one id the highest counts, and copies of a text count once. Without labels, ``base`` is returned.
+    out the ordinary rare words of such examples. Their weights are then fitted together.
+
+    Labels that are null, or have no id or no text, are ignored. Of several labels or texts for one id the highest
+    counts, and copies of a text count once. Without a toxic example, ``base`` is returned.
     """
     known = labels.select(*named(id=doc_id, toxic=F.col(label).cast("int") > 0)).dropna()
     chosen = bounded_sample(known.groupBy("id").agg(F.max("toxic").alias("toxic")), max_examples, "id")
     texts = docs.select(*named(id=doc_id, text=text)).where("text != ''").join(F.broadcast(chosen), "id")
-    examples = texts.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("example", F.xxhash64("text"))
-    plain = F.translate(F.lower(F.make_valid_utf8("text")), "’", "'")
-    words = examples.select("example", "toxic", F.regexp_extract_all(plain, F.lit(WORD_PATTERN), 0).alias("words"))
-    words = stage(words)
-    insults = _select(_candidates(words, base), base)
-    release(words)
+    texts = texts.groupBy("id", "toxic").agg(F.max("text").alias("text"))
+    examples = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    plain = F.replace(F.lower(F.make_valid_utf8("text")), F.lit("’"), F.lit("'"))
+    split = named(example=F.xxhash64("text"), words=F.regexp_extract_all(plain, F.lit(WORD_PATTERN), 0))
+    words = examples.select("toxic", *split).select("example", "toxic", F.explode("words").alias("word"))
+    counts = stage(words.groupBy("example", "toxic", "word").count())
+    vocabulary = stage(_words_of_best_terms(counts, base))
+    hits = counts.join(vocabulary, "word", "left_semi").toArrow()
+    hits = hits.sort_by([("word", "ascending"), ("example", "ascending")])
+    insults = _fit(hits, _select(hits, vocabulary.toArrow()), base) if pc.any(hits["toxic"]).as_py() else {}
+    release(counts, vocabulary)
     return base.with_insults(insults)
 
 
 def _terms(word: str) -> Column:
-    stems = [F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LENGTHS]
-    return F.explode(F.array_compact(F.array(word, *stems)))
-
-
-def _candidates(examples: DataFrame, base: Lexicon) -> pa.Table:
-    """Collect the most precise terms, each with its precision and its hits in every toxic example."""
-    toxic_words = examples.where("toxic").select("example", F.explode("words").alias("word"))
-    hits = toxic_words.select("example", _terms("word").alias("term")).groupBy("term", "example").count()
-    hits = hits.select("term", "example", F.least("count", F.lit(HITS_TO_EXPLAIN)).alias("hits"))
-    clean_words = examples.where("NOT toxic").select(F.explode(F.array_distinct("words")).alias("word"))
-    clean_terms = clean_words.groupBy("word").count().select(_terms("word").alias("term"), "count")
-    clean = clean_terms.groupBy("term").agg(F.sum("count").alias("clean"))
-    is_given = F.col("term").isin(list(base.insults))
-    support = hits.groupBy("term").agg(*named(support=F.sum("hits"), examples=F.count("*")))
-    counted = support.where(is_given | (F.col("examples") > 1)).join(clean, "term", "left").fillna(0)
-    precision = F.col("support") / (F.col("support") + CLEAN_EXAMPLE_COST * F.col("clean") + DOUBT)
-    rated = counted.select("term", *named(precision=precision, is_given=is_given))
-    best = rated.where(F.col("is_given") | (F.col("precision") >= LEAST_PRECISION))
-    best = best.orderBy(F.desc("is_given"), F.desc("precision"), "term").limit(MAX_CANDIDATES)
-    return hits.join(F.broadcast(best), "term").toArrow()
-
-
-def _select(hits: pa.Table, base: Lexicon) -> dict[str, float]:
-    """Go through the candidates, the given insults first, and return the evidence of those that explain something."""
-    terms = hits.group_by(["term", "precision", "is_given"]).aggregate([("example", "list"), ("hits", "list")])
-    explained, insults = Counter(), {}
-    for it in sorted(terms.to_pylist(), key=_most_trusted_first):
-        term, examples, counts = it["term"], it["example_list"], np.array(it["hits_list"])
-        lacking = HITS_TO_EXPLAIN - np.array([explained[example] for example in examples])
-        new = np.clip(lacking, 0, counts)
-        is_covered = any(stem in insults for stem in terms_of(term.removesuffix(STEM_MARK))[1:])
-        if it["is_given"] or np.count_nonzero(new) > 1 and not is_covered:
-            explained.update(dict(zip(examples, counts.tolist())))
-            insults[term] = max(-math.log1p(-it["precision"]), base.insults.get(term, 0.0))
-    return insults
+    stems = [F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit(STEM_MARK))) for n in STEM_LENGTHS]
+    return F.explode(F.array(word, *stems))
+
+
+def _words_of_best_terms(counts: DataFrame, base: Lexicon) -> DataFrame:
+    """Pair the given insults and the most precise other terms with the words of the examples that they match."""
+    is_toxic, count = F.col("toxic"), F.least("count", F.lit(HITS_TO_EXPLAIN))
+    by_word = counts.groupBy("word").agg(*named(support=F.sum(count * is_toxic.cast("int")), hits=F.sum(count)))
+    matches = by_word.where(~F.col("word").isin(list(base.cues))).withColumn("term", _terms("word")).dropna()
+    precision = F.sum("support") / (F.sum("hits") + DOUBT)
+    rating = named(precision=precision, is_given=F.col("term").isin(list(base.insults)))
+    rated = matches.groupBy("term").agg(*rating).where(F.col("is_given") | (F.col("precision") >= LEAST_PRECISION))
+    best = rated.orderBy(F.desc("is_given"), F.desc("precision"), "term").limit(MAX_CANDIDATES)
+    return matches.join(F.broadcast(best), "term")
+
+
+def _select(hits: pa.Table, vocabulary: pa.Table) -> dict[str, np.ndarray]:
+    """Choose terms, and return for each the rows of ``hits`` with the words that it is the first to match."""
+    example = pc.dictionary_encode(hits["example"].combine_chunks()).indices.to_numpy()
+    is_toxic, count = hits["toxic"].to_numpy(), np.minimum(hits["count"].to_numpy(), HITS_TO_EXPLAIN)
+    unmatched = defaultdict(list)
+    for row, word in enumerate(hits["word"].to_pylist()):
+        unmatched[word].append(row)
+    candidates = vocabulary.group_by(["term", "precision", "is_given"]).aggregate([("word", "list")]).to_pylist()
+    explained, chosen = np.zeros(len(hits)), {}
+    for it in sorted(candidates, key=_most_trusted_first):
+        rows = np.array(sorted(row for word in it["word_list"] for row in unmatched[word]), np.int64)
+        helped = rows[is_toxic[rows] & (explained[example[rows]] < HITS_TO_EXPLAIN)]
+        is_precise = count[rows[is_toxic[rows]]].sum() >= LEAST_PRECISION * (count[rows].sum() + DOUBT)
+        if it["is_given"] or (is_precise and len(set(example[helped])) > 1):
+            chosen[it["term"]] = rows
+            np.add.at(explained, example[rows], it["precision"] * count[rows])
+            unmatched.update(dict.fromkeys(it["word_list"], ()))
+    return chosen
 
 
 def _most_trusted_first(candidate: dict) -> tuple:
     """Of equally precise terms, prefer the one that matches least: a word to a stem, and a long stem to a short one."""
     term = candidate["term"]
     return not candidate["is_given"], -candidate["precision"], term.endswith(STEM_MARK), -len(term), term
+
+
+def _fit(hits: pa.Table, chosen: dict[str, np.ndarray], base: Lexicon) -> dict[str, float]:
+    """Weigh the terms by logistic regression, with the threshold as its boundary and a pull to the prior weights."""
+    rows = np.concatenate([np.zeros(0, np.int64), *chosen.values()])
+    term = np.repeat(np.arange(len(chosen)), [len(own) for own in chosen.values()])
+    _, first, example = np.unique(hits["example"].to_numpy()[rows], return_index=True, return_inverse=True)
+    is_toxic, count = hits["toxic"].to_numpy()[rows][first], hits["count"].to_numpy()[rows]
+    weights = prior = np.array([base.insults.get(name, PLAIN_WEIGHT) for name in chosen])
+    hits_per_example = np.bincount(example, count)
+    for _ in range(STEPS):
+        margin = np.bincount(example, weights[term] * count) + np.log1p(-THRESHOLD)
+        chance = 0.5 + 0.5 * np.tanh(SHARPNESS * margin / 2)
+        slope = SHARPNESS * np.bincount(term, (chance - is_toxic)[example] * count, len(chosen))
+        doubt = chance * (1 - chance) * hits_per_example
+        bend = SHARPNESS**2 * np.bincount(term, doubt[example] * count, len(chosen))
+        step = (slope + STIFFNESS * (weights - prior)) / (bend + STIFFNESS)
+        weights = np.maximum(weights - np.clip(step, -0.1, 0.1), 0.0)
+    return dict(zip(chosen, weights.tolist()))

@@ -31,7 +31,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH, text: str = "tex
     return with_fields(docs, _toxicity(docs.sparkSession, lexicon, text))
 
 
-def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, lexicon: Lexicon = ENGLISH, text: str = "text", threshold: float = THRESHOLD
+) -> DataFrame:
     """Keep, unchanged, the rows that ``score_toxicity`` puts below ``threshold``."""
     score = spare_name()
     scored = docs.withColumn(score, _toxicity(docs.sparkSession, lexicon, text)["score"])

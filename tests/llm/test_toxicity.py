@@ -69,7 +69,8 @@ def test_the_insults_of_an_unknown_language_are_learned_from_a_bounded_sample(sp
             text.insert(generator.randrange(80), generator.choice(["Grxa", "plöf"]) + words(generator, 1)[0])
         rows.append((key, " ".join(text)))
     labels = [(key, int(key % 5 == 0)) for key in range(400)] + [(0, 0), (None, 1), (500, None), (9999, 1)]
-    lexicon = learn_lexicon(frame(spark, [*rows, (1, None), *[rows[5]] * 30]), frame(spark, labels, LABELS), max_examples=300)
+    docs = frame(spark, [*rows, (1, None), *[rows[5]] * 30])
+    lexicon = learn_lexicon(docs, frame(spark, labels, LABELS), max_examples=300)
     assert set(lexicon.insults) - set(ENGLISH.insults) == {"grxa*", "plöf*"}
     assert_same_rows(drop_toxic(frame(spark, rows[400:]), lexicon), [row for row in rows[400:] if row[0] % 5])
 
