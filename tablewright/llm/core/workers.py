@@ -67,7 +67,8 @@ def text_udf(
 
 def struct_array(kind: pa.StructType, *fields: object) -> pa.StructArray:
     """Assemble an array of structs from one sequence of values per field."""
-    return pa.StructArray.from_arrays([pa.array(values, it.type) for values, it in zip(fields, kind)], fields=list(kind))
+    arrays = [pa.array(values, field.type) for values, field in zip(fields, kind)]
+    return pa.StructArray.from_arrays(arrays, fields=list(kind))
 
 
 def spare_name() -> str:
@@ -79,4 +80,5 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of that name."""
     name = spare_name()
     extended = df.withColumn(name, struct)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
+    return extended.withColumns(fields).drop(name)

@@ -9,6 +9,7 @@ from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,13 +110,13 @@ class MultiIndex:
         @F.arrow_udf("array<long>")
         def entries_before(vectors: pa.Array, cells: pa.Array) -> pa.Array:
             pairs = zip(matrix_of(vectors, dimension), cells.to_pylist())
-            return pa.array([_entries_before(query, sought, *layout.value) for query, sought in pairs], pa.list_(pa.int64()))
+            return pa.array([_entries_before(*pair, *layout.value) for pair in pairs], pa.list_(pa.int64()))
 
         depths = sample.join(wanted, "id").select(F.explode(entries_before("vector", "cells"))).toArrow()[0].to_numpy()
         release(sample)
         return int(np.quantile(depths, target_recall, method="higher")) + 1 if len(depths) else k + 1
 
-    def _broadcast_layout(self):
+    def _broadcast_layout(self) -> Broadcast:
         return self.entries.sparkSession.sparkContext.broadcast((self.quantiser, self.cell_sizes))
 
     def _entries_by_block(self) -> DataFrame:
@@ -142,14 +143,16 @@ class MultiIndex:
             starts = offsets_of(sizes)
             for batch in batches:
                 for row, query in enumerate(matrix_of(batch["query"], dimension)):
-                    cells = [cell for cell, _ in takewhile(lambda it: it[1] < candidates, quantiser.probe(query, sizes))]
-                    blocks, lists = _cells_by_block(np.array(sorted(cells), np.int32), starts, block_entries)
+                    nearest = takewhile(lambda it: it[1] < candidates, quantiser.probe(query, sizes))
+                    cells = np.array(sorted(cell for cell, _ in nearest), np.int32)
+                    blocks, lists = _cells_by_block(cells, starts, block_entries)
                     repeated = batch.take(np.full(len(blocks), row))
                     yield repeated.append_column("block", pa.array(blocks)).append_column("cells", lists)
 
         columns = ", ".join(f"{name} {kind}" for name, kind in queries.dtypes)
         partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return queries.repartition(partitions, "query_hash").mapInArrow(probe, f"{columns}, block long, cells array<int>")
+        spread = queries.repartition(partitions, "query_hash")
+        return spread.mapInArrow(probe, f"{columns}, block long, cells array<int>")
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
@@ -162,7 +165,8 @@ def recall(found: DataFrame, truth: DataFrame) -> float:
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     is_nonzero = F.exists("vector", lambda value: value != 0)
-    return rows.select(*named(id=F.col(key).cast("long"), vector=vector)).where(F.isnotnull("id") & is_finite & is_nonzero)
+    vectors = rows.select(*named(id=F.col(key).cast("long"), vector=vector))
+    return vectors.where(F.isnotnull("id") & is_finite & is_nonzero)
 
 
 def _cells_by_block(cells: np.ndarray, starts: np.ndarray, block_entries: int) -> tuple[np.ndarray, pa.Array]:
@@ -170,7 +174,8 @@ def _cells_by_block(cells: np.ndarray, starts: np.ndarray, block_entries: int) -
     first, last = starts[cells] // block_entries, (starts[cells + 1] - 1) // block_entries
     spanned = last - first + 1
     blocks, offsets = np.unique(np.repeat(first, spanned) + places_within(spanned), return_index=True)
-    return blocks, pa.ListArray.from_arrays(np.append(offsets, spanned.sum()).astype(np.int32), np.repeat(cells, spanned))
+    listed = np.repeat(cells, spanned)
+    return blocks, pa.ListArray.from_arrays(np.append(offsets, len(listed)).astype(np.int32), listed)
 
 
 def _entries_before(query: np.ndarray, cells: list[int], quantiser: Quantiser, cell_sizes: np.ndarray) -> list[int]:

@@ -20,7 +20,11 @@ _BRANDED = [
     "'AIza' || left(mixed, 35)",
 ]
 _RANDOM = ["left(hex, 12 + n)", "left(hex, 40)", "hex", "upper(left(hex, 16 + 2 * n))", "left(mixed, 16 + n)"]
-_PASSWORDS = ["left(mixed, 8 + n div 2)", "initcap(left(babble, 7)) || left(digits, 3) || '!'", "left(hex, 18 + n) || '###'"]
+_PASSWORDS = [
+    "left(mixed, 8 + n div 2)",
+    "initcap(left(babble, 7)) || left(digits, 3) || '!'",
+    "left(hex, 18 + n) || '###'",
+]
 _PLACEHOLDERS = [
     "concat_ws('_', 'your', one, two, 'here')",
     "upper(concat_ws('_', one, two, three))",

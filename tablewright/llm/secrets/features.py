@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 
-# A candidate is a value of six or more characters after "=" or after a key and ":", or any run of sixteen or more
-# token characters that a plain word could not be, because it has a digit or a capital after its first character.
-_ASSIGNED = r"""(?<=[=:][ \t]{0,2}["']?)(?<![\p{L}]: (?=\p{L}++(?![0-9_!@#$%*+-])))[\w!@#$%*+~<][\w!@#$%*+~<>{}/.^-]{5,}+={0,2}+"""
+# The password in a URL's login.
 _IN_URL = r"(?<=\w:)[^\s:/@]{6,128}+(?=@)"
+# A value of six or more characters after "=" or ":", unless it is a plain word after a colon in prose.
+_ASSIGNED = (
+    r"""(?<=[=:][ \t]{0,2}["']?)"""
+    r"(?<![\p{L}]: (?=\p{L}++(?![0-9_!@#$%*+-])))"
+    r"[\w!@#$%*+~<][\w!@#$%*+~<>{}/.^-]{5,}+={0,2}+"
+)
+# Sixteen or more token characters that cannot be a word, because a digit or capital comes after the first.
 _BARE = r"(?<![\w+/-])(?=[\w+/-]{16})[\w+/-][a-z_+/-]*+[A-Z0-9][\w+/-]*+(?:={1,2}+(?![\w\"']))?+"
 CANDIDATE_PATTERN = rf"(?<!\w)(?:{_IN_URL}|{_ASSIGNED}|{_BARE})"
 CONTEXT_CHARACTERS = 48

@@ -45,7 +45,7 @@ class SecretModel:
         depth: int = 9,
         max_findings: int = MAX_FINDINGS,
     ) -> SecretModel:
-        """Train on reviewed findings: a ``value``, the text ``before`` and ``after`` it, its ``path`` and ``is_secret``.
+        """Train on findings: a ``value``, the text ``before`` and ``after`` it, its ``path`` and ``is_secret``.
 
         At most ``max_findings`` are used, chosen by hash, so the same findings always give the same forest. Those
         without a label or a value are ignored, and it is an error if true or false ones are lacking.

@@ -46,17 +46,18 @@ def redact_secrets(
     threshold: float = THRESHOLD,
     mask: str = MASK,
 ) -> DataFrame:
-    """Put ``mask`` in the place of each secret that ``scan_secrets`` finds. All rows stay, and a null text stays null."""
+    """Put ``mask`` in the place of each secret that ``scan_secrets`` finds. All rows stay, null texts as null."""
     judged, values, gaps, scores = _with_scored_candidates(docs, model, text, path)
     shown = F.zip_with(values, scores, lambda value, score: F.when(score >= threshold, mask).otherwise(value))
     rebuilt = F.array_join(F.zip_with(gaps, shown, lambda gap, value: F.concat_ws("", gap, value)), "")
-    return judged.withColumn(text, F.when(F.size(values) > 0, rebuilt).otherwise(F.col(text))).drop(values, gaps, scores)
+    redacted = F.when(F.size(values) > 0, rebuilt).otherwise(F.col(text))
+    return judged.withColumn(text, redacted).drop(values, gaps, scores)
 
 
 def _with_scored_candidates(
     docs: DataFrame, model: SecretModel, text: str, path: str | None
 ) -> tuple[DataFrame, str, str, str]:
-    """Add, under the names returned, arrays of the candidates, of the text around them (one more) and of their scores."""
+    """Add, under the names returned, arrays of the candidates, the text around them (one more) and their scores."""
     values, gaps, scores = spare_name(), spare_name(), spare_name()
     origin = F.col(path).cast("string") if path else F.lit("")
 

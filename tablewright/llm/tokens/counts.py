@@ -43,7 +43,8 @@ class LongestMatchAutomaton:
 
     def count(self, word: bytes) -> int:
         """Count the pieces of one word, or return 0 if greedy matching gets stuck."""
-        base, owner, target, failure, pops = map(memoryview, (self.base, self.owner, self.target, self.failure, self.pops))
+        tables = self.base, self.owner, self.target, self.failure, self.pops
+        base, owner, target, failure, pops = map(memoryview, tables)
         node, count = OPENING_ROOT, 0
         for byte in word + bytes([END_OF_WORD]):
             while owner[base[node] + byte] != node:

@@ -55,8 +55,8 @@ class WordwiseEncoder(TextEncoder):
     def __init__(self, definition: str, ranks: dict[bytes, int]):
         super().__init__(definition)
         self._separator_id = max(ranks.values()) + 1
-        separator = {SEPARATOR: self._separator_id}
-        self._merger = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator)
+        special = {SEPARATOR: self._separator_id}
+        self._merger = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._words = self._ids = pa.array([], pa.binary())
         self._uses = np.zeros(0)
 
@@ -108,4 +108,6 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
 def encoder_for(definition: str) -> TextEncoder:
     """Return this process's encoder for the content of a ``tokenizers`` file."""
     parsed = json.loads(definition)
-    return WordwiseEncoder(definition, byte_level_ids(parsed)) if _is_plain_byte_bpe(parsed) else TextEncoder(definition)
+    if _is_plain_byte_bpe(parsed):
+        return WordwiseEncoder(definition, byte_level_ids(parsed))
+    return TextEncoder(definition)

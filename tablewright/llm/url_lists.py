@@ -84,7 +84,9 @@ def judge_captures(
     return with_fields(judged, F.struct(*named(verdict=verdict, **details))).drop(site, moment, ruling)
 
 
-def drop_blocked(captures: DataFrame, intervals: DataFrame, url: str = "url", fetched_at: str = "fetched_at") -> DataFrame:
+def drop_blocked(
+    captures: DataFrame, intervals: DataFrame, url: str = "url", fetched_at: str = "fetched_at"
+) -> DataFrame:
     """Keep, unchanged, the captures whose verdict from ``judge_captures`` is not ``block``."""
     wrapped = captures.select(*named(row=F.struct("*"), url=url, fetched_at=fetched_at))
     return judge_captures(wrapped, intervals).where("verdict != 'block'").select("row.*")
@@ -103,7 +105,7 @@ def _deciding_rules(visits: DataFrame, rules: DataFrame) -> DataFrame:
     """Return, staged, the ``site``, ``moment`` and deciding rule of every visit that has one.
 
     This is an as-of join: visits and intervals share a timeline per list and pattern, on which each visit takes the
-    latest interval to have begun. Its cost is their sum rather than their product, and a busy timeline is cut in slices.
+    latest interval to have begun. Its cost is their sum, not their product, and a busy timeline is cut in slices.
     """
     probes = _covering_patterns(visits).join(rules.select("pattern", "list_name").distinct(), "pattern")
     interval = F.struct("valid_from", "valid_to", "action")

@@ -33,4 +33,5 @@ def prose(generator: random.Random, count: int) -> str:
 
 
 def sample_rows(sample_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/{table}.parquet", columns=[*columns]).to_pylist()]
+    rows = pq.read_table(f"{sample_dir}/{table}.parquet", columns=[*columns]).to_pylist()
+    return [tuple(row.values()) for row in rows]

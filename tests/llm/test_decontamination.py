@@ -59,7 +59,8 @@ def test_odd_rows_match_brute_force_however_the_benchmark_is_shared_out(spark, a
     leaks = [f"{prose(generator, 20)} {passage.replace(' ', ', ', 2)}.\n{passages[3][:90]}" for passage in passages]
     texts = [*ODD_TEXTS, *leaks, f"{prose(generator, 150_000)} {passages[2]}"]
     rows = [*enumerate(texts), (9, texts[9]), (None, leaks[0])]
-    found = find_contamination(frame(spark, rows), frame(spark, items, ITEMS), automaton_text_bytes=automaton_text_bytes)
+    docs, benchmark = frame(spark, rows), frame(spark, items, ITEMS)
+    found = find_contamination(docs, benchmark, automaton_text_bytes=automaton_text_bytes)
     assert_same_rows(found.select("doc_id", *RESULT), [(key, *brute_force(text, items, 10)) for key, text in rows])
 
 

@@ -33,7 +33,8 @@ def test_the_heap_visits_every_cell_once_by_summed_distance():
 def test_a_search_of_all_cells_is_exact_even_if_one_cell_spans_many_blocks(spark, candidates):
     generator = np.random.default_rng(13)
     rows = [(key, [1.0, 2.0, 3.0] if key % 3 == 0 else generator.normal(size=3).tolist()) for key in range(600)]
-    index = replace(MultiIndex.build(frame(spark, rows, VECTORS), training_vectors=100), block_entries=40, batch_queries=4)
+    index = MultiIndex.build(frame(spark, rows, VECTORS), training_vectors=100)
+    index = replace(index, block_entries=40, batch_queries=4)
     assert_same_rows(index.search(frame(spark, rows[:12], VECTORS), 10, candidates), brute_force(rows, rows[:12], 10))
 
 
@@ -68,4 +69,4 @@ def test_the_job_reaches_its_recall_with_exact_scores(spark, sample_dir):
     truth = {(query, key) for query, _, key, _ in brute_force(rows, [row for row in rows if row[0] % 100 == 0], 10)}
     found, vectors = rows_of(jobs.nearest_neighbours(spark, sample_dir)), dict(rows)
     assert len(found) == len(truth) and sum((query, key) in truth for query, _, key, _ in found) >= 0.9 * len(truth)
-    assert all(math.isclose(score, math.dist(vectors[query], vectors[key]), rel_tol=1e-12) for query, _, key, score in found)
+    assert_same_rows(found, [(*row[:3], math.dist(vectors[row[0]], vectors[row[2]])) for row in found])

@@ -119,7 +119,8 @@ def test_the_segment_tree_fills_bins_like_a_scan_of_all(sizes, capacity):
 
 
 def test_online_pieces_hold_every_id_once(spark, odd_rows):
-    docs = frame(spark, [(*row, "x", "y") for row in odd_rows], "id bigint, body string, doc_id string, partition string")
+    clashing = "id bigint, body string, doc_id string, partition string"
+    docs = frame(spark, [(*row, "x", "y") for row in odd_rows], clashing)
     pieces = pack_online(docs, SequenceFormat(tokenizer_file(), 32), "id", "body", open_sequences=3).collect()
     found = [(it.doc_id, it.piece, it.start, np.frombuffer(it.ids, "<u4").tolist()) for it in pieces]
     assert_same_rows(found, expected_pieces(odd_rows, 32))

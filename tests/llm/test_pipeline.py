@@ -43,7 +43,7 @@ def test_each_stage_catches_its_case_and_leaves_the_rest_alone(spark, tmp_path):
     ]
 
     def documents():
-        return [(key, text, "en", "web" if key % 2 else None, text and len(text) or None) for key, text in texts.items()]
+        return [(key, it, "en", "web" if key % 2 else None, len(it) if it else None) for key, it in texts.items()]
 
     data_dir = write_corpus(spark, tmp_path, labels=[(0, 1, 0), (23, 1, None)], benchmark=[(1, item)])
     docs = frame(spark, documents(), SCHEMAS["documents"])

@@ -63,7 +63,8 @@ def test_a_hot_host_with_a_busy_history_matches_brute_force(spark):
         )
         for _ in range(200)
     ]
-    visits = [(*generator.choices(hosts, [6, 2, 1, 1]), generator.choice(paths), generator.randrange(320)) for _ in range(1200)]
+    visited = generator.choices(hosts, [6, 2, 1, 1], k=1200)
+    visits = [(host, generator.choice(paths), generator.randrange(320)) for host in visited]
     captures = [(f"https://{host}{path}?q=/x", day(moment)) for host, path, moment in visits]
     judged = judge_captures(frame(spark, captures, CAPTURES), intervals_of(spark, entries))
     assert_same_rows(judged, [(*capture, *brute_force(*visit, entries)) for capture, visit in zip(captures, visits)])
@@ -78,7 +79,8 @@ def test_odd_captures_and_clashing_columns(spark):
         ("http://bad.example", 0, "unlisted"),
         ("http://bad.example", 2, "unlisted"),
         ("http://good.example/?u=me@bad.example", 1, "unlisted"),
-        *[("http://bad.example", None, "invalid"), (None, 1, "invalid"), ("", 1, "invalid"), ("no url", 1, "invalid")] * 2,
+        ("http://bad.example", None, "invalid"),
+        *[(None, 1, "invalid"), ("", 1, "invalid"), ("no url", 1, "invalid")] * 2,
     ]
     rows = [(url, day(moment), verdict, "old") for url, moment, verdict in verdicts]
     captures = frame(spark, rows, "site string, moment timestamp_ntz, url string, verdict string")
