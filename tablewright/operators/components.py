@@ -13,7 +13,7 @@ from tablewright.sources.scratch import release, stage
 def roots_of(links: DataFrame) -> DataFrame:
     """Map each linked ``node``, but for the lowest of its component, to that lowest one, its ``root``.
 
-    ``links`` is a staged table of distinct pairs in which ``node`` exceeds ``other``. The rounds grow with the
+    ``links`` is a staged table of distinct pairs in which ``node`` exceeds ``other``. The passes grow with the
     logarithm of the nodes. They use only minima and joins, so a node's neighbours never have to meet in one task.
     """
     edges = links.select("node", "other")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.operators.joins import union_all, with_parent_flag
-from tablewright.sources.scratch import stage_and_measure
+from tablewright.sources.scratch import release, stage_and_measure
 
 ROOTED = "rooted"
 ORPHANED = "orphaned"
@@ -44,8 +44,8 @@ def _double(paths: DataFrame) -> DataFrame:
     return extended.unionByName(paths.where(F.isnotnull("status")))
 
 
-def _climb(edges: DataFrame) -> list[DataFrame]:
-    """Return the paths after each pass, until all have ended or are known to circle."""
+def _climb(edges: DataFrame, keep_all: bool = False) -> list[DataFrame]:
+    """Extend the paths until all have ended or are known to circle, and return the last pass or all of them."""
     is_root = F.isnull("parent")
     paths = edges.select(
         "node",
@@ -60,6 +60,8 @@ def _climb(edges: DataFrame) -> list[DataFrame]:
     passes = [paths]
     while True:
         paths, counts = stage_and_measure(_double(paths), unknown=F.count_if(F.isnull("status") & F.isnull("cycle")))
+        if not keep_all:
+            release(passes.pop())
         passes.append(paths)
         if not counts["unknown"]:
             return passes
@@ -92,7 +94,7 @@ def roll_up(edges: DataFrame, amounts: Sequence[str]) -> DataFrame:
     Also returns ``height``, the number of steps down to the deepest descendant. After k passes a node's
     totals cover the 2**k levels from itself down; handing them 2**k levels up doubles that.
     """
-    *passes, final = _climb(edges)
+    *passes, final = _climb(edges, keep_all=True)
     rooted = final.where(F.col("status") == ROOTED)
     depth = rooted.agg(F.max("steps")).first()[0] or 0
     totals = edges.join(rooted.select("node"), "node").select("node", *amounts, F.lit(0).cast("bigint").alias("height"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnOrName, as_column, named
 from tablewright.functions.numeric import truncated_quotient
 from tablewright.functions.ordering import Order, SortKey, sort_keys, sort_position
+from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import checkpoint
 
 SLICES_PER_PARTITION = 4
@@ -164,8 +165,7 @@ class SlicedWindow:
 
     def _sorted_sample(self, df: DataFrame, rows: int) -> list[tuple[int, str]]:
         """Return the group hash and, as JSON, the sort position of a bounded number of rows, in order."""
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE
+        wanted = min(shuffle_partitions(df.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE
         sample = df.sample(fraction=min(1.0, wanted / max(rows, 1)), seed=0)
         keys = sample.select(*named(group=F.expr(self._group_hash()), _position=self._position(df)))
         as_json = F.to_json("_position", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})

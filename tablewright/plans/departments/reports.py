@@ -30,7 +30,7 @@ from tablewright.plans.university import (
     instructors,
     mean_gpa,
 )
-from tablewright.sources.scratch import checkpoint
+from tablewright.sources.scratch import checkpoint, stage
 from tablewright.sources.tables import read_table
 
 # The columns of the grade cross-tabulation, by the lowest grade points that they hold.
@@ -41,17 +41,25 @@ ROSTER_LINE = "Department: {dept_name} | Students: {student_count} | Avg GPA: {m
 def department_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each department's size, mean grade points and best student beside the university's mean."""
     students = read_table(spark, data_dir, "student")
-    departments = with_child_summary(
-        department_names(spark, data_dir),
-        students,
+    grades = students.groupBy("dept_id", "gpa").agg(*named(students=F.count("*"), student_id=F.min("student_id")))
+    totals = named(
+        students=F.sum("students"),
+        points=F.sum(hundredths("gpa") * F.col("students")).cast("decimal(19,0)"),
+        graded=F.sum(F.when(F.isnotnull("gpa"), F.col("students"))),
+        student_id=F.min_by("student_id", sort_position(grades, MERIT_ORDER)),
+    )
+    summary = stage(grades.groupBy("dept_id").agg(*totals))
+    described = students.select("student_id", *named(top_student=full_name(), top_gpa="gpa"))
+    overview = department_names(spark, data_dir).join(summary.join(described, "student_id"), "dept_id", "left")
+    return report(
+        with_overall(overview, summary, overall_avg=rounded_ratio(F.sum("points"), F.sum("graded"), 2)),
         "dept_id",
-        zero=["students"],
-        students=F.count("*"),
-        dept_avg=mean_gpa(),
-        best=F.min_by(F.struct(*named(top_student=full_name(), top_gpa="gpa")), sort_position(students, MERIT_ORDER)),
+        "dept_name",
+        *named(students=F.zeroifnull("students"), dept_avg=rounded_ratio("points", "graded", 2)),
+        "overall_avg",
+        "top_student",
+        "top_gpa",
     )
-    overview = with_overall(departments, students, overall_avg=mean_gpa())
-    return report(overview, "dept_id", "dept_name", "students", "dept_avg", "overall_avg", "best.*")
 
 
 def department_resources(spark: SparkSession, data_dir: str, dept_id: int | None = None) -> DataFrame:

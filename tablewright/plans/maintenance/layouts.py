@@ -12,7 +12,7 @@ from tablewright.functions.text import ascii_lower
 from tablewright.operators.reshape import report
 from tablewright.operators.transactions import INSERT
 from tablewright.plans.university import HONOR_GPA, STRONG_GPA
-from tablewright.session import for_each_concurrently
+from tablewright.session import for_each_concurrently, shuffle_partitions
 from tablewright.sources.catalog import open_database
 from tablewright.sources.layout import BucketLayout, join_bucketed, look_up_bucketed, replace_ordered
 from tablewright.sources.scratch import new_folder, stage
@@ -39,7 +39,7 @@ def email_lookup_layout(
     """
     email_key = ascii_lower("email").alias("email_key")
     students = read_table(spark, data_dir, "student").select("*", email_key)
-    layout = BucketLayout.fit(students, "email_key", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    layout = BucketLayout.fit(students, "email_key", buckets or shuffle_partitions(spark))
     open_database(spark, "by_email")
     layout.save(students, "by_email.student", f"{output_dir or new_folder(spark, 'tables')}/by_email/{uuid4().hex}")
     inserts = read_table(spark, data_dir, "student_change").where(F.col("op") == INSERT)
@@ -64,7 +64,7 @@ def enrollment_join_layout(
     """
     folder = f"{output_dir or new_folder(spark, 'tables')}/by_student/{uuid4().hex}"
     raw = read_tables(spark, data_dir, ["student", "enrollment"])
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or shuffle_partitions(spark)
     layout = BucketLayout.fit(raw["enrollment"], "student_id", buckets)
     open_database(spark, "by_student")
     for_each_concurrently(spark, raw, lambda name: layout.save(raw[name], f"by_student.{name}", f"{folder}/{name}"))

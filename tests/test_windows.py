@@ -54,6 +54,16 @@ def test_running_aggregates_equal_a_plain_window(rows, partition_by, order_by, b
     )
 
 
+@pytest.mark.parametrize("shape", ["mixed directions", "hot null group", "no hot group"])
+def test_preceding_values_equal_plain_lags(rows, shape):
+    partition_by, order_by = SHAPES[shape]
+    plain = Window.partitionBy(*partition_by).orderBy(*[key.column() for key in sort_keys(order_by)])
+    assert_same_rows(
+        SlicedWindow.fit(rows, order_by, partition_by).preceding(rows, "amount", ["a", "b"]).select("id", "a", "b"),
+        rows.select("id", F.lag("amount").over(plain), F.lag("amount", 2).over(plain)),
+    )
+
+
 @pytest.mark.parametrize("partition_by, order_by", SHAPES.values(), ids=SHAPES)
 def test_no_slice_holds_more_than_a_task_should(rows, partition_by, order_by):
     window = SlicedWindow.fit(rows, order_by, partition_by)
