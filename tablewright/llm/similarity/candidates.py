@@ -13,14 +13,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.core.words import binary_array, flat_bytes, places_within
+from tablewright.llm.core.words import binary_array, flat_bytes, mix, offsets_of, places_within
 from tablewright.llm.core.workers import text_slices, text_udf
 from tablewright.llm.similarity.partenum import PartEnum
 from tablewright.llm.similarity.shingles import ShingleSets, Similarity
-from tablewright.sources.scratch import release, stage, stage_and_count
+from tablewright.operators.aggregates import per_key
+from tablewright.session import shuffle_partitions
+from tablewright.sources.scratch import release, stage
 
 # Signatures travel in packets of 12 bytes apiece. A task packs, and later sorts, about this many at a time.
 SIGNATURES_AT_ONCE = 2**20
+# A signature with fewer entries than this is rare, and all of them are sure to meet in one task.
+FEW_ENTRIES = 8
 # The two bands of a set are adjacent, so the lowest bit of the band tells them apart.
 PROFILE = pa.struct([("n_shingles", pa.int64()), ("spare_in_even_band", pa.int64()), ("spare_in_odd_band", pa.int64())])
 
@@ -43,24 +47,27 @@ def profile(spark: SparkSession, text: str, similarity: Similarity) -> Column:
     return text_udf(spark, measure, PROFILE)(text)
 
 
-def neighbourhoods(texts: DataFrame, profiles: DataFrame, shingles: int, similarity: Similarity) -> tuple[DataFrame, int]:
-    """Return, staged and with their number, the rows (``leader``, ``key``) of all neighbourhoods.
+def neighbourhoods(texts: DataFrame, profiles: DataFrame, shingles: int, similarity: Similarity) -> DataFrame:
+    """Return, staged, the rows (``key``, ``leader``) of all neighbourhoods.
 
     The texts that keep a signature choose a leader, the one that shares most with others, and all texts with the same
     leader form its neighbourhood. The rows thus grow with the texts and not with their pairs.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = stage(_shared_signatures(texts, similarity, max(4 * partitions, shingles // SIGNATURES_AT_ONCE)))
+    buckets = max(4 * shuffle_partitions(texts.sparkSession), shingles // SIGNATURES_AT_ONCE)
+    shared = stage(_shared_signatures(texts, similarity, buckets))
     kept = stage(_without_spare_signatures(shared, profiles))
     centrality = F.shiftleft("shared", 32) + F.shiftrightunsigned("key", 32)
-    leaders = kept.groupBy("signature").agg(F.max_by("key", centrality).alias("leader"), F.count("*").alias("texts"))
-    result = stage_and_count(kept.join(leaders.where("texts > 1"), "signature").select("leader", "key").distinct())
+    leaders = per_key(kept, "signature", leader=F.max_by("key", centrality), texts=F.count("*"))
+    members = stage(kept.join(leaders.where("texts > 1"), "signature").select("key", "leader").distinct())
     release(shared, kept)
-    return result
+    return members
 
 
 def _shared_signatures(texts: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
-    """List the entries of each signature that several have. Only these few ever become rows of their own."""
+    """List the entries of each signature that several have. Only these few ever become rows of their own.
+
+    All signatures that the same few entries have are as good as one, whose ``weight`` is their number.
+    """
     scheme = PartEnum(similarity)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +76,8 @@ def _shared_signatures(texts: DataFrame, similarity: Similarity, buckets: int) -
 
     keyed = texts.select("text", text_key("text").alias("key"))
     packets = keyed.mapInArrow(pack, "bucket long, salt long, fingerprints binary, entries binary")
-    return packets.groupBy("bucket", "salt").applyInArrow(_keep_shared, "signature long, entry long").distinct()
+    shared = packets.groupBy("bucket", "salt").applyInArrow(_keep_shared, "signature long, entry long, is_rare boolean")
+    return shared.groupBy("signature", "entry").agg(F.greatest(F.count_if("is_rare"), F.lit(1)).alias("weight"))
 
 
 def _signed_loads(batches: Iterator[pa.RecordBatch], scheme: PartEnum, width: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -97,47 +105,56 @@ def _run_lengths(ordered: np.ndarray) -> np.ndarray:
 
 
 def _packets(signatures: np.ndarray, entries: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deal a load out by bucket, splitting frequent signatures.
+    """Deal a load out by ranges of signatures, splitting frequent ones.
 
-    Two entries are enough to show a bucket that a signature is shared. If the load has at least two more, those go
-    to a salted group of their own, where they show the same.
+    A few entries are enough to show a bucket that a signature is not rare. If the load has at least two more, those
+    go to a salted group of their own, where they show that it is shared.
     """
     order = np.argsort(signatures)
     runs = _run_lengths(signatures[order])
-    is_surplus = np.zeros(len(signatures), bool)
-    is_surplus[order] = (np.repeat(runs, runs) >= 4) & (places_within(runs) >= 2)
-    for chosen, salt in (~is_surplus, 0), (is_surplus, entries.sum() | 1):
-        bucket = ((signatures[chosen] >> 32) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        offsets = np.concatenate([[0], np.cumsum(_run_lengths(bucket[order]))])
+    is_surplus = (np.repeat(runs, runs) >= FEW_ENTRIES + 2) & (places_within(runs) >= FEW_ENTRIES)
+    for chosen, salt in (order[~is_surplus], 0), (order[is_surplus], entries.sum() | 1):
+        ordered = signatures[chosen]
+        bucket = (ordered >> 32) * buckets >> 32
+        offsets = offsets_of(_run_lengths(bucket))
         yield pa.record_batch(
             {
-                "bucket": bucket[order[offsets[:-1]]].astype(np.int64),
+                "bucket": bucket[offsets[:-1]].astype(np.int64),
                 "salt": np.full(len(offsets) - 1, salt, np.int64),
-                "fingerprints": binary_array(signatures[chosen].astype(np.uint32)[order], offsets),
-                "entries": binary_array(entries[chosen][order], offsets),
+                "fingerprints": binary_array(ordered.astype(np.uint32), offsets),
+                "entries": binary_array(entries[chosen], offsets),
             }
         )
 
 
-def _keep_shared(packets: pa.Table) -> pa.Table:
+def _keep_shared(group: tuple[pa.Scalar, pa.Scalar], packets: pa.Table) -> pa.Table:
+    """Drop the signatures of a single entry, and name each rare one by a hash of the entries that have it."""
+    bucket, salt = (value.as_py() for value in group)
     fingerprints = flat_bytes(packets["fingerprints"].combine_chunks())[0].view(np.uint32)
     entries = flat_bytes(packets["entries"].combine_chunks())[0].view(np.int64)
     tagged = np.sort(fingerprints.astype(np.uint64) << 32 | np.arange(len(entries), dtype=np.uint64))
-    fingerprints, entries = (tagged >> 32).astype(np.int64), entries[tagged.astype(np.uint32)]
-    runs = _run_lengths(fingerprints)
-    starts = np.cumsum(runs) - runs
-    is_shared = np.repeat(np.minimum.reduceat(entries, starts) != np.maximum.reduceat(entries, starts), runs)
-    bucket = pc.min(packets["bucket"]).as_py()
-    return pa.table({"signature": bucket << 32 | fingerprints[is_shared], "entry": entries[is_shared]})
+    runs = _run_lengths(tagged >> 32)
+    tagged = tagged[np.repeat(runs > 1, runs)]
+    recurring = pa.table({"fingerprint": (tagged >> 32).astype(np.int64), "entry": entries[tagged.astype(np.uint32)]})
+    listed = recurring.group_by("fingerprint", use_threads=False).aggregate([("entry", "distinct"), ("entry", "count")])
+    shared = listed.filter(pc.greater(pc.list_value_length(listed["entry_distinct"]), 1))
+    sizes = pc.list_value_length(shared["entry_distinct"]).to_numpy()
+    holders = pc.list_flatten(shared["entry_distinct"]).to_numpy()
+    holder_hash = np.add.reduceat(mix(holders.view(np.uint64)), offsets_of(sizes)[:-1]).view(np.int64)
+    is_rare = (shared["entry_count"].to_numpy() < FEW_ENTRIES) & (salt == 0)
+    names = np.where(is_rare, holder_hash, bucket << 32 | shared["fingerprint"].to_numpy())
+    return pa.table({"signature": np.repeat(names, sizes), "entry": holders, "is_rare": np.repeat(is_rare, sizes)})
 
 
 def _without_spare_signatures(shared: DataFrame, profiles: DataFrame) -> DataFrame:
     """Let each entry give up as many of its most frequent signatures as it can spare."""
     by_band = profiles.select("key", F.posexplode(F.array("spare_in_even_band", "spare_in_odd_band")))
     spares = by_band.groupBy((F.col("key") + F.col("pos")).alias("entry")).agg(F.min("col").alias("spare"))
-    needy = shared.groupBy("entry").agg(F.count("*").alias("shared")).join(spares, "entry").where("shared > spare")
-    counted = shared.join(shared.groupBy("signature").count(), "signature").join(needy, "entry")
-    rank = F.row_number().over(Window.partitionBy("entry").orderBy(F.desc("count"), "signature"))
-    kept = counted.withColumn("rank", rank).where("rank > spare")
+    counted = shared.join(per_key(shared, "signature", count=F.count("*")), "signature").join(spares, "entry")
+    most_frequent_first = Window.partitionBy("entry").orderBy(F.desc("count"), "signature")
+    so_far, in_all = (
+        F.sum("weight").over(most_frequent_first.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
+    kept = counted.withColumns({"so_far": so_far, "shared": in_all}).where("so_far > spare")
     return kept.select("signature", F.col("entry").bitwiseAND(-2).alias("key"), "shared")

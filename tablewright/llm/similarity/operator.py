@@ -5,8 +5,6 @@ Shingles are compared by their 64-bit hashes and texts by a 128-bit digest; othe
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from tablewright.llm.core.workers import spare_name, text_udf, with_fields
 from tablewright.llm.similarity.candidates import neighbourhoods, profile, text_key
 from tablewright.llm.similarity.shingles import ShingleSets, Similarity
 from tablewright.llm.similarity.verification import BLOCK_SHINGLES, verified_links
+from tablewright.operators.aggregates import per_key
 from tablewright.operators.components import roots_of
 from tablewright.sources.scratch import release, stage, stage_and_measure
 
@@ -23,15 +22,6 @@ from tablewright.sources.scratch import release, stage, stage_and_measure
 BROADCAST_KEYS = 1_000_000
 
 
-@dataclass(frozen=True)
-class _Graph:
-    """``rows`` has a row per document, ``nodes`` one per distinct candidate text, and ``links`` joins nodes."""
-
-    rows: DataFrame
-    nodes: DataFrame
-    links: DataFrame
-
-
 def jaccard_join(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -44,13 +34,9 @@ def jaccard_join(
     A text is represented by the lowest id among its copies. Links have ``left_id``, the not lower ``right_id``, and
     ``jaccard``; members have ``doc_id`` and ``representative_id``. A document without words represents itself.
     """
-    graph = _build_graph(docs, doc_id, text, similarity, True, block_shingles)
-    copies = graph.rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    ids = graph.nodes.join(copies, "digest").select("node", "id")
-    links = graph.links.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
-    ends = named(left_id=F.least("id", "other_id"), right_id=F.greatest("id", "other_id"))
-    members = graph.rows.join(copies, "digest", "left")
-    return links.select(*ends, "jaccard"), members.select("doc_id", F.coalesce("id", "doc_id").alias("representative_id"))
+    rows, links = _find_links(docs, doc_id, text, similarity, True, block_shingles)
+    members = _with_first(rows).select("doc_id", F.col("first.doc_id").alias("representative_id"))
+    return links.select(*named(left_id="other.doc_id", right_id="node.doc_id"), "jaccard"), members
 
 
 def near_duplicate_groups(
@@ -60,14 +46,14 @@ def near_duplicate_groups(
     similarity: Similarity = Similarity(),
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """Return for each row, in place of its columns, ``doc_id``, ``n_shingles``, ``component_id`` and ``group_size``.
+    """Return for each row, in place of its columns, ``doc_id``, ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the lowest id that links lead to, the row's own included. A null text or one without words
     has no shingles and links with nothing. Only texts link: rows that merely repeat an id do not, and a row with a
     null id joins its group without naming it.
     """
-    grouped = _with_groups(_build_graph(docs, doc_id, text, similarity, False, block_shingles))
-    return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "group_size")
+    rows, links = _find_links(docs, doc_id, text, similarity, False, block_shingles)
+    return _with_first(rows, links).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -78,9 +64,8 @@ def drop_near_duplicates(
     Null ids come last. Of rows with the same id the text's digest decides, and of rows with the same id and text
     any one stays. Rows without words belong to no group and all stay.
     """
-    grouped = _with_groups(_build_graph(docs, doc_id, text, similarity, False, BLOCK_SHINGLES))
-    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
-    tally = grouped.where("group_size > 1").groupBy("doc_id", "digest", is_first.alias("stays")).count()
+    grouped = _with_first(*_find_links(docs, doc_id, text, similarity, False, BLOCK_SHINGLES))
+    tally = grouped.where("has_company").groupBy("doc_id", "digest", (_node() == F.col("first")).alias("stays")).count()
     verdicts, measured = stage_and_measure(
         tally.where("NOT stays OR count > 1").drop("count"), rows=F.count("*"), repeated=F.count_if("stays")
     )
@@ -102,39 +87,44 @@ def _broadcast_if_few(keys: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(keys) if rows <= BROADCAST_KEYS else keys
 
 
-def _build_graph(
+def _node() -> Column:
+    """Name a row so that the lowest name is that of the row with the lowest id. A text goes by its lowest row."""
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "digest")
+
+
+def _find_links(
     docs: DataFrame, doc_id: str, text: str, similarity: Similarity, every_link: bool, block_shingles: int
-) -> _Graph:
-    """Read the documents three times: to measure their sets, to sign them, and to fetch those of the candidates."""
+) -> tuple[DataFrame, DataFrame]:
+    """Return a narrow row per document, and the links between texts.
+
+    The documents are read three times: to measure their sets, to sign them, and to fetch those of the candidates.
+    """
     spark = docs.sparkSession
     texts = docs.select(*named(doc_id=doc_id, text=text, key=text_key(text)))
     profiles = with_fields(texts.withColumn("digest", _digest("text")), profile(spark, "text", similarity))
     rows, measured = stage_and_measure(profiles.drop("text"), shingles=F.sum("n_shingles"))
-    candidates, count = neighbourhoods(texts, rows, measured["shingles"] or 0, similarity)
+    candidates = neighbourhoods(texts, rows, measured["shingles"] or 0, similarity)
 
     def shingle(batch: pa.Array) -> pa.Array:
         return ShingleSets.of(batch, similarity.words).to_arrow()
 
-    wanted = texts.join(_broadcast_if_few(candidates.select("key"), count), "key", "left_semi")
+    leaders = per_key(candidates, "key", leaders=F.sort_array(F.collect_list("leader")))
+    wanted = texts.join(_broadcast_if_few(leaders, candidates.count()), "key")
+    distinct = wanted.groupBy("text", "leaders").agg(*named(doc_id=F.min("doc_id"), key=F.min("key")))
     shingles = text_udf(spark, shingle, pa.list_(pa.int64()))("text")
-    described = named(node=F.monotonically_increasing_id(), digest=_digest("text"), shingles=shingles)
-    sets = stage(wanted.select("key", "text").distinct().select("key", *described))
-    nodes = stage(sets.select("key", "node", "digest", F.size("shingles").cast("long").alias("size")))
-    leaders = nodes.groupBy(F.col("key").alias("leader")).agg(F.min("node").alias("leader_node"))
-    members = candidates.join(nodes, "key").join(leaders, "leader").select(*named(leader="leader_node"), "node", "size")
-    links = verified_links(members, sets, similarity, every_link, block_shingles)
+    described = distinct.withColumns({"digest": _digest("text"), "shingles": shingles})
+    sized = named(node=_node(), size=F.size("shingles").cast("long"))
+    sets = stage(described.select("key", "leaders", "shingles", *sized))
+    members = sets.withColumn("leader", F.explode("leaders")).withColumn("is_leader", F.col("key") == F.col("leader"))
+    links = verified_links(members.drop("key", "leaders"), similarity, every_link, block_shingles)
     release(candidates, sets)
-    return _Graph(rows, nodes, links)
-
-
-def _with_groups(graph: _Graph) -> DataFrame:
-    """Add to each document its ``group_size`` and the id and digest of its group's ``first`` document."""
-    roots = graph.nodes.join(roots_of(graph.links), "node").select("digest", F.col("root").alias("node"))
-    merged = roots.join(graph.nodes.select("node", F.col("digest").alias("root_digest")), "node").drop("node")
-    itself = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "digest")
-    copies = graph.rows.where("n_shingles > 0").groupBy("digest").agg(*named(first=F.min(itself), copies=F.count("*")))
-    texts = copies.join(merged, "digest", "left").withColumn("group", F.coalesce("root_digest", "digest"))
-    groups = texts.groupBy("group").agg(*named(first=F.min("first"), group_size=F.sum("copies"))).where("group_size > 1")
-    by_text = stage(texts.select("digest", "group").join(groups, "group").drop("group"))
-    alone = {"first": F.coalesce("first", itself), "group_size": F.coalesce("group_size", F.lit(1))}
-    return graph.rows.join(by_text, "digest", "left").withColumns(alone)
+    return rows, links
+
+
+def _with_first(rows: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Add the node of the ``first`` row among each row's copies and all that ``links`` connect it with."""
+    rivals = rows.where("n_shingles > 0").select("digest", _node().alias("first"))
+    if links is not None:
+        rivals = rivals.union(roots_of(links).select("node.digest", "root"))
+    firsts = per_key(rivals, "digest", first=F.min("first"), has_company=F.count("*") > 1)
+    return rows.join(firsts.where("has_company"), "digest", "left").withColumn("first", F.coalesce("first", _node()))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.llm.similarity.shingles import Similarity
-from tablewright.sources.scratch import release, stage
+from tablewright.operators.aggregates import per_key
+from tablewright.operators.joins import union_all
+from tablewright.sources.scratch import release, stage, stage_and_count
 
 # A tile compares two blocks of about this many shingles. A set counts for some more, which bounds a block's sets too.
 BLOCK_SHINGLES = 2**18
@@ -18,88 +20,93 @@ SET_OVERHEAD = 256
 COLUMNS_AT_ONCE = 2048
 
 
-def verified_links(
-    members: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool, block_shingles: int = BLOCK_SHINGLES
-) -> DataFrame:
+def verified_links(members: DataFrame, similarity: Similarity, every_link: bool, block_shingles: int) -> DataFrame:
     """Return, staged, the links (``node``, ``other``, ``jaccard``) among the members of each neighbourhood.
 
-    ``members`` has ``leader``, ``node`` and ``size``, and ``sets`` has ``node`` and ``shingles``. Unless
-    ``every_link`` is wanted, links between sets that are connected anyway are neither looked for nor returned, so
-    a large group of near copies costs about one comparison a member.
+    ``members`` has ``leader``, ``node``, ``is_leader``, ``size`` and ``shingles``. Unless ``every_link`` is wanted,
+    the pairs only connect what links connect and have no ``jaccard``. Sets that both link to the leader are then not
+    compared, so a large group of near copies costs about one comparison a member.
     """
-    to_leader = stage(_compare_with_leader(members, sets, similarity))
-    direct = to_leader.where("linked").select("node", F.col("leader").alias("other"), "jaccard")
-    followers = to_leader.select("leader", "node", "size", (F.lit(every_link) | ~F.col("linked")).alias("open"))
-    hopeless = stage(_too_unlike_the_rest(followers, sets, similarity, block_shingles))
-    tiles = _tiles(followers.join(hopeless, ["leader", "node"], "left_anti"), sets, block_shingles)
+    totals = members.groupBy("leader").agg(*named(weight=F.sum(_weight()), smallest=F.min("size")))
+    large, count = stage_and_count(totals.where(F.col("weight") > block_shingles))
+    tiles = members.withColumns(dict.fromkeys(["low", "high", "block"], F.lit(0).cast("long")))
+    found, staged = [], [large]
+    if count:
+        followers = stage(_compare_with_leader(members.join(large, "leader"), similarity, every_link))
+        hopeful = stage(_with_enough_in_common(followers, similarity))
+        tiles = union_all([tiles.join(large, "leader", "left_anti"), _tiles(hopeful, block_shingles)])
+        found, staged = [followers.where("linked")], [large, followers, hopeful]
 
     def compare(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, similarity, every_link)
 
-    found = tiles.groupBy("leader", "low", "high").applyInArrow(compare, "node long, other long, jaccard double")
-    ends = named(node=F.greatest("node", "other"), other=F.least("node", "other"))
-    links = stage(direct.unionByName(found).select(*ends, "jaccard").distinct())
-    release(to_leader, hopeless)
+    pairs = members.select("node", *named(other="node", jaccard=F.lit(None).cast("double"))).schema
+    grouped = tiles.select("leader", "low", "high", "block", "node", "shingles").groupBy("leader", "low", "high")
+    link = named(node=F.greatest("node", "other"), other=F.least("node", "other"))
+    jaccard = F.when(F.lit(every_link), F.col("jaccard")).alias("jaccard")
+    links = stage(union_all([grouped.applyInArrow(compare, pairs), *found]).select(*link, jaccard).distinct())
+    release(*staged)
     return links
 
 
-def _compare_with_leader(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    leaders = sets.select(*named(leader="node", leader_shingles="shingles"))
-    pairs = members.where("node != leader").join(sets.select("node", "shingles"), "node").join(leaders, "leader")
-    common = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
-    counted = pairs.select("leader", "node", "size", *named(common=common, leader_size=F.size("leader_shingles")))
-    linked = similarity.links(F.col("common"), F.col("size"), F.col("leader_size"))
-    return counted.withColumns({"linked": linked, "jaccard": F.expr("common / (size + leader_size - common)")})
+def _weight() -> Column:
+    return F.col("size") + SET_OVERHEAD
 
 
-def _too_unlike_the_rest(followers: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """In large neighbourhoods, find the sets with so many shingles of their own that no other there can link to them.
+def _compare_with_leader(members: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+    """Tell whether each of the other members is ``linked`` to the leader, and whether it is still ``open``."""
+    own_set = F.min_by(F.struct(*named(other="node", other_size="size", other_shingles="shingles")), "node")
+    leaders = per_key(members.where("is_leader"), "leader", it=own_set).select("leader", "it.*")
+    pairs = members.join(leaders, "leader").where("node != other")
+    counted = pairs.withColumn("common", F.size(F.array_intersect("shingles", "other_shingles")).cast("long"))
+    linked = similarity.links(F.col("common"), F.col("size"), F.col("other_size"))
+    jaccard = F.expr("common / (size + other_size - common)")
+    return counted.drop("other_shingles").select("*", *named(linked=linked, open=~linked | every_link, jaccard=jaccard))
+
+
+def _with_enough_in_common(followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the sets with so many shingles of their own that no other follower of their leader can link to them.
 
     This spares pages that share a template, and little else, from being compared with one another.
     """
-    measures = named(weight=F.sum(F.col("size") + SET_OVERHEAD), smallest=F.min("size"), any_open=F.bool_or("open"))
-    large = followers.groupBy("leader").agg(*measures).where(F.col("any_open") & (F.col("weight") > block_shingles))
-    members = followers.join(large, "leader")
-    elements = members.join(sets.select("node", "shingles"), "node").withColumn("shingle", F.explode("shingles"))
-    holders = elements.groupBy("leader", "shingle").agg(*named(holders=F.count("*"), node=F.min("node")))
-    own = holders.where("holders = 1").groupBy("leader", "node").agg(F.count("*").alias("own"))
-    common = F.col("size") - F.col("own")
+    tagged = followers.withColumn("tag", F.xxhash64("node"))
+    elements = tagged.select("leader", "tag", F.explode("shingles").alias("shingle"))
+    holders = elements.groupBy("leader", "shingle").agg(*named(holders=F.count("*"), tag=F.min("tag")))
+    own = holders.where("holders = 1").groupBy("leader", "tag").agg(F.count("*").alias("own"))
+    common = F.col("size") - F.zeroifnull("own")
     may_link = similarity.links(common, F.col("size"), F.greatest(common, "smallest"))
-    return members.join(own, ["leader", "node"]).where(~may_link).select("leader", "node")
+    return tagged.join(own, ["leader", "tag"], "left").where(may_link)
 
 
-def _tiles(followers: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles(followers: DataFrame, block_shingles: int) -> DataFrame:
     """Deal each neighbourhood into blocks, the open sets first, and pair every open block with all blocks."""
-    weight, is_open = F.col("size") + SET_OVERHEAD, F.col("open")
+    is_open = F.col("open")
     blocks = named(
-        open_blocks=F.ceil(F.sum(F.when(is_open, weight).otherwise(0)) / block_shingles),
-        settled_blocks=F.ceil(F.sum(F.when(is_open, 0).otherwise(weight)) / block_shingles),
-        is_small=F.sum(weight) <= block_shingles,
-        followers=F.count("*"),
-    )
-    sized = followers.groupBy("leader").agg(*blocks).where("open_blocks > 0 AND followers > 1")
-    block = F.expr(
-        "CASE WHEN is_small THEN 0 WHEN open THEN pmod(xxhash64(node), open_blocks) "
-        "ELSE open_blocks + pmod(xxhash64(node), settled_blocks) END"
+        open_blocks=F.ceil(F.sum(F.when(is_open, _weight()).otherwise(0)) / block_shingles),
+        settled_blocks=F.ceil(F.sum(F.when(is_open, 0).otherwise(_weight())) / block_shingles),
     )
-    partners = F.expr("sequence(0, if(is_small, 1, open_blocks + if(open, settled_blocks, 0)) - 1)")
-    placed = followers.join(sized, "leader").join(sets.select("node", "shingles"), "node")
-    paired = placed.select("leader", "node", "shingles", *named(block=block, partner=F.explode(partners)))
+    sized = stage(followers.groupBy("leader").agg(*blocks).where("open_blocks > 0"))
+    block = F.expr("if(open, pmod(xxhash64(node), open_blocks), open_blocks + pmod(xxhash64(node), settled_blocks))")
+    partner = F.expr("explode(sequence(0, open_blocks + if(open, settled_blocks, 0) - 1))")
+    paired = followers.join(sized, "leader").select("leader", "node", "shingles", *named(block=block, partner=partner))
     return paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
 
 def _links_in_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
-    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
-    nodes, blocks, sets = tile["node"].to_numpy(), tile["block"].to_numpy(), tile["shingles"].combine_chunks()
+    tile = tile.sort_by("block")
+    nodes, blocks, sets = tile["node"], tile["block"].to_numpy(), tile["shingles"].combine_chunks()
     sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
     left, right = np.flatnonzero(blocks == blocks[0]), np.flatnonzero(blocks == blocks[-1])
     common = _intersection_sizes(sets, sizes, left, right)
     rows, columns = np.nonzero(similarity.links(common, sizes[left, None], sizes[right]) & (left[:, None] < right))
-    if not every_link:
-        needed = _spanning_forest(left[rows], right[columns], len(nodes))
-        rows, columns = rows[needed], columns[needed]
     one, other, common = left[rows], right[columns], common[rows, columns]
-    return pa.table({"node": nodes[one], "other": nodes[other], "jaccard": common / (sizes[one] + sizes[other] - common)})
+    if every_link:
+        jaccard = common / (sizes[one] + sizes[other] - common)
+    else:
+        root = _roots(one, other, len(nodes))
+        one = np.flatnonzero(root != np.arange(len(nodes)))
+        other, jaccard = root[one], pa.nulls(len(one), pa.float64())
+    return pa.table({"node": nodes.take(one), "other": nodes.take(other), "jaccard": jaccard})
 
 
 def _intersection_sizes(sets: pa.ListArray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -117,14 +124,12 @@ def _intersection_sizes(sets: pa.ListArray, sizes: np.ndarray, left: np.ndarray,
     return common
 
 
-def _spanning_forest(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
-    """Pick edges that connect all that the given ones do: each tree joins a lower one until none has an edge to any."""
-    root, chosen, edges = np.arange(nodes), [np.zeros(0, np.int64)], np.arange(len(one))
-    while len(edges := edges[root[one[edges]] != root[other[edges]]]):
-        ends = root[one[edges]], root[other[edges]]
-        trees, first = np.unique(np.maximum(*ends), return_index=True)
-        chosen.append(edges[first])
-        root[trees] = np.minimum(*ends)[first]
+def _roots(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+    """Label nodes by the lowest that edges lead to: each tree joins a lower one until none has an edge to another."""
+    root = np.arange(nodes)
+    while (crosses := root[one] != root[other]).any():
+        one, other = root[one[crosses]], root[other[crosses]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
         while (root[root] != root).any():
             root = root[root]
-    return np.concatenate(chosen)
+    return root

@@ -38,10 +38,8 @@ def brute_force_groups(rows):
     ids = defaultdict(list)
     for (key, _), it in zip(rows, group):
         ids[it].append(key)
-    return [
-        (key, len(shingles_of(text)), min(set(ids[it]) - {None}, default=None), len(ids[it]))
-        for (key, text), it in zip(rows, group)
-    ]
+    lowest = [min(set(ids[it]) - {None}, default=None) for it in group]
+    return [(key, len(shingles_of(text)), component) for (key, text), component in zip(rows, lowest)]
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +83,8 @@ def test_sets_at_the_threshold_share_more_signatures_than_either_can_spare(perce
             sets = np.delete(union, shuffled[:split]), np.delete(union, shuffled[split:])
             by_band = defaultdict(list)
             for signed in scheme.sign(ShingleSets(np.concatenate(sets), np.array(list(map(len, sets))))):
-                for band, spare, values in zip(signed.band, signed.spare, np.split(signed.values, np.cumsum(signed.counts))):
+                each_own = np.split(signed.values, np.cumsum(signed.counts))
+                for band, spare, values in zip(signed.band, signed.spare, each_own):
                     by_band[band].append((set(values.tolist()), spare))
             met = [entries for entries in by_band.values() if len(entries) == 2]
             assert any(len(left & right) > max(one, other) for (left, one), (right, other) in met)
@@ -94,7 +93,8 @@ def test_sets_at_the_threshold_share_more_signatures_than_either_can_spare(perce
 def test_groups_match_brute_force_in_small_tiles_and_without_broadcasts(spark, corpus, monkeypatch):
     monkeypatch.setattr(operator, "BROADCAST_KEYS", 0)
     long = prose(random.Random(3), 160_000)
-    rows = [*corpus, corpus[7], (7, "another text"), (None, "many copies"), (None, "alone"), (900, long), (901, long[999:])]
+    rows = [*corpus, corpus[7], (7, "another text"), (None, "many copies"), (None, "alone")]
+    rows += [(900, long), (901, long[999:])]
     assert_same_rows(near_duplicate_groups(frame(spark, rows), block_shingles=5000), brute_force_groups(rows))
 
 
@@ -102,7 +102,8 @@ def test_the_join_loses_no_link_between_different_texts(spark, corpus):
     links, members = jaccard_join(frame(spark, corpus), block_shingles=20_000)
     first = {text: key for key, text in reversed(corpus) if shingles_of(text)}
     distinct = sorted((key, text) for text, key in first.items())
-    assert_same_rows(links, [(distinct[one][0], distinct[other][0], it) for one, other, it in brute_force_links(distinct)])
+    expected = [(distinct[one][0], distinct[other][0], it) for one, other, it in brute_force_links(distinct)]
+    assert_same_rows(links, expected)
     assert_same_rows(members, [(key, first.get(text, key)) for key, text in corpus])
 
 
