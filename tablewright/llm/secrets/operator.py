@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.llm.core.workers import spare_name
-from tablewright.llm.secrets.features import CANDIDATE_PATTERN
+from tablewright.llm.secrets.features import CANDIDATE_PATTERN, CONTEXT_CHARACTERS
 from tablewright.llm.secrets.model import SecretModel
 
 THRESHOLD = 0.5
@@ -61,13 +61,20 @@ def _with_scored_candidates(
     values, gaps, scores = spare_name(), spare_name(), spare_name()
     origin = F.col(path).cast("string") if path else F.lit("")
 
-    def describe(value: Column, number: Column) -> Column:
-        return model.features(value, F.get(gaps, number), F.get(gaps, number + 1), origin)
+    def with_context(value: Column, number: Column) -> Column:
+        """A neighbouring word may be a candidate too, such as a long name in capitals."""
+        before = F.concat_ws("", F.get(gaps, number - 1), F.get(values, number - 1), F.get(gaps, number))
+        after = F.concat_ws("", F.get(gaps, number + 1), F.get(values, number + 1))
+        reach = F.lit(CONTEXT_CHARACTERS)
+        return F.struct(*named(value=value, before=F.right(before, reach), after=F.left(after, reach)))
+
+    def describe(candidate: Column) -> Column:
+        return model.features(candidate["value"], candidate["before"], candidate["after"], origin)
 
     judged = (
         docs.withColumn(values, F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE_PATTERN), 0))
         .withColumn(gaps, F.split(F.when(F.size(values) > 0, F.col(text)).otherwise(""), CANDIDATE_PATTERN))
-        .withColumn(scores, F.transform(values, describe))
+        .withColumn(scores, F.transform(F.transform(values, with_context), describe))
         .withColumn(scores, F.expr(f"transform({scores}, features -> {model.score_sql('features')})"))
     )
     return judged, values, gaps, scores
