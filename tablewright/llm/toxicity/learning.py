@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ from tablewright.functions.columns import named
 from tablewright.llm.core.sampling import bounded_sample
 from tablewright.llm.toxicity.lexicon import ENGLISH, PLAIN_WEIGHT, STEM_LENGTHS, STEM_MARK, Lexicon
 from tablewright.llm.toxicity.operator import THRESHOLD
-from tablewright.sources.scratch import release, stage
+from tablewright.sources.scratch import release, stage, stage_and_measure
 
 MAX_EXAMPLES = 10_000
 MAX_CANDIDATES = 5_000
@@ -23,6 +24,8 @@ WORD_PATTERN = r"[\p{L}\p{N}]++(?:'[\p{L}\p{N}]++)*+"
 # A term's precision is its hits in toxic examples over all its hits and this many imagined clean ones.
 DOUBT = 3
 LEAST_PRECISION = 0.3
+# The least log-likelihood ratio of a term's hits against chance. Few of many thousand innocent terms reach it.
+LEAST_SURPRISE = 9.0
 # A toxic example counts as explained by this many sure hits, and gives no more support than that to any one word.
 HITS_TO_EXPLAIN = 3
 # How sharply the fit tells evidence above the threshold from evidence below it, and how firmly weights are held.
@@ -45,21 +48,24 @@ def learn_lexicon(
     out the ordinary rare words of such examples. Their weights are then fitted together.
 
     Labels that are null, or have no id or no text, are ignored. Of several labels or texts for one id the highest
-    counts, and copies of a text count once. Without a toxic example, ``base`` is returned.
+    counts, and copies of a text count once. Without examples of both kinds, ``base`` is returned.
     """
     known = labels.select(*named(id=doc_id, toxic=F.col(label).cast("int") > 0)).dropna()
     chosen = bounded_sample(known.groupBy("id").agg(F.max("toxic").alias("toxic")), max_examples, "id")
     texts = docs.select(*named(id=doc_id, text=text)).where("text != ''").join(F.broadcast(chosen), "id")
     texts = texts.groupBy("id", "toxic").agg(F.max("text").alias("text"))
-    examples = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    examples = texts.groupBy(F.xxhash64("text").alias("example")).agg(*named(toxic=F.max("toxic"), text=F.max("text")))
     plain = F.replace(F.lower(F.make_valid_utf8("text")), F.lit("’"), F.lit("'"))
-    split = named(example=F.xxhash64("text"), words=F.regexp_extract_all(plain, F.lit(WORD_PATTERN), 0))
-    words = examples.select("toxic", *split).select("example", "toxic", F.explode("words").alias("word"))
-    counts = stage(words.groupBy("example", "toxic", "word").count())
+    words = examples.withColumn("word", F.explode(F.regexp_extract_all(plain, F.lit(WORD_PATTERN), 0)))
+    by_example = words.groupBy("example", "toxic", "word").count()
+    counts, measured = stage_and_measure(by_example, toxic_share=F.avg(F.col("toxic").cast("int")))
+    if measured["toxic_share"] in (None, 0, 1):
+        release(counts)
+        return base
     vocabulary = stage(_words_of_best_terms(counts, base))
     hits = counts.join(vocabulary, "word", "left_semi").toArrow()
     hits = hits.sort_by([("word", "ascending"), ("example", "ascending")])
-    insults = _fit(hits, _select(hits, vocabulary.toArrow()), base) if pc.any(hits["toxic"]).as_py() else {}
+    insults = _fit(hits, _select(hits, vocabulary.toArrow(), measured["toxic_share"]), base)
     release(counts, vocabulary)
     return base.with_insults(insults)
 
@@ -81,7 +87,7 @@ def _words_of_best_terms(counts: DataFrame, base: Lexicon) -> DataFrame:
     return matches.join(F.broadcast(best), "term")
 
 
-def _select(hits: pa.Table, vocabulary: pa.Table) -> dict[str, np.ndarray]:
+def _select(hits: pa.Table, vocabulary: pa.Table, toxic_share: float) -> dict[str, np.ndarray]:
     """Choose terms, and return for each the rows of ``hits`` with the words that it is the first to match."""
     example = pc.dictionary_encode(hits["example"].combine_chunks()).indices.to_numpy()
     is_toxic, count = hits["toxic"].to_numpy(), np.minimum(hits["count"].to_numpy(), HITS_TO_EXPLAIN)
@@ -93,14 +99,22 @@ def _select(hits: pa.Table, vocabulary: pa.Table) -> dict[str, np.ndarray]:
     for it in sorted(candidates, key=_most_trusted_first):
         rows = np.array(sorted(row for word in it["word_list"] for row in unmatched[word]), np.int64)
         helped = rows[is_toxic[rows] & (explained[example[rows]] < HITS_TO_EXPLAIN)]
-        is_precise = count[rows[is_toxic[rows]]].sum() >= LEAST_PRECISION * (count[rows].sum() + DOUBT)
-        if it["is_given"] or (is_precise and len(set(example[helped])) > 1):
+        is_telling = _is_telling(count[rows[is_toxic[rows]]].sum(), count[rows].sum(), toxic_share)
+        if it["is_given"] or (is_telling and len(set(example[helped])) > 1):
             chosen[it["term"]] = rows
             np.add.at(explained, example[rows], it["precision"] * count[rows])
             unmatched.update(dict.fromkeys(it["word_list"], ()))
     return chosen
 
 
+def _is_telling(support: int, hits: int, toxic_share: float) -> bool:
+    """Tell whether ``support`` of so many ``hits`` is both precise enough and too much to be chance."""
+    if support < max(LEAST_PRECISION * (hits + DOUBT), toxic_share * hits):
+        return False
+    outcomes = (support, toxic_share), (hits - support, 1 - toxic_share)
+    return sum(seen * math.log(seen / hits / share) for seen, share in outcomes if seen) >= LEAST_SURPRISE
+
+
 def _most_trusted_first(candidate: dict) -> tuple:
     """Of equally precise terms, prefer the one that matches least: a word to a stem, and a long stem to a short one."""
     term = candidate["term"]
