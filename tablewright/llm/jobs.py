@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a whole table of a data folder, with the settings for production."""
+"""The corpus operators as jobs over whole tables of a data folder, with the settings for production."""
 
 from __future__ import annotations
 
@@ -17,6 +17,18 @@ from tablewright.llm.tokens import PieceVocabulary, count_tokens, tokenizer_file
 from tablewright.llm.toxicity import THRESHOLD, Lexicon, learn_lexicon, score_toxicity
 from tablewright.sources.scratch import new_folder
 
+__all__ = [
+    "benchmark_contamination",
+    "document_shards",
+    "near_duplicates",
+    "nearest_neighbours",
+    "packed_token_matrices",
+    "secret_scan",
+    "sequence_packing",
+    "token_counts",
+    "toxicity_scores",
+]
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten consecutive words of a test item, and name those items.
