@@ -43,12 +43,12 @@ def transfer_net_settlement(spark: SparkSession, data_dir: str, output_dir: str
     """Settle two batches by net effect, each wholly or not at all, and show their effect on every account.
 
     Batch 'all' has every valid transfer; 'covered' only those of senders who can pay for all they send
-    without counting on what they receive. Invalid transfers go to ``transfer_quarantine``.
+    without counting on what they receive. Invalid transfers go to ``netted_transfer_quarantine``.
     """
     accounts = _accounts(read_table(spark, data_dir, "shop_customer"))
     requests = validate_transfers(_requests(spark, data_dir).distinct(), accounts)
     with TableStore(spark, output_dir).publish() as draft:
-        valid = draft.route("transfer", requests, "refusal")
+        valid = draft.route("netted_transfer", requests, "refusal")
         spare = (F.max("opening_cents") - F.sum("amount_cents")).alias("spare")
         short_senders = stage(valid.groupBy("from_account").agg(spare).where("spare < 0"))
         batches = {"all": valid, "covered": valid.join(short_senders, "from_account", "left_anti")}

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.compare import row_hash
+from tablewright.session import run_concurrently
 from tablewright.sources.store import Draft, TableStore, Version
 
 _BATCHES, _KEYS = "applied_batches", "highest_keys"
@@ -19,11 +21,16 @@ def apply_once(store: TableStore, table: str, job: str, batch: DataFrame, change
     A batch is recognised by its distinct rows, wherever they come from. That is noted in the same version as the
     change, so a rerun after a stop at any point applies it exactly once. Returns the version then current.
     """
-    name = f"{job} {batch.agg(F.sum_distinct(row_hash(batch))).first()[0]}"
-    if name not in store.version().notes.get(_BATCHES, {}).get(table, []):
+
+    @cache
+    def name() -> str:
+        return f"{job} {batch.agg(F.sum_distinct(row_hash(batch))).first()[0]}"
+
+    applied = store.version().notes.get(_BATCHES, {}).get(table, [])
+    if not applied or name() not in applied:
         with store.publish() as draft:
-            change(draft)
-            draft.notes.setdefault(_BATCHES, {}).setdefault(table, []).append(name)
+            run_concurrently(store.spark, name, lambda: change(draft))
+            draft.notes.setdefault(_BATCHES, {})[table] = [*applied, name()]
     return store.version()
 
 
