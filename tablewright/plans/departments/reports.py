@@ -12,6 +12,7 @@ from tablewright.functions.numeric import (
     hundredths,
     rounded_percent,
     rounded_quotient,
+    rounded_ratio,
     truncated_quotient,
 )
 from tablewright.functions.ordering import desc, sort_position
@@ -52,10 +53,10 @@ def department_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     described = students.select("student_id", *named(top_student=full_name(), top_gpa="gpa"))
     overview = department_names(spark, data_dir).join(summary.join(described, "student_id"), "dept_id", "left")
     return report(
-        with_overall(overview, summary, overall_avg=rounded_ratio(F.sum("points"), F.sum("graded"), 2)),
+        with_overall(overview, summary, overall_avg=rounded_ratio(F.sum("points"), F.sum("graded") * 100, 2)),
         "dept_id",
         "dept_name",
-        *named(students=F.zeroifnull("students"), dept_avg=rounded_ratio("points", "graded", 2)),
+        *named(students=F.zeroifnull("students"), dept_avg=rounded_ratio("points", F.col("graded") * 100, 2)),
         "overall_avg",
         "top_student",
         "top_gpa",
