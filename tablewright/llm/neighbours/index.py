@@ -19,14 +19,15 @@ from tablewright.llm.core.words import offsets_of, places_within
 from tablewright.llm.core.workers import ship_package
 from tablewright.llm.neighbours.quantiser import Quantiser
 from tablewright.llm.neighbours.reranking import matrix_of, nearest_in_block
+from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import release, stage, stage_and_count
 
 TRAINING_VECTORS = 50_000
 # With at most this many centroids a half, the table of cell sizes that is collected and broadcast stays within 8 MB.
 MAX_CENTROIDS = 1024
 ENTRIES_PER_CELL = 8
-# A task reranks a block of about this many entries for a batch of about this many queries.
-BLOCK_ENTRIES = 8192
+# A task reranks a block of entries, between these sizes, for a batch of about this many queries.
+SMALLEST_BLOCK, LARGEST_BLOCK = 256, 8192
 BATCH_QUERIES = 8192
 CALIBRATION_QUERIES = 200
 
@@ -42,7 +43,7 @@ class MultiIndex:
     entries: DataFrame
     quantiser: Quantiser
     cell_sizes: np.ndarray
-    block_entries: int = BLOCK_ENTRIES
+    block_entries: int
     batch_queries: int = BATCH_QUERIES
 
     @classmethod
@@ -66,7 +67,8 @@ class MultiIndex:
         entries = stage(usable.withColumns({"cell": cell_of("vector"), "salt": F.monotonically_increasing_id()}))
         counted, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(quantiser.cells, np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        return cls(entries, quantiser, sizes)
+        even_share = count // shuffle_partitions(rows.sparkSession) + 1
+        return cls(entries, quantiser, sizes, min(max(even_share, SMALLEST_BLOCK), LARGEST_BLOCK))
 
     def search(
         self, queries: DataFrame, k: int, candidates: int | None, key: str = "vec_id", vector: str = "embedding"
@@ -91,7 +93,11 @@ class MultiIndex:
         def rerank(probes: pa.Table, entries: pa.Table) -> pa.Table:
             return nearest_in_block(probes, entries, k, dimension)
 
-        tiles = probes.groupBy("block", "batch").cogroup(entries.groupBy("block", "batch"))
+        # A tile is much work for its bytes, so the number of tasks is stated rather than left to their size.
+        tasks = min(blocks * batches, 4 * shuffle_partitions(queries.sparkSession))
+        tile = F.col("block") * batches + F.col("batch")
+        left, right = (side.withColumn("tile", tile).repartition(tasks, "tile") for side in (probes, entries))
+        tiles = left.groupBy("tile").cogroup(right.groupBy("tile"))
         found = tiles.applyInArrow(rerank, "query_id long, query_hash long, vec_id long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy("score", "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -150,8 +156,7 @@ class MultiIndex:
                     yield repeated.append_column("block", pa.array(blocks)).append_column("cells", lists)
 
         columns = ", ".join(f"{name} {kind}" for name, kind in queries.dtypes)
-        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = queries.repartition(partitions, "query_hash")
+        spread = queries.repartition(shuffle_partitions(queries.sparkSession), "query_hash")
         return spread.mapInArrow(probe, f"{columns}, block long, cells array<int>")
 
 

@@ -23,8 +23,9 @@ def nearest_in_block(probes: pa.Table, entries: pa.Table, k: int, dimension: int
     for query_id, query, probed in queries:
         rows = _rows_in(cells, probed.values.to_numpy()) if probed.is_valid else np.arange(len(ids))
         rows = rows[ids[rows] != query_id]
-        differences = vectors[rows] - query
-        distances = np.sqrt(np.square(differences, out=differences).sum(axis=1))
+        differences = vectors.take(rows, axis=0)
+        differences -= query
+        distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
         close = np.flatnonzero(distances <= np.partition(distances, k)[k]) if len(rows) > k else np.arange(len(rows))
         best = close[np.lexsort((ids[rows[close]], distances[close]))[:k]]
         found.append(ids[rows[best]])
