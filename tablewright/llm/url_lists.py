@@ -69,10 +69,13 @@ def judge_captures(
     the longest path, then ``block`` before ``allow``, then the first list name. The verdict is that rule's action,
     ``unlisted`` without one, or ``invalid`` if the time or the host is missing. Repeated captures each keep their row.
     """
-    rules, depth = stage_and_measure(intervals, segments=F.max(F.size(F.split("pattern", "/"))) - 1)
+    parts = F.split("pattern", "/")
+    deepest = {"labels": F.max(F.size(F.split(parts[0], r"\."))), "segments": F.max(F.size(parts)) - 1}
+    rules, depth = stage_and_measure(intervals, **deepest)
     site, moment, ruling = spare_name(), spare_name(), spare_name()
-    # No rule looks further into a path than the deepest pattern does, so captures that agree so far share a verdict.
-    place = F.concat_ws("/", host_of(F.col(url)), F.slice(segments_of(F.col(url)), 1, depth["segments"] or 0))
+    # No rule looks further into a host or path than the deepest does, so captures that agree so far share a verdict.
+    domain = F.substring_index(host_of(F.col(url)), ".", -(depth["labels"] or 1))
+    place = F.concat_ws("/", domain, F.slice(segments_of(F.col(url)), 1, depth["segments"] or 0))
     is_valid = F.coalesce((host_of(F.col(url)) != "") & F.isnotnull(fetched_at), F.lit(False))
     when = F.col(fetched_at).cast(rules.schema["valid_from"].dataType)
     visits = captures.where(is_valid).select(*named(site=place, moment=when)).distinct()

@@ -74,7 +74,7 @@ def test_odd_captures_and_clashing_columns(spark):
     verdicts = [
         (" HTTPS://good.example:pw@WWW.Bad.Example.:8080/a b#c ", 1, "block"),
         ("bad.example:80", 1, "block"),
-        ("//bad.example/" + "long/" * 50_000, 1, "block"),
+        ("//" + "long." * 50_000 + "bad.example/" + "long/" * 50_000, 1, "block"),
         ("http://[::1]:80/", 1, "block"),
         ("http://bad.example", 0, "unlisted"),
         ("http://bad.example", 2, "unlisted"),
