@@ -6,11 +6,13 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright import get_session
 from tablewright.llm.core.tables import read_corpus_table
 from tablewright.llm.core.workers import spare_name
 from tablewright.llm.decontamination import decontaminate
@@ -74,3 +76,11 @@ def _edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> Data
     edited = edit(docs.withColumn(original, F.col("text")))
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
     return edited.withColumn("n_chars", n_chars).drop(original)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with the documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    run(get_session(), args.input).write.parquet(args.output)
