@@ -1,4 +1,4 @@
-"""Bulk edits of the catalog. They start from the input and publish a new version, so reruns are harmless."""
+"""Bulk edits of the catalog. They work on the products in their output folder, or else on the input's."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from tablewright.functions.numeric import truncated_quotient
 from tablewright.operators.compare import changes_between
 from tablewright.operators.merge import update_where
 from tablewright.operators.reshape import report
-from tablewright.sources.store import TableStore
-from tablewright.sources.tables import read_stored, read_table
+from tablewright.sources.history import apply_once
+from tablewright.sources.store import Draft, TableStore
+from tablewright.sources.tables import read_current, read_table
 
 LAPTOP_RISE_PERCENT = 10
 MICE_WITHDRAWN = 5
@@ -29,10 +30,19 @@ def update_prices_and_stock(products: DataFrame) -> DataFrame:
     return update_where(products, is_mouse & ~is_short, stock_qty=stock - MICE_WITHDRAWN)
 
 
-def product_price_stock_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise laptop prices, deactivate sold-out products, then withdraw mice from stock where there are enough."""
-    updated = update_prices_and_stock(read_stored(spark, data_dir, "shop_product"))
-    written = TableStore(spark, output_dir).replace("shop_product", updated)
+def product_price_stock_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, occasion: str = "first"
+) -> DataFrame:
+    """Raise laptop prices, deactivate sold-out products, then withdraw mice from stock where there are enough.
+
+    An output folder is updated once per ``occasion``, so a rerun raises no price twice.
+    """
+
+    def change(draft: Draft) -> None:
+        draft.replace("shop_product", update_prices_and_stock(read_current(draft, data_dir, "shop_product")))
+
+    order = spark.range(1).select(F.lit(occasion).alias("occasion"))
+    written = apply_once(TableStore(spark, output_dir), "shop_product", "update", order, change).read("shop_product")
     return written.select("product_id", "category", "price_cents", "stock_qty", "is_active", "stock_refused")
 
 
@@ -58,8 +68,8 @@ def edit_specs(products: DataFrame) -> DataFrame:
 
 def catalog_spec_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Edit all JSON specifications in bulk, and return the stored documents with the fields that were edited."""
-    edited = edit_specs(read_stored(spark, data_dir, "shop_product"))
-    written = TableStore(spark, output_dir).replace("shop_product", edited)
+    with TableStore(spark, output_dir).publish() as draft:
+        written = draft.replace("shop_product", edit_specs(read_current(draft, data_dir, "shop_product")))
     spec = F.col("spec")
     return report(
         documents.with_json_object(written, "specs", "spec"),

@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 from tablewright.cli import main
 from tablewright.operators.constraints import ConstraintError
 from tablewright.operators.merge import update_where
-from tablewright.plans import accounts, changes, departments, enrollments, events, maintenance, orders, students
+from tablewright.plans import (
+    accounts,
+    changes,
+    departments,
+    enrollments,
+    events,
+    maintenance,
+    orders,
+    products,
+    students,
+)
 from tablewright.plans.changes.sync import AUDIT_ARCHIVE, AUDIT_LOG, sync_batch
 from tablewright.plans.events.load import read_events
 from tablewright.plans.students.directory import find_students
@@ -105,6 +115,18 @@ def test_load_intake_purge_and_intake_keep_every_column_and_book_nothing_twice(s
     assert_same_rows(store.read("purchase_quarantine").select("source_event_id", "refusal"), [(12, "missing_customer")])
 
 
+def test_product_updates_build_on_the_loaded_table_and_on_each_other(spark, tmp_path, output_dir):
+    laptop = {"product_name": "Slate", "category": "Laptop", "specs": "{}"}
+    rows = [laptop | {"product_id": 1, "price_cents": 1000}, laptop | {"product_id": 2, "price_cents": 0}]
+    raw = write_tables(tmp_path / "raw", shop_product=rows)
+    maintenance.shop_database_load(spark, raw, output_dir)
+    for occasion in ("spring", "spring", "autumn"):
+        products.product_price_stock_update(spark, raw, output_dir, occasion)
+    products.catalog_spec_edits(spark, raw, output_dir)
+    stored = read_table(spark, output_dir, "shop_product").select("price_cents", "specs")
+    assert_same_rows(stored, [(1210, '{"ram":64,"warranty":"3 years"}')])
+
+
 def test_a_second_batch_of_transfers_opens_with_the_balances_of_the_first(spark, tmp_path, output_dir):
     customers = [{"customer_id": 1, "balance_cents": 10}, {"customer_id": 2, "balance_cents": 0}]
     for number, (key, amount) in enumerate([(1, 7), (2, 7), (3, 3), (1, 7)]):
