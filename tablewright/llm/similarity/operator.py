@@ -65,10 +65,9 @@ def drop_near_duplicates(
     any one stays. Rows without words belong to no group and all stay.
     """
     grouped = _with_first(*_find_links(docs, doc_id, text, similarity, False, BLOCK_SHINGLES))
-    tally = grouped.where("has_company").groupBy("doc_id", "digest", (_node() == F.col("first")).alias("stays")).count()
-    verdicts, measured = stage_and_measure(
-        tally.where("NOT stays OR count > 1").drop("count"), rows=F.count("*"), repeated=F.count_if("stays")
-    )
+    tally = grouped.where("has_company").groupBy(*named(node=_node(), stays=_node() == F.col("first"))).count()
+    affected = tally.where("NOT stays OR count > 1").select("node.doc_id", "node.digest", "stays")
+    verdicts, measured = stage_and_measure(affected, rows=F.count("*"), repeated=F.count_if("stays"))
     known_id, digest, stays = helpers = [spare_name() for _ in verdicts.columns]
     is_same = F.col(doc_id).eqNullSafe(F.col(known_id)) & (_digest(text) == F.col(digest))
     judged = docs.join(_broadcast_if_few(verdicts.toDF(*helpers), measured["rows"]), is_same, "left")
