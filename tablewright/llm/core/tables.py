@@ -1,8 +1,9 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder, and the key by which results find their way back to texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.sources.tables import table_path
 
@@ -18,3 +19,8 @@ SCHEMAS = {
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as it is stored. It needs the columns that ``SCHEMAS`` names, and may have more."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def text_digest(text: str) -> Column:
+    """Return 16 bytes that stand for a text and all its exact copies, or null for a null text."""
+    return F.unhex(F.md5(text))

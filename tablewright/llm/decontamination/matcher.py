@@ -48,7 +48,7 @@ class ItemMatcher:
         self._automaton = SuffixAutomaton(items, window)
 
     def match(self, texts: pa.Array, earlier: pa.StructArray | None = None) -> pa.StructArray:
-        """Return the ``MATCHES`` of each text, together with ``earlier`` ones against other items."""
+        """Return the ``MATCHES`` of each text, together with ``earlier`` ones against other items, null for none."""
         words = normalised_words(texts)
         numbers = pc.index_in(words.to_arrow(), self._vocabulary).fill_null(-1).to_numpy().astype(np.int64)
         starts, ends = self._stretches(numbers, words)
@@ -64,8 +64,8 @@ class ItemMatcher:
                 spans[owner] += found
                 item_ids[owner] |= ids
         if earlier is not None:
-            longest = np.maximum(longest, earlier.field("longest_match").to_numpy())
-            for owner in np.flatnonzero(earlier.field("n_hit")).tolist():
+            longest = np.maximum(longest, pc.struct_field(earlier, "longest_match").fill_null(0).to_numpy())
+            for owner in np.flatnonzero(pc.list_value_length(pc.struct_field(earlier, "spans")).fill_null(0)).tolist():
                 spans[owner] += [(span["start"], span["end"]) for span in earlier[owner]["spans"].as_py()]
                 item_ids[owner].update(earlier[owner]["item_ids"].as_py())
         merged = [_merge(spans.get(owner, ())) for owner in range(len(texts))]

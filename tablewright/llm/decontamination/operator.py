@@ -1,16 +1,20 @@
-"""Benchmark decontamination as a scan: the automaton goes to the documents, which are never shuffled."""
+"""Benchmark decontamination as a scan: the automaton of the test items goes to the documents."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import named
+from tablewright.llm.core.tables import text_digest
 from tablewright.llm.core.workers import spare_name, text_udf, with_fields
 from tablewright.llm.decontamination.matcher import MATCHES, ItemMatcher, cut_spans
+from tablewright.operators.joins import union_all
 from tablewright.operators.windows import SlicedWindow, running_sum
 from tablewright.sources.scratch import release, stage
 
@@ -37,15 +41,15 @@ def find_contamination(
     without their end; ``n_hit``, the words in them; ``item_ids``, sorted as strings; and ``longest_match``, the most
     consecutive words shared with one item, even if too few for a window.
 
-    One automaton holds ``automaton_text_bytes`` of items, and at most one item more. A larger benchmark takes a
-    pass over the documents per automaton, with the same result.
+    One automaton holds ``automaton_text_bytes`` of items, and at most one item more. With a larger benchmark the
+    result is the same, but the documents are read once per automaton, and joined once with what those passes found.
 
     A null or empty text has no words. An item without words, like an empty benchmark, hits nothing; one without an
     id hits words but is not listed. Repeated documents each keep their row, and a repeated item id is listed once.
     """
     matches = spare_name()
-    shards = _broadcast_matchers(items, item_id, item_text, window, automaton_text_bytes)
-    return with_fields(_scan(docs, text, shards, matches), F.col(matches)).drop(matches)
+    matchers = _matchers(items, item_id, item_text, window, automaton_text_bytes)
+    return with_fields(_scan(docs, text, matchers, matches), F.col(matches)).drop(matches)
 
 
 def decontaminate(
@@ -65,45 +69,73 @@ def decontaminate(
     one. All other rows, those with null or empty texts too, are returned unchanged, and no column is added.
     """
     name = spare_name()
-    shards = _broadcast_matchers(items, item_id, item_text, window, automaton_text_bytes)
+    matchers = _matchers(items, item_id, item_text, window, automaton_text_bytes)
     matches = F.col(name)
-    kept = _scan(docs, text, shards, name, cut_mark).where(matches["n_hit"] <= max_coverage * matches["n_words"])
+    kept = _scan(docs, text, matchers, name, cut_mark).where(matches["n_hit"] <= max_coverage * matches["n_words"])
     return kept.withColumn(text, F.coalesce(matches["cut_text"], F.col(text))).drop(name)
 
 
-def _broadcast_matchers(items: DataFrame, item_id: str, text: str, window: int, shard_bytes: int) -> list[Broadcast]:
-    """Build and broadcast an automaton for each ``shard_bytes`` of items, collecting only one share at a time."""
+def _matchers(items: DataFrame, item_id: str, text: str, window: int, share_bytes: int) -> Iterator[ItemMatcher]:
+    """Yield an automaton for each ``share_bytes`` of items, and at least one. A share is collected only when due."""
     if window < 1:
         raise ValueError("A window needs at least one word")
+
+    def matcher_of(share: DataFrame) -> ItemMatcher:
+        rows = share.select("id", "text").toArrow()
+        return ItemMatcher(rows["id"].to_pylist(), rows["text"].combine_chunks(), window)
+
     items = items.select(F.col(item_id).cast("string").alias("id"), F.col(text).alias("text")).where("text != ''")
     size = F.octet_length(F.concat_ws(" ", "id", "text"))
-    shards = [items]
-    if (total := items.agg(F.sum(size)).first()[0] or 0) > shard_bytes:
-        unique = stage(items.withColumn("number", F.monotonically_increasing_id()))
-        placed = stage(SlicedWindow.fit(unique, ["number"]).running(unique, end=running_sum(size)))
-        shard = F.floor((F.col("end") - 1) / shard_bytes)
-        shards = [placed.where(shard == number) for number in range(math.ceil(total / shard_bytes))]
-    collected = (shard.select("id", "text").toArrow() for shard in shards)
-    matchers = (ItemMatcher(rows["id"].to_pylist(), rows["text"].combine_chunks(), window) for rows in collected)
-    return [items.sparkSession.sparkContext.broadcast(matcher) for matcher in matchers]
-
-
-def _scan(docs: DataFrame, text: str, shards: list[Broadcast], name: str, cut_mark: str | None = None) -> DataFrame:
-    """Add the struct ``name`` of ``MATCHES`` against all shards; given a mark, it also holds the ``cut_text``."""
-    inputs, finished = [text], []
-    for shard in shards[:-1]:
-        docs = stage(_scan_shard(docs, inputs, shard, name, None))
-        release(*finished)
-        inputs, finished = [text, name], [docs]
-    return _scan_shard(docs, inputs, shards[-1], name, cut_mark)
-
-
-def _scan_shard(docs: DataFrame, inputs: list[str], shard: Broadcast, name: str, cut_mark: str | None) -> DataFrame:
+    if (total := items.agg(F.sum(size)).first()[0] or 0) <= share_bytes:
+        yield matcher_of(items)
+        return
+    unique = stage(items.withColumn("number", F.monotonically_increasing_id()))
+    placed = stage(SlicedWindow.fit(unique, ["number"]).running(unique, end=running_sum(size)))
+    for number in range(math.ceil(total / share_bytes)):
+        yield matcher_of(placed.where(F.floor((F.col("end") - 1) / share_bytes) == number))
+    release(unique, placed)
+
+
+def _scan(
+    docs: DataFrame, text: str, matchers: Iterator[ItemMatcher], name: str, cut_mark: str | None = None
+) -> DataFrame:
+    """Add the struct ``name`` of ``MATCHES`` against all automata; given a mark, it also holds the ``cut_text``.
+
+    Each automaton but the last leaves only its findings, by the digest of the text, and is then destroyed. So the
+    texts are never copied, and no more than two automata are broadcast at a time.
+    """
+    spark = docs.sparkSession
+    automata = map(spark.sparkContext.broadcast, matchers)
+    automaton, passes = next(automata), []
+    is_needed = "longest_match > 0" if cut_mark is None else "n_hit > 0"
+    for following in automata:
+        found = docs.select(*named(digest=text_digest(text), it=_matches(spark, automaton, None, text)))
+        passes.append(stage(found.select("digest", "it.*").where(is_needed).distinct()))
+        automaton.destroy()
+        automaton = following
+    if not passes:
+        return docs.withColumn(name, _matches(spark, automaton, cut_mark, text))
+    digest = spare_name()
+    earlier = stage(_merge_passes(passes)).toDF(digest, name)
+    release(*passes)
+    joined = docs.join(earlier, text_digest(text) == F.col(digest), "left").drop(digest)
+    return joined.withColumn(name, _matches(spark, automaton, cut_mark, text, name))
+
+
+def _merge_passes(passes: list[DataFrame]) -> DataFrame:
+    """Gather each text's findings, of which every pass holds at most one row."""
+    lists = {name: F.flatten(F.collect_list(name)) for name in ("spans", "item_ids")}
+    merged = F.struct(*named(longest_match=F.max("longest_match"), **lists))
+    return union_all(passes).groupBy("digest").agg(merged.alias("earlier"))
+
+
+def _matches(spark: SparkSession, automaton: Broadcast, cut_mark: str | None, *inputs: str) -> Column:
+    """Match the texts, the first of the ``inputs``, and merge in the earlier findings if there is a second."""
     fields = [*MATCHES] if cut_mark is None else [*MATCHES, pa.field("cut_text", pa.string())]
 
     def match(texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
-        found = shard.value.match(texts, earlier)
+        found = automaton.value.match(texts, earlier)
         cut = [] if cut_mark is None else [cut_spans(texts, found.field("spans"), cut_mark)]
         return pa.StructArray.from_arrays([*found.flatten(), *cut], fields=fields)
 
-    return docs.withColumn(name, text_udf(docs.sparkSession, match, pa.struct(fields))(*inputs))
+    return text_udf(spark, match, pa.struct(fields))(*inputs)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
+from tablewright.llm.core.tables import text_digest
 from tablewright.llm.core.workers import spare_name, text_udf, with_fields
 from tablewright.llm.similarity.candidates import neighbourhoods, profile, text_key
 from tablewright.llm.similarity.shingles import ShingleSets, Similarity
@@ -69,7 +70,7 @@ def drop_near_duplicates(
     affected = tally.where("NOT stays OR count > 1").select("node.doc_id", "node.digest", "stays")
     verdicts, measured = stage_and_measure(affected, rows=F.count("*"), repeated=F.count_if("stays"))
     known_id, digest, stays = helpers = [spare_name() for _ in verdicts.columns]
-    is_same = F.col(doc_id).eqNullSafe(F.col(known_id)) & (_digest(text) == F.col(digest))
+    is_same = F.col(doc_id).eqNullSafe(F.col(known_id)) & (text_digest(text) == F.col(digest))
     judged = docs.join(_broadcast_if_few(verdicts.toDF(*helpers), measured["rows"]), is_same, "left")
     kept = judged.where(F.isnull(stays))
     if measured["repeated"]:
@@ -78,10 +79,6 @@ def drop_near_duplicates(
     return kept.drop(*helpers)
 
 
-def _digest(text: str) -> Column:
-    return F.unhex(F.md5(text))
-
-
 def _broadcast_if_few(keys: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(keys) if rows <= BROADCAST_KEYS else keys
 
@@ -100,7 +97,7 @@ def _find_links(
     """
     spark = docs.sparkSession
     texts = docs.select(*named(doc_id=doc_id, text=text, key=text_key(text)))
-    profiles = with_fields(texts.withColumn("digest", _digest("text")), profile(spark, "text", similarity))
+    profiles = with_fields(texts.withColumn("digest", text_digest("text")), profile(spark, "text", similarity))
     rows, measured = stage_and_measure(profiles.drop("text"), shingles=F.sum("n_shingles"))
     candidates = neighbourhoods(texts, rows, measured["shingles"] or 0, similarity)
 
@@ -111,7 +108,7 @@ def _find_links(
     wanted = texts.join(_broadcast_if_few(leaders, candidates.count()), "key")
     distinct = wanted.groupBy("text", "leaders").agg(*named(doc_id=F.min("doc_id"), key=F.min("key")))
     shingles = text_udf(spark, shingle, pa.list_(pa.int64()))("text")
-    described = distinct.withColumns({"digest": _digest("text"), "shingles": shingles})
+    described = distinct.withColumns({"digest": text_digest("text"), "shingles": shingles})
     sized = named(node=_node(), size=F.size("shingles").cast("long"))
     sets = stage(described.select("key", "leaders", "shingles", *sized))
     members = sets.withColumn("leader", F.explode("leaders")).withColumn("is_leader", F.col("key") == F.col("leader"))

@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 
 from tablewright.jobs import equivalent_sql
 from tablewright.llm import jobs
-from tablewright.llm.decontamination import decontaminate, find_contamination
+from tablewright.llm.decontamination import decontaminate, find_contamination, operator
 from tablewright.llm.decontamination.matcher import ItemMatcher
+from tablewright.sources.scratch import stage
 from tests.llm.support import ASCII_LOWER, ODD_TEXTS, frame, prose
-from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 ITEMS = "item_id bigint, text string"
 RESULT = ["n_words", "n_hit", "longest_match", "item_ids"]
@@ -96,3 +97,16 @@ def test_the_job_matches_its_sql_without_a_shuffle(spark, sample_dir):
     assert "Exchange" not in plan_of(result)
     assert_matches_sql(result, equivalent_sql(jobs.benchmark_contamination), sample_dir)
     assert not result.where("contaminated").isEmpty()
+
+
+def test_a_benchmark_of_several_automata_cuts_the_same_spans_without_copying_a_text(spark, monkeypatch):
+    generator, staged = random.Random(2), []
+    passages = [prose(generator, 30) for _ in range(3)]
+    leak = f"{prose(generator, 200)} {passages[0]} {passages[2]} between {passages[1]}"
+    docs = frame(spark, [*enumerate([*ODD_TEXTS, passages[0]]), *[(None, leak)] * 3], "doc_id bigint, body string")
+    benchmark = frame(spark, list(enumerate(passages)), ITEMS)
+    monkeypatch.setattr(operator, "stage", lambda df: staged.append(df.columns) or stage(df))
+    cut = decontaminate(docs, benchmark, "body", automaton_text_bytes=250)
+    assert_same_rows(cut, rows_of(decontaminate(docs, benchmark, "body")))
+    assert cut.where("body LIKE '% [removed] between [removed]'").count() == 3
+    assert sum("spans" in columns for columns in staged) > 1 and not any("body" in columns for columns in staged)
