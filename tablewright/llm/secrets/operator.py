@@ -12,7 +12,6 @@ from tablewright.llm.secrets.model import SecretModel
 
 THRESHOLD = 0.5
 MASK = "[secret]"
-_SECRETS_TYPE = "array<struct<start: int, length: int, score: double>>"
 
 
 def scan_secrets(
@@ -25,17 +24,15 @@ def scan_secrets(
     Every occurrence of a value is judged by its own surroundings, and repeated rows each by itself.
     """
     judged, values, gaps, scores = _with_scored_candidates(docs, model, text, path)
-    candidates = F.arrays_zip(*named(value=values, gap=F.slice(gaps, 1, F.size(values)), score=scores))
+    steps = F.transform(values, lambda value, number: F.length(F.get(gaps, number)) + F.length(value))
+    candidates = F.arrays_zip(*named(value=values, end=_running_sums(steps, F.size(values)), score=scores))
 
-    def advance(state: Column, it: Column) -> Column:
-        start, length = state["end"] + F.length(it["gap"]), F.length(it["value"])
-        with_this = F.array_append(state["secrets"], F.struct(*named(start=start, length=length, score=it["score"])))
-        secrets = F.when(it["score"] >= threshold, with_this).otherwise(state["secrets"])
-        return F.struct(*named(end=start + length, secrets=secrets))
+    def locate(it: Column) -> Column:
+        length = F.length(it["value"])
+        return F.struct(*named(start=it["end"] - length, length=length, score=it["score"]))
 
-    nothing = F.struct(*named(end=F.lit(0), secrets=F.array().cast(_SECRETS_TYPE)))
-    found = {"n_candidates": F.size(values), "secrets": F.aggregate(candidates, nothing, advance)["secrets"]}
-    return judged.withColumns(found).drop(values, gaps, scores)
+    secrets = F.transform(F.filter(candidates, lambda it: it["score"] >= threshold), locate)
+    return judged.withColumns({"n_candidates": F.size(values), "secrets": secrets}).drop(values, gaps, scores)
 
 
 def redact_secrets(
@@ -54,6 +51,16 @@ def redact_secrets(
     return judged.withColumn(text, redacted).drop(values, gaps, scores)
 
 
+def _running_sums(numbers: Column, count: Column) -> Column:
+    """Accumulate an array by doubling strides. Appending sum after sum would be quadratic on a dump of credentials."""
+
+    def add_earlier(sums: Column, power: Column) -> Column:
+        stride = (2**power).cast("int")
+        return F.transform(sums, lambda it, place: it + F.coalesce(F.get(sums, place - stride), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(count + 1).cast("int")), numbers, add_earlier)
+
+
 def _with_scored_candidates(
     docs: DataFrame, model: SecretModel, text: str, path: str | None
 ) -> tuple[DataFrame, str, str, str]:
