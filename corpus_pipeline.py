@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, which also holds
 ``labels`` and ``benchmark``. All but the last return the columns of their input.
+
+Further columns pass through unchanged, whatever their names, until packing leaves them behind. A null id, language,
+source or ``n_chars`` is no reason for a row to go, and no rows in give no rows out.
 """
 
 from __future__ import annotations
@@ -26,28 +29,46 @@ from tablewright.sources.scratch import release, stage
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the grammar, with the insults learned from the labels, scores 0.7 or more."""
+    """Drop the documents that the grammar, with the insults learned from the labels, scores 0.7 or more.
+
+    Null and empty texts score 0 and stay. A text is scored whole, and its copies all stay or all go. Without labels
+    of both kinds the built-in English insults decide.
+    """
     return drop_toxic(docs, corpus_lexicon(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    Whole texts are compared. Null ids come last, and one of several repeated rows stays. Texts without words, null
+    and empty ones among them, are copies of nothing and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of test items, and drop the documents that consist mostly of them."""
+    """Cut out the passages of test items, and drop the documents that consist mostly of them.
+
+    A document of which passages are exactly half stays. So do null and empty texts, and with an empty benchmark all.
+    A text is searched whole, and repeated rows are cut alike.
+    """
     return _edit_texts(docs, lambda rows: decontaminate(rows, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask."""
+    """Replace credentials by a mask, anywhere in a text of any length.
+
+    Every row stays, repeated ones too, and null and empty texts are unchanged. A null source counts as an empty path.
+    """
     model = SecretModel.fit(starter_findings(spark))
     return _edit_texts(docs, lambda rows: redact_secrets(rows, model, path="source"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and return each piece's ids with their checksum and their place in a sequence of 2048 tokens."""
+    """Tokenise, and return each piece's ids with their checksum and their place in a sequence of 2048 tokens.
+
+    A null or empty text is the end id alone, and a long one is cut without loss. Repeated rows are each packed.
+    """
     pieces = pack_online(docs, SequenceFormat(tokenizer_file())).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 

@@ -60,6 +60,22 @@ def test_each_stage_catches_its_case_and_leaves_the_rest_alone(spark, tmp_path):
     assert {key: tokenizer.decode(it[:-1]) for key, it in ids.items()} == {key: it or "" for key, it in texts.items()}
 
 
+@pytest.mark.parametrize("name, function", corpus_pipeline.STAGES)
+def test_a_stage_takes_nulls_long_texts_repeated_rows_and_clashing_columns(spark, tmp_path, name, function):
+    generator = random.Random(17)
+    clashing = ["score", "digest", "key", "first", "spans", "n_hit", "secrets", "features", "ids", "partition"]
+    schema = ", ".join([SCHEMAS["documents"], *(f"{column} string" for column in clashing)])
+    repeated = (1, prose(generator, 40), "en", "web", 7)
+    odd = [(None,) * 5, (2, "", None, None, 0), (None, prose(generator, 40), None, None, None)]
+    rows = [(*row, *clashing) for row in [repeated, repeated, *odd, (3, prose(generator, 60_000), "en", None, None)]]
+    data_dir = write_corpus(spark, tmp_path, labels=[(None, None, None)], benchmark=[(None, None), (1, "")])
+    result = function(spark, frame(spark, rows, schema), data_dir)
+    if name == "packing":
+        assert_same_rows(result.where("piece = 0").select("doc_id"), [row[:1] for row in rows])
+    else:
+        assert_same_rows(result, rows[1:] if name == "near_duplicates" else rows)
+
+
 @pytest.mark.parametrize("texts, packed", [([], []), (["One text.", "one  TEXT.", "You idiot!"], [(0,)])])
 def test_a_whole_run(spark, tmp_path, texts, packed):
     data_dir = write_corpus(spark, tmp_path, documents=list(enumerate(texts)))
