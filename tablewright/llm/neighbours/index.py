@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
@@ -20,6 +22,7 @@ from tablewright.llm.core.workers import ship_package
 from tablewright.llm.neighbours.quantiser import Quantiser
 from tablewright.llm.neighbours.reranking import matrix_of, nearest_in_block
 from tablewright.session import shuffle_partitions
+from tablewright.sources import files
 from tablewright.sources.scratch import release, stage, stage_and_count
 
 TRAINING_VECTORS = 50_000
@@ -34,7 +37,7 @@ CALIBRATION_QUERIES = 200
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """All usable vectors as staged ``entries`` (``id``, ``vector``, ``cell``), and the number in each cell.
+    """All usable vectors as written ``entries`` (``id``, ``vector``, ``cell``), and the number in each cell.
 
     A vector is unusable if it or its id is null, if it is all zeros, has a null or non-finite component, or has
     another length than most. Unusable rows are neither indexed nor answered. Repeated rows are separate entries.
@@ -51,7 +54,6 @@ class MultiIndex:
         cls, rows: DataFrame, key: str = "vec_id", vector: str = "embedding", training_vectors: int = TRAINING_VECTORS
     ) -> MultiIndex:
         """Fit the two codebooks on at most ``training_vectors`` rows, chosen by hash, and index every row."""
-        ship_package(rows.sparkSession)
         usable = _usable(rows, key, vector)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -59,17 +61,35 @@ class MultiIndex:
         sample = matrix_of(bounded_sample(usable, training_vectors, "id", "vector").toArrow()["vector"], dimension)
         centroids = min(math.isqrt(count // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
         quantiser = Quantiser.fit(sample if count else np.zeros((1, dimension)), centroids)
+        return cls._of_entries(_staged_entries(usable, quantiser), quantiser)
 
-        @F.arrow_udf("int")
-        def cell_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(quantiser.cells_of(matrix_of(vectors, dimension)))
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> MultiIndex:
+        """Open an index that ``save`` wrote. Only the entries' cells are read until it is searched."""
+        ship_package(spark)
+        codebooks = json.loads(files.read_text(spark, f"{folder}/codebooks.json"))
+        return cls._of_entries(spark.read.parquet(f"{folder}/entries"), Quantiser(*map(np.array, codebooks)))
 
-        entries = stage(usable.withColumns({"cell": cell_of("vector"), "salt": F.monotonically_increasing_id()}))
+    @classmethod
+    def _of_entries(cls, entries: DataFrame, quantiser: Quantiser) -> MultiIndex:
         counted, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(quantiser.cells, np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        even_share = count // shuffle_partitions(rows.sparkSession) + 1
+        even_share = int(sizes.sum()) // shuffle_partitions(entries.sparkSession) + 1
         return cls(entries, quantiser, sizes, min(max(even_share, SMALLEST_BLOCK), LARGEST_BLOCK))
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. The codebooks come last, so one that is half written cannot be loaded."""
+        self.entries.write.parquet(f"{folder}/entries")
+        codebooks = json.dumps([self.quantiser.first.tolist(), self.quantiser.second.tolist()])
+        files.create_text(self.entries.sparkSession, f"{folder}/codebooks.json", codebooks)
+
+    def with_rows(self, rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> MultiIndex:
+        """Index further rows with the same codebooks, rewriting no entry. An empty index is built from them instead."""
+        if not self.cell_sizes.any():
+            return self.build(rows, key, vector)
+        usable = _usable(rows, key, vector).where(F.size("vector") == self.quantiser.dimension)
+        return self._of_entries(self.entries.unionByName(_staged_entries(usable, self.quantiser)), self.quantiser)
+
     def search(
         self, queries: DataFrame, k: int, candidates: int | None, key: str = "vec_id", vector: str = "embedding"
     ) -> DataFrame:
@@ -111,7 +131,7 @@ class MultiIndex:
         truth = self.search(sample, k, None, "id", "vector").select("query_id", F.col("vec_id").alias("id"))
         located = self.entries.join(F.broadcast(truth), "id").groupBy("query_id", "id").agg(F.min("cell").alias("cell"))
         wanted = located.groupBy(F.col("query_id").alias("id")).agg(F.collect_list("cell").alias("cells"))
-        layout, dimension = self._broadcast_layout(), self.quantiser.dimension
+        layout, dimension = self._layout, self.quantiser.dimension
 
         @F.arrow_udf("array<long>")
         def entries_before(vectors: pa.Array, cells: pa.Array) -> pa.Array:
@@ -122,12 +142,13 @@ class MultiIndex:
         release(sample)
         return int(np.quantile(depths, target_recall, method="higher")) + 1 if len(depths) else k + 1
 
-    def _broadcast_layout(self) -> Broadcast:
+    @cached_property
+    def _layout(self) -> Broadcast:
         return self.entries.sparkSession.sparkContext.broadcast((self.quantiser, self.cell_sizes))
 
     def _entries_by_block(self) -> DataFrame:
         """Cut the entries, in the order of their cells, into blocks. A cell that spans several is dealt among them."""
-        layout, block_entries = self._broadcast_layout(), self.block_entries
+        layout, block_entries = self._layout, self.block_entries
 
         @F.arrow_udf("long")
         def block_of(cells: pa.Array, draws: pa.Array) -> pa.Array:
@@ -142,7 +163,7 @@ class MultiIndex:
             last_block = F.lit(int(self.cell_sizes.sum()) // self.block_entries).cast("long")
             everywhere = named(block=F.explode(F.sequence(F.lit(0), last_block)), cells=F.lit(None).cast("array<int>"))
             return queries.select("*", *everywhere)
-        layout, block_entries, dimension = self._broadcast_layout(), self.block_entries, self.quantiser.dimension
+        layout, block_entries, dimension = self._layout, self.block_entries, self.quantiser.dimension
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             quantiser, sizes = layout.value
@@ -174,6 +195,16 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return vectors.where(F.isnotnull("id") & is_finite & is_nonzero)
 
 
+def _staged_entries(usable: DataFrame, quantiser: Quantiser) -> DataFrame:
+    """Give each vector its ``cell``, and a ``salt`` by which a cell too large for one block is dealt among several."""
+
+    @F.arrow_udf("int")
+    def cell_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(quantiser.cells_of(matrix_of(vectors, quantiser.dimension)))
+
+    return stage(usable.withColumns({"cell": cell_of("vector"), "salt": F.monotonically_increasing_id()}))
+
+
 def _cells_by_block(cells: np.ndarray, starts: np.ndarray, block_entries: int) -> tuple[np.ndarray, pa.Array]:
     """Return the blocks that sorted cells reach into, and the list of cells for each."""
     first, last = starts[cells] // block_entries, (starts[cells + 1] - 1) // block_entries

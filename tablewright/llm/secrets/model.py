@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -9,11 +10,12 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.core.sampling import bounded_sample
 from tablewright.llm.secrets.features import DICTIONARY, features_of
+from tablewright.sources import files
 from tablewright.sources.scratch import release, stage_and_measure
 
 FINDING_COLUMNS = ("value", "before", "after", "path")
@@ -62,6 +64,16 @@ class SecretModel:
         release(table)
         return cls([_read_tree(iter(tree.toDebugString.splitlines()[1:]), names) for tree in forest.trees], dictionary)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SecretModel:
+        """Read a model that ``save`` wrote."""
+        saved = json.loads(files.read_text(spark, path))
+        return cls([_tree_of_lists(tree) for tree in saved["trees"]], tuple(saved["dictionary"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file. It holds thresholds and the dictionary, and none of the findings."""
+        files.create_text(spark, path, json.dumps({"trees": self.trees, "dictionary": self.dictionary}))
+
     def features(self, value: Column, before: Column, after: Column, path: Column) -> Column:
         """Describe a candidate as the trees expect."""
         return features_of(value, before, after, path, self.dictionary)
@@ -88,6 +100,15 @@ def _read_tree(lines: Iterator[str], features: Sequence[str]) -> Split | int:
     return Split(features[int(number)], float(threshold), low, _read_tree(lines, features))
 
 
+def _tree_of_lists(node: list | int) -> Split | int:
+    if isinstance(node, int):
+        return node
+    feature, threshold, low, high = node
+    if not feature.isidentifier():
+        raise ValueError(f"{feature!r} is not the name of a feature")
+    return Split(feature, float(threshold), _tree_of_lists(low), _tree_of_lists(high))
+
+
 def _vote_sql(node: Split | int, features: str) -> str:
     if not isinstance(node, Split):
         return str(node)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
+from pyspark.sql import SparkSession
+
 from tablewright.llm.toxicity.grammar import Role
+from tablewright.sources import files
 
 WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)*")
 TOKEN = re.compile(rf'{WORD.pattern}|[,;"“”„«»]')
@@ -28,6 +32,17 @@ class Lexicon:
     insults: Mapping[str, float]
     cues: Mapping[str, Role]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Lexicon:
+        """Read a lexicon that ``save`` wrote."""
+        saved = json.loads(files.read_text(spark, path))
+        return cls(saved["insults"], {word: Role[role] for word, role in saved["cues"].items()})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the lexicon to a new JSON file, a word to a line, where it can be read and corrected by hand."""
+        saved = {"insults": dict(self.insults), "cues": {word: role.name for word, role in self.cues.items()}}
+        files.create_text(spark, path, json.dumps(saved, ensure_ascii=False, indent=1, sort_keys=True))
+
     def look_up(self, token: str) -> tuple[Role, float]:
         """Return a token's role, and the evidence that it carries if the grammar makes an attack of it."""
         if token in self.cues:

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from tablewright.llm import jobs
 from tablewright.llm.neighbours import MultiIndex, recall
@@ -64,6 +65,20 @@ def test_an_empty_table_has_no_neighbours(spark):
     assert index.search(empty, 10, index.candidates_for(10, 0.9)).isEmpty()
 
 
+@pytest.mark.parametrize("indexed_first", [0, 200])
+def test_a_saved_index_is_loaded_and_takes_further_rows(spark, output_dir, indexed_first):
+    rows = list(enumerate(np.random.default_rng(15).normal(size=(300, 5)).tolist()))
+    built = MultiIndex.build(frame(spark, rows[:indexed_first], VECTORS))
+    built.save(output_dir)
+    loaded = MultiIndex.load(spark, output_dir)
+    assert np.array_equal(loaded.cell_sizes, built.cell_sizes)
+    assert np.array_equal(loaded.quantiser.second, built.quantiser.second)
+    grown = loaded.with_rows(frame(spark, [*rows[indexed_first:], (300, None), (301, [1.0, 2.0])], VECTORS))
+    assert_same_rows(grown.search(frame(spark, rows[195:205], VECTORS), 3, 300), brute_force(rows, rows[195:205], 3))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        grown.save(output_dir)
+
+
 def test_the_job_reaches_its_recall_with_exact_scores(spark, sample_dir):
     rows = sample_rows(sample_dir, "embeddings", "vec_id", "embedding")
     truth = {(query, key) for query, _, key, _ in brute_force(rows, [row for row in rows if row[0] % 100 == 0], 10)}

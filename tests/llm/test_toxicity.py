@@ -6,7 +6,7 @@ import zlib
 import pytest
 
 from tablewright.llm import jobs
-from tablewright.llm.toxicity import ENGLISH, THRESHOLD, drop_toxic, learn_lexicon, score_toxicity
+from tablewright.llm.toxicity import ENGLISH, THRESHOLD, Lexicon, drop_toxic, learn_lexicon, score_toxicity
 from tablewright.llm.toxicity.grammar import Role, grammar, transducers
 from tests.llm.support import ODD_TEXTS, frame, prose, sample_rows, words
 from tests.support.compare import assert_same_rows, rows_of
@@ -75,6 +75,14 @@ def test_the_insults_of_an_unknown_language_are_learned_from_a_bounded_sample(sp
     assert_same_rows(drop_toxic(frame(spark, rows[400:]), lexicon), [row for row in rows[400:] if row[0] % 5])
 
 
+def test_a_saved_lexicon_is_loaded_as_it_was(spark, tmp_path):
+    lexicon, path = ENGLISH.with_insults({"plöf*": 4 / 3}), f"{tmp_path}/lexicon.json"
+    lexicon.save(spark, path)
+    loaded = Lexicon.load(spark, path)
+    assert loaded == lexicon
+    assert_same_rows(drop_toxic(frame(spark, [(1, "Plöfka!"), (2, "not a plöfka")]), loaded), [(2, "not a plöfka")])
+
+
 def test_the_job_predicts_held_out_labels(spark, sample_dir):
     labels, agreed = dict(sample_rows(sample_dir, "labels", "doc_id", "toxic")), {0: [], 1: []}
     for key, held_out, score, predicted, _ in rows_of(jobs.toxicity_scores(spark, sample_dir)):
