@@ -19,12 +19,20 @@ def _accounts(customers: DataFrame) -> DataFrame:
     return customers.select(*named(account_id="customer_id", opening_cents="balance_cents")).dropna()
 
 
+def _carried_over(accounts: DataFrame, output: Version, table: str) -> DataFrame:
+    """Open the accounts with the closing balances in ``table``, as far as an earlier batch left any."""
+    if table not in output.table_names:
+        return accounts
+    carried = output.read(table).select("account_id", F.col("closing_cents").alias("opening_cents"))
+    return carried.unionByName(accounts.join(carried, "account_id", "left_anti"))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "account_transfer").select(*TRANSFER_COLUMNS)
 
 
 def settle_batch(draft: Draft, name: str, accounts: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Write table ``balance_<name>`` with the batch's net effect, or nothing if it overdraws an account.
+    """Write the new ``balance_<name>`` and add the transfers to ``settled_<name>``, unless they overdraw an account.
 
     Returns every account with what the batch would do to it and the balance that it closes with.
     """
@@ -36,24 +44,43 @@ def settle_batch(draft: Draft, name: str, accounts: DataFrame, transfers: DataFr
         return effects.withColumn("closing_cents", F.col("opening_cents"))
     settled = effects.withColumn("closing_cents", F.col("proposed_cents"))
     draft.replace(f"balance_{name}", settled.select("account_id", "closing_cents"))
+    draft.append(f"settled_{name}", transfers.select(*TRANSFER_COLUMNS))
     return settled
 
 
+def _covered(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Keep the transfers of the senders whose opening balance pays for all that they send."""
+    sent = transfers.groupBy(F.col("from_account").alias("account_id")).agg(F.sum("amount_cents").alias("sent_cents"))
+    short = sent.join(accounts, "account_id").where("sent_cents > opening_cents")
+    return transfers.join(stage(short.select(F.col("account_id").alias("from_account"))), "from_account", "left_anti")
+
+
 def transfer_net_settlement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Settle two batches by net effect, each wholly or not at all, and show their effect on every account.
 
     Batch 'all' has every valid transfer; 'covered' only those of senders who can pay for all they send
     without counting on what they receive. Invalid transfers go to ``netted_transfer_quarantine``.
+
+    With further requests for the same ``output_dir``, each of the two goes on from its own balances. It passes over
+    the transfers that it has settled, and tries again those that it refused and that are requested anew. The very
+    same requests as in an earlier run are a rerun, which changes nothing and returns the latest settlement.
     """
-    accounts = _accounts(read_table(spark, data_dir, "shop_customer"))
-    requests = validate_transfers(_requests(spark, data_dir).distinct(), accounts)
-    with TableStore(spark, output_dir).publish() as draft:
-        valid = draft.route("netted_transfer", requests, "refusal")
-        spare = (F.max("opening_cents") - F.sum("amount_cents")).alias("spare")
-        short_senders = stage(valid.groupBy("from_account").agg(spare).where("spare < 0"))
-        batches = {"all": valid, "covered": valid.join(short_senders, "from_account", "left_anti")}
-        settled = for_each_concurrently(spark, batches, lambda name: settle_batch(draft, name, accounts, batches[name]))
-    return stack_labelled("batch", settled)
+    requests = _requests(spark, data_dir)
+
+    def change(draft: Draft) -> None:
+        opening = _accounts(read_current(draft, data_dir, "shop_customer"))
+        books = {name: _carried_over(opening, draft, f"balance_{name}") for name in ("all", "covered")}
+        valid = draft.route("netted_transfer", validate_transfers(requests.distinct(), opening), "refusal")
+
+        def settle(name: str) -> DataFrame:
+            due = valid
+            if f"settled_{name}" in draft.table_names:
+                due = due.join(draft.read(f"settled_{name}"), "transfer_id", "left_anti")
+            return settle_batch(draft, name, books[name], _covered(books[name], due) if name == "covered" else due)
+
+        draft.replace("settlement", stack_labelled("batch", for_each_concurrently(spark, books, settle)))
+
+    return apply_once(TableStore(spark, output_dir), "settlement", "netting", requests, change).read("settlement")
 
 
 def _publish_ledger(spark: SparkSession, data_dir: str, output_dir: str | None) -> Version:
@@ -61,10 +88,9 @@ def _publish_ledger(spark: SparkSession, data_dir: str, output_dir: str | None)
     batch = _requests(spark, data_dir)
 
     def change(draft: Draft) -> None:
-        accounts, fresh = _accounts(read_current(draft, data_dir, "shop_customer")), batch.distinct()
+        accounts = _carried_over(_accounts(read_current(draft, data_dir, "shop_customer")), draft, "balance")
+        fresh = batch.distinct()
         if is_continued := "balance" in draft.table_names:
-            carried = draft.read("balance").select("account_id", F.col("closing_cents").alias("opening_cents"))
-            accounts = carried.unionByName(accounts.join(carried, "account_id", "left_anti"))
             fresh = fresh.join(draft.read_with_quarantine("transfer"), "transfer_id", "left_anti")
         requests = stage(validate_transfers(fresh, accounts))
         replayed = replay_transfers(requests.where(F.isnull("refusal")))

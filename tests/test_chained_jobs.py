@@ -182,3 +182,22 @@ def test_one_refusal_in_an_all_or_nothing_batch_writes_nothing(spark, awkward_di
         job(spark, awkward_dir, output_dir, all_or_nothing=True)
     assert not Path(output_dir).exists()
     assert job(spark, empty_dir, output_dir, all_or_nothing=True).isEmpty()
+
+
+def test_net_settlements_carry_their_balances_over_and_move_no_money_twice(spark, tmp_path, output_dir):
+    customers = [{"customer_id": 1, "balance_cents": 100}, {"customer_id": 2, "balance_cents": 0}]
+    fields = ["transfer_id", "from_account", "to_account", "amount_cents"]
+
+    def closing_balances(day, *transfers):
+        requests = [dict(zip(fields, transfer)) for transfer in transfers]
+        (tmp_path / day).mkdir()
+        data_dir = write_tables(tmp_path / day, shop_customer=customers, account_transfer=requests)
+        effects = accounts.transfer_net_settlement(spark, data_dir, output_dir)
+        return [row.closing_cents for row in effects.orderBy("batch", "account_id").collect()]
+
+    there, back, more = (1, 1, 2, 60), (2, 2, 1, 50), (3, 1, 2, 30)
+    assert closing_balances("monday", there, back) == [90, 10, 40, 60]
+    assert closing_balances("rerun", back, there, there) == [90, 10, 40, 60]
+    assert closing_balances("tuesday", there, back, more) == [60, 40, 60, 40]
+    assert closing_balances("overdrawing", (4, 1, 2, 90), (5, 2, 1, 5)) == [60, 40, 65, 35]
+    assert closing_balances("corrected", (5, 2, 1, 5)) == [65, 35, 65, 35]

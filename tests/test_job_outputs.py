@@ -100,7 +100,8 @@ def test_the_new_status_column_shows_its_default_without_a_rewrite(spark, awkwar
 def test_an_overdrawing_batch_publishes_no_balances(spark, sample_dir, output_dir):
     effects = accounts.transfer_net_settlement(spark, sample_dir, output_dir)
     current = TableStore(spark, output_dir).version()
-    assert current.table_names == ["balance_covered", "netted_transfer", "netted_transfer_quarantine"]
+    requests = ["netted_transfer", "netted_transfer_quarantine"]
+    assert current.table_names == ["balance_covered", *requests, "settled_covered", "settlement"]
     covered = effects.where("batch = 'covered'").select("account_id", "closing_cents")
     assert_same_rows(current.read("balance_covered"), covered)
 
