@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import argparse
-import inspect
-import json
 from collections.abc import Sequence
 
-from tablewright.jobs import Job, all_jobs, summary
+from tablewright.jobs import Job, all_jobs, option_names, parse_option, summary
 from tablewright.operators.constraints import ConstraintError
 from tablewright.plans.maintenance.backups import folder_differences, folder_row_counts
 from tablewright.plans.students.views import register_grade_functions
@@ -24,17 +22,8 @@ class UsageError(Exception):
     """The arguments do not fit the chosen job."""
 
 
-def _option(text: str) -> tuple[str, object]:
-    name, _, value = text.partition("=")
-    try:
-        return name, json.loads(value)
-    except ValueError:
-        return name, value
-
-
 def _job_arguments(job: Job, args: argparse.Namespace) -> dict[str, object]:
-    parameters = list(inspect.signature(job).parameters)[2:]
-    arguments = dict(args.option)
+    parameters, arguments = option_names(job), dict(args.option)
     if unknown := sorted(set(arguments) - set(parameters)):
         raise UsageError(f"{args.job} has no option {', '.join(unknown)}")
     if "output_dir" in parameters:
@@ -114,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--input", required=True, help="folder of <table>.parquet files, or the output of another job")
     run.add_argument("--output", help="folder for the job's tables, or for a report's whole result")
-    run.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--option", type=parse_option, action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     run.add_argument("--files-per-batch", type=int, help="streams: most files in one micro-batch")
     run.add_argument("--every", metavar="INTERVAL", help="streams: keep running, for example '30 seconds'")

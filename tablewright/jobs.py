@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
@@ -27,6 +28,20 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
+def option_names(job: Job) -> list[str]:
+    """Name what a job takes besides the session and the data folder."""
+    return list(inspect.signature(job).parameters)[2:]
+
+
+def parse_option(text: str) -> tuple[str, object]:
+    """Split ``NAME=VALUE``. The value is read as JSON where it is that, and as plain text otherwise."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def equivalent_sql(job: Job) -> str | None:
     """Return the DuckDB statement that lies beside a job and states its result, if there is one."""
     file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
