@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from tablewright.llm.similarity import drop_near_duplicates
 from tablewright.llm.tokens import tokenizer_file
 from tablewright.llm.toxicity import drop_toxic
 from tablewright.sources.scratch import release, stage
+from tablewright.sources.store import TableStore
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,11 +84,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    A ``work_dir`` keeps the results instead, as tables named after the stages. It belongs to this one input: a run
+    that was stopped goes on after the last stage that it finished there.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        earlier, docs = docs, stage(function(spark, docs, sf_dir))
+    for name, function in STAGES:
+        earlier, result = docs, partial(function, spark, docs, sf_dir)
+        docs = TableStore(spark, work_dir).create_if_absent(name, result) if work_dir else stage(result())
         release(earlier)
     return docs
 
@@ -103,5 +110,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, help="folder with the documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="new folder for the packed pieces, as Parquet")
+    parser.add_argument("--work", help="folder that keeps the result of every stage, so that a stopped run can go on")
     args = parser.parse_args()
-    run(get_session(), args.input).write.parquet(args.output)
+    run(get_session(), args.input, args.work).write.parquet(args.output)

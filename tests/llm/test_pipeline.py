@@ -11,6 +11,7 @@ import corpus_pipeline
 from tablewright.llm.core.tables import SCHEMAS
 from tablewright.llm.tokens import tokenizer_file
 from tablewright.sources.scratch import stage
+from tablewright.sources.store import TableStore
 from tests.llm.support import frame, prose
 from tests.support.compare import assert_same_rows
 
@@ -80,3 +81,22 @@ def test_a_stage_takes_nulls_long_texts_repeated_rows_and_clashing_columns(spark
 def test_a_whole_run(spark, tmp_path, texts, packed):
     data_dir = write_corpus(spark, tmp_path, documents=list(enumerate(texts)))
     assert_same_rows(corpus_pipeline.run(spark, data_dir).select("doc_id"), packed)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, output_dir, monkeypatch):
+    data_dir, calls = write_corpus(spark, tmp_path, documents=[(0, "One text."), (1, "You idiot!")]), []
+
+    def counted(spark, docs, sf_dir):
+        calls.append("toxicity")
+        return corpus_pipeline.remove_toxic_documents(spark, docs, sf_dir)
+
+    def failing(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 0, 'stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("toxicity", counted), ("packing", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+    corpus_pipeline.STAGES[1] = "packing", corpus_pipeline.pack_sequences
+    assert_same_rows(corpus_pipeline.run(spark, data_dir, output_dir).select("doc_id"), [(0,)])
+    assert_same_rows(TableStore(spark, output_dir).read("toxicity").select("text"), [("One text.",)])
+    assert calls == ["toxicity"]
