@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from tablewright.jobs import summary
+from tablewright.jobs import option_names, parse_option, summary
 from tablewright.llm import jobs
 from tablewright.session import get_session
 
@@ -19,12 +19,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--input", required=True, help="folder with one <table>.parquet per input table")
         command.add_argument("--output", help="new folder for the whole result, as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        command.add_argument("--option", type=parse_option, action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
+    job, options = getattr(jobs, args.job), dict(args.option)
+    known = option_names(job)
+    if unknown := sorted(set(options) - set(known)):
+        parser.error(f"{args.job} has no option {', '.join(unknown)}; it has {', '.join(known) or 'none'}")
     spark = get_session()
-    if args.job == "packed_token_matrices":
-        result = jobs.packed_token_matrices(spark, args.input, args.output)
+    if "output_dir" in known:
+        result = job(spark, args.input, **{"output_dir": args.output, **options})
     else:
-        result = getattr(jobs, args.job)(spark, args.input)
+        result = job(spark, args.input, **options)
         if args.output:
             result.write.parquet(args.output)
             result = spark.read.parquet(args.output)

@@ -13,6 +13,10 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "pages": "page_id bigint, url string, html string",
+    "captures": "url string, fetched_at timestamp_ntz",
+    "list_entries": (
+        "list_name string, pattern string, action string, effective_at timestamp_ntz, expires_at timestamp_ntz"
+    ),
 }
 
 

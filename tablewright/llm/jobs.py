@@ -1,7 +1,13 @@
-"""The corpus operators as jobs over whole tables of a data folder, with the settings for production."""
+"""The corpus operators as jobs over whole tables of a data folder, with the settings for production.
+
+A job that fits a model may be given a path for it. The first run saves the model there, and later runs load it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +21,13 @@ from tablewright.llm.sharding import assign_shards, shard_of
 from tablewright.llm.similarity import near_duplicate_groups
 from tablewright.llm.tokens import PieceVocabulary, count_tokens, tokenizer_file
 from tablewright.llm.toxicity import THRESHOLD, Lexicon, learn_lexicon, score_toxicity
+from tablewright.llm.url_lists import judge_captures, validity_intervals
+from tablewright.sources import files
 from tablewright.sources.scratch import new_folder
 
 __all__ = [
     "benchmark_contamination",
+    "capture_verdicts",
     "document_shards",
     "near_duplicates",
     "nearest_neighbours",
@@ -29,6 +38,8 @@ __all__ = [
     "toxicity_scores",
 ]
 
+Model = TypeVar("Model", Lexicon, SecretModel, MultiIndex)
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten consecutive words of a test item, and name those items.
@@ -66,10 +77,11 @@ def corpus_lexicon(spark: SparkSession, docs: DataFrame, data_dir: str) -> Lexic
     return learn_lexicon(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, lexicon_path: str | None = None) -> DataFrame:
     """Score each document's toxicity, predict it from 0.7 on, and tell whether its label was held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    scored = score_toxicity(docs, corpus_lexicon(spark, docs, data_dir))
+    lexicon = _fitted_once(spark, Lexicon, lexicon_path, lambda: corpus_lexicon(spark, docs, data_dir))
+    scored = score_toxicity(docs, lexicon)
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return scored.select("doc_id", *named(held_out=is_held_out(), score="score", predicted=predicted), "n_clauses")
 
@@ -93,9 +105,15 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
-def secret_scan(spark: SparkSession, data_dir: str, findings_path: str | None = None) -> DataFrame:
+def secret_scan(
+    spark: SparkSession, data_dir: str, findings_path: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """List where each document holds credentials, by a forest trained on reviewed findings or else the starter ones."""
-    model = SecretModel.fit(spark.read.parquet(findings_path) if findings_path else starter_findings(spark))
+
+    def fit() -> SecretModel:
+        return SecretModel.fit(spark.read.parquet(findings_path) if findings_path else starter_findings(spark))
+
+    model = _fitted_once(spark, SecretModel, model_path, fit)
     scanned = scan_secrets(read_corpus_table(spark, data_dir, "documents"), model, path="source")
     return scanned.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets")
 
@@ -112,11 +130,27 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     return placed.select(*docs.columns, "shard", "slot", "grown_shard")
 
 
-def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 10, target_recall: float = 0.98) -> DataFrame:
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 10, target_recall: float = 0.98, index_dir: str | None = None
+) -> DataFrame:
     """Find the ten nearest embeddings of each one whose id is divisible by 100.
 
     How far the index is searched is measured beforehand, against brute force, to give ``target_recall``.
     """
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    index = MultiIndex.build(vectors)
+    index = _fitted_once(spark, MultiIndex, index_dir, lambda: MultiIndex.build(vectors))
     return index.search(vectors.where("vec_id % 100 = 0"), k, index.candidates_for(k, target_recall))
+
+
+def capture_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each of a crawl's captures by the list entries that were in force when it was fetched."""
+    captures, entries = (read_corpus_table(spark, data_dir, name) for name in ("captures", "list_entries"))
+    return judge_captures(captures, validity_intervals(entries))
+
+
+def _fitted_once(spark: SparkSession, kind: type[Model], path: str | None, fit: Callable[[], Model]) -> Model:
+    if path is None:
+        return fit()
+    if not files.exists(spark, path):
+        fit().save(spark, path)
+    return kind.load(spark, path)

@@ -77,11 +77,11 @@ class MultiIndex:
         even_share = int(sizes.sum()) // shuffle_partitions(entries.sparkSession) + 1
         return cls(entries, quantiser, sizes, min(max(even_share, SMALLEST_BLOCK), LARGEST_BLOCK))
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Write the index to a new folder. The codebooks come last, so one that is half written cannot be loaded."""
         self.entries.write.parquet(f"{folder}/entries")
         codebooks = json.dumps([self.quantiser.first.tolist(), self.quantiser.second.tolist()])
-        files.create_text(self.entries.sparkSession, f"{folder}/codebooks.json", codebooks)
+        files.create_text(spark, f"{folder}/codebooks.json", codebooks)
 
     def with_rows(self, rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> MultiIndex:
         """Index further rows with the same codebooks, rewriting no entry. An empty index is built from them instead."""

@@ -1,14 +1,37 @@
-"""The corpus jobs from the command line, on executors that do not have the library."""
+"""The corpus jobs from the command line. The insult and the password are made up for the test."""
 
 import os
 import subprocess
 import sys
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 import tablewright
-from tests.llm.support import sample_rows
+from tablewright.llm import __main__ as command_line
+from tablewright.llm.core.tables import SCHEMAS
+from tablewright.llm.neighbours import MultiIndex
+from tablewright.llm.secrets import SecretModel
+from tablewright.llm.toxicity import ENGLISH
+from tests.llm.support import frame, sample_rows
+from tests.support.compare import assert_same_rows, rows_of
+
+
+@pytest.fixture
+def run(spark, tmp_path, tmp_path_factory, monkeypatch):
+    """Add tables to the test's data folder, run a command on it in the tests' session, and read its output."""
+    monkeypatch.setattr(command_line, "get_session", lambda: spark)
+
+    def run_command(*arguments, **tables):
+        for name, rows in tables.items():
+            frame(spark, rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+        output = f"{tmp_path_factory.mktemp('run')}/result"
+        command_line.main([*arguments, "--input", str(tmp_path), "--output", output])
+        return spark.read.parquet(output)
+
+    return run_command
 
 
 def test_a_job_ships_its_own_code_and_writes_its_result(sample_dir, tmp_path, output_dir):
@@ -17,3 +40,32 @@ def test_a_job_ships_its_own_code_and_writes_its_result(sample_dir, tmp_path, ou
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     subprocess.run([sys.executable, "-c", program, *arguments], cwd=tmp_path, env=environment, check=True)
     assert len(pq.read_table(output_dir)) == len(sample_rows(sample_dir, "documents", "doc_id"))
+
+
+def test_a_given_lexicon_needs_no_labels(spark, run, tmp_path):
+    ENGLISH.with_insults({"grxa": 2.0}).save(spark, path := f"{tmp_path}/lexicon.json")
+    scores = run("toxicity_scores", "--option", f"lexicon_path={path}", documents=[(1, "Grxa!"), (2, "Hello.")])
+    assert_same_rows(scores.select("doc_id", "predicted"), [(1, 1), (2, 0)])
+
+
+@pytest.mark.parametrize("job, option", [("secret_scan", "model_path"), ("nearest_neighbours", "index_dir")])
+def test_a_second_run_loads_what_the_first_fitted(run, tmp_path, monkeypatch, job, option):
+    arguments = job, "--option", f"{option}={tmp_path}/model"
+    embeddings = [(0, [1.0, 0.0]), (1, [0.0, 1.0])]
+    first = rows_of(run(*arguments, documents=[(1, "password=3fa94c01be77d2a6c5")], embeddings=embeddings))
+    monkeypatch.delattr(SecretModel, "fit")
+    monkeypatch.delattr(MultiIndex, "build")
+    assert len(first) == 1 and rows_of(run(*arguments)) == first
+
+
+def test_captures_are_judged_by_the_lists_in_their_folder(run):
+    captures = [("https://www.spam.example/a", datetime(2025, month, 1)) for month in (1, 2, 3)]
+    entries = [("spam", "spam.example", "block", datetime(2025, 2, 1), datetime(2025, 3, 1))]
+    verdicts = run("capture_verdicts", captures=captures, list_entries=entries).orderBy("fetched_at")
+    assert [row.verdict for row in verdicts.collect()] == ["unlisted", "block", "unlisted"]
+
+
+def test_an_unknown_option_is_refused_with_the_known_ones(run, capsys):
+    with pytest.raises(SystemExit):
+        run("document_shards", "--option", "shard=3")
+    assert "no option shard; it has shards" in capsys.readouterr().err

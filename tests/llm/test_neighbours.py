@@ -69,14 +69,14 @@ def test_an_empty_table_has_no_neighbours(spark):
 def test_a_saved_index_is_loaded_and_takes_further_rows(spark, output_dir, indexed_first):
     rows = list(enumerate(np.random.default_rng(15).normal(size=(300, 5)).tolist()))
     built = MultiIndex.build(frame(spark, rows[:indexed_first], VECTORS))
-    built.save(output_dir)
+    built.save(spark, output_dir)
     loaded = MultiIndex.load(spark, output_dir)
     assert np.array_equal(loaded.cell_sizes, built.cell_sizes)
     assert np.array_equal(loaded.quantiser.second, built.quantiser.second)
     grown = loaded.with_rows(frame(spark, [*rows[indexed_first:], (300, None), (301, [1.0, 2.0])], VECTORS))
     assert_same_rows(grown.search(frame(spark, rows[195:205], VECTORS), 3, 300), brute_force(rows, rows[195:205], 3))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        grown.save(output_dir)
+        grown.save(spark, output_dir)
 
 
 def test_the_job_reaches_its_recall_with_exact_scores(spark, sample_dir):
