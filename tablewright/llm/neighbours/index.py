@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import takewhile
 
@@ -20,10 +20,10 @@ from tablewright.llm.core.sampling import bounded_sample
 from tablewright.llm.core.words import offsets_of, places_within
 from tablewright.llm.core.workers import ship_package
 from tablewright.llm.neighbours.quantiser import Quantiser
-from tablewright.llm.neighbours.reranking import matrix_of, nearest_in_block
+from tablewright.llm.neighbours.reranking import matrix_of, rerank
 from tablewright.session import shuffle_partitions
 from tablewright.sources import files
-from tablewright.sources.scratch import release, stage, stage_and_count
+from tablewright.sources.scratch import release, stage
 
 TRAINING_VECTORS = 50_000
 # With at most this many centroids a half, the table of cell sizes that is collected and broadcast stays within 8 MB.
@@ -48,6 +48,7 @@ class MultiIndex:
     cell_sizes: np.ndarray
     block_entries: int
     batch_queries: int = BATCH_QUERIES
+    _reduced: dict[int, MultiIndex] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def build(
@@ -72,8 +73,7 @@ class MultiIndex:
 
     @classmethod
     def _of_entries(cls, entries: DataFrame, quantiser: Quantiser) -> MultiIndex:
-        counted, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(quantiser.cells, np.int64)
-        sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        sizes = _cell_sizes(entries, quantiser)
         even_share = int(sizes.sum()) // shuffle_partitions(entries.sparkSession) + 1
         return cls(entries, quantiser, sizes, min(max(even_share, SMALLEST_BLOCK), LARGEST_BLOCK))
 
@@ -97,41 +97,22 @@ class MultiIndex:
 
         A query reranks whole cells, nearest first, until it has seen ``candidates`` entries; with None it sees them
         all, which is brute force. Entries with the query's own id are passed over, ties go to the smaller id, and a
-        repeated query is answered once.
+        repeated query is answered once. However often a vector is copied, a query sees at most a block of the copies.
         """
-        dimension, total = self.quantiser.dimension, int(self.cell_sizes.sum())
-        asked = _usable(queries, key, vector).where(F.size("vector") == dimension).distinct().toDF("query_id", "query")
-        asked, count = stage_and_count(asked.withColumn("query_hash", F.xxhash64("query_id", "query")))
-        if candidates is not None:
-            candidates = max(candidates, k + 1)
-        blocks = total // self.block_entries + 1
-        probed_cells = np.count_nonzero(self.cell_sizes) * (candidates or total) / max(total, 1)
-        batches = int(count * min(1, probed_cells / blocks)) // self.batch_queries + 1
-        probes = self._probes(asked, candidates).withColumn("batch", F.pmod("query_hash", F.lit(batches)).cast("int"))
-        entries = self._entries_by_block().withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-
-        def rerank(probes: pa.Table, entries: pa.Table) -> pa.Table:
-            return nearest_in_block(probes, entries, k, dimension)
-
-        # A tile is much work for its bytes, so the number of tasks is stated rather than left to their size.
-        tasks = min(blocks * batches, 4 * shuffle_partitions(queries.sparkSession))
-        tile = F.col("block") * batches + F.col("batch")
-        left, right = (side.withColumn("tile", tile).repartition(tasks, "tile") for side in (probes, entries))
-        tiles = left.groupBy("tile").cogroup(right.groupBy("tile"))
-        found = tiles.applyInArrow(rerank, "query_id long, query_hash long, vec_id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy("score", "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        asked = _usable(queries, key, vector).where(F.size("vector") == self.quantiser.dimension).distinct()
+        return self._without_surplus_copies(k)._search(asked, k, None if candidates is None else max(candidates, k + 1))
 
     def candidates_for(self, k: int, target_recall: float, queries: int = CALIBRATION_QUERIES) -> int:
         """Measure how many entries a search has to see to find ``target_recall`` of the true nearest ``k``.
 
         The truth comes from brute force over the whole index, for at most ``queries`` of its entries.
         """
-        sample = stage(bounded_sample(self.entries.select("id", "vector"), queries, "id").dropDuplicates(["id"]))
-        truth = self.search(sample, k, None, "id", "vector").select("query_id", F.col("vec_id").alias("id"))
-        located = self.entries.join(F.broadcast(truth), "id").groupBy("query_id", "id").agg(F.min("cell").alias("cell"))
+        index = self._without_surplus_copies(k)
+        sample = stage(bounded_sample(index.entries.select("id", "vector"), queries, "id").dropDuplicates(["id"]))
+        truth = F.broadcast(index._search(sample, k, None).select("query_id", F.col("vec_id").alias("id")))
+        located = index.entries.join(truth, "id").groupBy("query_id", "id").agg(F.min("cell").alias("cell"))
         wanted = located.groupBy(F.col("query_id").alias("id")).agg(F.collect_list("cell").alias("cells"))
-        layout, dimension = self._layout, self.quantiser.dimension
+        layout, dimension = index._layout, self.quantiser.dimension
 
         @F.arrow_udf("array<long>")
         def entries_before(vectors: pa.Array, cells: pa.Array) -> pa.Array:
@@ -142,6 +123,27 @@ class MultiIndex:
         release(sample)
         return int(np.quantile(depths, target_recall, method="higher")) + 1 if len(depths) else k + 1
 
+    def _without_surplus_copies(self, k: int) -> MultiIndex:
+        """Thin out the cells that overflow a block, in a way that changes no one's nearest ``k``.
+
+        Ties go to the smaller id and a query passes over its own, so of equal vectors only those with the ``k + 1``
+        lowest ids can be returned. Each task discards the others where it reads them.
+        """
+        crowded = np.flatnonzero(self.cell_sizes > self.block_entries).astype(np.int32)
+        if len(crowded) and k not in self._reduced:
+            cells = F.broadcast(self.entries.sparkSession.createDataFrame(pa.table({"cell": crowded})))
+            place = F.dense_rank().over(Window.partitionBy("cell", "vector").orderBy("id"))
+            ranked = self.entries.join(cells, "cell", "left_semi").withColumn("place", place)
+            lowest = stage(ranked.where(F.col("place") <= k + 1).drop("place"))
+            entries = self.entries.join(cells, "cell", "left_anti").unionByName(lowest)
+            self._reduced[k] = replace(self, entries=entries, cell_sizes=_cell_sizes(entries, self.quantiser))
+        return self._reduced.get(k, self)
+
+    def _search(self, queries: DataFrame, k: int, candidates: int | None) -> DataFrame:
+        asked = queries.select(*named(query_id="id", query="vector", query_hash=F.xxhash64("id", "vector")))
+        probes = self._probes(asked, candidates)
+        return rerank(probes, self._entries_by_block(), k, self.quantiser.dimension, self.batch_queries)
+
     @cached_property
     def _layout(self) -> Broadcast:
         return self.entries.sparkSession.sparkContext.broadcast((self.quantiser, self.cell_sizes))
@@ -155,7 +157,9 @@ class MultiIndex:
             sizes, cell = layout.value[1], cells.to_numpy()
             return pa.array((offsets_of(sizes)[cell] + draws.to_numpy() % sizes[cell]) // block_entries)
 
-        return self.entries.select("id", "vector", "cell", block_of("cell", F.xxhash64("salt")).alias("block"))
+        # Known not to be null, the block is not computed a second time for the null test of a join.
+        block = F.coalesce(block_of("cell", F.xxhash64("salt")), F.lit(0))
+        return self.entries.select("id", "vector", "cell", block.alias("block"))
 
     def _probes(self, queries: DataFrame, candidates: int | None) -> DataFrame:
         """Give a query a row for each block that it needs, with the ``cells`` to rerank there, or null for all."""
@@ -205,6 +209,12 @@ def _staged_entries(usable: DataFrame, quantiser: Quantiser) -> DataFrame:
     return stage(usable.withColumns({"cell": cell_of("vector"), "salt": F.monotonically_increasing_id()}))
 
 
+def _cell_sizes(entries: DataFrame, quantiser: Quantiser) -> np.ndarray:
+    counted, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(quantiser.cells, np.int64)
+    sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    return sizes
+
+
 def _cells_by_block(cells: np.ndarray, starts: np.ndarray, block_entries: int) -> tuple[np.ndarray, pa.Array]:
     """Return the blocks that sorted cells reach into, and the list of cells for each."""
     first, last = starts[cells] // block_entries, (starts[cells + 1] - 1) // block_entries

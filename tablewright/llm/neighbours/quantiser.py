@@ -41,8 +41,9 @@ class Quantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, centroids: int) -> Quantiser:
-        """Cluster each half of a sample, which should be in random order."""
-        return cls(*(_k_means(half, centroids) for half in np.hsplit(sample, [sample.shape[1] // 2])))
+        """Cluster each half of a sample, which should be in random order. Copies of a vector count once."""
+        distinct = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+        return cls(*(_k_means(half, centroids) for half in np.hsplit(distinct, [sample.shape[1] // 2])))
 
     @property
     def dimension(self) -> int:

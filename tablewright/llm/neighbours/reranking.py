@@ -1,11 +1,47 @@
-"""Exact distances between a batch of queries and a block of index entries."""
+"""Exact distances in tiles: each holds a block of index entries and a batch of the queries that probe it."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tablewright.llm.core.words import places_within
+from tablewright.session import shuffle_partitions
+from tablewright.sources.scratch import stage, stage_and_measure
+
+TILE = ["block", "batch"]
+
+
+def rerank(probes: DataFrame, entries: DataFrame, k: int, dimension: int, batch_queries: int) -> DataFrame:
+    """Return each query's nearest ``k`` among the entries that its ``probes`` name, a row for each ``block``."""
+
+    def nearest(batch: pa.Table, block: pa.Table) -> pa.Table:
+        return _nearest_in_block(batch, block, k, dimension)
+
+    batches, blocks = (side.groupBy(TILE) for side in deal_into_tiles(probes, entries, batch_queries))
+    found = batches.cogroup(blocks).applyInArrow(nearest, "query_id long, query_hash long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def deal_into_tiles(probes: DataFrame, entries: DataFrame, batch_queries: int) -> list[DataFrame]:
+    """Deal the probes of each block into batches of about ``batch_queries``, and give every ``batch`` the block.
+
+    The probes are counted by block, so one that a third of all queries need is shared among as many tasks as that
+    takes, and one that no query needs reaches none.
+    """
+    probes = stage(probes)
+    counted = probes.groupBy("block").agg(F.ceil(F.count("*") / batch_queries).alias("batches"))
+    demand, measured = stage_and_measure(counted, tiles=F.sum("batches"))
+    own_batch, every_batch = F.pmod("query_hash", "batches"), F.explode(F.sequence(F.lit(0), F.col("batches") - 1))
+    # A tile is much work for its bytes, so the number of tasks is stated rather than left to their size.
+    tasks = min(measured["tiles"] or 1, 4 * shuffle_partitions(probes.sparkSession))
+    return [
+        side.join(demand, "block").withColumn("batch", batch).drop("batches").repartition(tasks, *TILE)
+        for side, batch in ((probes, own_batch), (entries, every_batch))
+    ]
 
 
 def matrix_of(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -14,7 +50,7 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), dimension)
 
 
-def nearest_in_block(probes: pa.Table, entries: pa.Table, k: int, dimension: int) -> pa.Table:
+def _nearest_in_block(probes: pa.Table, entries: pa.Table, k: int, dimension: int) -> pa.Table:
     """Return each probe's ``k`` nearest entries among those in its ``cells``, or among all if that is null."""
     entries = entries.sort_by("cell")
     cells, ids, vectors = entries["cell"].to_numpy(), entries["id"].to_numpy(), matrix_of(entries["vector"], dimension)

@@ -6,10 +6,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tablewright.llm import jobs
 from tablewright.llm.neighbours import MultiIndex, recall
 from tablewright.llm.neighbours.quantiser import Quantiser
+from tablewright.llm.neighbours.reranking import TILE, deal_into_tiles
 from tests.llm.support import frame, sample_rows
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -30,15 +32,37 @@ def test_the_heap_visits_every_cell_once_by_summed_distance():
     assert quantiser.cells_of(query[None]) == [np.argmin(distances)]
 
 
-@pytest.mark.parametrize("candidates", [None, 10**6])
-def test_a_search_of_all_cells_is_exact_even_if_one_cell_spans_many_blocks(spark, candidates):
+def test_copies_take_no_centroids_from_other_vectors():
+    others = np.random.default_rng(16).normal(size=(40, 4))
+    quantiser = Quantiser.fit(np.concatenate([np.ones((100, 4)), others]), 8)
+    assert len(np.unique(quantiser.first, axis=0)) == len(np.unique(quantiser.second, axis=0)) == 8
+
+
+@pytest.mark.parametrize("candidates, training_vectors", [(None, 100), (10**6, 100), (10**6, 2)])
+def test_a_search_of_all_cells_is_exact_even_if_one_cell_spans_many_blocks(spark, candidates, training_vectors):
     generator = np.random.default_rng(13)
     rows = [(key, [1.0, 2.0, 3.0] if key % 3 == 0 else generator.normal(size=3).tolist()) for key in range(600)]
-    index = MultiIndex.build(frame(spark, rows, VECTORS), training_vectors=100)
+    index = MultiIndex.build(frame(spark, rows, VECTORS), training_vectors=training_vectors)
     index = replace(index, block_entries=40, batch_queries=4)
     assert_same_rows(index.search(frame(spark, rows[:12], VECTORS), 10, candidates), brute_force(rows, rows[:12], 10))
 
 
+def test_a_much_copied_vector_does_not_use_up_a_search(spark):
+    copies = [(key, [1.0, 1.0]) for key in [0, 0, *range(400)]]
+    rows = [*copies, (400, [5.0, 5.0]), (401, [2.9, 2.9]), (402, [3.1, 3.1])]
+    index = MultiIndex.build(frame(spark, rows[:-2], VECTORS)).with_rows(frame(spark, rows[-2:], VECTORS))
+    queries = [rows[0], rows[4], rows[300], rows[-2]]
+    assert_same_rows(index.search(frame(spark, queries, VECTORS), 3, 10), brute_force(rows, queries, 3))
+
+
+def test_a_block_that_most_queries_probe_is_shared_among_tiles(spark):
+    probes = spark.range(1010).select(F.expr("if(id < 1000, 0L, 1L) AS block"), F.xxhash64("id").alias("query_hash"))
+    batches, blocks = deal_into_tiles(probes, spark.range(50).toDF("block"), 100)
+    sizes = {(block, batch): count for block, batch, count in rows_of(batches.groupBy(TILE).count())}
+    assert len(sizes) == 11 and sum(sizes.values()) == 1010 and max(sizes.values()) < 150
+    assert_same_rows(blocks, list(sizes))
+
+
 def test_clustered_vectors_need_only_a_small_part_of_the_index(spark):
     generator = np.random.default_rng(14)
     vectors = generator.normal(size=(60, 16))[generator.integers(0, 60, 5000)] + generator.normal(0, 0.2, (5000, 16))
