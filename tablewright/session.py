@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds code to its session, and without a class loader per session generated code compiles faster.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A log replay generates more classes than the 100 that Spark keeps, and would compile some of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "2g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any timestamp that strays through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
