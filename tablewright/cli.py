@@ -15,7 +15,7 @@ from tablewright.sources.layout import compact
 from tablewright.sources.snapshots import SnapshotError, back_up, restore
 from tablewright.sources.store import TableStore, UnknownTableError
 from tablewright.sources.tables import read_stored
-from tablewright.streaming.runner import Pace
+from tablewright.streaming.runner import Pace, RewrittenTableError
 
 
 class UsageError(Exception):
@@ -157,5 +157,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(args)
     except UsageError as error:
         parser.error(str(error))
-    except (ConstraintError, SnapshotError, UnknownTableError) as error:
+    except (ConstraintError, RewrittenTableError, SnapshotError, UnknownTableError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -108,10 +108,11 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 def read_table_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a raw table's files as they arrive, with its declared schema."""
-    path = table_path(data_dir, name)
-    if files.is_file(spark, path):
-        # A file stream takes a folder or a pattern, so a single file is spelled as a pattern.
-        path = table_path(data_dir, f"{{{name}}}")
+    """Stream, with the declared schema, a raw table's files as they arrive or those that a published one has now."""
+    path, locations = table_path(data_dir, name), table_locations(spark, data_dir, name)
+    if locations != [path] or files.is_file(spark, path):
+        # A file stream takes one folder or a pattern, so anything else is spelled as a pattern.
+        choices = [location.removeprefix(f"{data_dir}/") for location in locations] or ["_no_files"]
+        path = f"{data_dir}/{{{','.join(choices)}}}"
     reader = spark.readStream.schema(SCHEMAS[name])
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)

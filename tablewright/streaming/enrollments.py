@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import named
 from tablewright.operators.joins import union_all, with_parent_flag
 from tablewright.sources.store import Draft, TableStore, quarantine_of
-from tablewright.sources.tables import read_table_stream
-from tablewright.streaming.runner import Pace, run_stream
+from tablewright.streaming.runner import Pace, read_arrivals, run_stream
 
 PAIR = ["student_id", "course_id"]
 
@@ -40,7 +39,7 @@ def stream_enrollment_guard(
     ``dropDuplicates``, counting is pre-aggregated for a hot pair and keeps the refused rows for quarantine.
     """
     store = TableStore(spark, output_dir)
-    arrivals = read_table_stream(spark, data_dir, "enrollment", pace.files_per_batch)
+    arrivals = read_arrivals(store, data_dir, "enrollment", pace)
     counts = arrivals.groupBy(*PAIR).agg(F.count("*").alias("ever_seen"))
     run_stream(union_all([arrivals, counts]), store, _admit_new_pairs, pace, output_mode="update")
 

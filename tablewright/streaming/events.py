@@ -10,8 +10,7 @@ from tablewright.functions.dates import day_of
 from tablewright.functions.documents import as_number, with_json_object
 from tablewright.operators.reshape import report
 from tablewright.sources.store import Draft, TableStore
-from tablewright.sources.tables import read_table_stream
-from tablewright.streaming.runner import Pace, run_stream
+from tablewright.streaming.runner import Pace, read_arrivals, run_stream
 
 GROUP = ("event_date", "event_type")
 
@@ -57,7 +56,7 @@ def stream_event_counts(
     Events and their copies may come however late, so event ids are remembered without a watermark.
     """
     store = TableStore(spark, output_dir)
-    events = read_table_stream(spark, data_dir, "event_store", pace.files_per_batch)
+    events = read_arrivals(store, data_dir, "event_store", pace)
     run_stream(_contributions(events).dropDuplicates(["event_id"]), store, _add_to_counts, pace)
     total_sum = F.zeroifnull("exact_total").cast("double") + F.zeroifnull("other_total")
     return report(store.read("event_counts"), *GROUP, "event_count", total_sum.alias("total_sum"), "last_event_time")

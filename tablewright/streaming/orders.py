@@ -10,8 +10,7 @@ from tablewright.functions.dates import datetime_text
 from tablewright.functions.text import fill_template
 from tablewright.operators.transactions import INSERT
 from tablewright.sources.store import Draft, TableStore
-from tablewright.sources.tables import read_table_stream
-from tablewright.streaming.runner import Pace, run_stream
+from tablewright.streaming.runner import Pace, read_arrivals, run_stream
 
 # The audit log's wording of a new order.
 ORDER_AUDIT_TEXT = "customer={customer_id}, date={date}"
@@ -33,5 +32,5 @@ def stream_order_audit(
     Both are published together, so neither is ever ahead. Orders without a customer are quarantined.
     """
     store = TableStore(spark, output_dir)
-    run_stream(read_table_stream(spark, data_dir, "shop_order", pace.files_per_batch), store, _store_and_audit, pace)
+    run_stream(read_arrivals(store, data_dir, "shop_order", pace), store, _store_and_audit, pace)
     return store.read("audit_log")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources.layout import merge_small_writes
 from tablewright.sources.store import Draft, TableStore
+from tablewright.sources.tables import read_table_stream, table_locations, table_path
 
 # State that may never be evicted outgrows the heap, so it is kept in RocksDB and checkpointed by change.
 STATE_SETTINGS = {
@@ -20,6 +21,10 @@ STATE_SETTINGS = {
 }
 
 
+class RewrittenTableError(ValueError):
+    """A table no longer consists of the files that a stream has read from it."""
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream advances. Without an ``interval`` it works off the files that are there and returns."""
@@ -28,6 +33,23 @@ class Pace:
     interval: str | None = None
 
 
+def read_arrivals(store: TableStore, data_dir: str, name: str, pace: Pace) -> DataFrame:
+    """Open a table for the stream that fills ``store``. Of a published table, each run takes what was appended since.
+
+    Spark remembers files and not rows, so a table that was replaced or compacted would arrive a second time. That
+    raises ``RewrittenTableError`` instead.
+    """
+    spark, notes = store.spark, store.version().notes
+    raw, parts = [table_path("", name)], [it.removeprefix(data_dir) for it in table_locations(spark, data_dir, name)]
+    followed = notes.get("followed", raw if "last_batch" in notes else [])
+    if not set(followed) <= set(parts):
+        raise RewrittenTableError(f"Table {name} was rewritten since this stream read it; use a new output folder")
+    if parts not in (raw, followed):
+        with store.publish() as draft:
+            draft.notes["followed"] = parts
+    return read_table_stream(spark, data_dir, name, pace.files_per_batch)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A query copies its settings when it starts."""
@@ -75,7 +97,7 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if store.latest_number() == 0:
+    if not store.version().table_names:
         # No file has arrived yet; readers should still find the tables.
         with store.publish() as draft:
             write_batch(store.reader(stream.schema).load([]), draft)

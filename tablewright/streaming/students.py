@@ -11,8 +11,8 @@ from tablewright.operators.reshape import report
 from tablewright.operators.transactions import DELETE, INSERT, ROW_CHANGES
 from tablewright.plans.changes.rules import INSERT_AUDIT_TEXT, STUDENT_COLUMNS, WRITABLE, guard_statements
 from tablewright.sources.store import Draft, TableStore
-from tablewright.sources.tables import read_table, read_table_stream
-from tablewright.streaming.runner import Pace, run_stream
+from tablewright.sources.tables import read_table
+from tablewright.streaming.runner import Pace, read_arrivals, run_stream
 
 
 def stream_guarded_ingest(
@@ -30,7 +30,7 @@ def stream_guarded_ingest(
         draft.route("new_student", judged.withColumn("new_values", audit_text), "refusal", append=True)
 
     store = TableStore(spark, output_dir)
-    log = read_table_stream(spark, data_dir, "student_change", pace.files_per_batch)
+    log = read_arrivals(store, data_dir, "student_change", pace)
     inserts = log.where(F.col("op") == INSERT).select("seq", "op", *STUDENT_COLUMNS, "changed_at")
     run_stream(inserts.dropDuplicates(["seq"]), store, write_batch, pace)
     outcome = F.coalesce("refusal", F.lit("accepted")).alias("outcome")
@@ -62,7 +62,7 @@ def stream_student_upsert(
             draft.replace("student_state", last_per_key(draft.read("student_state"), "student_id"))
 
     store = TableStore(spark, output_dir)
-    log = read_table_stream(spark, data_dir, "student_change", pace.files_per_batch)
+    log = read_arrivals(store, data_dir, "student_change", pace)
     changes = log.where(F.col("op").isin(*ROW_CHANGES) & F.isnotnull("student_id"))
     states = changes.select("student_id", *WRITABLE, "seq", "op", "changed_at")
     run_stream(states, store, write_batch, pace, most_writes=merge_every)

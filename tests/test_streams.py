@@ -11,8 +11,8 @@ from tablewright import streaming
 from tablewright.jobs import equivalent_sql
 from tablewright.sources import files
 from tablewright.sources.store import TableStore
-from tablewright.sources.tables import SCHEMAS, read_table_stream
-from tablewright.streaming.runner import STATE_SETTINGS, Pace, run_stream
+from tablewright.sources.tables import SCHEMAS, read_table, read_table_stream
+from tablewright.streaming.runner import STATE_SETTINGS, Pace, RewrittenTableError, run_stream
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.tables import read_rows, write_table
 
@@ -120,3 +120,18 @@ def test_many_batches_leave_few_folders_and_the_same_rows(spark, tmp_path, outpu
     run_stream(courses, store, lambda batch, draft: draft.append("course", batch), most_writes=3)
     assert max(len(store.version(number).folders("course")) for number in range(1, 13)) == 3
     assert_same_rows(store.read("course").select("course_id"), [(key,) for key in range(12)])
+
+
+def test_stream_follows_a_published_table_until_it_is_rewritten(spark, awkward_dir, tmp_path, output_dir):
+    job, source = streaming.stream_order_audit, TableStore(spark, str(tmp_path / "shop"))
+    orders = read_table(spark, awkward_dir, "shop_order")
+    for accepted in ("false", "pmod(order_id, 2) = 0", "pmod(order_id, 2) = 1"):
+        with source.publish() as draft:
+            judged = orders.selectExpr("*", f"if({accepted}, null, 'later') AS refusal")
+            draft.route("shop_order", judged, "refusal", append=True)
+        result = job(spark, source.folder, output_dir)
+        assert result.count() == source.read("shop_order").dropna(subset="customer_id").count()
+    assert_matches_sql(result, equivalent_sql(job), awkward_dir)
+    source.replace("shop_order", orders)
+    with pytest.raises(RewrittenTableError, match="shop_order"):
+        job(spark, source.folder, output_dir)
