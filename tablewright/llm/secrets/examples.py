@@ -9,8 +9,12 @@ from tablewright.functions.columns import named
 from tablewright.llm.secrets.features import DICTIONARY
 from tablewright.sources.scratch import stage
 
-# Shapes of values, as SQL over random text: `hex`, `mixed` (letters and digits), `digits`, `babble` (pronounceable
-# letters), the dictionary words `one`, `two` and `three`, and a number `n` from 0 to 23.
+# Shapes of values, as SQL over random text: `hex`, `mixed` (letters and digits), `spiky` (those and punctuation),
+# `digits`, `babble` (pronounceable letters), `prose`, `lines` of base 64, the dictionary words `one`, `two` and
+# `three`, and a number `n` from 0 to 23.
+_ARMOUR = "'-----BEGIN {0}-----\\n' || lines || '\\n-----END {0}-----'"
+_PRIVATE_KEYS = [_ARMOUR.format(f"{kind}PRIVATE KEY") for kind in ("", "RSA ", "EC ", "OPENSSH ")]
+_PUBLIC_KEYS = [_ARMOUR.format(kind) for kind in ("CERTIFICATE", "PUBLIC KEY", "PGP SIGNATURE")]
 _BRANDED = [
     "'AKIA' || upper(left(mixed, 16))",
     "'AKIA' || upper(left(translate(mixed, '0123456789', ''), 16))",
@@ -18,14 +22,38 @@ _BRANDED = [
     "'xoxb-' || left(digits, 11) || '-' || left(mixed, 24)",
     "'sk_live_' || left(mixed, 24)",
     "'AIza' || left(mixed, 35)",
+    "concat_ws('.', 'eyJ' || left(mixed, 17 + n), 'eyJ' || repeat(mixed, 1 + n % 4), right(mixed, 43))",
+]
+_RANDOM = [
+    "left(hex, 12 + n)",
+    "left(hex, 40)",
+    "hex",
+    "upper(left(hex, 16 + 2 * n))",
+    "left(mixed, 16 + n)",
+    "repeat(mixed, 1 + n)",
 ]
-_RANDOM = ["left(hex, 12 + n)", "left(hex, 40)", "hex", "upper(left(hex, 16 + 2 * n))", "left(mixed, 16 + n)"]
 _PASSWORDS = [
     "left(mixed, 8 + n div 2)",
+    "left(mixed, 2 + n % 4) || left(digits, 1)",
+    "left(spiky, 6 + n)",
     "initcap(left(babble, 7)) || left(digits, 3) || '!'",
     "left(hex, 18 + n) || '###'",
 ]
+_WORDS = ["left(babble, 2 + n div 2)", "initcap(left(babble, 3 + n div 3))"]
+_WEAK_PASSWORDS = [
+    "left(babble, 4 + n div 2)",
+    "initcap(left(babble, 4 + n div 3))",
+    "left(babble, 4 + n div 4) || left(digits, 1 + n % 3)",
+    "left(digits, 4 + n % 5)",
+]
+_PHRASES = ["concat_ws(' ', left(babble, 3 + n % 5), substr(babble, 11, 5), substr(babble, 21, 2 + n div 3))"]
+_ANY_CHARACTERS = ["left(translate(spiky, 'BbCcDd', ' ./-_['), 5 + 3 * n)", "repeat(translate(spiky, 'B', ' '), 1 + n)"]
 _PLACEHOLDERS = [
+    "one",
+    "initcap(one)",
+    "'$' || upper(one || '_' || two)",
+    "'{{ ' || one || ' }}'",
+    "left(babble, 3 + n % 5) || '.' || one || substr('([', 1 + n % 2, 1)",
     "concat_ws('_', 'your', one, two, 'here')",
     "upper(concat_ws('_', one, two, three))",
     "'$' || '{' || upper(one || '_' || two) || '}'",
@@ -45,6 +73,7 @@ _ORDINARY = [
     "concat_ws('.', n, left(digits, 2), right(digits, 3))",
     "repeat(left(mixed, 2 + n), 40)",
 ]
+_SHORT_CODES = ["left(digits, 1 + n % 3)", "left(mixed, 1 + n % 7)"]
 _UUIDS = ["concat_ws('-', left(hex, 8), substr(hex, 9, 4), substr(hex, 13, 4), substr(hex, 17, 4), right(hex, 12))"]
 
 # Places in which a value may stand, at the braces.
@@ -57,21 +86,34 @@ _AS_CREDENTIAL = [
     "Authorization: Bearer {}\n",
     "postgres://app:{}@db.example.com/shop",
     "?access_token={}&page=2",
+    "secret_key => '{}',",
+    "Authorization: Basic {}\n",
 ]
+_AS_QUOTED_PASSWORD = ['password="{}"\n', '"passphrase": "{}",', "PWD = '{}' "]
+_AS_PASSWORD = [*_AS_QUOTED_PASSWORD, "password: {}\n", "Password: {} ", "DB_PASSWD={}\n", "ftp://me:{}@example.com/"]
+_AS_LABELLED_PROSE = ["key: {} ", "the secret: {}.", "Token: {}, ", "bearer {} ", "pass: {} ", '"key": "{}",', "key={}&"]
 _AS_CHECKSUM = ["commit {}\n", "sha256: {} ", 'checksum = "{}"\n', "request_id={} ", '"etag": "{}",', "public_key={}\n"]
-_AS_SETTING = ["name={} ", 'title = "{}"\n', "result = {}(", '"kind": "{}",', "?utm_source={}&page=2"]
+_AS_SETTING = ["name={} ", 'title = "{}"\n', "result = {}(", '"kind": "{}",', "?utm_source={}&page=2", "at 12:{} "]
+_BESIDE_CREDENTIAL = ["user={}&password=", "token=x&page={} ", "password=x\nhost = {}\n"]
 _IN_PROSE = [" {} ", ", {}.\n", "\n{} "]
 
 # Whether a value is a secret follows from its shape and its place together.
 _CASES = [
     (True, _BRANDED, _AS_CREDENTIAL + _AS_SETTING),
     (True, _BRANDED, _IN_PROSE),
+    (True, _PRIVATE_KEYS, _IN_PROSE + _AS_CREDENTIAL[:4] + _AS_SETTING[:2]),
+    (True, _WEAK_PASSWORDS, _AS_PASSWORD),
+    (True, _PHRASES + _PASSWORDS + _ANY_CHARACTERS, _AS_QUOTED_PASSWORD),
     (True, _RANDOM + _UUIDS, _AS_CREDENTIAL),
     (True, _PASSWORDS, _AS_CREDENTIAL),
     (False, _PLACEHOLDERS, _AS_CREDENTIAL),
     (False, _RANDOM + _UUIDS, _AS_CHECKSUM + _IN_PROSE),
     (False, _ORDINARY + _PLACEHOLDERS, _AS_SETTING),
     (False, _ORDINARY, _IN_PROSE),
+    (False, _PUBLIC_KEYS, _IN_PROSE + _AS_CREDENTIAL[:4] + _AS_SETTING[:2]),
+    (False, _WORDS + _PHRASES, _AS_LABELLED_PROSE),
+    (False, _PLACEHOLDERS, _AS_PASSWORD),
+    (False, _WORDS + _WEAK_PASSWORDS + _SHORT_CODES, _AS_SETTING + _BESIDE_CREDENTIAL),
 ]
 _ANY_PATHS = ["", "web", "src/app/client.py", "notes/meeting.txt", "deploy/values.yaml", "tests/test_login.py"]
 _PATHS = {True: [*_ANY_PATHS, ".env", "config/production.ini"], False: [*_ANY_PATHS, "docs/setup.md", "README.md"]}
@@ -87,6 +129,7 @@ def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
         return F.get(options, draw(purpose, F.size(options)))
 
     digest = F.sha2(F.concat_ws("/", "id", F.lit(seed)), 512)
+    mixed = F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9]", "")
     dictionary = F.split(F.lit(" ".join(DICTIONARY)), " ")
     material = spark.range(count, numPartitions=1).select(
         "id",
@@ -94,7 +137,9 @@ def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
             case=draw("case", len(_CASES)),
             n=draw("n", 24),
             hex=F.left(digest, F.lit(64)),
-            mixed=F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9]", ""),
+            mixed=mixed,
+            spiky=F.translate(mixed, "AEIOUaeiouYy", "&(!#%*)+,;?@"),
+            lines=F.base64(F.unhex(F.repeat(digest, 1 + draw("lines", 12)))),
             digits=F.translate(digest, "abcdef", ""),
             babble=F.translate(digest, "0123456789abcdef", "eeaaoiuttnnrshld"),
             prose=F.translate(F.reverse(digest), "0123456789abcdef", "   eeaoitnnrshld"),

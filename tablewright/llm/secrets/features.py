@@ -10,17 +10,44 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 
-# The password in a URL's login.
-_IN_URL = r"(?<=\w:)[^\s:/@]{6,128}+(?=@)"
-# A value of six or more characters after "=" or ":", unless it is a plain word after a colon in prose.
+# A candidate is a value, of any length, together with the *lead* that announces it, if it has one. All repetition is
+# possessive or confined to one token, so the search takes linear time and constant stack.
+_CREDENTIAL_NAME = (
+    r"""(?<![\w-])(?=[\w-]++["']?+[ \t]*+[=:])"""
+    r"(?=[\w-]*?(?i:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth(?:orization)?|credential)s?)(?![a-z]))"
+    r"""[\w-]++["']?+[ \t]*+"""
+)
+_ASSIGNMENT = r"""(?>=>|:=|[=:])(?!//)[ \t]*+(?:"{3}|'{3}|["'])?+"""
+_SCHEME = r"(?<![\w-])(?i:bearer)[ \t]++"
+_NAMED_LEAD = rf"(?:{_CREDENTIAL_NAME}{_ASSIGNMENT}(?:(?i:bearer|basic|token)[ \t]++(?=\w))?+|{_SCHEME})"
+_LOGIN_LEAD = r"://[^\s/:@]*+:"
+LEAD_PATTERN = rf"""^(?:{_NAMED_LEAD}(?:(?<=["'])|(?=[^=]))|{_LOGIN_LEAD}|{_ASSIGNMENT})?+"""
+
+# An armoured block up to its end line or, if it is cut off, through its last line of base 64.
+_ARMOURED = (
+    r"-----BEGIN [A-Z0-9 ]++-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]++-----"
+    r"""|(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]++(?![^\r\n\\"']))++)"""
+)
+# All parts of a JSON web token.
+_WEB_TOKEN = r"(?<![\w-])eyJ[\w-]++(?:\.++[\w-]++)++"
+# Everything up to the quotation mark that closes the one before it.
+_QUOTED = r"""(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')"""
+# Everything up to white space, a quotation mark, a closing tag, closing punctuation or the next setting of a list.
+_UNQUOTED = r"""(?!=)(?:[^\s"'<&;,.)\]]++|<(?!/)|[&;,.)\]]++(?=[^\s"'])(?!(?<=[&;,])[\w-]++[=:]))++"""
+# The password of a URL's login reaches to the last "@" before the path.
+_IN_URL = r"""[^\s/"]+(?=@)"""
+# One token assigned to any other name, unless it is a plain word after a colon in prose.
 _ASSIGNED = (
-    r"""(?<=[=:][ \t]{0,2}["']?)"""
+    rf"(?!{_NAMED_LEAD})"
     r"(?<![\p{L}]: (?=\p{L}++(?![0-9_!@#$%*+-])))"
-    r"[\w!@#$%*+~<][\w!@#$%*+~<>{}/.^-]{5,}+={0,2}+"
+    r"[\w!@#$%*+~<][\w!@#$%*+~<>{}/.^-]*+(?:={1,2}+(?![\w\"']))?+"
 )
-# Sixteen or more token characters that cannot be a word, because a digit or capital comes after the first.
+# With nothing to announce it: sixteen or more token characters, in which a digit or capital comes after the first.
 _BARE = r"(?<![\w+/-])(?=[\w+/-]{16})[\w+/-][a-z_+/-]*+[A-Z0-9][\w+/-]*+(?:={1,2}+(?![\w\"']))?+"
-CANDIDATE_PATTERN = rf"(?<!\w)(?:{_IN_URL}|{_ASSIGNED}|{_BARE})"
+CANDIDATE_PATTERN = (
+    rf"(?<!\w)(?:{_ARMOURED}|{_WEB_TOKEN}|{_NAMED_LEAD}(?:{_ARMOURED}|{_QUOTED}|{_UNQUOTED})|{_BARE})"
+    rf"|(?=[=:])(?:{_LOGIN_LEAD}{_IN_URL}|{_ASSIGNMENT}{_ASSIGNED})"
+)
 CONTEXT_CHARACTERS = 48
 
 # Words that identifiers, file names and placeholders are commonly made of.
@@ -35,10 +62,12 @@ DICTIONARY = tuple(
     utils value version view with word write your""".split()
 )
 # Words before a value that announce a credential, or something that only looks like one.
-CREDENTIAL_WORDS = "pass|pwd|secret|token|key|auth|bearer|credential"
+CREDENTIAL_WORDS = "pass|pwd|secret|token|key|auth|bearer|basic|credential"
+PASSWORD_WORDS = "pass(?:word|wd|phrase|code)|pwd|_pass|_secret"
 HARMLESS_WORDS = "sha|md5|hash|commit|checksum|digest|etag|revision|uuid|request|trace|version|integrity|public"
 # How the keys of well-known services begin.
 KNOWN_PREFIXES = r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_|glpat-|xox[abprs]-|sk-|[sr]k_live_|AIza|eyJ)"
+PRIVATE_ARMOUR = r"^-----BEGIN [A-Z0-9 ]*PRIVATE KEY"
 TEST_PATHS = "test|spec|fixture|example|sample|mock|docs?/|readme"
 SETTINGS_PATHS = r"\.env|conf|secret|credential|settings|deploy|\.ya?ml$|\.ini$|\.properties$"
 
@@ -63,16 +92,20 @@ def features_of(value: Column, before: Column, after: Column, path: Column, dict
             upper_share=share("[A-Z]+"),
             hex_share=share("[0-9a-fA-F]+"),
             symbol_share=share("[^0-9a-zA-Z]+"),
+            space_share=share(" +"),
             class_transitions=share("[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])"),
             digit_transitions=share("[a-zA-Z](?=[0-9])|[0-9](?=[a-zA-Z])"),
             repeats=share(r"(.)(?=\1)"),
             dictionary_coverage=share(f"(?i){words}"),
-            known_prefix=has(value, KNOWN_PREFIXES),
-            is_template=has(value, r"^(?:\$\{|<|%\w+%$)"),
+            known_prefix=has(value, f"{KNOWN_PREFIXES}|{PRIVATE_ARMOUR}"),
+            public_armour=has(value, "^-----BEGIN ") - has(value, PRIVATE_ARMOUR),
+            is_template=has(value, r"^(?:\$[{(]|\{\{|<|%\w+%$|\$[A-Z_]+$)"),
             is_assigned=has(before, r"""[=:][ \t]*["']?$"""),
-            is_login=has(before, r"://[^\s/:]+:$") * has(after, "^@"),
-            is_called=has(after, r"^[(\[]"),
+            is_label=has(before, r"(?:^|\s)\p{L}+:? $"),
+            is_login=has(before, r"://[^\s/:]*:$") * has(after, "^@"),
+            is_called=F.greatest(has(after, r"^[(\[]"), has(value, r"^[a-z_.]{3}[a-zA-Z_.]*+[(\[]")),
             credential_word_next=has(before, rf"(?i)(?:{CREDENTIAL_WORDS})[a-z]*[^\w\n]{{1,5}}$"),
+            password_word_next=has(before, rf"(?i)(?:{PASSWORD_WORDS})[^\w\n]{{1,5}}$"),
             credential_word_near=has(F.concat_ws(" ", before, after), f"(?i){CREDENTIAL_WORDS}"),
             harmless_word_next=has(before, rf"(?i)(?<![a-z])(?:{HARMLESS_WORDS})(?![a-z])[\w-]*[^\w\n]{{1,5}}$"),
             test_path=has(path, f"(?i){TEST_PATHS}"),

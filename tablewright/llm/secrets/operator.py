@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.llm.core.workers import spare_name
-from tablewright.llm.secrets.features import CANDIDATE_PATTERN, CONTEXT_CHARACTERS
+from tablewright.llm.secrets.features import CANDIDATE_PATTERN, CONTEXT_CHARACTERS, LEAD_PATTERN
 from tablewright.llm.secrets.model import SecretModel
 
 THRESHOLD = 0.5
@@ -20,19 +20,23 @@ def scan_secrets(
     """Add ``n_candidates``, and ``secrets``: the ``start``, ``length`` and ``score`` of those that reach ``threshold``.
 
     Positions count characters from 0, and the secrets themselves are not copied into the result. ``path`` may name a
-    column with the document's file or origin, where null counts as empty. A null or empty text has no candidates.
-    Every occurrence of a value is judged by its own surroundings, and repeated rows each by itself.
+    column with the document's file or origin, where null counts as empty. A quoted credential, a private key block
+    and a web token are each one candidate, and neither a text nor a candidate is too long to be judged whole.
+
+    A null or empty text has no candidates, and an empty table gives an empty one. Every occurrence of a value is
+    judged by its own surroundings, and repeated rows each by itself. Columns of the two names are replaced.
     """
-    judged, values, gaps, scores = _with_scored_candidates(docs, model, text, path)
-    steps = F.transform(values, lambda value, number: F.length(F.get(gaps, number)) + F.length(value))
-    candidates = F.arrays_zip(*named(value=values, end=_running_sums(steps, F.size(values)), score=scores))
+    judged, found, gaps, scores = _with_scored_candidates(docs, model, text, path)
+    steps = F.transform(found, lambda it, number: F.length(F.get(gaps, number)) + F.length(_spelling(it)))
+    values = F.col(found)["value"]
+    candidates = F.arrays_zip(*named(value=values, end=_running_sums(steps, F.size(found)), score=scores))
 
     def locate(it: Column) -> Column:
         length = F.length(it["value"])
         return F.struct(*named(start=it["end"] - length, length=length, score=it["score"]))
 
     secrets = F.transform(F.filter(candidates, lambda it: it["score"] >= threshold), locate)
-    return judged.withColumns({"n_candidates": F.size(values), "secrets": secrets}).drop(values, gaps, scores)
+    return judged.withColumns({"n_candidates": F.size(found), "secrets": secrets}).drop(found, gaps, scores)
 
 
 def redact_secrets(
@@ -44,11 +48,23 @@ def redact_secrets(
     mask: str = MASK,
 ) -> DataFrame:
     """Put ``mask`` in the place of each secret that ``scan_secrets`` finds. All rows stay, null texts as null."""
-    judged, values, gaps, scores = _with_scored_candidates(docs, model, text, path)
-    shown = F.zip_with(values, scores, lambda value, score: F.when(score >= threshold, mask).otherwise(value))
-    rebuilt = F.array_join(F.zip_with(gaps, shown, lambda gap, value: F.concat_ws("", gap, value)), "")
-    redacted = F.when(F.size(values) > 0, rebuilt).otherwise(F.col(text))
-    return judged.withColumn(text, redacted).drop(values, gaps, scores)
+    judged, found, gaps, scores = _with_scored_candidates(docs, model, text, path)
+
+    def shown(it: Column, score: Column) -> Column:
+        return F.concat(it["lead"], F.when(score >= threshold, mask).otherwise(it["value"]))
+
+    pieces = F.zip_with(gaps, F.zip_with(found, scores, shown), lambda gap, it: F.concat_ws("", gap, it))
+    redacted = F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(F.col(text))
+    return judged.withColumn(text, redacted).drop(found, gaps, scores)
+
+
+def _spelling(candidate: Column) -> Column:
+    return F.concat(candidate["lead"], candidate["value"])
+
+
+def _lead_and_value(match: Column) -> Column:
+    lead = F.regexp_extract(match, LEAD_PATTERN, 0)
+    return F.struct(*named(lead=lead, value=F.substr(match, F.length(lead) + 1)))
 
 
 def _running_sums(numbers: Column, count: Column) -> Column:
@@ -65,23 +81,26 @@ def _with_scored_candidates(
     docs: DataFrame, model: SecretModel, text: str, path: str | None
 ) -> tuple[DataFrame, str, str, str]:
     """Add, under the names returned, arrays of the candidates, the text around them (one more) and their scores."""
-    values, gaps, scores = spare_name(), spare_name(), spare_name()
+    found, gaps, scores = spare_name(), spare_name(), spare_name()
     origin = F.col(path).cast("string") if path else F.lit("")
 
-    def with_context(value: Column, number: Column) -> Column:
-        """A neighbouring word may be a candidate too, such as a long name in capitals."""
-        before = F.concat_ws("", F.get(gaps, number - 1), F.get(values, number - 1), F.get(gaps, number))
-        after = F.concat_ws("", F.get(gaps, number + 1), F.get(values, number + 1))
+    def with_context(candidate: Column, number: Column) -> Column:
+        """A neighbouring word may be a candidate too. Padding must not push a value's name out of sight."""
+        lead = F.regexp_replace(candidate["lead"], r"[ \t]+", " ")
+        before = [F.get(gaps, number - 1), _spelling(F.get(found, number - 1)), F.get(gaps, number), lead]
+        after = [F.get(gaps, number + 1), _spelling(F.get(found, number + 1))]
         reach = F.lit(CONTEXT_CHARACTERS)
-        return F.struct(*named(value=value, before=F.right(before, reach), after=F.left(after, reach)))
+        sides = named(before=F.right(F.concat_ws("", *before), reach), after=F.left(F.concat_ws("", *after), reach))
+        return F.struct(candidate["value"].alias("value"), *sides)
 
     def describe(candidate: Column) -> Column:
         return model.features(candidate["value"], candidate["before"], candidate["after"], origin)
 
+    matches = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE_PATTERN), 0)
     judged = (
-        docs.withColumn(values, F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE_PATTERN), 0))
-        .withColumn(gaps, F.split(F.when(F.size(values) > 0, F.col(text)).otherwise(""), CANDIDATE_PATTERN))
-        .withColumn(scores, F.transform(F.transform(values, with_context), describe))
+        docs.withColumn(found, F.transform(matches, _lead_and_value))
+        .withColumn(gaps, F.split(F.when(F.size(found) > 0, F.col(text)).otherwise(""), CANDIDATE_PATTERN))
+        .withColumn(scores, F.transform(F.transform(found, with_context), describe))
         .withColumn(scores, F.expr(f"transform({scores}, features -> {model.score_sql('features')})"))
     )
-    return judged, values, gaps, scores
+    return judged, found, gaps, scores
