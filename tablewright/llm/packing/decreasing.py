@@ -74,7 +74,7 @@ def pack_matrices(
     segment holds and from where, so every document can be put together again.
 
     Only a document longer than a sequence is cut. A null or empty text is the end id alone, and rows with a repeated
-    or null id are packed like any other.
+    or null id are packed like any other. An empty table gives no sequence.
     """
     highest = max(*Tokenizer.from_file(form.tokenizer_path).get_vocab().values(), form.end_id, form.length - 1)
     number_type = "<u2" if highest < 2**16 else "<u4"

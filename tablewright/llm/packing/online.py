@@ -65,7 +65,8 @@ def pack_online(
     Returns a row per piece and no other input column: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids
     before it), ``length``, ``ids`` (little-endian, 32 bits each), ``sequence_id`` and ``offset`` (gapless from 0).
     Only a document longer than a sequence is cut. A null or empty text is the end id alone. Rows with a repeated or
-    null id are packed like any other, and of equally good sequences the one used last is chosen.
+    null id are packed like any other, and of equally good sequences the one used last is chosen. An empty table gives
+    no piece.
     """
     if open_sequences < 1:
         raise ValueError("At least one sequence must be open")

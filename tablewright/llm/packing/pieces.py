@@ -25,11 +25,15 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class SequenceFormat:
-    """A ``tokenizers`` file, the length of a sequence, and the id that follows every document."""
+    """A ``tokenizers`` file, the length of a sequence, and the id that follows every document.
+
+    With ``escape_special``, a text that spells the name of a special token cannot smuggle that token in.
+    """
 
     tokenizer_path: str
     length: int = 2048
     end_id: int = 0
+    escape_special: bool = False
 
     def __post_init__(self):
         if self.length < 1:
@@ -60,7 +64,7 @@ def pack_partitions(
     definition = spark.sparkContext.broadcast(Path(form.tokenizer_path).read_text(encoding="utf-8"))
 
     def pieces(batches: Batches) -> Batches:
-        encoder = encoder_for(definition.value)
+        encoder = encoder_for(definition.value, form.escape_special)
         for batch in batches:
             for part in text_slices(batch["text"], ENCODING_SLICE_BYTES):
                 yield cut_into_pieces(batch["doc_id"][part], batch["text"][part], encoder, form)

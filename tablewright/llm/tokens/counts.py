@@ -113,7 +113,8 @@ def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary, text: str = "text
 
     Words lie between ASCII white space, and each is cut by always taking the longest piece that fits. A word that
     cannot be finished this way is unknown and counts as one token. Words may be of any length. A null or empty text
-    has three zeros, and repeated rows are counted each by itself.
+    has three zeros, and repeated rows are counted each by itself. An empty table gives an empty one, and columns of
+    the three names are replaced.
     """
     spark = docs.sparkSession
     automaton = spark.sparkContext.broadcast(LongestMatchAutomaton(vocabulary))

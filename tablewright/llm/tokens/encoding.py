@@ -26,15 +26,19 @@ LONGEST_QUICK_WORD = 100_000
 
 
 class TextEncoder:
-    """Encodes with any ``tokenizers`` definition. The names of special tokens in a text are ordinary text."""
+    """Encodes with any ``tokenizers`` definition.
 
-    def __init__(self, definition: str):
+    The name of a special token in a text becomes that token, unless ``escape_special`` makes it ordinary text.
+    """
+
+    def __init__(self, definition: str, escape_special: bool = False):
         self._definition = definition
+        self._escape_special = escape_special
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._escape_special
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -52,10 +56,13 @@ class WordwiseEncoder(TextEncoder):
     Each distinct word of a batch is merged once, and the most used ones are remembered for the next batch.
     """
 
-    def __init__(self, definition: str, ranks: dict[bytes, int]):
-        super().__init__(definition)
-        self._separator_id = max(ranks.values()) + 1
-        special = {SEPARATOR: self._separator_id}
+    def __init__(self, definition: str, ranks: dict[bytes, int], special: dict[str, int]):
+        super().__init__(definition, escape_special=not special)
+        # White space is split differently before a special token, so it stays in one word with anything like one.
+        self._opens_word = SURELY_VISIBLE.copy()
+        self._opens_word[[name.encode()[0] for name in special]] = False
+        self._separator_id = max([*ranks.values(), *special.values()]) + 1
+        special = {**special, SEPARATOR: self._separator_id}
         self._merger = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._words = self._ids = pa.array([], pa.binary())
         self._uses = np.zeros(0)
@@ -64,11 +71,9 @@ class WordwiseEncoder(TextEncoder):
         data, text_starts = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = SURELY_VISIBLE[data[spaces + 1]]
+        is_cut[spaces] = self._opens_word[data[spaces + 1]]
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        if np.diff(cuts).max(initial=0) > LONGEST_QUICK_WORD:
-            return super().encode(texts)
         id_bytes, offsets = flat_bytes(self._ids_of(binary_array(data, cuts)))
         return id_bytes.view(np.uint32), offsets[np.searchsorted(cuts, text_starts)] // 4
 
@@ -85,6 +90,11 @@ class WordwiseEncoder(TextEncoder):
         return ids.take(distinct.indices[known:])
 
     def _merge(self, words: pa.Array) -> pa.Array:
+        is_long = pc.greater(pc.binary_length(words), LONGEST_QUICK_WORD)
+        long_ids = binary_array(*super().encode(words.filter(is_long).cast(pa.string())))
+        return pc.replace_with_mask(self._merge_quickly(pc.if_else(is_long, b"", words)), is_long, long_ids)
+
+    def _merge_quickly(self, words: pa.Array) -> pa.Array:
         joined, _ = flat_bytes(pc.binary_join_element_wise(words, b"", SEPARATOR.encode()))
         ids = self._merger.encode_to_numpy(joined.tobytes().decode(), allowed_special="all")
         is_separator = ids == self._separator_id
@@ -97,7 +107,8 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     extras = [definition["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
-    extras += [not token["special"] for token in definition["added_tokens"]]
+    for token in definition["added_tokens"]:
+        extras += [not token["special"], " " in token["content"], *map(token.get, ("lstrip", "rstrip", "single_word"))]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         return False
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
@@ -105,9 +116,10 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> TextEncoder:
+def encoder_for(definition: str, escape_special: bool = False) -> TextEncoder:
     """Return this process's encoder for the content of a ``tokenizers`` file."""
     parsed = json.loads(definition)
     if _is_plain_byte_bpe(parsed):
-        return WordwiseEncoder(definition, byte_level_ids(parsed))
-    return TextEncoder(definition)
+        special = {} if escape_special else {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        return WordwiseEncoder(definition, byte_level_ids(parsed), special)
+    return TextEncoder(definition, escape_special)

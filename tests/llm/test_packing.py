@@ -28,9 +28,7 @@ FRAGMENTS = [" ", "  ", "\n", "\t", "\x00", "\x01", "\x1c", "\x85", "\xa0", " 
 
 @cache
 def tokenizer():
-    loaded = Tokenizer.from_file(tokenizer_file())
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(tokenizer_file())
 
 
 @cache
@@ -85,6 +83,22 @@ def test_forgetting_words_and_very_long_words_change_no_id(monkeypatch):
         assert encoded([text]) == [ids_of(text)]
 
 
+def test_only_a_very_long_word_goes_to_the_slow_encoder(monkeypatch):
+    slow, encode = [], encoding.TextEncoder.encode
+    monkeypatch.setattr(encoding.TextEncoder, "encode", lambda self, it: slow.extend(it.to_pylist()) or encode(self, it))
+    long = " " + "xy" * 60_000 + "<|endoftext|>"
+    texts = ["short words", f"before{long} after", ""]
+    assert encoded(texts) == list(map(ids_of, texts)) and slow == [long]
+
+
+@pytest.mark.parametrize("escape, count", [(False, 4), (True, 9)])
+def test_the_name_of_a_special_token_is_that_token_unless_it_is_escaped(spark, escape, count):
+    text, form = "a <|endoftext|> b", SequenceFormat(tokenizer_file(), escape_special=escape)
+    *ids, _ = np.frombuffer(pack_online(frame(spark, [(1, text)]), form).first().ids, "<u4").tolist()
+    assert len(ids) == count and (ids == [64, 220, 50256, 275]) != escape
+    assert tokenizer().decode(ids, skip_special_tokens=False) == text
+
+
 def test_other_kinds_of_tokenizer_are_used_as_they_are():
     path = tokenizer_file("word_bpe_49k.json")
     ids, _ = encoding.encoder_for(Path(path).read_text(encoding="utf-8")).encode(pa.array(["Two  WORDS"]))
