@@ -12,6 +12,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -37,12 +38,29 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = staging_folder(spark).new_entry(".zip")
-        files.create_file(spark, path, content.getvalue())
-        context.addPyFile(files.qualified(spark, path))
+        context.addPyFile(_shared_file(spark, ".zip", content.getvalue()))
         _supplied_applications.add(context.applicationId)
 
 
+def ship_file(spark: SparkSession, content: bytes) -> str:
+    """Have every executor, present and future, fetch a file once. Returns its name for ``mapped_file``."""
+    path = _shared_file(spark, ".bin", content)
+    spark.sparkContext.addFile(path)
+    return path.rpartition("/")[2]
+
+
+def mapped_file(name: str) -> pa.Buffer:
+    """Map a shipped file into memory. The workers of an executor share its pages, and load only those they touch."""
+    with pa.memory_map(SparkFiles.get(name)) as file:
+        return file.read_buffer()
+
+
+def _shared_file(spark: SparkSession, suffix: str, content: bytes) -> str:
+    path = staging_folder(spark).new_entry(suffix)
+    files.create_file(spark, path, content)
+    return files.qualified(spark, path)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``slice_bytes`` each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

@@ -2,50 +2,120 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain
+
+import numpy as np
+
+from tablewright.llm.core.words import offsets_of
 
 ROOT = 0
 
 
 class SuffixAutomaton:
-    """Recognises the windows of items given as sequences of word numbers.
+    """Recognises the windows of items given as sequences of word codes.
 
     A window is ``window`` consecutive words of an item, or the whole of a shorter item. A state stands for runs
     that end at the same places: the longest has ``length`` words, and ``link`` leads to the next shorter suffix.
+    All of it lies in the flat ``arrays`` of ``compile_items``, which are used in place and may be a mapped file.
     """
 
-    def __init__(self, items: Sequence[Sequence[int]], window: int):
+    def __init__(self, arrays: Mapping[str, np.ndarray], window: int):
         self.window = window
-        self.next: list[dict[int, int]] = [{}]
-        self.link = [-1]
-        self.length = [0]
-        for item in items:
-            state = ROOT
-            for word in item:
-                state = self._extend(state, word)
-        self._index_windows(items)
+        self._arrays = {name: memoryview(values) for name, values in arrays.items()}
 
     def stream(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
         """Yield, for each word, the state and length of the longest run ending there that some item contains."""
+        link, length, first_edge, edge_word, edge_target = (
+            self._arrays[name] for name in ("link", "length", "first_edge", "edge_word", "edge_target")
+        )
         state, matched = ROOT, 0
         for word in words:
-            while state != ROOT and word not in self.next[state]:
-                state = self.link[state]
-                matched = self.length[state]
-            if word in self.next[state]:
-                state, matched = self.next[state][word], matched + 1
+            while True:
+                end = first_edge[state + 1]
+                edge = bisect_left(edge_word, word, first_edge[state], end)
+                if edge < end and edge_word[edge] == word:
+                    state, matched = edge_target[edge], matched + 1
+                    break
+                if state == ROOT:
+                    break
+                state = link[state]
+                matched = length[state]
             yield state, matched
 
     def windows_ending(self, state: int, matched: int) -> Iterator[tuple[int, int]]:
-        """Yield the windows that a run ends with, longest first, as their keys in ``items_of``: state and length."""
+        """Yield the state and length of each window that a run ends with, longest first."""
+        link, length, short_item = (self._arrays[name] for name in ("link", "length", "short_item"))
         if matched >= self.window:
-            yield self._full_window[state], self.window
-        short = self._short_item[state]
+            yield self._arrays["full_window"][state], self.window
+        short = short_item[state]
         while short != ROOT:
-            if self.length[short] <= matched:
-                yield short, self.length[short]
-            short = self._short_item[self.link[short]]
+            if length[short] <= matched:
+                yield short, length[short]
+            short = short_item[link[short]]
+
+    def items_of(self, window_state: int) -> Sequence[int]:
+        """Return the numbers of the items that hold a window."""
+        first = self._arrays["first_holder"]
+        return self._arrays["holder"][first[window_state] : first[window_state + 1]]
+
+
+def compile_items(items: Sequence[np.ndarray], window: int) -> dict[str, np.ndarray]:
+    """Build the arrays of the ``SuffixAutomaton`` of some items. They take about 60 bytes for each word."""
+    growing = _GrowingAutomaton()
+    prefixes = [growing.add(item.tolist()) for item in items]
+    arrays = growing.flattened()
+    link, length = arrays["link"], arrays["length"]
+    full_window = _nearest_suffix(link, length[link] < window)
+    is_short_item = np.zeros(len(link), bool)
+    is_short_item[[states[-1] for states in prefixes if 0 < len(states) < window]] = True
+
+    held = [np.unique(full_window[states[window - 1 :] or states[-1:]]) for states in prefixes]
+    windows = np.concatenate([np.zeros(0, np.int32), *held])
+    holder = np.repeat(np.arange(len(items), dtype=np.int32), list(map(len, held)))
+    return arrays | {
+        "full_window": full_window,
+        "short_item": _nearest_suffix(link, is_short_item),
+        "first_holder": offsets_of(np.bincount(windows, minlength=len(link))).astype(np.int32),
+        "holder": holder[np.argsort(windows, kind="stable")],
+    }
+
+
+def _nearest_suffix(link: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
+    """Follow the links from every state, in doubling strides, to the first wanted one or else the root."""
+    reached = np.where(is_wanted, np.arange(len(link), dtype=np.int32), link)
+    while not np.array_equal(further := reached[reached], reached):
+        reached = further
+    return reached
+
+
+class _GrowingAutomaton:
+    """The online construction, with a dictionary of transitions for each state."""
+
+    def __init__(self):
+        self.next: list[dict[int, int]] = [{}]
+        self.link = [-1]
+        self.length = [0]
+
+    def add(self, item: Iterable[int]) -> list[int]:
+        """Take in an item, and return the state of each of its beginnings. Later items do not change these."""
+        state = ROOT
+        return [state := self._extend(state, word) for word in item]
+
+    def flattened(self) -> dict[str, np.ndarray]:
+        """List the transitions by state and word. Here the root links to itself."""
+        degrees = np.fromiter(map(len, self.next), np.int64)
+        words = np.fromiter(chain.from_iterable(self.next), np.uint64)
+        targets = np.fromiter(chain.from_iterable(map(dict.values, self.next)), np.int32)
+        order = np.lexsort((words, np.repeat(np.arange(len(degrees)), degrees)))
+        return {
+            "link": np.maximum(np.array(self.link, np.int32), ROOT),
+            "length": np.array(self.length, np.int32),
+            "first_edge": offsets_of(degrees).astype(np.int32),
+            "edge_word": words[order],
+            "edge_target": targets[order],
+        }
 
     def _new_state(self, length: int, link: int, transitions: dict[int, int]) -> int:
         self.next.append(transitions)
@@ -75,23 +145,3 @@ class SuffixAutomaton:
             self.next[state][word] = shorter
             state = self.link[state]
         return shorter
-
-    def _index_windows(self, items: Sequence[Sequence[int]]) -> None:
-        """Note which items hold each window, and for every state the nearest windows among its suffixes."""
-        self._full_window = list(range(len(self.length)))
-        self._short_item = [ROOT] * len(self.length)
-        shortest_first = sorted(range(1, len(self.length)), key=self.length.__getitem__)
-        for state in shortest_first:
-            if self.length[self.link[state]] >= self.window:
-                self._full_window[state] = self._full_window[self.link[state]]
-        holders = defaultdict(set)
-        for number, item in enumerate(items):
-            for state, matched in self.stream(item):
-                if matched >= self.window:
-                    holders[self._full_window[state], self.window].add(number)
-                elif matched == len(item):
-                    holders[state, matched].add(number)
-                    self._short_item[state] = state
-        for state in shortest_first:
-            self._short_item[state] = self._short_item[state] or self._short_item[self.link[state]]
-        self.items_of = {key: tuple(numbers) for key, numbers in holders.items()}

@@ -1,4 +1,4 @@
-"""Streaming the normalised words of a batch of texts through the automaton of some test items."""
+"""Streaming the normalised words of a batch of texts through the automata of the test items."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablewright.llm.core.words import Words, byte_class
+from tablewright.llm.core.words import Words, byte_class, mix
 from tablewright.llm.core.workers import struct_array
-from tablewright.llm.decontamination.automaton import SuffixAutomaton
+from tablewright.llm.decontamination.automaton import SuffixAutomaton, compile_items
 
 # After A-Z are lower-cased: ASCII letters and digits, and every character beyond ASCII.
 WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
+# Slots for each word of the items in the two hashed tables that tell which stretches of a text to stream.
+SLOTS_PER_WORD = 8
 
 Span = tuple[int, int]
 MATCHES = pa.struct(
@@ -33,73 +35,109 @@ def normalised_words(texts: pa.Array) -> Words:
     return Words.split(pc.ascii_lower(texts), WORD_BYTES)
 
 
-class ItemMatcher:
-    """Finds the windows of a bounded set of test items. Built once on the coordinator and broadcast."""
-
-    def __init__(self, item_ids: Sequence[str | None], texts: pa.Array, window: int):
-        words = normalised_words(texts)
-        encoded = pc.dictionary_encode(words.to_arrow())
-        numbers = encoded.indices.to_numpy().astype(np.int64)
-        items = [numbers[start:end].tolist() for start, end in zip(words.first, words.first[1:])]
-        self._item_ids = list(item_ids)
-        self._vocabulary = encoded.dictionary
-        self._pairs = pc.unique(pa.array(self._adjacent_pairs(numbers, words)[1]))
-        self._shortest_window = min([window, *(len(item) for item in items if item)])
-        self._automaton = SuffixAutomaton(items, window)
-
-    def match(self, texts: pa.Array, earlier: pa.StructArray | None = None) -> pa.StructArray:
-        """Return the ``MATCHES`` of each text, together with ``earlier`` ones against other items, null for none."""
-        words = normalised_words(texts)
-        numbers = pc.index_in(words.to_arrow(), self._vocabulary).fill_null(-1).to_numpy().astype(np.int64)
-        starts, ends = self._stretches(numbers, words)
-        owners = np.searchsorted(words.first, starts, "right") - 1
-        longest = np.zeros(len(texts), np.int64)
-        np.maximum.at(longest, owners, np.minimum(ends - starts, 2))
-        spans, item_ids = defaultdict(list), defaultdict(set)
-        worthwhile = ends - starts >= min(3, self._shortest_window)
-        for owner, start, end in zip(*(values[worthwhile].tolist() for values in (owners, starts, ends))):
-            length, found, ids = self._stream(numbers[start:end].tolist(), start - int(words.first[owner]))
-            longest[owner] = max(longest[owner], length)
-            if found:
-                spans[owner] += found
-                item_ids[owner] |= ids
-        if earlier is not None:
-            longest = np.maximum(longest, pc.struct_field(earlier, "longest_match").fill_null(0).to_numpy())
-            for owner in np.flatnonzero(pc.list_value_length(pc.struct_field(earlier, "spans")).fill_null(0)).tolist():
-                spans[owner] += [(span["start"], span["end"]) for span in earlier[owner]["spans"].as_py()]
-                item_ids[owner].update(earlier[owner]["item_ids"].as_py())
-        merged = [_merge(spans.get(owner, ())) for owner in range(len(texts))]
+def compile_matcher(item_ids: pa.Array, texts: pa.Array, window: int) -> bytes:
+    """Serialise what an ``ItemMatcher`` needs for some test items. Words go by their 64-bit hashes."""
+    words = normalised_words(texts)
+    codes = words.hashes()
+    arrays = compile_items([codes[start:end] for start, end in zip(words.first, words.first[1:])], window)
+    slots = 1 << (SLOTS_PER_WORD * len(codes)).bit_length()
+    is_pair = np.zeros(slots, np.uint8)
+    is_pair[_slots(_pair_codes(codes), slots)] = 1
+    # For each word of the items, the fewest words of a window that may end with it; 0 for any other word.
+    fewest = np.zeros(slots, np.min_scalar_type(window))
+    fewest[_slots(codes, slots)] = window
+    short = np.flatnonzero((words.counts > 0) & (words.counts < window))
+    np.minimum.at(fewest, _slots(codes[words.first[short + 1] - 1], slots), words.counts[short].astype(fewest.dtype))
+
+    columns = {name: pa.array(values) for name, values in (arrays | {"is_pair": is_pair, "fewest": fewest}).items()}
+    lists = {name: pa.ListArray.from_arrays([0, len(it)], it) for name, it in (columns | {"ids": item_ids}).items()}
+    row, content = pa.record_batch(lists), pa.BufferOutputStream()
+    with pa.ipc.new_stream(content, row.schema) as writer:
+        writer.write(row)
+    return content.getvalue().to_pybytes()
+
+
+def _pair_codes(codes: np.ndarray) -> np.ndarray:
+    return mix(codes[:-1]) + codes[1:]
+
+
+def _slots(codes: np.ndarray, slots: int) -> np.ndarray:
+    return codes.view(np.int64) & (slots - 1)
+
+
+class Findings:
+    """The words of a batch of texts, and what the automata have found in them so far."""
+
+    def __init__(self, texts: pa.Array):
+        self.words = normalised_words(texts)
+        self.codes = self.words.hashes()
+        self.pair_codes = _pair_codes(self.codes)
+        self.owners = np.repeat(np.arange(len(texts)), self.words.counts)
+        self.longest = np.zeros(len(texts), np.int64)
+        self.spans: dict[int, list[Span]] = defaultdict(list)
+        self.item_ids: dict[int, set[str]] = defaultdict(set)
+
+    def to_arrow(self) -> pa.StructArray:
+        """Return the ``MATCHES`` of each text."""
+        merged = [_merge(self.spans.get(owner, ())) for owner in range(len(self.longest))]
         hit = [sum(end - start for start, end in found) for found in merged]
-        listed = [sorted(item_ids.get(owner, ())) for owner in range(len(texts))]
-        return struct_array(MATCHES, words.counts, hit, longest, merged, listed)
-
-    def _adjacent_pairs(self, numbers: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Return where a known word follows another within a text, and a code for the two."""
-        follows = np.zeros(len(numbers) + 1, bool)
-        follows[1:-1] = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
-        follows[words.first] = False
-        places = np.flatnonzero(follows)
-        return places, numbers[places - 1] * len(self._vocabulary) + numbers[places]
-
-    def _stretches(self, numbers: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Cut the words where the automaton would start afresh: between two that are adjacent in no item."""
-        places, pairs = self._adjacent_pairs(numbers, words)
-        joined = np.zeros(len(numbers) + 1, bool)
-        joined[places] = pc.is_in(pa.array(pairs), self._pairs).to_numpy(zero_copy_only=False)
-        known = numbers >= 0
-        return np.flatnonzero(known & ~joined[:-1]), np.flatnonzero(known & ~joined[1:]) + 1
-
-    def _stream(self, stretch: list[int], position: int) -> tuple[int, list[Span], set[str]]:
-        """Return the longest match of words that begin at ``position``, and the spans and items of their windows."""
-        longest, spans, windows = 0, [], set()
-        for end, (state, matched) in enumerate(self._automaton.stream(stretch), position + 1):
+        listed = [sorted(self.item_ids.get(owner, ())) for owner in range(len(self.longest))]
+        return struct_array(MATCHES, self.words.counts, hit, self.longest, merged, listed)
+
+
+class ItemMatcher:
+    """Finds the windows of some test items, working directly on the bytes that ``compile_matcher`` gave."""
+
+    def __init__(self, content: bytes | pa.Buffer, window: int):
+        row = pa.ipc.open_stream(content).read_next_batch()
+        arrays = {name: row[name].values.to_numpy() for name in row.schema.names if name != "ids"}
+        self._item_ids = row["ids"].values
+        self._is_pair, self._fewest = arrays.pop("is_pair").view(bool), arrays.pop("fewest")
+        self._automaton = SuffixAutomaton(arrays, window)
+
+    def search(self, findings: Findings) -> None:
+        """Stream the stretches that may hold a window or outdo their text's longest match, longest first."""
+        fewest = self._fewest[_slots(findings.codes, len(self._fewest))]
+        starts, ends = self._stretches(findings, fewest > 0)
+        owners, lengths = findings.owners[starts], np.minimum(ends - starts, self._automaton.window)
+        may_hit = lengths == self._automaton.window
+        short_ends = np.flatnonzero((fewest > 0) & (fewest < self._automaton.window))
+        around = np.searchsorted(starts, short_ends, "right") - 1
+        may_hit[around[short_ends + 1 - starts[around] >= fewest[short_ends]]] = True
+        for length in np.flatnonzero(np.bincount(lengths))[::-1].tolist():
+            alike = np.flatnonzero(lengths == length)
+            alike = alike[may_hit[alike] | (findings.longest[owners[alike]] < length)]
+            for owner, start, end, is_due in zip(*(it[alike].tolist() for it in (owners, starts, ends, may_hit))):
+                if is_due or findings.longest[owner] < length:
+                    self._stream(findings, owner, start, end)
+
+    def _stretches(self, findings: Findings, is_known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cut the words where the automaton is sure to start afresh: between two that are adjacent in no item."""
+        joined = np.zeros(len(is_known) + 1, bool)
+        joined[1:-1] = self._is_pair[_slots(findings.pair_codes, len(self._is_pair))] & is_known[:-1] & is_known[1:]
+        joined[findings.words.first] = False
+        return np.flatnonzero(is_known & ~joined[:-1]), np.flatnonzero(is_known & ~joined[1:]) + 1
+
+    def _stream(self, findings: Findings, owner: int, start: int, end: int) -> None:
+        codes, longest, windows = findings.codes[start:end], 0, set()
+        steps = zip(self._automaton.stream(codes.tolist()), self._fewest[_slots(codes, len(self._fewest))].tolist())
+        for position, ((state, matched), fewest) in enumerate(steps, start - int(findings.words.first[owner]) + 1):
             longest = max(longest, matched)
-            if matched >= self._shortest_window:
+            if matched >= fewest:
                 for window_state, length in self._automaton.windows_ending(state, matched):
-                    windows.add((window_state, length))
-                    spans.append((end - length, end))
-        ids = {self._item_ids[item] for window in windows for item in self._automaton.items_of[window]}
-        return longest, spans, ids - {None}
+                    windows.add(window_state)
+                    findings.spans[owner].append((position - length, position))
+        findings.longest[owner] = max(findings.longest[owner], longest)
+        if items := sorted({item for state in windows for item in self._automaton.items_of(state)}):
+            findings.item_ids[owner].update(self._item_ids.take(items).drop_null().to_pylist())
+
+
+def match_texts(texts: pa.Array, matchers: Sequence[ItemMatcher]) -> pa.StructArray:
+    """Return the ``MATCHES`` of each text against the items of all ``matchers``. The texts are split only once."""
+    findings = Findings(texts)
+    for matcher in matchers:
+        matcher.search(findings)
+    return findings.to_arrow()
 
 
 def _merge(spans: Iterable[Span]) -> list[Span]:

@@ -1,25 +1,19 @@
-"""Benchmark decontamination as a scan: the automaton of the test items goes to the documents."""
+"""Benchmark decontamination as one scan: the automata of the test items go to the documents."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import named
-from tablewright.llm.core.tables import text_digest
-from tablewright.llm.core.workers import spare_name, text_udf, with_fields
-from tablewright.llm.decontamination.matcher import MATCHES, ItemMatcher, cut_spans
-from tablewright.operators.joins import union_all
-from tablewright.operators.windows import SlicedWindow, running_sum
-from tablewright.sources.scratch import release, stage
+from tablewright.llm.core.workers import mapped_file, ship_file, ship_package, spare_name, text_udf, with_fields
+from tablewright.llm.decontamination.matcher import MATCHES, ItemMatcher, compile_matcher, cut_spans, match_texts
+from tablewright.sources.scratch import release, stage, stage_and_measure
 
 WINDOW = 10
-# An automaton takes about a hundred times the size of its items' text in each Python worker.
+# While a task builds an automaton, it needs about a hundred times the size of the items' text.
 AUTOMATON_TEXT_BYTES = 2**21
 # It is a word itself, so the words on both sides of a cut cannot join into a new window.
 CUT_MARK = "[removed]"
@@ -41,15 +35,15 @@ def find_contamination(
     without their end; ``n_hit``, the words in them; ``item_ids``, sorted as strings; and ``longest_match``, the most
     consecutive words shared with one item, even if too few for a window.
 
-    One automaton holds ``automaton_text_bytes`` of items, and at most one item more. With a larger benchmark the
-    result is the same, but the documents are read once per automaton, and joined once with what those passes found.
+    Tasks build an automaton for about every ``automaton_text_bytes`` of items, and executors map them all from disk.
+    So the documents are read once and never shuffled, whatever the size of the benchmark.
 
-    A null or empty text has no words. An item without words, like an empty benchmark, hits nothing; one without an
-    id hits words but is not listed. Repeated documents each keep their row, and a repeated item id is listed once.
+    A null or empty text has no words, a long one is searched whole, and an empty table gives an empty one. An item
+    without words, like an empty benchmark, hits nothing; one without an id hits words but is not listed. Repeated
+    documents each keep their row, and a repeated item id is listed once. Columns of the added names are replaced.
     """
-    matches = spare_name()
-    matchers = _matchers(items, item_id, item_text, window, automaton_text_bytes)
-    return with_fields(_scan(docs, text, matchers, matches), F.col(matches)).drop(matches)
+    automata = _ship_automata(items, item_id, item_text, window, automaton_text_bytes)
+    return with_fields(docs, _matches(docs.sparkSession, text, automata, window))
 
 
 def decontaminate(
@@ -67,75 +61,43 @@ def decontaminate(
 
     A document goes altogether if spans cover more than ``max_coverage`` of its words, so 0 drops every contaminated
     one. All other rows, those with null or empty texts too, are returned unchanged, and no column is added.
+    Long texts are searched whole, repeated rows are cut alike, and an empty table gives an empty one.
     """
-    name = spare_name()
-    matchers = _matchers(items, item_id, item_text, window, automaton_text_bytes)
-    matches = F.col(name)
-    kept = _scan(docs, text, matchers, name, cut_mark).where(matches["n_hit"] <= max_coverage * matches["n_words"])
+    name, automata = spare_name(), _ship_automata(items, item_id, item_text, window, automaton_text_bytes)
+    searched, matches = docs.withColumn(name, _matches(docs.sparkSession, text, automata, window, cut_mark)), F.col(name)
+    kept = searched.where(matches["n_hit"] <= max_coverage * matches["n_words"])
     return kept.withColumn(text, F.coalesce(matches["cut_text"], F.col(text))).drop(name)
 
 
-def _matchers(items: DataFrame, item_id: str, text: str, window: int, share_bytes: int) -> Iterator[ItemMatcher]:
-    """Yield an automaton for each ``share_bytes`` of items, and at least one. A share is collected only when due."""
+def _ship_automata(items: DataFrame, item_id: str, text: str, window: int, share_bytes: int) -> list[str]:
+    """Build the automata side by side, hand them to the executors one at a time, and return their file names."""
     if window < 1:
         raise ValueError("A window needs at least one word")
-
-    def matcher_of(share: DataFrame) -> ItemMatcher:
-        rows = share.select("id", "text").toArrow()
-        return ItemMatcher(rows["id"].to_pylist(), rows["text"].combine_chunks(), window)
-
-    items = items.select(F.col(item_id).cast("string").alias("id"), F.col(text).alias("text")).where("text != ''")
-    size = F.octet_length(F.concat_ws(" ", "id", "text"))
-    if (total := items.agg(F.sum(size)).first()[0] or 0) <= share_bytes:
-        yield matcher_of(items)
-        return
-    unique = stage(items.withColumn("number", F.monotonically_increasing_id()))
-    placed = stage(SlicedWindow.fit(unique, ["number"]).running(unique, end=running_sum(size)))
-    for number in range(math.ceil(total / share_bytes)):
-        yield matcher_of(placed.where(F.floor((F.col("end") - 1) / share_bytes) == number))
-    release(unique, placed)
-
-
-def _scan(
-    docs: DataFrame, text: str, matchers: Iterator[ItemMatcher], name: str, cut_mark: str | None = None
-) -> DataFrame:
-    """Add the struct ``name`` of ``MATCHES`` against all automata; given a mark, it also holds the ``cut_text``.
-
-    Each automaton but the last leaves only its findings, by the digest of the text, and is then destroyed. So the
-    texts are never copied, and no more than two automata are broadcast at a time.
-    """
-    spark = docs.sparkSession
-    automata = map(spark.sparkContext.broadcast, matchers)
-    automaton, passes = next(automata), []
-    is_needed = "longest_match > 0" if cut_mark is None else "n_hit > 0"
-    for following in automata:
-        found = docs.select(*named(digest=text_digest(text), it=_matches(spark, automaton, None, text)))
-        passes.append(stage(found.select("digest", "it.*").where(is_needed).distinct()))
-        automaton.destroy()
-        automaton = following
-    if not passes:
-        return docs.withColumn(name, _matches(spark, automaton, cut_mark, text))
-    digest = spare_name()
-    earlier = stage(_merge_passes(passes)).toDF(digest, name)
-    release(*passes)
-    joined = docs.join(earlier, text_digest(text) == F.col(digest), "left").drop(digest)
-    return joined.withColumn(name, _matches(spark, automaton, cut_mark, text, name))
-
-
-def _merge_passes(passes: list[DataFrame]) -> DataFrame:
-    """Gather each text's findings, of which every pass holds at most one row."""
-    lists = {name: F.flatten(F.collect_list(name)) for name in ("spans", "item_ids")}
-    merged = F.struct(*named(longest_match=F.max("longest_match"), **lists))
-    return union_all(passes).groupBy("digest").agg(merged.alias("earlier"))
-
-
-def _matches(spark: SparkSession, automaton: Broadcast, cut_mark: str | None, *inputs: str) -> Column:
-    """Match the texts, the first of the ``inputs``, and merge in the earlier findings if there is a second."""
+    spark = items.sparkSession
+    ship_package(spark)
+
+    def compile_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if share := list(batches):
+            ids, texts = (pa.concat_arrays([batch[name] for batch in share]) for name in ("id", "text"))
+            yield pa.record_batch({"content": [compile_matcher(ids, texts, window)]})
+
+    rows = items.select(F.col(item_id).cast("string").alias("id"), F.col(text).alias("text")).where("text != ''")
+    distinct, measured = stage_and_measure(rows.distinct(), size=F.sum(F.octet_length(F.concat_ws(" ", "id", "text"))))
+    shares = distinct.repartition((measured["size"] or 0) // share_bytes + 1)
+    built = stage(shares.mapInArrow(compile_share, "content binary"))
+    contents = (spark.read.schema(built.schema).parquet(path).toArrow()["content"] for path in built.inputFiles())
+    names = [ship_file(spark, content.as_py()) for of_file in contents for content in of_file]
+    release(distinct, built)
+    return names
+
+
+def _matches(spark: SparkSession, text: str, automata: list[str], window: int, cut_mark: str | None = None) -> Column:
+    """Return a text's ``MATCHES`` and, given a mark, its ``cut_text``."""
     fields = [*MATCHES] if cut_mark is None else [*MATCHES, pa.field("cut_text", pa.string())]
 
-    def match(texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
-        found = automaton.value.match(texts, earlier)
+    def match(texts: pa.Array) -> pa.Array:
+        found = match_texts(texts, [ItemMatcher(mapped_file(name), window) for name in automata])
         cut = [] if cut_mark is None else [cut_spans(texts, found.field("spans"), cut_mark)]
         return pa.StructArray.from_arrays([*found.flatten(), *cut], fields=fields)
 
-    return text_udf(spark, match, pa.struct(fields))(*inputs)
+    return text_udf(spark, match, pa.struct(fields))(text)

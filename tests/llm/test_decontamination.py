@@ -10,9 +10,8 @@ from hypothesis import strategies as st
 
 from tablewright.jobs import equivalent_sql
 from tablewright.llm import jobs
-from tablewright.llm.decontamination import decontaminate, find_contamination, operator
-from tablewright.llm.decontamination.matcher import ItemMatcher
-from tablewright.sources.scratch import stage
+from tablewright.llm.decontamination import decontaminate, find_contamination
+from tablewright.llm.decontamination.matcher import ItemMatcher, compile_matcher, match_texts
 from tests.llm.support import ASCII_LOWER, ODD_TEXTS, frame, prose
 from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
@@ -47,8 +46,9 @@ few_words = st.lists(st.sampled_from(["a", "B", "b,", "c.", "é", "-"]), max_siz
 @given(st.lists(few_words, max_size=4), st.lists(st.none() | few_words, max_size=4), st.integers(1, 5))
 def test_the_matcher_finds_every_window_and_the_longest_match(item_texts, texts, window):
     items = list(enumerate(item_texts, 9))
-    matcher = ItemMatcher([str(key) for key, _ in items], pa.array(item_texts, pa.string()), window)
-    found = matcher.match(pa.array(texts, pa.string())).to_pylist()
+    ids, bodies = (pa.array(column, pa.string()) for column in ([str(key) for key, _ in items], item_texts))
+    shares = [compile_matcher(ids[part], bodies[part], window) for part in (slice(3), slice(3, 4))]
+    found = match_texts(pa.array(texts, pa.string()), [ItemMatcher(it, window) for it in shares]).to_pylist()
     assert [tuple(row[name] for name in RESULT) for row in found] == [brute_force(it, items, window) for it in texts]
 
 
@@ -99,14 +99,15 @@ def test_the_job_matches_its_sql_without_a_shuffle(spark, sample_dir):
     assert not result.where("contaminated").isEmpty()
 
 
-def test_a_benchmark_of_several_automata_cuts_the_same_spans_without_copying_a_text(spark, monkeypatch):
-    generator, staged = random.Random(2), []
+def test_a_benchmark_of_several_automata_cuts_the_same_spans_in_one_scan(spark):
+    generator, rows_read = random.Random(2), spark.sparkContext.accumulator(0)
     passages = [prose(generator, 30) for _ in range(3)]
     leak = f"{prose(generator, 200)} {passages[0]} {passages[2]} between {passages[1]}"
-    docs = frame(spark, [*enumerate([*ODD_TEXTS, passages[0]]), *[(None, leak)] * 3], "doc_id bigint, body string")
-    benchmark = frame(spark, list(enumerate(passages)), ITEMS)
-    monkeypatch.setattr(operator, "stage", lambda df: staged.append(df.columns) or stage(df))
-    cut = decontaminate(docs, benchmark, "body", automaton_text_bytes=250)
-    assert_same_rows(cut, rows_of(decontaminate(docs, benchmark, "body")))
-    assert cut.where("body LIKE '% [removed] between [removed]'").count() == 3
-    assert sum("spans" in columns for columns in staged) > 1 and not any("body" in columns for columns in staged)
+    rows = [*enumerate([*ODD_TEXTS, passages[0]]), *[(None, leak)] * 3]
+    docs, benchmark = frame(spark, rows, "doc_id bigint, body string"), frame(spark, list(enumerate(passages)), ITEMS)
+    counted = docs.mapInArrow(lambda batches: (rows_read.add(len(it)) or it for it in batches), docs.schema)
+    cut = decontaminate(counted, benchmark, "body", automaton_text_bytes=250)
+    found = rows_of(cut)
+    assert_same_rows(found, decontaminate(docs, benchmark, "body"))
+    assert sum((body or "").endswith(" [removed] between [removed]") for _, body in found) == 3
+    assert rows_read.value == len(rows) and "Exchange" not in plan_of(cut)
