@@ -21,6 +21,10 @@ class Role(IntEnum):
     INTENT = auto()
     HARM = auto()
     TARGET = auto()
+    POSSESSIVE = auto()
+    TARGET_OR_POSSESSIVE = auto()
+    KIN = auto()
+    SPEAKER = auto()
     NEGATION = auto()
     REPORT = auto()
     QUOTE = auto()
@@ -30,7 +34,7 @@ class Role(IntEnum):
 
 
 INTENSIFIED, INTENDED, TARGETED, NEGATED, REPORTED = 1.5, 4.0, 2.5, 0.1, 0.2
-INTENT_REACH, HARM_REACH, TARGET_REACH, NEGATION_REACH = 4, 3, 4, 3
+INTENT_REACH, HARM_REACH, TARGET_REACH, NEGATION_REACH, SPEAKER_REACH = 4, 3, 4, 3, 2
 
 
 def _insult(intensified: bool, role: Role) -> Arc:
@@ -49,7 +53,7 @@ def _threat(state: tuple[Role, bool, int], role: Role) -> Arc:
         return Arc((role, True, INTENT_REACH), role)
     if role == Role.HARM:
         return Arc((role, intended, HARM_REACH), role)
-    lapses = reach <= 1 or role in (Role.PAUSE, Role.BOUNDARY)
+    lapses = reach <= 1 or role in (Role.POSSESSIVE, Role.PAUSE, Role.BOUNDARY)
     return Arc((Role.OTHER, False, 0) if lapses else (seen, intended, reach - 1), role)
 
 
@@ -57,7 +61,7 @@ def _target(reach: int, role: Role) -> Arc:
     """An attack weighs more shortly after the one it is aimed at: "you are a fool"."""
     if role == Role.ATTACK:
         return Arc(reach, role, TARGETED if reach else 1.0)
-    if role in (Role.PAUSE, Role.BOUNDARY):
+    if role in (Role.POSSESSIVE, Role.PAUSE, Role.BOUNDARY):
         return Arc(0, role)
     return Arc(TARGET_REACH if role == Role.TARGET else max(reach - 1, 0), role)
 
@@ -71,12 +75,13 @@ def _negation(reach: int, role: Role) -> Arc:
     return Arc(NEGATION_REACH if role == Role.NEGATION else max(reach - (role == Role.OTHER), 0), role)
 
 
-def _reported_speech(state: tuple[bool, bool], role: Role) -> Arc:
-    """An attack weighs less within quotation marks, or after a verb of saying in its clause."""
-    quoted, reported = state
+def _reported_speech(state: tuple[bool, bool, int], role: Role) -> Arc:
+    """An attack weighs less within quotation marks, or after a verb of saying in its clause, unless it is "I said"."""
+    quoted, reported, speaker_reach = state
     weight = REPORTED if role == Role.ATTACK and (quoted or reported) else 1.0
-    reported = role == Role.REPORT or (reported and role != Role.BOUNDARY)
-    return Arc((quoted != (role == Role.QUOTE), reported), role, weight)
+    reported = (role == Role.REPORT and not speaker_reach) or (reported and role != Role.BOUNDARY)
+    speaker_reach = {Role.SPEAKER: SPEAKER_REACH, Role.TARGET: 0}.get(role, max(speaker_reach - 1, 0))
+    return Arc((quoted != (role == Role.QUOTE), reported, speaker_reach), role, weight)
 
 
 def transducers() -> list[Transducer]:
@@ -86,7 +91,7 @@ def transducers() -> list[Transducer]:
         Transducer.of_rule(Role, (Role.OTHER, False, 0), _threat),
         Transducer.of_rule(Role, 0, _target),
         Transducer.of_rule(Role, 0, _negation),
-        Transducer.of_rule(Role, (False, False), _reported_speech),
+        Transducer.of_rule(Role, (False, False, 0), _reported_speech),
     ]
 
 

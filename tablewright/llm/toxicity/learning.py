@@ -18,7 +18,6 @@ from tablewright.llm.toxicity.operator import THRESHOLD
 from tablewright.sources.scratch import release, stage, stage_and_measure
 
 MAX_EXAMPLES = 10_000
-MAX_CANDIDATES = 5_000
 # The words of the grammar's tokenizer, in Java's notation.
 WORD_PATTERN = r"[\p{L}\p{N}]++(?:'[\p{L}\p{N}]++)*+"
 # A term's precision is its hits in toxic examples over all its hits and this many imagined clean ones.
@@ -43,9 +42,10 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend ``base`` by the words and stems that mark the documents labelled 1 and spare those labelled 0.
 
-    The fit uses the whole texts of at most ``max_examples`` labelled documents, chosen by a hash of their id. Terms
-    are taken in order of precision, and only while they explain toxic examples that earlier ones do not, which keeps
-    out the ordinary rare words of such examples. Their weights are then fitted together.
+    The fit uses the whole texts of at most ``max_examples`` labelled documents, chosen by a hash of their id. Every
+    word and stem in them is tested against chance. Those that pass are taken in order of precision, and only while
+    they explain toxic examples that earlier ones do not, which keeps out the ordinary rare words of such examples.
+    Their weights are then fitted together.
 
     Labels that are null, or have no id or no text, are ignored. Of several labels or texts for one id the highest
     counts, and copies of a text count once. Without examples of both kinds, ``base`` is returned.
@@ -62,7 +62,7 @@ def learn_lexicon(
     if measured["toxic_share"] in (None, 0, 1):
         release(counts)
         return base
-    vocabulary = stage(_words_of_best_terms(counts, base))
+    vocabulary = stage(_words_of_telling_terms(counts, measured["toxic_share"], base))
     hits = counts.join(vocabulary, "word", "left_semi").toArrow()
     hits = hits.sort_by([("word", "ascending"), ("example", "ascending")])
     insults = _fit(hits, _select(hits, vocabulary.toArrow(), measured["toxic_share"]), base)
@@ -75,16 +75,18 @@ def _terms(word: str) -> Column:
     return F.explode(F.array(word, *stems))
 
 
-def _words_of_best_terms(counts: DataFrame, base: Lexicon) -> DataFrame:
-    """Pair the given insults and the most precise other terms with the words of the examples that they match."""
+def _words_of_telling_terms(counts: DataFrame, toxic_share: float, base: Lexicon) -> DataFrame:
+    """Pair the given insults, and all terms that pass the test of ``_is_telling``, with the words that they match."""
     is_toxic, count = F.col("toxic"), F.least("count", F.lit(HITS_TO_EXPLAIN))
     by_word = counts.groupBy("word").agg(*named(support=F.sum(count * is_toxic.cast("int")), hits=F.sum(count)))
     matches = by_word.where(~F.col("word").isin(list(base.cues))).withColumn("term", _terms("word")).dropna()
-    precision = F.sum("support") / (F.sum("hits") + DOUBT)
-    rating = named(precision=precision, is_given=F.col("term").isin(list(base.insults)))
-    rated = matches.groupBy("term").agg(*rating).where(F.col("is_given") | (F.col("precision") >= LEAST_PRECISION))
-    best = rated.orderBy(F.desc("is_given"), F.desc("precision"), "term").limit(MAX_CANDIDATES)
-    return matches.join(F.broadcast(best), "term")
+    support, hits = F.sum("support"), F.sum("hits")
+    outcomes = (support, toxic_share), (hits - support, 1 - toxic_share)
+    surprise = sum(F.zeroifnull(seen * F.log(seen / hits / share)) for seen, share in outcomes)
+    precision = support / (hits + DOUBT)
+    is_telling = (precision >= LEAST_PRECISION) & (support >= toxic_share * hits) & (surprise >= LEAST_SURPRISE)
+    rating = named(precision=precision, is_given=F.col("term").isin(list(base.insults)), is_telling=is_telling)
+    return matches.join(matches.groupBy("term").agg(*rating).where("is_given OR is_telling"), "term")
 
 
 def _select(hits: pa.Table, vocabulary: pa.Table, toxic_share: float) -> dict[str, np.ndarray]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
@@ -50,6 +50,20 @@ class Lexicon:
         weight = max(self.insults.get(term, 0.0) for term in terms_of(token))
         return Role.INSULT if weight else Role.OTHER, weight
 
+    def read(self, tokens: Sequence[str]) -> tuple[list[Role], Sequence[float]]:
+        """Return the roles and the evidence of a sentence's tokens, and of a boundary after them.
+
+        What someone owns is no target, unless it is their kin or body: "your coat" is not, "your family" is.
+        """
+        listed, weights = zip(*map(self.look_up, tokens), (Role.BOUNDARY, 0.0))
+        roles = list(listed)
+        for place, following in enumerate(listed[1:]):
+            if roles[place] == Role.TARGET_OR_POSSESSIVE:
+                roles[place] = Role.POSSESSIVE if following in (Role.OTHER, Role.INSULT, Role.KIN) else Role.TARGET
+            if (roles[place], following) == (Role.POSSESSIVE, Role.KIN):
+                roles[place : place + 2] = Role.OTHER, Role.TARGET
+        return roles, weights
+
     def triggers(self) -> list[str]:
         """List the strings of which a sentence must contain one to hold an attack."""
         harms = [word for word, role in self.cues.items() if role == Role.HARM]
@@ -68,7 +82,11 @@ _CUES = {
     Role.INTENSIFIER: "absolute bloody complete completely damn fucking really so total totally utter utterly",
     Role.INTENT: "will shall gonna going i'll we'll should must go wanna want",
     Role.HARM: "beat choke destroy hang hurt kill murder punch shoot stab strangle torture",
-    Role.TARGET: "you you're your yourself yourselves he he's him she she's her they they're them",
+    Role.TARGET: "you you're yourself yourselves he he's him she she's they they're them",
+    Role.POSSESSIVE: "your his their",
+    Role.TARGET_OR_POSSESSIVE: "her",
+    Role.KIN: "family mother father parents wife husband child children kids son daughter brother sister face throat",
+    Role.SPEAKER: "i i've i'm we we've",
     Role.NEGATION: "not never nobody neither nor isn't aren't wasn't weren't don't doesn't didn't won't wouldn't",
     Role.REPORT: "said says wrote writes claimed claims reported alleged quoted shouted yelled called calling told",
     Role.QUOTE: '" “ ” „ « »',

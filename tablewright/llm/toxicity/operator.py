@@ -17,7 +17,7 @@ from tablewright.llm.toxicity.grammar import Role, grammar
 from tablewright.llm.toxicity.lexicon import ENGLISH, TOKEN, Lexicon
 
 THRESHOLD = 0.7
-WITHIN_SENTENCE = byte_class(rb"[^.!?\n]")
+WITHIN_SENTENCE = byte_class(rb"[^.!?]")
 TOXICITY = pa.struct([("score", pa.float64()), ("n_clauses", pa.int64()), ("worst_clause", pa.string())])
 
 
@@ -26,7 +26,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH, text: str = "tex
 
     Each clause is taken as an independent chance that the text is toxic, wherever in the text it stands. Nothing but
     the text enters the score. A null or empty text scores 0 and, like any without an attack, has no worst clause. Of
-    equally bad clauses the first is shown, and repeated rows are scored each by itself.
+    equally bad clauses the first is shown, and repeated rows are scored each by itself. A line break is only
+    white space, a long text is read whole, and an empty table gives an empty one. Clashing columns are replaced.
     """
     return with_fields(docs, _toxicity(docs.sparkSession, lexicon, text))
 
@@ -43,7 +44,7 @@ def drop_toxic(
 def weigh_clauses(sentence: str, lexicon: Lexicon) -> Iterator[tuple[float, str]]:
     """Yield the evidence and the tokens of each clause of a lower-case sentence that holds an attack."""
     tokens = TOKEN.findall(sentence.replace("’", "'"))
-    roles, weights = zip(*map(lexicon.look_up, tokens), (Role.BOUNDARY, 0.0))
+    roles, weights = lexicon.read(tokens)
     evidence, start = 0.0, 0
     for position, arc in enumerate(grammar().run(roles)):
         if arc.output == Role.ATTACK:

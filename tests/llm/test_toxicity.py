@@ -1,17 +1,22 @@
 """The grammar on worked sentences, and the learned lexicon on held-out labels. All abuse is made up for the test."""
 
+import math
 import random
+import re
 import zlib
 
 import pytest
 
 from tablewright.llm import jobs
+from tablewright.llm.core.tables import read_corpus_table
 from tablewright.llm.toxicity import ENGLISH, THRESHOLD, Lexicon, drop_toxic, learn_lexicon, score_toxicity
 from tablewright.llm.toxicity.grammar import Role, grammar, transducers
+from tablewright.llm.toxicity.lexicon import TOKEN
 from tests.llm.support import ODD_TEXTS, frame, prose, sample_rows, words
 from tests.support.compare import assert_same_rows, rows_of
 
 LABELS = "doc_id bigint, toxic int"
+FIVE = transducers()
 TOXIC = [
     "You are an idiot.",
     "YOU’RE SO STUPID",
@@ -20,6 +25,11 @@ TOXIC = [
     "What a pathetic loser.",
     "She said nothing, but you are a fool.",
     "That is not true, you moron!",
+    "I told you, you are an idiot.",
+    "I will kill\nyou",
+    "I will\r\nkill you",
+    "We will hurt your family.",
+    "I am going to strangle her.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -27,6 +37,11 @@ HARMLESS = [
     "The witness said you are an idiot.",
     'The sign read "you are a fool" in red.',
     "Take out the trash.",
+    "Take your trash out.",
+    "Would you take your trash out?",
+    "You should hang your coat here.",
+    "She will hang her coat here.",
+    "I heard he said you are an idiot.",
     "This will kill the process.",
     "Thank you. Clowns perform at noon.",
 ]
@@ -37,7 +52,7 @@ def test_the_composition_equals_running_the_five_in_turn():
     for _ in range(300):
         roles = symbols = generator.choices(list(Role), k=30)
         weights = [1.0] * len(roles)
-        for transducer in transducers():
+        for transducer in FIVE:
             arcs = list(transducer.run(symbols))
             symbols, weights = [arc.output for arc in arcs], [it * arc.weight for it, arc in zip(weights, arcs)]
         assert [(arc.output, arc.weight) for arc in grammar().run(roles)] == list(zip(symbols, weights))
@@ -48,6 +63,27 @@ def test_clauses_are_judged_rather_than_words(spark):
     assert_same_rows(drop_toxic(docs).select("text"), [(text,) for text in HARMLESS + ODD_TEXTS])
 
 
+def plain_score(text):
+    """Read every sentence, with no search for triggers, and run the five transducers one after another."""
+    evidence = 0.0
+    for sentence in re.split("[.!?]", (text or "").lower().replace("’", "'")):
+        symbols, weights = ENGLISH.read(TOKEN.findall(sentence))
+        for transducer in FIVE:
+            arcs = list(transducer.run(symbols))
+            symbols, weights = [arc.output for arc in arcs], [it * arc.weight for it, arc in zip(weights, arcs)]
+        evidence += sum(weight for symbol, weight in zip(symbols, weights) if symbol == Role.ATTACK)
+    return 1 - math.exp(-evidence)
+
+
+def test_whole_texts_score_as_a_plain_reading_of_every_sentence(spark):
+    generator = random.Random(18)
+    vocabulary = [*ENGLISH.cues, *(it.replace("*", "ic") for it in ENGLISH.insults), *".!?\n" * 4, *words(generator, 60)]
+    texts = [" ".join(generator.choices(vocabulary, k=generator.randrange(40))).capitalize() for _ in range(500)]
+    texts += TOXIC + HARMLESS + ODD_TEXTS
+    scored = score_toxicity(frame(spark, list(enumerate(texts))))
+    assert_same_rows(scored.select("doc_id", "score"), enumerate(map(plain_score, texts)))
+
+
 def test_odd_rows_very_long_texts_and_clashing_columns(spark):
     long = f"Trash; {prose(random.Random(8), 200_000)}. So, you utter fool"
     rows = [(None, "old"), ("", None), (long, "old"), ("fool; jerk", "old"), ("fool; jerk", "old")]
@@ -92,3 +128,11 @@ def test_the_job_predicts_held_out_labels(spark, sample_dir):
             agreed[labels[key]].append(predicted == labels[key])
     assert sum(agreed[0]) / len(agreed[0]) == pytest.approx(1, abs=0.03)
     assert sum(agreed[1]) / len(agreed[1]) > 0.7
+
+
+def test_held_out_labels_cannot_move_a_score(spark, sample_dir, tmp_path):
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    flipped = labels.withColumn("toxic", labels["toxic"].bitwiseXOR(jobs.is_held_out().cast("int")))
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    learned = jobs.corpus_lexicon(spark, docs, sample_dir)
+    assert ENGLISH != learned == jobs.corpus_lexicon(spark, docs, str(tmp_path))
