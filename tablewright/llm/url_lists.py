@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.functions.ordering import desc
+from tablewright.llm.core.urls import site_of
 from tablewright.llm.core.workers import spare_name, with_fields
 from tablewright.operators.joins import union_all
 from tablewright.operators.windows import SlicedWindow, running_max, running_min
@@ -14,18 +15,6 @@ from tablewright.sources.scratch import release, stage, stage_and_measure
 
 # Of entries for the same list, pattern and moment, the one that comes later here prevails.
 ACTIONS = ["remove", "allow", "block"]
-# An optional scheme and user, then the host, an optional port, and the path up to any query or fragment.
-_URL = r"^\s*+(?:(?:[a-zA-Z][\w+.-]*+:)?//)?+(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?+(/[^?#]*+)?(?:[?#]|\s*$)"
-
-
-def host_of(url: Column) -> Column:
-    """Return a URL's host in lower case and without a final dot; empty if it has none."""
-    return F.rtrim(F.lower(F.regexp_extract(url, _URL, 1)), F.lit("."))
-
-
-def segments_of(url: Column) -> Column:
-    """Return the non-empty segments of a URL's path."""
-    return F.array_remove(F.split(F.rtrim(F.regexp_extract(url, _URL, 2)), "/"), "")
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -38,11 +27,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     Entries without a list, host, known action or date are ignored, and repeated ones count once.
     """
-    pattern = F.col("pattern")
-    dated = entries.where(host_of(pattern) != "").select(
+    dated = entries.select(
         "list_name",
         *named(
-            pattern=F.concat_ws("/", F.regexp_replace(host_of(pattern), r"^\*?\.", ""), segments_of(pattern)),
+            pattern=F.regexp_replace(site_of(entries.sparkSession, F.col("pattern")), r"^\*?\.", ""),
             valid_from="effective_at",
             strength=F.nullif(F.array_position(F.lit(ACTIONS), F.col("action")), F.lit(0)),
         ),
@@ -67,24 +55,27 @@ def judge_captures(
     A pattern covers its domain with all subdomains, and whole segments at the beginning of the path. Of the
     ``validity_intervals`` that cover a capture and held at ``fetched_at``, the one with the longest host decides, then
     the longest path, then ``block`` before ``allow``, then the first list name. The verdict is that rule's action,
-    ``unlisted`` without one, or ``invalid`` if the time or the host is missing. Repeated captures each keep their row.
+    ``unlisted`` without one, or ``invalid`` if the time or the host is missing. Captures and patterns are spelled
+    alike by ``site_of``. Repeated captures each keep their row, a URL may be of any length, an empty table gives an
+    empty one, and columns of the added names are replaced.
     """
     parts = F.split("pattern", "/")
     deepest = {"labels": F.max(F.size(F.split(parts[0], r"\."))), "segments": F.max(F.size(parts)) - 1}
     rules, depth = stage_and_measure(intervals, **deepest)
-    site, moment, ruling = spare_name(), spare_name(), spare_name()
+    place, site, moment, ruling = helpers = [spare_name() for _ in range(4)]
     # No rule looks further into a host or path than the deepest does, so captures that agree so far share a verdict.
-    domain = F.substring_index(host_of(F.col(url)), ".", -(depth["labels"] or 1))
-    place = F.concat_ws("/", domain, F.slice(segments_of(F.col(url)), 1, depth["segments"] or 0))
-    is_valid = F.coalesce((host_of(F.col(url)) != "") & F.isnotnull(fetched_at), F.lit(False))
+    domain = F.substring_index(F.substring_index(place, "/", 1), ".", -(depth["labels"] or 1))
+    visible = F.concat_ws("/", domain, F.slice(F.split(place, "/"), 2, depth["segments"] or 0))
+    placed = captures.withColumn(place, site_of(captures.sparkSession, F.col(url)))
+    placed = placed.withColumn(place, F.when(F.isnotnull(place) & F.isnotnull(fetched_at), visible))
     when = F.col(fetched_at).cast(rules.schema["valid_from"].dataType)
-    visits = captures.where(is_valid).select(*named(site=place, moment=when)).distinct()
+    visits = placed.select(*named(site=place, moment=when)).dropna().distinct()
     rulings = _deciding_rules(visits, rules).toDF(site, moment, ruling)
-    judged = captures.join(rulings, (place == F.col(site)) & (when == F.col(moment)), "left")
+    judged = placed.join(rulings, (F.col(place) == F.col(site)) & (when == F.col(moment)), "left")
     rule = F.col(ruling)
-    verdict = F.when(is_valid, F.coalesce(rule["action"], F.lit("unlisted"))).otherwise("invalid")
+    verdict = F.when(F.isnotnull(place), F.coalesce(rule["action"], F.lit("unlisted"))).otherwise("invalid")
     details = {name: rule[name] for name in ("list_name", "pattern", "valid_from")}
-    return with_fields(judged, F.struct(*named(verdict=verdict, **details))).drop(site, moment, ruling)
+    return with_fields(judged, F.struct(*named(verdict=verdict, **details))).drop(*helpers)
 
 
 def drop_blocked(

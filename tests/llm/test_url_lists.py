@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from tablewright.llm.url_lists import drop_blocked, judge_captures, validity_intervals
 from tests.llm.support import frame
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 
 ENTRIES = "list_name string, pattern string, action string, effective_at timestamp_ntz, expires_at timestamp_ntz"
 CAPTURES = "url string, fetched_at timestamp_ntz"
@@ -50,7 +50,8 @@ def test_entries_become_intervals(spark):
     assert_same_rows(intervals_of(spark, entries), periods)
 
 
-def test_a_hot_host_with_a_busy_history_matches_brute_force(spark):
+def test_a_hot_host_with_a_busy_history_matches_brute_force_without_a_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     generator = random.Random(15)
     hosts, paths = ["hot.example", "www.hot.example", "nothot.example", "a.b.cold.example"], ["", "/x", "/x/y", "/xy"]
     entries = [
@@ -68,6 +69,21 @@ def test_a_hot_host_with_a_busy_history_matches_brute_force(spark):
     captures = [(f"https://{host}{path}?q=/x", day(moment)) for host, path, moment in visits]
     judged = judge_captures(frame(spark, captures, CAPTURES), intervals_of(spark, entries))
     assert_same_rows(judged, [(*capture, *brute_force(*visit, entries)) for capture, visit in zip(captures, visits)])
+    assert "Broadcast" not in plan_of(judged)
+
+
+def test_every_spelling_of_a_listed_page_is_blocked(spark):
+    patterns = ["ok.example/adult", "bad.example", "bücher.example", "xn--caf-dma.example/%C3%A9t%c3%a9", "192.0.2.1"]
+    paths = ["/%61dult/x", "/./adult", "/a/../adult/x", "/../a/%2E%2e/adult", "\\adult", "/ad\tult", "//adult/"]
+    hosts = ["xn--bcher-kva.example", "BÜCHER.example", "bad.example\\@good.example/", "%62ad.example", "ｂａｄ。example"]
+    hosts += ["café.example/été", "3221225985", "0xc0.0.0x201"]
+    blocked = [f"http://{it}" for it in hosts + [f"ok.example{path}" for path in paths]]
+    others = [f"http://ok.example{path}" for path in ("/adult/../a", "/adult%2Fx", "/%2561dult", "/a//../adult")]
+    others += ["http://good.example\\@bad.example/", "http://bad.example%2F.good.example/", "http://%00/"]
+    captures = frame(spark, [(url, day(1)) for url in blocked + others], CAPTURES)
+    judged = judge_captures(captures, intervals_of(spark, [("a", it, "block", 0, None) for it in patterns]))
+    expected = [(url, "block") for url in blocked] + [(url, "unlisted") for url in others]
+    assert_same_rows(judged.select("url", "verdict"), expected)
 
 
 def test_odd_captures_and_clashing_columns(spark):
