@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import named
 from tablewright.llm.core.tables import read_corpus_table
 from tablewright.llm.decontamination import find_contamination
-from tablewright.llm.neighbours import MultiIndex
+from tablewright.llm.neighbours import VectorIndex
 from tablewright.llm.packing import SequenceFormat, pack_matrices, pack_online, write_matrices
 from tablewright.llm.secrets import SecretModel, scan_secrets, starter_findings
 from tablewright.llm.sharding import assign_shards, shard_of
@@ -38,7 +38,7 @@ __all__ = [
     "toxicity_scores",
 ]
 
-Model = TypeVar("Model", Lexicon, SecretModel, MultiIndex)
+Model = TypeVar("Model", Lexicon, SecretModel, VectorIndex)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +138,8 @@ def nearest_neighbours(
     How far the index is searched is measured beforehand, against brute force, to give ``target_recall``.
     """
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    index = _fitted_once(spark, MultiIndex, index_dir, lambda: MultiIndex.build(vectors))
-    return index.search(vectors.where("vec_id % 100 = 0"), k, index.candidates_for(k, target_recall))
+    index = _fitted_once(spark, VectorIndex, index_dir, lambda: VectorIndex.build(vectors))
+    return index.search(vectors.where("vec_id % 100 = 0"), k, target_recall)
 
 
 def capture_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

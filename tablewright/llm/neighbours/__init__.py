@@ -1,5 +1,5 @@
 """Approximate nearest neighbours by an inverted multi-index (Babenko and Lempitsky, 2012)."""
 
-from tablewright.llm.neighbours.index import MultiIndex, recall
+from tablewright.llm.neighbours.index import MultiIndex, VectorIndex, recall
 
-__all__ = ["MultiIndex", "recall"]
+__all__ = ["MultiIndex", "VectorIndex", "recall"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import takewhile
@@ -21,6 +21,7 @@ from tablewright.llm.core.words import offsets_of, places_within
 from tablewright.llm.core.workers import ship_package
 from tablewright.llm.neighbours.quantiser import Quantiser
 from tablewright.llm.neighbours.reranking import matrix_of, rerank
+from tablewright.operators.joins import union_all
 from tablewright.session import shuffle_partitions
 from tablewright.sources import files
 from tablewright.sources.scratch import release, stage
@@ -37,10 +38,11 @@ CALIBRATION_QUERIES = 200
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """All usable vectors as written ``entries`` (``id``, ``vector``, ``cell``), and the number in each cell.
+    """Vectors of one length as written ``entries`` (``id``, ``vector``, ``cell``), and the number in each cell.
 
-    A vector is unusable if it or its id is null, if it is all zeros, has a null or non-finite component, or has
-    another length than most. Unusable rows are neither indexed nor answered. Repeated rows are separate entries.
+    A vector is unusable if it or its id is null, if it is all zeros, or if it has a null or non-finite component.
+    Unusable rows are neither indexed nor answered, and no other row is left out. Repeated rows are separate entries,
+    other columns are ignored, and an empty table gives an index in which nothing is found.
     """
 
     entries: DataFrame
@@ -54,11 +56,18 @@ class MultiIndex:
     def build(
         cls, rows: DataFrame, key: str = "vec_id", vector: str = "embedding", training_vectors: int = TRAINING_VECTORS
     ) -> MultiIndex:
-        """Fit the two codebooks on at most ``training_vectors`` rows, chosen by hash, and index every row."""
+        """Fit the two codebooks on at most ``training_vectors`` rows, chosen by hash, and index every row.
+
+        Usable vectors of different lengths are an error; ``VectorIndex`` takes them.
+        """
         usable = _usable(rows, key, vector)
-        lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        usable = usable.where(F.size("vector") == dimension)
+        (dimension, count), *others = _lengths(usable).items() or [(1, 0)]
+        if others:
+            raise ValueError("The vectors have different lengths; index them with VectorIndex")
+        return cls._of_vectors(usable, dimension, count, training_vectors)
+
+    @classmethod
+    def _of_vectors(cls, usable: DataFrame, dimension: int, count: int, training_vectors: int) -> MultiIndex:
         sample = matrix_of(bounded_sample(usable, training_vectors, "id", "vector").toArrow()["vector"], dimension)
         centroids = min(math.isqrt(count // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
         quantiser = Quantiser.fit(sample if count else np.zeros((1, dimension)), centroids)
@@ -87,7 +96,9 @@ class MultiIndex:
         """Index further rows with the same codebooks, rewriting no entry. An empty index is built from them instead."""
         if not self.cell_sizes.any():
             return self.build(rows, key, vector)
-        usable = _usable(rows, key, vector).where(F.size("vector") == self.quantiser.dimension)
+        usable = _usable(rows, key, vector)
+        if set(_lengths(usable)) - {self.quantiser.dimension}:
+            raise ValueError(f"This index takes only vectors of length {self.quantiser.dimension}")
         return self._of_entries(self.entries.unionByName(_staged_entries(usable, self.quantiser)), self.quantiser)
 
     def search(
@@ -185,6 +196,48 @@ class MultiIndex:
         return spread.mapInArrow(probe, f"{columns}, block long, cells array<int>")
 
 
+@dataclass(frozen=True)
+class VectorIndex:
+    """A ``MultiIndex`` for each length of vector. There is no distance between lengths, so each is searched alone."""
+
+    by_length: Mapping[int, MultiIndex]
+
+    @classmethod
+    def build(
+        cls, rows: DataFrame, key: str = "vec_id", vector: str = "embedding", training_vectors: int = TRAINING_VECTORS
+    ) -> VectorIndex:
+        """Index every usable row, as ``MultiIndex.build`` does for one length."""
+        usable = _usable(rows, key, vector)
+        counts = _lengths(usable) or {1: 0}
+
+        def index(length: int) -> MultiIndex:
+            alike = usable.where(F.size("vector") == length)
+            return MultiIndex._of_vectors(alike, length, counts[length], training_vectors)
+
+        return cls({length: index(length) for length in counts})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        """Open an index that ``save`` wrote."""
+        lengths = json.loads(files.read_text(spark, f"{folder}/lengths.json"))
+        return cls({length: MultiIndex.load(spark, f"{folder}/{length}") for length in lengths})
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the index to a new folder. The list of lengths comes last, so a half-written one cannot be loaded."""
+        for length, index in self.by_length.items():
+            index.save(spark, f"{folder}/{length}")
+        files.create_text(spark, f"{folder}/lengths.json", json.dumps(list(self.by_length)))
+
+    def search(
+        self, queries: DataFrame, k: int, target_recall: float, key: str = "vec_id", vector: str = "embedding"
+    ) -> DataFrame:
+        """Answer as ``MultiIndex.search`` does, going as far into each index as ``target_recall`` is found to need."""
+        return union_all(
+            index.search(queries, k, index.candidates_for(k, target_recall), key, vector)
+            for index in self.by_length.values()
+        )
+
+
 def recall(found: DataFrame, truth: DataFrame) -> float:
     """Return the share of the neighbours in one search result that another has found; 1 if there are none."""
     pair = ["query_id", "vec_id"]
@@ -199,8 +252,14 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return vectors.where(F.isnotnull("id") & is_finite & is_nonzero)
 
 
+def _lengths(usable: DataFrame) -> dict[int, int]:
+    """Count the vectors of each length."""
+    return dict(sorted(usable.groupBy(F.size("vector")).count().collect()))
+
+
 def _staged_entries(usable: DataFrame, quantiser: Quantiser) -> DataFrame:
     """Give each vector its ``cell``, and a ``salt`` by which a cell too large for one block is dealt among several."""
+    ship_package(usable.sparkSession)
 
     @F.arrow_udf("int")
     def cell_of(vectors: pa.Array) -> pa.Array:

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.llm.core.words import places_within
 from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import stage, stage_and_measure
 
 TILE = ["block", "batch"]
+# A task multiplies so many queries with a block at a time that the product has about this many elements.
+PRODUCT_ELEMENTS = 2**19
+FOUND = pa.schema({"query_id": pa.int64(), "query_hash": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def rerank(probes: DataFrame, entries: DataFrame, k: int, dimension: int, batch_queries: int) -> DataFrame:
@@ -21,7 +26,7 @@ def rerank(probes: DataFrame, entries: DataFrame, k: int, dimension: int, batch_
         return _nearest_in_block(batch, block, k, dimension)
 
     batches, blocks = (side.groupBy(TILE) for side in deal_into_tiles(probes, entries, batch_queries))
-    found = batches.cogroup(blocks).applyInArrow(nearest, "query_id long, query_hash long, vec_id long, score double")
+    found = batches.cogroup(blocks).applyInArrow(nearest, from_arrow_schema(FOUND))
     rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -52,25 +57,43 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
 
 def _nearest_in_block(probes: pa.Table, entries: pa.Table, k: int, dimension: int) -> pa.Table:
     """Return each probe's ``k`` nearest entries among those in its ``cells``, or among all if that is null."""
-    entries = entries.sort_by("cell")
-    cells, ids, vectors = entries["cell"].to_numpy(), entries["id"].to_numpy(), matrix_of(entries["vector"], dimension)
-    queries = zip(probes["query_id"].to_numpy(), matrix_of(probes["query"], dimension), probes["cells"])
-    found, scores = [], []
-    for query_id, query, probed in queries:
-        rows = _rows_in(cells, probed.values.to_numpy()) if probed.is_valid else np.arange(len(ids))
-        rows = rows[ids[rows] != query_id]
-        differences = vectors.take(rows, axis=0)
-        differences -= query
-        distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
-        close = np.flatnonzero(distances <= np.partition(distances, k)[k]) if len(rows) > k else np.arange(len(rows))
-        best = close[np.lexsort((ids[rows[close]], distances[close]))[:k]]
-        found.append(ids[rows[best]])
-        scores.append(distances[best])
-    asked = probes.select(["query_id", "query_hash"]).take(np.repeat(np.arange(len(found)), list(map(len, found))))
-    with_ids = asked.append_column("vec_id", pa.chunked_array(found, pa.int64()))
-    return with_ids.append_column("score", pa.chunked_array(scores, pa.float64())).combine_chunks()
-
-
-def _rows_in(sorted_cells: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    starts, ends = np.searchsorted(sorted_cells, wanted), np.searchsorted(sorted_cells, wanted, "right")
-    return np.repeat(starts, ends - starts) + places_within(ends - starts)
+    cells, cell_of = np.unique(entries["cell"].to_numpy(), return_inverse=True)
+    ids, vectors = entries["id"].to_numpy(), matrix_of(entries["vector"], dimension)
+    found = []
+    for batch in probes.combine_chunks().to_batches(PRODUCT_ELEMENTS // len(ids) + 1) if len(ids) else ():
+        queries = matrix_of(batch["query"], dimension)
+        is_candidate = _probed(batch["cells"], cells)[:, cell_of] & (batch["query_id"].to_numpy()[:, None] != ids)
+        query, entry = _finalists(queries, vectors, is_candidate, k)
+        scores = _distances(queries, vectors, query, entry)
+        best = np.lexsort((ids[entry], scores, query))[places_within(np.bincount(query)) < k]
+        asked = batch.select(["query_id", "query_hash"]).take(query[best])
+        found.append(pa.record_batch([*asked.columns, ids[entry[best]], scores[best]], schema=FOUND))
+    return pa.Table.from_batches(found, FOUND)
+
+
+def _probed(lists: pa.ListArray, cells: np.ndarray) -> np.ndarray:
+    """Tell for each probe and each of a block's ``cells`` whether the probe lists it. A null list names them all."""
+    column = pc.index_in(lists.flatten(), pa.array(cells)).fill_null(len(cells)).to_numpy()
+    is_probed = np.zeros((len(lists), len(cells) + 1), bool)
+    is_probed[pc.list_parent_indices(lists).to_numpy(), column] = True
+    is_probed[np.flatnonzero(lists.is_null())] = True
+    return is_probed
+
+
+def _finalists(queries: np.ndarray, vectors: np.ndarray, is_candidate: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Score all pairs by one matrix product, and return those that its rounding cannot rule out of the nearest k."""
+    norms = np.einsum("ij,ij->i", queries, queries)[:, None] + np.einsum("ij,ij->i", vectors, vectors)
+    squares = norms - 2 * queries @ vectors.T
+    error = norms * (4 * (vectors.shape[1] + 4) * np.finfo(float).eps) + np.finfo(float).tiny
+    place = min(k, len(vectors)) - 1
+    limit = np.partition(np.where(is_candidate, squares + error, np.inf), place, axis=1)[:, [place]]
+    return np.nonzero(is_candidate & ~(squares - error > limit))
+
+
+def _distances(queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, entry: np.ndarray) -> np.ndarray:
+    """Measure pairs exactly, a bounded number at a time, since ties can make all of a block finalists."""
+    scores, step = np.zeros(len(query)), PRODUCT_ELEMENTS // vectors.shape[1] + 1
+    for start in range(0, len(query), step):
+        differences = vectors[entry[start : start + step]] - queries[query[start : start + step]]
+        scores[start : start + step] = np.sqrt(np.einsum("ij,ij->i", differences, differences))
+    return scores

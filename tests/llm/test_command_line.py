@@ -12,7 +12,7 @@ import pytest
 import tablewright
 from tablewright.llm import __main__ as command_line
 from tablewright.llm.core.tables import SCHEMAS
-from tablewright.llm.neighbours import MultiIndex
+from tablewright.llm.neighbours import VectorIndex
 from tablewright.llm.secrets import SecretModel
 from tablewright.llm.toxicity import ENGLISH
 from tests.llm.support import frame, sample_rows
@@ -54,7 +54,7 @@ def test_a_second_run_loads_what_the_first_fitted(run, tmp_path, monkeypatch, jo
     embeddings = [(0, [1.0, 0.0]), (1, [0.0, 1.0])]
     first = rows_of(run(*arguments, documents=[(1, "password=3fa94c01be77d2a6c5")], embeddings=embeddings))
     monkeypatch.delattr(SecretModel, "fit")
-    monkeypatch.delattr(MultiIndex, "build")
+    monkeypatch.delattr(VectorIndex, "build")
     assert len(first) == 1 and rows_of(run(*arguments)) == first
 
 

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablewright.llm import jobs
-from tablewright.llm.neighbours import MultiIndex, recall
+from tablewright.llm.neighbours import MultiIndex, VectorIndex, recall
 from tablewright.llm.neighbours.quantiser import Quantiser
 from tablewright.llm.neighbours.reranking import TILE, deal_into_tiles
 from tests.llm.support import frame, sample_rows
@@ -75,7 +75,7 @@ def test_clustered_vectors_need_only_a_small_part_of_the_index(spark):
 
 def test_unusable_vectors_repeated_rows_and_clashing_columns(spark):
     usable = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, -1.0]), (3, [0.0, -1.0])]
-    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(*row, "x") for row in [*usable, *enumerate(odd, 10), (None, [1.0, 1.0])]]
     table = frame(spark, rows, "cell bigint, id array<double>, vector string")
     index = MultiIndex.build(table, "cell", "id")
@@ -83,10 +83,24 @@ def test_unusable_vectors_repeated_rows_and_clashing_columns(spark):
     assert_same_rows(found, brute_force(usable, usable[:3], 10))
 
 
+def test_each_length_of_vector_is_searched_by_itself(spark):
+    flat, deep = [(key, [1.0, key]) for key in range(5)], [(key, [1.0, 2.0, key]) for key in range(5, 8)]
+    rows = frame(spark, flat + deep, VECTORS)
+    expected = [*brute_force(flat, flat, 10), *brute_force(deep, deep, 10)]
+    assert_same_rows(VectorIndex.build(rows).search(rows, 10, 0.9), expected)
+    with pytest.raises(ValueError, match="different lengths"):
+        MultiIndex.build(rows)
+
+
+def test_vectors_that_differ_by_less_than_a_product_can_tell_are_ranked_exactly(spark):
+    rows = list(enumerate((1e9 + np.random.default_rng(17).normal(size=(200, 4))).tolist()))
+    found = MultiIndex.build(frame(spark, rows, VECTORS)).search(frame(spark, rows[:20], VECTORS), 3, None)
+    assert_same_rows(found, brute_force(rows, rows[:20], 3))
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     empty = frame(spark, [], VECTORS)
-    index = MultiIndex.build(empty)
-    assert index.search(empty, 10, index.candidates_for(10, 0.9)).isEmpty()
+    assert VectorIndex.build(empty).search(empty, 10, 0.9).isEmpty()
 
 
 @pytest.mark.parametrize("indexed_first", [0, 200])
@@ -97,7 +111,9 @@ def test_a_saved_index_is_loaded_and_takes_further_rows(spark, output_dir, index
     loaded = MultiIndex.load(spark, output_dir)
     assert np.array_equal(loaded.cell_sizes, built.cell_sizes)
     assert np.array_equal(loaded.quantiser.second, built.quantiser.second)
-    grown = loaded.with_rows(frame(spark, [*rows[indexed_first:], (300, None), (301, [1.0, 2.0])], VECTORS))
+    grown = loaded.with_rows(frame(spark, [*rows[indexed_first:], (300, None)], VECTORS))
+    with pytest.raises(ValueError, match="of length 5"):
+        grown.with_rows(frame(spark, [(301, [1.0, 2.0])], VECTORS))
     assert_same_rows(grown.search(frame(spark, rows[195:205], VECTORS), 3, 300), brute_force(rows, rows[195:205], 3))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         grown.save(spark, output_dir)
