@@ -13,18 +13,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import named
 from tablewright.llm.core.words import binary_array, flat_bytes, mix, offsets_of, places_within
 from tablewright.llm.core.workers import text_slices, text_udf
 from tablewright.llm.similarity.partenum import PartEnum
 from tablewright.llm.similarity.shingles import ShingleSets, Similarity
 from tablewright.operators.aggregates import per_key
 from tablewright.session import shuffle_partitions
-from tablewright.sources.scratch import release, stage
+from tablewright.sources.scratch import release, stage, stage_and_measure
 
 # Signatures travel in packets of 12 bytes apiece. A task packs, and later sorts, about this many at a time.
 SIGNATURES_AT_ONCE = 2**20
 # A signature with fewer entries than this is rare, and all of them are sure to meet in one task.
 FEW_ENTRIES = 8
+# Bringing a set to a neighbourhood costs about as much as comparing it with this many others there.
+COMPARISONS_PER_COPY = 256
 # The two bands of a set are adjacent, so the lowest bit of the band tells them apart.
 PROFILE = pa.struct([("n_shingles", pa.int64()), ("spare_in_even_band", pa.int64()), ("spare_in_odd_band", pa.int64())])
 
@@ -40,8 +43,8 @@ def profile(spark: SparkSession, text: str, similarity: Similarity) -> Column:
 
     def measure(texts: pa.Array) -> pa.Array:
         sets, spare = ShingleSets.of(texts, similarity.words), np.zeros((2, len(texts)), np.int64)
-        for signed in scheme.sign(sets):
-            spare[signed.band % 2, signed.rows] = signed.spare
+        for cells in scheme.partition(sets):
+            spare[cells.band % 2, cells.rows] = cells.spare
         return pa.StructArray.from_arrays([sets.sizes, *spare], fields=list(PROFILE))
 
     return text_udf(spark, measure, PROFILE)(text)
@@ -51,7 +54,8 @@ def neighbourhoods(texts: DataFrame, profiles: DataFrame, shingles: int, similar
     """Return, staged, the rows (``key``, ``leader``) of all neighbourhoods.
 
     The texts that keep a signature choose a leader, the one that shares most with others, and all texts with the same
-    leader form its neighbourhood. The rows thus grow with the texts and not with their pairs.
+    leader form its neighbourhood. The rows thus grow with the texts and not with their pairs. Neighbourhoods that
+    would meet the same pairs over and over are merged.
     """
     buckets = max(4 * shuffle_partitions(texts.sparkSession), shingles // SIGNATURES_AT_ONCE)
     shared = stage(_shared_signatures(texts, similarity, buckets))
@@ -60,6 +64,41 @@ def neighbourhoods(texts: DataFrame, profiles: DataFrame, shingles: int, similar
     leaders = per_key(kept, "signature", leader=F.max_by("key", centrality), texts=F.count("*"))
     members = stage(kept.join(leaders.where("texts > 1"), "signature").select("key", "leader").distinct())
     release(shared, kept)
+    return _merge_overlapping(members)
+
+
+def _cost(size: Column) -> Column:
+    return size.cast("double") * (size + COMPARISONS_PER_COPY)
+
+
+def _families(members: DataFrame) -> DataFrame:
+    """Give each neighbourhood its ``size`` and its ``family``: the one that is the largest of most of its members."""
+    sized = members.join(per_key(members, "leader", size=F.count("*")), "leader")
+    homes = per_key(sized, "key", home=F.max(F.struct("size", "leader")))
+    votes = members.join(homes, "key").groupBy("leader", "home").count()
+    return per_key(votes, "leader", size=F.sum("count"), family=F.max(F.struct("count", "home"))["home"]["leader"])
+
+
+def _merge_overlapping(members: DataFrame) -> DataFrame:
+    """Make one neighbourhood of every family that costs less as a whole than in its parts.
+
+    Variants of one text share many signatures in ever different company. Merged, each pair of them has one owner.
+    Neighbourhoods that merely touch stay apart, so the cost never rises. This is repeated while it halves the cost.
+    """
+    is_halving = True
+    while is_halving:
+        families, before = stage_and_measure(_families(members), cost=F.sum(_cost(F.col("size"))))
+        placed = members.join(families, "leader")
+        costs = named(apart=F.sum(F.col("size") + COMPARISONS_PER_COPY), merged=_cost(F.count_distinct("key")))
+        cheaper = placed.groupBy("family").agg(*costs).where("merged < apart")
+        merging, saved = stage_and_measure(cheaper, cost=F.sum(F.col("apart") - F.col("merged")))
+        superseded = [families, merging]
+        if saved["cost"]:
+            superseded.append(members)
+            leader = F.expr("if(merged IS NULL, leader, family) AS leader")
+            members = stage(placed.join(merging, "family", "left").select("key", leader).distinct())
+        release(*superseded)
+        is_halving = bool(saved["cost"]) and saved["cost"] >= before["cost"] / 2
     return members
 
 

@@ -19,9 +19,6 @@ from tablewright.operators.aggregates import per_key
 from tablewright.operators.components import roots_of
 from tablewright.sources.scratch import release, stage, stage_and_measure
 
-# Up to this many short keys are broadcast to the documents. Beyond it the documents are shuffled to the keys.
-BROADCAST_KEYS = 1_000_000
-
 
 def jaccard_join(
     docs: DataFrame,
@@ -51,7 +48,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the lowest id that links lead to, the row's own included. A null text or one without words
     has no shingles and links with nothing. Only texts link: rows that merely repeat an id do not, and a row with a
-    null id joins its group without naming it.
+    null id joins its group without naming it. Texts of any length are compared whole, other columns are ignored, and
+    an empty table gives an empty one.
     """
     rows, links = _find_links(docs, doc_id, text, similarity, False, block_shingles)
     return _with_first(rows, links).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
@@ -68,10 +66,10 @@ def drop_near_duplicates(
     grouped = _with_first(*_find_links(docs, doc_id, text, similarity, False, BLOCK_SHINGLES))
     tally = grouped.where("has_company").groupBy(*named(node=_node(), stays=_node() == F.col("first"))).count()
     affected = tally.where("NOT stays OR count > 1").select("node.doc_id", "node.digest", "stays")
-    verdicts, measured = stage_and_measure(affected, rows=F.count("*"), repeated=F.count_if("stays"))
+    verdicts, measured = stage_and_measure(affected, repeated=F.count_if("stays"))
     known_id, digest, stays = helpers = [spare_name() for _ in verdicts.columns]
     is_same = F.col(doc_id).eqNullSafe(F.col(known_id)) & (text_digest(text) == F.col(digest))
-    judged = docs.join(_broadcast_if_few(verdicts.toDF(*helpers), measured["rows"]), is_same, "left")
+    judged = docs.join(verdicts.toDF(*helpers), is_same, "left")
     kept = judged.where(F.isnull(stays))
     if measured["repeated"]:
         any_one = judged.where(stays).groupBy(digest).agg(F.first(F.struct("*")).alias("row"))
@@ -79,10 +77,6 @@ def drop_near_duplicates(
     return kept.drop(*helpers)
 
 
-def _broadcast_if_few(keys: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(keys) if rows <= BROADCAST_KEYS else keys
-
-
 def _node() -> Column:
     """Name a row so that the lowest name is that of the row with the lowest id. A text goes by its lowest row."""
     return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "digest")
@@ -93,7 +87,8 @@ def _find_links(
 ) -> tuple[DataFrame, DataFrame]:
     """Return a narrow row per document, and the links between texts.
 
-    The documents are read three times: to measure their sets, to sign them, and to fetch those of the candidates.
+    The documents are read three times: to measure their sets, to sign them, and to fetch one copy of each candidate.
+    That last join goes by id as well, so a much-copied text is no hot key in it.
     """
     spark = docs.sparkSession
     texts = docs.select(*named(doc_id=doc_id, text=text, key=text_key(text)))
@@ -105,15 +100,16 @@ def _find_links(
         return ShingleSets.of(batch, similarity.words).to_arrow()
 
     leaders = per_key(candidates, "key", leaders=F.sort_array(F.collect_list("leader")))
-    wanted = texts.join(_broadcast_if_few(leaders, candidates.count()), "key")
-    distinct = wanted.groupBy("text", "leaders").agg(*named(doc_id=F.min("doc_id"), key=F.min("key")))
+    first_copies = per_key(rows, "digest", wanted_key=F.min("key"), wanted_id=F.min("doc_id")).drop("digest")
+    wanted = stage(first_copies.join(leaders.withColumnRenamed("key", "wanted_key"), "wanted_key"))
+    fetched = texts.join(wanted, F.expr("key = wanted_key AND doc_id <=> wanted_id"))
+    distinct = fetched.groupBy("text", "leaders").agg(F.min("doc_id").alias("doc_id"))
     shingles = text_udf(spark, shingle, pa.list_(pa.int64()))("text")
     described = distinct.withColumns({"digest": text_digest("text"), "shingles": shingles})
-    sized = named(node=_node(), size=F.size("shingles").cast("long"))
-    sets = stage(described.select("key", "leaders", "shingles", *sized))
-    members = sets.withColumn("leader", F.explode("leaders")).withColumn("is_leader", F.col("key") == F.col("leader"))
-    links = verified_links(members.drop("key", "leaders"), similarity, every_link, block_shingles)
-    release(candidates, sets)
+    sets = stage(described.select("leaders", "shingles", *named(node=_node(), size=F.size("shingles").cast("long"))))
+    members = sets.select(F.explode("leaders").alias("leader"), "node", "size", "shingles")
+    links = verified_links(members, similarity, every_link, block_shingles)
+    release(candidates, wanted, sets)
     return rows, links
 
 

@@ -28,6 +28,17 @@ SPARE_PARTS_PERCENT = 25
 LARGEST_SET = 2**31
 
 
+@dataclass(frozen=True)
+class Cells:
+    """The sets ``rows``, each as the summed ``contents`` of its band's cells. Some must sign even their empty ones."""
+
+    rows: np.ndarray
+    band: np.ndarray
+    spare: np.ndarray
+    needs_empty: np.ndarray
+    contents: np.ndarray
+
+
 @dataclass(frozen=True)
 class Signatures:
     """The signatures of the sets ``rows`` in one ``band`` each, and how many of them each has to ``spare``."""
@@ -54,11 +65,15 @@ class PartEnum:
 
     def sign(self, sets: ShingleSets) -> Iterator[Signatures]:
         """Sign the non-empty sets in their own band, and then those that may have a partner in the band below."""
+        return map(self._sign, self.partition(sets))
+
+    def partition(self, sets: ShingleSets) -> Iterator[Cells]:
+        """Deal the sets into the cells of the bands in which ``sign`` signs them. That tells what they can spare."""
         sizes = sets.sizes
         band = np.searchsorted(self._tops, sizes)
-        yield self._sign(sets, sizes > 0, band, self._largest_partner(sizes))
+        yield self._partition(sets, sizes > 0, band, self._largest_partner(sizes))
         top_below = np.where(band > 0, self._tops[band - 1], 0)
-        yield self._sign(sets, (band > 0) & (sizes <= self._largest_partner(top_below)), band - 1, top_below)
+        yield self._partition(sets, (band > 0) & (sizes <= self._largest_partner(top_below)), band - 1, top_below)
 
     def _largest_partner(self, size: np.ndarray) -> np.ndarray:
         return size * 100 // self._percent
@@ -66,7 +81,7 @@ class PartEnum:
     def _differences(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         return (size + other_size) * (100 - self._percent) // (100 + self._percent)
 
-    def _sign(self, sets: ShingleSets, wanted: np.ndarray, band: np.ndarray, largest_partner: np.ndarray) -> Signatures:
+    def _partition(self, sets: ShingleSets, wanted: np.ndarray, band: np.ndarray, largest_partner: np.ndarray) -> Cells:
         sets, band = sets.only(wanted), band[wanted]
         parts = self._parts[band]
         first_part = offsets_of(parts)
@@ -78,10 +93,14 @@ class PartEnum:
         # Spoiling all signatures of a part's occupied cells takes this many differences; one signature less saves one.
         resistance = np.minimum(sum(column != 0 for column in contents.T), DIFFERENCES_PER_PART + 1)
         spare = np.diff(offsets_of(resistance)[first_part]) - self._differences(sets.sizes, largest_partner[wanted]) - 1
+        return Cells(np.flatnonzero(wanted), band, np.maximum(spare, 0), spare < 0, contents)
 
+    def _sign(self, cells: Cells) -> Signatures:
+        band, contents = cells.band, cells.contents
+        parts = self._parts[band]
         projections = np.stack([sum(contents[:, cell] for cell in subset) for subset in SUBSETS], axis=1)
-        is_signed = (projections != 0) | np.repeat(spare < 0, parts)[:, None]
+        is_signed = (projections != 0) | np.repeat(cells.needs_empty, parts)[:, None]
         part_salt = mix((np.repeat(band << 32, parts) + places_within(parts)).astype(np.uint64))
         values = mix((projections + part_salt[:, None] + np.arange(len(SUBSETS), dtype=np.uint64))[is_signed])
-        counts = np.diff(offsets_of(is_signed.ravel())[first_part * len(SUBSETS)])
-        return Signatures(np.flatnonzero(wanted), band, np.maximum(spare, 0), counts, values)
+        counts = np.diff(offsets_of(is_signed.ravel())[offsets_of(parts) * len(SUBSETS)])
+        return Signatures(cells.rows, band, cells.spare, counts, values)

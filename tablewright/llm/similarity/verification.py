@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.llm.similarity.shingles import Similarity
-from tablewright.operators.aggregates import per_key
+from tablewright.operators.components import roots_of
 from tablewright.operators.joins import union_all
 from tablewright.sources.scratch import release, stage, stage_and_count
 
@@ -18,58 +18,82 @@ from tablewright.sources.scratch import release, stage, stage_and_count
 BLOCK_SHINGLES = 2**18
 SET_OVERHEAD = 256
 COLUMNS_AT_ONCE = 2048
+# In the first look at a large neighbourhood, its blocks form a tree with this many children to a block.
+BRANCHES = 32
 
 
 def verified_links(members: DataFrame, similarity: Similarity, every_link: bool, block_shingles: int) -> DataFrame:
     """Return, staged, the links (``node``, ``other``, ``jaccard``) among the members of each neighbourhood.
 
-    ``members`` has ``leader``, ``node``, ``is_leader``, ``size`` and ``shingles``. Unless ``every_link`` is wanted,
-    the pairs only connect what links connect and have no ``jaccard``. Sets that both link to the leader are then not
-    compared, so a large group of near copies costs about one comparison a member.
+    ``members`` has ``leader``, ``node``, ``size`` and ``shingles``. Unless ``every_link`` is wanted, the pairs only
+    connect what links connect and have no ``jaccard``. A large neighbourhood then gets a first look at linear cost.
+    The links found are contracted, and only the sets outside its largest component are compared further.
     """
-    totals = members.groupBy("leader").agg(*named(weight=F.sum(_weight()), smallest=F.min("size")))
-    large, count = stage_and_count(totals.where(F.col("weight") > block_shingles))
-    tiles = members.withColumns(dict.fromkeys(["low", "high", "block"], F.lit(0).cast("long")))
-    found, staged = [], [large]
+
+    def compare(tiles: DataFrame, *known: DataFrame) -> DataFrame:
+        return stage(union_all([_compare(tiles, similarity, every_link), *known]).distinct())
+
+    totals = named(blocks=F.least(F.ceil(F.sum(_weight()) / block_shingles), F.count("*")), smallest=F.min("size"))
+    large, count = stage_and_count(members.groupBy("leader").agg(*totals).where("blocks > 1"))
+    whole = dict.fromkeys(["low", "high", "block"], F.lit(0).cast("long"))
+    tiles, known, staged = [members.join(large, "leader", "left_anti").withColumns(whole)], [], [large]
+    crowded = members.join(large, "leader").withColumn("open", F.lit(True))
+    if count and not every_link:
+        roots = roots_of(compare(_tree_tiles(crowded)))
+        known.append(roots.withColumnRenamed("root", "other"))
+        crowded, count = stage_and_count(_still_divided(crowded, roots))
+        staged.append(crowded)
     if count:
-        followers = stage(_compare_with_leader(members.join(large, "leader"), similarity, every_link))
-        hopeful = stage(_with_enough_in_common(followers, similarity))
-        tiles = union_all([tiles.join(large, "leader", "left_anti"), _tiles(hopeful, block_shingles)])
-        found, staged = [followers.where("linked")], [large, followers, hopeful]
+        staged.append(hopeful := stage(_with_enough_in_common(crowded, similarity)))
+        tiles.append(_tiles(hopeful, block_shingles))
+    links = compare(union_all(tiles), *known)
+    release(*staged)
+    return links
+
+
+def _weight() -> Column:
+    return F.col("size") + SET_OVERHEAD
+
+
+def _compare(tiles: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+    """Compare the sets of each tile's ``low`` block with those of its ``high`` one, which may be the same."""
 
-    def compare(tile: pa.Table) -> pa.Table:
+    def links_in(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, similarity, every_link)
 
-    pairs = members.select("node", *named(other="node", jaccard=F.lit(None).cast("double"))).schema
+    pairs = tiles.select("node", *named(other="node", jaccard=F.lit(None).cast("double"))).schema
     grouped = tiles.select("leader", "low", "high", "block", "node", "shingles").groupBy("leader", "low", "high")
     link = named(node=F.greatest("node", "other"), other=F.least("node", "other"))
-    jaccard = F.when(F.lit(every_link), F.col("jaccard")).alias("jaccard")
-    links = stage(union_all([grouped.applyInArrow(compare, pairs), *found]).select(*link, jaccard).distinct())
-    release(*staged)
-    return links
+    return grouped.applyInArrow(links_in, pairs).select(*link, "jaccard")
 
 
-def _weight() -> Column:
-    return F.col("size") + SET_OVERHEAD
+def _paired(members: DataFrame, partner_blocks: Column) -> DataFrame:
+    paired = members.select("leader", "node", "shingles", "block", F.explode(partner_blocks).alias("partner"))
+    return paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+
 
+def _tree_tiles(members: DataFrame) -> DataFrame:
+    """Deal each neighbourhood into blocks, and pair each with its parent in a tree. That connects near copies."""
+    block, blocks = F.col("block"), F.col("blocks")
+    parent, children = F.floor((block - 1) / BRANCHES), F.sequence(BRANCHES * block + 1, BRANCHES * (block + 1))
+    partners = F.filter(F.array_append(children, parent), lambda it: it.between(0, blocks - 1))
+    return _paired(members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)), partners)
 
-def _compare_with_leader(members: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
-    """Tell whether each of the other members is ``linked`` to the leader, and whether it is still ``open``."""
-    own_set = F.min_by(F.struct(*named(other="node", other_size="size", other_shingles="shingles")), "node")
-    leaders = per_key(members.where("is_leader"), "leader", it=own_set).select("leader", "it.*")
-    pairs = members.join(leaders, "leader").where("node != other")
-    counted = pairs.withColumn("common", F.size(F.array_intersect("shingles", "other_shingles")).cast("long"))
-    linked = similarity.links(F.col("common"), F.col("size"), F.col("other_size"))
-    jaccard = F.expr("common / (size + other_size - common)")
-    return counted.drop("other_shingles").select("*", *named(linked=linked, open=~linked | every_link, jaccard=jaccard))
 
+def _still_divided(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Keep the neighbourhoods that span several components. Members outside the largest of these are ``open``."""
+    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    summary = named(largest=F.max(F.struct("count", "root"))["root"], components=F.count("*"))
+    divided = stage(rooted.groupBy("leader", "root").count().groupBy("leader").agg(*summary).where("components > 1"))
+    return rooted.join(divided, "leader").withColumn("open", F.col("root") != F.col("largest")).select(members.columns)
 
-def _with_enough_in_common(followers: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop the sets with so many shingles of their own that no other follower of their leader can link to them.
+
+def _with_enough_in_common(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the sets with so many shingles of their own that no other set of their neighbourhood can link to them.
 
     This spares pages that share a template, and little else, from being compared with one another.
     """
-    tagged = followers.withColumn("tag", F.xxhash64("node"))
+    tagged = members.withColumn("tag", F.xxhash64("node"))
     elements = tagged.select("leader", "tag", F.explode("shingles").alias("shingle"))
     holders = elements.groupBy("leader", "shingle").agg(*named(holders=F.count("*"), tag=F.min("tag")))
     own = holders.where("holders = 1").groupBy("leader", "tag").agg(F.count("*").alias("own"))
@@ -78,18 +102,17 @@ def _with_enough_in_common(followers: DataFrame, similarity: Similarity) -> Data
     return tagged.join(own, ["leader", "tag"], "left").where(may_link)
 
 
-def _tiles(followers: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Deal each neighbourhood into blocks, the open sets first, and pair every open block with all blocks."""
     is_open = F.col("open")
     blocks = named(
         open_blocks=F.ceil(F.sum(F.when(is_open, _weight()).otherwise(0)) / block_shingles),
         settled_blocks=F.ceil(F.sum(F.when(is_open, 0).otherwise(_weight())) / block_shingles),
     )
-    sized = stage(followers.groupBy("leader").agg(*blocks).where("open_blocks > 0"))
+    sized = stage(members.groupBy("leader").agg(*blocks).where("open_blocks > 0"))
     block = F.expr("if(open, pmod(xxhash64(node), open_blocks), open_blocks + pmod(xxhash64(node), settled_blocks))")
-    partner = F.expr("explode(sequence(0, open_blocks + if(open, settled_blocks, 0) - 1))")
-    paired = followers.join(sized, "leader").select("leader", "node", "shingles", *named(block=block, partner=partner))
-    return paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    partners = F.expr("sequence(0, open_blocks + if(open, settled_blocks, 0) - 1)")
+    return _paired(members.join(sized, "leader").withColumn("block", block), partners)
 
 
 def _links_in_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:

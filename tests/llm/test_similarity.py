@@ -2,14 +2,21 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tablewright.llm import jobs
-from tablewright.llm.similarity import Similarity, drop_near_duplicates, jaccard_join, near_duplicate_groups, operator
+from tablewright.llm.similarity import (
+    Similarity,
+    candidates,
+    drop_near_duplicates,
+    jaccard_join,
+    near_duplicate_groups,
+    verification,
+)
 from tablewright.llm.similarity.partenum import PartEnum
 from tablewright.llm.similarity.shingles import ShingleSets
 from tests.llm.support import ASCII_LOWER, ODD_TEXTS, frame, prose, sample_rows, words
@@ -21,10 +28,10 @@ def shingles_of(text):
     return {tuple(split[start : start + 5]) for start in range(max(len(split) - 4, bool(split)))}
 
 
-def brute_force_links(rows):
+def brute_force_links(rows, matters=lambda one, other: True):
     sets = [set(map(hash, shingles_of(text))) for _, text in rows]
     for (one, left), (other, right) in combinations(enumerate(sets), 2):
-        if left and 4 * max(len(left), len(right)) <= 5 * min(len(left), len(right)):
+        if matters(one, other) and left and 4 * max(len(left), len(right)) <= 5 * min(len(left), len(right)):
             common = len(left & right)
             if 100 * common >= 80 * (union := len(left) + len(right) - common):
                 yield one, other, common / union
@@ -32,9 +39,8 @@ def brute_force_links(rows):
 
 def brute_force_groups(rows):
     group = list(range(len(rows)))
-    for one, other, _ in brute_force_links(rows):
-        if group[one] != group[other]:
-            group = [group[one] if it == group[other] else it for it in group]
+    for one, other, _ in brute_force_links(rows, lambda one, other: group[one] != group[other]):
+        group = [group[one] if it == group[other] else it for it in group]
     ids = defaultdict(list)
     for (key, _), it in zip(rows, group):
         ids[it].append(key)
@@ -90,8 +96,8 @@ def test_sets_at_the_threshold_share_more_signatures_than_either_can_spare(perce
             assert any(len(left & right) > max(one, other) for (left, one), (right, other) in met)
 
 
-def test_groups_match_brute_force_in_small_tiles_and_without_broadcasts(spark, corpus, monkeypatch):
-    monkeypatch.setattr(operator, "BROADCAST_KEYS", 0)
+def test_groups_match_brute_force_in_small_tiles_and_without_broadcasts(spark, corpus, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     long = prose(random.Random(3), 160_000)
     rows = [*corpus, corpus[7], (7, "another text"), (None, "many copies"), (None, "alone")]
     rows += [(900, long), (901, long[999:])]
@@ -107,6 +113,51 @@ def test_the_join_loses_no_link_between_different_texts(spark, corpus):
     assert_same_rows(members, [(key, first.get(text, key)) for key, text in corpus])
 
 
+def variants(count, edits):
+    """One text of 500 words, each copy with some of 41 fixed places blanked. They share signatures in all company."""
+    generator = random.Random(5)
+    base = words(generator, 500)
+    blanked = [set(generator.sample(range(6, 498, 12), edits)) for _ in range(count)]
+    return list(enumerate(" ".join("x" if n in places else it for n, it in enumerate(base)) for places in blanked))
+
+
+@pytest.fixture
+def comparisons(monkeypatch):
+    """Count how often each pair of ids is compared."""
+    counted, compare = Counter(), verification._compare
+
+    def counting(tiles, *arguments):
+        sides = defaultdict(list)
+        for *side, key in tiles.select("leader", "low", "high", "block", "node.doc_id").collect():
+            sides[tuple(side)].append(key)
+        for leader, low, high in {side[:3] for side in sides}:
+            left, right = sides[leader, low, high, low], sides[leader, low, high, high]
+            counted.update(map(frozenset, combinations(left, 2) if low == high else product(left, right)))
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(verification, "_compare", counting)
+    return counted
+
+
+def test_many_variants_of_one_text_are_grouped_from_few_pairs_and_none_twice(spark, comparisons):
+    rows = variants(2000, 8)
+    assert_same_rows(near_duplicate_groups(frame(spark, rows)), brute_force_groups(rows))
+    assert set(comparisons.values()) == {1} and len(comparisons) < 400 * len(rows)
+
+
+def test_variants_that_seldom_link_are_each_compared_once_for_every_link(spark, comparisons):
+    rows = variants(300, 12)
+    assert_same_rows(jaccard_join(frame(spark, rows), block_shingles=50_000)[0], brute_force_links(rows))
+    assert set(comparisons.values()) == {1}
+
+
+def test_nested_neighbourhoods_are_merged_and_those_that_merely_touch_are_not(spark):
+    grid = [(key, leader) for key in range(1600) for leader in (key // 40, 40 + key % 40)]
+    nested = [(key, leader) for leader in range(2001, 2020) for key in range(2000, leader + 1)]
+    merged = candidates._merge_overlapping(frame(spark, grid + nested, "key bigint, leader bigint"))
+    assert_same_rows(merged, grid + [(key, 2019) for key in range(2000, 2020)])
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text = prose(random.Random(4), 100)
     kept = [(3, text + " end", "a", 1), (6, "twice", "b", 2), (7, None, "c", 3), (8, "", None, 4), (9, "", "e", 5)]
