@@ -50,7 +50,8 @@ def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
 
     Slots follow the hash of the key: a shuffled order that is the same in every run. Rows with equal keys, null
     among them, share a shard and take adjacent slots in the order in which they were read. A shard is numbered in
-    slices, so neither it nor a repeated key has to fit in one task.
+    slices, so neither it nor a repeated key has to fit in one task. Other columns, whatever they hold, pass through,
+    but for those named like the two added. An empty table gives an empty one.
     """
     shard = shard_of(rows.sparkSession, key, shards).alias("shard")
     order = [_key_hash(key).alias("hash"), F.monotonically_increasing_id().alias("arrival")]

@@ -9,7 +9,7 @@ import xxhash
 
 from tablewright.llm import jobs
 from tablewright.llm.sharding import MULTIPLIER, assign_shards, jump_hash, rows_to_move, write_shards
-from tests.llm.support import frame, sample_rows
+from tests.llm.support import ODD_TEXTS, frame, sample_rows
 from tests.support.compare import assert_same_rows, rows_of
 
 KEYS = np.random.default_rng(11).integers(0, 2**64, 20_000, np.uint64)
@@ -76,3 +76,10 @@ def test_the_job_places_every_document(spark, sample_dir):
     ]
     assert_same_rows([(*row[:5], row.grown_shard) for row in placed], expected)
     assert_gapless(placed)
+
+
+def test_the_job_measures_null_empty_and_odd_texts(spark, tmp_path):
+    frame(spark, list(enumerate(ODD_TEXTS))).write.parquet(f"{tmp_path}/documents.parquet")
+    contents = [(text or "").encode() for text in ODD_TEXTS]
+    expected = [(key, len(content) + 1, zlib.crc32(content)) for key, content in enumerate(contents)]
+    assert_same_rows(jobs.document_shards(spark, str(tmp_path)).select("doc_id", "size", "text_crc32"), expected)
