@@ -94,7 +94,7 @@ def cancelled_order_purge(
     """
     with TableStore(spark, output_dir).publish() as draft:
         paths = {
-            name: draft.folders(name) if name in draft.table_names else table_locations(spark, data_dir, name)
+            name: draft.locations(name) if name in draft.table_names else table_locations(spark, data_dir, name)
             for name in ("shop_order", "order_item")
         }
         orders, lines = (read_current(draft, data_dir, name) for name in paths)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cache
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from tablewright.operators.compare import row_hash
 from tablewright.session import run_concurrently
 from tablewright.sources.store import Draft, TableStore, Version
 
-_BATCHES, _KEYS = "applied_batches", "highest_keys"
+Note = TypeVar("Note")
+_BATCHES, _STEPS, _COMPANIONS, _KEYS = "applied_batches", "applied_steps", "companions", "highest_keys"
 
 
 def apply_once(store: TableStore, table: str, job: str, batch: DataFrame, change: Callable[[Draft], object]) -> Version:
@@ -34,9 +36,29 @@ def apply_once(store: TableStore, table: str, job: str, batch: DataFrame, change
     return store.version()
 
 
+def run_once(store: TableStore, table: str, step: str, change: Callable[[Draft], Note]) -> Note:
+    """Publish what ``change`` writes, unless a step of this name has been run on ``table`` before.
+
+    What it returns is kept with the version, as JSON, and is returned again by every rerun.
+    """
+    if step not in store.version().notes.get(_STEPS, {}).get(table, {}):
+        with store.publish() as draft:
+            note = change(draft)
+            draft.notes.setdefault(_STEPS, {}).setdefault(table, {})[step] = note
+    return store.version().notes[_STEPS][table][step]
+
+
+def remember_companion(draft: Draft, table: str, *names: str) -> None:
+    """Note tables that only record what has been applied to ``table``, and that mean nothing once it is rebuilt."""
+    draft.notes.setdefault(_COMPANIONS, {}).setdefault(table, {}).update(dict.fromkeys(names, True))
+
+
 def forget_batches(draft: Draft, table: str) -> None:
-    """Let the batches of a table that has been rebuilt be applied to it again."""
-    draft.notes.get(_BATCHES, {}).pop(table, None)
+    """Let the batches, steps and log rows of a table that has been rebuilt be applied to it again."""
+    for kind in (_BATCHES, _STEPS):
+        draft.notes.get(kind, {}).pop(table, None)
+    for name in draft.notes.get(_COMPANIONS, {}).pop(table, ()):
+        draft.drop(name)
 
 
 def highest_key(version: Version, table: str) -> int | None:

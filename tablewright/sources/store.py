@@ -1,8 +1,9 @@
 """An output folder whose tables are published together or not at all.
 
 Spark writes each table into a new subfolder. One small manifest, created last, names the subfolders
-that make up a version. Nothing is overwritten, so readers keep seeing the previous version until the
-next is complete, and a job that stops halfway has changed nothing. A folder takes one writer at a time.
+that make up a version, and any files in them that have been retired. Nothing is overwritten, so readers
+keep seeing the previous version until the next is complete, and a job that stops halfway has changed
+nothing. A folder takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -24,6 +27,8 @@ _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
+# Spark's names for two properties of a field: what files without it show, and what new rows without it get.
+_READ_DEFAULT, _WRITE_DEFAULT = "EXISTS_DEFAULT", "CURRENT_DEFAULT"
 
 
 class UnknownTableError(LookupError):
@@ -36,6 +41,10 @@ class Layout(NamedTuple):
     partition_by: Sequence[str] = ()
     order_by: Sequence[str] = ()
 
+    def sorted_within_files(self, rows: DataFrame) -> DataFrame:
+        """Restore the order of rows that were read from a table of this layout, without a shuffle."""
+        return rows.sortWithinPartitions(*self.partition_by, *self.order_by) if self.order_by else rows
+
 
 class Version:
     """The tables of one version, and the ``notes`` that its writer left for later runs."""
@@ -55,13 +64,48 @@ class Version:
         """List the folders that hold a table, one per write."""
         return [f"{self._store.folder}/{part}" for part in self._table(name)["parts"]]
 
+    def locations(self, name: str) -> list[str]:
+        """List the paths to read: each folder or, if some of its files are retired, the others in it."""
+        return self._locations(name, self._table(name)["parts"])
+
+    def retired_files(self, name: str) -> list[str]:
+        """List the files in a table's folders whose rows have been rewritten elsewhere."""
+        return [f"{self._store.folder}/{path}" for paths in self._retired(name).values() for path in paths]
+
     def layout(self, name: str) -> Layout:
         """Tell how a table was laid out when it was last replaced."""
         return Layout(*map(tuple, self._tables.get(name, {}).get("layout", ())))
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table with the schema it was written with."""
-        return self._store.reader(self._schema(name)).load(self.folders(name))
+    def buckets(self, name: str) -> dict | None:
+        """Describe the hash buckets of a table that ``Draft.replace_bucketed`` wrote."""
+        return self._tables.get(name, {}).get("buckets")
+
+    def properties(self, name: str) -> dict:
+        """Return what has been declared about a table, such as its constraints. It outlasts the rows."""
+        return self._tables.get(name, {}).get("properties", {})
+
+    def defaults(self, name: str) -> dict[str, Column]:
+        """Return, by column, the value that a new row gets if it omits the column."""
+        fields = [field for field in self._fields(name).values() if _WRITE_DEFAULT in field.metadata]
+        return {field.name: F.expr(field.metadata[_WRITE_DEFAULT]).cast(field.dataType) for field in fields}
+
+    def with_defaults(self, name: str, rows: DataFrame) -> DataFrame:
+        """Give new rows for a table the defaults of the columns that they omit. An explicit null stays null."""
+        omitted = {column: value for column, value in self.defaults(name).items() if column not in rows.columns}
+        return rows.withColumns(omitted)
+
+    def empty(self, schema: StructType | str) -> DataFrame:
+        """Return a table without rows."""
+        return self._store.reader(schema).load([])
+
+    def read(self, name: str, file_column: str | None = None) -> DataFrame:
+        """Read a table with the schema it was written with, and optionally each row's file in a further column."""
+        return self._read(name, self.locations(name), file_column)
+
+    def read_files(self, name: str, uris: Sequence[str]) -> DataFrame:
+        """Read only some of a table's files, named as in the ``file_column`` of ``read``."""
+        paths = [path for of_part in self._by_part(name, uris).values() for path in of_part]
+        return self._read(name, [f"{self._store.folder}/{path}" for path in paths])
 
     def read_with_quarantine(self, name: str) -> DataFrame:
         """Read the rows that a table accepted together with those that it refused."""
@@ -69,6 +113,41 @@ class Version:
             return self.read(name)
         return self.read(name).unionByName(self.read(quarantine_of(name)), allowMissingColumns=True)
 
+    def _read(self, name: str, paths: Sequence[str], file_column: str | None = None) -> DataFrame:
+        schema = self._schema(name)
+        file = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
+        if not (paths and self.layout(name).partition_by):
+            rows = self._store.reader(schema).load(paths)
+            return rows.select("*", *file) if file else rows
+        # Spark reads partition values from the path below one base, so each write is scanned by itself.
+        groups = {base: [path for path in paths if path.startswith(base)] for base in self.folders(name)}
+        scans = [self._store.reader(schema).load(own, basePath=base) for base, own in groups.items() if own]
+        return reduce(DataFrame.unionByName, [rows.select("*", *file) for rows in scans])
+
+    def _locations(self, name: str, parts: Sequence[str]) -> list[str]:
+        retired = self._retired(name)
+        paths = [self._live_files(name, part, retired[part]) if part in retired else [part] for part in parts]
+        return [f"{self._store.folder}/{path}" for of_part in paths for path in of_part]
+
+    def _live_files(self, name: str, part: str, retired: Sequence[str]) -> list[str]:
+        listed = self._store.reader(self._schema(name)).load(f"{self._store.folder}/{part}").inputFiles()
+        return sorted(set(self._by_part(name, listed).get(part, ())) - set(retired))
+
+    def _by_part(self, name: str, uris: Sequence[str]) -> dict[str, list[str]]:
+        """Sort files, as Spark spells them, into the table's parts, as paths within the store."""
+        paths, found = sorted(map(unquote, uris)), {}
+        for part in self._table(name)["parts"]:
+            if own := [path[path.rindex(f"/{part}/") + 1 :] for path in paths if f"/{part}/" in path]:
+                found[part] = own
+        return found
+
+    def _retired(self, name: str) -> dict[str, list[str]]:
+        table = self._table(name)
+        return {part: paths for part, paths in table.get("retired", {}).items() if part in table["parts"]}
+
+    def _fields(self, name: str) -> dict[str, StructField]:
+        return {field.name: field for field in self._schema(name)} if name in self._tables else {}
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._table(name)["schema"])
 
@@ -85,9 +164,35 @@ class Draft(Version):
         """Make ``df``, which is in the layout's order already, the whole table, and return it as written."""
         return self._record(name, df.schema, [self._write(name, df, layout.partition_by)], False, layout)
 
+    def replace_bucketed(
+        self, name: str, schema: StructType, layout: Layout, buckets: dict, write: Callable[[str], None]
+    ) -> DataFrame:
+        """Make the whole table what ``write`` puts into the folder that it is given, and note its ``buckets``."""
+        part = _new_part(name)
+        write(f"{self._store.folder}/{part}")
+        written = self._record(name, schema, [part], False, layout)
+        self._update(name, buckets=buckets)
+        return written
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows without rewriting any, and return them as written. A column that either side lacks is null."""
-        return self._record(name, df.schema, [self._write(name, df)], append=True)
+        """Add rows without rewriting any, and return them as written.
+
+        A column that they omit takes its default, or else null. One that only they have is null in the older rows.
+        """
+        df, layout = self.with_defaults(name, df), self.layout(name)
+        return self._record(name, df.schema, [self._write(name, df, layout.partition_by)], True, layout)
+
+    def replace_files(self, name: str, uris: Sequence[str], df: DataFrame) -> DataFrame:
+        """Put ``df`` in the place of some files, named as for ``read_files``, and return it as written."""
+        written, retired = self.append(name, df), self._retired(name)
+        parts = self._table(name)["parts"]
+        for part, paths in self._by_part(name, uris).items():
+            retired[part] = sorted({*retired.get(part, ()), *paths})
+            if not self._live_files(name, part, retired[part]):
+                parts = [other for other in parts if other != part]
+                del retired[part]
+        self._update(name, parts=parts, retired=retired)
+        return written
 
     def route(
         self,
@@ -102,8 +207,8 @@ class Draft(Version):
 
         Only the quarantine has the ``reason`` and ``details`` columns. Returns the accepted rows as written.
         """
-        if append and partition_by:
-            raise ValueError("A partitioned table can only be replaced")
+        if append and name in self._tables:
+            df, partition_by = self.with_defaults(name, df), self.layout(name).partition_by
         routed = df.withColumn("routed_to", F.when(F.isnull(reason), "table").otherwise("quarantine"))
         part = self._write(name, routed, ["routed_to", *partition_by])
 
@@ -117,28 +222,42 @@ class Draft(Version):
     def move_rows(self, source: str, target: str) -> None:
         """Append all rows of one table to another and leave the first empty, without touching a file."""
         self._record(target, self._schema(source), self._table(source)["parts"], append=True)
-        self._tables[source] = self._tables[source] | {"parts": []}
+        self._update(target, retired=self._retired(target) | self._retired(source))
+        self._update(source, parts=[], retired={})
 
     def merge_latest(self, name: str, writes: int, file_count: int) -> None:
         """Rewrite the folders of a table's latest ``writes`` as one, with the same rows."""
-        rows = self._store.reader(self._schema(name)).load(self.folders(name)[-writes:])
-        parts = [*self._table(name)["parts"][:-writes], self._write(name, rows.coalesce(file_count))]
-        self._tables[name] = self._tables[name] | {"parts": parts}
+        parts = self._table(name)["parts"]
+        rows = self._read(name, self._locations(name, parts[-writes:])).coalesce(file_count)
+        self._update(name, parts=[*parts[:-writes], self._write(name, rows, self.layout(name).partition_by)])
 
     def add_column(self, name: str, column: str, data_type: DataType, default_sql: str) -> None:
-        """Give a Parquet table a column, unless it has it. No file is rewritten; old rows show the default."""
+        """Give a Parquet table a column, unless it has it. No file is rewritten.
+
+        Old rows show the default, and so does every later row that omits the column.
+        """
         schema = self._schema(name)
         if column not in schema.fieldNames():
-            # Spark's readers fill a column that a file lacks from this property of its field.
-            widened = StructType([*schema, StructField(column, data_type, metadata={"EXISTS_DEFAULT": default_sql})])
-            self._tables[name] = self._tables[name] | {"schema": widened.jsonValue()}
+            field = StructField(column, data_type, metadata=dict.fromkeys([_READ_DEFAULT, _WRITE_DEFAULT], default_sql))
+            self._update(name, schema=schema.add(field).jsonValue())
+
+    def declare(self, name: str, **properties: object) -> None:
+        """Set some of a table's ``properties``."""
+        self._update(name, properties=self.properties(name) | properties)
+
+    def drop(self, name: str) -> None:
+        """Leave a table out of this version. Its files stay for the earlier ones."""
+        self._tables.pop(name, None)
 
     def manifest(self) -> str:
         """Render the version as JSON."""
         return json.dumps({"tables": self._tables, "notes": self.notes})
 
+    def _update(self, name: str, **entries: object) -> None:
+        self._tables[name] = self._table(name) | entries
+
     def _write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part, store = f"{name}/{uuid4().hex}", self._store
+        part, store = _new_part(name), self._store
         writer = df.write.format(store.file_format).options(**_FORMAT_OPTIONS[store.file_format])
         (writer.partitionBy(*partition_by) if partition_by else writer).save(f"{store.folder}/{part}")
         return part
@@ -146,16 +265,19 @@ class Draft(Version):
     def _record(
         self, name: str, schema: StructType, parts: list[str], append: bool, layout: Layout = Layout()
     ) -> DataFrame:
-        table = {"schema": schema.jsonValue(), "parts": parts, "layout": layout}
-        if append and name in self._tables:
-            stored = {field.name: field for field in self._schema(name)}
-            if any(stored.get(field.name, field).dataType != field.dataType for field in schema):
-                raise ValueError(f"The rows to append do not have the columns and types of {name}")
-            if self.layout(name).partition_by:
-                raise ValueError("A partitioned table can only be replaced")
+        stored = self._fields(name)
+        if append and stored:
+            for field in schema:
+                if stored.get(field.name, field).dataType.simpleString() != field.dataType.simpleString():
+                    raise ValueError(f"The rows to append do not have the columns and types of {name}")
+            if self.buckets(name):
+                raise ValueError(f"Table {name} is bucketed, and can only be replaced")
             widened = StructType([*stored.values(), *(field for field in schema if field.name not in stored)])
-            table = self._tables[name] | {"schema": widened.jsonValue(), "parts": self._tables[name]["parts"] + parts}
-        self._tables[name] = table
+            self._update(name, schema=widened.jsonValue(), parts=self._table(name)["parts"] + parts)
+        else:
+            declared = StructType([_with_default_of(stored.get(field.name), field) for field in schema]).jsonValue()
+            table = {"schema": declared, "parts": parts, "layout": layout, "properties": self.properties(name)}
+            self._tables[name] = table
         return self._store.reader(schema).load([f"{self._store.folder}/{part}" for part in parts])
 
 
@@ -168,7 +290,7 @@ class TableStore:
         self.file_format = file_format
         self._last_seen = 0
 
-    def reader(self, schema: StructType) -> DataFrameReader:
+    def reader(self, schema: StructType | str) -> DataFrameReader:
         """Return a reader for the store's file format."""
         return self.spark.read.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format]).schema(schema)
 
@@ -213,7 +335,7 @@ class TableStore:
         return self.read(name) if self.has(name) else self.replace(name, rows())
 
     def unused_folders(self) -> list[str]:
-        """List the data folders that the current version does not use: superseded and unfinished writes.
+        """List the data folders that the current version does not use, and the retired files in those it does.
 
         Removing them reclaims their space. That is left to the owner, who knows when no job still needs them.
         """
@@ -221,7 +343,7 @@ class TableStore:
         used = {folder.split("/routed_to=")[0] for name in current.table_names for folder in current.folders(name)}
         table_folders = [f"{self.folder}/{name}" for name in current.table_names]
         written = {f"{folder}/{part}" for folder in table_folders for part in files.list_names(self.spark, folder)}
-        return sorted(written - used)
+        return sorted((written - used).union(*map(current.retired_files, current.table_names)))
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.folder}/_versions/{number:08d}.json"
@@ -232,6 +354,17 @@ class TableStore:
         return json.loads(files.read_text(self.spark, self._manifest_path(number)))
 
 
+def _new_part(name: str) -> str:
+    return f"{name}/{uuid4().hex}"
+
+
+def _with_default_of(earlier: StructField | None, field: StructField) -> StructField:
+    """Let a column keep its default when the table's rows are replaced."""
+    if earlier is None or earlier.dataType != field.dataType or _WRITE_DEFAULT not in earlier.metadata:
+        return field
+    return StructField(field.name, field.dataType, metadata=earlier.metadata)
+
+
 def quarantine_of(name: str) -> str:
     """Name the table that holds the rows refused by table ``name``."""
     return f"{name}_quarantine"

@@ -78,7 +78,7 @@ def table_names(spark: SparkSession, data_dir: str) -> list[str]:
 def table_locations(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """List the files or folders that hold a table's current rows."""
     published = TableStore(spark, data_dir).version()
-    return published.folders(name) if name in published.table_names else [table_path(data_dir, name)]
+    return published.locations(name) if name in published.table_names else [table_path(data_dir, name)]
 
 
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
