@@ -1,10 +1,11 @@
-"""Copies of tables laid out for a particular kind of read, each with a read that profits from it."""
+"""Copies of tables laid out for a particular kind of read, each with a read that profits from it.
 
-from __future__ import annotations
+A layout is published with its table, so any later session that attaches the folder profits as well.
+"""
 
-from uuid import uuid4
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
@@ -13,11 +14,13 @@ from tablewright.operators.reshape import report
 from tablewright.operators.transactions import INSERT
 from tablewright.plans.university import HONOR_GPA, STRONG_GPA
 from tablewright.session import for_each_concurrently, shuffle_partitions
-from tablewright.sources.catalog import open_database
+from tablewright.sources.catalog import attach
 from tablewright.sources.layout import BucketLayout, join_bucketed, look_up_bucketed, replace_ordered
-from tablewright.sources.scratch import new_folder, stage
-from tablewright.sources.store import Layout, TableStore
-from tablewright.sources.tables import read_table, read_tables
+from tablewright.sources.scratch import stage
+from tablewright.sources.store import Draft, Layout, TableStore
+from tablewright.sources.tables import read_table
+
+BY_EMAIL = "student_by_email_key"
 
 
 def student_clustered_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,28 +32,48 @@ def student_clustered_extract(spark: SparkSession, data_dir: str, output_dir: st
     return report(stored.where(F.col("gpa") >= HONOR_GPA))
 
 
+def email_key() -> Column:
+    """Return the ``email`` with its ASCII letters in lower case, under the name by which it is stored."""
+    return ascii_lower("email").alias("email_key")
+
+
+def write_by_email(draft: Draft, students: DataFrame, buckets: int | None = None) -> None:
+    """Write the students bucketed by case-folded email, by default with a bucket per shuffle partition."""
+    keyed = students.select("*", email_key())
+    BucketLayout.fit(keyed, "email_key", buckets or shuffle_partitions(draft.spark)).replace(draft, BY_EMAIL, keyed)
+
+
+def write_by_student(
+    draft: Draft, students: DataFrame, enrollments: DataFrame, buckets: int | None = None, suffix: str = ""
+) -> None:
+    """Write ``student`` and ``enrollment``, with ``suffix`` on their names, in the same buckets of ``student_id``."""
+    layout = BucketLayout.fit(enrollments, "student_id", buckets or shuffle_partitions(draft.spark))
+    tables = {f"student{suffix}": students, f"enrollment{suffix}": enrollments}
+    for_each_concurrently(draft.spark, tables, lambda name: layout.replace(draft, name, tables[name]))
+
+
 def email_lookup_layout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Store the students bucketed by case-folded email, and look up the email of every logged insert there.
 
-    The table is registered as ``by_email.student``. A batch of lookups does not shuffle it, and
-    ``students_with_email`` reads only one of its buckets.
+    The table is ``student_by_email_key``, attached to database ``by_email``. A batch of lookups does not shuffle it,
+    and ``students_with_email`` reads only one of its buckets.
     """
-    email_key = ascii_lower("email").alias("email_key")
-    students = read_table(spark, data_dir, "student").select("*", email_key)
-    layout = BucketLayout.fit(students, "email_key", buckets or shuffle_partitions(spark))
-    open_database(spark, "by_email")
-    layout.save(students, "by_email.student", f"{output_dir or new_folder(spark, 'tables')}/by_email/{uuid4().hex}")
+    store = TableStore(spark, output_dir)
+    with store.publish() as draft:
+        write_by_email(draft, read_table(spark, data_dir, "student"), buckets)
+    attach(spark, "by_email", store.folder, [BY_EMAIL])
     inserts = read_table(spark, data_dir, "student_change").where(F.col("op") == INSERT)
-    probes = stage(inserts.select("seq", email_key).distinct())
-    matches = look_up_bucketed(spark.table("by_email.student"), layout, probes)
+    probes = stage(inserts.select("seq", email_key()).distinct())
+    matches = look_up_bucketed(spark.table(f"by_email.{BY_EMAIL}"), BucketLayout.of(draft, BY_EMAIL), probes)
     return report(matches, "seq", "student_id", "email_key", stored_email="email")
 
 
-def students_with_email(spark: SparkSession, email: str) -> DataFrame:
-    """Look one address up in the table that ``email_lookup_layout`` stored."""
-    matches = spark.table("by_email.student").where(F.col("email_key") == ascii_lower(F.lit(email)))
+def students_with_email(spark: SparkSession, folder: str, email: str) -> DataFrame:
+    """Look one address up, from any session, in a folder that holds the students bucketed by email."""
+    attach(spark, "by_email", folder, [BY_EMAIL])
+    matches = spark.table(f"by_email.{BY_EMAIL}").where(F.col("email_key") == ascii_lower(F.lit(email)))
     # Spark skips buckets only in a plan that has a use for them. Rows are distinct anyway, and this needs no shuffle.
     return matches.drop("is_hot").distinct()
 
@@ -60,18 +83,17 @@ def enrollment_join_layout(
 ) -> DataFrame:
     """Bucket students and enrollments by student, then report which departments teach whose students.
 
-    The tables are registered in database ``by_student``, by default with a bucket per shuffle partition.
+    The tables are ``student_bucketed`` and ``enrollment_bucketed``, attached to database ``by_student``.
     """
-    folder = f"{output_dir or new_folder(spark, 'tables')}/by_student/{uuid4().hex}"
-    raw = read_tables(spark, data_dir, ["student", "enrollment"])
-    buckets = buckets or shuffle_partitions(spark)
-    layout = BucketLayout.fit(raw["enrollment"], "student_id", buckets)
-    open_database(spark, "by_student")
-    for_each_concurrently(spark, raw, lambda name: layout.save(raw[name], f"by_student.{name}", f"{folder}/{name}"))
-
-    students = spark.table("by_student.student").withColumnRenamed("dept_id", "student_dept_id")
+    store, names = TableStore(spark, output_dir), ("student", "enrollment")
+    with store.publish() as draft:
+        write_by_student(draft, *(read_table(spark, data_dir, name) for name in names), buckets, "_bucketed")
+    attach(spark, "by_student", store.folder, [f"{name}_bucketed" for name in names])
+
+    students, enrollments = (spark.table(f"by_student.{name}_bucketed") for name in names)
+    students = students.withColumnRenamed("dept_id", "student_dept_id")
     courses = read_table(spark, data_dir, "course").withColumnRenamed("dept_id", "course_dept_id")
-    taught = join_bucketed(spark.table("by_student.enrollment"), students, "student_id").join(courses, "course_id")
+    taught = join_bucketed(enrollments, students, "student_id").join(courses, "course_id")
     figures = named(
         enrollment_count=F.count("*"), student_count=F.count_distinct("student_id"), total_credits=F.sum("credits")
     )

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.sources import files
 from tablewright.sources.scratch import new_folder, staging_folder
-from tablewright.sources.tables import read_stored, read_table, table_locations, table_names
+from tablewright.sources.store import TableStore, Version
+from tablewright.sources.tables import read_current, read_stored, table_names, table_path
 
 _OWN_DATABASE = "Attached by tablewright"
+# Without this, or the cost-based optimizer, Spark leaves a table's statistics out of its plans.
+_USE_STATISTICS = "spark.sql.cbo.planStats.enabled"
 
 
 def publish_view(name: str, df: DataFrame) -> DataFrame:
@@ -27,7 +31,8 @@ def publish_tables(spark: SparkSession, folder: str) -> None:
 def open_database(spark: SparkSession, database: str) -> None:
     """Create a database for external tables, or check that an existing one was created for that purpose."""
     if not spark.catalog.databaseExists(database):
-        spark.sql(f"CREATE DATABASE {database} COMMENT '{_OWN_DATABASE}' LOCATION '{new_folder(spark, database)}'")
+        location = _quoted(new_folder(spark, database))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT '{_OWN_DATABASE}' LOCATION {location}")
     elif spark.catalog.getDatabase(database).description != _OWN_DATABASE:
         raise ValueError(f"Database {database} belongs to someone else; attach under another name")
 
@@ -40,21 +45,56 @@ def release_name(spark: SparkSession, table: str) -> None:
         spark.sql(f"DROP TABLE {table}")
 
 
-def attach(spark: SparkSession, database: str, data_dir: str, names: Iterable[str]) -> None:
-    """Make tables of a data folder available as ``<database>.<name>``, without copying them."""
+def attach(
+    spark: SparkSession, database: str, data_dir: str, names: Iterable[str], version: Version | None = None
+) -> None:
+    """Make tables of a data folder available as ``<database>.<name>``, without copying them.
+
+    Published ones are all taken from one ``version``, by default the current, with their partitions and buckets.
+    """
     open_database(spark, database)
+    version = version or TableStore(spark, data_dir).version()
     for name in names:
-        release_name(spark, f"{database}.{name}")
-        schema = read_table(spark, data_dir, name).schema
-        spark.catalog.createTable(f"{database}.{name}", _one_location(spark, data_dir, name), "parquet", schema)
-
-
-def _one_location(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A catalog table takes a single path, so several folders are spelled as a pattern, and none as an empty one."""
-    locations = table_locations(spark, data_dir, name)
-    if len(locations) > 1:
-        return data_dir + "/{" + ",".join(location.removeprefix(f"{data_dir}/") for location in locations) + "}"
-    if not locations:
-        locations = [staging_folder(spark).new_entry()]
-        read_table(spark, data_dir, name).write.parquet(locations[0])
-    return locations[0]
+        table, rows = f"{database}.{name}", read_current(version, data_dir, name)
+        paths = version.locations(name) if name in version.table_names else [table_path(data_dir, name)]
+        partition_by, buckets = version.layout(name).partition_by, version.buckets(name)
+        if partition_by and paths != version.folders(name)[:1]:
+            raise ValueError(f"The partitions of {name} lie in several writes; compact it before attaching it")
+        clauses = [f"PARTITIONED BY ({_listed(partition_by)})"] if partition_by else []
+        if buckets:
+            key = _listed([buckets["key"]])
+            clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(buckets['count'])} BUCKETS")
+        clauses.append(f"OPTIONS (path {_quoted(_one_location(rows, data_dir, paths))})")
+        release_name(spark, table)
+        spark.sql(f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet {' '.join(clauses)}")
+        if partition_by:
+            spark.catalog.recoverPartitions(table)
+
+
+def analyze(spark: SparkSession, table: str, columns: Sequence[str]) -> None:
+    """Count an attached table's rows, and estimate the distinct values of some columns, for the optimizer.
+
+    Unless the session says otherwise, its plans show these figures from now on. With ``spark.sql.cbo.enabled``,
+    Spark also estimates filters and joins by them.
+    """
+    if spark.conf.get(_USE_STATISTICS, None) is None:
+        spark.conf.set(_USE_STATISTICS, "true")
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {_listed(columns)}")
+
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join("`" + name.replace("`", "``") + "`" for name in columns)
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _one_location(rows: DataFrame, data_dir: str, paths: Sequence[str]) -> str:
+    """A catalog table takes a single path, so several are spelled as a pattern, and none as an empty folder."""
+    spark = rows.sparkSession
+    if not paths:
+        rows.write.parquet(empty := staging_folder(spark).new_entry())
+        return files.qualified(spark, empty)
+    choices = ",".join(path.removeprefix(f"{data_dir}/") for path in paths)
+    return f"{files.qualified(spark, data_dir)}/" + (f"{{{choices}}}" if len(paths) > 1 else choices)

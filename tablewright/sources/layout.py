@@ -5,17 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tablewright.session import shuffle_partitions
 from tablewright.sources import files
-from tablewright.sources.catalog import release_name
-from tablewright.sources.store import Draft, Layout
+from tablewright.sources.catalog import open_database, release_name
+from tablewright.sources.store import Draft, Layout, Version
 
 TARGET_FILE_BYTES = 128 * 2**20
 SAMPLED_ROWS_PER_BUCKET = 100
+# Spark writes buckets only for a catalog table, so each write borrows a name in this database.
+_WRITING = "tablewright_writing"
 
 
 def replace_ordered(draft: Draft, name: str, df: DataFrame, layout: Layout) -> DataFrame:
@@ -26,20 +30,34 @@ def replace_ordered(draft: Draft, name: str, df: DataFrame, layout: Layout) -> D
     return draft.replace(name, df.orderBy(*layout.partition_by, *layout.order_by), layout)
 
 
+def replace_in_ranges(draft: Draft, name: str, df: DataFrame, layout: Layout, sources: Sequence[str]) -> DataFrame:
+    """Write a table in order as many files, so that changing a few neighbouring rows rewrites little of it.
+
+    There is a file for every shuffle partition, and more if the files at ``sources`` show that these would be large.
+    """
+    size = sum(files.size_in_bytes(draft.spark, path) for path in sources)
+    file_count = max(shuffle_partitions(draft.spark), math.ceil(size / TARGET_FILE_BYTES))
+    ranges = df.repartitionByRange(file_count, *layout.partition_by, *layout.order_by)
+    return draft.replace(name, layout.sorted_within_files(ranges), layout)
+
+
 def compact(
     draft: Draft, name: str, rows: DataFrame, old_paths: Sequence[str], target_bytes: int = TARGET_FILE_BYTES
 ) -> dict[str, int]:
     """Make ``rows``, which come from ``old_paths``, a table of evenly filled files of about ``target_bytes``.
 
-    The table keeps its folders and its order. Returns the number of files and bytes before and after.
+    The table keeps its folders, its order and its buckets. Returns the number of files and bytes before and after.
     """
     spark, layout = rows.sparkSession, draft.layout(name)
 
     def measure(paths: Sequence[str], when: str) -> dict[str, int]:
-        count = len(spark.read.schema(rows.schema).parquet(*paths).inputFiles())
+        count = len(spark.read.schema(rows.schema).parquet(*paths, recursiveFileLookup=True).inputFiles())
         return {f"files_{when}": count, f"bytes_{when}": sum(files.size_in_bytes(spark, path) for path in paths)}
 
     before = measure(old_paths, "before")
+    if draft.buckets(name):
+        BucketLayout.of(draft, name).replace(draft, name, rows)
+        return before | measure(draft.folders(name), "after")
     file_count = max(1, math.ceil(before["bytes_before"] / target_bytes))
     if any(layout):
         # Where there is no order, a hash lets a large folder be cut into several files.
@@ -86,6 +104,24 @@ class BucketLayout:
         hot = counts.where(F.col("count") > half_bucket).collect()
         return cls(key, buckets, {value: math.ceil(count / half_bucket) for value, count in hot})
 
+    @classmethod
+    def of(cls, version: Version, name: str) -> BucketLayout:
+        """Return the layout with which a stored table was written."""
+        stored = version.buckets(name)
+        return cls(stored["key"], stored["count"], dict(stored["hot_keys"]))
+
+    def replace(self, draft: Draft, name: str, df: DataFrame) -> None:
+        """Make ``df`` a stored table in this layout, which is published with it. Keys must be text or numbers."""
+        rows = df.drop("is_hot")
+
+        def write(path: str) -> None:
+            open_database(draft.spark, _WRITING)
+            self.save(rows, borrowed := f"{_WRITING}.t{uuid4().hex}", files.qualified(draft.spark, path))
+            release_name(draft.spark, borrowed)
+
+        buckets = {"key": self.key, "count": self.buckets, "hot_keys": list(self.hot_keys.items())}
+        draft.replace_bucketed(name, rows.withColumn("is_hot", F.lit(False)).schema, Layout(["is_hot"]), buckets, write)
+
     def tasks(self, df: DataFrame) -> Column:
         """Return the number of tasks that a row's key deserves, or null if it is not hot."""
         if not self.hot_keys:

@@ -110,11 +110,13 @@ def test_a_load_finds_duplicates_without_a_window_or_a_shuffle_of_whole_rows(spa
     assert (operators(judged, "Window"), operators(judged, "Exchange")) == (0, 0)
 
 
-def test_only_the_looked_up_emails_are_shuffled_and_one_address_reads_one_bucket(spark, sample_dir, configure):
+def test_only_the_looked_up_emails_are_shuffled_and_one_address_reads_one_bucket(
+    spark, sample_dir, configure, output_dir
+):
     configure(NO_BROADCAST)
-    result = maintenance.email_lookup_layout(spark, sample_dir)
+    result = maintenance.email_lookup_layout(spark, sample_dir, output_dir)
     assert operators(result, "Exchange") == 1 and "Bucketed: true" in plan_of(result)
-    assert "SelectedBucketsCount: 1 out of 8" in plan_of(students_with_email(spark, "Someone@x.example"))
+    assert "SelectedBucketsCount: 1 out of 8" in plan_of(students_with_email(spark, output_dir, "Someone@x.example"))
 
 
 def test_a_key_that_is_hot_on_either_side_of_a_lookup_spreads_over_tasks(spark, configure, output_dir):
