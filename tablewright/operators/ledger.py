@@ -18,12 +18,20 @@ from tablewright.functions.columns import first_label, is_true, named
 from tablewright.operators.aggregates import per_key
 from tablewright.operators.components import roots_of
 from tablewright.operators.joins import union_all, with_child_summary, with_parent_flag
-from tablewright.operators.windows import SlicedWindow, running_sum
+from tablewright.operators.windows import SlicedWindow, running_sum, with_row_number
+from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import stage, stage_and_measure
 
 TRANSFER_COLUMNS = ("transfer_id", "from_account", "to_account", "amount_cents")
 # A task keeps what it has learnt about this many accounts. Forgetting only leaves some verdicts to the next pass.
 REMEMBERED_ACCOUNTS = 2**20
+# An account that exchanges undecided money with more accounts than this is a hub, and ties no chains together.
+HUB_PARTNERS = 8
+# No task follows a connected group of more transfers than this. A larger one is cut into at most so many periods.
+GROUP_TRANSFERS = 2**21
+PERIODS = 16
+
+Arrangement = Callable[[DataFrame], DataFrame]
 
 
 def validate_transfers(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -114,28 +122,89 @@ def _decide(bounded: DataFrame) -> DataFrame:
     return judged.drop("least", "most")
 
 
-def _by_dependency(bounded: DataFrame, undecided: DataFrame) -> DataFrame:
-    """Bring together the senders that wait for one another's money, directly or not, and only those."""
+class _Passes:
+    """Transfers on their way to a verdict: those ``decided`` so far, and the number ``left``."""
+
+    def __init__(self, undecided: DataFrame, by_account: SlicedWindow):
+        self._pending, self._by_account = undecided, by_account
+        self.decided: list[DataFrame] = []
+        self.left = math.inf
+
+    def undecided(self) -> DataFrame:
+        """Return the transfers that are left."""
+        return self._pending.where(F.isnull("committed"))
+
+    def bounded(self) -> DataFrame:
+        """Return them with all verdicts so far taken into their ``funds`` and bounds."""
+        return _bound_balances(self._pending, self._by_account)
+
+    def repeat(self, arrange: Arrangement, share: float, passes: int = 1) -> None:
+        """Decide the rows as ``arrange`` deals them to tasks, while so many ``passes`` decide this ``share``."""
+        history = [self.left]
+        while self.left and (len(history) <= passes or self.left <= (1 - share) * history[-1 - passes]):
+            is_open = F.isnull("committed")
+            judged, counts = stage_and_measure(_decide(arrange(self.bounded())), left=F.count_if(is_open))
+            self.decided.append(judged.where(~is_open))
+            self._pending, self.left = judged.where(is_open | F.col("committed")), counts["left"]
+            history.append(self.left)
+
+
+def _dependencies(undecided: DataFrame) -> DataFrame:
+    """Link each sender with the receivers that have yet to send after getting its money."""
     last_sends = per_key(undecided, "from_account", last=F.max("transfer_id")).toDF("to_account", "last")
     feeding = undecided.join(last_sends, "to_account").where("transfer_id < last")
     ends = named(node=F.greatest("from_account", "to_account"), other=F.least("from_account", "to_account"))
-    roots = roots_of(stage(feeding.select(*ends).distinct())).withColumnRenamed("node", "from_account")
-    return bounded.join(roots, "from_account", "left").repartition(F.coalesce("root", "from_account"))
-
-
-def _decide_all(pending: DataFrame, by_account: SlicedWindow) -> DataFrame:
-    """Return every undecided transfer of ``pending`` with its verdict."""
-    is_open, decided = F.isnull("committed"), []
-    left, has_stalled = math.inf, False
-    while left:
-        bounded = _bound_balances(pending, by_account)
-        if has_stalled:
-            bounded = _by_dependency(bounded, pending.where(is_open))
-        judged, counts = stage_and_measure(_decide(bounded), left=F.count_if(is_open))
-        decided.append(judged.where(~is_open))
-        pending = judged.where(is_open | F.col("committed"))
-        left, has_stalled = counts["left"], counts["left"] > left / 2
-    return union_all(decided)
+    return stage(feeding.select(*ends).distinct())
+
+
+def _without_hubs(links: DataFrame) -> DataFrame:
+    partners = links.select(F.explode(F.array("node", "other")).alias("account")).groupBy("account").count()
+    hubs = stage(partners.where(F.col("count") > HUB_PARTNERS).select("account"))
+    return stage(links.join(hubs.toDF("node"), "node", "left_anti").join(hubs.toDF("other"), "other", "left_anti"))
+
+
+def _by_group(undecided: DataFrame, links: DataFrame, by_account: SlicedWindow) -> Arrangement:
+    """Bring together the senders that ``links`` connect, if they fit a task. Any other stays in its own slices."""
+    roots = roots_of(links)
+    members = roots.union(roots.select("root", "root").distinct()).toDF("from_account", "group")
+    sizes = per_key(undecided.join(members, "from_account"), "group", transfers=F.count("*"))
+    groups = stage(members.join(sizes.where(F.col("transfers") <= GROUP_TRANSFERS), "group", "left_semi"))
+    task, tasks = F.coalesce("group", F.xxhash64(by_account.slice_column)), shuffle_partitions(links.sparkSession)
+    return lambda bounded: bounded.join(groups, "from_account", "left").repartition(tasks, task)
+
+
+def _decide_all(undecided: DataFrame, by_account: SlicedWindow) -> DataFrame:
+    """Return every transfer with its verdict. Each way of dealing them out takes over when the one before stalls."""
+    work = _Passes(undecided, by_account)
+    work.repeat(lambda by_sender: by_sender, share=1 / 2)
+    if work.left:
+        chains = _without_hubs(_dependencies(work.undecided()))
+        work.repeat(_by_group(work.undecided(), chains, by_account), share=1 / 8, passes=2)
+    if work.left:
+        work.repeat(_by_group(work.undecided(), _dependencies(work.undecided()), by_account), share=1 / 2)
+    if work.left:
+        work.decided += _decide_by_period(stage(work.bounded().select(undecided.columns)), work.left, by_account)
+    return union_all(work.decided)
+
+
+def _decide_by_period(undecided: DataFrame, count: int, by_account: SlicedWindow) -> Iterator[DataFrame]:
+    """Yield the verdicts of one period after another. Within a shorter time, fewer accounts are connected."""
+    numbered = stage(with_row_number(undecided, "turn", ["transfer_id"]))
+    length = math.ceil(count / min(math.ceil(count / GROUP_TRANSFERS), PERIODS))
+    carried = _legs(undecided).select("account_id", "cents").limit(0)
+    for start in range(0, count, length):
+        period = numbered.where(F.col("turn").between(start + 1, start + length))
+        opened = period.join(carried.withColumnRenamed("account_id", "from_account"), "from_account", "left")
+        period = stage(opened.withColumn("funds", F.col("funds") + F.zeroifnull("cents")).select(undecided.columns))
+        if length > GROUP_TRANSFERS:
+            decided = stage(_decide_all(period, by_account))
+        else:
+            work = _Passes(period, by_account)
+            work.repeat(lambda bounded: bounded.repartition(1), share=0)
+            decided = union_all(work.decided)
+        moves = carried.union(_legs(decided.where("committed")).select(carried.columns))
+        carried = stage(moves.groupBy("account_id").agg(F.sum("cents").alias("cents")))
+        yield decided
 
 
 def replay_transfers(transfers: DataFrame) -> DataFrame:
@@ -146,12 +215,13 @@ def replay_transfers(transfers: DataFrame) -> DataFrame:
 
     A transfer is sure to commit if the least its sender can hold covers it, and sure to fail if the most
     does not. Each pass decides such transfers for all senders in parallel, a busy sender in slices, and hands
-    only the rest to the next. If a pass fails to halve the rest, that consists of chains. The next one then
-    gives each connected group of them to one task, which follows it to its end.
+    only the rest to the next. If a pass fails to halve the rest, that consists of chains, and a task follows each
+    to its end. Chains that only a hub connects run side by side, level by level, in turn with the hub. A group that
+    stays connected and is too large for a task is cut into periods, each opening with the balances of the last.
     """
     by_account = SlicedWindow.fit(_legs(transfers), ["transfer_id"], ["account_id"])
-    pending = transfers.withColumns({"funds": F.col("opening_cents"), "committed": F.lit(None).cast("boolean")})
-    decided = _decide_all(pending, by_account)
+    opening = named(funds="opening_cents", committed=F.lit(None).cast("boolean"))
+    decided = _decide_all(transfers.select(*TRANSFER_COLUMNS, "opening_cents", *opening), by_account)
 
     moved = running_sum(F.when(F.col("committed"), F.col("cents")).otherwise(0))
     debits = by_account.running(_legs(decided), moved=moved).where(F.col("cents") < 0)

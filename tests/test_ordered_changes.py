@@ -157,3 +157,33 @@ def test_independent_chains_are_followed_in_several_tasks(spark, configure, monk
     assert_matches_sequential_execution(spark, balances, [(key, it, it + 1, 1) for key, it in enumerate(senders)])
     sizes = [size for _, size in passes[-1].select(F.spark_partition_id()).groupBy(1).count().collect()]
     assert len(passes) == 3 and max(sizes) < sum(sizes) / 3
+
+
+def hub_and_chains(waves):
+    """In each wave a hub gives a coin to 40 chains, which pass it on, each step tried twice, and back to the hub."""
+    hub, pairs = -1, []
+    for _ in range(waves):
+        routes = [[hub, *range(chain * 100, chain * 100 + 12), hub] for chain in range(40)]
+        pairs += [route[step : step + 2] for step in range(13) for _ in range(2) for route in routes]
+    balances = {account: 0 for account, _ in pairs} | {hub: 40}
+    return balances, [(key, *pair, 1) for key, pair in enumerate(pairs)]
+
+
+def largest_task(passes):
+    return max(df.select(F.spark_partition_id()).groupBy(1).count().agg(F.max("count")).first()[0] for df in passes)
+
+
+def test_chains_joined_by_a_hub_are_followed_in_several_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    balances, transfers = hub_and_chains(waves=2)
+    passes = spy_on(monkeypatch, ledger, "_decide")
+    assert_matches_sequential_execution(spark, balances, transfers)
+    assert len(passes) <= 7 and largest_task(passes[2:]) < len(transfers) / 3
+
+
+def test_a_group_too_large_for_a_task_is_cut_into_periods_with_carried_balances(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"})
+    monkeypatch.setattr(ledger, "GROUP_TRANSFERS", 250)
+    passes, periods = (spy_on(monkeypatch, ledger, name) for name in ("_decide", "_decide_by_period"))
+    assert_matches_sequential_execution(spark, *relay())
+    assert len(periods) == 1 and largest_task(passes[-3:]) <= 250
