@@ -5,16 +5,21 @@ As in SQL, a rule is broken only when it is false: a null passes checks, foreign
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import any_null, any_of, first_label, is_true, named
-from tablewright.operators.joins import with_parent_flag
+from tablewright.operators.admission import first_wins, key_value
+from tablewright.operators.compare import row_hash
+from tablewright.operators.joins import union_all, with_parent_flag
 from tablewright.operators.reshape import one_row_per_match
-from tablewright.sources.scratch import stage
+from tablewright.sources.scratch import stage, stage_and_measure
+
+Key = tuple[str, ...]
 
 
 class ConstraintError(ValueError):
@@ -32,13 +37,32 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Constraints:
-    """The rules of one table. ``checks`` are SQL conditions, and ``unique`` is one composite key."""
+    """The rules of one table. ``checks`` are SQL conditions, and each ``unique`` key has one or more columns."""
 
     primary_key: str
     required: tuple[str, ...] = ()
     checks: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
-    unique: tuple[str, ...] = ()
+    unique: tuple[Key, ...] = ()
+
+    @classmethod
+    def of_dict(cls, saved: Mapping) -> Constraints:
+        """Restore rules from what ``dataclasses.asdict`` made of them."""
+        links = tuple(ForeignKey(**link) for link in saved["foreign_keys"])
+        required, checks = tuple(saved["required"]), tuple(saved["checks"])
+        return cls(saved["primary_key"], required, checks, links, tuple(map(tuple, saved["unique"])))
+
+    @property
+    def keys(self) -> list[tuple[str, Key]]:
+        """List all keys that no two rows may share, the primary one first, each with its kind of rule."""
+        return [("primary_key", (self.primary_key,)), *(("unique", key) for key in self.unique)]
+
+
+class Repeats(NamedTuple):
+    """The staged ``hashes`` of the key values that several rows have, and the numbers of the ``keys`` concerned."""
+
+    hashes: DataFrame
+    keys: list[int]
 
 
 def _with_row_tests(
@@ -51,7 +75,7 @@ def _with_row_tests(
         df = with_parent_flag(df, link.column, parents[link.parent].select(link.parent_key), flag)
         dangling.append(F.isnotnull(link.column) & ~F.col(flag))
     return df, {
-        "not_null": any_null(*rules.required),
+        "not_null": any_null(rules.primary_key, *rules.required),
         "check": any_of(is_true(~F.expr(check)) for check in rules.checks),
         "foreign_key": any_of(dangling),
     }
@@ -63,36 +87,88 @@ def with_broken_row_rule(df: DataFrame, rules: Constraints, parents: Mapping[str
     return rows.select(*df.columns, first_label(tests).alias("broken_rule"))
 
 
-def with_broken_rule(df: DataFrame, rules: Constraints, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``broken_rule``: the first of 'not_null', 'check', 'foreign_key' and 'unique', or null.
-
-    Among otherwise valid rows that share the unique key, the one with the lowest primary key passes. Only the keys
-    are aggregated, and only the contested ones are joined back.
+def find_repeats(df: DataFrame, rules: Constraints) -> Repeats:
+    """Find the values of all keys that repeat, in one scan of their columns. Only their hashes are shuffled."""
+    hashes = F.array(*[_key_hash(number, key) for number, (_, key) in enumerate(rules.keys)])
+    counted = df.select(F.posexplode(hashes).alias("key", "hash")).dropna().groupBy("hash")
+    repeated = counted.agg(*named(rows=F.count("*"), keys=F.bit_or(F.expr("shiftleft(1L, key)")))).where("rows > 1")
+    staged, measured = stage_and_measure(repeated, keys=F.bit_or("keys"))
+    numbers = [number for number in range(len(rules.keys)) if (measured["keys"] or 0) >> number & 1]
+    return Repeats(staged.select("hash"), numbers)
+
+
+def with_broken_rule(
+    df: DataFrame,
+    rules: Constraints,
+    parents: Mapping[str, DataFrame],
+    stored: DataFrame | None = None,
+    order_by: str | None = None,
+    repeats: Repeats | None = None,
+) -> DataFrame:
+    """Add ``broken_rule``: the first of 'not_null', 'check', 'foreign_key', 'primary_key' and 'unique', or null.
+
+    Rows are judged as if they were inserted one by one into a table that holds the ``stored`` rows, so a refused row
+    blocks nobody. They come in the order of the unique column ``order_by``, or else of their primary key and then a
+    hash of their values. Only rows with ``repeats`` compete, and only the contested values are joined back.
     """
-    rows = with_broken_row_rule(df, rules, parents)
-    if not rules.unique:
-        return rows
-    contested = find_duplicates(rows.where(F.isnull("broken_rule")), rules)
-    judged = rows.join(stage(contested.select(*rules.unique, *named(_owner="first_id"))), list(rules.unique), "left")
-    clash = F.when(F.col(rules.primary_key) != F.col("_owner"), "unique")
-    return judged.select(*df.columns, F.coalesce("broken_rule", clash).alias("broken_rule"))
+    repeats = repeats or find_repeats(df, rules)
+    keys = {f"_key{number}": key for number, (_, key) in enumerate(rules.keys)}
+    rows = with_broken_row_rule(_with_turn(df, rules, order_by, repeats), rules, parents)
+    rows = rows.withColumns({name: key_value(key) for name, key in keys.items()})
+    is_taken = dict.fromkeys(keys, F.lit(False))
+    for name, key in keys.items() if stored is not None else ():
+        wanted = stored.select(*key).join(df.select(*key).distinct(), list(key), "left_semi")
+        rows = with_parent_flag(rows, name, stage(wanted.select(key_value(key).alias(name)).distinct()), f"{name}_held")
+        is_taken[name] = F.col(f"{name}_held")
+    rivals = rows.where(F.isnull("broken_rule") & ~any_of(is_taken.values()))
+    for name, owners in _owners(rivals, rules, repeats).items():
+        rows = rows.join(owners, name, "left")
+        is_taken[name] |= is_true(F.col(f"{name}_owner") < F.col("_turn"))
+    clashes = [F.when(is_taken[name], rule) for name, (rule, _) in zip(keys, rules.keys)]
+    return rows.select(*df.columns, F.coalesce("broken_rule", *clashes).alias("broken_rule"))
+
+
+def _key_hash(number: int, key: Key) -> Column:
+    return F.when(~any_null(*key), F.xxhash64(F.lit(number), *key))
+
+
+def _with_turn(df: DataFrame, rules: Constraints, order_by: str | None, repeats: Repeats) -> DataFrame:
+    """Add ``_turn``, which orders the rows and tells even exact copies apart."""
+    if order_by or 0 not in repeats.keys:
+        return df.withColumn("_turn", F.col(order_by or rules.primary_key))
+    is_repeated = _key_hash(0, (rules.primary_key,)) == F.col("_hash")
+    single, repeated = (df.join(repeats.hashes.toDF("_hash"), is_repeated, how) for how in ("left_anti", "left_semi"))
+    told_apart = stage(repeated.withColumns({"_content": row_hash(df), "_copy": F.monotonically_increasing_id()}))
+    turn = F.struct(rules.primary_key, "_content", "_copy")
+    return union_all([single, told_apart]).select(*df.columns, turn.alias("_turn"))
+
+
+def _owners(rivals: DataFrame, rules: Constraints, repeats: Repeats) -> dict[str, DataFrame]:
+    """For each key with repeats, stage the turn of the admitted row that holds each contested value."""
+    names = [f"_key{number}" for number in repeats.keys]
+    for name, number in zip(names, repeats.keys):
+        hashed = rivals.withColumn("_hash", _key_hash(number, rules.keys[number][1]))
+        rivals = with_parent_flag(hashed, "_hash", repeats.hashes, f"{name}_repeats")
+    claims = rivals.where(any_of(F.col(f"{name}_repeats") for name in names)).select(*named(turn="_turn"), *names)
+    # Under a single key, the first claim to each value is the admitted one.
+    admitted = first_wins(claims) if len(names) > 1 else claims
+    return {name: stage(admitted.groupBy(name).agg(F.min("turn").alias(f"{name}_owner"))) for name in names}
 
 
 def count_violations(df: DataFrame, rules: Constraints, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Count in one pass the rows, and those that break each kind of rule whatever else they break.
 
-    Duplicates are the rows beyond the first per unique key, or per primary key if there is no other.
+    Duplicates are the rows beyond the first per value of each unique key, or of the primary key if there is no other.
     """
     rows, tests = _with_row_tests(df, rules, parents)
-    columns = rules.unique or (rules.primary_key,)
-    # As one struct, the key gets a shuffle of its own, which leaves Spark free to split skewed lookups.
-    key = F.when(~any_null(*columns), F.struct(*columns))
+    # As one struct, a key gets a shuffle of its own, which leaves Spark free to split skewed lookups.
+    keys = [key_value(key) for key in rules.unique or [(rules.primary_key,)]]
     return rows.agg(
         *named(
             row_count=F.count("*"),
             null_rows=F.count_if(tests["not_null"]),
             check_rows=F.count_if(tests["check"]),
-            duplicate_rows=F.count(key) - F.count_distinct(key),
+            duplicate_rows=sum(F.count(key) - F.count_distinct(key) for key in keys),
             orphan_rows=F.count_if(tests["foreign_key"]),
         )
     )
@@ -105,10 +181,10 @@ def find_invalid_values(df: DataFrame, rules: Constraints) -> DataFrame:
     return broken.select(F.col(rules.primary_key).alias("row_id"), "rule")
 
 
-def find_duplicates(df: DataFrame, rules: Constraints) -> DataFrame:
-    """List each value of the unique key that several rows share, with their number and their id range."""
-    figures = named(first_id=F.min(rules.primary_key), last_id=F.max(rules.primary_key), row_count=F.count("*"))
-    return df.where(~any_null(*rules.unique)).groupBy(*rules.unique).agg(*figures).where(F.col("row_count") > 1)
+def find_duplicates(df: DataFrame, primary_key: str, key: Sequence[str]) -> DataFrame:
+    """List each value of a unique key that several rows share, with their number and their id range."""
+    figures = named(first_id=F.min(primary_key), last_id=F.max(primary_key), row_count=F.count("*"))
+    return df.where(~any_null(*key)).groupBy(*key).agg(*figures).where(F.col("row_count") > 1)
 
 
 def find_orphans(df: DataFrame, primary_key: str, link: ForeignKey, parent: DataFrame) -> DataFrame:

@@ -87,14 +87,13 @@ def invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the groups of rows that share a key which ought to be unique, each by its lowest and highest id."""
-    findings = {
-        name: find_duplicates(read_table(spark, data_dir, name), rules).select(
-            F.lit(",".join(rules.unique)).alias("key_columns"), "first_id", "last_id", "row_count"
+    return union_all(
+        find_duplicates(read_table(spark, data_dir, name), rules.primary_key, key).select(
+            *named(table_name=F.lit(name), key_columns=F.lit(",".join(key))), "first_id", "last_id", "row_count"
         )
         for name, rules in CONSTRAINTS.items()
-        if rules.unique
-    }
-    return stack_labelled("table_name", findings)
+        for key in rules.unique
+    )
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ PRICE_TIER = Ladder({8000: "Premium", 3000: "Standard"}, "Budget")
 DISCOUNT_PERCENT = Ladder({50_000: 20, 20_000: 10, 10_000: 5}, 0)
 
 CONSTRAINTS = {
-    "shop_customer": Constraints("customer_id", required=("first_name", "last_name", "email"), unique=("email",)),
+    "shop_customer": Constraints("customer_id", required=("first_name", "last_name", "email"), unique=(("email",),)),
     "shop_product": Constraints(
         "product_id", required=("product_name", "price_cents"), checks=("price_cents > 0", "stock_qty >= 0")
     ),

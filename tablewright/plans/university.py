@@ -42,7 +42,7 @@ CONSTRAINTS = {
         required=("first_name", "last_name", "email"),
         checks=(GPA_IN_RANGE,),
         foreign_keys=(_IN_DEPARTMENT,),
-        unique=("email",),
+        unique=(("email",),),
     ),
     "employee": Constraints("emp_id", required=("first_name", "last_name"), foreign_keys=(_IN_DEPARTMENT,)),
     "enrollment": Constraints(
@@ -53,7 +53,7 @@ CONSTRAINTS = {
             ForeignKey("course_id", "course", "course_id"),
             ForeignKey("student_id", "student", "student_id"),
         ),
-        unique=("student_id", "course_id", "semester"),
+        unique=(("student_id", "course_id", "semester"),),
     ),
 }
 # Reported but not enforced: refusing one employee would strand everyone below them.
