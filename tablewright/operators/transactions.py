@@ -18,6 +18,7 @@ from tablewright.session import run_concurrently
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 SAVEPOINT, ROLLBACK_TO, COMMIT, ROLLBACK = "SAVEPOINT", "ROLLBACK_TO", "COMMIT", "ROLLBACK"
 ROW_CHANGES = (INSERT, UPDATE, DELETE)
+MARKS = (SAVEPOINT, ROLLBACK_TO, COMMIT, ROLLBACK)
 
 
 def _partial_rollbacks(log: DataFrame) -> DataFrame:

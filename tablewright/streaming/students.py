@@ -10,6 +10,7 @@ from tablewright.operators.merge import last_per_key
 from tablewright.operators.reshape import report
 from tablewright.operators.transactions import DELETE, INSERT, ROW_CHANGES
 from tablewright.plans.changes.rules import INSERT_AUDIT_TEXT, STUDENT_COLUMNS, WRITABLE, guard_statements
+from tablewright.sources.deliveries import take_unseen
 from tablewright.sources.store import Draft, TableStore
 from tablewright.sources.tables import read_table
 from tablewright.streaming.runner import Pace, read_arrivals, run_stream
@@ -20,19 +21,23 @@ def stream_guarded_ingest(
 ) -> DataFrame:
     """Validate inserted students as they arrive: valid ones go to ``new_student``, others to its quarantine.
 
-    Accepted rows carry their audit text. A copy may come however late, so the ``seq`` values seen are
-    remembered without a watermark.
+    Accepted rows carry their audit text. A copy may come however late, so no watermark will do. The ``seq``
+    values seen are instead published with each batch as ranges, a state that grows only with the gaps in the log.
     """
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
-        judged = guard_statements(batch, read_table(batch.sparkSession, data_dir, "department"))
-        audit_text = F.when(F.isnull("refusal"), fill_template(INSERT_AUDIT_TEXT, null_as="NULL"))
-        draft.route("new_student", judged.withColumn("new_values", audit_text), "refusal", append=True)
+        def admit(unseen: DataFrame) -> None:
+            inserts = unseen.where(F.col("op") == INSERT).distinct()
+            judged = guard_statements(inserts, read_table(spark, data_dir, "department"))
+            audit_text = F.when(F.isnull("refusal"), fill_template(INSERT_AUDIT_TEXT, null_as="NULL"))
+            draft.route("new_student", judged.withColumn("new_values", audit_text), "refusal", append=True)
+
+        # The other statements are recorded too, or each of them would be a gap.
+        take_unseen(draft, "new_student", "ingest", batch, admit)
 
     store = TableStore(spark, output_dir)
     log = read_arrivals(store, data_dir, "student_change", pace)
-    inserts = log.where(F.col("op") == INSERT).select("seq", "op", *STUDENT_COLUMNS, "changed_at")
-    run_stream(inserts.dropDuplicates(["seq"]), store, write_batch, pace)
+    run_stream(log.select("seq", "op", *STUDENT_COLUMNS, "changed_at"), store, write_batch, pace)
     outcome = F.coalesce("refusal", F.lit("accepted")).alias("outcome")
     return store.version().read_with_quarantine("new_student").select("seq", "student_id", outcome, "new_values")
 
