@@ -1,12 +1,16 @@
-"""The command line: run jobs and ad-hoc SQL, and back up, restore, compare and compact tables."""
+"""The command line: run jobs and ad-hoc SQL, and edit, migrate, load, back up, compare and compact tables."""
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
+from tablewright.database import NewColumn, delete_rows, load_batch, migrate, reopen, update_rows
+from tablewright.database.schema import SchemaError
 from tablewright.jobs import Job, all_jobs, option_names, parse_option, summary
-from tablewright.operators.constraints import ConstraintError
+from tablewright.operators.constraints import ConstraintError, Constraints
+from tablewright.plans.departments.routines import DEPARTMENT_STATISTICS
 from tablewright.plans.maintenance.backups import folder_differences, folder_row_counts
 from tablewright.plans.students.views import register_grade_functions
 from tablewright.session import get_session
@@ -14,7 +18,7 @@ from tablewright.sources.catalog import publish_tables
 from tablewright.sources.layout import compact
 from tablewright.sources.snapshots import SnapshotError, back_up, restore
 from tablewright.sources.store import TableStore, UnknownTableError
-from tablewright.sources.tables import read_stored
+from tablewright.sources.tables import read_stored, table_names
 from tablewright.streaming.runner import Pace, RewrittenTableError
 
 
@@ -54,7 +58,12 @@ def _run(args: argparse.Namespace) -> None:
 
 def _sql(args: argparse.Namespace) -> None:
     spark = get_session()
-    publish_tables(spark, args.input)
+    if args.database:
+        reopen(spark, args.input, args.database)
+    else:
+        publish_tables(spark, args.input)
+        if {"department", "student"} <= set(table_names(spark, args.input)):
+            DEPARTMENT_STATISTICS.create(spark)
     register_grade_functions(spark)
     for name in args.after:
         all_jobs()[name](spark, args.input)
@@ -62,11 +71,49 @@ def _sql(args: argparse.Namespace) -> None:
     (TableStore(spark, args.output).replace("result", result) if args.output else result).show(args.show, truncate=60)
 
 
+def _store_with_views(args: argparse.Namespace) -> TableStore:
+    """Open the store, and let subqueries name its tables as they are before the statement."""
+    publish_tables(get_session(), args.store)
+    return TableStore(get_session(), args.store)
+
+
+def _update(args: argparse.Namespace) -> None:
+    print(update_rows(_store_with_views(args), args.table, args.step, args.where, dict(args.set)))
+
+
+def _delete(args: argparse.Namespace) -> None:
+    print(delete_rows(_store_with_views(args), args.table, args.step, args.where))
+
+
+def _migrate(args: argparse.Namespace) -> None:
+    if (args.required or args.check or args.unique) and not args.primary_key:
+        raise UsageError("Constraints are declared together with --primary-key")
+    unique = tuple(tuple(key.split(",")) for key in args.unique)
+    rules = args.primary_key and Constraints(args.primary_key, tuple(args.required), tuple(args.check), unique=unique)
+    migrate(TableStore(get_session(), args.store), args.table, args.step, args.add, rules)
+
+
+def _load(args: argparse.Namespace) -> None:
+    spark = get_session()
+    load_batch(TableStore(spark, args.store), args.table, spark.read.parquet(args.rows), args.feed)
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    column, value = text.split("=", 1)
+    return column.strip(), value
+
+
+def _new_column(text: str) -> NewColumn:
+    if not (parts := re.fullmatch(r"(\w+)\s+(.+?)(?:\s+DEFAULT\s+(.+))?", text, re.IGNORECASE)):
+        raise argparse.ArgumentTypeError("expected 'NAME TYPE [DEFAULT VALUE]'")
+    return NewColumn(*parts.groups("NULL"))
+
+
 def _compact(args: argparse.Namespace) -> None:
     store = TableStore(get_session(), args.store)
     with store.publish() as draft:
         for name in args.tables:
-            print(name, compact(draft, name, store.read(name), draft.folders(name)))
+            print(name, compact(draft, name, store.read(name), draft.locations(name)))
 
 
 def _unused(args: argparse.Namespace) -> None:
@@ -94,6 +141,32 @@ def _diff(args: argparse.Namespace) -> None:
     found.show(args.show, truncate=60)
 
 
+def _add_table_commands(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    def on_table(name: str, command: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        parser = add_parser(name, help=purpose)
+        parser.add_argument("table", metavar="TABLE")
+        parser.add_argument("--store", required=True)
+        parser.set_defaults(command=command)
+        return parser
+
+    updating = on_table("update", _update, "change some rows of a stored table, rewriting only their files")
+    deleting = on_table("delete", _delete, "delete some rows of a stored table, rewriting only their files")
+    migrating = on_table("migrate", _migrate, "add columns to a stored table, or declare its constraints")
+    for parser in (updating, deleting, migrating):
+        parser.add_argument("--step", required=True, help="a name under which this change is applied only once")
+    for parser in (updating, deleting):
+        parser.add_argument("--where", required=True, metavar="SQL")
+    updating.add_argument("--set", type=_assignment, action="append", required=True, metavar="COLUMN=SQL")
+    migrating.add_argument("--add", type=_new_column, action="append", default=[], metavar="'NAME TYPE [DEFAULT SQL]'")
+    migrating.add_argument("--primary-key", metavar="COLUMN")
+    for option, value in {"--required": "COLUMN", "--check": "SQL", "--unique": "COLUMN[,COLUMN]"}.items():
+        migrating.add_argument(option, action="append", default=[], metavar=value)
+
+    loading = on_table("load", _load, "insert rows under a stored table's defaults and constraints")
+    loading.add_argument("--rows", required=True, help="Parquet with a column seq, which orders and identifies them")
+    loading.add_argument("--feed", default="load", help="the sender within which seq is unique")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -115,10 +188,13 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument(
         "--after", choices=all_jobs(), action="append", default=[], metavar="JOB", help="job whose views the query uses"
     )
+    sql.add_argument("--database", metavar="NAME", help="open an output folder with its layouts and routines as NAME")
     sql.add_argument("--output", help="folder in which to publish the whole result")
     sql.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     sql.set_defaults(command=_sql)
 
+    _add_table_commands(commands.add_parser)
+
     compacting = commands.add_parser("compact", help="rewrite tables of an output folder into few, even files")
     compacting.add_argument("tables", nargs="+", metavar="TABLE")
     compacting.add_argument("--store", required=True)
@@ -157,5 +233,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(args)
     except UsageError as error:
         parser.error(str(error))
-    except (ConstraintError, RewrittenTableError, SnapshotError, UnknownTableError) as error:
+    except (ConstraintError, RewrittenTableError, SchemaError, SnapshotError, UnknownTableError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

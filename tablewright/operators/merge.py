@@ -19,7 +19,7 @@ from tablewright.operators.windows import SlicedWindow, running_count
 from tablewright.sources.scratch import stage, stage_and_count
 
 
-def update_where(table: DataFrame, condition: Column, **assignments: Column) -> DataFrame:
+def update_where(table: DataFrame, condition: Column, /, **assignments: Column) -> DataFrame:
     """Assign new values in the rows where ``condition`` is true. Every expression sees the old row."""
     return table.withColumns(
         {name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()}
@@ -99,11 +99,13 @@ def upsert(
     writable: Sequence[str],
     highest_ever: int | None = None,
     action: str = "action",
+    taken: DataFrame | None = None,
 ) -> DataFrame:
     """Insert each batch row or, where its ``unique`` value is known, overwrite the ``writable`` columns.
 
     New rows get newly assigned keys in order of first appearance. Column ``action`` of the result is
-    'inserted', 'updated' or 'untouched'. ``unique`` must not be null in the batch.
+    'inserted', 'updated' or 'untouched'. ``unique`` must not be null in the batch. If ``table`` is only the part of
+    a table that holds all rows with the batch's values, ``taken`` is the whole.
     """
     fixed = [name for name in batch.columns if name not in (key, unique, *writable)]
     ends = named(_first=F.min_by(F.struct(*fixed), "seq"), _last=F.max_by(F.struct(*writable), "seq"))
@@ -115,8 +117,8 @@ def upsert(
     stored = stored.select(*table.columns, F.when(is_known, "updated").otherwise("untouched").alias(action))
 
     fresh = _not_in(merged, table, unique).select(unique, "_first.*", "_last.*")
-    inserted = assign_keys(fresh, key, "seq", table, highest_ever).drop("seq").withColumn(action, F.lit("inserted"))
-    return union_all([stored, inserted])
+    inserted = assign_keys(fresh, key, "seq", table if taken is None else taken, highest_ever).drop("seq")
+    return union_all([stored, inserted.withColumn(action, F.lit("inserted"))])
 
 
 def update_from(

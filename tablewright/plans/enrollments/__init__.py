@@ -1,5 +1,6 @@
 """Reports on enrollments and exam scores, and models learnt from them."""
 
+from tablewright.plans.enrollments.corrections import enrollment_point_corrections
 from tablewright.plans.enrollments.intake import enrollment_duplicate_guard
 from tablewright.plans.enrollments.models import course_failure_risk, exam_score_fit
 from tablewright.plans.enrollments.registration import enrollment_atomic_registration
@@ -16,6 +17,7 @@ __all__ = [
     "course_popularity",
     "enrollment_atomic_registration",
     "enrollment_duplicate_guard",
+    "enrollment_point_corrections",
     "exam_score_fit",
     "exam_scores_unpivot",
     "grade_distribution",

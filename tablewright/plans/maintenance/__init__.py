@@ -14,6 +14,7 @@ from tablewright.plans.maintenance.health import (
 )
 from tablewright.plans.maintenance.layouts import email_lookup_layout, enrollment_join_layout, student_clustered_extract
 from tablewright.plans.maintenance.loads import shop_database_load, university_database_load
+from tablewright.plans.maintenance.reporting import reporting_database_reopen
 from tablewright.plans.maintenance.trials import bulk_table_generate
 
 __all__ = [
@@ -30,6 +31,7 @@ __all__ = [
     "invalid_values",
     "key_statistics",
     "raw_text_type_profile",
+    "reporting_database_reopen",
     "shop_database_load",
     "student_clustered_extract",
     "table_row_counts",

@@ -8,8 +8,9 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.database import declare_constraints
 from tablewright.functions.columns import named
-from tablewright.operators.constraints import Constraints, with_broken_rule
+from tablewright.operators.constraints import Constraints, find_repeats, with_broken_rule
 from tablewright.operators.joins import stack_labelled
 from tablewright.plans import shop, university
 from tablewright.session import for_each_concurrently
@@ -21,17 +22,22 @@ from tablewright.sources.tables import REDELIVERED, read_tables
 def load_database(store: TableStore, raw: Mapping[str, DataFrame], constraints: Mapping[str, Constraints]) -> DataFrame:
     """Publish the valid rows of all tables, and their quarantines, as one version that replaces the last.
 
-    Parents load before their children, so a row whose parent was refused is refused too. Returns the
-    number and id range of the written rows per table and outcome.
+    Parents load before their children, so a row whose parent was refused is refused too. The constraints are
+    kept with the tables, and bind later loads and edits. Returns the number and id range of the written rows per
+    table and outcome.
     """
     loaded: dict[str, DataFrame] = {}
     order = TopologicalSorter({name: [key.parent for key in rules.foreign_keys] for name, rules in constraints.items()})
     order.prepare()
+    repeats = for_each_concurrently(store.spark, constraints, lambda name: find_repeats(raw[name], constraints[name]))
     with store.publish() as draft:
 
         def load(name: str) -> DataFrame:
             forget_batches(draft, name)
-            return draft.route(name, with_broken_rule(raw[name], constraints[name], loaded), "broken_rule")
+            judged = with_broken_rule(raw[name], constraints[name], loaded, repeats=repeats[name])
+            accepted = draft.route(name, judged, "broken_rule")
+            declare_constraints(draft, name, constraints[name])
+            return accepted
 
         while ready := order.get_ready():
             loaded.update(for_each_concurrently(store.spark, ready, load))

@@ -62,8 +62,8 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> int:
     return len(expected)
 
 
-def plan_of(df: DataFrame) -> str:
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     """Return what ``explain`` prints: after an action on ``df``, the plan that was run."""
     with redirect_stdout(StringIO()) as printed:
-        df.explain("formatted")
+        df.explain(mode)
     return printed.getvalue()
