@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import first_label, named
-from tablewright.operators.joins import stack_labelled, union_all
+from tablewright.operators.joins import join_null_safe, stack_labelled, union_all
 from tablewright.operators.ledger import TRANSFER_COLUMNS, net_effect, replay_transfers, validate_transfers
 from tablewright.session import for_each_concurrently
 from tablewright.sources.history import apply_once
@@ -59,7 +59,7 @@ def transfer_net_settlement(spark: SparkSession, data_dir: str, output_dir: str
     """Settle two batches by net effect, each wholly or not at all, and show their effect on every account.
 
     Batch 'all' has every valid transfer; 'covered' only those of senders who can pay for all they send
-    without counting on what they receive. Invalid transfers go to ``netted_transfer_quarantine``.
+    without counting on what they receive. Invalid transfers are added, each once, to ``netted_transfer_quarantine``.
 
     With further requests for the same ``output_dir``, each of the two goes on from its own balances. It passes over
     the transfers that it has settled, and tries again those that it refused and that are requested anew. The very
@@ -70,10 +70,14 @@ def transfer_net_settlement(spark: SparkSession, data_dir: str, output_dir: str
     def change(draft: Draft) -> None:
         opening = _accounts(read_current(draft, data_dir, "shop_customer"))
         books = {name: _carried_over(opening, draft, f"balance_{name}") for name in ("all", "covered")}
-        valid = draft.route("netted_transfer", validate_transfers(requests.distinct(), opening), "refusal")
+        unlisted = judged = stage(validate_transfers(requests.distinct(), opening))
+        if "netted_transfer" in draft.table_names:
+            listed = draft.read_with_quarantine("netted_transfer")
+            unlisted = join_null_safe(judged, listed, ["transfer_id", "refusal"], "left_anti")
+        draft.route("netted_transfer", unlisted, "refusal", append=True)
 
         def settle(name: str) -> DataFrame:
-            due = valid
+            due = judged.where(F.isnull("refusal"))
             if f"settled_{name}" in draft.table_names:
                 due = due.join(draft.read(f"settled_{name}"), "transfer_id", "left_anti")
             return settle_batch(draft, name, books[name], _covered(books[name], due) if name == "covered" else due)

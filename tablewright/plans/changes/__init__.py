@@ -1,6 +1,7 @@
 """Jobs that change the student table from a log of statements."""
 
-from tablewright.plans.changes.backfill import student_status_backfill
+from tablewright.plans.changes.backfill import student_schema_migration, student_status_backfill
+from tablewright.plans.changes.catch_up import student_log_catch_up, student_log_delivery
 from tablewright.plans.changes.log import (
     gpa_update_guard,
     recent_audit_entries,
@@ -24,6 +25,9 @@ __all__ = [
     "student_insert_ignore",
     "student_insert_replace",
     "student_join_view_update",
+    "student_log_catch_up",
+    "student_log_delivery",
+    "student_schema_migration",
     "student_status_backfill",
     "student_upsert_by_email",
     "student_view_write_through",

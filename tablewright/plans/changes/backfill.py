@@ -1,27 +1,64 @@
-"""Adding a column to the stored student table and filling it."""
+"""Adding a status to the stored student table, and loading into the table afterwards."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tablewright.database import NewColumn, load_batch, migrate
 from tablewright.functions.columns import first_label, named
+from tablewright.operators.constraints import Constraints
+from tablewright.operators.reshape import report
+from tablewright.operators.transactions import INSERT
+from tablewright.plans.changes.rules import STUDENT_COLUMNS
 from tablewright.plans.university import mean_gpa
-from tablewright.sources.store import TableStore
-from tablewright.sources.tables import read_stored
+from tablewright.sources.store import TableStore, Version
+from tablewright.sources.tables import read_stored, read_table
+
+DEFAULT_STATUS_SQL = "'active'"
+STUDENT_KEYS = Constraints("student_id", required=("first_name", "last_name", "email"), unique=(("email",),))
+
+
+def _status_by_gpa() -> Column:
+    gpa = F.col("gpa")
+    return first_label({"probation": gpa < 2, "good standing": gpa < 3}, otherwise="honor")
 
 
 def student_status_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the stored students a ``status``, first 'active' and then by grade points, and count each status.
 
-    Each step is a version of ``student``. A rerun finds the column there and only reclassifies.
+    Each step is a version of ``student``. A rerun finds the column there and only reclassifies. Students that any
+    job inserts later are 'active'.
     """
     store = TableStore(spark, output_dir)
     store.create_if_absent("student", lambda: read_stored(spark, data_dir, "student"))
     with store.publish() as draft:
-        draft.add_column("student", "status", StringType(), "'active'")
-    gpa = F.col("gpa")
-    status = first_label({"probation": gpa < 2, "good standing": gpa < 3}, otherwise="honor")
-    written = store.replace("student", store.read("student").withColumn("status", status))
+        draft.add_column("student", "status", StringType(), DEFAULT_STATUS_SQL)
+    written = store.replace("student", store.read("student").withColumn("status", _status_by_gpa()))
     return written.groupBy("status").agg(*named(student_count=F.count("*"), avg_gpa=mean_gpa()))
+
+
+def migrate_students(store: TableStore) -> None:
+    """Once, give the stored students a status by grade points, and the table its default, required columns and keys."""
+    columns = [NewColumn("status", "string", DEFAULT_STATUS_SQL, _status_by_gpa()), NewColumn("source_seq", "bigint")]
+    migrate(store, "student", "status and keys", columns, STUDENT_KEYS)
+
+
+def load_logged_inserts(store: TableStore, log: DataFrame) -> Version:
+    """Load every INSERT that names its student, under whatever rules the stored table has."""
+    inserts = log.where((F.col("op") == INSERT) & F.isnotnull("student_id"))
+    return load_batch(store, "student", inserts.select("seq", *STUDENT_COLUMNS, F.col("seq").alias("source_seq")))
+
+
+def student_schema_migration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Migrate the stored students to a status column, then load the logged inserts under the stored rules.
+
+    Loaded students are 'active'. One who lacks a name or email, or whose id or email a stored or admitted student
+    has, goes to ``student_quarantine`` with the rule broken.
+    """
+    store = TableStore(spark, output_dir)
+    store.create_if_absent("student", lambda: read_stored(spark, data_dir, "student"))
+    migrate_students(store)
+    loaded = load_logged_inserts(store, read_table(spark, data_dir, "student_change"))
+    return report(loaded.read("student"), *STUDENT_COLUMNS, "status", "source_seq")

@@ -11,7 +11,7 @@ from tablewright.functions.columns import named
 from tablewright.operators.constraints import abort_on_refusal
 from tablewright.operators.joins import union_all, with_parent_flag
 from tablewright.operators.merge import assign_keys
-from tablewright.operators.replay import NO_ROW, also_refuse, refuse_taken_values, replay, table_after
+from tablewright.operators.replay import NO_ROW, also_refuse, refuse_taken_values, replay
 from tablewright.operators.reshape import report
 from tablewright.operators.transactions import DELETE, INSERT, UPDATE, surviving_changes, with_transaction_outcome
 from tablewright.plans.changes.rules import (
@@ -20,15 +20,20 @@ from tablewright.plans.changes.rules import (
     audit_entries,
     guard_statements,
     latest_entries,
-    replace_students,
+    write_replayed,
 )
 from tablewright.plans.university import GPA_DROP_LIMIT, GPA_IN_RANGE
 from tablewright.session import run_concurrently
-from tablewright.sources.history import apply_once, highest_key, remember_keys
+from tablewright.sources.deliveries import TransactionalDelivery
+from tablewright.sources.history import highest_key, remember_keys
 from tablewright.sources.scratch import release, stage
 from tablewright.sources.store import Draft, TableStore
 from tablewright.sources.tables import read_current, read_table
 
+Guard = Callable[[Draft, str, TransactionalDelivery], DataFrame]
+# The trail of the changes made to a stored table, and the one that merely replaying an input's log gives.
+AUDIT_LOG, REPLAYED_AUDIT_LOG = "audit_log", "replayed_audit_log"
+
 
 def statement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each logged row change whether it was kept, undone to a savepoint, rolled back or left open."""
@@ -36,54 +41,59 @@ def statement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("seq", "txn_id", "op", "student_id", "outcome")
 
 
-def _guarded_changes(draft: Draft, data_dir: str, log: DataFrame) -> DataFrame:
-    return guard_statements(surviving_changes(log), read_current(draft, data_dir, "department"))
+def _guarded_changes(draft: Draft, data_dir: str, delivery: TransactionalDelivery) -> DataFrame:
+    return guard_statements(delivery.due, read_current(draft, data_dir, "department"))
 
 
-def _strictly_guarded_changes(draft: Draft, data_dir: str, log: DataFrame) -> DataFrame:
+def _strictly_guarded_changes(draft: Draft, data_dir: str, delivery: TransactionalDelivery) -> DataFrame:
     students, op = read_current(draft, data_dir, "student"), F.col("op")
     enrolled, statements = run_concurrently(
         draft.spark,
         lambda: stage(read_current(draft, data_dir, "enrollment").select("student_id").distinct()),
-        lambda: _guarded_changes(draft, data_dir, log),
+        lambda: _guarded_changes(draft, data_dir, delivery),
     )
     statements = with_parent_flag(statements, "student_id", enrolled, "is_enrolled")
     statements = also_refuse(statements, "still_enrolled", (op == DELETE) & F.col("is_enrolled"))
     statements = stage(statements.drop("is_enrolled"))
 
     needs_key = (op == INSERT) & F.isnull("student_id") & F.isnull("refusal")
-    taken = union_all(df.select("student_id") for df in (students, enrolled, log))
+    taken = union_all(df.select("student_id") for df in (students, enrolled, delivery.rows, delivery.waiting_before))
     keyed = assign_keys(statements.where(needs_key), "student_id", "seq", taken, highest_key(draft, "student"))
     statements = union_all([statements.where(~needs_key), stage(keyed)])
     return refuse_taken_values(students, statements, "student_id", "email", "duplicate_email")
 
 
-def _apply(
-    store: TableStore, data_dir: str, guard: Callable[[Draft, str, DataFrame], DataFrame], all_or_nothing: bool
-) -> DataFrame:
-    """Replay the guarded log once, and publish the table, its audit log and the refusals as one version."""
-    log = read_table(store.spark, data_dir, "student_change")
+def _replay_into(
+    draft: Draft, data_dir: str, delivery: TransactionalDelivery, guard: Guard, all_or_nothing: bool
+) -> None:
+    students = read_current(draft, data_dir, "student")
+    statements = draft.with_defaults("student", guard(draft, data_dir, delivery))
+    judged = replay(students, statements, "student_id", WRITABLE, GPA_DROP_LIMIT)
+    if all_or_nothing:
+        abort_on_refusal(judged.where(F.col("refusal") != NO_ROW), "refusal")
 
-    def change(draft: Draft) -> None:
-        students = read_current(draft, data_dir, "student")
-        judged = replay(students, guard(draft, data_dir, log), "student_id", WRITABLE, GPA_DROP_LIMIT)
-        if all_or_nothing:
-            abort_on_refusal(judged.where(F.col("refusal") != NO_ROW), "refusal")
+    def write_audit_log() -> None:
+        entries = audit_entries(judged, highest_key(draft, AUDIT_LOG) or 0)
+        remember_keys(draft, AUDIT_LOG, draft.append(AUDIT_LOG, entries), "log_id")
 
-        def write_audit_log() -> None:
-            entries = audit_entries(judged, highest_key(draft, "audit_log") or 0)
-            remember_keys(draft, "audit_log", draft.append("audit_log", entries), "log_id")
+    run_concurrently(
+        draft.spark,
+        lambda: write_replayed(draft, students, judged),
+        write_audit_log,
+        lambda: draft.append("student_change_quarantine", judged.dropna(subset="refusal").drop("old", "new")),
+        lambda: delivery.record(draft),
+    )
+    release(judged)
 
-        applied, refused = judged.where(F.isnull("refusal")), judged.dropna(subset="refusal")
-        run_concurrently(
-            store.spark,
-            lambda: replace_students(draft, table_after(students, judged, "student_id"), applied),
-            write_audit_log,
-            lambda: draft.append("student_change_quarantine", refused.drop("old", "new")),
-        )
-        release(judged)
 
-    return report(apply_once(store, "student", "replay", log, change).read("student"), *STUDENT_COLUMNS)
+def _apply(store: TableStore, data_dir: str, guard: Guard, all_or_nothing: bool) -> DataFrame:
+    """Replay what the log makes due, and publish the table, its audit log and the refusals as one version."""
+    log = read_table(store.spark, data_dir, "student_change")
+    with TransactionalDelivery(store.version(), "student", "replay", log) as delivery:
+        if delivery.has_news:
+            with store.publish() as draft:
+                _replay_into(draft, data_dir, delivery, guard, all_or_nothing)
+    return report(store.read("student"), *STUDENT_COLUMNS)
 
 
 def student_change_apply(
@@ -92,7 +102,8 @@ def student_change_apply(
     """Apply the committed statements of the log to the students, refusing those that break a guard.
 
     Works on the tables in ``output_dir``, or on the input's where there are none yet. Publishes ``student`` and adds
-    to ``audit_log`` and ``student_change_quarantine``, all together; a log that has been applied changes nothing.
+    to ``audit_log`` and ``student_change_quarantine``, all together. The log may come in pieces, cut anywhere and
+    overlapping: each statement is tried once, in the run that sees it committed, and waits in the folder until then.
     With ``all_or_nothing``, a statement that breaks a rule raises ``ConstraintError`` and nothing is written.
     """
     return _apply(TableStore(spark, output_dir), data_dir, _guarded_changes, all_or_nothing)
@@ -118,23 +129,23 @@ def _unguarded_audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_audit_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log every committed insert, delete and effective update of a student, with old and new values.
 
-    Publishes ``audit_log`` and ``audit_latest``, a report of its ten newest entries. No guard applies.
+    Publishes ``replayed_audit_log`` and ``audit_latest``, a report of its ten newest entries. No guard applies, and
+    the students and the ``audit_log`` that other jobs keep in the same folder are left alone.
     """
     with TableStore(spark, output_dir).publish() as draft:
-        audit_log = draft.replace("audit_log", _unguarded_audit_entries(spark, data_dir))
+        audit_log = draft.replace(REPLAYED_AUDIT_LOG, _unguarded_audit_entries(spark, data_dir))
         draft.replace("audit_latest", latest_entries(audit_log))
-        remember_keys(draft, "audit_log", audit_log, "log_id")
     return audit_log
 
 
 def recent_audit_entries(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Report the newest entries of the student audit log, each by its new values or else its old ones.
 
-    If ``data_dir`` has a stored ``audit_log``, only that is read. Otherwise the statement log is replayed for it.
+    If ``data_dir`` has a stored audit log, only that is read. Otherwise the statement log is replayed for it.
     """
     store = TableStore(spark, data_dir)
-    entries = store.read("audit_log") if store.has("audit_log") else _unguarded_audit_entries(spark, data_dir)
-    return latest_entries(entries, count)
+    name = next(filter(store.has, (AUDIT_LOG, REPLAYED_AUDIT_LOG)), None)
+    return latest_entries(store.read(name) if name else _unguarded_audit_entries(spark, data_dir), count)
 
 
 def gpa_update_guard(

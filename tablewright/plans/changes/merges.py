@@ -1,8 +1,9 @@
 """Merging a batch of inserts into the students, under three policies for a clash.
 
 The batch is every INSERT of the input's log, whatever became of its transaction. Each job starts from the students
-in its output folder, or from the input's if there are none yet, and publishes ``student`` as a new version. A batch
-that it has merged before changes nothing. New keys follow log order and are never reused.
+in its output folder, or from the input's if there are none yet, and publishes ``student`` as a new version, in which
+only the files with clashing rows are rewritten. A row that the job has merged before, in whichever batch, is passed
+over. New keys follow log order and are never reused, and new rows get the table's defaults.
 """
 
 from __future__ import annotations
@@ -12,64 +13,76 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import union_all
 from tablewright.operators.merge import insert_ignore, insert_replace, upsert
 from tablewright.operators.reshape import report
 from tablewright.operators.transactions import INSERT
-from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE, replace_students
-from tablewright.sources.history import apply_once, highest_key
-from tablewright.sources.store import Draft, TableStore
+from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE, Remark, change_students
+from tablewright.sources.deliveries import apply_unseen
+from tablewright.sources.history import highest_key
+from tablewright.sources.rewrites import sharing
+from tablewright.sources.store import Draft, TableStore, Version
 from tablewright.sources.tables import read_current, read_table
 
+Write = Callable[[Draft, DataFrame, DataFrame], None]
+ACTION = Remark("action", otherwise="untouched")
 
-def _inserts(spark: SparkSession, data_dir: str, required: list[str]) -> DataFrame:
-    log = read_table(spark, data_dir, "student_change")
-    return log.where(F.col("op") == INSERT).select("seq", *STUDENT_COLUMNS).dropna(subset=required)
 
+def _merge(store: TableStore, data_dir: str, job: str, required: list[str], write: Write) -> Version:
+    """Call ``write`` with the students, and those new inserts that have all the ``required`` values."""
 
-def _publish(
-    store: TableStore,
-    data_dir: str,
-    job: str,
-    batch: DataFrame,
-    remark: str,
-    merge: Callable[[DataFrame, int | None], DataFrame],
-) -> DataFrame:
-    """Publish ``merge(students, highest key ever)``, whose column ``remark`` says what this batch did to a row."""
+    def change(draft: Draft, log: DataFrame) -> None:
+        inserts = log.where(F.col("op") == INSERT).select("seq", *STUDENT_COLUMNS).dropna(subset=required)
+        write(draft, read_current(draft, data_dir, "student"), draft.with_defaults("student", inserts))
 
-    def change(draft: Draft) -> None:
-        students = read_current(draft, data_dir, "student").drop(remark)
-        merged = merge(students, highest_key(draft, "student"))
-        replace_students(draft, merged.withColumnRenamed("seq", "source_seq"), students)
+    return apply_unseen(store, "student", job, read_table(store.spark, data_dir, "student_change"), change)
 
-    return report(apply_once(store, "student", job, batch, change).read("student"), *STUDENT_COLUMNS, remark)
+
+def _with_source(merged: DataFrame) -> DataFrame:
+    """Keep in ``source_seq`` the statement that added each row, whether in this batch or an earlier one."""
+    earlier = ["source_seq"] if "source_seq" in merged.columns else []
+    return merged.withColumn("source_seq", F.coalesce("seq", *earlier)).drop("seq")
 
 
 def student_insert_ignore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert students under new ids, silently skipping incomplete rows and those whose email is taken."""
-    batch = _inserts(spark, data_dir, required=["first_name", "last_name", "email"])
 
-    def merge(students: DataFrame, highest: int | None) -> DataFrame:
-        return insert_ignore(students, batch, "student_id", "email", highest)
+    def write(draft: Draft, students: DataFrame, batch: DataFrame) -> None:
+        merged = insert_ignore(students, batch, "student_id", "email", highest_key(draft, "student"))
+        added = _with_source(merged.where(F.isnotnull("seq")))
+        change_students(draft, students, lambda rows: rows.limit(0), lambda rows: union_all([rows, added]))
 
-    return _publish(TableStore(spark, output_dir), data_dir, "ignore", batch, "source_seq", merge)
+    stored = _merge(TableStore(spark, output_dir), data_dir, "ignore", ["first_name", "last_name", "email"], write)
+    return report(stored.read("student"), *STUDENT_COLUMNS, "source_seq")
 
 
 def student_insert_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert students, each replacing every earlier row that has the same id or the same email."""
     unique = ["student_id", "email"]
-    batch = _inserts(spark, data_dir, unique)
 
-    def merge(students: DataFrame, _: int | None) -> DataFrame:
-        return insert_replace(students, batch, unique)
+    def write(draft: Draft, students: DataFrame, batch: DataFrame) -> None:
+        def clashing(rows: DataFrame) -> DataFrame:
+            return union_all(sharing(column, batch)(rows) for column in unique)
+
+        change_students(draft, students, clashing, lambda it: _with_source(insert_replace(it, batch, unique)), students)
 
-    return _publish(TableStore(spark, output_dir), data_dir, "replace", batch, "source_seq", merge)
+    stored = _merge(TableStore(spark, output_dir), data_dir, "replace", unique, write)
+    return report(stored.read("student"), *STUDENT_COLUMNS, "source_seq")
 
 
 def student_upsert_by_email(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update names and grade points of the students whose email is known, and insert the others."""
-    batch = _inserts(spark, data_dir, required=["email"])
+    """Update names and grade points of the students whose email is known, and insert the others.
+
+    ``action`` tells what the latest batch did to each student.
+    """
+
+    def write(draft: Draft, students: DataFrame, batch: DataFrame) -> None:
+        def merged(rows: DataFrame) -> DataFrame:
+            highest = highest_key(draft, "student")
+            rows = upsert(rows.drop(ACTION.column), batch, "student_id", "email", WRITABLE, highest, taken=students)
+            return ACTION.stamped(draft, rows)
 
-    def merge(students: DataFrame, highest: int | None) -> DataFrame:
-        return upsert(students, batch, "student_id", "email", WRITABLE, highest)
+        change_students(draft, students, sharing("email", batch), merged)
 
-    return _publish(TableStore(spark, output_dir), data_dir, "upsert", batch, "action", merge)
+    stored = _merge(TableStore(spark, output_dir), data_dir, "upsert", ["email"], write)
+    return report(stored.read("student"), *STUDENT_COLUMNS, ACTION.of_latest_batch(stored))

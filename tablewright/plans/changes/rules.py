@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import any_null, first_label, named
 from tablewright.functions.text import fill_template
 from tablewright.operators.joins import union_all, with_parent_flag
+from tablewright.operators.replay import table_after
 from tablewright.operators.transactions import INSERT, UPDATE
 from tablewright.operators.windows import with_row_number
 from tablewright.plans.university import GPA_IN_RANGE
 from tablewright.sources.history import remember_keys
-from tablewright.sources.store import Draft
+from tablewright.sources.rewrites import Step, sharing, write_change
+from tablewright.sources.store import Draft, Version
 
 WRITABLE = ("first_name", "last_name", "gpa")
 STUDENT_COLUMNS = ("student_id", "first_name", "last_name", "email", "gpa", "dept_id")
@@ -22,6 +26,30 @@ AUDIT_TEXT = "name={first_name} {last_name}, gpa={gpa}"
 INSERT_AUDIT_TEXT = "name={first_name} {last_name}, dept={dept_id}, gpa={gpa}"
 
 
+class Remark(NamedTuple):
+    """A stored column that tells what a job's latest batch did to each row.
+
+    Files that the batch left alone still hold the remarks of earlier ones, so a second column numbers the batches.
+    """
+
+    column: str
+    otherwise: object
+
+    def stamped(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Begin the next batch, and mark the remarks of ``rows`` as its own."""
+        draft.notes[self._batch] = draft.notes.get(self._batch, 0) + 1
+        return rows.withColumn(self._batch, F.lit(draft.notes[self._batch]))
+
+    def of_latest_batch(self, version: Version) -> Column:
+        """Return the remark, or ``otherwise`` for a row that the latest batch did not come near."""
+        is_current = F.col(self._batch) == version.notes[self._batch]
+        return F.when(is_current, F.col(self.column)).otherwise(self.otherwise).alias(self.column)
+
+    @property
+    def _batch(self) -> str:
+        return f"{self.column}_batch"
+
+
 def guard_statements(statements: DataFrame, departments: DataFrame) -> DataFrame:
     """Add ``refusal``: the first rule that a statement's own values break, or null."""
     out_of_range = ~F.expr(GPA_IN_RANGE)
@@ -38,13 +66,24 @@ def guard_statements(statements: DataFrame, departments: DataFrame) -> DataFrame
     return looked_up.select(*statements.columns, refusal.alias("refusal"))
 
 
-def replace_students(draft: Draft, students: DataFrame, *former: DataFrame) -> DataFrame:
-    """Write the next ``student`` table, and see to it that neither its ids nor those of ``former`` rows are reused."""
-    written = draft.replace("student", students)
+def change_students(draft: Draft, students: DataFrame, find: Step, change: Step, *former: DataFrame) -> DataFrame:
+    """Write a change to ``students`` as ``write_change`` does, and return the whole table.
+
+    Neither its ids nor those of ``former`` rows will be assigned again.
+    """
+    write_change(draft, "student", students, find, change)
+    written = draft.read("student")
     remember_keys(draft, "student", union_all(df.select("student_id") for df in (written, *former)), "student_id")
     return written
 
 
+def write_replayed(draft: Draft, students: DataFrame, judged: DataFrame) -> None:
+    """Write the effect of the statements that ``replay`` judged, in the files of the students that they changed."""
+    applied = judged.where(F.isnull("refusal"))
+    changed = sharing("student_id", applied)
+    change_students(draft, students, changed, lambda rows: table_after(rows, judged, "student_id"), applied)
+
+
 def _worded(template: str, image: str) -> Column:
     values = {name: f"{image}.{name}" for name in (*WRITABLE, "dept_id")}
     return F.when(F.isnotnull(image), fill_template(template, null_as="NULL", **values))

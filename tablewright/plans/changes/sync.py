@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
@@ -11,8 +11,10 @@ from tablewright.operators.merge import upsert
 from tablewright.operators.reshape import report
 from tablewright.operators.transactions import INSERT, UPDATE
 from tablewright.operators.windows import SlicedWindow, running_max, with_row_number
-from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE, replace_students
+from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE, change_students
+from tablewright.sources.deliveries import take_unseen
 from tablewright.sources.history import apply_once, highest_key, remember_keys
+from tablewright.sources.rewrites import sharing
 from tablewright.sources.scratch import release, stage, stage_and_count
 from tablewright.sources.store import Draft, TableStore, Version
 from tablewright.sources.tables import read_stored, read_table
@@ -22,6 +24,12 @@ AUDIT_LOG, AUDIT_ARCHIVE = "sync_audit_log", "sync_audit_archive"
 BATCH_STARTS = ("2025-10-01", "2025-11-01", "2025-12-01")
 
 
+def batch_number(batch_starts: tuple[str, ...]) -> Column:
+    """Number, from 1, the batch into which a log row's ``changed_at`` falls."""
+    has_begun = [(F.col("changed_at") >= F.lit(day).cast("timestamp_ntz")).cast("int") for day in batch_starts]
+    return sum(has_begun, F.lit(1))
+
+
 def _entries(statements: DataFrame, count: int, before: DataFrame, after: DataFrame) -> DataFrame:
     """Pair each statement with every student that it reached, and with the grade points that it found there."""
     by_email = SlicedWindow.fit(statements, ["seq"], ["email"], rows=count)
@@ -41,14 +49,20 @@ def sync_batch(store: TableStore, inserts: DataFrame, batch: int) -> Version:
     """Upsert one batch by email into the stored students, and log one entry per statement and student reached.
 
     Earlier entries move to the archive first, and ``log_id`` goes on from the highest ever given. Students and
-    entries are published together, and a batch that has been applied changes nothing.
+    entries are published together, and a batch that has been applied changes nothing. A statement that an earlier
+    batch held is passed over.
     """
     inserts = inserts.select("seq", *STUDENT_COLUMNS).dropna(subset="email")
 
-    def change(draft: Draft) -> None:
-        (statements, count), before = stage_and_count(inserts.distinct()), draft.read("student")
-        merged = upsert(before, statements, "student_id", "email", WRITABLE, highest_key(draft, "student"), "_action")
-        entries = stage(_entries(statements, count, before, replace_students(draft, merged.drop("_action"))))
+    def merge_and_log(draft: Draft, unseen: DataFrame) -> None:
+        statements, count = stage_and_count(draft.with_defaults("student", unseen.distinct()))
+        before, highest = draft.read("student"), highest_key(draft, "student")
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return upsert(rows, statements, "student_id", "email", WRITABLE, highest, "_action", before).drop("_action")
+
+        after = change_students(draft, before, sharing("email", statements), merged)
+        entries = stage(_entries(statements, count, before, after))
         log_id = (F.col("number") + (highest_key(draft, AUDIT_LOG) or 0)).alias("log_id")
         numbered = with_row_number(entries, "number", ["seq", "student_id"])
         logged = numbered.select(log_id, F.lit(batch).cast("long").alias("batch"), *entries.columns)
@@ -57,6 +71,9 @@ def sync_batch(store: TableStore, inserts: DataFrame, batch: int) -> Version:
         remember_keys(draft, AUDIT_LOG, draft.append(AUDIT_LOG, logged), "log_id")
         release(statements, entries)
 
+    def change(draft: Draft) -> None:
+        take_unseen(draft, "student", "sync", inserts, lambda unseen: merge_and_log(draft, unseen))
+
     return apply_once(store, "student", f"sync {batch}", inserts, change)
 
 
@@ -67,8 +84,7 @@ def student_batch_sync(
     store = TableStore(spark, output_dir)
     store.create_if_absent("student", lambda: read_stored(spark, data_dir, "student"))
     inserts = read_table(spark, data_dir, "student_change").where(F.col("op") == INSERT)
-    has_begun = [(F.col("changed_at") >= F.lit(day).cast("timestamp_ntz")).cast("int") for day in batch_starts]
     for batch in range(1, len(batch_starts) + 2):
-        sync_batch(store, inserts.where(sum(has_begun, F.lit(1)) == batch), batch)
+        sync_batch(store, inserts.where(batch_number(batch_starts) == batch), batch)
     current = store.version()
     return report(union_all(current.read(name) for name in (AUDIT_ARCHIVE, AUDIT_LOG) if name in current.table_names))

@@ -1,6 +1,7 @@
 """Changes that are addressed to a view and carried through to the student table.
 
-Each job works on the students in its output folder, or on the input's if there are none yet, and applies a batch once.
+Each job works on the students in its output folder, or on the input's if there are none yet. It applies each logged
+row once, in whichever batches that comes, and rewrites only the files of the students concerned.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from tablewright.functions.columns import any_null
 from tablewright.functions.text import fill_template
 from tablewright.operators.joins import with_parent_flag
 from tablewright.operators.merge import update_from, update_where, with_defaults
-from tablewright.operators.replay import replay, table_after
+from tablewright.operators.replay import replay
 from tablewright.operators.reshape import report
 from tablewright.operators.transactions import DELETE, ROW_CHANGES, UPDATE
-from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE, replace_students
+from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE, Remark, write_replayed
 from tablewright.plans.clock import DEFAULT_RUN_TIME, moment
 from tablewright.sources.catalog import publish_view
-from tablewright.sources.history import apply_once
+from tablewright.sources.deliveries import apply_unseen
+from tablewright.sources.rewrites import sharing, write_change
 from tablewright.sources.store import Draft, TableStore
 from tablewright.sources.tables import read_current, read_table
 
@@ -27,6 +29,7 @@ VIEW_COLUMNS = ("student_id", "first_name", "last_name")
 DERIVED_EMAIL = "{first_name}.{last_name}@university.example"
 DEFAULT_DEPT_ID = 1
 DEFAULT_GPA = 0
+UPDATE_COUNT = Remark("update_count", otherwise=0)
 
 
 def student_view_write_through(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,9 +41,9 @@ def student_view_write_through(spark: SparkSession, data_dir: str, output_dir: s
     op, is_visible = F.col("op"), F.isnotnull("dept_id")
     is_complete = F.isnotnull("student_id") & ((op == DELETE) | ~any_null("first_name", "last_name"))
     log = read_table(spark, data_dir, "student_change")
-    batch = log.where(op.isin(*ROW_CHANGES) & is_complete).select("seq", "op", *VIEW_COLUMNS)
 
-    def change(draft: Draft) -> None:
+    def change(draft: Draft, unseen: DataFrame) -> None:
+        batch = unseen.where(op.isin(*ROW_CHANGES) & is_complete).select("seq", "op", *VIEW_COLUMNS)
         students = read_current(draft, data_dir, "student")
         statements = with_defaults(
             batch.join(students.where(~is_visible).select("student_id"), "student_id", "left_anti"),
@@ -48,10 +51,10 @@ def student_view_write_through(spark: SparkSession, data_dir: str, output_dir: s
             dept_id=F.lit(DEFAULT_DEPT_ID),
             gpa=F.lit(DEFAULT_GPA).cast(students.schema["gpa"].dataType),
         )
-        judged = replay(students, statements, "student_id", ["first_name", "last_name"])
-        replace_students(draft, table_after(students, judged, "student_id"), judged.where(F.isnull("refusal")))
+        judged = replay(students, draft.with_defaults("student", statements), "student_id", ["first_name", "last_name"])
+        write_replayed(draft, students, judged)
 
-    written = apply_once(TableStore(spark, output_dir), "student", "write through", batch, change).read("student")
+    written = apply_unseen(TableStore(spark, output_dir), "student", "write_through", log, change).read("student")
     publish_view("student_names", written.where(is_visible).select(*VIEW_COLUMNS))
     return report(written, *STUDENT_COLUMNS)
 
@@ -64,15 +67,20 @@ def student_join_view_update(
     Only names and grade points are writable. Publishes ``student``; departments are only read.
     """
     log = read_table(spark, data_dir, "student_change")
-    updates = log.where(F.col("op") == UPDATE).select("seq", "student_id", *WRITABLE)
 
-    def change(draft: Draft) -> None:
+    def change(draft: Draft, unseen: DataFrame) -> None:
+        updates = unseen.where(F.col("op") == UPDATE).select("seq", "student_id", *WRITABLE)
         departments = read_current(draft, data_dir, "department").select("dept_id")
-        students = read_current(draft, data_dir, "student").drop("update_count")
-        students = with_parent_flag(with_defaults(students, updated_at=F.lit(None)), "dept_id", departments, "in_view")
-        updated = update_from(students, updates.distinct(), "student_id", WRITABLE, where=F.col("in_view"))
-        stamped = update_where(updated, F.col("update_count") > 0, updated_at=moment(run_time))
-        draft.replace("student", stamped.drop("in_view"))
-
-    written = apply_once(TableStore(spark, output_dir), "student", "join view", updates, change).read("student")
-    return report(written, *STUDENT_COLUMNS, "update_count", "updated_at")
+
+        def updated(rows: DataFrame) -> DataFrame:
+            rows = with_defaults(rows.drop(UPDATE_COUNT.column), updated_at=F.lit(None))
+            rows = with_parent_flag(rows, "dept_id", departments, "in_view")
+            rows = update_from(rows, updates.distinct(), "student_id", WRITABLE, where=F.col("in_view"))
+            rows = update_where(rows, F.col(UPDATE_COUNT.column) > 0, updated_at=moment(run_time))
+            return UPDATE_COUNT.stamped(draft, rows.drop("in_view"))
+
+        students = read_current(draft, data_dir, "student")
+        write_change(draft, "student", students, sharing("student_id", updates), updated)
+
+    stored = apply_unseen(TableStore(spark, output_dir), "student", "join_view", log, change)
+    return report(stored.read("student"), *STUDENT_COLUMNS, UPDATE_COUNT.of_latest_batch(stored), "updated_at")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from tablewright.operators.compare import differences_by_key, row_multiplicities
 from tablewright.operators.constraints import ConstraintError, Constraints, count_violations
 from tablewright.operators.joins import stack_labelled
 from tablewright.operators.merge import apply_latest_statements
-from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE, replace_students
+from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE, change_students
 from tablewright.plans.university import CONSTRAINTS
+from tablewright.sources.rewrites import sharing
 from tablewright.sources.scratch import new_folder
 from tablewright.sources.snapshots import back_up, restore
 from tablewright.sources.store import TableStore, UnknownTableError
@@ -124,10 +126,11 @@ def backup_drift_report(spark: SparkSession, data_dir: str, output_dir: str | No
     back_up(spark, tables, snapshot_dir)
     log = read_table(spark, data_dir, "student_change").select("seq", "op", *STUDENT_COLUMNS)
     with TableStore(spark, live_dir).publish() as draft:
+        draft.drop("student")
         for name in ("department", "course"):
             draft.replace(name, tables[name])
-        changed = apply_latest_statements(tables["student"], log, "student_id", WRITABLE)
-        replace_students(draft, changed, tables["student"])
+        changed = partial(apply_latest_statements, log=log, key="student_id", writable=WRITABLE)
+        change_students(draft, tables["student"], sharing("student_id", log), changed, tables["student"])
     restore(spark, snapshot_dir, restored_dir)
     counts = store.replace("row_counts", folder_row_counts(spark, live_dir, restored_dir))
     _log.info("Rows on both sides: %s", counts.collect())

@@ -32,8 +32,12 @@ def table_rows(table: Table) -> list[tuple]:
 
 
 def kept_statements(data_dir: str) -> list[dict]:
+    return kept_in(read_rows(data_dir, "student_change"))
+
+
+def kept_in(log: Iterable[dict]) -> list[dict]:
     transactions = defaultdict(list)
-    for row in in_order(read_rows(data_dir, "student_change")):
+    for row in in_order(log):
         transactions[row["txn_id"]].append(row)
     kept = []
     for rows in transactions.values():
@@ -248,10 +252,54 @@ def enrollment_atomic_registration(data_dir: str) -> list[tuple]:
     return report
 
 
-def student_batch_sync(data_dir: str) -> list[tuple]:
-    def batch_of(row: dict) -> int:
-        return 1 + sum(row["changed_at"].isoformat() >= f"2025-{month}-01" for month in (10, 11, 12))
+def batch_of(row: dict) -> int:
+    return 1 + sum(row["changed_at"].isoformat() >= f"2025-{month}-01" for month in (10, 11, 12))
+
+
+def run_deliveries(table: Table, deliveries: Iterable[list[dict]]) -> list[tuple]:
+    """After each delivery, judge all rows received so far anew. Changes ``table``, and returns the audit log."""
+    received, tried, entries = {}, set(), []
+    for run, rows in enumerate(deliveries, 1):
+        received = {row["seq"]: row | {"run": run} for row in rows} | received
+        due = [row for row in kept_in(received.values()) if row["seq"] not in tried]
+        tried.update(row["seq"] for row in due)
+        for row, *images in execute(table, due, lambda new, old: True):
+            statement = row["txn_id"], row["op"], row["student_id"], row["run"], run
+            entries.append(plain(row["seq"], len(entries) + 1, *statement, *(it and it["gpa"] for it in images)))
+    return entries
+
+
+def student_log_catch_up(data_dir: str) -> list[tuple]:
+    log = read_rows(data_dir, "student_change")
+    deliveries = [[row for row in log if batch_of(row) in months] for months in ([1], [2], [3, 1], [4, 2])]
+    return run_deliveries(students_of(data_dir), deliveries)
+
 
+def student_log_delivery(data_dir: str) -> list[tuple]:
+    report = []
+    for (txn_id,), rows in grouped(in_order(read_rows(data_dir, "student_change")), "txn_id").items():
+        waiting = [row for row in rows if row["op"] in ("INSERT", "UPDATE", "DELETE")]
+        if waiting and not any(row["op"] in ("COMMIT", "ROLLBACK") for row in rows):
+            opened_at = min(row["changed_at"] for row in waiting)
+            report.append((txn_id, len(waiting), waiting[0]["seq"], waiting[-1]["seq"], opened_at, 1))
+    return report
+
+
+def student_schema_migration(data_dir: str) -> list[tuple]:
+    def status(gpa: Decimal | None) -> str:
+        return "honor" if gpa is None or gpa >= 3 else "good standing" if gpa >= 2 else "probation"
+
+    table = students_of(data_dir)
+    added, emails = {key: (status(row["gpa"]), None) for key, row in table.items()}, grouped(table.values(), "email")
+    for row in in_order(read_rows(data_dir, "student_change")):
+        is_valid = row["op"] == "INSERT" and is_complete(row, "student_id", "email")
+        if is_valid and row["student_id"] not in table and (row["email"],) not in emails:
+            table[row["student_id"]] = emails[(row["email"],)] = row
+            added[row["student_id"]] = "active", row["seq"]
+    return [(*row, *added[row[0]]) for row in table_rows(table)]
+
+
+def student_batch_sync(data_dir: str) -> list[tuple]:
     students, entries = students_of(data_dir), []
     highest, by_email = max(students, default=0), grouped(students.values(), "email")
     for row in sorted(in_order(read_rows(data_dir, "student_change")), key=batch_of):

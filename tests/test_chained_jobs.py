@@ -39,9 +39,10 @@ def person(email, **others):
     return {"first_name": "Ada", "last_name": "Bo", "email": email, "dept_id": 1, "gpa": Decimal(3)} | others
 
 
-def batch_of(folder, *statements):
+def batch_of(folder, *statements, first_seq=0):
     """Write a folder that holds nothing but one committed transaction."""
-    rows = [{"seq": n, "txn_id": 1, "changed_at": NOW} | it for n, it in enumerate([*statements, {"op": "COMMIT"}])]
+    numbered = enumerate([*statements, {"op": "COMMIT"}], first_seq)
+    rows = [{"seq": seq, "txn_id": first_seq, "changed_at": NOW} | it for seq, it in numbered]
     write_table(folder, "student_change", rows)
     return str(folder)
 
@@ -74,7 +75,8 @@ def test_published_tables_of_any_number_of_writes_can_be_attached(spark, awkward
 
 @pytest.mark.parametrize("job", [changes.student_upsert_by_email, changes.student_insert_ignore])
 def test_two_batches_both_survive_and_a_repeated_one_changes_nothing(spark, tmp_path, output_dir, job):
-    first, second = (batch_of(tmp_path / email, person(email, op="INSERT")) for email in "bc")
+    first = batch_of(tmp_path / "first", person("b", op="INSERT"))
+    second = batch_of(tmp_path / "second", person("c", op="INSERT"), first_seq=2)
     write_table(first, "student", [person("a", student_id=1, birth_date="2004-02-29")])
     for batch in (first, second, first):
         merged = job(spark, batch, output_dir)
@@ -88,10 +90,11 @@ def test_successive_logs_extend_the_audit_log_and_never_reuse_a_deleted_key(spar
     write_tables(first, department=[ARTS], student=[person("a", student_id=1), person("b", student_id=7)])
     maintenance.university_database_load(spark, first, output_dir)
     changes.student_change_apply(spark, first, output_dir)
-    second = batch_of(tmp_path / "second", person("b", op="INSERT"))
+    second = batch_of(tmp_path / "second", person("b", op="INSERT"), first_seq=2)
     for _ in range(2):
         remaining = changes.student_change_apply_strict(spark, second, output_dir)
     assert_same_rows(remaining.select("student_id", "email"), [(1, "a"), (8, "b")])
+    changes.student_audit_log(spark, first, output_dir)
     newest = changes.recent_audit_entries(spark, output_dir).select("log_id", "action", "record_id")
     assert rows_of(newest) == [(2, "INSERT", 8), (1, "DELETE", 7)]
 
@@ -201,3 +204,11 @@ def test_net_settlements_carry_their_balances_over_and_move_no_money_twice(spark
     assert closing_balances("tuesday", there, back, more) == [60, 40, 60, 40]
     assert closing_balances("overdrawing", (4, 1, 2, 90), (5, 2, 1, 5)) == [60, 40, 65, 35]
     assert closing_balances("corrected", (5, 2, 1, 5)) == [65, 35, 65, 35]
+
+
+def test_the_refusals_of_net_settlements_add_up_each_once(spark, tmp_path, output_dir):
+    for day, keys in enumerate([[1], [2], [1, 2, 3]]):
+        data_dir = write_tables(tmp_path / str(day), account_transfer=[{"transfer_id": key} for key in keys])
+        accounts.transfer_net_settlement(spark, data_dir, output_dir)
+    refused = TableStore(spark, output_dir).read("netted_transfer_quarantine")
+    assert_same_rows(refused.select("transfer_id"), [(1,), (2,), (3,)])

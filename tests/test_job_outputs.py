@@ -31,6 +31,9 @@ RERUN_JOBS = [
     "student_join_view_update",
     "transfer_ledger_replay",
     "shop_daily_close",
+    "student_log_delivery",
+    "student_schema_migration",
+    "enrollment_point_corrections",
 ]
 
 
