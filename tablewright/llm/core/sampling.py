@@ -1,8 +1,8 @@
-"""Samples for fitting models, of a size that does not grow with the data."""
+"""Repeatable chance: draws that depend only on a row's keys, and samples of a bounded size for fitting models."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,14 @@ def bounded_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64(*keys), 1)
     share = (2 * rows + 100) / max(df.count(), 1)
     return df.where(draw <= share * 2.0**63).orderBy(draw, *keys).limit(rows)
+
+
+def seeded_digest(seed: int, *keys: str) -> Column:
+    """Return the SHA-256, in hexadecimal, of the seed and the keys as text between colons. Null counts as empty."""
+    parts = [F.coalesce(F.col(key).cast("string"), F.lit("")) for key in keys]
+    return F.sha2(F.concat_ws(":", F.lit(str(seed)), *parts), 256)
+
+
+def seeded_draw(seed: int, *keys: str) -> Column:
+    """Turn the first 32 bits of the ``seeded_digest`` into a uniform number strictly between 0 and 1."""
+    return (F.conv(F.substring(seeded_digest(seed, *keys), 1, 8), 16, 10).cast("long") + 0.5) / 2.0**32
