@@ -5,40 +5,47 @@ A job that fits a model may be given a path for it. The first run saves the mode
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
+from tablewright.llm.clustering import VaFile, k_means
 from tablewright.llm.core.tables import read_corpus_table
 from tablewright.llm.decontamination import find_contamination
+from tablewright.llm.mixing import plan_mix, source_sizes, with_copies, with_repeating_weights, word_count
 from tablewright.llm.neighbours import VectorIndex
 from tablewright.llm.packing import SequenceFormat, pack_matrices, pack_online, write_matrices
+from tablewright.llm.resampling import ImportanceModel, rank_by_importance
 from tablewright.llm.secrets import SecretModel, scan_secrets, starter_findings
 from tablewright.llm.sharding import assign_shards, shard_of
 from tablewright.llm.similarity import near_duplicate_groups
 from tablewright.llm.tokens import PieceVocabulary, count_tokens, tokenizer_file
 from tablewright.llm.toxicity import THRESHOLD, Lexicon, learn_lexicon, score_toxicity
 from tablewright.llm.url_lists import judge_captures, validity_intervals
+from tablewright.operators.aggregates import with_overall
 from tablewright.sources import files
-from tablewright.sources.scratch import new_folder
+from tablewright.sources.scratch import new_folder, release, stage
 
 __all__ = [
     "benchmark_contamination",
     "capture_verdicts",
     "document_shards",
+    "embedding_clusters",
+    "importance_sample",
     "near_duplicates",
     "nearest_neighbours",
     "packed_token_matrices",
     "secret_scan",
     "sequence_packing",
+    "source_mix",
     "token_counts",
     "toxicity_scores",
 ]
 
-Model = TypeVar("Model", Lexicon, SecretModel, VectorIndex)
+Model = TypeVar("Model", ImportanceModel, Lexicon, SecretModel, VectorIndex)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +155,52 @@ def capture_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_captures(captures, validity_intervals(entries))
 
 
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 40, rounds: int = 5, dimension: int = 64, seed: int = 2
+) -> DataFrame:
+    """Cluster the embeddings by exact k-means in whole numbers, and give each its cluster and squared distance.
+
+    The inertias sum the distances of its cluster and of all, and ``centroid_sha256`` is the digest of its centroid's
+    components, joined with commas.
+    """
+    file = VaFile.build(read_corpus_table(spark, data_dir, "embeddings"), dimension)
+    found = k_means(file, clusters, rounds, seed)
+    release(file.entries)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    summary = with_overall(found.clusters, found.clusters, total=F.sum("inertia"))
+    summary = summary.select("cluster", *named(cluster_inertia="inertia", inertia="total", centroid_sha256=digest))
+    return found.members.join(summary, "cluster").select("vec_id", "cluster", "distance", *summary.columns[1:])
+
+
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Sequence[float] = (3, 1, 2),
+    share: float = 1.5,
+    max_repeats: float = 2.0,
+    seed: int = 0,
+) -> DataFrame:
+    """Mix the sources by weight to 150% of all words, none more than twice, and tell each document's words taken."""
+    texts = read_corpus_table(spark, data_dir, "documents")
+    docs = stage(texts.select("doc_id", "source", word_count("text").alias("size")))
+    plan = plan_mix(with_repeating_weights(source_sizes(docs, "size"), weights), share, max_repeats)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return with_copies(docs, plan, seed=seed).select("doc_id", "size", "source_size", "target", taken)
+
+
+def importance_sample(
+    spark: SparkSession, data_dir: str, percent: int = 5, seed: int = 42, model_path: str | None = None
+) -> DataFrame:
+    """Weigh each document by how much its n-grams resemble the benchmark's, and rank a draw of 5% by that weight."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+
+    def fit() -> ImportanceModel:
+        return ImportanceModel.fit(docs, read_corpus_table(spark, data_dir, "benchmark"))
+
+    ranked = rank_by_importance(docs, _fitted_once(spark, ImportanceModel, model_path, fit), percent, seed=seed)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _fitted_once(spark: SparkSession, kind: type[Model], path: str | None, fit: Callable[[], Model]) -> Model:
     if path is None:
         return fit()
