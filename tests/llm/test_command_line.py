@@ -11,6 +11,7 @@ import pytest
 
 import tablewright
 from tablewright.llm import __main__ as command_line
+from tablewright.llm import jobs
 from tablewright.llm.core.tables import SCHEMAS
 from tablewright.llm.neighbours import VectorIndex
 from tablewright.llm.secrets import SecretModel
@@ -42,6 +43,25 @@ def test_a_job_ships_its_own_code_and_writes_its_result(sample_dir, tmp_path, ou
     assert len(pq.read_table(output_dir)) == len(sample_rows(sample_dir, "documents", "doc_id"))
 
 
+def test_every_job_works_as_the_first_query_of_executors_that_lack_the_package(spark, tmp_path):
+    text, day = "one two three four five six seven eight nine ten", datetime(2025, 1, 1)
+    tables = {
+        "documents": [(1, f"{text} and so on"), (2, f"{text} and so on again")],
+        "benchmark": [(1, "and so")],
+        "labels": [(1, 1, 0)],
+        "embeddings": [(0, [1.0] * 64), (1, [2.0] * 64)],
+        "captures": [("http://b%61d.example", day)],
+        "list_entries": [("spam", "bad.example", "block", day)],
+    }
+    for name, rows in tables.items():
+        frame(spark, rows, SCHEMAS[name], partitions=1).write.parquet(f"{tmp_path}/{name}.parquet")
+    names, script = [*jobs.__all__, "pipeline"], Path(__file__).with_name("fresh_applications.py")
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, script, Path(tablewright.__file__).parents[1], tmp_path, *names]
+    printed = subprocess.run(command, cwd=tmp_path, env=environment, check=True, stdout=subprocess.PIPE, text=True)
+    assert printed.stdout.splitlines() == [f"{name} False True" for name in names]
+
+
 def test_a_given_lexicon_needs_no_labels(spark, run, tmp_path):
     ENGLISH.with_insults({"grxa": 2.0}).save(spark, path := f"{tmp_path}/lexicon.json")
     scores = run("toxicity_scores", "--option", f"lexicon_path={path}", documents=[(1, "Grxa!"), (2, "Hello.")])
