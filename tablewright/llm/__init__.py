@@ -1,4 +1,4 @@
-"""Preparing text corpora for training language models: filtering, deduplication, tokens, packing and search.
+"""Preparing text corpora for training language models: filtering, deduplication, mixing, packing and search.
 
 The operators take any DataFrame and the names of the columns to work on. Unless one says otherwise, it returns every
 input row with its own columns added, and these replace input columns of the same name. ``jobs`` runs them on

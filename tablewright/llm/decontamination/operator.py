@@ -64,7 +64,8 @@ def decontaminate(
     Long texts are searched whole, repeated rows are cut alike, and an empty table gives an empty one.
     """
     name, automata = spare_name(), _ship_automata(items, item_id, item_text, window, automaton_text_bytes)
-    searched, matches = docs.withColumn(name, _matches(docs.sparkSession, text, automata, window, cut_mark)), F.col(name)
+    searched = docs.withColumn(name, _matches(docs.sparkSession, text, automata, window, cut_mark))
+    matches = F.col(name)
     kept = searched.where(matches["n_hit"] <= max_coverage * matches["n_words"])
     return kept.withColumn(text, F.coalesce(matches["cut_text"], F.col(text))).drop(name)
 

@@ -91,7 +91,7 @@ _AS_CREDENTIAL = [
 ]
 _AS_QUOTED_PASSWORD = ['password="{}"\n', '"passphrase": "{}",', "PWD = '{}' "]
 _AS_PASSWORD = [*_AS_QUOTED_PASSWORD, "password: {}\n", "Password: {} ", "DB_PASSWD={}\n", "ftp://me:{}@example.com/"]
-_AS_LABELLED_PROSE = ["key: {} ", "the secret: {}.", "Token: {}, ", "bearer {} ", "pass: {} ", '"key": "{}",', "key={}&"]
+_AFTER_LABEL = ["key: {} ", "the secret: {}.", "Token: {}, ", "bearer {} ", "pass: {} ", '"key": "{}",', "key={}&"]
 _AS_CHECKSUM = ["commit {}\n", "sha256: {} ", 'checksum = "{}"\n', "request_id={} ", '"etag": "{}",', "public_key={}\n"]
 _AS_SETTING = ["name={} ", 'title = "{}"\n', "result = {}(", '"kind": "{}",', "?utm_source={}&page=2", "at 12:{} "]
 _BESIDE_CREDENTIAL = ["user={}&password=", "token=x&page={} ", "password=x\nhost = {}\n"]
@@ -111,7 +111,7 @@ _CASES = [
     (False, _ORDINARY + _PLACEHOLDERS, _AS_SETTING),
     (False, _ORDINARY, _IN_PROSE),
     (False, _PUBLIC_KEYS, _IN_PROSE + _AS_CREDENTIAL[:4] + _AS_SETTING[:2]),
-    (False, _WORDS + _PHRASES, _AS_LABELLED_PROSE),
+    (False, _WORDS + _PHRASES, _AFTER_LABEL),
     (False, _PLACEHOLDERS, _AS_PASSWORD),
     (False, _WORDS + _WEAK_PASSWORDS + _SHORT_CODES, _AS_SETTING + _BESIDE_CREDENTIAL),
 ]

@@ -85,7 +85,7 @@ def test_forgetting_words_and_very_long_words_change_no_id(monkeypatch):
 
 def test_only_a_very_long_word_goes_to_the_slow_encoder(monkeypatch):
     slow, encode = [], encoding.TextEncoder.encode
-    monkeypatch.setattr(encoding.TextEncoder, "encode", lambda self, it: slow.extend(it.to_pylist()) or encode(self, it))
+    monkeypatch.setattr(encoding.TextEncoder, "encode", lambda self, it: slow.extend(it.tolist()) or encode(self, it))
     long = " " + "xy" * 60_000 + "<|endoftext|>"
     texts = ["short words", f"before{long} after", ""]
     assert encoded(texts) == list(map(ids_of, texts)) and slow == [long]

@@ -77,7 +77,8 @@ def plain_score(text):
 
 def test_whole_texts_score_as_a_plain_reading_of_every_sentence(spark):
     generator = random.Random(18)
-    vocabulary = [*ENGLISH.cues, *(it.replace("*", "ic") for it in ENGLISH.insults), *".!?\n" * 4, *words(generator, 60)]
+    insults = [term.replace("*", "ic") for term in ENGLISH.insults]
+    vocabulary = [*ENGLISH.cues, *insults, *".!?\n" * 4, *words(generator, 60)]
     texts = [" ".join(generator.choices(vocabulary, k=generator.randrange(40))).capitalize() for _ in range(500)]
     texts += TOXIC + HARMLESS + ODD_TEXTS
     scored = score_toxicity(frame(spark, list(enumerate(texts))))
