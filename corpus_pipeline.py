@@ -26,6 +26,7 @@ from tablewright.llm.secrets import SecretModel, redact_secrets, starter_finding
 from tablewright.llm.similarity import drop_near_duplicates
 from tablewright.llm.tokens import tokenizer_file
 from tablewright.llm.toxicity import drop_toxic
+from tablewright.sources import files
 from tablewright.sources.scratch import release, stage
 from tablewright.sources.store import TableStore
 
@@ -61,8 +62,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Replace credentials by a mask, anywhere in a text of any length.
 
     Every row stays, repeated ones too, and null and empty texts are unchanged. A null source counts as an empty path.
+    The forest is the one saved as ``secret_model.json`` in the data folder, or else is fitted on the starter findings.
     """
-    model = SecretModel.fit(starter_findings(spark))
+    path = f"{sf_dir}/secret_model.json"
+    model = SecretModel.load(spark, path) if files.exists(spark, path) else SecretModel.fit(starter_findings(spark))
     return _edit_texts(docs, lambda rows: redact_secrets(rows, model, path="source"))
 
 
