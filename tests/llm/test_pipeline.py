@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tablewright.llm.core.tables import SCHEMAS
+from tablewright.llm.secrets import SecretModel
 from tablewright.llm.tokens import tokenizer_file
 from tablewright.sources.scratch import stage
 from tablewright.sources.store import TableStore
@@ -83,6 +84,12 @@ def test_a_whole_run(spark, tmp_path, texts, packed):
     assert_same_rows(corpus_pipeline.run(spark, data_dir).select("doc_id"), packed)
 
 
+def test_a_saved_forest_in_the_data_folder_decides_what_is_masked(spark, tmp_path):
+    SecretModel(trees=[1]).save(spark, f"{tmp_path}/secret_model.json")
+    docs = frame(spark, [(1, "x=1")], SCHEMAS["documents"])
+    assert_same_rows(corpus_pipeline.mask_secrets(spark, docs, str(tmp_path)).select("text"), [("x=[secret]",)])
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, output_dir, monkeypatch):
     data_dir, calls = write_corpus(spark, tmp_path, documents=[(0, "One text."), (1, "You idiot!")]), []
 
