@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 from tablewright.operators.constraints import Constraints, with_broken_rule
 from tablewright.sources.deliveries import apply_unseen
 from tablewright.sources.history import run_once
+from tablewright.sources.layout import replace_keeping_layout
 from tablewright.sources.scratch import release, stage
 from tablewright.sources.store import Draft, TableStore, Version
 
@@ -22,7 +23,7 @@ class SchemaError(ValueError):
 
 
 class NewColumn(NamedTuple):
-    """A column to add, with its type and default in SQL. Rows already stored get ``fill``, or else the default."""
+    """A column to add, with its type and constant default in SQL. Stored rows get ``fill``, or else the default."""
 
     name: str
     data_type: str
@@ -73,9 +74,9 @@ def migrate(
         # One row tries the defaults out, so that one that is not valid SQL is never published.
         draft.with_defaults(table, store.spark.range(1).select()).collect()
         if fills := {column.name: as_expression(column.fill) for column in columns if column.fill is not None}:
-            types, layout = column_types(draft, table, fills), draft.layout(table)
+            types = column_types(draft, table, fills)
             rows = draft.read(table).withColumns({name: value.cast(types[name]) for name, value in fills.items()})
-            draft.replace(table, layout.sorted_within_files(rows), layout)
+            replace_keeping_layout(draft, table, rows)
         if rules:
             column_types(draft, table, [*rules.required, *(name for _, key in rules.keys for name in key)])
             declare_constraints(draft, table, rules)

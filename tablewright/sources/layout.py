@@ -41,6 +41,14 @@ def replace_in_ranges(draft: Draft, name: str, df: DataFrame, layout: Layout, so
     return draft.replace(name, layout.sorted_within_files(ranges), layout)
 
 
+def replace_keeping_layout(draft: Draft, name: str, rows: DataFrame) -> None:
+    """Make ``rows``, derived from a stored table row by row, that table, in the same buckets, folders and order."""
+    if draft.buckets(name):
+        BucketLayout.of(draft, name).replace(draft, name, rows)
+    else:
+        draft.replace(name, draft.layout(name).sorted_within_files(rows), draft.layout(name))
+
+
 def compact(
     draft: Draft, name: str, rows: DataFrame, old_paths: Sequence[str], target_bytes: int = TARGET_FILE_BYTES
 ) -> dict[str, int]:
@@ -56,7 +64,7 @@ def compact(
 
     before = measure(old_paths, "before")
     if draft.buckets(name):
-        BucketLayout.of(draft, name).replace(draft, name, rows)
+        replace_keeping_layout(draft, name, rows)
         return before | measure(draft.folders(name), "after")
     file_count = max(1, math.ceil(before["bytes_before"] / target_bytes))
     if any(layout):
