@@ -16,9 +16,9 @@ from tablewright.plans.students.views import register_grade_functions
 from tablewright.session import get_session
 from tablewright.sources.catalog import publish_tables
 from tablewright.sources.layout import compact
-from tablewright.sources.snapshots import SnapshotError, back_up, restore
+from tablewright.sources.snapshots import SnapshotError, back_up_folder, restore
 from tablewright.sources.store import TableStore, UnknownTableError
-from tablewright.sources.tables import read_stored, table_names
+from tablewright.sources.tables import table_names
 from tablewright.streaming.runner import Pace, RewrittenTableError
 
 
@@ -122,8 +122,7 @@ def _unused(args: argparse.Namespace) -> None:
 
 
 def _back_up(args: argparse.Namespace) -> None:
-    spark = get_session()
-    back_up(spark, {name: read_stored(spark, args.input, name) for name in args.tables}, args.snapshot)
+    back_up_folder(get_session(), args.input, args.tables, args.snapshot)
     print(f"Backed up {', '.join(args.tables)} to {args.snapshot}")
 
 

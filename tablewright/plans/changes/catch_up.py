@@ -13,13 +13,13 @@ from tablewright.plans.changes.rules import WRITABLE, write_replayed
 from tablewright.plans.changes.sync import BATCH_STARTS, batch_number
 from tablewright.session import run_concurrently
 from tablewright.sources.deliveries import TransactionalDelivery, waiting_statements
-from tablewright.sources.history import highest_key, remember_keys
+from tablewright.sources.history import highest_key, last_run, remember_keys, remember_run
 from tablewright.sources.scratch import release
 from tablewright.sources.store import Draft, TableStore, Version
 from tablewright.sources.tables import read_stored, read_table
 
 AUDIT_LOG = "applied_statement"
-_JOB, _LAST_RUN = "catch_up", "last_catch_up_run"
+_JOB = "catch_up"
 # The sender repeats each month's rows this many deliveries later.
 REDELIVERY_LAG = 2
 
@@ -34,14 +34,14 @@ def apply_delivery(store: TableStore, log: DataFrame, run: int | None = None) ->
     Runs are numbered on from the last, unless ``run`` is given.
     """
     stored = store.version()
-    run = stored.notes.get(_LAST_RUN, 0) + 1 if run is None else run
+    run = last_run(stored, "student", _JOB) + 1 if run is None else run
     received = log.withColumn("received_run", F.lit(run).cast("long"))
     with TransactionalDelivery(stored, "student", _JOB, received) as delivery:
         if delivery.has_news:
             students = stored.read("student")
             judged = replay(students, stored.with_defaults("student", delivery.due), "student_id", WRITABLE)
             with store.publish() as draft:
-                draft.notes[_LAST_RUN] = run
+                remember_run(draft, "student", _JOB, run)
                 run_concurrently(
                     store.spark,
                     lambda: write_replayed(draft, students, judged),

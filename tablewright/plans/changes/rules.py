@@ -14,7 +14,7 @@ from tablewright.operators.replay import table_after
 from tablewright.operators.transactions import INSERT, UPDATE
 from tablewright.operators.windows import with_row_number
 from tablewright.plans.university import GPA_IN_RANGE
-from tablewright.sources.history import remember_keys
+from tablewright.sources.history import last_run, remember_keys, remember_run
 from tablewright.sources.rewrites import Step, sharing, write_change
 from tablewright.sources.store import Draft, Version
 
@@ -37,12 +37,12 @@ class Remark(NamedTuple):
 
     def stamped(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Begin the next batch, and mark the remarks of ``rows`` as its own."""
-        draft.notes[self._batch] = draft.notes.get(self._batch, 0) + 1
-        return rows.withColumn(self._batch, F.lit(draft.notes[self._batch]))
+        remember_run(draft, "student", self._batch, number := last_run(draft, "student", self._batch) + 1)
+        return rows.withColumn(self._batch, F.lit(number))
 
     def of_latest_batch(self, version: Version) -> Column:
         """Return the remark, or ``otherwise`` for a row that the latest batch did not come near."""
-        is_current = F.col(self._batch) == version.notes[self._batch]
+        is_current = F.col(self._batch) == last_run(version, "student", self._batch)
         return F.when(is_current, F.col(self.column)).otherwise(self.otherwise).alias(self.column)
 
     @property

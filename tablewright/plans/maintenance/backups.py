@@ -18,7 +18,7 @@ from tablewright.plans.changes.rules import STUDENT_COLUMNS, WRITABLE, change_st
 from tablewright.plans.university import CONSTRAINTS
 from tablewright.sources.rewrites import sharing
 from tablewright.sources.scratch import new_folder
-from tablewright.sources.snapshots import back_up, restore
+from tablewright.sources.snapshots import back_up_folder, restore
 from tablewright.sources.store import TableStore, UnknownTableError
 from tablewright.sources.tables import read_stored, read_table, table_names
 
@@ -51,9 +51,8 @@ def backup_restore_verify(
     The snapshot goes to ``snapshots/<snapshot>`` and the restored tables to ``restored`` in ``output_dir``.
     """
     output_dir = output_dir or new_folder(spark, "backup")
-    tables = {name: read_stored(spark, data_dir, name) for name in CONSTRAINTS}
     snapshot_dir = f"{output_dir}/snapshots/{snapshot}"
-    back_up(spark, tables, snapshot_dir)
+    tables = back_up_folder(spark, data_dir, CONSTRAINTS, snapshot_dir)
     restored = restore(spark, snapshot_dir, f"{output_dir}/restored")
     return stack_labelled("table_name", {name: verify_copy(tables[name], restored.read(name)) for name in tables})
 
@@ -65,7 +64,7 @@ def back_up_and_prove(
 
     Fails unless the restored tables have the counts and checksums of the originals and keep all their constraints.
     """
-    back_up(spark, {name: read_stored(spark, data_dir, name) for name in constraints}, f"{backup_dir}/snapshot")
+    back_up_folder(spark, data_dir, constraints, f"{backup_dir}/snapshot")
     restored = restore(spark, f"{backup_dir}/snapshot", f"{backup_dir}/restored")
     tables = {name: restored.read(name) for name in constraints}
     counts = {name: count_violations(tables[name], rules, tables) for name, rules in constraints.items()}
@@ -122,8 +121,7 @@ def backup_drift_report(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     store = TableStore(spark, output_dir)
     snapshot_dir, live_dir, restored_dir = (f"{store.folder}/{name}" for name in ("snapshot", "live", "restored"))
-    tables = {name: read_stored(spark, data_dir, name) for name in ("department", "course", "student")}
-    back_up(spark, tables, snapshot_dir)
+    tables = back_up_folder(spark, data_dir, ("department", "course", "student"), snapshot_dir)
     log = read_table(spark, data_dir, "student_change").select("seq", "op", *STUDENT_COLUMNS)
     with TableStore(spark, live_dir).publish() as draft:
         draft.drop("student")

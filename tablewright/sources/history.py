@@ -1,4 +1,4 @@
-"""What an output folder remembers between runs: the batches applied to a table, and the highest key it ever held."""
+"""What an output folder remembers about a table between runs: what was applied to it, and the keys it ever held."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ from tablewright.session import run_concurrently
 from tablewright.sources.store import Draft, TableStore, Version
 
 Note = TypeVar("Note")
-_BATCHES, _STEPS, _COMPANIONS, _KEYS = "applied_batches", "applied_steps", "companions", "highest_keys"
+_APPLIED = _BATCHES, _STEPS, _COMPANIONS = "applied_batches", "applied_steps", "companions"
+_RUNS, _KEYS = "last_runs", "highest_keys"
 
 
 def apply_once(store: TableStore, table: str, job: str, batch: DataFrame, change: Callable[[Draft], object]) -> Version:
@@ -53,12 +54,36 @@ def remember_companion(draft: Draft, table: str, *names: str) -> None:
     draft.notes.setdefault(_COMPANIONS, {}).setdefault(table, {}).update(dict.fromkeys(names, True))
 
 
+def companions_of(version: Version, table: str) -> list[str]:
+    """Name the tables that record what has been applied to ``table``."""
+    return list(version.notes.get(_COMPANIONS, {}).get(table, ()))
+
+
 def forget_batches(draft: Draft, table: str) -> None:
     """Let the batches, steps and log rows of a table that has been rebuilt be applied to it again."""
-    for kind in (_BATCHES, _STEPS):
-        draft.notes.get(kind, {}).pop(table, None)
-    for name in draft.notes.get(_COMPANIONS, {}).pop(table, ()):
+    for name in companions_of(draft, table):
         draft.drop(name)
+    for kind in _APPLIED:
+        draft.notes.get(kind, {}).pop(table, None)
+
+
+def copy_history(source: Version, draft: Draft, table: str) -> None:
+    """Let the copy of a table go on where its source stands. Keys that either of them has used stay used."""
+    keys = [key for version in (source, draft) if (key := highest_key(version, table)) is not None]
+    for kind in (*_APPLIED, _RUNS):
+        if table in source.notes.get(kind, {}):
+            draft.notes.setdefault(kind, {})[table] = source.notes[kind][table]
+    draft.notes.setdefault(_KEYS, {})[table] = max(keys, default=None)
+
+
+def last_run(version: Version, table: str, job: str) -> int:
+    """Return the number of a job's latest run on a table, 0 before the first."""
+    return version.notes.get(_RUNS, {}).get(table, {}).get(job, 0)
+
+
+def remember_run(draft: Draft, table: str, job: str, number: int) -> None:
+    """Note the number of the run that writes this version."""
+    draft.notes.setdefault(_RUNS, {}).setdefault(table, {})[job] = number
 
 
 def highest_key(version: Version, table: str) -> int | None:

@@ -1,39 +1,59 @@
 """Text snapshots of a set of tables, and their verified restore.
 
 A snapshot is a store of JSON Lines files, which keep null, empty text and every special character apart.
-Its manifest is written last and holds each table's schema, row count and checksum.
+Its manifest is written last and holds each table's schema, row count and checksum. Defaults, constraints and the
+record of what has been applied go with a table, so that its restored copy takes up the log where it left off.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tablewright.operators.compare import fingerprint
 from tablewright.session import for_each_concurrently
+from tablewright.sources.history import companions_of, copy_history, forget_batches
 from tablewright.sources.store import Draft, TableStore, Version
+from tablewright.sources.tables import read_current
 
 
 class SnapshotError(RuntimeError):
     """A snapshot is unfinished, or its files no longer hold what was written."""
 
 
-def _write_all(spark: SparkSession, draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, dict]:
-    """Write the tables, and return the fingerprints taken on the way."""
+def _write_all(draft: Draft, tables: Mapping[str, DataFrame], source: Version | None) -> dict[str, dict]:
+    """Write the tables with their properties and history, and return the fingerprints taken on the way."""
 
     def write(name: str) -> dict:
         observation = Observation()
         draft.replace(name, tables[name].observe(observation, *fingerprint(tables[name])))
+        if source:
+            draft.declare(name, **source.properties(name))
+            copy_history(source, draft, name)
         return observation.get
 
-    return for_each_concurrently(spark, tables, write)
+    for name in tables:
+        forget_batches(draft, name)
+        draft.drop(name)
+    return for_each_concurrently(draft.spark, tables, write)
 
 
-def back_up(spark: SparkSession, tables: Mapping[str, DataFrame], snapshot_dir: str) -> None:
-    """Write the tables as text into a snapshot folder."""
+def back_up(
+    spark: SparkSession, tables: Mapping[str, DataFrame], snapshot_dir: str, source: Version | None = None
+) -> None:
+    """Write the tables as text into a snapshot folder, with what their ``source`` version knows about them."""
     with TableStore(spark, snapshot_dir, "json").publish() as draft:
-        draft.notes["fingerprints"] = _write_all(spark, draft, tables)
+        draft.notes["fingerprints"] = _write_all(draft, tables, source)
+
+
+def back_up_folder(spark: SparkSession, data_dir: str, names: Iterable[str], snapshot_dir: str) -> dict[str, DataFrame]:
+    """Back up tables of a data folder, all from one version, and return them."""
+    source = TableStore(spark, data_dir).version()
+    tables = {name: read_current(source, data_dir, name) for name in names}
+    companions = {companion: source.read(companion) for name in tables for companion in companions_of(source, name)}
+    back_up(spark, tables | companions, snapshot_dir, source)
+    return tables
 
 
 def restore(spark: SparkSession, snapshot_dir: str, target_dir: str | None = None) -> Version:
@@ -44,7 +64,7 @@ def restore(spark: SparkSession, snapshot_dir: str, target_dir: str | None = Non
         raise SnapshotError(f"{snapshot_dir} holds no finished snapshot")
     target = TableStore(spark, target_dir)
     with target.publish() as draft:
-        found = _write_all(spark, draft, {name: snapshot.read(name) for name in expected})
+        found = _write_all(draft, {name: snapshot.read(name) for name in expected}, snapshot)
         damaged = sorted(name for name in expected if found[name] != expected[name])
         if damaged:
             raise SnapshotError(f"Row count or checksum differs in {', '.join(damaged)}")

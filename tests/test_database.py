@@ -11,12 +11,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tablewright.cli import main
-from tablewright.database import NewColumn, delete_rows, load_batch, migrate, reopen, update_rows
+from tablewright.database import NewColumn, declared_constraints, delete_rows, load_batch, migrate, reopen, update_rows
 from tablewright.database.schema import SchemaError
 from tablewright.operators.constraints import ConstraintError, Constraints, ForeignKey
 from tablewright.plans import changes, departments, enrollments
 from tablewright.plans.enrollments.corrections import correct_enrollments
 from tablewright.plans.maintenance.reporting import publish_reporting_database, report_departments
+from tablewright.sources.snapshots import back_up_folder, restore
 from tablewright.sources.store import Layout, TableStore
 from tablewright.sources.tables import read_table
 from tests.support.compare import assert_same_rows, plan_of, rows_of
@@ -95,6 +96,11 @@ def test_a_later_load_learns_defaults_and_keys_from_the_folder(spark, store, tmp
     refusals = [(1, "primary_key"), (3, "unique"), (4, "not_null")]
     assert_same_rows(later.read("item_quarantine").select("seq", "broken_rule"), refusals)
     assert set(files) < set(later.read("item").inputFiles())
+    back_up_folder(spark, store.folder, ["item"], f"{tmp_path}/snapshot")
+    restored = restore(spark, f"{tmp_path}/snapshot")
+    assert_same_rows(restored.read("item"), later.read("item"))
+    assert list(restored.defaults("item")) == ["state"]
+    assert declared_constraints(restored, "item") == Constraints("id", unique=(("price",),))
 
 
 def test_a_faulty_migration_is_not_published(store):

@@ -11,6 +11,7 @@ from tablewright.operators.ranges import BLOCK_BITS, RANGES, numbers_within, wit
 from tablewright.plans import changes, maintenance
 from tablewright.plans.changes.catch_up import AUDIT_LOG, apply_delivery
 from tablewright.sources.deliveries import received_ranges, waiting_statements
+from tablewright.sources.snapshots import back_up_folder, restore
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import read_table
 from tablewright.streaming.runner import Pace
@@ -121,6 +122,18 @@ def test_a_reloaded_table_takes_its_log_anew(spark, delivery, output_dir):
         assert_same_rows(changes.student_insert_ignore(spark, folder, output_dir).select("email"), zip("ab"))
 
 
+def test_a_restored_backup_takes_up_the_log_where_it_stood(spark, delivery, tmp_path, output_dir):
+    log = [row(1, "DELETE"), row(2, "COMMIT"), row(3, "INSERT", 2, first_name="Back"), row(4, "COMMIT", 2)]
+    assert_same_rows(changes.student_log_delivery(spark, delivery(*log[:3]), output_dir).select("txn_id"), [(2,)])
+    back_up_folder(spark, output_dir, ["student", AUDIT_LOG], snapshot_dir := str(tmp_path / "snapshot"))
+    changes.student_log_delivery(spark, delivery(log[3]), output_dir)
+    assert restore(spark, snapshot_dir, output_dir).read("student").isEmpty()
+    assert changes.student_log_delivery(spark, delivery(*log[:2], log[3]), output_dir).isEmpty()
+    store = TableStore(spark, output_dir)
+    assert_same_rows(store.read("student").select("first_name"), [("Back",)])
+    assert_same_rows(store.read(AUDIT_LOG).select("seq", "received_run", "applied_run"), [(1, 1, 1), (3, 1, 2)])
+
+
 def test_the_state_of_the_ingest_stream_grows_with_the_gaps_and_knows_a_very_late_copy(spark, tmp_path, output_dir):
     log, store = [row(seq, "UPDATE" if seq % 3 else "INSERT") for seq in range(3000)], TableStore(spark, output_dir)
     write_table(tmp_path, "department", [ARTS])
