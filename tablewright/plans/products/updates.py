@@ -9,9 +9,10 @@ from tablewright.functions import documents
 from tablewright.functions.columns import is_true
 from tablewright.functions.numeric import truncated_quotient
 from tablewright.operators.compare import changes_between
-from tablewright.operators.merge import update_where
+from tablewright.operators.merge import update_where, with_defaults
 from tablewright.operators.reshape import report
 from tablewright.sources.history import apply_once
+from tablewright.sources.rewrites import write_change
 from tablewright.sources.store import Draft, TableStore
 from tablewright.sources.tables import read_current, read_table
 
@@ -30,20 +31,30 @@ def update_prices_and_stock(products: DataFrame) -> DataFrame:
     return update_where(products, is_mouse & ~is_short, stock_qty=stock - MICE_WITHDRAWN)
 
 
+def _changing(products: DataFrame) -> DataFrame:
+    """Keep the products to which the updates make a difference."""
+    state = F.struct("price_cents", "stock_qty", "is_active", is_true(F.col("stock_refused")))
+    before = with_defaults(products, stock_refused=F.lit(False)).withColumn("_before", state)
+    return update_prices_and_stock(before).where(F.col("_before") != state)
+
+
 def product_price_stock_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, occasion: str = "first"
 ) -> DataFrame:
     """Raise laptop prices, deactivate sold-out products, then withdraw mice from stock where there are enough.
 
-    An output folder is updated once per ``occasion``, so a rerun raises no price twice.
+    An output folder is updated once per ``occasion``, so a rerun raises no price twice. Of its stored products, only
+    the files in which one changes are rewritten.
     """
 
     def change(draft: Draft) -> None:
-        draft.replace("shop_product", update_prices_and_stock(read_current(draft, data_dir, "shop_product")))
+        products = read_current(draft, data_dir, "shop_product")
+        write_change(draft, "shop_product", products, _changing, update_prices_and_stock)
 
     order = spark.range(1).select(F.lit(occasion).alias("occasion"))
     written = apply_once(TableStore(spark, output_dir), "shop_product", "update", order, change).read("shop_product")
-    return written.select("product_id", "category", "price_cents", "stock_qty", "is_active", "stock_refused")
+    refused = is_true(F.col("stock_refused")).alias("stock_refused")
+    return written.select("product_id", "category", "price_cents", "stock_qty", "is_active", refused)
 
 
 def product_update_preview(spark: SparkSession, data_dir: str) -> DataFrame:

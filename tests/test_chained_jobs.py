@@ -130,6 +130,16 @@ def test_product_updates_build_on_the_loaded_table_and_on_each_other(spark, tmp_
     assert_same_rows(stored, [(1210, '{"ram":64,"warranty":"3 years"}')])
 
 
+def test_a_price_rise_rewrites_only_the_file_with_the_laptop(spark, tmp_path, output_dir):
+    rows = [{"product_id": key, "price_cents": 100, "is_active": True} for key in range(40)]
+    raw = write_tables(tmp_path / "raw", shop_product=[rows[0] | {"category": "Laptop"}, *rows[1:]])
+    store = TableStore(spark, output_dir)
+    files = store.replace("shop_product", read_table(spark, raw, "shop_product").repartition(4)).inputFiles()
+    result = products.product_price_stock_update(spark, raw, output_dir)
+    assert_same_rows(result.select("price_cents", "stock_refused"), [(110, False)] + [(100, False)] * 39)
+    assert len(set(files) - set(store.read("shop_product").inputFiles())) == 1
+
+
 def test_a_second_batch_of_transfers_opens_with_the_balances_of_the_first(spark, tmp_path, output_dir):
     customers = [{"customer_id": 1, "balance_cents": 10}, {"customer_id": 2, "balance_cents": 0}]
     for number, (key, amount) in enumerate([(1, 7), (2, 7), (3, 3), (1, 7)]):
