@@ -74,8 +74,8 @@ def _cost(size: Column) -> Column:
 def _families(members: DataFrame) -> DataFrame:
     """Give each neighbourhood its ``size`` and its ``family``: the one that is the largest of most of its members."""
     sized = members.join(per_key(members, "leader", size=F.count("*")), "leader")
-    homes = per_key(sized, "key", home=F.max(F.struct("size", "leader")))
-    votes = members.join(homes, "key").groupBy("leader", "home").count()
+    home = F.max(F.struct("size", "leader")).over(Window.partitionBy("key"))
+    votes = sized.withColumn("home", home).groupBy("leader", "home").count()
     return per_key(votes, "leader", size=F.sum("count"), family=F.max(F.struct("count", "home"))["home"]["leader"])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
+from tablewright.llm.core.filters import split_by_keys
 from tablewright.llm.core.tables import text_digest
 from tablewright.llm.core.workers import spare_name, text_udf, with_fields
 from tablewright.llm.similarity.candidates import neighbourhoods, profile, text_key
@@ -69,12 +70,13 @@ def drop_near_duplicates(
     verdicts, measured = stage_and_measure(affected, repeated=F.count_if("stays"))
     known_id, digest, stays = helpers = [spare_name() for _ in verdicts.columns]
     is_same = F.col(doc_id).eqNullSafe(F.col(known_id)) & (text_digest(text) == F.col(digest))
-    judged = docs.join(verdicts.toDF(*helpers), is_same, "left")
+    suspects, others = split_by_keys(docs, doc_id, verdicts.select("doc_id"))
+    judged = suspects.join(verdicts.toDF(*helpers), is_same, "left")
     kept = judged.where(F.isnull(stays))
     if measured["repeated"]:
         any_one = judged.where(stays).groupBy(digest).agg(F.first(F.struct("*")).alias("row"))
         kept = kept.union(any_one.select("row.*"))
-    return kept.drop(*helpers)
+    return others.union(kept.drop(*helpers))
 
 
 def _node() -> Column:
@@ -91,8 +93,9 @@ def _find_links(
     That last join goes by id as well, so a much-copied text is no hot key in it.
     """
     spark = docs.sparkSession
-    texts = docs.select(*named(doc_id=doc_id, text=text, key=text_key(text)))
-    profiles = with_fields(texts.withColumn("digest", text_digest("text")), profile(spark, "text", similarity))
+    texts = docs.select(*named(doc_id=doc_id, text=text))
+    keyed = texts.withColumns({"key": text_key("text"), "digest": text_digest("text")})
+    profiles = with_fields(keyed, profile(spark, "text", similarity))
     rows, measured = stage_and_measure(profiles.drop("text"), shingles=F.sum("n_shingles"))
     candidates = neighbourhoods(texts, rows, measured["shingles"] or 0, similarity)
 
@@ -102,7 +105,8 @@ def _find_links(
     leaders = per_key(candidates, "key", leaders=F.sort_array(F.collect_list("leader")))
     first_copies = per_key(rows, "digest", wanted_key=F.min("key"), wanted_id=F.min("doc_id")).drop("digest")
     wanted = stage(first_copies.join(leaders.withColumnRenamed("key", "wanted_key"), "wanted_key"))
-    fetched = texts.join(wanted, F.expr("key = wanted_key AND doc_id <=> wanted_id"))
+    likely, _ = split_by_keys(texts, "doc_id", wanted.select("wanted_id"))
+    fetched = likely.join(wanted, (text_key("text") == F.col("wanted_key")) & F.equal_null("doc_id", "wanted_id"))
     distinct = fetched.groupBy("text", "leaders").agg(F.min("doc_id").alias("doc_id"))
     shingles = text_udf(spark, shingle, pa.list_(pa.int64()))("text")
     described = distinct.withColumns({"digest": text_digest("text"), "shingles": shingles})

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tablewright.llm import jobs
+from tablewright.llm.core import filters
 from tablewright.llm.similarity import (
     Similarity,
     candidates,
@@ -20,7 +21,7 @@ from tablewright.llm.similarity import (
 from tablewright.llm.similarity.partenum import PartEnum
 from tablewright.llm.similarity.shingles import ShingleSets
 from tests.llm.support import ASCII_LOWER, ODD_TEXTS, frame, prose, sample_rows, words
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 
 
 def shingles_of(text):
@@ -158,6 +159,16 @@ def test_nested_neighbourhoods_are_merged_and_those_that_merely_touch_are_not(sp
     assert_same_rows(merged, grid + [(key, 2019) for key in range(2000, 2020)])
 
 
+@pytest.mark.parametrize("bitmap_words, most_passing", [(filters.BITMAP_WORDS, 101), (1, 1000)])
+def test_the_bitmap_passes_every_wanted_row_however_full_it_is(spark, monkeypatch, bitmap_words, most_passing):
+    monkeypatch.setattr(filters, "BITMAP_WORDS", bitmap_words)
+    docs = frame(spark, [(key or None, "x") for key in range(1000)])
+    wanted = docs.where("coalesce(doc_id, 0) % 10 = 0")
+    likely, others = map(rows_of, filters.split_by_keys(docs, "doc_id", wanted.select("doc_id")))
+    assert set(rows_of(wanted)) <= set(likely) and len(likely) <= most_passing
+    assert_same_rows(likely + others, docs)
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text = prose(random.Random(4), 100)
     kept = [(3, text + " end", "a", 1), (6, "twice", "b", 2), (7, None, "c", 3), (8, "", None, 4), (9, "", "e", 5)]
