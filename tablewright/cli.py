@@ -150,7 +150,7 @@ def _add_table_commands(add_parser: Callable[..., argparse.ArgumentParser]) -> N
 
     updating = on_table("update", _update, "change some rows of a stored table, rewriting only their files")
     deleting = on_table("delete", _delete, "delete some rows of a stored table, rewriting only their files")
-    migrating = on_table("migrate", _migrate, "add columns to a stored table, or declare its constraints")
+    migrating = on_table("migrate", _migrate, "add columns and constraints to a stored table")
     for parser in (updating, deleting, migrating):
         parser.add_argument("--step", required=True, help="a name under which this change is applied only once")
     for parser in (updating, deleting):

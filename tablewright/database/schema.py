@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tablewright.operators.constraints import Constraints, with_broken_rule
+from tablewright.operators.constraints import Constraints, with_broken_row_rule, with_broken_rule
+from tablewright.operators.merge import with_defaults
 from tablewright.sources.deliveries import apply_unseen
 from tablewright.sources.history import run_once
 from tablewright.sources.layout import replace_keeping_layout
@@ -45,7 +46,7 @@ def column_types(version: Version, table: str, columns: Iterable[str]) -> dict[s
 
 
 def declare_constraints(draft: Draft, table: str, rules: Constraints) -> None:
-    """Keep rules with a table. They bind later loads and edits; the rows already there are not checked."""
+    """Make these all of a table's rules. They bind later loads and edits; the rows already there are not checked."""
     draft.declare(table, constraints=asdict(rules))
 
 
@@ -63,15 +64,15 @@ def stored_parents(version: Version, rules: Constraints) -> dict[str, DataFrame]
 def migrate(
     store: TableStore, table: str, step: str, columns: Sequence[NewColumn] = (), rules: Constraints | None = None
 ) -> None:
-    """Add columns to a stored table and set its constraints, in one version and once per ``step`` name.
+    """Add columns and constraints to a stored table, in one version and once per ``step`` name.
 
     No file is rewritten unless a column has a ``fill``. A column that is there already keeps its type and default.
+    Defaults and rules are tried out first, so none that Spark cannot evaluate is ever published.
     """
 
     def change(draft: Draft) -> None:
         for column in columns:
             draft.add_column(table, column.name, DataType.fromDDL(column.data_type), column.default)
-        # One row tries the defaults out, so that one that is not valid SQL is never published.
         draft.with_defaults(table, store.spark.range(1).select()).collect()
         if fills := {column.name: as_expression(column.fill) for column in columns if column.fill is not None}:
             types = column_types(draft, table, fills)
@@ -79,7 +80,8 @@ def migrate(
             replace_keeping_layout(draft, table, rows)
         if rules:
             column_types(draft, table, [*rules.required, *(name for _, key in rules.keys for name in key)])
-            declare_constraints(draft, table, rules)
+            with_broken_row_rule(draft.read(table), rules, stored_parents(draft, rules))
+            declare_constraints(draft, table, (declared_constraints(draft, table) or rules).together_with(rules))
 
     run_once(store, table, step, change)
 
@@ -95,14 +97,16 @@ def load_batch(store: TableStore, table: str, rows: DataFrame, feed: str = "load
 
     def change(draft: Draft, unseen: DataFrame) -> None:
         stored, given = draft.read(table), draft.with_defaults(table, unseen.dropDuplicates(["seq"]))
-        values = {it.name: (given[it.name] if it.name in given.columns else F.lit(None)) for it in stored.schema}
-        batch = stage(given.select("seq", *[values[it.name].cast(it.dataType).alias(it.name) for it in stored.schema]))
+        complete = with_defaults(given, **dict.fromkeys(stored.columns, F.lit(None)))
+        details = [] if "seq" in stored.columns else ["seq"]
+        batch = stage(complete.select(*[F.col(it.name).cast(it.dataType) for it in stored.schema], *details))
         judged = with_broken_rule(batch, rules, stored_parents(draft, rules), stored, order_by="seq")
-        draft.route(table, judged, "broken_rule", "seq", append=True)
+        draft.route(table, judged, "broken_rule", *details, append=True)
         release(batch)
 
     current = store.version()
     column_types(current, table, rows.drop("seq").columns)
     if not (rules := declared_constraints(current, table)):
         raise SchemaError(f"Table {table} has no constraints yet; declare at least its primary key")
-    return apply_unseen(store, table, feed, rows.withColumn("seq", F.col("seq").cast("long")), change)
+    seq = F.coalesce(F.col("seq").cast("long"), F.raise_error("Every row of a batch needs a seq"))
+    return apply_unseen(store, table, feed, rows.withColumn("seq", seq), change)

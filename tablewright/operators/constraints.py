@@ -52,6 +52,17 @@ class Constraints:
         required, checks = tuple(saved["required"]), tuple(saved["checks"])
         return cls(saved["primary_key"], required, checks, links, tuple(map(tuple, saved["unique"])))
 
+    def together_with(self, other: Constraints) -> Constraints:
+        """Add another's rules to these. If its primary key differs, that becomes a unique, required column."""
+        second_key = () if other.primary_key == self.primary_key else (other.primary_key,)
+        kinds = [
+            self.required + other.required + second_key,
+            self.checks + other.checks,
+            self.foreign_keys + other.foreign_keys,
+            filter(None, (*self.unique, *other.unique, second_key)),
+        ]
+        return Constraints(self.primary_key, *(tuple(dict.fromkeys(rules)) for rules in kinds))
+
     @property
     def keys(self) -> list[tuple[str, Key]]:
         """List all keys that no two rows may share, the primary one first, each with its kind of rule."""

@@ -31,7 +31,7 @@ def delete_where(table: DataFrame, condition: Column) -> DataFrame:
     return table.where(~is_true(condition))
 
 
-def with_defaults(df: DataFrame, **defaults: Column) -> DataFrame:
+def with_defaults(df: DataFrame, /, **defaults: Column) -> DataFrame:
     """Add the columns that ``df`` lacks. Columns that it has keep their values, nulls included."""
     return df.withColumns({name: value for name, value in defaults.items() if name not in df.columns})
 

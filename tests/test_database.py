@@ -17,6 +17,7 @@ from tablewright.operators.constraints import ConstraintError, Constraints, Fore
 from tablewright.plans import changes, departments, enrollments
 from tablewright.plans.enrollments.corrections import correct_enrollments
 from tablewright.plans.maintenance.reporting import publish_reporting_database, report_departments
+from tablewright.sources.layout import BucketLayout
 from tablewright.sources.snapshots import back_up_folder, restore
 from tablewright.sources.store import Layout, TableStore
 from tablewright.sources.tables import read_table
@@ -66,7 +67,8 @@ def test_a_row_of_a_partitioned_table_can_move_to_another_folder(spark, store):
 
 def test_edits_that_would_break_a_declared_rule_change_nothing(spark, store):
     store.replace("sale", spark.range(1).selectExpr("id AS sale_id", "5L AS item_id"))
-    migrate(store, "item", "rules", rules=Constraints("id", checks=("price >= 0",), unique=(("price",),)))
+    migrate(store, "item", "check", rules=Constraints("id", checks=("price >= 0",)))
+    migrate(store, "item", "key", rules=Constraints("id", unique=(("price",),)))
     migrate(store, "sale", "rules", rules=Constraints("sale_id", foreign_keys=(ForeignKey("item_id", "item", "id"),)))
     number = store.latest_number()
     faults = {"check": {"price": "-1"}, "unique": {"price": "390"}, "primary_key": {"id": "6"}, "refers": {"id": "77"}}
@@ -103,9 +105,21 @@ def test_a_later_load_learns_defaults_and_keys_from_the_folder(spark, store, tmp
     assert declared_constraints(restored, "item") == Constraints("id", unique=(("price",),))
 
 
+def test_a_batch_needs_declared_keys_and_a_seq_in_every_row(spark, store):
+    rows = spark.sql("VALUES (1, 50), (NULL, 51) AS rows(seq, id)")
+    with pytest.raises(SchemaError, match="no constraints"):
+        load_batch(store, "item", rows)
+    migrate(store, "item", "key", rules=Constraints("id"))
+    with pytest.raises(Exception, match="needs a seq"):
+        load_batch(store, "item", rows)
+    assert store.read("item").count() == 40
+
+
 def test_a_faulty_migration_is_not_published(store):
     with pytest.raises(AnalysisException):
         migrate(store, "item", "v2", [NewColumn("state", "string", "unquoted")])
+    with pytest.raises(AnalysisException):
+        migrate(store, "item", "v2", rules=Constraints("id", checks=("cost > 0",)))
     with pytest.raises(SchemaError, match="no column code"):
         migrate(store, "item", "v2", rules=Constraints("code"))
     assert store.latest_number() == 1
@@ -181,6 +195,16 @@ def test_a_reopened_database_joins_in_place_and_shows_its_statistics(spark, samp
     assert estimated_rows("SELECT DISTINCT course_id FROM reopened.enrollment") == pytest.approx(distinct, rel=0.15)
 
 
+def test_a_bucketed_table_keeps_its_buckets_when_compacted_and_refuses_edits(spark, store):
+    with store.publish() as draft:
+        BucketLayout("id", 3, {7: 2}).replace(draft, "item", draft.read("item"))
+    with pytest.raises(ValueError, match="bucketed"):
+        delete_rows(store, "item", "try", "id = 1")
+    main(["compact", "--store", store.folder, "item"])
+    assert BucketLayout.of(reopen(spark, store.folder, "compacted"), "item") == BucketLayout("id", 3, {7: 2})
+    assert_same_rows(spark.sql("SELECT DISTINCT id, is_hot FROM compacted.item WHERE id IN (6, 7)"), [(6, 0), (7, 1)])
+
+
 def test_sql_calls_the_department_routine_for_any_one_department(spark, sample_dir, reporting_dir):
     reopen(spark, reporting_dir, "reopened", statistics=False)
     figures = ["dept_id", "dept_name", "students", "avg_gpa", "min_gpa", "max_gpa"]
