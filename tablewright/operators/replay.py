@@ -25,13 +25,15 @@ from tablewright.operators.components import roots_of
 from tablewright.operators.joins import union_all, with_parent_flag
 from tablewright.operators.merge import last_per_key
 from tablewright.operators.transactions import DELETE, INSERT, UPDATE
-from tablewright.operators.windows import Running, SlicedWindow, running_max, running_sum
+from tablewright.operators.windows import Running, SlicedWindow, running_max, running_sum, with_row_number
 from tablewright.sources.scratch import release, stage, stage_and_count, stage_and_measure
 
 NO_ROW = "no_row"
 MISSING_KEY = "missing_key"
 DUPLICATE_KEY = "duplicate_key"
 DROP_TOO_LARGE = "drop_too_large"
+# A task follows at most this many statements of one chain at a time.
+CHAIN_STATEMENTS = 2**20
 
 
 @dataclass(frozen=True)
@@ -200,15 +202,35 @@ def _lane_replayer() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
 def _replay_connected_groups(stored: DataFrame, contested: DataFrame, key: str, unique: str) -> DataFrame:
     """Return the ``seq`` of the inserts that find their value taken, by following each chain once, in order.
 
-    Values that some key claims one after another share a lane with all their claimants. Lanes run in parallel.
+    Values that some key claims one after another share a lane with all their claimants. Lanes run in parallel, and a
+    long one a stretch at a time, each starting from the table that the last one left.
     """
     rows = union_all([contested, stored.withColumn("op", F.lit(INSERT))])
     claims = rows.where((F.col("op") == INSERT) & F.isnotnull(unique)).select(key, F.xxhash64(unique).alias("node"))
     lowest = stage(claims.groupBy(key).agg(F.min("node").alias("other")))
     roots = roots_of(stage(claims.join(lowest, key).where("node != other").select("node", "other").distinct()))
     lanes = lowest.toDF(key, "node").join(roots, "node", "left").select(key, F.coalesce("root", "node").alias("lane"))
-    in_lanes = rows.join(lanes, key).select("lane", "seq", "op", key, unique).repartition("lane")
-    return in_lanes.sortWithinPartitions("lane", "seq").mapInArrow(_lane_replayer(), rows.select("seq").schema)
+    in_lanes = stage(contested.distinct().join(lanes, key))
+    placed, measured = stage_and_measure(with_row_number(in_lanes, "place", ["seq"], ["lane"]), longest=F.max("place"))
+    refused = []
+    for start in range(0, measured["longest"], CHAIN_STATEMENTS):
+        stretch = placed.where(F.col("place").between(start + 1, start + CHAIN_STATEMENTS))
+        refused.append(stage(_replay_stretch(stored, stretch, key, unique)))
+        if start + CHAIN_STATEMENTS < measured["longest"]:
+            allowed = stretch.join(refused[-1], "seq", "left_anti").select(contested.columns)
+            stored = stage(table_after(stored, replay(stored, allowed, key, writable=()), key))
+    release(in_lanes, placed)
+    return union_all(refused)
+
+
+def _replay_stretch(stored: DataFrame, stretch: DataFrame, key: str, unique: str) -> DataFrame:
+    """Open each lane with the stored rows that its statements name, and with one other holder of each wanted value."""
+    keys = stretch.select("lane", key).distinct()
+    values = stretch.where(F.col("op") == INSERT).select("lane", unique).distinct()
+    others = stored.join(keys, key, "left_anti").groupBy(unique).agg(F.min(key).alias(key)).join(values, unique)
+    holders = union_all([stored.join(keys, key), others]).withColumn("op", F.lit(INSERT))
+    in_lanes = union_all([stretch, holders]).select("lane", "seq", "op", key, unique).repartition("lane")
+    return in_lanes.sortWithinPartitions("lane", "seq").mapInArrow(_lane_replayer(), in_lanes.select("seq").schema)
 
 
 def refuse_taken_values(table: DataFrame, statements: DataFrame, key: str, unique: str, reason: str) -> DataFrame:
@@ -235,6 +257,6 @@ def refuse_taken_values(table: DataFrame, statements: DataFrame, key: str, uniqu
         )
         release(judged, *superseded)
         if counts["wrong"] > wrong / 2:
-            return refusing(statements, stage(_replay_connected_groups(stored, contested, key, unique)))
+            return refusing(statements, _replay_connected_groups(stored, contested, key, unique))
         refused, wrong, superseded = compared.where("found").select("seq"), counts["wrong"], [compared]
     return refusing(statements, refused)

@@ -102,8 +102,9 @@ def tangled():
     ] + handed_on()
 
 
-@pytest.mark.parametrize("statements", [handed_on, tangled])
-def test_contested_emails_take_few_passes_however_long_their_chains(spark, tmp_path, monkeypatch, statements):
+@pytest.mark.parametrize("statements, stretch", [(handed_on, replay.CHAIN_STATEMENTS), (tangled, 2500)])
+def test_contested_emails_take_few_passes_however_long_their_chains(spark, tmp_path, monkeypatch, statements, stretch):
+    monkeypatch.setattr(replay, "CHAIN_STATEMENTS", stretch)
     data_dir = write_tables(
         tmp_path,
         department=[{"dept_id": 1, "dept_name": "Arts"}],
