@@ -34,24 +34,42 @@ def apply_delivery(store: TableStore, log: DataFrame, run: int | None = None) ->
     Runs are numbered on from the last, unless ``run`` is given.
     """
     stored = store.version()
-    run = last_run(stored, "student", _JOB) + 1 if run is None else run
-    received = log.withColumn("received_run", F.lit(run).cast("long"))
-    with TransactionalDelivery(stored, "student", _JOB, received) as delivery:
+    run = _next_run(stored) if run is None else run
+    with _receive(stored, log, run) as delivery:
         if delivery.has_news:
-            students = stored.read("student")
-            judged = replay(students, stored.with_defaults("student", delivery.due), "student_id", WRITABLE)
             with store.publish() as draft:
-                remember_run(draft, "student", _JOB, run)
-                run_concurrently(
-                    store.spark,
-                    lambda: write_replayed(draft, students, judged),
-                    lambda: _append_entries(draft, judged.where(F.isnull("refusal")), run),
-                    lambda: delivery.record(draft),
-                )
-            release(judged)
+                _apply_due(draft, stored.read("student"), delivery, run)
     return store.version()
 
 
+def take_delivery(draft: Draft, students: DataFrame, log: DataFrame) -> None:
+    """Do the work of ``apply_delivery`` within a version that the caller publishes, such as a stream's."""
+    run = _next_run(draft)
+    with _receive(draft, log, run) as delivery:
+        if delivery.has_news:
+            _apply_due(draft, students, delivery, run)
+
+
+def _next_run(stored: Version) -> int:
+    return last_run(stored, "student", _JOB) + 1
+
+
+def _receive(stored: Version, log: DataFrame, run: int) -> TransactionalDelivery:
+    return TransactionalDelivery(stored, "student", _JOB, log.withColumn("received_run", F.lit(run).cast("long")))
+
+
+def _apply_due(draft: Draft, students: DataFrame, delivery: TransactionalDelivery, run: int) -> None:
+    judged = replay(students, draft.with_defaults("student", delivery.due), "student_id", WRITABLE)
+    remember_run(draft, "student", _JOB, run)
+    run_concurrently(
+        draft.spark,
+        lambda: write_replayed(draft, students, judged),
+        lambda: _append_entries(draft, judged.where(F.isnull("refusal")), run),
+        lambda: delivery.record(draft),
+    )
+    release(judged)
+
+
 def _append_entries(draft: Draft, applied: DataFrame, run: int) -> None:
     entries = with_row_number(applied, "number", ["seq"]).select(
         "seq",

@@ -9,10 +9,11 @@ from tablewright.functions.text import fill_template
 from tablewright.operators.merge import last_per_key
 from tablewright.operators.reshape import report
 from tablewright.operators.transactions import DELETE, INSERT, ROW_CHANGES
+from tablewright.plans.changes.catch_up import AUDIT_LOG, take_delivery
 from tablewright.plans.changes.rules import INSERT_AUDIT_TEXT, STUDENT_COLUMNS, WRITABLE, guard_statements
 from tablewright.sources.deliveries import take_unseen
 from tablewright.sources.store import Draft, TableStore
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_current, read_table
 from tablewright.streaming.runner import Pace, read_arrivals, run_stream
 
 
@@ -42,6 +43,22 @@ def stream_guarded_ingest(
     return store.version().read_with_quarantine("new_student").select("seq", "student_id", outcome, "new_values")
 
 
+def stream_log_catch_up(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Apply the committed statements of an arriving log to the stored students, each once, and return the audit log.
+
+    Every micro-batch is one delivery as for ``apply_delivery``, so a transaction may stay open over any number of them.
+    """
+
+    def write_batch(batch: DataFrame, draft: Draft) -> None:
+        take_delivery(draft, read_current(draft, data_dir, "student"), batch)
+
+    store = TableStore(spark, output_dir)
+    run_stream(read_arrivals(store, data_dir, "student_change", pace), store, write_batch, pace)
+    return report(store.read(AUDIT_LOG))
+
+
 def current_students(store: TableStore) -> DataFrame:
     """Read the copy kept by ``stream_student_upsert``: each student's latest state, unless it is a deletion."""
     latest = last_per_key(store.read("student_state"), "student_id").where(F.col("op") != DELETE)

@@ -275,6 +275,10 @@ def student_log_catch_up(data_dir: str) -> list[tuple]:
     return run_deliveries(students_of(data_dir), deliveries)
 
 
+def stream_log_catch_up(data_dir: str) -> list[tuple]:
+    return run_deliveries(students_of(data_dir), [read_rows(data_dir, "student_change")])
+
+
 def student_log_delivery(data_dir: str) -> list[tuple]:
     report = []
     for (txn_id,), rows in grouped(in_order(read_rows(data_dir, "student_change")), "txn_id").items():

@@ -6,7 +6,7 @@ import pytest
 
 from tablewright.jobs import all_jobs, equivalent_sql
 from tests.support import models
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, open_duckdb
 from tests.support.tables import DATA_SETS
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job) or hasattr(models, name)}
@@ -43,6 +43,12 @@ def test_job_returns_the_expected_rows(checks, data_set, name):
     assert row_count > 0 or data_set != "sample"
 
 
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if equivalent_sql(job) and hasattr(models, name)])
+def test_the_sql_of_an_order_dependent_job_agrees_with_its_model(data_dir, name):
+    with open_duckdb(data_dir) as connection:
+        assert_same_rows(connection.sql(equivalent_sql(JOBS[name])).fetchall(), getattr(models, name)(data_dir))
+
+
 def test_only_jobs_with_an_open_result_are_left_to_the_guarantee_tests():
     assert set(all_jobs()) - set(JOBS) == {
         "approx_key_statistics",

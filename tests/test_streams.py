@@ -13,6 +13,7 @@ from tablewright.sources import files
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import SCHEMAS, read_table, read_table_stream
 from tablewright.streaming.runner import STATE_SETTINGS, Pace, RewrittenTableError, run_stream
+from tests.support import models
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.tables import read_rows, write_table
 
@@ -61,6 +62,11 @@ def test_stream_survives_stops(run_with_stops, awkward_dir, job):
     assert_matches_sql(result, equivalent_sql(job), awkward_dir)
 
 
+def test_open_transactions_are_carried_across_batches_and_stops(run_with_stops, awkward_dir):
+    result, deliveries = run_with_stops(streaming.stream_log_catch_up, "student_change")
+    assert_same_rows(result, models.run_deliveries(models.students_of(awkward_dir), deliveries))
+
+
 def test_merging_the_student_copy_keeps_its_deletions(spark, run_with_stops, awkward_dir, output_dir):
     job = streaming.stream_student_upsert
     result, _ = run_with_stops(job, "student_change", merge_every=2)
