@@ -4,14 +4,15 @@ Each consumer of a log keeps a few tables beside the one that it changes, named
 published in the same version as its changes, so a stop at any point neither loses nor repeats a row.
 
 ``received``  the ranges of ``seq`` that have arrived
-``waiting``   the statements that have not been tried, but that later rows could still make due
+``open``      the statements of transactions that have not ended
+``undone``    the statements undone to a savepoint, which a savepoint that arrives late could still make due
 ``marks``     the commits, rollbacks and savepoints, by which a statement that arrives late is judged
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from tablewright.sources.store import Draft, TableStore, Version
 
 # However many pieces arrive, each of these tables stays within this many folders.
 MOST_WRITES = 16
+_WAITING = ("open", "undone")
 
 
 class Delivery:
@@ -73,10 +75,9 @@ class Delivery:
     def _name(self, what: str) -> str:
         return _companion(self._table, self._job, what)
 
-    def _keep(self, draft: Draft, *names: str) -> None:
-        remember_companion(draft, self._table, *names)
-        for name in names:
-            merge_small_writes(draft, name, MOST_WRITES)
+    def _keep(self, draft: Draft, name: str) -> None:
+        remember_companion(draft, self._table, name)
+        merge_small_writes(draft, name, MOST_WRITES)
 
 
 class TransactionalDelivery(Delivery):
@@ -85,51 +86,47 @@ class TransactionalDelivery(Delivery):
     @property
     def due(self) -> DataFrame:
         """The statements that all rows so far show to be committed and not undone, and that were never due before."""
-        return self._outcomes.where(F.col("outcome") == "kept").drop("outcome")
+        return self._outcomes.where(F.col("outcome") == "kept").drop("outcome", "_earlier")
 
     @property
     def waiting_before(self) -> DataFrame:
         """The statements that earlier pieces left waiting."""
-        return self._outcomes.limit(0) if self.is_first else self._stored.read(self._name("waiting"))
+        return self.rows.limit(0) if self.is_first else waiting_statements(self._stored, self._table, self._job)
 
     def record(self, draft: Draft) -> None:
-        """Note the rows as received, and carry over what later pieces need. Rolled-back statements are let go.
-
-        An undone statement waits like an open one, since a late savepoint may move the rollback past it.
-        """
-        waiting, marks = self._name("waiting"), self._name("marks")
-        held_back = self._outcomes.where(F.col("outcome").isin("open", "undone"))
-        new_marks = self.rows.where(F.col("op").isin(*MARKS)).select("seq", "txn_id", "op", "savepoint_name")
-
-        def carry_over(earlier: DataFrame) -> DataFrame:
-            others = [] if self.is_first else [earlier.join(self._transactions[0], "txn_id", "left_anti")]
-            return union_all([held_back, *others])
-
-        run_concurrently(
-            draft.spark,
-            lambda: Delivery.record(self, draft),
-            lambda: write_change(draft, waiting, self.waiting_before, sharing("txn_id", self.rows), carry_over),
-            lambda: draft.append(marks, new_marks),
-        )
-        self._keep(draft, waiting, marks)
+        """Note the rows as received, and carry over what later pieces need. Rolled-back statements are let go."""
+        changed = self._outcomes.where(~F.equal_null("_earlier", "outcome"))
+        carry_over = [partial(self._carry_over, draft, changed, outcome) for outcome in _WAITING]
+        run_concurrently(draft.spark, partial(super().record, draft), partial(self._add_marks, draft), *carry_over)
 
-    @cached_property
-    def _transactions(self) -> tuple[DataFrame, dict]:
-        """The ids of the transactions with new rows, and their range, by which files of old ones are skipped."""
-        touched = self.rows.select("txn_id").distinct()
-        ids, bounds = stage_and_measure(touched, low=F.min("txn_id"), high=F.max("txn_id"))
-        self._staged.append(ids)
-        return ids, bounds
+    def _add_marks(self, draft: Draft) -> None:
+        marks = self.rows.where(F.col("op").isin(*MARKS)).select("seq", "txn_id", "op", "savepoint_name")
+        draft.append(self._name("marks"), marks)
+        self._keep(draft, self._name("marks"))
+
+    def _carry_over(self, draft: Draft, changed: DataFrame, outcome: str) -> None:
+        """Add the statements that have come to this outcome, and rewrite only the files of those that have left it."""
+        entering = changed.where(F.col("outcome") == outcome).drop("_earlier")
+        leaving = changed.where(F.col("_earlier") == outcome)
+
+        def exchange(rows: DataFrame) -> DataFrame:
+            return union_all([entering, rows.join(leaving, "seq", "left_anti")])
+
+        write_change(draft, self._name(outcome), entering.limit(0), sharing("seq", leaving), exchange)
+        self._keep(draft, self._name(outcome))
 
     @cached_property
     def _outcomes(self) -> DataFrame:
         """Judge the new rows together with what is stored of their transactions. No other can have changed."""
-        log = self.rows
+        log = self.rows.withColumn("_earlier", F.lit(None).cast("string"))
         if not self.is_first:
-            ids, bounds = self._transactions
-            stored = union_all(self._stored.read(self._name(what)) for what in ("waiting", "marks")).drop("outcome")
+            ids, bounds = stage_and_measure(log.select("txn_id").distinct(), low=F.min("txn_id"), high=F.max("txn_id"))
+            waiting = self.waiting_before.withColumnRenamed("outcome", "_earlier")
+            stored = union_all([waiting, self._stored.read(self._name("marks"))])
+            # The range lets the scan skip the files of transactions long past.
             nearby = stored.where(F.col("txn_id").between(bounds["low"], bounds["high"]))
-            self._staged.append(log := stage(union_all([log, nearby.join(ids, "txn_id", "left_semi")])))
+            log = stage(union_all([log, nearby.join(ids, "txn_id", "left_semi")]))
+            self._staged += [ids, log]
         self._staged.append(outcomes := stage(with_transaction_outcome(log)))
         return outcomes
 
@@ -158,7 +155,7 @@ def received_ranges(version: Version, table: str, job: str) -> DataFrame:
 
 def waiting_statements(version: Version, table: str, job: str) -> DataFrame:
     """Read the statements that a job holds back, with the ``outcome`` 'open' or 'undone'."""
-    return version.read(_companion(table, job, "waiting"))
+    return union_all(version.read(_companion(table, job, outcome)) for outcome in _WAITING)
 
 
 def _companion(table: str, job: str, what: str) -> str:

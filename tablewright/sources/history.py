@@ -49,9 +49,9 @@ def run_once(store: TableStore, table: str, step: str, change: Callable[[Draft],
     return store.version().notes[_STEPS][table][step]
 
 
-def remember_companion(draft: Draft, table: str, *names: str) -> None:
-    """Note tables that only record what has been applied to ``table``, and that mean nothing once it is rebuilt."""
-    draft.notes.setdefault(_COMPANIONS, {}).setdefault(table, {}).update(dict.fromkeys(names, True))
+def remember_companion(draft: Draft, table: str, name: str) -> None:
+    """Note a table that only records what has been applied to ``table``, and means nothing once that is rebuilt."""
+    draft.notes.setdefault(_COMPANIONS, {}).setdefault(table, {})[name] = True
 
 
 def companions_of(version: Version, table: str) -> list[str]:
