@@ -51,6 +51,7 @@ _ANY_CHARACTERS = ["left(translate(spiky, 'BbCcDd', ' ./-_['), 5 + 3 * n)", "rep
 _PLACEHOLDERS = [
     "one",
     "initcap(one)",
+    "substr('|>{[', 1 + n % 4, 1)",
     "'$' || upper(one || '_' || two)",
     "'{{ ' || one || ' }}'",
     "left(babble, 3 + n % 5) || '.' || one || substr('([', 1 + n % 2, 1)",

@@ -44,9 +44,11 @@ _ASSIGNED = (
 )
 # With nothing to announce it: sixteen or more token characters, in which a digit or capital comes after the first.
 _BARE = r"(?<![\w+/-])(?=[\w+/-]{16})[\w+/-][a-z_+/-]*+[A-Z0-9][\w+/-]*+(?:={1,2}+(?![\w\"']))?+"
+# Where any of these can begin: at "=", ":" or armour, or at a token that is not just a word of running prose.
+_OPENING = r"(?<!\w(?![=:]|-----))(?=[\w+/=:-])(?![a-zA-Z][a-z]*+(?:[,.\n\P{ASCII}]| \w(?<!earer .)))"
 CANDIDATE_PATTERN = (
-    rf"(?<!\w)(?:{_ARMOURED}|{_WEB_TOKEN}|{_NAMED_LEAD}(?:{_ARMOURED}|{_QUOTED}|{_UNQUOTED})|{_BARE})"
-    rf"|(?=[=:])(?:{_LOGIN_LEAD}{_IN_URL}|{_ASSIGNMENT}{_ASSIGNED})"
+    rf"{_OPENING}(?:{_ARMOURED}|{_WEB_TOKEN}|{_NAMED_LEAD}(?:{_ARMOURED}|{_QUOTED}|{_UNQUOTED})|{_BARE}"
+    rf"|{_LOGIN_LEAD}{_IN_URL}|{_ASSIGNMENT}{_ASSIGNED})"
 )
 CONTEXT_CHARACTERS = 48
 
@@ -66,8 +68,8 @@ CREDENTIAL_WORDS = "pass|pwd|secret|token|key|auth|bearer|basic|credential"
 PASSWORD_WORDS = "pass(?:word|wd|phrase|code)|pwd|_pass|_secret"
 HARMLESS_WORDS = "sha|md5|hash|commit|checksum|digest|etag|revision|uuid|request|trace|version|integrity|public"
 # How the keys of well-known services begin.
-KNOWN_PREFIXES = r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_|glpat-|xox[abprs]-|sk-|[sr]k_live_|AIza|eyJ)"
-PRIVATE_ARMOUR = r"^-----BEGIN [A-Z0-9 ]*PRIVATE KEY"
+KNOWN_PREFIXES = r"(?<![\w+/-])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_|glpat-|xox[abprs]-|sk-|[sr]k_live_|AIza|eyJ)"
+PRIVATE_ARMOUR = r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY"
 TEST_PATHS = "test|spec|fixture|example|sample|mock|docs?/|readme"
 SETTINGS_PATHS = r"\.env|conf|secret|credential|settings|deploy|\.ya?ml$|\.ini$|\.properties$"
 
@@ -98,7 +100,7 @@ def features_of(value: Column, before: Column, after: Column, path: Column, dict
             repeats=share(r"(.)(?=\1)"),
             dictionary_coverage=share(f"(?i){words}"),
             known_prefix=has(value, f"{KNOWN_PREFIXES}|{PRIVATE_ARMOUR}"),
-            public_armour=has(value, "^-----BEGIN ") - has(value, PRIVATE_ARMOUR),
+            public_armour=has(value, f"^(?!{PRIVATE_ARMOUR})-----BEGIN "),
             is_template=has(value, r"^(?:\$[{(]|\{\{|<|%\w+%$|\$[A-Z_]+$)"),
             is_assigned=has(before, r"""[=:][ \t]*["']?$"""),
             is_label=has(before, r"(?:^|\s)\p{L}+:? $"),
