@@ -1,4 +1,7 @@
-"""Runs corpus jobs, each as the first query of a new application. Arguments: repository, data folder, job names."""
+"""Runs corpus jobs, each as the first query of a new application. Arguments: repository, data folder, job names.
+
+Prints for each its name, whether the workers could import the package beforehand, and whether it returned rows.
+"""
 
 import sys
 from importlib import import_module

@@ -3,6 +3,7 @@
 import os
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -57,9 +58,14 @@ def test_every_job_works_as_the_first_query_of_executors_that_lack_the_package(s
         frame(spark, rows, SCHEMAS[name], partitions=1).write.parquet(f"{tmp_path}/{name}.parquet")
     names, script = [*jobs.__all__, "pipeline"], Path(__file__).with_name("fresh_applications.py")
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    command = [sys.executable, script, Path(tablewright.__file__).parents[1], tmp_path, *names]
-    printed = subprocess.run(command, cwd=tmp_path, env=environment, check=True, stdout=subprocess.PIPE, text=True)
-    assert printed.stdout.splitlines() == [f"{name} False True" for name in names]
+
+    def run_in_turn(some_names):
+        command = [sys.executable, script, Path(tablewright.__file__).parents[1], tmp_path, *some_names]
+        return subprocess.check_output(command, cwd=tmp_path, env=environment, text=True)
+
+    with ThreadPoolExecutor() as pool:
+        printed = "".join(pool.map(run_in_turn, [names[:6], names[6:-1], names[-1:]]))
+    assert printed.splitlines() == [f"{name} False True" for name in names]
 
 
 def test_a_given_lexicon_needs_no_labels(spark, run, tmp_path):
