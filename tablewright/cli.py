@@ -12,6 +12,7 @@ from tablewright.jobs import Job, all_jobs, option_names, parse_option, summary
 from tablewright.operators.constraints import ConstraintError, Constraints
 from tablewright.plans.departments.routines import DEPARTMENT_STATISTICS
 from tablewright.plans.maintenance.backups import folder_differences, folder_row_counts
+from tablewright.plans.maintenance.reporting import publish_reporting_database
 from tablewright.plans.students.views import register_grade_functions
 from tablewright.session import get_session
 from tablewright.sources.catalog import publish_tables
@@ -71,6 +72,11 @@ def _sql(args: argparse.Namespace) -> None:
     (TableStore(spark, args.output).replace("result", result) if args.output else result).show(args.show, truncate=60)
 
 
+def _publish(args: argparse.Namespace) -> None:
+    publish_reporting_database(TableStore(get_session(), args.output), args.input, args.buckets)
+    print(f"Published a reporting database in {args.output}; open it with 'sql --database'")
+
+
 def _store_with_views(args: argparse.Namespace) -> TableStore:
     """Open the store, and let subqueries name its tables as they are before the statement."""
     publish_tables(get_session(), args.store)
@@ -194,6 +200,12 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_table_commands(commands.add_parser)
 
+    publishing = commands.add_parser("publish", help="lay departments, students and enrollments out for SQL reports")
+    publishing.add_argument("--input", required=True)
+    publishing.add_argument("--output", required=True)
+    publishing.add_argument("--buckets", type=int, help="by default, one per shuffle partition")
+    publishing.set_defaults(command=_publish)
+
     compacting = commands.add_parser("compact", help="rewrite tables of an output folder into few, even files")
     compacting.add_argument("tables", nargs="+", metavar="TABLE")
     compacting.add_argument("--store", required=True)

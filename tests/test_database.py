@@ -16,7 +16,7 @@ from tablewright.database.schema import SchemaError
 from tablewright.operators.constraints import ConstraintError, Constraints, ForeignKey
 from tablewright.plans import changes, departments, enrollments
 from tablewright.plans.enrollments.corrections import correct_enrollments
-from tablewright.plans.maintenance.reporting import publish_reporting_database, report_departments
+from tablewright.plans.maintenance.reporting import report_departments
 from tablewright.sources.layout import BucketLayout
 from tablewright.sources.snapshots import back_up_folder, restore
 from tablewright.sources.store import Layout, TableStore
@@ -164,7 +164,7 @@ def test_the_corrections_leave_most_enrollment_files_alone(spark, sample_dir, ou
 @pytest.fixture(scope="module")
 def reporting_dir(spark, sample_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("reporting"))
-    publish_reporting_database(TableStore(spark, folder), sample_dir, buckets=6)
+    main(["publish", "--input", sample_dir, "--output", folder, "--buckets", "6"])
     return folder
 
 
