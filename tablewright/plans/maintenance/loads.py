@@ -13,7 +13,7 @@ from tablewright.functions.columns import named
 from tablewright.operators.constraints import Constraints, find_repeats, with_broken_rule
 from tablewright.operators.joins import stack_labelled
 from tablewright.plans import shop, university
-from tablewright.session import for_each_concurrently
+from tablewright.session import for_each_concurrently, started_for_each
 from tablewright.sources.history import forget_batches
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import REDELIVERED, read_tables
@@ -29,12 +29,12 @@ def load_database(store: TableStore, raw: Mapping[str, DataFrame], constraints:
     loaded: dict[str, DataFrame] = {}
     order = TopologicalSorter({name: [key.parent for key in rules.foreign_keys] for name, rules in constraints.items()})
     order.prepare()
-    repeats = for_each_concurrently(store.spark, constraints, lambda name: find_repeats(raw[name], constraints[name]))
-    with store.publish() as draft:
+    searches = started_for_each(store.spark, constraints, lambda name: find_repeats(raw[name], constraints[name]))
+    with searches as repeats, store.publish() as draft:
 
         def load(name: str) -> DataFrame:
             forget_batches(draft, name)
-            judged = with_broken_rule(raw[name], constraints[name], loaded, repeats=repeats[name])
+            judged = with_broken_rule(raw[name], constraints[name], loaded, repeats=repeats[name].result())
             accepted = draft.route(name, judged, "broken_rule")
             declare_constraints(draft, name, constraints[name])
             return accepted

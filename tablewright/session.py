@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -52,3 +53,12 @@ def for_each_concurrently(
 ) -> dict[Item, Result]:
     """Run a Spark action for all items at once, and return the results by item."""
     return dict(zip(items, run_concurrently(spark, *[partial(action, item) for item in items])))
+
+
+@contextmanager
+def started_for_each(
+    spark: SparkSession, items: Collection[Item], action: Callable[[Item], Result]
+) -> Iterator[dict[Item, Future[Result]]]:
+    """Start a Spark action for all items, and let the block wait for each result only when it needs it."""
+    with ThreadPoolExecutor() as pool:
+        yield {item: pool.submit(inheritable_thread_target(spark)(partial(action, item))) for item in items}
