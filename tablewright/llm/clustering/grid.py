@@ -8,6 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 
 Fetch = Callable[[np.ndarray], np.ndarray]
+# A dimension's density is estimated between this many of its quantiles.
+QUANTILES = 257
 
 
 @dataclass(frozen=True)
@@ -19,8 +21,15 @@ class Grid:
 
     @classmethod
     def fit(cls, sample: np.ndarray, bits: int, limit: int) -> Grid:
-        """Fill the inner cells evenly from a sample. The outer two take what lies beyond it, up to ``limit``."""
-        inner = np.quantile(sample, np.linspace(0, 1, 2**bits - 1), axis=0, method="lower").T
+        """Place the inner cells from a sample. The outer two take what lies beyond it, up to ``limit``.
+
+        A vector's intervals are as wide as its cells. Their mean width is least if cells are as dense as the square
+        root of the values' density; filling them evenly would leave those in the tails very wide.
+        """
+        knots = np.quantile(sample, np.linspace(0, 1, QUANTILES), axis=0, method="lower").T
+        shares = np.sqrt(np.diff(knots, prepend=knots[:, :1])).cumsum(axis=1)
+        places = [np.interp(np.linspace(0, share[-1], 2**bits - 1), share, at) for share, at in zip(shares, knots)]
+        inner = np.rint(places).astype(np.int64)
         inner[:, -1] += 1
         return cls(np.pad(inner, ((0, 0), (1, 1)), constant_values=(-limit, limit + 1)), bits)
 
