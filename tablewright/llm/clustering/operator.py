@@ -138,7 +138,24 @@ def k_means(file: VaFile, count: int, rounds: int, seed: int = 0) -> Clustering:
     """
     if count < 1:
         raise ValueError("There must be at least one cluster")
-    centroids = file.seeds(count, seed)
+    return _cluster(file, file.seeds(count, seed), rounds)
+
+
+def resume_k_means(file: VaFile, clusters: DataFrame, rounds: int = 0) -> Clustering:
+    """Go on from the ``clusters`` of an earlier run, with the same or other vectors of that dimension and scale.
+
+    Without ``rounds`` the centroids stay, so new vectors join the old clusters. Sizes and inertias count only the
+    vectors of ``file``, and are 0 if it is empty. An empty table of clusters is an error.
+    """
+    earlier, dimension = clusters.select("cluster", "centroid").toArrow().sort_by("cluster"), len(file.grid.edges)
+    if set(pc.list_value_length(earlier["centroid"]).to_pylist()) != {dimension}:
+        raise ValueError(f"There must be at least one centroid, and each needs {dimension} components")
+    if earlier["cluster"].to_pylist() != list(range(len(earlier))):
+        raise ValueError("The clusters must be numbered from 0, without gaps")
+    return _cluster(file, _matrix(earlier["centroid"], dimension).astype(np.int64), rounds)
+
+
+def _cluster(file: VaFile, centroids: np.ndarray, rounds: int) -> Clustering:
     for _ in range(rounds):
         earlier, centroids = centroids, file.moved(centroids)
         if np.array_equal(earlier, centroids):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tablewright.llm import jobs
-from tablewright.llm.clustering import VaFile, k_means
+from tablewright.llm.clustering import VaFile, k_means, resume_k_means
 from tablewright.llm.clustering.grid import Grid, middle
 from tests.llm.support import frame, sample_rows
 from tests.support.compare import assert_same_rows, plan_of
@@ -58,6 +58,27 @@ def test_clustered_vectors_are_seldom_fetched():
     assert nearest.tolist() == all_distances(vectors, centroids).argmin(axis=1).tolist() and len(fetched) < 20
 
 
+def test_the_cells_are_narrower_than_evenly_filled_ones():
+    values = np.rint(np.random.default_rng(4).normal(scale=1000, size=(10_000, 1))).astype(np.int64)
+    grid = Grid.fit(values, 6, limit=2**20)
+    evenly_filled = np.diff(np.quantile(values, np.linspace(0, 1, 63))).mean()
+    assert np.diff(grid.edges[0])[grid.decode(grid.encode(values))].mean() < 0.75 * evenly_filled
+
+
+def test_a_run_goes_on_from_saved_clusters_and_new_vectors_join_them(spark, output_dir):
+    rows = list(enumerate(np.random.default_rng(5).normal(size=(200, 2)).tolist()))
+    file = VaFile.build(frame(spark, rows, VECTORS).coalesce(2), 2)
+    k_means(file, 4, 1).clusters.write.parquet(output_dir)
+    saved = spark.read.parquet(output_dir)
+    assert_same_rows(resume_k_means(file, saved, 1).members.drop("measured"), brute_force(rows, 4, 2, 0)[0])
+    (distances,) = all_distances([[2560, -256]], brute_force(rows, 4, 1, 0)[1])
+    joined = resume_k_means(VaFile.build(frame(spark, [(900, [10.0, -1.0])], VECTORS), 2), saved).members
+    assert_same_rows(joined.drop("measured"), [(900, distances.argmin(), distances.min())])
+    for faulty in saved.limit(0), saved.where("cluster > 0"), saved.selectExpr("cluster", "array(1L) AS centroid"):
+        with pytest.raises(ValueError, match="must be"):
+            resume_k_means(file, faulty)
+
+
 def test_odd_vectors_a_hot_one_and_clashing_columns(spark):
     generator = np.random.default_rng(2)
     usable = [(key, [0.5, -0.5, 0.001] if key % 3 else generator.normal(size=3).tolist()) for key in range(3000)]
