@@ -5,7 +5,7 @@ A job that fits a model may be given a path for it. The first run saves the mode
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +15,18 @@ from tablewright.functions.columns import named
 from tablewright.llm.clustering import VaFile, k_means
 from tablewright.llm.core.tables import read_corpus_table
 from tablewright.llm.decontamination import find_contamination
-from tablewright.llm.mixing import plan_mix, source_sizes, with_copies, with_repeating_weights, word_count
+from tablewright.llm.mixing import (
+    mix_sources,
+    plan_mix,
+    source_sizes,
+    with_copies,
+    with_named_weights,
+    with_repeating_weights,
+    word_count,
+)
 from tablewright.llm.neighbours import VectorIndex
 from tablewright.llm.packing import SequenceFormat, pack_matrices, pack_online, write_matrices
-from tablewright.llm.resampling import ImportanceModel, rank_by_importance
+from tablewright.llm.resampling import ImportanceModel, rank_by_importance, resample
 from tablewright.llm.secrets import SecretModel, scan_secrets, starter_findings
 from tablewright.llm.sharding import assign_shards, shard_of
 from tablewright.llm.similarity import near_duplicate_groups
@@ -35,9 +43,11 @@ __all__ = [
     "document_shards",
     "embedding_clusters",
     "importance_sample",
+    "mixed_corpus",
     "near_duplicates",
     "nearest_neighbours",
     "packed_token_matrices",
+    "resampled_corpus",
     "secret_scan",
     "sequence_packing",
     "source_mix",
@@ -188,6 +198,24 @@ def source_mix(
     return with_copies(docs, plan, seed=seed).select("doc_id", "size", "source_size", "target", taken)
 
 
+def mixed_corpus(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Mapping[str, float] | None = None,
+    other_weight: float = 1.0,
+    share: float = 1.0,
+    max_repeats: float = 4.0,
+    seed: int = 0,
+) -> DataFrame:
+    """Emit the documents themselves, each as often as a mix by named source weights takes it, numbered by ``copy``.
+
+    A source that ``weights`` does not name, the null one among them, has ``other_weight``.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sources = with_named_weights(source_sizes(docs, word_count("text")), weights or {}, other_weight)
+    return mix_sources(docs, plan_mix(sources, share, max_repeats), seed=seed)
+
+
 def importance_sample(
     spark: SparkSession, data_dir: str, percent: int = 5, seed: int = 42, model_path: str | None = None
 ) -> DataFrame:
@@ -201,6 +229,14 @@ def importance_sample(
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")
 
 
+def resampled_corpus(
+    spark: SparkSession, data_dir: str, target: str = "benchmark", percent: int = 5, seed: int = 42
+) -> DataFrame:
+    """Keep, unchanged, the documents of a draw that favours those like the texts of the folder's table ``target``."""
+    docs, wanted = (read_corpus_table(spark, data_dir, name) for name in ("documents", target))
+    return resample(docs, rank_by_importance(docs, ImportanceModel.fit(docs, wanted), percent, seed=seed))
+
+
 def _fitted_once(spark: SparkSession, kind: type[Model], path: str | None, fit: Callable[[], Model]) -> Model:
     if path is None:
         return fit()

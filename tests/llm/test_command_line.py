@@ -46,8 +46,9 @@ def test_a_job_ships_its_own_code_and_writes_its_result(sample_dir, tmp_path, ou
 
 def test_every_job_works_as_the_first_query_of_executors_that_lack_the_package(spark, tmp_path):
     text, day = "one two three four five six seven eight nine ten", datetime(2025, 1, 1)
+    enough_to_draw_one = [(key, f"{text} {key} {text}") for key in range(3, 23)]
     tables = {
-        "documents": [(1, f"{text} and so on"), (2, f"{text} and so on again")],
+        "documents": [(1, f"{text} and so on"), (2, f"{text} and so on again"), *enough_to_draw_one],
         "benchmark": [(1, "and so")],
         "labels": [(1, 1, 0)],
         "embeddings": [(0, [1.0] * 64), (1, [2.0] * 64)],

@@ -80,3 +80,11 @@ def test_the_job_matches_its_sql_without_python(spark, sample_dir):
     result = jobs.source_mix(spark, sample_dir)
     assert assert_matches_sql(result, equivalent_sql(jobs.source_mix), sample_dir) > 0
     assert not re.search("Python|Arrow|Pandas|UDF|RDD", plan_of(result))
+
+
+@pytest.mark.parametrize(("weights", "copies"), [(None, [2, 2, 2]), ({"news": 2, "spam": 0}, [4, 0, 2])])
+def test_the_mixed_corpus_holds_each_text_as_often_as_its_source_is_weighted(spark, tmp_path, weights, copies):
+    rows = [(1, "a b", "news"), (2, "c d", "spam"), (3, "e f", None)]
+    frame(spark, rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(*row, copy) for row, count in zip(rows, copies) for copy in range(count)]
+    assert_same_rows(jobs.mixed_corpus(spark, str(tmp_path), weights, share=2.0), expected)

@@ -88,3 +88,10 @@ def test_the_job_matches_brute_force(spark, sample_dir):
     targets = [text for (text,) in sample_rows(sample_dir, "benchmark", "text")]
     expected = brute_force(sample_rows(sample_dir, "documents", "doc_id", "text"), targets, 5, 42)
     assert_same_rows(jobs.importance_sample(spark, sample_dir), expected)
+
+
+def test_the_resampled_corpus_holds_the_drawn_texts(spark, sample_dir):
+    docs = sample_rows(sample_dir, "documents", "doc_id", "text")
+    ranked = brute_force(docs, [text for (text,) in sample_rows(sample_dir, "benchmark", "text")], 5, 42)
+    drawn = [tuple(doc) for doc, (*_, rank) in zip(docs, ranked) if rank]
+    assert_same_rows(jobs.resampled_corpus(spark, sample_dir).select("doc_id", "text"), drawn)
