@@ -6,7 +6,8 @@ import argparse
 import re
 from collections.abc import Callable, Sequence
 
-from tablewright.database import NewColumn, delete_rows, load_batch, migrate, reopen, update_rows
+from tablewright.database import Copy, NewColumn, delete_rows, load_batch, migrate, reopen, update_rows
+from tablewright.database.copies import add_copy, drop_copy
 from tablewright.database.schema import SchemaError
 from tablewright.jobs import Job, all_jobs, option_names, parse_option, summary
 from tablewright.operators.constraints import ConstraintError, Constraints
@@ -104,6 +105,15 @@ def _load(args: argparse.Namespace) -> None:
     load_batch(TableStore(spark, args.store), args.table, spark.read.parquet(args.rows), args.feed)
 
 
+def _add_copy(args: argparse.Namespace) -> None:
+    copy = Copy(args.table, args.column or ["*"], args.where)
+    add_copy(TableStore(get_session(), args.store), args.name, copy, args.bucket_by, args.order_by, args.buckets)
+
+
+def _drop_copy(args: argparse.Namespace) -> None:
+    drop_copy(TableStore(get_session(), args.store), args.table)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     column, value = text.split("=", 1)
     return column.strip(), value
@@ -128,8 +138,11 @@ def _unused(args: argparse.Namespace) -> None:
 
 
 def _back_up(args: argparse.Namespace) -> None:
-    back_up_folder(get_session(), args.input, args.tables, args.snapshot)
-    print(f"Backed up {', '.join(args.tables)} to {args.snapshot}")
+    names = args.tables or table_names(get_session(), args.input)
+    if not names:
+        raise UnknownTableError(f"There is no table in {args.input}")
+    back_up_folder(get_session(), args.input, names, args.snapshot)
+    print(f"Backed up {', '.join(names)} to {args.snapshot}")
 
 
 def _restore(args: argparse.Namespace) -> None:
@@ -171,6 +184,16 @@ def _add_table_commands(add_parser: Callable[..., argparse.ArgumentParser]) -> N
     loading.add_argument("--rows", required=True, help="Parquet with a column seq, which orders and identifies them")
     loading.add_argument("--feed", default="load", help="the sender within which seq is unique")
 
+    copying = on_table("add-copy", _add_copy, "keep a copy of a stored table, laid out for other reads, up to date")
+    copying.add_argument("--name", required=True, help="the name of the copy")
+    copying.add_argument("--column", action="append", metavar="SQL", help="by default, all that the table has now")
+    copying.add_argument("--where", default="true", metavar="SQL")
+    layout = copying.add_mutually_exclusive_group(required=True)
+    layout.add_argument("--bucket-by", metavar="COLUMN")
+    layout.add_argument("--order-by", action="append", default=[], metavar="COLUMN")
+    copying.add_argument("--buckets", type=int, help="by default, one per shuffle partition")
+    on_table("drop-copy", _drop_copy, "stop keeping a copy")
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
@@ -216,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     unused.set_defaults(command=_unused)
 
     backup = commands.add_parser("backup", help="write tables into a text snapshot")
-    backup.add_argument("tables", nargs="+", metavar="TABLE")
+    backup.add_argument("tables", nargs="*", metavar="TABLE", help="by default all, and then the routines too")
     backup.add_argument("--input", required=True)
     backup.add_argument("--snapshot", required=True)
     backup.set_defaults(command=_back_up)

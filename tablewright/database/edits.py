@@ -11,7 +11,7 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.database.schema import as_expression, column_types, declared_constraints, stored_parents
+from tablewright.database.schema import as_expression, column_types, declared_constraints, refuse_copy, stored_parents
 from tablewright.operators.constraints import ConstraintError, abort_on_refusal, with_broken_row_rule
 from tablewright.operators.merge import delete_where, update_where
 from tablewright.sources.history import remember_keys, run_once
@@ -32,6 +32,7 @@ def update_rows(
     """
 
     def change(draft: Draft) -> Rewrite:
+        refuse_copy(draft, table)
         before, types = draft.read(table), column_types(draft, table, assignments)
         values = {name: as_expression(value).cast(types[name]) for name, value in assignments.items()}
         condition = _condition(where, before)
@@ -53,6 +54,7 @@ def delete_rows(store: TableStore, table: str, step: str, where: Condition) -> R
     """
 
     def change(draft: Draft) -> Rewrite:
+        refuse_copy(draft, table)
         before = draft.read(table)
         condition = _condition(where, before)
         done = rewrite_files(draft, table, lambda it: it.where(condition), lambda it: delete_where(it, condition))

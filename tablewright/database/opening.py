@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from tablewright.session import for_each_concurrently
-from tablewright.sources.catalog import analyze, attach
+from tablewright.sources.catalog import ROUTINES, analyze, attach
 from tablewright.sources.store import Draft, TableStore, UnknownTableError, Version
 
-_ROUTINES, _COUNTED = "routines", "counted_columns"
+_COUNTED = "counted_columns"
 
 
 class Routine(NamedTuple):
@@ -39,7 +39,7 @@ class Routine(NamedTuple):
 
 def declare_routines(draft: Draft, routines: Iterable[Routine]) -> None:
     """Keep routines with the tables. One may use those before it."""
-    draft.notes.setdefault(_ROUTINES, {}).update({routine.name: routine for routine in routines})
+    draft.notes.setdefault(ROUTINES, {}).update({routine.name: routine for routine in routines})
 
 
 def declare_statistics(draft: Draft, table: str, columns: Sequence[str]) -> None:
@@ -52,15 +52,17 @@ def reopen(spark: SparkSession, folder: str, database: str, statistics: bool = T
 
     Nothing is copied or rewritten. Bucketed tables are declared with their buckets, so lookups skip the others and
     joins on their key need no shuffle. With ``statistics``, one scan of each table's declared columns tells the
-    optimizer its rows and distinct values. Routines are SQL that this session runs, so open only folders you trust.
+    optimizer its rows and distinct values; an edited table goes by its size until it is compacted. Routines are SQL
+    that this session runs, so open only folders you trust.
     """
     version = TableStore(spark, folder).version()
     if not version.table_names:
         raise UnknownTableError(f"No table has been published in {folder}")
     attach(spark, database, folder, version.table_names, version)
-    for routine in version.notes.get(_ROUTINES, {}).values():
+    for routine in version.notes.get(ROUTINES, {}).values():
         Routine(*routine).create(spark, database)
     counted = {name: version.properties(name).get(_COUNTED) for name in version.table_names}
-    wanted = [name for name, columns in counted.items() if statistics and columns]
+    # Spark would note 0 bytes for a table in several places, and might then broadcast it whatever its size.
+    wanted = [name for name, columns in counted.items() if statistics and columns and len(version.locations(name)) < 2]
     for_each_concurrently(spark, wanted, lambda name: analyze(spark, f"{database}.{name}", counted[name]))
     return version

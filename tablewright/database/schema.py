@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType
 
 from tablewright.operators.constraints import Constraints, with_broken_row_rule, with_broken_rule
 from tablewright.operators.merge import with_defaults
+from tablewright.sources.copies import declared_copy
 from tablewright.sources.deliveries import apply_unseen
 from tablewright.sources.history import run_once
 from tablewright.sources.layout import replace_keeping_layout
@@ -20,7 +21,7 @@ from tablewright.sources.store import Draft, TableStore, Version
 
 
 class SchemaError(ValueError):
-    """A change names columns that its table lacks, or needs constraints that were never declared."""
+    """A change names columns that its table lacks, needs constraints that were never declared, or aims at a copy."""
 
 
 class NewColumn(NamedTuple):
@@ -45,6 +46,12 @@ def column_types(version: Version, table: str, columns: Iterable[str]) -> dict[s
     return {name: stored[name] for name in columns}
 
 
+def refuse_copy(version: Version, table: str) -> None:
+    """Raise ``SchemaError`` for a copy, which changes only with its source."""
+    if copy := declared_copy(version, table):
+        raise SchemaError(f"Table {table} is a copy; use its source {copy.source}")
+
+
 def declare_constraints(draft: Draft, table: str, rules: Constraints) -> None:
     """Make these all of a table's rules. They bind later loads and edits; the rows already there are not checked."""
     draft.declare(table, constraints=asdict(rules))
@@ -83,6 +90,7 @@ def migrate(
             with_broken_row_rule(draft.read(table), rules, stored_parents(draft, rules))
             declare_constraints(draft, table, (declared_constraints(draft, table) or rules).together_with(rules))
 
+    refuse_copy(store.version(), table)
     run_once(store, table, step, change)
 
 
@@ -105,6 +113,7 @@ def load_batch(store: TableStore, table: str, rows: DataFrame, feed: str = "load
         release(batch)
 
     current = store.version()
+    refuse_copy(current, table)
     column_types(current, table, rows.drop("seq").columns)
     if not (rules := declared_constraints(current, table)):
         raise SchemaError(f"Table {table} has no constraints yet; declare at least its primary key")

@@ -16,6 +16,7 @@ from tablewright.plans.maintenance.layouts import email_lookup_layout, enrollmen
 from tablewright.plans.maintenance.loads import shop_database_load, university_database_load
 from tablewright.plans.maintenance.reporting import reporting_database_reopen
 from tablewright.plans.maintenance.trials import bulk_table_generate
+from tablewright.plans.maintenance.upkeep import reporting_database_upkeep
 
 __all__ = [
     "approx_key_statistics",
@@ -32,6 +33,7 @@ __all__ = [
     "key_statistics",
     "raw_text_type_profile",
     "reporting_database_reopen",
+    "reporting_database_upkeep",
     "shop_database_load",
     "student_clustered_extract",
     "table_row_counts",

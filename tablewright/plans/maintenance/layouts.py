@@ -5,6 +5,8 @@ A layout is published with its table, so any later session that attaches the fol
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,15 @@ from tablewright.operators.reshape import report
 from tablewright.operators.transactions import INSERT
 from tablewright.plans.university import HONOR_GPA, STRONG_GPA
 from tablewright.session import for_each_concurrently, shuffle_partitions
+from tablewright.sources.buckets import BucketLayout, join_bucketed, look_up_bucketed
 from tablewright.sources.catalog import attach
-from tablewright.sources.layout import BucketLayout, join_bucketed, look_up_bucketed, replace_ordered
+from tablewright.sources.layout import replace_ordered
 from tablewright.sources.scratch import stage
 from tablewright.sources.store import Draft, Layout, TableStore
 from tablewright.sources.tables import read_table
 
 BY_EMAIL = "student_by_email_key"
+EMAIL_KEY = f"translate(email, '{ascii_uppercase}', '{ascii_lowercase}') AS email_key"
 
 
 def student_clustered_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,13 +38,14 @@ def student_clustered_extract(spark: SparkSession, data_dir: str, output_dir: st
 
 def email_key() -> Column:
     """Return the ``email`` with its ASCII letters in lower case, under the name by which it is stored."""
-    return ascii_lower("email").alias("email_key")
+    return F.expr(EMAIL_KEY)
 
 
 def write_by_email(draft: Draft, students: DataFrame, buckets: int | None = None) -> None:
     """Write the students bucketed by case-folded email, by default with a bucket per shuffle partition."""
     keyed = students.select("*", email_key())
-    BucketLayout.fit(keyed, "email_key", buckets or shuffle_partitions(draft.spark)).replace(draft, BY_EMAIL, keyed)
+    layout = BucketLayout.fit(keyed, "email_key", buckets or shuffle_partitions(draft.spark))
+    draft.replace_bucketed(BY_EMAIL, keyed, layout)
 
 
 def write_by_student(
@@ -49,7 +54,7 @@ def write_by_student(
     """Write ``student`` and ``enrollment``, with ``suffix`` on their names, in the same buckets of ``student_id``."""
     layout = BucketLayout.fit(enrollments, "student_id", buckets or shuffle_partitions(draft.spark))
     tables = {f"student{suffix}": students, f"enrollment{suffix}": enrollments}
-    for_each_concurrently(draft.spark, tables, lambda name: layout.replace(draft, name, tables[name]))
+    for_each_concurrently(draft.spark, tables, lambda name: draft.replace_bucketed(name, tables[name], layout))
 
 
 def email_lookup_layout(
@@ -66,7 +71,7 @@ def email_lookup_layout(
     attach(spark, "by_email", store.folder, [BY_EMAIL])
     inserts = read_table(spark, data_dir, "student_change").where(F.col("op") == INSERT)
     probes = stage(inserts.select("seq", email_key()).distinct())
-    matches = look_up_bucketed(spark.table(f"by_email.{BY_EMAIL}"), BucketLayout.of(draft, BY_EMAIL), probes)
+    matches = look_up_bucketed(spark.table(f"by_email.{BY_EMAIL}"), draft.buckets(BY_EMAIL), probes)
     return report(matches, "seq", "student_id", "email_key", stored_email="email")
 
 

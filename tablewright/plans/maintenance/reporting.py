@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tablewright.database import Routine, declare_routines, declare_statistics, reopen
 from tablewright.operators.transactions import INSERT
 from tablewright.plans.departments.routines import DEPARTMENT_STATISTICS
-from tablewright.plans.maintenance.layouts import BY_EMAIL, email_key, write_by_email, write_by_student
+from tablewright.plans.maintenance.layouts import BY_EMAIL, EMAIL_KEY, email_key, write_by_email, write_by_student
 from tablewright.session import run_concurrently
-from tablewright.sources.layout import BucketLayout, look_up_bucketed
+from tablewright.sources.buckets import look_up_bucketed
+from tablewright.sources.copies import Copy, declare_copy
 from tablewright.sources.scratch import stage
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import read_stored, read_table
@@ -49,7 +50,7 @@ def publish_reporting_database(store: TableStore, data_dir: str, buckets: int |
     """Publish departments, students and enrollments, laid out for reports, with their routines, as one version.
 
     Students and enrollments are bucketed by ``student_id``, and a second copy of the students by case-folded email.
-    ``tablewright.database.reopen`` needs nothing but the folder to make use of all this.
+    Later changes keep all this up, and ``tablewright.database.reopen`` needs nothing but the folder to make use of it.
     """
     tables = {name: read_stored(store.spark, data_dir, name) for name in ("department", "student", "enrollment")}
     with store.publish() as draft:
@@ -59,6 +60,7 @@ def publish_reporting_database(store: TableStore, data_dir: str, buckets: int |
             lambda: write_by_student(draft, tables["student"], tables["enrollment"], buckets),
             lambda: write_by_email(draft, tables["student"], buckets),
         )
+        declare_copy(draft, BY_EMAIL, Copy("student", ["*", EMAIL_KEY]).spelled_out(tables["student"]))
         for name, columns in COUNTED_KEYS.items():
             declare_statistics(draft, name, columns)
         declare_routines(draft, [DEPARTMENT_STATISTICS, STUDENT_ENROLLMENT])
@@ -68,7 +70,7 @@ def report_departments(spark: SparkSession, folder: str, log: DataFrame, databas
     """Open a reporting database and sum up each department, with its students whose email ``log`` inserts again."""
     opened = reopen(spark, folder, database)
     emails = stage(log.where(F.col("op") == INSERT).select(email_key()).distinct())
-    reapplied = look_up_bucketed(spark.table(f"{database}.{BY_EMAIL}"), BucketLayout.of(opened, BY_EMAIL), emails)
+    reapplied = look_up_bucketed(spark.table(f"{database}.{BY_EMAIL}"), opened.buckets(BY_EMAIL), emails)
     return spark.sql(DEPARTMENT_REPORT.replace("{db}", f"{database}."), reapplied=reapplied)
 
 

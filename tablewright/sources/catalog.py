@@ -7,11 +7,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources import files
-from tablewright.sources.scratch import new_folder, staging_folder
+from tablewright.sources.names import open_database, quoted, release_name
+from tablewright.sources.scratch import staging_folder
 from tablewright.sources.store import TableStore, Version
 from tablewright.sources.tables import read_current, read_stored, table_names, table_path
 
-_OWN_DATABASE = "Attached by tablewright"
+# The note of a version that holds its views and table functions.
+ROUTINES = "routines"
 # Without this, or the cost-based optimizer, Spark leaves a table's statistics out of its plans.
 _USE_STATISTICS = "spark.sql.cbo.planStats.enabled"
 
@@ -28,47 +30,28 @@ def publish_tables(spark: SparkSession, folder: str) -> None:
         publish_view(name, read_stored(spark, folder, name))
 
 
-def open_database(spark: SparkSession, database: str) -> None:
-    """Create a database for external tables, or check that an existing one was created for that purpose."""
-    if not spark.catalog.databaseExists(database):
-        location = _quoted(new_folder(spark, database))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT '{_OWN_DATABASE}' LOCATION {location}")
-    elif spark.catalog.getDatabase(database).description != _OWN_DATABASE:
-        raise ValueError(f"Database {database} belongs to someone else; attach under another name")
-
-
-def release_name(spark: SparkSession, table: str) -> None:
-    """Forget an external table, so that its name can be given again. Its files stay where they are."""
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is not an external table, and dropping it would delete data")
-        spark.sql(f"DROP TABLE {table}")
-
-
 def attach(
     spark: SparkSession, database: str, data_dir: str, names: Iterable[str], version: Version | None = None
 ) -> None:
     """Make tables of a data folder available as ``<database>.<name>``, without copying them.
 
-    Published ones are all taken from one ``version``, by default the current, with their partitions and buckets.
+    Published ones are all taken from one ``version``, by default the current, with their partitions and buckets,
+    however often they have been edited and appended to.
     """
     open_database(spark, database)
     version = version or TableStore(spark, data_dir).version()
     for name in names:
         table, rows = f"{database}.{name}", read_current(version, data_dir, name)
         paths = version.locations(name) if name in version.table_names else [table_path(data_dir, name)]
-        partition_by, buckets = version.layout(name).partition_by, version.buckets(name)
-        if partition_by and paths != version.folders(name)[:1]:
-            raise ValueError(f"The partitions of {name} lie in several writes; compact it before attaching it")
-        clauses = [f"PARTITIONED BY ({_listed(partition_by)})"] if partition_by else []
-        if buckets:
-            key = _listed([buckets["key"]])
-            clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(buckets['count'])} BUCKETS")
-        clauses.append(f"OPTIONS (path {_quoted(_one_location(rows, data_dir, paths))})")
+        options, clustering = {"path": _one_location(rows, data_dir, paths)}, ""
+        if version.layout(name).partition_by and paths:
+            options |= _partition_options(version, data_dir, name)
+        if layout := version.buckets(name):
+            key = _listed([layout.key])
+            clustering = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(layout.buckets)} BUCKETS"
+        spelled = ", ".join(f"{option} {quoted(value)}" for option, value in options.items())
         release_name(spark, table)
-        spark.sql(f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet {' '.join(clauses)}")
-        if partition_by:
-            spark.catalog.recoverPartitions(table)
+        spark.sql(f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet {clustering} OPTIONS ({spelled})")
 
 
 def analyze(spark: SparkSession, table: str, columns: Sequence[str]) -> None:
@@ -86,8 +69,14 @@ def _listed(columns: Sequence[str]) -> str:
     return ", ".join("`" + name.replace("`", "``") + "`" for name in columns)
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _partition_options(version: Version, data_dir: str, name: str) -> dict[str, str]:
+    """Let Spark find the partitions by their paths, since the catalog could name only one folder for each."""
+    options = {"ignoreInvalidPartitionPaths": "true"}
+    if not version.retired_files(name):
+        return options
+    if any("/routed_to=" in folder for folder in version.folders(name)):
+        raise ValueError(f"The partitions of {name} lie beside its quarantine; compact it before attaching it")
+    return options | {"basePath": files.qualified(version.spark, data_dir)}
 
 
 def _one_location(rows: DataFrame, data_dir: str, paths: Sequence[str]) -> str:
@@ -96,5 +85,7 @@ def _one_location(rows: DataFrame, data_dir: str, paths: Sequence[str]) -> str:
     if not paths:
         rows.write.parquet(empty := staging_folder(spark).new_entry())
         return files.qualified(spark, empty)
-    choices = ",".join(path.removeprefix(f"{data_dir}/") for path in paths)
-    return f"{files.qualified(spark, data_dir)}/" + (f"{{{choices}}}" if len(paths) > 1 else choices)
+    folder, inner = files.qualified(spark, data_dir), [path.removeprefix(f"{data_dir}/") for path in paths]
+    if len(inner) == 1:
+        return f"{folder}/{inner[0]}"
+    return folder + "/{" + ",".join(path.replace(",", "\\,") for path in inner) + "}"

@@ -7,12 +7,14 @@ The next version shares all other files with the one before, which stays readabl
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tablewright.session import shuffle_partitions
-from tablewright.sources.store import Draft
+
+if TYPE_CHECKING:
+    from tablewright.sources.store import Draft
 
 Step = Callable[[DataFrame], DataFrame]
 _FILE = "_stored_in"

@@ -3,6 +3,7 @@
 A snapshot is a store of JSON Lines files, which keep null, empty text and every special character apart.
 Its manifest is written last and holds each table's schema, row count and checksum. Defaults, constraints and the
 record of what has been applied go with a table, so that its restored copy takes up the log where it left off.
+The text is in no order; partitions, order and buckets are noted, and the restore lays each table out again.
 """
 
 from __future__ import annotations
@@ -13,8 +14,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tablewright.operators.compare import fingerprint
 from tablewright.session import for_each_concurrently
+from tablewright.sources.buckets import BucketLayout
+from tablewright.sources.catalog import ROUTINES
+from tablewright.sources.copies import declare_copy, declared_copy
 from tablewright.sources.history import companions_of, copy_history, forget_batches
-from tablewright.sources.store import Draft, TableStore, Version
+from tablewright.sources.store import Draft, Layout, TableStore, Version
 from tablewright.sources.tables import read_current
 
 
@@ -22,21 +26,54 @@ class SnapshotError(RuntimeError):
     """A snapshot is unfinished, or its files no longer hold what was written."""
 
 
-def _write_all(draft: Draft, tables: Mapping[str, DataFrame], source: Version | None) -> dict[str, dict]:
-    """Write the tables with their properties and history, and return the fingerprints taken on the way."""
+def _write_plain(draft: Draft, name: str, rows: DataFrame) -> dict:
+    observation = Observation()
+    draft.replace(name, rows.observe(observation, *fingerprint(rows)))
+    return observation.get
+
+
+def _write_laid_out(draft: Draft, name: str, rows: DataFrame, layout: list, buckets: dict | None) -> dict:
+    """Sorting reads its input twice, so here the fingerprint is taken from the written files."""
+    if buckets:
+        written = draft.replace_bucketed(name, rows, BucketLayout.of_dict(buckets))
+    else:
+        written = draft.replace(name, Layout(*layout).ordered(rows), Layout(*layout))
+    return written.agg(*fingerprint(rows)).first().asDict()
+
+
+def _layouts(source: Version, names: Iterable[str]) -> dict[str, list]:
+    found = {name: (source.layout(name), source.buckets(name)) for name in names}
+    return {name: [layout, buckets and buckets.as_dict()] for name, (layout, buckets) in found.items() if any(layout)}
+
+
+def _write_all(
+    draft: Draft, tables: Mapping[str, DataFrame], source: Version | None, layouts: Mapping[str, list]
+) -> dict[str, dict]:
+    """Write the tables with their properties and history, and return their fingerprints."""
 
     def write(name: str) -> dict:
-        observation = Observation()
-        draft.replace(name, tables[name].observe(observation, *fingerprint(tables[name])))
-        if source:
-            draft.declare(name, **source.properties(name))
-            copy_history(source, draft, name)
-        return observation.get
+        if name in layouts:
+            return _write_laid_out(draft, name, tables[name], *layouts[name])
+        return _write_plain(draft, name, tables[name])
 
     for name in tables:
         forget_batches(draft, name)
         draft.drop(name)
-    return for_each_concurrently(draft.spark, tables, write)
+    fingerprints = for_each_concurrently(draft.spark, tables, write)
+    if source:
+        _copy_declarations(source, draft, set(tables))
+    return fingerprints
+
+
+def _copy_declarations(source: Version, draft: Draft, names: set[str]) -> None:
+    """Routines may use any table, so they go only with all of them."""
+    for name in names:
+        draft.declare(name, **source.properties(name))
+        copy_history(source, draft, name)
+        if copy := declared_copy(source, name):
+            declare_copy(draft, name, copy, is_current=copy.source in names)
+    if ROUTINES in source.notes and names.issuperset(source.table_names):
+        draft.notes.setdefault(ROUTINES, {}).update(source.notes[ROUTINES])
 
 
 def back_up(
@@ -44,7 +81,8 @@ def back_up(
 ) -> None:
     """Write the tables as text into a snapshot folder, with what their ``source`` version knows about them."""
     with TableStore(spark, snapshot_dir, "json").publish() as draft:
-        draft.notes["fingerprints"] = _write_all(draft, tables, source)
+        draft.notes["fingerprints"] = _write_all(draft, tables, source, {})
+        draft.notes["layouts"] = _layouts(source, tables) if source else {}
 
 
 def back_up_folder(spark: SparkSession, data_dir: str, names: Iterable[str], snapshot_dir: str) -> dict[str, DataFrame]:
@@ -64,7 +102,8 @@ def restore(spark: SparkSession, snapshot_dir: str, target_dir: str | None = Non
         raise SnapshotError(f"{snapshot_dir} holds no finished snapshot")
     target = TableStore(spark, target_dir)
     with target.publish() as draft:
-        found = _write_all(draft, {name: snapshot.read(name) for name in expected}, snapshot)
+        tables = {name: snapshot.read(name) for name in expected}
+        found = _write_all(draft, tables, snapshot, snapshot.notes.get("layouts", {}))
         damaged = sorted(name for name in expected if found[name] != expected[name])
         if damaged:
             raise SnapshotError(f"Row count or checksum differs in {', '.join(damaged)}")

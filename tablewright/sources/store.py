@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tablewright.sources import files
-from tablewright.sources.scratch import new_folder
+from tablewright.sources.buckets import BucketLayout
+from tablewright.sources.copies import refresh_copies
+from tablewright.sources.scratch import new_folder, release, stage
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -41,6 +43,10 @@ class Layout(NamedTuple):
     partition_by: Sequence[str] = ()
     order_by: Sequence[str] = ()
 
+    def ordered(self, rows: DataFrame) -> DataFrame:
+        """Put any rows in this order, within and across files."""
+        return rows.orderBy(*self.partition_by, *self.order_by) if any(self) else rows
+
     def sorted_within_files(self, rows: DataFrame) -> DataFrame:
         """Restore the order of rows that were read from a table of this layout, without a shuffle."""
         return rows.sortWithinPartitions(*self.partition_by, *self.order_by) if self.order_by else rows
@@ -76,9 +82,20 @@ class Version:
         """Tell how a table was laid out when it was last replaced."""
         return Layout(*map(tuple, self._tables.get(name, {}).get("layout", ())))
 
-    def buckets(self, name: str) -> dict | None:
-        """Describe the hash buckets of a table that ``Draft.replace_bucketed`` wrote."""
-        return self._tables.get(name, {}).get("buckets")
+    def buckets(self, name: str) -> BucketLayout | None:
+        """Return the hash buckets of a table that ``Draft.replace_bucketed`` wrote."""
+        stored = self._tables.get(name, {}).get("buckets")
+        return stored and BucketLayout.of_dict(stored)
+
+    def contents(self, name: str) -> dict[str, list[str]]:
+        """Name a table's folders within the store, each with its retired files. Equal contents are equal rows."""
+        retired = self._retired(name)
+        return {part: retired.get(part, []) for part in self._table(name)["parts"]}
+
+    def with_contents(self, name: str, contents: dict[str, list[str]]) -> Version:
+        """Return a version of just this table, made of other ``contents`` that it has had in its present layout."""
+        entries = {"parts": list(contents), "retired": {part: paths for part, paths in contents.items() if paths}}
+        return Version(self._store, {"tables": {name: self._table(name) | entries}, "notes": {}})
 
     def properties(self, name: str) -> dict:
         """Return what has been declared about a table, such as its constraints. It outlasts the rows."""
@@ -164,14 +181,11 @@ class Draft(Version):
         """Make ``df``, which is in the layout's order already, the whole table, and return it as written."""
         return self._record(name, df.schema, [self._write(name, df, layout.partition_by)], False, layout)
 
-    def replace_bucketed(
-        self, name: str, schema: StructType, layout: Layout, buckets: dict, write: Callable[[str], None]
-    ) -> DataFrame:
-        """Make the whole table what ``write`` puts into the folder that it is given, and note its ``buckets``."""
-        part = _new_part(name)
-        write(f"{self._store.folder}/{part}")
-        written = self._record(name, schema, [part], False, layout)
-        self._update(name, buckets=buckets)
+    def replace_bucketed(self, name: str, df: DataFrame, buckets: BucketLayout) -> DataFrame:
+        """Make ``df`` the whole table, in hash buckets that later rows go into as well, and return it as written."""
+        schema = df.drop("is_hot").withColumn("is_hot", F.lit(False)).schema
+        written = self._record(name, schema, [self._write_buckets(name, df, buckets)], False, Layout(["is_hot"]))
+        self._update(name, buckets=buckets.as_dict())
         return written
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -179,8 +193,8 @@ class Draft(Version):
 
         A column that they omit takes its default, or else null. One that only they have is null in the older rows.
         """
-        df, layout = self.with_defaults(name, df), self.layout(name)
-        return self._record(name, df.schema, [self._write(name, df, layout.partition_by)], True, layout)
+        df = self.with_defaults(name, df)
+        return self._record(name, df.schema, [self._write_further(name, df)], True, self.layout(name))
 
     def replace_files(self, name: str, uris: Sequence[str], df: DataFrame) -> DataFrame:
         """Put ``df`` in the place of some files, named as for ``read_files``, and return it as written."""
@@ -207,6 +221,13 @@ class Draft(Version):
 
         Only the quarantine has the ``reason`` and ``details`` columns. Returns the accepted rows as written.
         """
+        if append and self.buckets(name):
+            # Only the accepted rows belong in buckets, so the two sides are written from a staged table.
+            judged = stage(self.with_defaults(name, df.drop("is_hot")))
+            self.append(quarantine_of(name), judged.where(F.isnotnull(reason)))
+            accepted = self.append(name, judged.where(F.isnull(reason)).drop(reason, *details))
+            release(judged)
+            return accepted
         if append and name in self._tables:
             df, partition_by = self.with_defaults(name, df), self.layout(name).partition_by
         routed = df.withColumn("routed_to", F.when(F.isnull(reason), "table").otherwise("quarantine"))
@@ -221,6 +242,8 @@ class Draft(Version):
 
     def move_rows(self, source: str, target: str) -> None:
         """Append all rows of one table to another and leave the first empty, without touching a file."""
+        if self.buckets(target) != self.buckets(source):
+            raise ValueError(f"Tables {source} and {target} are not bucketed alike")
         self._record(target, self._schema(source), self._table(source)["parts"], append=True)
         self._update(target, retired=self._retired(target) | self._retired(source))
         self._update(source, parts=[], retired={})
@@ -229,7 +252,7 @@ class Draft(Version):
         """Rewrite the folders of a table's latest ``writes`` as one, with the same rows."""
         parts = self._table(name)["parts"]
         rows = self._read(name, self._locations(name, parts[-writes:])).coalesce(file_count)
-        self._update(name, parts=[*parts[:-writes], self._write(name, rows, self.layout(name).partition_by)])
+        self._update(name, parts=[*parts[:-writes], self._write_further(name, rows)])
 
     def add_column(self, name: str, column: str, data_type: DataType, default_sql: str) -> None:
         """Give a Parquet table a column, unless it has it. No file is rewritten.
@@ -262,6 +285,16 @@ class Draft(Version):
         (writer.partitionBy(*partition_by) if partition_by else writer).save(f"{store.folder}/{part}")
         return part
 
+    def _write_buckets(self, name: str, df: DataFrame, buckets: BucketLayout) -> str:
+        part = _new_part(name)
+        buckets.write(df, f"{self._store.folder}/{part}")
+        return part
+
+    def _write_further(self, name: str, df: DataFrame) -> str:
+        if buckets := self.buckets(name):
+            return self._write_buckets(name, df, buckets)
+        return self._write(name, df, self.layout(name).partition_by)
+
     def _record(
         self, name: str, schema: StructType, parts: list[str], append: bool, layout: Layout = Layout()
     ) -> DataFrame:
@@ -270,8 +303,6 @@ class Draft(Version):
             for field in schema:
                 if stored.get(field.name, field).dataType.simpleString() != field.dataType.simpleString():
                     raise ValueError(f"The rows to append do not have the columns and types of {name}")
-            if self.buckets(name):
-                raise ValueError(f"Table {name} is bucketed, and can only be replaced")
             widened = StructType([*stored.values(), *(field for field in schema if field.name not in stored)])
             self._update(name, schema=widened.jsonValue(), parts=self._table(name)["parts"] + parts)
         else:
@@ -319,10 +350,11 @@ class TableStore:
 
     @contextmanager
     def publish(self) -> Iterator[Draft]:
-        """Write the next version. It becomes current only if the block ends without an error."""
+        """Write the next version, its tables' copies included. It becomes current only if there is no error."""
         number = self.latest_number()
         draft = Draft(self, self._load(number))
         yield draft
+        refresh_copies(draft)
         files.create_text(self.spark, self._manifest_path(number + 1), draft.manifest())
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:

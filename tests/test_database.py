@@ -17,7 +17,7 @@ from tablewright.operators.constraints import ConstraintError, Constraints, Fore
 from tablewright.plans import changes, departments, enrollments
 from tablewright.plans.enrollments.corrections import correct_enrollments
 from tablewright.plans.maintenance.reporting import report_departments
-from tablewright.sources.layout import BucketLayout
+from tablewright.sources.buckets import BucketLayout
 from tablewright.sources.snapshots import back_up_folder, restore
 from tablewright.sources.store import Layout, TableStore
 from tablewright.sources.tables import read_table
@@ -195,13 +195,13 @@ def test_a_reopened_database_joins_in_place_and_shows_its_statistics(spark, samp
     assert estimated_rows("SELECT DISTINCT course_id FROM reopened.enrollment") == pytest.approx(distinct, rel=0.15)
 
 
-def test_a_bucketed_table_keeps_its_buckets_when_compacted_and_refuses_edits(spark, store):
+def test_a_bucketed_table_keeps_its_buckets_when_edited_and_compacted(spark, store):
     with store.publish() as draft:
-        BucketLayout("id", 3, {7: 2}).replace(draft, "item", draft.read("item"))
-    with pytest.raises(ValueError, match="bucketed"):
-        delete_rows(store, "item", "try", "id = 1")
+        draft.replace_bucketed("item", draft.read("item"), BucketLayout("id", 3, {7: 2}))
+    assert delete_rows(store, "item", "one", "id = 1") == (1, 3, 1)
     main(["compact", "--store", store.folder, "item"])
-    assert BucketLayout.of(reopen(spark, store.folder, "compacted"), "item") == BucketLayout("id", 3, {7: 2})
+    assert reopen(spark, store.folder, "compacted").buckets("item") == BucketLayout("id", 3, {7: 2})
+    assert spark.table("compacted.item").count() == 39
     assert_same_rows(spark.sql("SELECT DISTINCT id, is_hot FROM compacted.item WHERE id IN (6, 7)"), [(6, 0), (7, 1)])
 
 

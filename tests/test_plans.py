@@ -10,8 +10,8 @@ from tablewright.operators.constraints import with_broken_rule
 from tablewright.operators.windows import SlicedWindow, running_sum, with_row_number
 from tablewright.plans import departments, enrollments, maintenance, orders, products, students, university
 from tablewright.plans.maintenance.layouts import students_with_email
-from tablewright.sources.catalog import open_database
-from tablewright.sources.layout import BucketLayout, join_bucketed, look_up_bucketed
+from tablewright.sources.buckets import BucketLayout, join_bucketed, look_up_bucketed
+from tablewright.sources.names import open_database
 from tablewright.sources.scratch import checkpoint
 from tablewright.sources.tables import read_tables
 from tests.support.compare import assert_same_rows, plan_of

@@ -10,7 +10,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.sources.catalog import attach, open_database
+from tablewright.sources.catalog import attach
+from tablewright.sources.names import open_database
 from tablewright.sources.scratch import release, shared_folder, stage, stage_and_measure
 from tablewright.sources.snapshots import SnapshotError, back_up, restore
 from tablewright.sources.store import TableStore, UnknownTableError
