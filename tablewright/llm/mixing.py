@@ -36,7 +36,8 @@ def source_sizes(docs: DataFrame, size: ColumnOrName, source: str = "source") ->
 def with_named_weights(sources: DataFrame, weights: Mapping[str, float], otherwise: float = 0.0) -> DataFrame:
     """Add each source's ``weight`` by its name."""
     by_name = F.create_map(*[F.lit(it) for name, weight in weights.items() for it in (name, float(weight))])
-    return sources.withColumn("weight", F.coalesce(by_name[F.col("source")], F.lit(otherwise)))
+    weight = by_name.cast("map<string, double>")[F.col("source")]
+    return sources.withColumn("weight", F.coalesce(weight, F.lit(otherwise)))
 
 
 def with_repeating_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
