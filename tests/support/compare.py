@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow.parquet as pq
@@ -21,7 +21,7 @@ def rows_of(df: DataFrame) -> list[tuple]:
 
 
 def in_file_order(df: DataFrame, *columns: str) -> list[tuple]:
-    paths = sorted(urlparse(path).path for path in df.inputFiles())
+    paths = sorted(unquote(urlparse(path).path) for path in df.inputFiles())
     return [tuple(row.values()) for path in paths for row in pq.read_table(path, columns=list(columns)).to_pylist()]
 
 
