@@ -1,4 +1,4 @@
-"""A folder of stored tables used as a database: edits, migrations, constrained loads, copies, and SQL access by name."""
+"""A folder of tables used as a database: edits, migrations, constrained loads, copies, and SQL access by name."""
 
 from tablewright.database.copies import add_copy, drop_copy
 from tablewright.database.edits import delete_rows, update_rows
