@@ -87,7 +87,8 @@ def migrate(
             replace_keeping_layout(draft, table, rows)
         if rules:
             column_types(draft, table, [*rules.required, *(name for _, key in rules.keys for name in key)])
-            with_broken_row_rule(draft.read(table), rules, stored_parents(draft, rules))
+            empty_parents = {name: parent.limit(0) for name, parent in stored_parents(draft, rules).items()}
+            with_broken_row_rule(draft.read(table), rules, empty_parents)
             declare_constraints(draft, table, (declared_constraints(draft, table) or rules).together_with(rules))
 
     refuse_copy(store.version(), table)

@@ -1,7 +1,8 @@
-"""Aggregates set beside rows, and aggregates into text lists."""
+"""Aggregates set beside rows, over very many groups, and into text lists."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,10 @@ from tablewright.functions.columns import ColumnOrName, as_column, named
 from tablewright.operators.joins import join_null_safe
 from tablewright.sources.scratch import stage
 
+# About how many keys one task keeps in memory, and how many of its rows are sampled to find the hot ones.
+TASK_KEYS = 500_000
+SAMPLE_PER_TASK = 1000
+
 
 def with_overall(df: DataFrame, source: DataFrame, **measures: Column) -> DataFrame:
     """Add aggregates over all of ``source`` to every row, through one scalar subquery."""
@@ -27,6 +32,37 @@ def per_key(df: DataFrame, key: str, **measures: Column) -> DataFrame:
     return df.groupBy(F.struct(key).alias("_key")).agg(*named(**measures)).select("_key.*", *measures)
 
 
+def aggregate_in_shares(df: DataFrame, keys: Sequence[str], row_count: int, /, **measures: Column) -> DataFrame:
+    """Aggregate by keys that may be nearly unique, in tasks whose memory does not grow with the table.
+
+    A plain ``groupBy`` has each task hold every key of its input split. Here the rows are first dealt by key into
+    shares of ``TASK_KEYS`` rows; ``row_count``, which may be too high, gives their number. Keys that are few, or hot
+    enough to crowd a share, collapse where they are read instead. A sample only picks the way: the result is exact.
+    """
+
+    def aggregated(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*named(**measures))
+
+    if row_count <= TASK_KEYS:
+        return aggregated(df)
+    key_hash = F.xxhash64(*keys)
+    most_keys, hot_hashes = _sample_keys(df, key_hash)
+    if most_keys <= TASK_KEYS:
+        return aggregated(df)
+    shares = max(math.ceil(row_count / TASK_KEYS), df.sparkSession.sparkContext.defaultParallelism)
+    is_hot = key_hash.isin(hot_hashes) if hot_hashes else F.lit(False)
+    return aggregated(df.where(~is_hot).repartition(shares, *keys)).unionByName(aggregated(df.where(is_hot)))
+
+
+def _sample_keys(df: DataFrame, key_hash: Column) -> tuple[float, list[int]]:
+    """Estimate the number of keys on the high side, and list the hashes of those that fill a quarter of a share."""
+    fraction = min(1.0, SAMPLE_PER_TASK / TASK_KEYS)
+    sampled, hits = df.sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count(), F.col("count")
+    # A key that was drawn once may stand for as many others as there are rows behind each draw.
+    most_keys = F.count("*") + F.count_if(hits == 1) * (1 / fraction - 1)
+    return tuple(sampled.agg(most_keys, F.collect_list(F.when(hits > fraction * TASK_KEYS / 4, F.col("hash")))).first())
+
+
 def with_group_stats(df: DataFrame, source: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     """Add to every row aggregates over its group in ``source``; null is a group of its own.
 

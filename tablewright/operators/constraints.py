@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import any_null, any_of, first_label, is_true, named
 from tablewright.operators.admission import first_wins, key_value
+from tablewright.operators.aggregates import aggregate_in_shares
 from tablewright.operators.compare import row_hash
-from tablewright.operators.joins import union_all, with_parent_flag
+from tablewright.operators.joins import stack_labelled, union_all, with_parent_flag
 from tablewright.operators.reshape import one_row_per_match
 from tablewright.sources.scratch import stage, stage_and_measure
 
 Key = tuple[str, ...]
+# Up to this many keys of a parent table are few enough for Spark to broadcast.
+SMALL_PARENT_ROWS = 200_000
 
 
 class ConstraintError(ValueError):
@@ -76,16 +79,31 @@ class Repeats(NamedTuple):
     keys: list[int]
 
 
+def _dangling_values(values: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    """Stage, once each, the values of a one-column table that are not among the ``parent_keys``."""
+    both = stack_labelled("is_parent", {False: values.toDF("value"), True: parent_keys.toDF("value")})
+    known = aggregate_in_shares(both.where(F.isnotnull("value")), ["value"], both.count(), is_known=F.max("is_parent"))
+    return stage(known.where(~F.col("is_known")).select("value"))
+
+
 def _with_row_tests(
     df: DataFrame, rules: Constraints, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, dict[str, Column]]:
-    """Look the parents up, and return the tests for the kinds of rule that one row can break by itself."""
-    dangling = []
+    """Look the parents up, and return the tests for the kinds of rule that one row can break by itself.
+
+    A join with a large parent would shuffle and sort whole rows. So only the key column meets such a parent, and the
+    rows are joined with the values that it lacks, which are usually few.
+    """
+    rows, dangling = df, []
     for link in rules.foreign_keys:
-        flag = f"_has_{link.column}"
-        df = with_parent_flag(df, link.column, parents[link.parent].select(link.parent_key), flag)
-        dangling.append(F.isnotnull(link.column) & ~F.col(flag))
-    return df, {
+        flag, parent_keys = f"_found_{link.column}", parents[link.parent].select(link.parent_key)
+        if parent_keys.count() <= SMALL_PARENT_ROWS:
+            rows = with_parent_flag(rows, link.column, parent_keys, flag)
+            dangling.append(F.isnotnull(link.column) & ~F.col(flag))
+        else:
+            rows = with_parent_flag(rows, link.column, _dangling_values(df.select(link.column), parent_keys), flag)
+            dangling.append(F.col(flag))
+    return rows, {
         "not_null": any_null(rules.primary_key, *rules.required),
         "check": any_of(is_true(~F.expr(check)) for check in rules.checks),
         "foreign_key": any_of(dangling),

@@ -15,6 +15,7 @@ from tablewright.operators.joins import stack_labelled
 from tablewright.plans import shop, university
 from tablewright.session import for_each_concurrently, started_for_each
 from tablewright.sources.history import forget_batches
+from tablewright.sources.scratch import stage
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import REDELIVERED, read_tables
 
@@ -61,5 +62,5 @@ def university_database_load(spark: SparkSession, data_dir: str, output_dir: str
 def shop_database_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the shop database from raw tables, quarantining the rows that break a constraint."""
     raw = read_tables(spark, data_dir, shop.CONSTRAINTS)
-    once_each = {name: table.distinct() if name in REDELIVERED else table for name, table in raw.items()}
+    once_each = {name: stage(table.distinct()) if name in REDELIVERED else table for name, table in raw.items()}
     return load_database(TableStore(spark, output_dir), once_each, shop.CONSTRAINTS)

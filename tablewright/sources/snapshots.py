@@ -1,6 +1,6 @@
 """Text snapshots of a set of tables, and their verified restore.
 
-A snapshot is a store of JSON Lines files, which keep null, empty text and every special character apart.
+A snapshot is a store of gzipped JSON Lines files, which keep null, empty text and every special character apart.
 Its manifest is written last and holds each table's schema, row count and checksum. Defaults, constraints and the
 record of what has been applied go with a table, so that its restored copy takes up the log where it left off.
 The text is in no order; partitions, order and buckets are noted, and the restore lays each table out again.

@@ -27,7 +27,14 @@ from tablewright.sources.scratch import new_folder, release, stage
 
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    "json": {
+        "mode": "FAILFAST",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+        # A gzip file is read by one task, so a large write goes on in further files.
+        "maxRecordsPerFile": "1000000",
+    },
 }
 # Spark's names for two properties of a field: what files without it show, and what new rows without it get.
 _READ_DEFAULT, _WRITE_DEFAULT = "EXISTS_DEFAULT", "CURRENT_DEFAULT"
