@@ -1,4 +1,4 @@
-"""Statistics about keys and raw values. Each function scans its table once."""
+"""Statistics about keys and raw values. Each function reads only the columns that it is asked about."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.functions.text import value_type, whole_number
+from tablewright.operators.aggregates import aggregate_in_shares
+from tablewright.operators.joins import union_all
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 SKETCH_BITS = 14
@@ -20,11 +22,14 @@ def _one_row_each(df: DataFrame, figures: Sequence[Sequence[Column]]) -> DataFra
 
 def exact_key_counts(df: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """Count the rows, distinct values and rows per value of each composite key. Null counts as a value."""
-    counts = [
-        named(key_columns=F.lit(",".join(key)), row_count=F.count("*"), distinct_keys=F.count_distinct(F.struct(*key)))
-        for key in keys
-    ]
-    return _one_row_each(df, counts).withColumn("rows_per_key", F.try_divide("row_count", "distinct_keys"))
+    row_count = df.count()
+
+    def counted(key: Sequence[str]) -> DataFrame:
+        figures = named(row_count=F.zeroifnull(F.sum("_rows")), distinct_keys=F.count("*"))
+        values = aggregate_in_shares(df, key, row_count, _rows=F.count("*"))
+        return values.agg(F.lit(",".join(key)).alias("key_columns"), *figures)
+
+    return union_all(map(counted, keys)).withColumn("rows_per_key", F.try_divide("row_count", "distinct_keys"))
 
 
 def estimated_key_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

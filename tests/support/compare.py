@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
@@ -67,3 +68,8 @@ def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as printed:
         df.explain(mode)
     return printed.getvalue()
+
+
+def shares_of(df: DataFrame) -> list[int]:
+    """List the partition counts of the shuffles that deal rows by key into a set number of shares."""
+    return [int(count) for count in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan_of(df))]
