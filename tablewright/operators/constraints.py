@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import any_null, any_of, first_label, is_true, named
 from tablewright.operators.admission import first_wins, key_value
-from tablewright.operators.aggregates import aggregate_in_shares
+from tablewright.operators.aggregates import aggregate_in_shares, with_overall
 from tablewright.operators.compare import row_hash
 from tablewright.operators.joins import stack_labelled, union_all, with_parent_flag
 from tablewright.operators.reshape import one_row_per_match
@@ -185,22 +185,26 @@ def _owners(rivals: DataFrame, rules: Constraints, repeats: Repeats) -> dict[str
 
 
 def count_violations(df: DataFrame, rules: Constraints, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Count in one pass the rows, and those that break each kind of rule whatever else they break.
+    """Count the rows, and those that break each kind of rule whatever else they break.
 
     Duplicates are the rows beyond the first per value of each unique key, or of the primary key if there is no other.
     """
     rows, tests = _with_row_tests(df, rules, parents)
-    # As one struct, a key gets a shuffle of its own, which leaves Spark free to split skewed lookups.
-    keys = [key_value(key) for key in rules.unique or [(rules.primary_key,)]]
-    return rows.agg(
+    counts = rows.agg(
         *named(
             row_count=F.count("*"),
             null_rows=F.count_if(tests["not_null"]),
             check_rows=F.count_if(tests["check"]),
-            duplicate_rows=sum(F.count(key) - F.count_distinct(key) for key in keys),
             orphan_rows=F.count_if(tests["foreign_key"]),
         )
     )
+    row_count = df.count()
+    per_value = union_all(
+        aggregate_in_shares(df.where(~any_null(*key)), key, row_count, _surplus=F.count("*") - 1).select("_surplus")
+        for key in rules.unique or [(rules.primary_key,)]
+    )
+    counts = with_overall(counts, per_value, duplicate_rows=F.zeroifnull(F.sum("_surplus")))
+    return counts.select("row_count", "null_rows", "check_rows", "duplicate_rows", "orphan_rows")
 
 
 def find_invalid_values(df: DataFrame, rules: Constraints) -> DataFrame:
