@@ -117,10 +117,11 @@ def with_broken_row_rule(df: DataFrame, rules: Constraints, parents: Mapping[str
 
 
 def find_repeats(df: DataFrame, rules: Constraints) -> Repeats:
-    """Find the values of all keys that repeat, in one scan of their columns. Only their hashes are shuffled."""
+    """Find the values of all keys that repeat. Only their columns are read, and only their hashes are shuffled."""
     hashes = F.array(*[_key_hash(number, key) for number, (_, key) in enumerate(rules.keys)])
-    counted = df.select(F.posexplode(hashes).alias("key", "hash")).dropna().groupBy("hash")
-    repeated = counted.agg(*named(rows=F.count("*"), keys=F.bit_or(F.expr("shiftleft(1L, key)")))).where("rows > 1")
+    hashed = df.select(F.posexplode(hashes).alias("key", "hash")).dropna()
+    figures = {"rows": F.count("*"), "keys": F.bit_or(F.expr("shiftleft(1L, key)"))}
+    repeated = aggregate_in_shares(hashed, ["hash"], df.count() * len(rules.keys), **figures).where("rows > 1")
     staged, measured = stage_and_measure(repeated, keys=F.bit_or("keys"))
     numbers = [number for number in range(len(rules.keys)) if (measured["keys"] or 0) >> number & 1]
     return Repeats(staged.select("hash"), numbers)

@@ -36,7 +36,7 @@ def load_database(store: TableStore, raw: Mapping[str, DataFrame], constraints:
         def load(name: str) -> DataFrame:
             forget_batches(draft, name)
             judged = with_broken_rule(raw[name], constraints[name], loaded, repeats=repeats[name].result())
-            accepted = draft.route(name, judged, "broken_rule")
+            accepted = draft.route(name, judged, "broken_rule", row_count=raw[name].count())
             declare_constraints(draft, name, constraints[name])
             return accepted
 

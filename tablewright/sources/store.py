@@ -38,6 +38,8 @@ _FORMAT_OPTIONS = {
 }
 # Spark's names for two properties of a field: what files without it show, and what new rows without it get.
 _READ_DEFAULT, _WRITE_DEFAULT = "EXISTS_DEFAULT", "CURRENT_DEFAULT"
+# Up to this many rows are sorted by destination in memory while they are routed.
+SORTED_ROUTE_ROWS = 1_000_000
 
 
 class UnknownTableError(LookupError):
@@ -223,18 +225,18 @@ class Draft(Version):
         *details: str,
         append: bool = False,
         partition_by: Sequence[str] = (),
+        row_count: int = 0,
     ) -> DataFrame:
         """In one pass, write rows with a null ``reason`` to a table and the others to its quarantine.
 
         Only the quarantine has the ``reason`` and ``details`` columns. Returns the accepted rows as written.
+        Writing both sides at once has each task sort all its rows. A large ``row_count`` has them staged instead.
         """
         if append and self.buckets(name):
             # Only the accepted rows belong in buckets, so the two sides are written from a staged table.
-            judged = stage(self.with_defaults(name, df.drop("is_hot")))
-            self.append(quarantine_of(name), judged.where(F.isnotnull(reason)))
-            accepted = self.append(name, judged.where(F.isnull(reason)).drop(reason, *details))
-            release(judged)
-            return accepted
+            return _route_staged(self.append, name, self.with_defaults(name, df.drop("is_hot")), reason, details)
+        if row_count > SORTED_ROUTE_ROWS and not (append or partition_by):
+            return _route_staged(self.replace, name, df, reason, details)
         if append and name in self._tables:
             df, partition_by = self.with_defaults(name, df), self.layout(name).partition_by
         routed = df.withColumn("routed_to", F.when(F.isnull(reason), "table").otherwise("quarantine"))
@@ -397,6 +399,16 @@ def _new_part(name: str) -> str:
     return f"{name}/{uuid4().hex}"
 
 
+def _route_staged(
+    write: Callable[[str, DataFrame], DataFrame], name: str, df: DataFrame, reason: str, details: Sequence[str]
+) -> DataFrame:
+    judged = stage(df)
+    write(quarantine_of(name), judged.where(F.isnotnull(reason)))
+    accepted = write(name, judged.where(F.isnull(reason)).drop(reason, *details))
+    release(judged)
+    return accepted
+
+
 def _with_default_of(earlier: StructField | None, field: StructField) -> StructField:
     """Let a column keep its default when the table's rows are replaced."""
     if earlier is None or earlier.dataType != field.dataType or _WRITE_DEFAULT not in earlier.metadata:
